@@ -74,16 +74,26 @@ class Encoding:
     def encode(self, df: DataFrame, keep: Sequence[str]) -> FeatureMatrix:
         """Encode any table with these attributes. An unseen label sets none of its column's indicators."""
         require_columns(df, [attribute.name for attribute in self.attributes], "case table")
-        entries, offset = [], 0
-        for attribute in self.attributes:
+        coded = [attribute for attribute in self.attributes if attribute.features]
+        codes = [each.number(df) if each.kind == NUMERIC else each.label_no(df) for each in coded]
+        cast = df.select(*columns(keep), *(code.alias(f"_code_{place}") for place, code in enumerate(codes)))
+
+        indices, values, offset = [], [], 0
+        for place, attribute in enumerate(coded):
+            code, width = F.col(f"_code_{place}"), len(attribute.features)
             if attribute.kind == NUMERIC:
-                entries.append(entry(F.lit(offset), attribute.number(df)))
-            elif attribute.features:
-                label_no = attribute.label_no(df)
-                entries.append(entry(offset + label_no - 1, label_no.between(1, len(attribute.features))))
-            offset += len(attribute.features)
-        encoded = with_entries(df, F.array(*entries).cast("array<struct<index: int, value: double>>"))
-        return FeatureMatrix(encoded.select(*columns(keep), "indices", "values"), self.features)
+                index, value = F.lit(offset), code
+            else:
+                index, value = code + (offset - 1), code.between(1, width).cast("double")
+            indices.append(F.when(value != 0, index).otherwise(-1))
+            values.append(value)
+            offset += width
+        rows = cast.select(
+            *columns(keep),
+            F.array_remove(F.array(*indices).cast("array<int>"), -1).alias("indices"),
+            F.array_remove(F.array(*values).cast("array<double>"), 0.0).alias("values"),
+        )
+        return FeatureMatrix(rows, self.features)
 
 
 @dataclass(frozen=True)
@@ -91,7 +101,7 @@ class DesignMatrix:
     """A design matrix of any width.
 
     Attributes:
-        rows: One per case: the key, and its non-zero features as ``indices`` and ``values``.
+        rows: One per case: the key, any kept columns, and its non-zero features as ``indices`` and ``values``.
         features: Every ``feature`` with its ``position``, which is its index plus 1.
         width: The number of features.
     """
@@ -101,7 +111,7 @@ class DesignMatrix:
     width: int
 
     def cells(self) -> DataFrame:
-        """One row per case and non-zero feature: the key, ``feature``, ``position`` and ``value``."""
+        """One row per non-zero cell: its case's columns, ``feature``, ``position``, ``value``."""
         key = columns(self.rows.drop("indices", "values").columns)
         cells = self.rows.select(*key, F.inline(F.arrays_zip("indices", "values"))).select(
             *key, (F.col("indices") + 1).alias("position"), F.col("values").alias("value")
@@ -111,17 +121,22 @@ class DesignMatrix:
 
 
 def build_design_matrix(
-    cases: DataFrame, key: str, kinds: Mapping[str, str], max_collected: int = MAX_FEATURES
+    cases: DataFrame,
+    key: str,
+    kinds: Mapping[str, str],
+    keep: Sequence[str] = (),
+    max_collected: int = MAX_FEATURES,
 ) -> DesignMatrix:
     """Encode stored cases: by a projection while the labels are few, else by a join with the vocabulary."""
     try:
-        matrix = Encoding.learn(cases, key, kinds, max_collected).encode(cases, [key])
+        matrix = Encoding.learn(cases, key, kinds, max_collected).encode(cases, [key, *keep])
     except TooManyFeaturesError:
         catalogue = build_catalogue(cases, key, kinds)
-        entries = F.sort_array(F.collect_list(entry(F.col("position") - 1, F.col("value"))))
-        per_case = encode_cells(cases, key, kinds, catalogue).groupBy(column(key)).agg(entries.alias("cells"))
-        rows = with_entries(per_case, F.col("cells")).drop("cells")
-        return DesignMatrix(rows, catalogue.features.select("feature", "position"), catalogue.width)
+        entries = F.sort_array(F.collect_list(entry(F.col("position") - 1, F.col("value")))).alias("_cells")
+        per_case = encode_cells(cases, key, kinds, catalogue).groupBy(column(key)).agg(entries)
+        rows = with_entries(cases.select(columns([key, *keep])).join(per_case, key), F.col("_cells"))
+        features = catalogue.features.select("feature", "position")
+        return DesignMatrix(rows.drop("_cells"), features, catalogue.width)
     return DesignMatrix(matrix.rows, matrix.name_table(), len(matrix.names))
 
 

@@ -70,11 +70,8 @@ def build_catalogue(df: DataFrame, key: str, kinds: Mapping[str, str]) -> Catalo
 
 def encode_cells(df: DataFrame, key: str, kinds: Mapping[str, str], catalogue: Catalogue) -> DataFrame:
     """Per row and attribute: its ``feature``, ``position`` and ``value``. A baseline label has no feature."""
-    # Structs compare nulls as equal, which a numeric column's null label needs.
-    cell = F.struct("column_name", "label").alias("_cell")
-    cells = attribute_cells(df, key, kinds).select("*", cell)
-    features = catalogue.features.select(cell, "feature", "position")
-    found = lookup_join(cells, features, ["_cell"], "left", lookup_rows=catalogue.width)
+    cells, on = attribute_cells(df, key, kinds), ["column_name", "label"]
+    found = lookup_join(cells, catalogue.features, on, "left", match_nulls=True, lookup_rows=catalogue.width)
     indicator = F.col("feature").isNotNull().cast("double")
     value = F.when(F.col("kind") == NUMERIC, finite_or_zero(F.col("number"))).otherwise(indicator)
     return found.select(column(key), "column_name", "feature", "position", value.alias("value"))

@@ -17,10 +17,11 @@ def activity_label(text: Column) -> Column:
     middle = F.floor(F.length(text) / 2).cast("int")
     third = F.floor(F.length(text) / 3).cast("int")
     ordered = F.array_join(F.sort_array(F.split(F.lower(text), "")), "")
+    after_sign = F.substr(text, middle - third + 1, F.lit(1)) < "a"
 
-    def label(stretches: tuple[tuple[int, int], ...]) -> Column:
-        first, second = (F.substr(ordered, middle + start + 1, F.lit(end - start)) for start, end in stretches)
-        return F.concat(F.lit("act_"), first, F.lit("_"), second)
+    def stretch(of_sign: tuple[int, int], of_letter: tuple[int, int]) -> Column:
+        start, end = (F.when(after_sign, a).otherwise(b) for a, b in zip(of_sign, of_letter, strict=True))
+        return F.substr(ordered, middle + start + 1, end - start)
 
-    probe = F.substr(text, middle - third + 1, F.lit(1))
-    return F.when(probe < "a", label(_STRETCHES_AFTER_SIGN)).otherwise(label(_STRETCHES_AFTER_LETTER))
+    first, second = map(stretch, _STRETCHES_AFTER_SIGN, _STRETCHES_AFTER_LETTER)
+    return F.concat(F.lit("act_"), first, F.lit("_"), second)

@@ -29,13 +29,10 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 def parse_time(text: Column) -> Column:
     """Read a time whose written form varies by row; null for anything but a valid time."""
     text = F.trim(text)
-    month_first = F.substring(text, 3, 1) == "/"
-    year = F.when(month_first, F.substring(text, 7, 4)).otherwise(F.substring(text, 1, 4))
-    month_and_day = F.when(month_first, F.substring(text, 1, 5)).otherwise(F.substring(text, 6, 5))
-    clock = F.substr(text, F.lit(11))
-    iso = F.concat(year, F.lit("-"), F.replace(month_and_day, F.lit("/"), F.lit("-")), clock)
-    well_formed = text.rlike(_TIME_TEXT) & year.between(str(FIRST_YEAR), str(LAST_YEAR))
-    return F.when(well_formed, iso.try_cast("timestamp_ntz"))
+    rotated = F.concat(text.substr(7, 4), F.lit("/"), text.substr(1, 5), F.substr(text, F.lit(11)))
+    year_first = F.when(text.substr(3, 1) == "/", rotated).otherwise(text)
+    well_formed = text.rlike(_TIME_TEXT) & year_first.substr(1, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
+    return F.when(well_formed, F.replace(year_first, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
 
 
 def time_status(text: Column, parsed: Column) -> Column:
@@ -72,8 +69,7 @@ def whole_second(time: Column) -> Column:
 
 def month_of(time: Column) -> Column:
     """The month of a time or date, as ``yyyy-MM``."""
-    day = time.cast("date")
-    return F.concat(F.lpad(F.year(day), 4, "0"), F.lit("-"), F.lpad(F.month(day), 2, "0"))
+    return time.cast("date").cast("string").substr(1, 7)
 
 
 def coarse_duration(start: Column, end: Column, bucket_seconds: int = BUCKET_SECONDS) -> Column:

@@ -104,11 +104,9 @@ def _eliminate_in_tasks(matrix: FeatureMatrix, target: str, groups: DataFrame, t
         )
         yield _result_batch(key[0], eliminate(regression, thresholds).fit, schema)
 
-    # Inside a struct, a null group matches itself.
-    wrapped = F.struct("group").alias("_group")
-    rows = matrix.rows.select("group", wrapped, *matrix.numeric_columns([target]))
-    chosen = lookup_join(rows, groups.select(wrapped), ["_group"], "left_semi")
-    return chosen.drop("_group").groupBy("group").applyInArrow(fit_group, schema)
+    rows = matrix.rows.select("group", *matrix.numeric_columns([target]))
+    chosen = lookup_join(rows, groups.select("group"), ["group"], "left_semi", match_nulls=True)
+    return chosen.groupBy("group").applyInArrow(fit_group, schema)
 
 
 def _result_schema(grouped: DataFrame) -> StructType:

@@ -93,7 +93,7 @@ class Target:
 def require_cases(cohort: DataFrame, constraints: str) -> DataFrame:
     """Pass a cohort on, or fail if it is empty."""
     if cohort.isEmpty():
-        raise EmptyCohortError(f"no case meets the {constraints}")
+        raise EmptyCohortError(f"no case with events meets the {constraints}")
     return cohort
 
 
@@ -137,26 +137,18 @@ def qualifying_cases(sequenced: DataFrame, spec: LogSpec, constraints: ActivityC
     )
 
 
-def select_cohort(
-    log: EnrichedLog,
-    attributes: Sequence[str],
-    cases: CaseConstraints | None = None,
-    activities: ActivityConstraints | None = None,
+def select_cases(cases: DataFrame, constraints: CaseConstraints | None, keep: Sequence[str]) -> DataFrame:
+    """Compute the columns ``keep`` of the enriched cases that meet the constraints; fail if none does."""
+    admitted = cases.where(constraints.condition()) if constraints else cases
+    return require_cases(materialize(admitted.select(columns(keep))), "case constraints")
+
+
+def select_by_activity(
+    cohort: DataFrame, sequenced: DataFrame, spec: LogSpec, constraints: ActivityConstraints
 ) -> DataFrame:
-    """Compute key and attributes of the cases that meet both constraints; fail if either leaves none."""
-    admitted = log.cases.where((cases or CaseConstraints()).condition())
-    admitted = admitted.select(columns([log.spec.case, *attributes]))
-    cohort = require_cases(materialize(admitted), "case constraints")
-    if activities is None:
-        return cohort
-    active = qualifying_cases(log.events, log.spec, activities)
-    return require_cases(materialize(cohort.join(active, log.spec.case, "left_semi")), "activity constraints")
-
-
-def measure_targets(events: DataFrame, spec: LogSpec, targets: Mapping[str, Target]) -> DataFrame:
-    """Per case among ``events``: one column for each named target."""
-    measures = (target.measure(spec).alias(name) for name, target in targets.items())
-    return events.groupBy(column(spec.case)).agg(*measures)
+    """Compute the cases of a cohort whose activities meet the constraints; fail if there are none."""
+    active = qualifying_cases(sequenced, spec, constraints)
+    return require_cases(materialize(cohort.join(active, spec.case, "left_semi")), "activity constraints")
 
 
 def run_sql(log: EnrichedLog, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:

@@ -35,40 +35,20 @@ def sequence_events(log: ProcessLog) -> DataFrame:
     them, and ``duration`` is their sum, so every gap counts towards both its events. Gaps are measured
     at full precision; only then are the times cut to whole seconds. Other columns are carried along.
     """
-    spec = log.spec
-    reject_columns(log.events, DERIVED_EVENT_COLUMNS, "event table")
-    time = column(spec.time)
-    steps = case_steps(log)
-    placed = steps.with_columns(
-        {
-            "step": steps.position(),
-            "_step_count": steps.size(),
-            "prev_ts": F.coalesce(steps.previous(spec.time), time),
-            "next_ts": F.coalesce(steps.following(spec.time), time),
-        },
-        lookup=log.case_lookup(),
-    )
-    measured = (
-        placed.withColumns(
-            {
-                "step_countdown": F.col("_step_count") - F.col("step"),
-                "dur_in": coarse_duration(F.col("prev_ts"), time, spec.bucket_seconds),
-                "dur_out": coarse_duration(time, F.col("next_ts"), spec.bucket_seconds),
-            }
-        )
-        .withColumn("duration", F.col("dur_in") + F.col("dur_out"))
-        .withColumns({name: whole_second(column(name)) for name in (spec.time, "prev_ts", "next_ts")})
-        .drop("_step_count")
-    )
-    return order_columns(measured, [spec.case, spec.time, spec.activity, *LEADING_EVENT_COLUMNS])
+    return _sequence(log, log.case_lookup())
+
+
+def summarize_cases(log: ProcessLog, *measures: Column) -> DataFrame:
+    """Enrich only the cases, as ``roll_up_cases`` does; its join also drops the events of unknown ones."""
+    return roll_up_cases(log, _sequence(log, known_cases=None), *measures)
 
 
-def roll_up_cases(log: ProcessLog, sequenced: DataFrame) -> DataFrame:
-    """Put the statistics of the ``sequenced`` events on their cases; cases without events disappear."""
+def roll_up_cases(log: ProcessLog, sequenced: DataFrame, *measures: Column) -> DataFrame:
+    """Put ``summarize_steps`` of the ``sequenced`` events on their cases; cases without events disappear."""
     spec = log.spec
-    reject_columns(log.cases, DERIVED_CASE_COLUMNS, "case table")
-    summary = summarize_steps(sequenced, spec)
-    return order_columns(summary.join(log.distinct_cases(), spec.case), [spec.case, *DERIVED_CASE_COLUMNS])
+    summary = summarize_steps(sequenced, spec, *measures)
+    reject_columns(log.cases, summary.columns[1:], "case table")
+    return order_columns(summary.join(log.distinct_cases(), spec.case), summary.columns)
 
 
 def summarize_steps(sequenced: DataFrame, spec: LogSpec, *measures: Column) -> DataFrame:
@@ -113,3 +93,32 @@ def case_extents(log: ProcessLog, *measures: Column, attributes: Sequence[str] =
 def elapsed_span(spec: LogSpec) -> Column:
     """The coarse time from a case's ``created_at`` to its ``last_at``."""
     return coarse_duration(F.col("created_at"), F.col("last_at"), spec.bucket_seconds)
+
+
+def _sequence(log: ProcessLog, known_cases: DataFrame | None) -> DataFrame:
+    spec = log.spec
+    reject_columns(log.events, DERIVED_EVENT_COLUMNS, "event table")
+    time = column(spec.time)
+    steps = case_steps(log)
+    placed = steps.with_columns(
+        {
+            "step": steps.position(),
+            "_step_count": steps.size(),
+            "prev_ts": F.coalesce(steps.previous(spec.time), time),
+            "next_ts": F.coalesce(steps.following(spec.time), time),
+        },
+        lookup=known_cases,
+    )
+    measured = (
+        placed.withColumns(
+            {
+                "step_countdown": F.col("_step_count") - F.col("step"),
+                "dur_in": coarse_duration(F.col("prev_ts"), time, spec.bucket_seconds),
+                "dur_out": coarse_duration(time, F.col("next_ts"), spec.bucket_seconds),
+            }
+        )
+        .withColumn("duration", F.col("dur_in") + F.col("dur_out"))
+        .withColumns({name: whole_second(column(name)) for name in (spec.time, "prev_ts", "next_ts")})
+        .drop("_step_count")
+    )
+    return order_columns(measured, [spec.case, spec.time, spec.activity, *LEADING_EVENT_COLUMNS])

@@ -16,12 +16,11 @@ from pyspark.sql.types import ArrayType
 
 from caseflow.functions.columns import column, columns
 from caseflow.functions.draws import seeded_hash
-from caseflow.operators.skew import HotGroups, find_hot_groups, sampling_rate
+from caseflow.operators.skew import HotGroups, find_hot_groups, null_safe_join, sampling_rate
 from caseflow.runtime import materialize
 
 _SLICE = "_slice"
 _SALT = "_salt"
-_SEAM = "_seam"
 _JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -86,21 +85,16 @@ class OrderedGroups:
             return result if lookup is None else result.join(lookup, self._keys)
 
         partition = [*self._keys, _SLICE]
-        # A struct compares nulls as equal, so a null key finds its seams too.
-        seam = F.struct(*columns(partition)).alias(_SEAM)
         hot_rows = self._rows.where(self._hot.holds_row())
         per_slice = hot_rows.groupBy(columns(partition)).agg(F.count("*"), *self._per_slice)
-        seams = materialize(per_slice.select(seam, *self._carried))
-        result = (
-            self._rows.repartition(*columns(partition))
-            .join(F.broadcast(seams), seam == F.col(_SEAM), "left")
-            .withColumns(dict(new))
-            .drop(*seams.columns)
-        )
+        seams = materialize(per_slice.select(*columns(partition), *self._carried))
+        # Without an explicit shuffle, rows already grouped by key alone would stay in their one task.
+        shuffled = self._rows.repartition(*columns(partition))
+        result = null_safe_join(shuffled, F.broadcast(seams), partition, "left").withColumns(dict(new))
         if lookup is not None:
-            slices = F.broadcast(seams.select(f"{_SEAM}.*"))
+            slices = F.broadcast(seams.select(columns(partition)))
             result = result.join(lookup.join(slices, self._keys, "left").fillna({_SLICE: 0}), partition)
-        return result.drop(_SLICE, _SALT)
+        return result.drop(_SLICE, _SALT, *seams.columns[len(partition) :])
 
     def _cut_into_slices(self, df: DataFrame) -> DataFrame:
         cuts = _sample_cuts(df, self._hot, self._order)
@@ -109,11 +103,7 @@ class OrderedGroups:
             df = materialize(df.withColumn(_SALT, F.rand(seed=3)))
             self._order.append(_SALT)
             cuts = _sample_cuts(df, self._hot, self._order)
-        point = _point(self._hot, self._order)
-        cut_type = ArrayType(df.select(point).schema[0].dataType)
-        cut_array = F.from_json(F.lit(json.dumps(cuts)), cut_type, _JSON_TIMES)
-        slice_number = _count_not_above(cut_array, len(cuts), point)
-        return df.withColumn(_SLICE, F.when(self._hot.holds_row(), slice_number).otherwise(0))
+        return _number_slices(df, F.when(self._hot.holds_row(), _point(self._hot, self._order)), cuts)
 
     def _carry(self, per_slice: Column, across: Callable[[Column], Column]) -> Column:
         """Add a seam column: a window ``across`` slices of a ``per_slice`` aggregate. Null if not hot."""
@@ -170,11 +160,15 @@ def _sample_cuts(df: DataFrame, hot: HotGroups, order: Sequence[str]) -> list[di
     return json.loads(points.agg(F.to_json(cuts, _JSON_TIMES)).first()[0])
 
 
-def _count_not_above(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are at most ``value``."""
-    strides = F.lit([1 << power for power in reversed(range(max(length.bit_length(), 1)))])
+def _number_slices(df: DataFrame, point: Column, cuts: list[dict]) -> DataFrame:
+    """Count the cuts that are not above each row's point; 0 for a null point.
 
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) <= value, count + stride).otherwise(count)
-
-    return F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0))
+    This is a binary search with one projection per bit of the answer, which keeps it in generated code.
+    """
+    df = df.withColumns({"_point": point, _SLICE: F.lit(0)})
+    cut_type = ArrayType(df.schema["_point"].dataType)
+    for bit in reversed(range(max(len(cuts).bit_length(), 1))):
+        pivots = F.from_json(F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])), cut_type, _JSON_TIMES)
+        beyond_pivot = F.when(F.get(pivots, _SLICE) <= F.col("_point"), 1).otherwise(0)
+        df = df.withColumn(_SLICE, F.col(_SLICE) * 2 + beyond_pivot)
+    return df.drop("_point")

@@ -72,20 +72,42 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str]) -> HotGroups:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_rows: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    match_nulls: bool = False,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` with a ``lookup`` of any size that has at most one row per key.
 
     Rows of hot keys stay where they are and meet their few lookup rows by broadcast. The rest is an
-    ordinary, well-balanced join. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    If the caller has counted the ``lookup_rows`` and they are as few, all of them are broadcast.
+    ordinary, well-balanced join.
+
+    Args:
+        rows: The skewed side.
+        lookup: The other side.
+        keys: The columns that both share.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        match_nulls: Treat null as a key value like any other.
+        lookup_rows: A proven bound on the lookup's rows. Up to ``MAX_SLICES``, all are broadcast.
     """
-    keys = list(keys)
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        return null_safe_join(left, right, keys, how) if match_nulls else left.join(right, list(keys), how)
+
     if lookup_rows is not None and lookup_rows <= MAX_SLICES:
-        return rows.join(F.broadcast(lookup), keys, how)
+        return join(rows, F.broadcast(lookup))
     hot = find_hot_groups(rows, keys)
     if not hot:
-        return rows.join(lookup, keys, how)
+        return join(rows, lookup)
     is_hot = hot.holds_row()
-    ordinary = rows.where(~is_hot).join(lookup, keys, how)
-    return ordinary.union(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how))
+    return join(rows.where(~is_hot), lookup).union(join(rows.where(is_hot), F.broadcast(lookup.where(is_hot))))
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on shared columns, in which null matches null."""
+    aliases = {name: f"_right_{number}" for number, name in enumerate(on)}
+    same = [column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from caseflow.config import ConfigError, RunConfig
 from caseflow.features.encoding import Encoding, activity_count_matrix
@@ -30,7 +30,13 @@ from caseflow.models.fits import COEFFICIENT_SCHEMA
 from caseflow.models.pruning import prune_design
 from caseflow.models.regression import regress
 from caseflow.models.scoring import ScoringModel
-from caseflow.operators.cohorts import ActivityConstraints, CaseConstraints, Target, measure_targets, select_cohort
+from caseflow.operators.cohorts import (
+    ActivityConstraints,
+    CaseConstraints,
+    Target,
+    select_by_activity,
+    select_cases,
+)
 from caseflow.operators.enrich import elapsed_span
 from caseflow.operators.quality import require_aligned
 from caseflow.plans.snapshots import load_or_build
@@ -79,10 +85,19 @@ class AnalysisSpec:
         except (AttributeError, TypeError, ValueError) as error:
             raise ConfigError("incomplete", f"in the analysis section: {error}") from error
 
+    @property
+    def target_columns(self) -> dict[str, str]:
+        """The column of each target. Labels are free text, so the columns are numbered instead."""
+        return {label: f"_target_{number}" for number, label in enumerate(self.targets, start=1)}
+
+    def target_measures(self, roles: LogSpec) -> list[Column]:
+        """The aggregates over a case's events that give the target columns."""
+        return [self.targets[label].measure(roles).alias(name) for label, name in self.target_columns.items()]
+
     def attributes_of(self, cases: DataFrame, key: str) -> list[str]:
         """The columns of ``cases`` that become features."""
         chosen = cases.columns if self.attributes is None else self.attributes
-        return [name for name in chosen if name != key and name not in self.exclude]
+        return [name for name in chosen if name not in (key, *self.exclude, *self.target_columns.values())]
 
 
 @dataclass(frozen=True)
@@ -98,30 +113,23 @@ class Analysis:
         return ScoringModel.of_fit(self.results[label].fit, self.encoding)
 
 
-def analyse_cohort(cohort: DataFrame, events: DataFrame, roles: LogSpec, spec: AnalysisSpec) -> Analysis:
-    """Encode a stored cohort, count its targets among the timed ``events``, and eliminate for each target.
-
-    Kinds, labels and pruning come from the cohort alone. All targets share one pass over the matrix.
-    """
-    key = roles.case
-    # Labels are free text, so the targets' columns are numbered instead.
-    target_columns = {label: f"target_{number}" for number, label in enumerate(spec.targets, start=1)}
-    measured = measure_targets(events, roles, {name: spec.targets[label] for label, name in target_columns.items()})
-    targets = materialize(measured.join(cohort, key, "left_semi"))
-    require_aligned(cohort, targets, key)
-
-    encoding = Encoding.learn(cohort, key, infer_kinds(cohort, spec.attributes_of(cohort, key), spec.kinds))
-    features = encoding.encode(cohort, [key])
-    matrix = features.with_rows(materialize(features.rows.join(targets, key)))
-    regressions = regress(matrix, list(target_columns.values()))
-    results = {label: eliminate(regressions[name], spec.thresholds) for label, name in target_columns.items()}
-    return Analysis(encoding, matrix, results)
+def analyse(log: EnrichedLog, spec: AnalysisSpec) -> Analysis:
+    """Select the cohort of a stored log and analyse it; fail if a constraint leaves no case."""
+    key = log.spec.case
+    cohort = select_cases(log.cases, spec.cases, [key, *spec.attributes_of(log.cases, key)])
+    if spec.activities:
+        cohort = select_by_activity(cohort, log.events, log.spec, spec.activities)
+    targets = log.events.groupBy(column(key)).agg(*spec.target_measures(log.spec))
+    return _analyse_cohort(cohort, materialize(targets.join(cohort, key, "left_semi")), key, spec)
 
 
-def analyse(log: EnrichedLog, spec: AnalysisSpec) -> Analysis:
-    """Select the cohort of an enriched log and analyse it; fail if a constraint leaves no case."""
-    cohort = select_cohort(log, spec.attributes_of(log.cases, log.spec.case), spec.cases, spec.activities)
-    return analyse_cohort(cohort, log.events, log.spec, spec)
+def analyse_cases(cases: DataFrame, key: str, spec: AnalysisSpec) -> Analysis:
+    """Analyse cases that already carry ``spec.target_measures``, which saves a pass over the events."""
+    if spec.activities:
+        raise ValueError("activity constraints need the events; use analyse")
+    keep = [key, *spec.attributes_of(cases, key), *spec.target_columns.values()]
+    cohort = select_cases(cases, spec.cases, keep)
+    return _analyse_cohort(cohort, cohort, key, spec)
 
 
 def publish_results(matrix: FeatureMatrix, results: Mapping[str, Elimination], store: TableStore) -> EliminationReport:
@@ -175,6 +183,16 @@ def explain_span(
     )
 
 
+def _analyse_cohort(cohort: DataFrame, targets: DataFrame, key: str, spec: AnalysisSpec) -> Analysis:
+    """Kinds, labels and pruning come from the cohort alone. All targets share one pass over the matrix."""
+    require_aligned(cohort, targets, key)
+    encoding = Encoding.learn(cohort, key, infer_kinds(cohort, spec.attributes_of(cohort, key), spec.kinds))
+    features, outcomes = encoding.encode(cohort, [key]), list(spec.target_columns.values())
+    matrix = features.with_rows(materialize(features.rows.join(targets.select(column(key), *outcomes), key)))
+    regressions = zip(spec.targets, regress(matrix, outcomes).values(), strict=True)
+    return Analysis(encoding, matrix, {label: eliminate(each, spec.thresholds) for label, each in regressions})
+
+
 def _case_constraints(section: Mapping) -> CaseConstraints:
     moments = {key: datetime.fromisoformat(section[key]) for key in ("created_from", "finished_before") if key in section}
     return CaseConstraints(**{**section, **moments})

@@ -55,11 +55,17 @@ class FedTable:
             update.append("quarantine", rejected(screened))
 
     def upsert_by_day(self, feed: DataFrame) -> None:
-        """Work off a backlog with one update per delivery day."""
+        """Work off a backlog: quarantine its unusable deliveries, then update once per delivery day."""
         arrival = F.col("delivered_at")
-        for (day,) in sorted(feed.select(arrival.cast("date")).distinct().collect()):
+        # Stored in order of arrival, the backlog lets each day skip the other days' files.
+        screened = materialize(self._screen(feed.orderBy(arrival)))
+        with self._store.update() as update:
+            update.append("quarantine", rejected(screened))
+        changes = as_changes(screened, self._store.read("loaded"))
+        for (day,) in sorted(screened.select(arrival.cast("date")).distinct().collect()):
             start, end = wall_clock_literal(day), wall_clock_literal(day + timedelta(days=1))
-            self.upsert(feed.where((arrival >= start) & (arrival < end)))
+            with self._store.update() as update:
+                update.append("changes", changes.where((arrival >= start) & (arrival < end)))
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``delivered_at`` and ``delivery_id`` that set it, if any."""

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from caseflow.config import RunConfig
 from caseflow.functions.columns import column
 from caseflow.log import EnrichedLog, ProcessLog
-from caseflow.operators.enrich import DERIVED_CASE_COLUMNS, DERIVED_EVENT_COLUMNS, roll_up_cases, sequence_events
+from caseflow.operators.enrich import (
+    DERIVED_CASE_COLUMNS,
+    DERIVED_EVENT_COLUMNS,
+    roll_up_cases,
+    sequence_events,
+    summarize_cases,
+)
 from caseflow.operators.quality import describe_columns
 from caseflow.sources.run_log import record_run
 from caseflow.sources.store import StoreUpdate, TableStore
@@ -60,7 +66,7 @@ class Snapshot:
     def rebuild_cases(self, log: ProcessLog) -> DataFrame:
         """Replace only the enriched cases, and return them as stored."""
         with self.store.update() as update:
-            return self._replace(update, self.config.case_table, roll_up_cases(log, sequence_events(log)))
+            return self._replace(update, self.config.case_table, summarize_cases(log))
 
     def describe(self) -> DataFrame:
         """List the columns of both stored tables with their source, position, type, role and fill."""

@@ -14,13 +14,13 @@ from caseflow.functions.times import month_of, wall_clock_literal
 from caseflow.log import LogSpec, ProcessLog, bind_log
 from caseflow.models.grouped import fit_moving_months
 from caseflow.models.scoring import ScoringModel, evaluate_scores
-from caseflow.operators.cohorts import Target, require_cases, select_cohort
+from caseflow.operators.cohorts import Target, select_cases
 from caseflow.operators.deliveries import accepted, screen_case_deliveries, winning_deliveries
-from caseflow.operators.enrich import case_extents, enrich_log
+from caseflow.operators.enrich import case_extents, summarize_cases
 from caseflow.plans.analysis import (
     Analysis,
     AnalysisSpec,
-    analyse_cohort,
+    analyse_cases,
     explain_span,
     publish_results,
     run_analysis,
@@ -72,10 +72,8 @@ def driver_analysis_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_analysis_per_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the analysis with each watched activity as the target, over one shared design matrix."""
     spec = AnalysisSpec({activity: Target((activity,)) for activity in WATCHED}, exclude=NOT_FEATURES)
-    log = invoice_log(spark, data_dir)
-    enriched = enrich_log(log)
-    cohort = select_cohort(enriched, spec.attributes_of(enriched.cases, ROLES.case))
-    terms = _final_terms(spark, analyse_cohort(cohort, log.timed_events(), ROLES, spec))
+    cases = summarize_cases(invoice_log(spark, data_dir), *spec.target_measures(ROLES))
+    terms = _final_terms(spark, analyse_cases(cases, "case_key", spec))
     return terms.select(F.col("label").alias("activity"), "term", "model", "coefficient", "std_error", "p_value")
 
 
@@ -95,7 +93,7 @@ def order_return_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_drivers_of_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the elapsed seconds that go with each occurrence of an activity; store the pruned ones."""
     log = invoice_log(spark, data_dir)
-    cohort = select_cohort(enrich_log(log), ["created_at", "last_at"], IN_PERIOD)
+    cohort = select_cases(summarize_cases(log), IN_PERIOD, ["case_key", "created_at", "last_at"])
     terms, pruned = explain_span(cohort, log.timed_events(), ROLES)
     with new_store(spark).update() as update:
         update.replace("pruned", pruned)
@@ -117,14 +115,11 @@ def score_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the intake model on the cases from before October 2022, and judge it on each later month."""
-    log = invoice_log(spark, data_dir)
-    outcome = ANY_REWORK.measure(ROLES).alias("target")
-    cases = materialize(case_extents(log, outcome, attributes=INTAKE_RISK.attributes))
+    cases = materialize(_intake_cases(invoice_log(spark, data_dir), INTAKE_RISK))
     is_early = F.col("created_at") < wall_clock_literal(date(2022, 10, 1))
-    training = require_cases(cases.where(is_early), "training period")
-    model = analyse_cohort(training, log.timed_events(), ROLES, INTAKE_RISK).scoring_model("rework")
+    model = analyse_cases(cases.where(is_early), "case_key", INTAKE_RISK).scoring_model("rework")
     scored = model.score(cases.where(~is_early)).withColumn("start_month", month_of(F.col("created_at")))
-    return evaluate_scores(scored, "target", "start_month")
+    return evaluate_scores(scored, INTAKE_RISK.target_columns["rework"], "start_month")
 
 
 def driver_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,11 +147,14 @@ def _run_configured(spark: SparkSession, source_dir: str, analysis: Mapping, **s
     return report.coefficients.drop("label")
 
 
+def _intake_cases(log: ProcessLog, spec: AnalysisSpec) -> DataFrame:
+    """Cases with their targets and with attributes that need no gaps, so that no event is sequenced."""
+    attributes = [name for name in spec.attributes if name in log.cases.columns]
+    return case_extents(log, *spec.target_measures(log.spec), attributes=attributes)
+
+
 def _analyse_intake(log: ProcessLog, spec: AnalysisSpec) -> Analysis:
-    """Analyse all cases with events by attributes that need no gaps, so that no event is sequenced."""
-    cases = case_extents(log, attributes=[name for name in spec.attributes if name in log.cases.columns])
-    cohort = require_cases(materialize(cases.select(log.spec.case, *spec.attributes)), "need for an event")
-    return analyse_cohort(cohort, log.timed_events(), log.spec, spec)
+    return analyse_cases(_intake_cases(log, spec), log.spec.case, spec)
 
 
 def _final_terms(spark: SparkSession, analysis: Analysis) -> DataFrame:

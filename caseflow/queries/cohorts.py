@@ -2,16 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators.cohorts import profile_activities, qualifying_cases, run_sql, select_cohort
-from caseflow.operators.enrich import DERIVED_CASE_COLUMNS, case_extents, enrich_log, sequence_events
+from caseflow.operators.cohorts import profile_activities, qualifying_cases, run_sql, select_cases
+from caseflow.operators.enrich import (
+    DERIVED_CASE_COLUMNS,
+    case_extents,
+    enrich_log,
+    sequence_events,
+    summarize_cases,
+)
 from caseflow.queries.invoices import ANSWER, IN_PERIOD, QUESTION, REPETITIVE, REWORK, ROLES, invoice_log
 from caseflow.queries.shared_sql import CASE_STATISTICS_SQL, IS_WATCHED_SQL, WITH_LOG_SQL
 
 
 def strict_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the cases that lie inside the analysis period and took measurable time; fail if none does."""
-    log = enrich_log(invoice_log(spark, data_dir))
-    return select_cohort(log, [*DERIVED_CASE_COLUMNS, "purchasing_group"], IN_PERIOD)
+    cases = summarize_cases(invoice_log(spark, data_dir))
+    return select_cases(cases, IN_PERIOD, ["case_key", *DERIVED_CASE_COLUMNS, "purchasing_group"])
 
 
 STRICT_COHORT_SQL = f"""{WITH_LOG_SQL}

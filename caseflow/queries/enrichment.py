@@ -10,7 +10,7 @@ from caseflow.functions.numbers import int_log1p
 from caseflow.functions.times import wall_clock_literal
 from caseflow.log import LogSpec, bind_log
 from caseflow.operators.cohorts import Target
-from caseflow.operators.enrich import DERIVED_CASE_COLUMNS, case_extents, sequence_events, summarize_steps
+from caseflow.operators.enrich import DERIVED_CASE_COLUMNS, case_extents, sequence_events, summarize_cases
 from caseflow.operators.timeline import number_events
 from caseflow.plans.export import export_cases, read_export
 from caseflow.plans.snapshots import Snapshot, compare_snapshots
@@ -132,8 +132,7 @@ def customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     customers, events = (read_table(spark, data_dir, name) for name in ("customer", "events"))
     log = bind_log(customers, events, roles, event_key="user_id")
     conversions = Target(("purchase", "signup")).measure(roles).alias("target")
-    journeys = summarize_steps(sequence_events(log), roles, conversions).join(log.distinct_cases(), roles.case)
-    return journeys.select(roles.case, *DERIVED_CASE_COLUMNS, "c_mktsegment", "target")
+    return summarize_cases(log, conversions).select(roles.case, *DERIVED_CASE_COLUMNS, "c_mktsegment", "target")
 
 
 CUSTOMER_JOURNEYS_SQL = f"""

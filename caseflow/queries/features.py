@@ -10,8 +10,7 @@ from caseflow.features.vocabulary import build_vocabulary, one_hot
 from caseflow.log import ProcessLog
 from caseflow.models.pruning import correlated_pairs
 from caseflow.models.screening import screen_features
-from caseflow.operators.cohorts import measure_targets
-from caseflow.operators.enrich import enrich_log
+from caseflow.operators.enrich import summarize_cases
 from caseflow.queries.invoices import NOT_FEATURES, REWORK, ROLES, distinct_cases, invoice_log, new_store
 from caseflow.queries.shared_sql import WITH_LOG_SQL, parsed_time_sql
 from caseflow.runtime import materialize
@@ -139,11 +138,8 @@ GROUP BY ALL HAVING abs(r) >= 0.4 AND r < 1 - 1e-9"""
 
 def single_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress the amount of rework on every design feature by itself, before any pruning."""
-    log = invoice_log(spark, data_dir)
-    cases, kinds = _design_attributes(log)
-    design = build_design_matrix(cases, "case_key", kinds)
-    targets = measure_targets(log.timed_events(), ROLES, {"target": REWORK})
-    return screen_features(replace(design, rows=materialize(design.rows.join(targets, "case_key"))), "target")
+    cases, kinds = _design_attributes(invoice_log(spark, data_dir))
+    return screen_features(build_design_matrix(cases, "case_key", kinds, keep=["_rework"]), "_rework")
 
 
 def _attribute_kinds(spark: SparkSession, data_dir: str) -> dict[str, str]:
@@ -153,5 +149,6 @@ def _attribute_kinds(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 def _design_attributes(log: ProcessLog) -> tuple[DataFrame, dict[str, str]]:
-    cases = materialize(enrich_log(log).cases.drop(*NOT_FEATURES))
-    return cases, infer_kinds(cases, cases.drop("case_key").columns)
+    """The enriched cases with their amount of rework, and the kinds of the columns that become features."""
+    cases = materialize(summarize_cases(log, REWORK.measure(ROLES).alias("_rework")).drop(*NOT_FEATURES))
+    return cases, infer_kinds(cases, cases.drop("case_key", "_rework").columns)

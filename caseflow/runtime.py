@@ -1,8 +1,5 @@
 """The Spark session and the scratch space that jobs share."""
 
-import atexit
-import functools
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -20,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Exact de-duplication in a stream keeps every key, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,7 +26,7 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_RUN_NAME = f"caseflow-{uuid.uuid4().hex}"
+_run_folders: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,8 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder below ``spark.checkpoint.dir``, which every executor can reach."""
-    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """Name an unused folder below ``spark.checkpoint.dir`` that lasts as long as this process."""
+    shared = _shared_folder(spark)
+    if shared not in _run_folders:
+        _run_folders[shared] = _make_run_folder(spark, shared)
+    return f"{_run_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -48,12 +50,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Results that still read from it are void."""
-    filesystem, folder = hadoop_path(spark, _run_folder(spark))
-    filesystem.delete(folder, True)
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a short report into a DataFrame; ``schema`` is in DDL form."""
     struct = StructType.fromDDL(schema)
@@ -61,17 +57,19 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _run_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        shared = _single_machine_folder()
-    return f"{shared.rstrip('/')}/{_RUN_NAME}"
-
-
-@functools.cache
-def _single_machine_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="caseflow-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    if shared:
+        return shared.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+    return f"file:{tempfile.gettempdir()}"
+
+
+def _make_run_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder for this process alone, which it removes when it ends."""
+    folder = f"{parent}/caseflow-{uuid.uuid4().hex}"
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
     return folder

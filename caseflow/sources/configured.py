@@ -6,7 +6,7 @@ from caseflow.config import RunConfig
 from caseflow.log import ProcessLog, bind_log
 from caseflow.runtime import materialize
 from caseflow.sources.database import Database
-from caseflow.sources.line_files import read_line_files
+from caseflow.sources.line_files import read_headed_files
 from caseflow.sources.mock import mock_log, mock_records
 from caseflow.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def open_source(spark: SparkSession, config: RunConfig, data_dir: str | None = N
     if config.mockup:
         if data_dir is None:
             raise ValueError("mock mode needs a folder of CSV files")
-        return mock_log(mock_records(read_line_files(spark, data_dir)), config.spec)
+        return mock_log(mock_records(read_headed_files(spark, data_dir)), config.spec)
     names = (config.source_cases, config.source_events)
     if config.connection:
         cases, events = (materialize(Database(config.connection).read(spark, name)) for name in names)

@@ -7,7 +7,6 @@ accounted for, so their fields are split by regular expressions instead.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.sources.line_files import skip_first_lines
 from caseflow.sources.store import TableStore
 
 OK = "ok"
@@ -45,33 +44,28 @@ _CHECKED_FIELDS = {
 
 # A quoted or a bare field. Possessive repeats keep very long text from overflowing the matcher's stack.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_FIELD_LIST = rf"\A(?:(?:{_FIELD}),)*+\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split the lines of headed files into typed fields, skipping headers and empty lines.
+    """Split the lines below the headers into typed fields, skipping empty ones.
 
     ``status`` is ``bad_shape`` for bad quoting or a wrong number of fields, ``bad_number`` for a missing
     row id or a malformed checked field, and else ``ok``. Only ``ok`` lines get their fields. Nothing is
     trimmed, and an empty field is null.
     """
     text = F.col("line_text")
-    ended = F.concat(text, F.lit(","))
-    pieces = (
-        F.when(~text.contains('"'), F.split(text, ","))
-        .when(ended.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), F.regexp_extract_all(ended, F.lit(f"({_FIELD}),")))
-    )
     # Exploding an array of one keeps later filters from repeating the split for every field they test.
-    split = skip_first_lines(lines).where(text != "").withColumn("pieces", F.explode(F.array(pieces)))
+    split = lines.where(text != "").withColumn("fields", F.explode(F.array(_split_fields(text))))
+    fields = {name: f"nullif(get(fields, {index}), '')" for index, name in enumerate(FIELDS)}
 
-    fields = {name: _unquoted(F.get("pieces", index)) for index, name in enumerate(FIELDS)}
-    status = F.when(~F.array_size("pieces").eqNullSafe(len(FIELDS)), "bad_shape")
+    status = F.when(~F.array_size("fields").eqNullSafe(len(FIELDS)), "bad_shape")
     for name, form in _CHECKED_FIELDS.items():
-        status = status.when(~fields[name].rlike(rf"\A{form}\z"), "bad_number")
-    status = status.when(fields["row_id"].isNull(), "bad_number").otherwise(OK)
+        status = status.when(~F.expr(fields[name]).rlike(rf"\A{form}\z"), "bad_number")
+    status = status.when(F.expr(fields["row_id"]).isNull(), "bad_number").otherwise(OK)
 
-    is_ok = F.col("status") == OK
-    typed = (F.when(is_ok, fields[name].try_cast(data_type)).alias(name) for name, data_type in FIELDS.items())
-    return split.withColumn("status", status).select("file_name", "line_no", "line_text", "status", *typed)
+    typed = (f"if(status = '{OK}', try_cast({fields[name]} AS {FIELDS[name]}), NULL) AS {name}" for name in FIELDS)
+    return split.withColumn("status", status).selectExpr("file_name", "line_no", "line_text", "status", *typed)
 
 
 def import_lines(lines: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
@@ -84,6 +78,13 @@ def import_lines(lines: DataFrame, store: TableStore) -> tuple[DataFrame, DataFr
     return records, quarantine
 
 
-def _unquoted(piece: Column) -> Column:
-    inner = F.replace(F.substr(piece, F.lit(2), F.length(piece) - 2), F.lit('""'), F.lit('"'))
-    return F.when(piece.isin("", '""'), None).when(piece.startswith('"'), inner).otherwise(piece)
+def _split_fields(line: Column) -> Column:
+    """A line's fields without their quotes; null if it isn't properly quoted."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    ended = F.concat(line, F.lit(","))
+    with_quotes = F.transform(F.regexp_extract_all(ended, F.lit(f"({_FIELD}),")), unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(ended.rlike(_FIELD_LIST), with_quotes)

@@ -24,11 +24,11 @@ def write_line_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES
     in_order.select("file_name", "piece", "line_text").write.partitionBy("file_name", "piece").text(folder)
 
 
-def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the UTF-8 files of a folder and number the lines of each from 1.
+def read_headed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the numbered lines of a folder's UTF-8 files, without line 1 of each, which is its header.
 
-    Large files are read in splits. A line's number is its place in its split plus the lines of all
-    earlier splits, so only a count per split is shuffled.
+    Large files are read in splits, side by side. A line's number is its place in its split plus the
+    lines of all earlier splits.
     """
     text = spark.read.text(folder)
     if "piece" in text.columns:
@@ -47,12 +47,11 @@ def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.min("id").alias("first_id"))
         .select("split", (first_line_no - F.col("first_id")).alias("offset"))
     )
-    return lines.join(materialize(offsets), "split").select(
-        "split.file_name", (F.col("id") + F.col("offset")).alias("line_no"), F.col("value").alias("line_text")
-    )
+    numbered = lines.join(materialize(offsets), "split").withColumn("line_no", F.col("id") + F.col("offset"))
+    return numbered.where("line_no > 1").select("split.file_name", "line_no", F.col("value").alias("line_text"))
 
 
-def skip_first_lines(lines: DataFrame) -> DataFrame:
-    """Drop the line with the smallest number of each file, which is its header."""
+def skip_headers(lines: DataFrame) -> DataFrame:
+    """Drop the first of each file's archived lines, which is its header."""
     first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     return lines.join(materialize(first), ["file_name", "line_no"], "left_anti")

@@ -11,14 +11,14 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseflow.functions.columns import columns
-from caseflow.operators.skew import lookup_join
+from caseflow.operators.skew import lookup_join, null_safe_join
 from caseflow.sources import files
 
 MAX_UPSERT_LAYERS = 16
@@ -51,14 +51,15 @@ class StoreVersion:
                 for number, layer in enumerate(layers)
                 if part in layer
             )
-            return reduce(DataFrame.union, scans).withColumn("_key", F.struct(*columns(table["key"])))
+            return reduce(DataFrame.union, scans)
 
-        newest = stacked("replaces").groupBy("_key").agg(F.max("_layer").alias("_newest"))
-        return (
-            lookup_join(stacked("rows"), newest, ["_key"], "left")
-            .where(F.col("_layer") >= F.coalesce("_newest", F.lit(0)))
-            .drop("_key", "_layer", "_newest")
-        )
+        key = table["key"]
+        newest = stacked("replaces").groupBy(columns(key)).agg(F.max("_layer").alias("_newest"))
+        # Only tables that are replaced in groups have keys with many rows.
+        in_groups = any(layer.get("replaces", layer["rows"]) != layer["rows"] for layer in layers)
+        join = partial(lookup_join, match_nulls=True) if in_groups else null_safe_join
+        dated = join(stacked("rows"), newest, key, "left")
+        return dated.where(F.col("_layer") >= F.coalesce("_newest", F.lit(0))).drop("_layer", "_newest")
 
     def folders(self) -> set[str]:
         """The data folders that this version reads."""
@@ -95,8 +96,8 @@ class StoreUpdate(StoreVersion):
     ) -> DataFrame:
         """Add rows in place of all stored ones with the same key; null is a key value like any other.
 
-        ``replacing`` lists the keys to clear, if some of them get no new rows. Only the new rows are
-        written; the whole table is rewritten once in ``MAX_UPSERT_LAYERS`` upserts, to keep reads quick.
+        Where a key can have several rows or lose all of them, ``replacing`` lists the keys to clear. Only
+        new rows are written; the table is rewritten once in ``MAX_UPSERT_LAYERS`` upserts, for quick reads.
         """
         if name not in self:
             return self.append(name, rows)

@@ -32,9 +32,10 @@ def maintain_enriched_events(log: ProcessLog, store: TableStore) -> DataStreamWr
 
     def revise(batch: DataFrame, update: StoreUpdate) -> None:
         arrived = update.append("history", batch)
-        touched = materialize(arrived.select(columns(key)).distinct().join(log.case_lookup(), key))
+        touched = materialize(arrived.select(columns(key)).distinct())
         history = materialize(lookup_join(update.read("history"), touched, key, "left_semi"))
-        update.upsert(EVENTS_TABLE, sequence_events(ProcessLog(touched, history, log.spec)), key, replacing=touched)
+        revised = sequence_events(ProcessLog(log.cases.join(touched, key, "left_semi"), history, log.spec))
+        update.upsert(EVENTS_TABLE, revised, key, replacing=touched)
 
     return update_per_batch(log.timed_events(), store, revise)
 
