@@ -110,6 +110,11 @@ class DesignMatrix:
     features: DataFrame
     width: int
 
+    @classmethod
+    def of(cls, matrix: FeatureMatrix) -> Self:
+        """Move the names of a sparse matrix into a table."""
+        return cls(matrix.rows, matrix.name_table(), len(matrix.names))
+
     def cells(self) -> DataFrame:
         """One row per non-zero cell: its case's columns, ``feature``, ``position``, ``value``."""
         key = columns(self.rows.drop("indices", "values").columns)
@@ -137,7 +142,7 @@ def build_design_matrix(
         rows = with_entries(cases.select(columns([key, *keep])).join(per_case, key), F.col("_cells"))
         features = catalogue.features.select("feature", "position")
         return DesignMatrix(rows.drop("_cells"), features, catalogue.width)
-    return DesignMatrix(matrix.rows, matrix.name_table(), len(matrix.names))
+    return DesignMatrix.of(matrix)
 
 
 def activity_count_matrix(cases: DataFrame, events: DataFrame, spec: LogSpec) -> FeatureMatrix:

@@ -23,6 +23,7 @@ from caseflow.runtime import local_table
 NUMERIC = "numeric"
 MONTH = "month"
 CATEGORY = "category"
+KINDS = (NUMERIC, MONTH, CATEGORY)
 
 # The label of a missing value. The same text in the data is the same label.
 MISSING_LABEL = "None"

@@ -4,7 +4,7 @@ Arrays keep plans small however many features there are, and they let feature na
 letter case or spacing, which column names can't.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -61,6 +61,12 @@ class FeatureMatrix:
         entries = F.zip_with(self._indices(), "values", lambda index, value: entry(new_index[index], value))
         return type(self)(with_entries(self.rows, entries), tuple(names))
 
+    def dot(self, weights: Mapping[str, float]) -> Column:
+        """A row's weighted sum; features without a weight don't count."""
+        by_index = F.lit([weights.get(name, 0.0) for name in self.names]).cast("array<double>")
+        products = F.zip_with(self._indices(), "values", lambda index, value: by_index[index] * value)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
     def to_columns(self) -> DataFrame:
         """Spread the features into columns of their own, for tools that expect a wide table."""
         by_index = self.rows.withColumn("values", F.map_from_arrays(self._indices(), "values"))

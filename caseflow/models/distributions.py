@@ -1,4 +1,4 @@
-"""Student's t distribution, which is the standard normal one at infinite degrees of freedom."""
+"""Tails of the t and F distributions; at infinite degrees of freedom, of the normal and chi-squared ones."""
 
 import math
 from itertools import count
@@ -23,12 +23,32 @@ def two_sided_tail(statistic: float, degrees: float) -> float:
     return _incomplete_beta(degrees / 2, 0.5, degrees / (degrees + square), square / (degrees + square))
 
 
-def p_value(statistic: float, degrees: float) -> float:
-    """The two-sided p-value as it is reported: at least ``SMALLEST_P_VALUE``, or NaN."""
-    tail = two_sided_tail(statistic, degrees)
+def f_tail(statistic: float, numerator_degrees: int, degrees: float) -> float:
+    """The upper tail of F. At infinite ``degrees``, that is chi-squared divided by its own degrees."""
+    if not math.isfinite(statistic) or min(numerator_degrees, degrees) <= 0:
+        return math.nan
+    if statistic <= 0:
+        return 1.0
+    total = numerator_degrees * statistic
+    if degrees < _NEARLY_NORMAL:
+        shares = degrees / (degrees + total), total / (degrees + total)
+        return _incomplete_beta(degrees / 2, numerator_degrees / 2, *shares)
+    half = total / 2
+    powers = (twice / 2 for twice in range(numerator_degrees - 2, -1, -2))
+    series = sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
+    return series + numerator_degrees % 2 * math.erfc(math.sqrt(half))
+
+
+def reported(tail: float) -> float:
+    """A tail probability as a p-value: at least ``SMALLEST_P_VALUE``, or NaN."""
     return SMALLEST_P_VALUE if tail < SMALLEST_P_VALUE else tail
 
 
+def p_value(statistic: float, degrees: float) -> float:
+    """The reported two-sided p-value of a t statistic."""
+    return reported(two_sided_tail(statistic, degrees))
+
+
 def critical_value(tail: float, degrees: float) -> float:
     """The statistic whose two-sided tail has the given probability."""
     if degrees <= 0:

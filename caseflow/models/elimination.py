@@ -1,6 +1,6 @@
 """Backward elimination: prune, then refit without the weakest feature until all are significant."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from itertools import islice
 
@@ -111,6 +111,16 @@ def report_eliminations(spark: SparkSession, results: Mapping[str, Elimination])
     )
 
 
+def feature_fates(spark: SparkSession, names: Sequence[str], result: Elimination) -> DataFrame:
+    """Per feature: ``correlated``, ``dependent``, ``eliminated`` (when, and at what p-value) or ``kept``."""
+    fates = {name: (reason, None, None) for name, reason in result.pruned.items()}
+    for number, candidate in enumerate(result.candidates, start=1):
+        if candidate.dropped:
+            fates[candidate.term] = ("eliminated", number, candidate.p_value)
+    rows = [(name, place, *fates.get(name, ("kept", None, None))) for place, name in enumerate(names, 1)]
+    return local_table(spark, rows, "feature string, position int, fate string, round_no int, p_value double")
+
+
 def _foreseen_refits(fit: Fit, significance: float) -> Iterator[tuple[str, ...]]:
     """The features of the refits that will probably follow. A wrong guess costs time, never the result."""
     while fit.features:

@@ -66,6 +66,11 @@ class Fit:
         """The degrees of freedom of the test statistics, which are normal for a logistic fit."""
         return self.n_rows - len(self.coefficients) if self.model == OLS else math.inf
 
+    @property
+    def aic(self) -> float:
+        """Akaike's information criterion, counting the intercept as a term."""
+        return 2 * len(self.coefficients) - 2 * self.log_likelihood
+
     @property
     def std_errors(self) -> np.ndarray:
         """The classical standard error of each term."""
@@ -108,12 +113,10 @@ class Fit:
         ]
 
     def measures(self) -> tuple:
-        """The log-likelihood, AIC, BIC, R², and the least significant feature with its p-value."""
-        size, misfit = len(self.coefficients), -2 * self.log_likelihood
-        criteria = (2 * size + misfit, math.log(max(self.n_rows, 1)) * size + misfit)
+        """The log-likelihood, AIC and R², and the least significant feature with its p-value."""
         term, p = self.weakest() if self.features else (None, math.nan)
         worst = (None, None) if math.isnan(p) else (term, p)
-        return (*map(defined, (self.log_likelihood, *criteria, self.r_squared)), *worst)
+        return (*map(defined, (self.log_likelihood, self.aic, self.r_squared)), *worst)
 
 
 def defined(number: float) -> float | None:

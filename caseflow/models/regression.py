@@ -97,5 +97,5 @@ def model_table(spark: SparkSession, fits: Mapping[str, Fit], reasons: Mapping[s
         spark,
         [(label, fit.model, reasons[label], fit.n_rows, *fit.measures()) for label, fit in fits.items()],
         "label string, model string, reason string, n_rows bigint, log_likelihood double, "
-        "aic double, bic double, r_squared double, worst_term string, worst_p double",
+        "aic double, r_squared double, worst_term string, worst_p double",
     )

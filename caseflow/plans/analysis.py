@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from caseflow.config import ConfigError, RunConfig
 from caseflow.features.encoding import Encoding, activity_count_matrix
-from caseflow.features.kinds import infer_kinds
+from caseflow.features.kinds import KINDS, infer_kinds
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.functions.columns import column
 from caseflow.log import EnrichedLog, LogSpec
@@ -30,6 +30,7 @@ from caseflow.models.fits import COEFFICIENT_SCHEMA
 from caseflow.models.pruning import prune_design
 from caseflow.models.regression import regress
 from caseflow.models.scoring import ScoringModel
+from caseflow.models.summary import Summary
 from caseflow.operators.cohorts import (
     ActivityConstraints,
     CaseConstraints,
@@ -71,6 +72,16 @@ class AnalysisSpec:
     activities: ActivityConstraints | None = None
     thresholds: Thresholds = DEFAULT_THRESHOLDS
 
+    def __post_init__(self) -> None:
+        if not self.targets:
+            raise ValueError("an analysis needs at least one target")
+        if unknown := set(self.kinds.values()) - set(KINDS):
+            raise ValueError(f"a kind is one of {KINDS}, not {unknown}")
+        watched = [self.activities.activities] if self.activities else []
+        lists = [self.attributes, self.exclude, *watched, *(each.activities for each in self.targets.values())]
+        if any(isinstance(names, str) for names in lists):
+            raise TypeError("give columns and activities as a list, even a single one")
+
     @classmethod
     def from_settings(cls, settings: Mapping) -> Self:
         """Read the ``analysis`` section of a configuration, whose keys are the attributes of this class."""
@@ -102,10 +113,11 @@ class AnalysisSpec:
 
 @dataclass(frozen=True)
 class Analysis:
-    """A finished analysis: the encoding, the stored design matrix, and each target's elimination."""
+    """A finished analysis: the encoding, the stored matrix with its summary, and each target's result."""
 
     encoding: Encoding
     matrix: FeatureMatrix
+    summary: Summary
     results: dict[str, Elimination]
 
     def scoring_model(self, label: str) -> ScoringModel:
@@ -152,10 +164,10 @@ def publish_results(matrix: FeatureMatrix, results: Mapping[str, Elimination], s
 
 
 def run_analysis(
-    spark: SparkSession, config_text: str, store_dir: str, day: date, data_dir: str | None = None
+    spark: SparkSession, config: RunConfig | str, store_dir: str, day: date, data_dir: str | None = None
 ) -> EliminationReport:
-    """The whole job, from a JSON configuration: snapshot, analysis, and results stored beside the snapshot."""
-    config = RunConfig.parse(config_text)
+    """The whole job, from a configuration or its JSON text: snapshot, analysis, and stored results."""
+    config = RunConfig.parse(config) if isinstance(config, str) else config
     spec = AnalysisSpec.from_settings(config.analysis)
     served = load_or_build(spark, config, store_dir, day, lambda: open_source(spark, config, data_dir))
     analysis = analyse(served.log, spec)
@@ -189,8 +201,11 @@ def _analyse_cohort(cohort: DataFrame, targets: DataFrame, key: str, spec: Analy
     encoding = Encoding.learn(cohort, key, infer_kinds(cohort, spec.attributes_of(cohort, key), spec.kinds))
     features, outcomes = encoding.encode(cohort, [key]), list(spec.target_columns.values())
     matrix = features.with_rows(materialize(features.rows.join(targets.select(column(key), *outcomes), key)))
-    regressions = zip(spec.targets, regress(matrix, outcomes).values(), strict=True)
-    return Analysis(encoding, matrix, {label: eliminate(each, spec.thresholds) for label, each in regressions})
+    regressions = regress(matrix, outcomes)
+    results = {
+        label: eliminate(regressions[name], spec.thresholds) for label, name in spec.target_columns.items()
+    }
+    return Analysis(encoding, matrix, regressions[outcomes[0]].summary, results)
 
 
 def _case_constraints(section: Mapping) -> CaseConstraints:

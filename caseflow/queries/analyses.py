@@ -8,10 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.features.encoding import DesignMatrix
 from caseflow.features.kinds import CATEGORY
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.functions.times import month_of, wall_clock_literal
 from caseflow.log import LogSpec, ProcessLog, bind_log
+from caseflow.models.diagnostics import diagnose, residuals
+from caseflow.models.elimination import feature_fates
 from caseflow.models.grouped import fit_moving_months
 from caseflow.models.scoring import ScoringModel, evaluate_scores
 from caseflow.operators.cohorts import Target, select_cases
@@ -41,6 +44,9 @@ from caseflow.queries.records import restore_source_files
 from caseflow.runtime import materialize, scratch_folder
 from caseflow.sources.tables import read_table
 
+# The amount of rework, explained by everything that is known about a finished case.
+REWORK_AMOUNT = AnalysisSpec(targets={"rework": REWORK}, exclude=NOT_FEATURES)
+
 # Any rework at all, explained by what is known when an invoice comes in.
 INTAKE_RISK = AnalysisSpec(
     targets={"rework": ANY_REWORK},
@@ -72,11 +78,37 @@ def driver_analysis_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_analysis_per_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the analysis with each watched activity as the target, over one shared design matrix."""
     spec = AnalysisSpec({activity: Target((activity,)) for activity in WATCHED}, exclude=NOT_FEATURES)
-    cases = summarize_cases(invoice_log(spark, data_dir), *spec.target_measures(ROLES))
-    terms = _final_terms(spark, analyse_cases(cases, "case_key", spec))
+    terms = _final_terms(spark, _analyse_enriched(invoice_log(spark, data_dir), spec))
     return terms.select(F.col("label").alias("activity"), "term", "model", "coefficient", "std_error", "p_value")
 
 
+def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the final rework model as a whole: fit measures, overall test and residual diagnostics."""
+    analysis = _analyse_enriched(invoice_log(spark, data_dir), REWORK_AMOUNT)
+    target, fit = REWORK_AMOUNT.target_columns["rework"], analysis.results["rework"].fit
+    return diagnose(analysis.matrix, analysis.summary, "case_key", target, fit)
+
+
+def rework_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each case's rework with what the final model expects, to find the cases it can't explain."""
+    analysis = _analyse_enriched(invoice_log(spark, data_dir), REWORK_AMOUNT)
+    target, fit = REWORK_AMOUNT.target_columns["rework"], analysis.results["rework"].fit
+    return residuals(analysis.matrix, "case_key", target, fit)
+
+
+def design_feature_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every design feature whether the rework analysis pruned, eliminated or kept it."""
+    analysis = _analyse_enriched(invoice_log(spark, data_dir), REWORK_AMOUNT)
+    return feature_fates(spark, analysis.matrix.names, analysis.results["rework"])
+
+
+def reduced_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the non-zero cells of the features that survive the rework analysis, for further modelling."""
+    analysis = _analyse_enriched(invoice_log(spark, data_dir), REWORK_AMOUNT)
+    reduced = analysis.matrix.restrict(analysis.results["rework"].fit.features)
+    return DesignMatrix.of(reduced).cells().select("case_key", "feature", "position", "value")
+
+
 def order_return_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind orders and their shipments as a log, and find what goes with an order having a return."""
     roles = LogSpec(case="o_orderkey", time="l_shipdate", activity="l_returnflag")
@@ -147,6 +179,11 @@ def _run_configured(spark: SparkSession, source_dir: str, analysis: Mapping, **s
     return report.coefficients.drop("label")
 
 
+def _analyse_enriched(log: ProcessLog, spec: AnalysisSpec) -> Analysis:
+    """Analyse the enriched cases without storing a snapshot, in one pass over the events."""
+    return analyse_cases(summarize_cases(log, *spec.target_measures(log.spec)), log.spec.case, spec)
+
+
 def _intake_cases(log: ProcessLog, spec: AnalysisSpec) -> DataFrame:
     """Cases with their targets and with attributes that need no gaps, so that no event is sequenced."""
     attributes = [name for name in spec.attributes if name in log.cases.columns]

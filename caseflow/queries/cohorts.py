@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators.cohorts import profile_activities, qualifying_cases, run_sql, select_cases
+from caseflow.operators.cohorts import (
+    profile_activities,
+    qualifying_cases,
+    qualifying_profile,
+    run_sql,
+    select_cases,
+)
 from caseflow.operators.enrich import (
     DERIVED_CASE_COLUMNS,
     case_extents,
@@ -34,6 +40,14 @@ def activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 ACTIVITY_PROFILE_SQL = f"{WITH_LOG_SQL} SELECT * FROM profile"
 
 
+def filter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the watched activities that repeat often and take time in a case: why it counts as repetitive."""
+    return qualifying_profile(sequence_events(invoice_log(spark, data_dir)), ROLES, REPETITIVE)
+
+
+REPEATED_ACTIVITIES_SQL = f"{ACTIVITY_PROFILE_SQL} WHERE {IS_WATCHED_SQL} AND cnt > 2 AND sum_dur > 2"
+
+
 def cohort_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the cases in which at least one watched activity repeats often and takes time."""
     log = invoice_log(spark, data_dir)

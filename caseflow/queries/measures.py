@@ -85,7 +85,7 @@ def fit_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = {label: regression.auto(PREDICTORS) for label, regression in regressions.items()}
     reasons = {label: regression.reason(PREDICTORS) for label, regression in regressions.items()}
     _, models = _store_fits(spark, fits, reasons)
-    return models.drop("bic")
+    return models
 
 
 def backward_eliminate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The model queries give what naive NumPy code computes from whole tables."""
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 
@@ -33,6 +35,7 @@ def enriched_cases(data_dir):
     return frame(data_dir, f"{WITH_LOG_SQL} SELECT * FROM enriched")
 
 
+@cache
 def design(data_dir, cohort_sql="SELECT case_key FROM process_cases"):
     sql = features.DESIGN_CELLS_SQL.replace("FROM enriched)", f"FROM enriched WHERE case_key IN ({cohort_sql}))")
     cells = duck(data_dir, sql).to_pandas()
@@ -40,6 +43,11 @@ def design(data_dir, cohort_sql="SELECT case_key FROM process_cases"):
     return wide.sort_index(axis=1).droplevel("position", axis=1).fillna(0)
 
 
+@cache
+def rework_elimination(data_dir):
+    return brute_force.eliminate(design(data_dir), enriched_cases(data_dir).target)
+
+
 def intake_model(training):
     encoded = brute_force.encode(training, INTAKE, INTAKE_CATEGORIES, training)
     return brute_force.eliminate(encoded, training.target.clip(upper=1))[0]
@@ -118,10 +126,54 @@ def test_single_feature_screen(spark, data_dir):
 
 
 def test_driver_analysis(spark, data_dir):
-    fit, _ = brute_force.eliminate(design(data_dir), enriched_cases(data_dir).target)
+    fit, _ = rework_elimination(data_dir)
     assert_rows(analyses.driver_analysis(spark, data_dir), fit.rows("model", "n_cases", *INFERENCE), TOLERANCE)
 
 
+def test_rework_residuals(spark, data_dir):
+    fitted = brute_force.predict(rework_elimination(data_dir)[0], design(data_dir))
+    expected = [(key, y, fitted[key], y - fitted[key]) for key, y in enriched_cases(data_dir).target.items()]
+    assert_rows(analyses.rework_residuals(spark, data_dir), expected, TOLERANCE)
+
+
+def test_model_summary(spark, data_dir):
+    (fit, _), matrix, target = rework_elimination(data_dir), design(data_dir), enriched_cases(data_dir).target
+    errors = (target - brute_force.predict(fit, matrix)).sort_index().to_numpy()
+    n, k = len(errors), len(fit.terms) - 1
+    noise = (errors**2).sum() / fit.degrees
+    skewness, kurtosis = (np.mean((errors / errors.std()) ** power) for power in (3, 4))
+    expected = {
+        "n_features": k,
+        "bic": np.log(n) * (k + 1) - 2 * fit.log_likelihood,
+        "adjusted_r_squared": 1 - noise / target.var(),
+        "overall_statistic": (target.var() * (n - 1) - (errors**2).sum()) / k / noise,
+        "condition_number": np.linalg.cond(matrix.assign(const=1.0)[fit.terms.index]),
+        "skewness": skewness,
+        "kurtosis": kurtosis,
+        "jarque_bera": n / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4),
+        "durbin_watson": (np.diff(errors) ** 2).sum() / (errors**2).sum(),
+    }
+    summary = analyses.model_summary(spark, data_dir).select(*expected)
+    assert_rows(summary, [tuple(expected.values())], TOLERANCE)
+
+
+def test_design_feature_fates(spark, data_dir):
+    (fit, trace), matrix = rework_elimination(data_dir), design(data_dir)
+    fates = dict.fromkeys(matrix.columns, ("dependent", None, None))
+    fates |= dict.fromkeys(brute_force.correlated(matrix), ("correlated", None, None))
+    fates |= {term: ("eliminated", number, p_value) for number, _, _, term, p_value, _ in trace}
+    fates |= dict.fromkeys(fit.terms.index[1:], ("kept", None, None))
+    expected = [(name, place, *fates[name]) for place, name in enumerate(matrix.columns, start=1)]
+    assert_rows(analyses.design_feature_fates(spark, data_dir), expected, TOLERANCE)
+
+
+def test_reduced_design_matrix(spark, data_dir):
+    survivors = enumerate(rework_elimination(data_dir)[0].terms.index[1:], start=1)
+    matrix = design(data_dir)
+    expected = [(key, name, place, x) for place, name in survivors for key, x in matrix[name].items() if x]
+    assert_rows(analyses.reduced_design_matrix(spark, data_dir), expected)
+
+
 def test_driver_analysis_strict(spark, data_dir):
     both = f"FROM ({cohorts.STRICT_COHORT_SQL}) JOIN ({cohorts.REPETITIVE_CASES_SQL}) USING (case_key)"
     matrix = design(data_dir, f"SELECT case_key {both}")
