@@ -16,7 +16,9 @@ def activity_label(text: Column) -> Column:
     """
     middle = F.floor(F.length(text) / 2).cast("int")
     third = F.floor(F.length(text) / 3).cast("int")
-    ordered = F.array_join(F.sort_array(F.split(F.lower(text), "")), "")
+    # Under this collation, lower-casing ignores the JVM's locale.
+    lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    ordered = F.array_join(F.sort_array(F.split(lowered, "")), "")
     after_sign = F.substr(text, middle - third + 1, F.lit(1)) < "a"
 
     def stretch(of_sign: tuple[int, int], of_letter: tuple[int, int]) -> Column:

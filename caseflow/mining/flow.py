@@ -42,30 +42,21 @@ def precedence(log: ProcessLog) -> DataFrame:
     shrinks to an outline, and cases with equal outlines are counted together. The work left is one
     comparison per distinct outline and result row that it touches; a wide outline is shared out.
     """
-    width = F.size("outline") / 2
+    width = F.size("outline")
     shares = (
         _outlines(log)
         .where(width > 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), width.cast("int"), F.lit(_ACTIVITIES_PER_SHARE))))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), width, F.lit(_ACTIVITIES_PER_SHARE))))
         .groupBy("outline", "start")
         .agg(F.count("*").alias("n_cases"))
     )
 
-    def reach(activity: Column) -> Column:
-        from_end = F.array_position(F.reverse("outline"), activity)
-        return F.struct(
-            activity.alias("activity"),
-            F.array_position("outline", activity).alias("first"),
-            (F.size("outline") + 1 - from_end).alias("last"),
-        )
-
     def cases_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n_cases")).otherwise(0))
 
     return (
-        shares.select("n_cases", "start", F.transform(F.array_distinct("outline"), reach).alias("reaches"))
-        .select("n_cases", "reaches", F.explode(F.slice("reaches", "start", _ACTIVITIES_PER_SHARE)).alias("a"))
-        .select("n_cases", "a", F.explode("reaches").alias("b"))
+        shares.withColumn("a", F.explode(F.slice("outline", "start", _ACTIVITIES_PER_SHARE)))
+        .select("n_cases", "a", F.explode("outline").alias("b"))
         .where(F.col("a.first") != F.col("b.first"))
         .groupBy(F.col("a.activity").alias("activity_a"), F.col("b.activity").alias("activity_b"))
         .agg(
@@ -77,18 +68,25 @@ def precedence(log: ProcessLog) -> DataFrame:
 
 
 def _outlines(log: ProcessLog) -> DataFrame:
-    """Per case, its non-null activities in step order, each listed at its first and at its last step."""
+    """Per case, its distinct non-null activities with the relative order of their first and last steps.
+
+    Every two entries of an outline make a result row, so the result's square root bounds its length.
+    """
     spec = log.spec
+    case = column(spec.case)
     place = F.struct(*columns(dict.fromkeys(spec.order)))
-    ends = (
+    reaches = (
         log.timed_events()
         .where(column(spec.activity).isNotNull())
-        .groupBy(column(spec.case), column(spec.activity).alias("_activity"))
-        .agg(F.array(F.min(place), F.max(place)).alias("_ends"))
-        .withColumn("_place", F.explode("_ends"))
+        .groupBy(case, column(spec.activity).alias("activity"))
+        .agg(F.array(F.min(place), F.max(place)).alias("ends"))
+        .withColumn("place", F.explode("ends"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(case).orderBy("place", "activity")))
+        .groupBy(case, "activity")
+        .agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     )
-    outline = F.sort_array(F.collect_list(F.struct("_place", "_activity")))["_activity"]
-    per_case = ends.groupBy(column(spec.case)).agg(outline.alias("outline"))
+    outline = F.sort_array(F.collect_list(F.struct("first", "last", "activity")))
+    per_case = reaches.groupBy(case).agg(outline.alias("outline"))
     return per_case.join(log.case_lookup(), spec.case, "left_semi").select("outline")
 
 

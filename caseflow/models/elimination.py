@@ -14,6 +14,9 @@ from caseflow.runtime import local_table
 # How many foreseen logistic refits share their passes over the rows.
 _LOOKAHEAD = 24
 
+# Solving a least-squares fit afresh takes cubic time, so wider ones are derived from the fit before.
+_REFIT_WIDTH = 128
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -85,9 +88,11 @@ def eliminate(regression: Regression, thresholds: Thresholds = DEFAULT_THRESHOLD
         candidates.append(Candidate(fit.model, len(fit.features), term, defined(p_value), not significant))
         if significant:
             break
-        upcoming = islice(_foreseen_refits(fit, thresholds.significance), _LOOKAHEAD)
-        fit = regression.auto([name for name in fit.features if name != term], upcoming)
-    return Elimination(pruned, candidates, fit, regression.reason(fit.features))
+        fit = fit.without(term)
+        if regression.is_binary or not fit.converged or len(fit.features) <= _REFIT_WIDTH:
+            upcoming = islice(_foreseen_refits(fit, thresholds.significance), _LOOKAHEAD)
+            fit = regression.auto(fit.features, upcoming)
+    return Elimination(pruned, candidates, regression.auto(fit.features), regression.reason(fit.features))
 
 
 def report_eliminations(spark: SparkSession, results: Mapping[str, Elimination]) -> EliminationReport:
@@ -127,5 +132,5 @@ def _foreseen_refits(fit: Fit, significance: float) -> Iterator[tuple[str, ...]]
         term, p_value = fit.weakest()
         if p_value <= significance:
             return
-        fit = fit.roughly_without(term)
+        fit = fit.without(term)
         yield fit.features

@@ -88,18 +88,20 @@ class Fit:
         index = min(tied, key=self.features.__getitem__)
         return self.features[index], p_value(self.statistics[index + 1], self.degrees)
 
-    def roughly_without(self, feature: str) -> Self:
-        """Foresee the refit without a feature, by conditioning the estimates on its coefficient being 0."""
+    def without(self, feature: str) -> Self:
+        """Derive the refit without a feature, by conditioning the estimates on its coefficient being 0.
+
+        This is exact for least squares and close for a logistic fit. The fit measures are left undefined.
+        """
         index = self.features.index(feature) + 1
-        rest = np.delete(np.arange(len(self.coefficients)), index)
-        variance = self.covariance[index, index]
-        pull = self.covariance[rest, index] / (variance if variance > 0 else np.nan)
-        return replace(
-            self,
-            features=tuple(name for name in self.features if name != feature),
-            coefficients=self.coefficients[rest] - pull * self.coefficients[index],
-            covariance=self.covariance[np.ix_(rest, rest)] - np.outer(pull, self.covariance[index, rest]),
-        )
+        variance, shared = self.covariance[index, index], np.delete(self.covariance[index], index)
+        pull = shared / (variance if variance > 0 else np.nan)
+        covariance = np.delete(np.delete(self.covariance, index, 0), index, 1) - np.outer(pull, shared)
+        if self.model == OLS and self.degrees > 0:
+            covariance *= (self.degrees + self.statistics[index] ** 2) / (self.degrees + 1)
+        coefficients = np.delete(self.coefficients, index) - pull * self.coefficients[index]
+        features = self.features[: index - 1] + self.features[index:]
+        return type(self)(self.model, features, self.n_rows, coefficients, covariance)
 
     def coefficient_rows(self) -> list[tuple]:
         """One row of ``COEFFICIENT_SCHEMA`` per term."""

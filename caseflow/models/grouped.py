@@ -87,7 +87,7 @@ def _fit_summaries(summaries: DataFrame, fit_one: Callable[[Summary], Fit | None
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group, record in zip(batch["group"], batch["summary"], strict=True):
-                if fit := fit_one(Summary.from_record(record.as_py())):
+                if fit := fit_one(Summary.from_record(record)):
                     yield _result_batch(group, fit, schema)
 
     return summaries.mapInArrow(fit_partition, schema)

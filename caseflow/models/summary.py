@@ -5,7 +5,7 @@ in the matrix. One pass over the rows therefore serves all pruning and every ref
 square the condition number, and lose a rank tolerance of 0.1 next to columns in the millions.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, pairwise
@@ -64,11 +64,11 @@ class Summary:
         )
 
     @classmethod
-    def from_record(cls, record: Mapping) -> Self:
+    def from_record(cls, record: pa.StructScalar) -> Self:
         """Read a ``summary`` struct."""
-        arrays = {name: np.array(values) for name, values in record.items() if name != "n_rows"}
+        arrays = {name: values.values.to_numpy() for name, values in record.items() if name != "n_rows"}
         arrays["factor"] = arrays["factor"].reshape(-1, len(arrays["low"]))
-        return cls(record["n_rows"], **arrays)
+        return cls(record["n_rows"].as_py(), **arrays)
 
     def to_record(self) -> dict:
         """Make a ``summary`` struct."""
@@ -111,8 +111,8 @@ def unit_columns(matrix: np.ndarray) -> np.ndarray:
 def summarize(matrix: FeatureMatrix, targets: Sequence[str] = ()) -> Summary:
     """Summarise all rows in one pass; the target columns must not be null."""
     whole = matrix.with_rows(matrix.rows.withColumn("_whole", F.lit(0)))
-    found = summarize_groups(whole, targets, "_whole").toArrow()["summary"].to_pylist()
-    if not found:
+    found = summarize_groups(whole, targets, "_whole").toArrow()["summary"]
+    if len(found) == 0:
         return Summary.of_block(np.empty((0, 1 + len(matrix.names) + len(targets))))
     return Summary.from_record(found[0])
 
@@ -143,7 +143,7 @@ def merge_summaries(summaries: DataFrame, *apart: str) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (Summary.from_record(record.as_py()) for batch in batches for record in batch["summary"])
+        parts = (Summary.from_record(record) for batch in batches for record in batch["summary"])
         yield _merged_batch(key[0].as_py(), parts, arrow_schema)
 
     return summaries.groupBy("group", *apart).applyInArrow(merge, schema)

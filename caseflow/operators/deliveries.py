@@ -4,6 +4,8 @@ A feed has the columns of its table, ``delivery_id`` and ``delivered_at``. Of th
 the latest wins, and then the one with the greatest id. Order of arrival and repeats never matter.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("status") != ACCEPTED)
 
 
-def as_changes(screened: DataFrame, table: DataFrame) -> DataFrame:
+def as_changes(screened: DataFrame, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give the accepted deliveries the columns of ``table``, null where the feed has none, and a version."""
     fields = [field for field in table.schema if field.name not in VERSION_COLUMNS]
     values = [
@@ -60,7 +62,7 @@ def as_changes(screened: DataFrame, table: DataFrame) -> DataFrame:
         .alias(field.name)
         for field in fields
     ]
-    return accepted(screened).select(*values, *VERSION_COLUMNS)
+    return accepted(screened).select(*values, *VERSION_COLUMNS, *keep)
 
 
 def winning_deliveries(deliveries: DataFrame, key: str) -> DataFrame:

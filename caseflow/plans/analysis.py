@@ -209,5 +209,5 @@ def _analyse_cohort(cohort: DataFrame, targets: DataFrame, key: str, spec: Analy
 
 
 def _case_constraints(section: Mapping) -> CaseConstraints:
-    moments = {key: datetime.fromisoformat(section[key]) for key in ("created_from", "finished_before") if key in section}
-    return CaseConstraints(**{**section, **moments})
+    bounds = [key for key in ("created_from", "finished_before") if section.get(key)]
+    return CaseConstraints(**{**section, **{key: datetime.fromisoformat(section[key]) for key in bounds}})

@@ -1,13 +1,11 @@
 """Keeping stored tables and snapshots current from feeds of new and corrected rows."""
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import column, columns
-from caseflow.functions.times import wall_clock_literal
 from caseflow.log import EnrichedLog, ProcessLog
 from caseflow.operators.deliveries import (
     VERSION_COLUMNS,
@@ -56,16 +54,14 @@ class FedTable:
 
     def upsert_by_day(self, feed: DataFrame) -> None:
         """Work off a backlog: quarantine its unusable deliveries, then update once per delivery day."""
-        arrival = F.col("delivered_at")
-        # Stored in order of arrival, the backlog lets each day skip the other days' files.
-        screened = materialize(self._screen(feed.orderBy(arrival)))
+        day = F.col("delivered_at").cast("date").cast("string")
+        backlog = materialize(self._screen(feed).withColumn("_day", day), partition_by=["_day"])
         with self._store.update() as update:
-            update.append("quarantine", rejected(screened))
-        changes = as_changes(screened, self._store.read("loaded"))
-        for (day,) in sorted(screened.select(arrival.cast("date")).distinct().collect()):
-            start, end = wall_clock_literal(day), wall_clock_literal(day + timedelta(days=1))
+            update.append("quarantine", rejected(backlog).drop("_day"))
+        changes = as_changes(backlog, self._store.read("loaded"), keep=["_day"])
+        for (delivery_day,) in sorted(backlog.select("_day").distinct().collect()):
             with self._store.update() as update:
-                update.append("changes", changes.where((arrival >= start) & (arrival < end)))
+                update.append("changes", changes.where(F.col("_day") == delivery_day).drop("_day"))
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``delivered_at`` and ``delivery_id`` that set it, if any."""
@@ -95,28 +91,25 @@ def refresh_snapshot(
     """
     spec, config = source.spec, snapshot.config
     key = [spec.case]
+    case_changes = as_changes(screen_case_deliveries(case_feed, spec.case), source.cases)
+    event_changes = as_changes(screen_event_deliveries(event_feed, spec, event_id), source.events)
     with snapshot.store.update() as update:
-        new_cases = update.append(
-            "case_changes", as_changes(screen_case_deliveries(case_feed, spec.case), source.cases)
-        )
-        new_events = update.append(
-            "event_changes", as_changes(screen_event_deliveries(event_feed, spec, event_id), source.events)
-        )
-        event_changes = update.read("event_changes")
+        changed_cases = update.append("case_changes", case_changes).select(columns(key))
+        changed_events = update.append("event_changes", event_changes).select(column(event_id)).distinct()
 
         # A correction touches every case that its event has ever belonged to.
         home = columns([event_id, spec.case])
-        homes = source.events.select(home).union(event_changes.select(home))
-        left_or_joined = lookup_join(homes, new_events.select(column(event_id)).distinct(), [event_id], "left_semi")
-        touched = left_or_joined.select(columns(key)).union(new_cases.select(columns(key)))
-        touched = materialize(touched.dropna().distinct())
+        homes = source.events.select(home).union(update.read("event_changes").select(home))
+        left_or_joined = lookup_join(homes, changed_events, [event_id], "left_semi").select(columns(key))
+        touched = materialize(left_or_joined.union(changed_cases).dropna().distinct())
 
-        merged_cases = apply_changes(source.cases, update.read("case_changes"), spec.case)
-        cases = materialize(lookup_join(merged_cases, touched, key, "left_semi").select(columns(source.cases.columns)))
-        their_events = materialize(lookup_join(source.timed_events(), touched, key, "left_semi"))
-        events = materialize(apply_changes(their_events, event_changes, event_id).select(columns(source.events.columns)))
+        def current_rows(table: DataFrame, changes: str, row_key: str) -> DataFrame:
+            of_touched = materialize(lookup_join(table, touched, key, "left_semi"))
+            return apply_changes(of_touched, update.read(changes), row_key).select(columns(table.columns))
 
-        log = ProcessLog(cases, events, spec)
+        cases = current_rows(source.cases, "case_changes", spec.case).dropDuplicates(key)
+        events = current_rows(source.timed_events(), "event_changes", event_id)
+        log = ProcessLog(materialize(cases.join(touched, key, "left_semi")), materialize(events), spec)
         sequenced = update.upsert(config.event_table, sequence_events(log), key, replacing=touched)
         update.upsert(config.case_table, roll_up_cases(log, sequenced), key, replacing=touched)
     return snapshot.read()

@@ -45,8 +45,8 @@ class Snapshot:
 
     def read(self) -> EnrichedLog:
         """Both tables, from the same version."""
-        version = self.store.current()
-        return EnrichedLog(version.read(self.config.case_table), version.read(self.config.event_table), self.config.spec)
+        version, config = self.store.current(), self.config
+        return EnrichedLog(version.read(config.case_table), version.read(config.event_table), config.spec)
 
     def build(self, log: ProcessLog, on_stored: Callable[[str], None] | None = None) -> EnrichedLog:
         """Enrich a log and publish both tables together. ``on_stored`` is told of each written table."""

@@ -140,7 +140,8 @@ def score_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
     delivered = accepted(screen_case_deliveries(read_table(spark, data_dir, "case_feed"), "case_key"))
     new_cases = winning_deliveries(delivered, "case_key").join(log.case_lookup(), "case_key", "left_anti")
-    scored = ScoringModel.load(spark, model_path).score(new_cases).withColumn("n_unseen", F.size("unseen"))
+    n_unseen = F.size(F.array_intersect("unseen", F.lit(["channel", "purchasing_group"])))
+    scored = ScoringModel.load(spark, model_path).score(new_cases).withColumn("n_unseen", n_unseen)
     with store.update() as update:
         return update.replace("scores", scored.select("case_key", "model", "prediction", "n_unseen"))
 

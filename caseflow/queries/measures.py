@@ -72,7 +72,8 @@ def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress escalation on the measures by maximum likelihood; the stored fit says whether it converged."""
-    regression = regress(_stored_matrix(spark, data_dir, PREDICTORS, ["escalated"]), ["escalated"])["escalated"]
+    decided = _measures(spark, data_dir).where("escalated IN (0, 1)")
+    regression = regress(_stored_matrix(decided, PREDICTORS, ["escalated"]), ["escalated"])["escalated"]
     fits, reasons = {"escalated": regression.logit(PREDICTORS)}, {"escalated": regression.reason(PREDICTORS)}
     coefficients, _ = _store_fits(spark, fits, reasons)
     return coefficients.drop("label", "model", "n_cases")
@@ -81,7 +82,7 @@ def fit_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each label by logistic regression where that can work, else by least squares, and compare."""
     labels = ["complaints", "escalated", "audited"]
-    regressions = regress_each(_stored_matrix(spark, data_dir, PREDICTORS, labels), labels)
+    regressions = regress_each(_stored_matrix(_measures(spark, data_dir), PREDICTORS, labels), labels)
     fits = {label: regression.auto(PREDICTORS) for label, regression in regressions.items()}
     reasons = {label: regression.reason(PREDICTORS) for label, regression in regressions.items()}
     _, models = _store_fits(spark, fits, reasons)
@@ -91,7 +92,7 @@ def fit_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 def backward_eliminate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eliminate measures for complaints and for escalation, store the results, and trace each step."""
     labels = ["complaints", "escalated"]
-    matrix = _stored_matrix(spark, data_dir, MEASURES, ["case_key", *labels])
+    matrix = _stored_matrix(_measures(spark, data_dir), MEASURES, ["case_key", *labels])
     results = {label: eliminate(regression) for label, regression in regress_each(matrix, labels).items()}
     return publish_results(matrix, results, new_store(spark)).trace
 
@@ -113,8 +114,9 @@ def _stored_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_measures(spark, data_dir).select("case_key", *MEASURES))
 
 
-def _stored_matrix(spark: SparkSession, data_dir: str, names: Sequence[str], keep: Sequence[str]) -> FeatureMatrix:
-    return FeatureMatrix.from_columns(materialize(_measures(spark, data_dir).select(*keep, *names)), names, keep)
+def _stored_matrix(cases: DataFrame, names: Sequence[str], keep: Sequence[str]) -> FeatureMatrix:
+    matrix = FeatureMatrix.from_columns(cases, names, keep)
+    return matrix.with_rows(materialize(matrix.rows))
 
 
 def _deliver(spark: SparkSession, pruned: PrunedTable) -> DataFrame:

@@ -43,10 +43,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a scratch table, which outlives any executor, and read it back."""
     folder = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
+    df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -17,7 +17,7 @@ from caseflow.operators.ordering import OrderedGroups
 from caseflow.operators.skew import lookup_join
 from caseflow.runtime import materialize
 from caseflow.sources.store import StoreUpdate, TableStore
-from caseflow.streaming.micro_batches import update_per_batch
+from caseflow.streaming.micro_batches import update_per_batch, with_cases_of
 
 EVENTS_TABLE = "enriched_events"
 SUMMARY_TABLE = "case_summary"
@@ -34,7 +34,7 @@ def maintain_enriched_events(log: ProcessLog, store: TableStore) -> DataStreamWr
         arrived = update.append("history", batch)
         touched = materialize(arrived.select(columns(key)).distinct())
         history = materialize(lookup_join(update.read("history"), touched, key, "left_semi"))
-        revised = sequence_events(ProcessLog(log.cases.join(touched, key, "left_semi"), history, log.spec))
+        revised = sequence_events(with_cases_of(ProcessLog(log.cases, history, log.spec), touched))
         update.upsert(EVENTS_TABLE, revised, key, replacing=touched)
 
     return update_per_batch(log.timed_events(), store, revise)
@@ -51,13 +51,14 @@ def maintain_case_summary(log: ProcessLog, target: Target, store: TableStore) ->
 
     def revise(batch: DataFrame, update: StoreUpdate) -> None:
         arrived = update.append("history", batch.sortWithinPartitions("_month"))
-        touched = materialize(arrived.select(columns(stretch)).distinct().join(log.case_lookup(), key))
+        touched = materialize(arrived.select(columns(stretch)).distinct())
         # The calendar bounds this list, which lets the scan skip the files of other months.
         months = [month for (month,) in touched.select("_month").distinct().collect()]
         candidates = update.read("history").where(F.col("_month").isin(months))
         history = materialize(lookup_join(candidates, touched, stretch, "left_semi"))
         update.upsert("months", _summarize_months(history, spec, target), stretch)
-        their_months = update.read("months").join(touched.select(columns(key)), key, "left_semi")
+        known = materialize(with_cases_of(log, touched.select(columns(key)).distinct()).case_lookup())
+        their_months = update.read("months").join(known, key, "left_semi")
         update.upsert(SUMMARY_TABLE, _join_months(their_months, spec, target), key)
 
     needed = columns(dict.fromkeys([spec.case, spec.activity, *spec.order]))

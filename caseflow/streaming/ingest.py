@@ -7,22 +7,19 @@ from caseflow.log import LogSpec
 from caseflow.operators.deliveries import accepted, rejected, screen_event_deliveries
 from caseflow.runtime import materialize
 from caseflow.sources.store import StoreUpdate, TableStore
-from caseflow.streaming.micro_batches import update_per_batch
+from caseflow.streaming.micro_batches import first_sightings, update_per_batch
 
 ACCEPTED_TABLE = "accepted"
 QUARANTINE_TABLE = "quarantine"
 
 
 def ingest_deliveries(feed: DataFrame, spec: LogSpec, event_id: str, store: TableStore) -> DataStreamWriter:
-    """Append each delivery once, with its time parsed, to the table ``accepted`` or ``quarantine``.
-
-    A repeat may come any time later, so there is no watermark: the state store keeps every delivery id.
-    """
+    """Append each delivery once, with its time parsed, to the table ``accepted`` or ``quarantine``."""
 
     def route(batch: DataFrame, update: StoreUpdate) -> None:
         screened = materialize(batch)
         update.append(ACCEPTED_TABLE, accepted(screened))
         update.append(QUARANTINE_TABLE, rejected(screened))
 
-    first_seen = feed.dropDuplicates(["delivery_id"])
+    first_seen = first_sightings(feed, ["delivery_id"])
     return update_per_batch(screen_event_deliveries(first_seen, spec, event_id), store, route)

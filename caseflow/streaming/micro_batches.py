@@ -3,12 +3,16 @@
 Each job returns a ``DataStreamWriter``. Give it a trigger and start it, or hand it to ``catch_up``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from caseflow.log import ProcessLog
+from caseflow.operators.skew import lookup_join
 from caseflow.sources.store import StoreUpdate, TableStore
 
 _LAST_BATCH = "last_batch"
@@ -21,6 +25,26 @@ def read_arrivals(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass one row per key, however late its copies come. The state store keeps every key for good.
+
+    A streaming ``dropDuplicates`` shuffles all copies to their key's task, so each task thins out its own first.
+    """
+    key = list(key)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(numbered.group_by(key).aggregate([("_row", "min")])["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
+def with_cases_of(log: ProcessLog, touched: DataFrame) -> ProcessLog:
+    """Narrow the static cases to those a batch has ``touched``, so that the others are never shuffled."""
+    return ProcessLog(lookup_join(log.cases, touched, [log.spec.case], "left_semi"), log.events, log.spec)
+
+
 def update_per_batch(
     stream: DataFrame, store: TableStore, apply: Callable[[DataFrame, StoreUpdate], None]
 ) -> DataStreamWriter:

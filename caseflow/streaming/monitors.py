@@ -15,7 +15,7 @@ from caseflow.models.pruning import CORRELATION_CUTOFF, is_clash
 from caseflow.operators.cohorts import filter_activities
 from caseflow.runtime import materialize
 from caseflow.sources.store import StoreUpdate, TableStore
-from caseflow.streaming.micro_batches import update_per_batch
+from caseflow.streaming.micro_batches import first_sightings, update_per_batch, with_cases_of
 
 ALERTS_TABLE = "alerts"
 DAILY_TABLE = "daily_activity"
@@ -34,26 +34,32 @@ def maintain_repeat_alerts(
     key = [spec.case, spec.activity]
     time = column(spec.time)
 
-    def revise(batch: DataFrame, update: StoreUpdate) -> None:
-        arrived = materialize(batch)
-        counts = arrived.groupBy(columns(key)).agg(F.count("*").alias("cnt"))
+    def merge(tallies: DataFrame) -> DataFrame:
+        earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, allowed + 1)
+        return tallies.groupBy(columns(key)).agg(F.sum("cnt").alias("cnt"), earliest.alias("earliest"))
+
+    def tally(batch: DataFrame) -> DataFrame:
+        counts = batch.groupBy(columns(key)).agg(F.count("*").alias("cnt"))
         # Spark applies this limit in every task before the shuffle, so a busy key sends few rows.
         place = F.row_number().over(Window.partitionBy(*columns(key)).orderBy(time))
-        leading = arrived.withColumn("_place", place).where(F.col("_place") <= allowed + 1)
-        parts = counts.unionByName(leading.select(*columns(key), F.array(time).alias("earliest")), True)
-        if "tallies" in update:
-            parts = parts.unionByName(update.read("tallies").join(counts, key, "left_semi"))
-        earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, allowed + 1)
-        merged = parts.groupBy(columns(key)).agg(F.sum("cnt").alias("cnt"), earliest.alias("earliest"))
-        tallies = update.upsert("tallies", merged, key)
+        leading = batch.withColumn("_place", place).where(F.col("_place") <= allowed + 1)
+        times = leading.select(*columns(key), F.array(time).alias("earliest"))
+        return merge(counts.unionByName(times, allowMissingColumns=True))
 
+    def revise(batch: DataFrame, update: StoreUpdate) -> None:
+        tallies = tally(batch)
+        if "tallies" in update:
+            fresh = materialize(tallies)
+            tallies = merge(update.read("tallies").join(fresh, key, "left_semi").unionByName(fresh))
+        tallies = update.upsert("tallies", tallies, key)
         alerts = tallies.where(F.col("cnt") > allowed).select(
             *columns(key),
             "cnt",
             whole_second(F.get("earliest", 0)).alias("first_at"),
             whole_second(F.get("earliest", allowed)).alias("crossed_at"),
         )
-        update.upsert(ALERTS_TABLE, alerts.join(log.case_lookup(*attributes), spec.case), key)
+        cases = with_cases_of(log, alerts.select(column(spec.case)).distinct()).case_lookup(*attributes)
+        update.upsert(ALERTS_TABLE, alerts.join(cases, spec.case), key)
 
     watched = filter_activities(log.timed_events(), spec, activities).select(*columns(key), time)
     return update_per_batch(watched, store, revise)
@@ -72,9 +78,9 @@ def maintain_daily_activity(
     dated = events.where(time.isNotNull()).withColumn("day", time.cast("date"))
     occurrences = dated.select(*columns(key), (column(arrival) - time > F.lit(grace)).alias("_late"))
     # A streaming aggregation can't count distinct values, but it can count what de-duplication lets pass.
-    first_visits = dated.select(columns([*key, spec.case])).where(column(spec.case).isNotNull()).dropDuplicates()
+    visits = dated.select(columns([*key, spec.case])).where(column(spec.case).isNotNull())
     counts = (
-        occurrences.unionByName(first_visits, allowMissingColumns=True)
+        occurrences.unionByName(first_sightings(visits, visits.columns), allowMissingColumns=True)
         .groupBy(columns(key))
         .agg(
             F.count_if(column(spec.case).isNull()).alias("n_events"),
@@ -102,4 +108,4 @@ def maintain_correlated_pairs(
         strong = pooled.where((F.col("feature_a") != F.col("feature_b")) & is_clash(F.col("r"), cutoff))
         update.replace(PAIRS_TABLE, strong.select("feature_a", "feature_b", "n_rows", "r"))
 
-    return update_per_batch(measures.dropDuplicates([key]), store, revise)
+    return update_per_batch(first_sightings(measures.select(columns([key, *names])), [key]), store, revise)

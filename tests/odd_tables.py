@@ -149,8 +149,8 @@ def _record(random: Random, number: int) -> dict:
 
 def _source_lines(random: Random) -> list[dict]:
     faults = [(0, ""), (0, "1" * 19), (1, "1."), (1, ""), (4, '""'), (8, " 1"), (9, "9" * 18), (16, "+1")]
-    faults += [(6, text) for text in ('a"b', '"a"b', '"open', '"a,""b"""', "", "Z", "ÄÖ📎" * 30, '"' + 'a""' * 9000 + '"')]
-    faults += [(57, "1,2"), (57, "")]
+    faults += [(6, text) for text in ('a"b', '"a"b', '"open', '"a,""b"""', "", "Z", "ÄÖ📎" * 30)]
+    faults += [(6, '"' + 'a""' * 9000 + '"'), (57, "1,2"), (57, "")]
 
     def line(row_id: int) -> str:
         fields = [f"{random.randrange(100_000):05d}" for _ in range(58)]

@@ -26,7 +26,8 @@ SPEC = LogSpec(case="case id", time="t.s", activity="activity", tiebreak=("id",)
 
 @pytest.fixture
 def cases(spark):
-    return local_table(spark, [("A", "x"), ("A", "x"), ("B", "y"), ("C", "x"), ("D", "z")], "`case id` string, `a.b` string")
+    rows = [("A", "x"), ("A", "x"), ("B", "y"), ("C", "x"), ("D", "z")]
+    return local_table(spark, rows, "`case id` string, `a.b` string")
 
 
 @pytest.fixture

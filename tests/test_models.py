@@ -108,6 +108,16 @@ def test_elimination_by_hand():
     assert eliminate(regression([2, 4, 5, 4, 5], x=[1, 2, 3, 4, 5])).fit.coefficients == pytest.approx([4])
 
 
+def test_derived_refits_of_a_wide_model_equal_fresh_ones():
+    random = np.random.default_rng(4)
+    features = pd.DataFrame(random.normal(size=(400, 140))).add_prefix("x")
+    target = features.iloc[:, :120].sum(axis=1) + random.normal(size=400)
+    found = eliminate(regression(target, **features)).candidates
+    _, trace = brute_force.eliminate(features, target)
+    assert [each.term for each in found] == [step[3] for step in trace]
+    assert [each.p_value for each in found] == pytest.approx([step[4] for step in trace])
+
+
 def test_logistic_refits_share_their_passes():
     random, passes = np.random.default_rng(0), []
     features = {f"x{number:02d}": random.normal(size=3000) for number in range(20)}

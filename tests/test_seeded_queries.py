@@ -76,6 +76,7 @@ def test_the_mock_analysis_is_that_of_the_mock_log(spark):
     cases = summarize_cases(log, REWORK.measure(ROLES).alias("target")).toPandas().set_index("case_key")
     months = {name: cases[name].dt.strftime("%Y-%m") for name in ("created_at", "last_at")}
     attributes = cases.assign(**months).drop(columns="target")
-    fit, _ = brute_force.eliminate(brute_force.encode(attributes, list(attributes), set(months), attributes), cases.target)
+    features = brute_force.encode(attributes, list(attributes), set(months), attributes)
+    fit, _ = brute_force.eliminate(features, cases.target)
     actual = driver_analysis_mock(spark, folder).select("term", "model", "n_cases", "coefficient", "p_value")
     assert_rows(actual, fit.rows("model", "n_cases", "coefficient", "p_value"), 1e-6)

@@ -37,8 +37,8 @@ def test_sliced_windows_equal_plain_ones(skewed, keys):
     )
     group = Window.partitionBy(*(f"`{key}`" for key in keys))
     window = group.orderBy("time", "id")
-    plain = [F.lag("value"), F.lead("value"), F.sum("id")]
-    expected = skewed.select("*", F.row_number().over(window), F.count("*").over(group), *(f.over(window) for f in plain))
+    running = [function.over(window) for function in (F.lag("value"), F.lead("value"), F.sum("id"))]
+    expected = skewed.select("*", F.row_number().over(window), F.count("*").over(group), *running)
     assert tuples(sliced) == tuples(expected)
 
 
