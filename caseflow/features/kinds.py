@@ -57,9 +57,12 @@ def kind_report(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def infer_kinds(df: DataFrame, names: Sequence[str], known: Mapping[str, str] | None = None) -> dict[str, str]:
     """Map the columns, in order, to their kinds as in ``kind_report``, except those already ``known``."""
-    kinds = dict(known or {})
-    kinds |= {found.name: found.kind for found in _inspect(df, [name for name in names if name not in kinds])}
-    return {name: kinds[name] for name in names}
+    require_columns(df, names, "case table")
+    known = known or {}
+    by_type = {name: _judge(df.schema[name]) for name in names}
+    texts = [name for name in names if name not in known and isinstance(df.schema[name].dataType, StringType)]
+    kinds = by_type | {found.name: found.kind for found in _inspect(df, texts)}
+    return {name: known.get(name, kind) for name, kind in kinds.items()}
 
 
 def cast_number(field: StructField) -> Column:
@@ -105,8 +108,6 @@ def _inspect(df: DataFrame, names: Sequence[str]) -> list[KindFinding]:
 
 def _value_counts(field: StructField) -> Column:
     """Count a column's values, numbers and times."""
-    if not isinstance(field.dataType, AtomicType):
-        raise TypeError(f"the column {field.name!r} is nested and can't become a feature")
     value = column(field.name)
     if isinstance(field.dataType, StringType):
         return F.array(F.count(value), F.count_if(is_number_text(value)), F.count(parse_time(value)))
@@ -115,7 +116,9 @@ def _value_counts(field: StructField) -> Column:
     return F.array(F.count(value), n_numbers, n_times)
 
 
-def _judge(field: StructField, n_values: int, n_numbers: int, n_times: int) -> str:
+def _judge(field: StructField, n_values: int = 0, n_numbers: int = 0, n_times: int = 0) -> str:
+    if not isinstance(field.dataType, AtomicType):
+        raise TypeError(f"the column {field.name!r} is nested and can't become a feature")
     if isinstance(field.dataType, NumericType) or 0 < n_values == n_numbers:
         return NUMERIC
     if isinstance(field.dataType, _TEMPORAL) or 0 < n_values == n_times:

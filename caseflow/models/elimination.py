@@ -90,8 +90,8 @@ def eliminate(regression: Regression, thresholds: Thresholds = DEFAULT_THRESHOLD
             break
         fit = fit.without(term)
         if regression.is_binary or not fit.converged or len(fit.features) <= _REFIT_WIDTH:
-            upcoming = islice(_foreseen_refits(fit, thresholds.significance), _LOOKAHEAD)
-            fit = regression.auto(fit.features, upcoming)
+            foreseen = islice(_foreseen_refits(fit, thresholds.significance), _LOOKAHEAD)
+            fit = regression.auto(fit.features, foreseen)
     return Elimination(pruned, candidates, regression.auto(fit.features), regression.reason(fit.features))
 
 
@@ -126,11 +126,12 @@ def feature_fates(spark: SparkSession, names: Sequence[str], result: Elimination
     return local_table(spark, rows, "feature string, position int, fate string, round_no int, p_value double")
 
 
-def _foreseen_refits(fit: Fit, significance: float) -> Iterator[tuple[str, ...]]:
-    """The features of the refits that will probably follow. A wrong guess costs time, never the result."""
+def _foreseen_refits(fit: Fit, significance: float) -> Iterator[Fit]:
+    """A derived fit and those that will probably follow it. A wrong guess costs time, never the result."""
+    yield fit
     while fit.features:
         term, p_value = fit.weakest()
         if p_value <= significance:
             return
         fit = fit.without(term)
-        yield fit.features
+        yield fit

@@ -79,10 +79,13 @@ def measure_on_spark(matrix: FeatureMatrix, targets: Sequence[str], trials: Sequ
 
 
 def maximum_likelihood(
-    summary: Summary, feature_sets: Sequence[Mapping[str, int]], target: int, measure_rows: MeasureRows
+    summary: Summary, columns: Mapping[str, int], target: int, guesses: Sequence[Fit], measure_rows: MeasureRows
 ) -> list[Fit]:
-    """Fit the 0/1 column ``target`` on an intercept and each set of named columns, sharing the passes."""
-    ascents = [_Ascent(summary, features, target) for features in feature_sets]
+    """Fit the summary's 0/1 column ``target`` on the features of each guess, sharing the passes.
+
+    ``columns`` locates the features. A guess that holds logistic estimates is also the first point tried.
+    """
+    ascents = [_Ascent(summary, [0, *(columns[name] for name in each.features)], target, each) for each in guesses]
     for _ in range(_MAX_PASSES):
         climbing = [ascent for ascent in ascents if ascent.trial is not None]
         if not climbing:
@@ -95,10 +98,9 @@ def maximum_likelihood(
 class _Ascent:
     """One fit in progress. It is over when ``trial`` is None, and ``fit`` stays unsolved unless it converged."""
 
-    def __init__(self, summary: Summary, features: Mapping[str, int], target: int) -> None:
-        self.fit = Fit.unsolved(LOGIT, tuple(features), summary.n_rows)
+    def __init__(self, summary: Summary, columns: list[int], target: int, guess: Fit) -> None:
+        self.fit = Fit.unsolved(LOGIT, guess.features, summary.n_rows)
         self.trial: Trial | None = None
-        columns = [0, *features.values()]
         triangle = summary.triangle([*columns, target])
         design, ones, outcome = triangle[:-1, :-1], triangle[:-1, 0], triangle[:-1, -1]
         if not 0 < summary.n_ones[target] < summary.n_rows or not has_full_rank(design):
@@ -107,6 +109,8 @@ class _Ascent:
         rate = summary.n_ones[target] / summary.n_rows
         self._baseline = self._best = summary.n_rows * (rate * math.log(rate) + (1 - rate) * math.log1p(-rate))
         start, step = ones * math.log(rate / (1 - rate)), (outcome - rate * ones) / (rate * (1 - rate))
+        if guess.model == LOGIT and guess.converged and guess.features:
+            step = design @ guess.coefficients - start
         self.trial = Trial(columns, target, np.linalg.inv(design), start, step)
 
     def advance(self, sums: np.ndarray) -> None:
@@ -120,6 +124,7 @@ class _Ascent:
         self._best = likelihood
         curvature, axes = np.linalg.eigh(information.reshape(size, size))
         if curvature[0] <= _FLAT * curvature[-1]:
+            # Along some direction every row is fitted with certainty, so the estimate is running away.
             return
         covariance = axes / curvature @ axes.T
         point, step = trial.start + trial.step, covariance @ gradient
@@ -131,6 +136,8 @@ class _Ascent:
                 log_likelihood=likelihood,
                 r_squared=1 - likelihood / self._baseline,
             )
-        elif n_harmed > 0:
-            # A step that harms no row could be repeated for ever: it separates the classes.
+            return
+        # A real step that harms no row could be repeated for ever: it separates the classes.
+        separates = n_harmed == 0 and trial.step.any()
+        if not separates:
             self.trial = replace(trial, start=point, step=step)

@@ -22,6 +22,9 @@ DEPENDENT = "dependent"
 # Pairs whose r is this close to +1 don't clash; they are left to the rank test.
 _PERFECT_MARGIN = 1e-9
 
+# Indicators can correlate at exactly the cutoff, which the order of a sum must not tip either way.
+_ROUNDING = 1e-13
+
 Correlations = TypeVar("Correlations", np.ndarray, Column)
 
 
@@ -56,7 +59,8 @@ class RankWalk:
 
 def is_clash(r: Correlations, cutoff: float) -> Correlations:
     """Tell which correlations are too strong; undefined ones and those of +1 are not."""
-    return ((r >= cutoff) | (r <= -cutoff)) & (r < 1 - _PERFECT_MARGIN)
+    bound = cutoff - _ROUNDING
+    return ((r >= bound) | (r <= -bound)) & (r < 1 - _PERFECT_MARGIN)
 
 
 def earlier_clashes(names: Sequence[str], r: np.ndarray, cutoff: float) -> dict[str, list[str]]:

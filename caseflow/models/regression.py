@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.functions.columns import column
-from caseflow.models.fits import Fit, least_squares
+from caseflow.models.fits import LOGIT, Fit, least_squares
 from caseflow.models.logistic import MeasureRows, maximum_likelihood, measure_on_spark
 from caseflow.models.summary import Summary, summarize
 from caseflow.runtime import local_table
@@ -42,22 +42,25 @@ class Regression:
 
     def ols(self, features: Sequence[str]) -> Fit:
         """Fit by ordinary least squares."""
-        return least_squares(self.summary, self._locate(features), self._target)
+        return least_squares(self.summary, {name: self._columns[name] for name in features}, self._target)
 
-    def logit(self, features: Sequence[str], upcoming: Iterable[tuple[str, ...]] = ()) -> Fit:
-        """Fit by logistic regression. If rows must be read, the ``upcoming`` choices share the passes."""
+    def logit(self, features: Sequence[str], foreseen: Iterable[Fit] = ()) -> Fit:
+        """Fit by logistic regression. If rows must be read, the ``foreseen`` fits share the passes."""
         if not self.is_binary:
             raise ValueError("a logistic fit needs a target of 0 and 1")
         features = tuple(features)
         if features not in self._logits:
-            choices = [self._locate(each) for each in dict.fromkeys([features, *upcoming]) if each not in self._logits]
-            fits = maximum_likelihood(self.summary, choices, self._target, self._measure_rows)
+            guesses = {features: Fit.unsolved(LOGIT, features, self.summary.n_rows)}
+            guesses |= {guess.features: guess for guess in foreseen if guess.features not in self._logits}
+            fits = maximum_likelihood(
+                self.summary, self._columns, self._target, list(guesses.values()), self._measure_rows
+            )
             self._logits |= {fit.features: fit for fit in fits}
         return self._logits[features]
 
-    def auto(self, features: Sequence[str], upcoming: Iterable[tuple[str, ...]] = ()) -> Fit:
+    def auto(self, features: Sequence[str], foreseen: Iterable[Fit] = ()) -> Fit:
         """Fit by logistic regression if a unique finite estimate exists, else by least squares."""
-        if self.is_binary and (fit := self.logit(features, upcoming)).converged:
+        if self.is_binary and (fit := self.logit(features, foreseen)).converged:
             return fit
         return self.ols(features)
 
@@ -67,9 +70,6 @@ class Regression:
             return "not_binary"
         return "converged" if self.logit(features).converged else "no_convergence"
 
-    def _locate(self, features: Sequence[str]) -> dict[str, int]:
-        return {name: self._columns[name] for name in features}
-
 
 def regress(matrix: FeatureMatrix, targets: Sequence[str]) -> dict[str, Regression]:
     """Prepare a regression per target column, with one pass over the rows that have all the targets.

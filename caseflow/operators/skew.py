@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.columns import column
 
 MIN_SLICE_ROWS_SETTING = "spark.caseflow.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 32_768
+DEFAULT_MIN_SLICE_ROWS = 16_384
 MAX_SLICES = 32_768
 
 _SAMPLES_PER_SLICE = 32
@@ -56,18 +56,20 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str]) -> HotGroups:
     # The casts give a key the same hash in another table that stores it in a different type.
     schema = df.schema.toNullable()
     group_id = F.xxhash64(F.lit(0), *(column(key).try_cast(schema[key].dataType) for key in keys))
+    hot_slices = 2 if keys else 0
     largest = (
         df.select(group_id.alias("id"))
         .sample(rate, seed=1)
         .rollup("id")
         .agg((F.count("*") / rate).alias("n_rows"))
+        .where(F.col("n_rows") >= hot_slices * min_rows)
         .orderBy(F.desc("n_rows"))
         .take(MAX_SLICES)
     )
+    # The roll-up's grand total, whose id is null, is the largest of all.
     table_rows = largest[0].n_rows if largest else 0
     slice_rows = max(min_rows, math.ceil(table_rows / MAX_SLICES))
-    hot_rows = 2 * slice_rows if keys else 0
-    ids = tuple(row.id for row in largest if row.id is not None and row.n_rows >= hot_rows)
+    ids = tuple(row.id for row in largest if row.id is not None and row.n_rows >= hot_slices * slice_rows)
     return HotGroups(group_id, ids, slice_rows)
 
 

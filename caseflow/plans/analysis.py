@@ -11,6 +11,7 @@ from datetime import date, datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.config import ConfigError, RunConfig
 from caseflow.features.encoding import Encoding, activity_count_matrix
@@ -126,40 +127,48 @@ class Analysis:
 
 
 def analyse(log: EnrichedLog, spec: AnalysisSpec) -> Analysis:
-    """Select the cohort of a stored log and analyse it; fail if a constraint leaves no case."""
+    """Select the cohort of an enriched log and analyse it; fail if a constraint leaves no case."""
     key = log.spec.case
     cohort = select_cases(log.cases, spec.cases, [key, *spec.attributes_of(log.cases, key)])
     if spec.activities:
         cohort = select_by_activity(cohort, log.events, log.spec, spec.activities)
-    targets = log.events.groupBy(column(key)).agg(*spec.target_measures(log.spec))
-    return _analyse_cohort(cohort, materialize(targets.join(cohort, key, "left_semi")), key, spec)
+    counted = log.events.groupBy(column(key)).agg(*spec.target_measures(log.spec))
+    targets = materialize(counted.join(cohort, key, "left_semi"))
+    require_aligned(cohort, targets, key)
+    encoding = _learn_encoding(cohort, key, spec)
+    return _eliminate_for_targets(cohort.join(targets, key), key, encoding, spec)
 
 
 def analyse_cases(cases: DataFrame, key: str, spec: AnalysisSpec) -> Analysis:
     """Analyse cases that already carry ``spec.target_measures``, which saves a pass over the events."""
     if spec.activities:
         raise ValueError("activity constraints need the events; use analyse")
-    keep = [key, *spec.attributes_of(cases, key), *spec.target_columns.values()]
-    cohort = select_cases(cases, spec.cases, keep)
-    return _analyse_cohort(cohort, cohort, key, spec)
+    outcomes = list(spec.target_columns.values())
+    cohort = select_cases(cases, spec.cases, [key, *spec.attributes_of(cases, key), *outcomes])
+    require_aligned(cohort, cohort.dropna(subset=outcomes), key)
+    return _eliminate_for_targets(cohort, key, _learn_encoding(cohort, key, spec), spec)
 
 
-def publish_results(matrix: FeatureMatrix, results: Mapping[str, Elimination], store: TableStore) -> EliminationReport:
-    """Store the reports of some eliminations, and their matrix reduced to the features that survived any.
+def publish_results(
+    results: Mapping[str, Elimination], store: TableStore, matrix: FeatureMatrix | None = None
+) -> EliminationReport:
+    """Log some eliminations and store their ``coefficients``, ``models``, ``pruned`` and ``trace``.
 
-    The tables are ``coefficients``, ``models``, ``pruned``, ``trace``, ``matrix`` and ``features``.
+    Given their matrix, also store it reduced to each label's survivors, as ``matrix`` and ``features``.
     """
-    for label, result in results.items():
-        _logger.info("%s: pruned %s", label, result.pruned)
-        for candidate in result.candidates:
-            _logger.info("%s: %s", label, candidate)
-    survivors = {feature for result in results.values() for feature in result.fit.features}
-    reduced = matrix.restrict([name for name in matrix.names if name in survivors])
     report = report_eliminations(store.spark, results)
     with store.update() as update:
-        for name, table in (vars(report) | {"features": reduced.name_table()}).items():
+        update.clear()
+        for name, table in vars(report).items():
             update.replace(name, table.coalesce(1))
-        update.replace("matrix", reduced.rows)
+        for label, result in results.items():
+            _logger.info("%s: pruned %s", label, result.pruned)
+            for candidate in result.candidates:
+                _logger.info("%s: %s", label, candidate)
+            if matrix is not None:
+                reduced = matrix.restrict(result.fit.features)
+                update.append("matrix", reduced.rows.select(F.lit(label).alias("label"), "*"))
+                update.append("features", reduced.name_table().select(F.lit(label).alias("label"), "*"))
     return report
 
 
@@ -172,7 +181,7 @@ def run_analysis(
     served = load_or_build(spark, config, store_dir, day, lambda: open_source(spark, config, data_dir))
     analysis = analyse(served.log, spec)
     results_store = TableStore(spark, f"{store_dir}/{config.folder_on(day)}/{RESULTS_FOLDER}")
-    return publish_results(analysis.matrix, analysis.results, results_store)
+    return publish_results(analysis.results, results_store, analysis.matrix)
 
 
 def explain_span(
@@ -195,12 +204,16 @@ def explain_span(
     )
 
 
-def _analyse_cohort(cohort: DataFrame, targets: DataFrame, key: str, spec: AnalysisSpec) -> Analysis:
-    """Kinds, labels and pruning come from the cohort alone. All targets share one pass over the matrix."""
-    require_aligned(cohort, targets, key)
-    encoding = Encoding.learn(cohort, key, infer_kinds(cohort, spec.attributes_of(cohort, key), spec.kinds))
-    features, outcomes = encoding.encode(cohort, [key]), list(spec.target_columns.values())
-    matrix = features.with_rows(materialize(features.rows.join(targets.select(column(key), *outcomes), key)))
+def _learn_encoding(cohort: DataFrame, key: str, spec: AnalysisSpec) -> Encoding:
+    """Kinds and labels come from the cohort alone."""
+    return Encoding.learn(cohort, key, infer_kinds(cohort, spec.attributes_of(cohort, key), spec.kinds))
+
+
+def _eliminate_for_targets(cohort: DataFrame, key: str, encoding: Encoding, spec: AnalysisSpec) -> Analysis:
+    """All targets share one stored matrix and one pass that summarises it."""
+    outcomes = list(spec.target_columns.values())
+    encoded = encoding.encode(cohort, [key, *outcomes])
+    matrix = encoded.with_rows(materialize(encoded.rows))
     regressions = regress(matrix, outcomes)
     results = {
         label: eliminate(regressions[name], spec.thresholds) for label, name in spec.target_columns.items()

@@ -49,9 +49,13 @@ class Snapshot:
         return EnrichedLog(version.read(config.case_table), version.read(config.event_table), config.spec)
 
     def build(self, log: ProcessLog, on_stored: Callable[[str], None] | None = None) -> EnrichedLog:
-        """Enrich a log and publish both tables together. ``on_stored`` is told of each written table."""
+        """Enrich a log, and publish both tables together in place of all that the snapshot held.
+
+        ``on_stored`` is told of each table once it is written.
+        """
         report = on_stored or (lambda name: _logger.debug("stored %s in %s", name, self.store.root))
         with self.store.update() as update:
+            update.clear()
             events = self._replace(update, self.config.event_table, sequence_events(log))
             report(self.config.event_table)
             self._replace(update, self.config.case_table, roll_up_cases(log, events))

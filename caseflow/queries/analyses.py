@@ -196,4 +196,4 @@ def _analyse_intake(log: ProcessLog, spec: AnalysisSpec) -> Analysis:
 
 
 def _final_terms(spark: SparkSession, analysis: Analysis) -> DataFrame:
-    return publish_results(analysis.matrix, analysis.results, new_store(spark)).coefficients
+    return publish_results(analysis.results, new_store(spark)).coefficients

@@ -24,10 +24,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate(_measures(spark, data_dir), MEASURES)
 
 
+# Each measure is shifted to start at 0, because DuckDB's corr loses digits to a large offset.
 CORRELATION_MATRIX_SQL = r"""
 WITH cells AS (
-    SELECT DISTINCT case_key, feature, x FROM case_measures
-    UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS('^m\d\d$')))
+    SELECT DISTINCT case_key, feature, value - min(value) OVER (PARTITION BY feature) AS x FROM case_measures
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS('^m\d\d$')))
 )
 SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.x + b.x) AS n_rows,
        nullif(corr(a.x, b.x), 'NaN') AS r
@@ -94,7 +95,7 @@ def backward_eliminate(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = ["complaints", "escalated"]
     matrix = _stored_matrix(_measures(spark, data_dir), MEASURES, ["case_key", *labels])
     results = {label: eliminate(regression) for label, regression in regress_each(matrix, labels).items()}
-    return publish_results(matrix, results, new_store(spark)).trace
+    return publish_results(results, new_store(spark), matrix).trace
 
 
 def drivers_per_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,10 @@ class Database:
     connections: int = 8
     time_as_text: str = "CAST({} AS VARCHAR(40))"
 
+    def __post_init__(self) -> None:
+        if not self.url.startswith("jdbc:"):
+            raise ConfigError("incomplete", "the connection SQL_URI must be a JDBC URL")
+
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table with its types; fail if it is missing.
 
@@ -72,9 +76,7 @@ def import_source(config: RunConfig, store: TableStore) -> tuple[DataFrame, Data
 
     They appear there together, under their source names.
     """
-    if not config.connection:
-        raise ConfigError("incomplete", "raw_data_config lacks the connection SQL_URI")
-    database = Database(config.connection)
+    database = Database(config.connection or "")
     cases, events = (database.read(store.spark, name) for name in (config.source_cases, config.source_events))
     with store.update() as update:
         return update.replace(config.source_cases, cases), update.replace(config.source_events, events)

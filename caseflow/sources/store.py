@@ -76,6 +76,11 @@ class StoreVersion:
 class StoreUpdate(StoreVersion):
     """The next version of a store while it is being written. It reads its own writes."""
 
+    def clear(self) -> None:
+        """Start from an empty store. Earlier versions keep their files."""
+        self._tables.clear()
+        self.notes.clear()
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Like the other writes, this returns the rows as stored."""
         self._tables.pop(name, None)

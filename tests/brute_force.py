@@ -7,16 +7,17 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 
+NODES, WEIGHTS = np.polynomial.legendre.leggauss(120)
+
 
 def t_tail(statistic: float, degrees: float) -> float:
     """The two-sided tail of Student's t, by integrating cos^(degrees - 1) numerically."""
     if math.isinf(degrees):
         return 2 * NormalDist().cdf(-abs(statistic))
-    nodes, weights = np.polynomial.legendre.leggauss(120)
 
     def mass_beyond(start: float) -> float:
         half = (min(math.pi / 2, start + 12 / math.sqrt(degrees)) - start) / 2
-        return half * weights @ np.cos(start + half * (nodes + 1)) ** (degrees - 1)
+        return half * WEIGHTS @ np.cos(start + half * (NODES + 1)) ** (degrees - 1)
 
     return mass_beyond(math.atan(abs(statistic) / math.sqrt(degrees))) / mass_beyond(0)
 
@@ -111,8 +112,11 @@ def rank(table: pd.DataFrame) -> int:
 
 
 def correlated(table: pd.DataFrame) -> set[str]:
+    values = {name: table[name].to_numpy(float) for name in table.columns}
+
     def clash(a: str, b: str) -> bool:
-        pair = table[[a, b]].dropna().to_numpy(float).T
+        both = ~np.isnan(values[a] + values[b])
+        pair = np.array([values[a][both], values[b][both]])
         if pair.shape[1] < 2 or np.ptp(pair, axis=1).min() == 0:
             return False
         r = np.corrcoef(pair)[0, 1]
