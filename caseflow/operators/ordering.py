@@ -64,11 +64,13 @@ class OrderedGroups:
 
     def previous(self, name: str) -> Column:
         """A column's value in the row before; null for the group's first row."""
-        return self._neighbour(column(name), F.lag, F.max_by)
+        _, last = self._edge_values(name)
+        return self._neighbour(column(name), F.lag, last)
 
     def following(self, name: str) -> Column:
         """A column's value in the row after; null for the group's last row."""
-        return self._neighbour(column(name), F.lead, F.min_by)
+        first, _ = self._edge_values(name)
+        return self._neighbour(column(name), F.lead, first)
 
     def slice_number(self) -> Column:
         """A number that rises along the group's order and is shared by a bounded number of its rows."""
@@ -118,11 +120,19 @@ class OrderedGroups:
         earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(self._carry(per_slice, lambda total: F.sum(total).over(earlier)), F.lit(0))
 
-    def _neighbour(self, value: Column, shift: Callable[..., Column], edge: Callable[..., Column]) -> Column:
+    def _edge_values(self, name: str) -> tuple[Column, Column]:
+        """Aggregates for a column's value in the first and in the last row of a slice."""
+        value, place = column(name), F.struct(*columns(self._order))
+        if name == self._order[0]:
+            # These need no sort, unlike aggregates over a struct. Nulls come first in the order.
+            return F.when(F.every(value.isNotNull()), F.min(value)), F.max(value)
+        return F.min_by(value, place), F.max_by(value, place)
+
+    def _neighbour(self, value: Column, shift: Callable[..., Column], at_edge: Column) -> Column:
+        """``shift`` a value by one row; past the end of a slice, take the next slice's value ``at_edge``."""
         in_slice = shift(value).over(self._within)
         if not self._hot:
             return in_slice
-        at_edge = edge(value, F.struct(*columns(self._order)))
         beyond_slice = self._carry(at_edge, lambda edge_value: shift(edge_value).over(self._across))
         return F.when(shift(F.lit(True)).over(self._within), in_slice).otherwise(beyond_slice)
 

@@ -18,7 +18,7 @@ def skewed(spark):
         yield spark.range(N_ROWS).selectExpr(
             "id",
             "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 500 + 1 END AS `the.key`",
-            "nullif(pmod(hash(id), 700), 0) AS time",
+            "if(id % 11 = 0, NULL, pmod(hash(id), 700)) AS time",
             "nullif(pmod(hash(id, 1), 4), 0) AS value",
         )
 
@@ -32,12 +32,15 @@ def test_sliced_windows_equal_plain_ones(skewed, keys):
             "size": groups.size(),
             "before": groups.previous("value"),
             "after": groups.following("value"),
+            "earlier": groups.previous("time"),
+            "later": groups.following("time"),
             "total": groups.running_total(F.col("id")),
         }
     )
     group = Window.partitionBy(*(f"`{key}`" for key in keys))
     window = group.orderBy("time", "id")
-    running = [function.over(window) for function in (F.lag("value"), F.lead("value"), F.sum("id"))]
+    functions = [F.lag("value"), F.lead("value"), F.lag("time"), F.lead("time"), F.sum("id")]
+    running = [function.over(window) for function in functions]
     expected = skewed.select("*", F.row_number().over(window), F.count("*").over(group), *running)
     assert tuples(sliced) == tuples(expected)
 
