@@ -32,6 +32,7 @@ class RunConfig:
         case_table: The name of the enriched cases in the snapshot.
         event_table: The name of the enriched events there.
         connection: A JDBC URL, if the source is a database.
+        connections: How many connections read one of its tables at a time.
         mockup: Make a mock log from CSV files instead of reading the source.
         debug: Log in detail.
         analysis: The ``analysis`` section, for ``AnalysisSpec.from_settings``.
@@ -44,6 +45,7 @@ class RunConfig:
     case_table: str = "properties"
     event_table: str = "timeseries"
     connection: str | None = field(default=None, repr=False)
+    connections: int = 8
     mockup: bool = False
     debug: bool = False
     analysis: Mapping = field(default_factory=dict)
@@ -72,6 +74,7 @@ class RunConfig:
             case_table=names.get("_DEFAULT_local_P_TABLE_", cls.case_table),
             event_table=names.get("_DEFAULT_local_T_TABLE_", cls.event_table),
             connection=names.get("SQL_URI"),
+            connections=source.get("SQL_CONNECTIONS") or cls.connections,
             mockup="MOCKUP" in document or "MOCKUP" in source,
             debug="DEBUG" in document or "DEBUG" in source,
             analysis=document.get("analysis") or {},

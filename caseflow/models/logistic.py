@@ -18,7 +18,13 @@ from caseflow.models.summary import Summary
 
 _MAX_PASSES = 100
 _PRECISION = 1e-9
+
+# A step is halved until it gains this share of what its slope promises (Armijo's rule).
+_SUFFICIENT_GAIN = 0.4
+
+# A likelihood with next to no curvature in some direction means an overshoot or, time after time, separation.
 _FLAT = 1e-13
+_MAX_FLAT_TRIALS = 8
 
 
 @dataclass(frozen=True)
@@ -108,9 +114,11 @@ class _Ascent:
         # All rows weigh the same in the intercept-only fit, so the summary already gives the first step.
         rate = summary.n_ones[target] / summary.n_rows
         self._baseline = self._best = summary.n_rows * (rate * math.log(rate) + (1 - rate) * math.log1p(-rate))
-        start, step = ones * math.log(rate / (1 - rate)), (outcome - rate * ones) / (rate * (1 - rate))
+        start, gradient = ones * math.log(rate / (1 - rate)), outcome - rate * ones
+        step = gradient / (rate * (1 - rate))
+        self._gain_due, self._n_flat = _SUFFICIENT_GAIN * gradient @ step, 0
         if guess.model == LOGIT and guess.converged and guess.features:
-            step = design @ guess.coefficients - start
+            step, self._gain_due = design @ guess.coefficients - start, 0.0
         self.trial = Trial(columns, target, np.linalg.inv(design), start, step)
 
     def advance(self, sums: np.ndarray) -> None:
@@ -118,26 +126,29 @@ class _Ascent:
         trial, self.trial = self.trial, None
         size = len(trial.columns)
         (likelihood, n_harmed), gradient, information = np.split(sums, [2, 2 + size])
-        if likelihood < self._best * (1 + _PRECISION):
-            self.trial = replace(trial, step=trial.step / 2)
+        if n_harmed == 0 and trial.step.any():
+            # A step that harms no row could be repeated for ever: it separates the classes.
             return
-        self._best = likelihood
+
         curvature, axes = np.linalg.eigh(information.reshape(size, size))
-        if curvature[0] <= _FLAT * curvature[-1]:
-            # Along some direction every row is fitted with certainty, so the estimate is running away.
+        is_flat = curvature[0] <= _FLAT * curvature[-1]
+        if is_flat or likelihood < self._best * (1 + _PRECISION) + self._gain_due:
+            self._gain_due /= 2
+            self._n_flat += is_flat
+            if self._n_flat <= _MAX_FLAT_TRIALS:
+                self.trial = replace(trial, step=trial.step / 2)
             return
+
         covariance = axes / curvature @ axes.T
         point, step = trial.start + trial.step, covariance @ gradient
-        if np.linalg.norm(step) <= _PRECISION * max(np.linalg.norm(point), math.sqrt(self.fit.n_rows)):
-            self.fit = replace(
-                self.fit,
-                coefficients=trial.basis @ (point + step),
-                covariance=trial.basis @ covariance @ trial.basis.T,
-                log_likelihood=likelihood,
-                r_squared=1 - likelihood / self._baseline,
-            )
-            return
-        # A real step that harms no row could be repeated for ever: it separates the classes.
-        separates = n_harmed == 0 and trial.step.any()
-        if not separates:
+        if np.linalg.norm(step) > _PRECISION * max(np.linalg.norm(point), math.sqrt(self.fit.n_rows)):
+            self._best, self._gain_due = likelihood, _SUFFICIENT_GAIN * gradient @ step
             self.trial = replace(trial, start=point, step=step)
+            return
+        self.fit = replace(
+            self.fit,
+            coefficients=trial.basis @ (point + step),
+            covariance=trial.basis @ covariance @ trial.basis.T,
+            log_likelihood=likelihood,
+            r_squared=1 - likelihood / self._baseline,
+        )

@@ -1,7 +1,7 @@
 """Screening: the simple regression of a target on each feature by itself."""
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.features.encoding import DesignMatrix
@@ -19,7 +19,7 @@ def screen_features(design: DesignMatrix, target: str) -> DataFrame:
     The cost thus grows with the cells, and any number of features will do.
     """
     y = column(target).cast("double")
-    n_rows, mean_y, variance_y = design.rows.agg(F.count("*"), F.avg(y), F.var_pop(y)).first()
+    n_rows, mean_y, variance_y = design.rows.agg(F.count("*"), F.avg(y), _variance(y)).first()
     x = F.col("value")
     nonzero = (
         design.cells()
@@ -28,7 +28,7 @@ def screen_features(design: DesignMatrix, target: str) -> DataFrame:
             F.count("*").alias("n_nonzero"),
             F.avg(x).alias("mean_x"),
             F.avg(y).alias("mean_y"),
-            F.var_pop(x).alias("variance"),
+            _variance(x).alias("variance"),
             F.covar_pop(x, y).alias("covariance"),
         )
         .where((F.col("n_nonzero") < n_rows) | (F.col("variance") > 0))
@@ -54,3 +54,8 @@ def screen_features(design: DesignMatrix, target: str) -> DataFrame:
     unexplained = 1 - F.col("r_squared")
     statistic = F.when(unexplained > _EXACT_FIT, F.sqrt(degrees * F.col("r_squared") / unexplained))
     return fitted.withColumn("p_value", two_sided(statistic))
+
+
+def _variance(value: Column) -> Column:
+    """The population variance, which is exactly 0 for a constant; merging partial means would blur that."""
+    return F.when(F.min(value) < F.max(value), F.var_pop(value)).otherwise(0.0)

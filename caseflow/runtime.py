@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ SESSION_SETTINGS = {
 }
 
 _run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,11 +39,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder below ``spark.checkpoint.dir`` that lasts as long as this process."""
-    shared = _shared_folder(spark)
-    if shared not in _run_folders:
-        _run_folders[shared] = _make_run_folder(spark, shared)
-    return f"{_run_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """Name an unused folder below ``spark.checkpoint.dir`` that ends with its scope, or else with the process."""
+    return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside a block when it ends, so that a long-lived job doesn't pile them up."""
+    folder = scratch_folder(spark, "scope")
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        filesystem.delete(path, True)
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -66,10 +80,12 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def _make_run_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder for this process alone, which it removes when it ends."""
-    folder = f"{parent}/caseflow-{uuid.uuid4().hex}"
-    filesystem, path = hadoop_path(spark, folder)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
-    return folder
+def _run_folder(spark: SparkSession) -> str:
+    """A folder that this process makes for itself alone, and removes when it ends."""
+    shared = _shared_folder(spark)
+    if shared not in _run_folders:
+        _run_folders[shared] = f"{shared}/caseflow-{uuid.uuid4().hex}"
+        filesystem, path = hadoop_path(spark, _run_folders[shared])
+        filesystem.mkdirs(path)
+        filesystem.deleteOnExit(path)
+    return _run_folders[shared]

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from caseflow.config import RunConfig
 from caseflow.log import ProcessLog, bind_log
 from caseflow.runtime import materialize
-from caseflow.sources.database import Database
+from caseflow.sources.database import read_source
 from caseflow.sources.line_files import read_headed_files
 from caseflow.sources.mock import mock_log, mock_records
 from caseflow.sources.tables import read_table
@@ -25,7 +25,7 @@ def open_source(spark: SparkSession, config: RunConfig, data_dir: str | None = N
         return mock_log(mock_records(read_headed_files(spark, data_dir)), config.spec)
     names = (config.source_cases, config.source_events)
     if config.connection:
-        cases, events = (materialize(Database(config.connection).read(spark, name)) for name in names)
+        cases, events = map(materialize, read_source(spark, config))
     elif data_dir:
         cases, events = (read_table(spark, data_dir, name) for name in names)
     else:

@@ -11,6 +11,10 @@ from caseflow.config import ConfigError, RunConfig
 from caseflow.functions.columns import column
 from caseflow.sources.store import TableStore
 
+# SQL that renders a timestamp in ISO form: the standard cast, and by JDBC subprotocol where that won't do.
+_TIME_AS_TEXT = "CAST({} AS VARCHAR(40))"
+_TIME_AS_TEXT_BY_PROTOCOL = {"sqlserver": "CONVERT(VARCHAR(40), {}, 121)"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -20,14 +24,11 @@ class Database:
         url: Its JDBC URL.
         options: Further options of Spark's JDBC source, such as ``user`` and ``password``.
         connections: How many connections read one table at a time.
-        time_as_text: SQL that renders the timestamp column ``{}`` in ISO form. SQL Server's ``datetime``
-            needs ``CONVERT(VARCHAR(40), {}, 121)``.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-    time_as_text: str = "CAST({} AS VARCHAR(40))"
+    connections: int = RunConfig.connections
 
     def __post_init__(self) -> None:
         if not self.url.startswith("jdbc:"):
@@ -42,8 +43,9 @@ class Database:
         """
         schema = self._load(spark, table).schema
         times = [each.name for each in schema if isinstance(each.dataType, TimestampNTZType)]
+        as_text = _TIME_AS_TEXT_BY_PROTOCOL.get(self.url.split(":")[1], _TIME_AS_TEXT)
         selection = ", ".join(
-            f"{self.time_as_text.format(_quoted(name))} AS {_quoted(name)}" if name in times else _quoted(name)
+            f"{as_text.format(_quoted(name))} AS {_quoted(name)}" if name in times else _quoted(name)
             for name in schema.names
         )
         split = self._split_options(spark, table, schema, split_by)
@@ -71,13 +73,18 @@ class Database:
         return spark.read.format("jdbc").options(url=self.url, dbtable=table, **settings).load()
 
 
+def read_source(spark: SparkSession, config: RunConfig) -> tuple[DataFrame, DataFrame]:
+    """The configured case and event tables; every use of them reads the database again."""
+    database = Database(config.connection or "", connections=config.connections)
+    return database.read(spark, config.source_cases), database.read(spark, config.source_events)
+
+
 def import_source(config: RunConfig, store: TableStore) -> tuple[DataFrame, DataFrame]:
     """Copy the configured case and event tables whole and uncleaned into a store, and return them as stored.
 
     They appear there together, under their source names.
     """
-    database = Database(config.connection or "")
-    cases, events = (database.read(store.spark, name) for name in (config.source_cases, config.source_events))
+    cases, events = read_source(store.spark, config)
     with store.update() as update:
         return update.replace(config.source_cases, cases), update.replace(config.source_events, events)
 

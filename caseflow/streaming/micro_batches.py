@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from caseflow.log import ProcessLog
 from caseflow.operators.skew import lookup_join
+from caseflow.runtime import scratch_scope
 from caseflow.sources.store import StoreUpdate, TableStore
 
 _LAST_BATCH = "last_batch"
@@ -62,7 +63,7 @@ def update_per_batch(
             # Stateful operators upstream commit their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.update() as update:
+        with scratch_scope(store.spark), store.update() as update:
             apply(batch, update)
             update.notes[_LAST_BATCH] = number
 

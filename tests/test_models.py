@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from caseflow.features.encoding import AttributeCode, Encoding
+from caseflow.features.encoding import AttributeCode, DesignMatrix, Encoding
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.models.correlation import correlation_array
 from caseflow.models.distributions import critical_value, f_tail, two_sided_tail
@@ -17,6 +17,7 @@ from caseflow.models.grouped import eliminate_per_group
 from caseflow.models.pruning import decorrelate, prune_design, remove_dependent, walk_to_full_rank
 from caseflow.models.regression import Regression, regress
 from caseflow.models.scoring import ScoringModel, evaluate_scores
+from caseflow.models.screening import screen_features
 from caseflow.models.summary import Summary, summarize
 from caseflow.runtime import local_table
 from tests import brute_force
@@ -94,6 +95,14 @@ def test_barely_overlapping_classes_have_an_estimate_and_one_rare_label_prevents
     assert not regression(x % 3 == 0, x=x, rare=x == 5).logit(["x", "rare"]).converged
 
 
+@pytest.mark.parametrize("n_ordinary", [1_000, 30_000, 300_000])
+def test_a_strong_flag_among_rare_outcomes_is_not_taken_for_separation(n_ordinary):
+    target, flag = [1] * 100 + [0] + [1] * 5 + [0] * n_ordinary, [1] * 101 + [0] * (n_ordinary + 5)
+    baseline = math.log(5 / n_ordinary)
+    fit = regression(target, flag=flag).logit(["flag"])
+    assert fit.coefficients == pytest.approx([baseline, math.log(100) - baseline])
+
+
 def test_undefined_statistics_are_null_and_go_first():
     exact = regression([2, 4, 6, 8], b=[1, 2, 3, 4], a=A * C)
     assert [row[4:7] for row in exact.ols(["b"]).coefficient_rows()] == [(0, None, None)] * 2
@@ -196,6 +205,14 @@ def test_groups_get_the_same_models_from_summaries_in_tasks_and_on_the_cluster(s
         assert_rows(found.select(found.columns[:6]), expected, 1e-6)
 
 
+def test_screening_sees_constants_as_constant_across_partitions(spark):
+    rows = spark.range(1003, numPartitions=7).selectExpr(
+        "0.7D AS y", "array(0, 1) AS indices", "array(0.7D, id + 1) AS values"
+    )
+    screened = screen_features(DesignMatrix.of(FeatureMatrix(rows, ("same", "rising"))), "y")
+    assert_rows(screened, [("rising", 1003, 0.0, 0.7, None, None)])
+
+
 def test_a_saved_model_scores_as_it_did(spark, tmp_path):
     encoding = Encoding((AttributeCode("x", "numeric"), AttributeCode("team", "category", ("a", "b"))))
     model = ScoringModel("ols", 0.1, {"x": 2.0, "team_oh_a": 10.0}, encoding)

@@ -14,8 +14,9 @@ from caseflow.plans.snapshots import RUN_LOG_FOLDER, Snapshot, load_or_build
 from caseflow.queries import enrichment, feeds
 from caseflow.queries.invoices import CONFIG, invoice_log
 from caseflow.queries.shared_sql import ENRICHMENT_SQL
-from caseflow.runtime import local_table, materialize
+from caseflow.runtime import local_table, materialize, scratch_scope
 from caseflow.sources import store as store_module
+from caseflow.sources.files import exists
 from caseflow.sources.run_log import read_run_log
 from caseflow.sources.tables import read_table
 from tests.support import assert_matches_sql, duck, setting, tuples
@@ -39,6 +40,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, tmp_path):
     assert files and all(str(tmp_path) in name for name in files)
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(outside).inputFiles()
+    assert outside.count() == 3 and not any(exists(spark, name) for name in inside)
+
+
 def test_a_stopped_update_leaves_the_previous_state(store, pairs):
     with store.update() as update:
         update.replace("a", pairs([("x", 1)]))
