@@ -19,12 +19,14 @@ from caseflow.models.summary import Summary
 _MAX_PASSES = 100
 _PRECISION = 1e-9
 
-# A step is halved until it gains this share of what its slope promises (Armijo's rule).
+# A step may be this many times as long as the estimate, and is then halved until it gains this share of
+# what its slope promises (Armijo's rule).
+_MAX_STRIDE = 8
 _SUFFICIENT_GAIN = 0.4
 
 # A likelihood with next to no curvature in some direction means an overshoot or, time after time, separation.
 _FLAT = 1e-13
-_MAX_FLAT_TRIALS = 8
+_MAX_FLAT_POINTS = 8
 
 
 @dataclass(frozen=True)
@@ -129,26 +131,27 @@ class _Ascent:
         if n_harmed == 0 and trial.step.any():
             # A step that harms no row could be repeated for ever: it separates the classes.
             return
-
-        curvature, axes = np.linalg.eigh(information.reshape(size, size))
-        is_flat = curvature[0] <= _FLAT * curvature[-1]
-        if is_flat or likelihood < self._best * (1 + _PRECISION) + self._gain_due:
+        if likelihood < self._best * (1 + _PRECISION) + self._gain_due:
             self._gain_due /= 2
-            self._n_flat += is_flat
-            if self._n_flat <= _MAX_FLAT_TRIALS:
-                self.trial = replace(trial, step=trial.step / 2)
+            self.trial = replace(trial, step=trial.step / 2)
             return
 
-        covariance = axes / curvature @ axes.T
+        curvature, axes = np.linalg.eigh(information.reshape(size, size))
+        least_curvature = _FLAT * max(curvature[-1], _FLAT)
+        is_flat = curvature[0] <= least_curvature
+        covariance = axes / curvature.clip(min=least_curvature) @ axes.T
         point, step = trial.start + trial.step, covariance @ gradient
-        if np.linalg.norm(step) > _PRECISION * max(np.linalg.norm(point), math.sqrt(self.fit.n_rows)):
+        stride = np.linalg.norm(step) / max(np.linalg.norm(point), math.sqrt(self.fit.n_rows))
+        self._n_flat += is_flat
+        if stride <= _PRECISION and not is_flat:
+            self.fit = replace(
+                self.fit,
+                coefficients=trial.basis @ (point + step),
+                covariance=trial.basis @ covariance @ trial.basis.T,
+                log_likelihood=likelihood,
+                r_squared=1 - likelihood / self._baseline,
+            )
+        elif self._n_flat <= _MAX_FLAT_POINTS:
+            step /= max(stride / _MAX_STRIDE, 1)
             self._best, self._gain_due = likelihood, _SUFFICIENT_GAIN * gradient @ step
             self.trial = replace(trial, start=point, step=step)
-            return
-        self.fit = replace(
-            self.fit,
-            coefficients=trial.basis @ (point + step),
-            covariance=trial.basis @ covariance @ trial.basis.T,
-            log_likelihood=likelihood,
-            r_squared=1 - likelihood / self._baseline,
-        )
