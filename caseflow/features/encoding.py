@@ -1,6 +1,6 @@
 """Design matrices: case attributes, or activity counts, as numeric features."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -43,6 +43,10 @@ class AttributeCode:
         """The number of the row's label, from 1; 0 for a label that the encoding has not seen."""
         return F.array_position(_text_array(self.labels), cast_label(df.schema[self.name], self.kind))
 
+    def per_label(self, df: DataFrame, values: Iterable[float], otherwise: float) -> Column:
+        """Pick the one of ``values`` whose indicator is set; ``otherwise`` for the baseline or an unseen label."""
+        return F.get(F.lit([otherwise, *values, otherwise]), self.label_no(df).cast("int"))
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -74,21 +78,21 @@ class Encoding:
     def encode(self, df: DataFrame, keep: Sequence[str]) -> FeatureMatrix:
         """Encode any table with these attributes. An unseen label sets none of its column's indicators."""
         require_columns(df, [attribute.name for attribute in self.attributes], "case table")
-        coded = [attribute for attribute in self.attributes if attribute.features]
-        codes = [each.number(df) if each.kind == NUMERIC else each.label_no(df) for each in coded]
-        cast = df.select(*columns(keep), *(code.alias(f"_code_{place}") for place, code in enumerate(codes)))
-
+        # Both arrays use each cast value. In one projection, Spark gives such shared expressions a method
+        # each, which keeps the generated code small enough for the JVM to compile.
         indices, values, offset = [], [], 0
-        for place, attribute in enumerate(coded):
-            code, width = F.col(f"_code_{place}"), len(attribute.features)
+        for attribute in self.attributes:
+            width = len(attribute.features)
             if attribute.kind == NUMERIC:
-                index, value = F.lit(offset), code
+                value = attribute.number(df)
+                index = F.when(value != 0, offset).otherwise(-1)
             else:
-                index, value = code + (offset - 1), code.between(1, width).cast("double")
-            indices.append(F.when(value != 0, index).otherwise(-1))
+                index = attribute.per_label(df, range(offset, offset + width), otherwise=-1)
+                value = (index >= 0).cast("double")
+            indices.append(index)
             values.append(value)
             offset += width
-        rows = cast.select(
+        rows = df.select(
             *columns(keep),
             F.array_remove(F.array(*indices).cast("array<int>"), -1).alias("indices"),
             F.array_remove(F.array(*values).cast("array<double>"), 0.0).alias("values"),

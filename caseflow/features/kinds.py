@@ -59,7 +59,7 @@ def infer_kinds(df: DataFrame, names: Sequence[str], known: Mapping[str, str] |
     """Map the columns, in order, to their kinds as in ``kind_report``, except those already ``known``."""
     require_columns(df, names, "case table")
     known = known or {}
-    by_type = {name: _judge(df.schema[name]) for name in names}
+    by_type = {name: _kind_of(df.schema[name]) for name in names}
     texts = [name for name in names if name not in known and isinstance(df.schema[name].dataType, StringType)]
     kinds = by_type | {found.name: found.kind for found in _inspect(df, texts)}
     return {name: known.get(name, kind) for name, kind in kinds.items()}
@@ -101,7 +101,7 @@ def _inspect(df: DataFrame, names: Sequence[str]) -> list[KindFinding]:
     fields = [df.schema[name] for name in names]
     counts = df.agg(*(_value_counts(field) for field in fields)).first() if fields else []
     return [
-        KindFinding(field.name, _judge(field, *counted), *counted)
+        KindFinding(field.name, _kind_of(field, *counted), *counted)
         for field, counted in zip(fields, counts, strict=True)
     ]
 
@@ -116,7 +116,7 @@ def _value_counts(field: StructField) -> Column:
     return F.array(F.count(value), n_numbers, n_times)
 
 
-def _judge(field: StructField, n_values: int = 0, n_numbers: int = 0, n_times: int = 0) -> str:
+def _kind_of(field: StructField, n_values: int = 0, n_numbers: int = 0, n_times: int = 0) -> str:
     if not isinstance(field.dataType, AtomicType):
         raise TypeError(f"the column {field.name!r} is nested and can't become a feature")
     if isinstance(field.dataType, NumericType) or 0 < n_values == n_numbers:

@@ -68,8 +68,7 @@ class ScoringModel:
         effects = [self.coefficients.get(feature, 0.0) for feature in attribute.features]
         if attribute.kind == NUMERIC:
             return attribute.number(cases) * effects[0]
-        # Neither an unseen label, whose number is 0, nor the baseline, which comes last, has an effect.
-        return F.get(F.lit([0.0, *effects, 0.0]), attribute.label_no(cases).cast("int"))
+        return attribute.per_label(cases, effects, otherwise=0.0)
 
 
 def evaluate_scores(scored: DataFrame, target: str, group: str) -> DataFrame:

@@ -48,6 +48,9 @@ from caseflow.sources.store import TableStore
 
 RESULTS_FOLDER = "analysis"
 
+# What a configuration without targets explains: the count of the two coded activities that mean rework.
+DEFAULT_TARGETS = {"rework": {"activities": ["act_qqrr_", "act_rrss_"]}}
+
 _logger = logging.getLogger(__name__)
 
 
@@ -93,6 +96,7 @@ class AnalysisSpec:
             "thresholds": lambda section: Thresholds(**section),
         }
         try:
+            settings = {"targets": DEFAULT_TARGETS, **settings}
             return cls(**{key: readers[key](value) if key in readers else value for key, value in settings.items()})
         except (AttributeError, TypeError, ValueError) as error:
             raise ConfigError("incomplete", f"in the analysis section: {error}") from error

@@ -83,7 +83,7 @@ def driver_analysis_per_activity(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the final rework model as a whole: fit measures, overall test and residual diagnostics."""
+    """Assess the final rework model as a whole: fit measures, overall test and residual diagnostics."""
     analysis = _analyse_enriched(invoice_log(spark, data_dir), REWORK_AMOUNT)
     target, fit = REWORK_AMOUNT.target_columns["rework"], analysis.results["rework"].fit
     return diagnose(analysis.matrix, analysis.summary, "case_key", target, fit)
@@ -147,7 +147,7 @@ def score_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the intake model on the cases from before October 2022, and judge it on each later month."""
+    """Train the intake model on the cases from before October 2022, and assess it on each later month."""
     cases = materialize(_intake_cases(invoice_log(spark, data_dir), INTAKE_RISK))
     is_early = F.col("created_at") < wall_clock_literal(date(2022, 10, 1))
     model = analyse_cases(cases.where(is_early), "case_key", INTAKE_RISK).scoring_model("rework")
@@ -174,8 +174,7 @@ def _run_configured(spark: SparkSession, source_dir: str, analysis: Mapping, **s
         "t_activity_col": ROLES.activity,
         "t_tiebreak_col": "event_id",
     }
-    settings = {**switches, "raw_data_config": source, "analysis": {"targets": {"rework": asdict(REWORK)}, **analysis}}
-    config_text = json.dumps(settings, default=str)
+    config_text = json.dumps({**switches, "raw_data_config": source, "analysis": analysis}, default=str)
     report = run_analysis(spark, config_text, scratch_folder(spark, "store"), date.today(), source_dir)
     return report.coefficients.drop("label")
 

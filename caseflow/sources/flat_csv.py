@@ -32,14 +32,14 @@ FIELDS = {
     **{f"checksum_{number}": "bigint" for number in range(1, 13)},
 }
 
-# The fields that a usable line must have right, with the forms of their numbers.
+# The fields that a usable line must have right, with the forms of their numbers. Only the first is required.
 _INTEGER = r"-?\d{1,18}"
 _CHECKED_FIELDS = {
     "row_id": _INTEGER,
-    "base_time": rf"{_INTEGER}(\.\d+)?",
-    "some_small_int": _INTEGER,
-    "time_offset": _INTEGER,
-    "some_int": _INTEGER,
+    "base_time": rf"({_INTEGER}(\.\d+)?)?",
+    "some_small_int": f"({_INTEGER})?",
+    "time_offset": f"({_INTEGER})?",
+    "some_int": f"({_INTEGER})?",
 }
 
 # A quoted or a bare field. Possessive repeats keep very long text from overflowing the matcher's stack.
@@ -57,15 +57,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     # Exploding an array of one keeps later filters from repeating the split for every field they test.
     split = lines.where(text != "").withColumn("fields", F.explode(F.array(_split_fields(text))))
-    fields = {name: f"nullif(get(fields, {index}), '')" for index, name in enumerate(FIELDS)}
+    fields = {name: F.get("fields", index) for index, name in enumerate(FIELDS) if name in _CHECKED_FIELDS}
 
     status = F.when(~F.array_size("fields").eqNullSafe(len(FIELDS)), "bad_shape")
     for name, form in _CHECKED_FIELDS.items():
-        status = status.when(~F.expr(fields[name]).rlike(rf"\A{form}\z"), "bad_number")
-    status = status.when(F.expr(fields["row_id"]).isNull(), "bad_number").otherwise(OK)
+        status = status.when(~fields[name].rlike(rf"\A{form}\z"), "bad_number")
+    judged = split.withColumn("status", status.otherwise(OK))
 
-    typed = (f"if(status = '{OK}', try_cast({fields[name]} AS {FIELDS[name]}), NULL) AS {name}" for name in FIELDS)
-    return split.withColumn("status", status).selectExpr("file_name", "line_no", "line_text", "status", *typed)
+    usable = judged.withColumn("fields", F.when(F.col("status") == OK, F.col("fields")))
+    typed = (_typed_field(index, name) for index, name in enumerate(FIELDS))
+    return usable.selectExpr("file_name", "line_no", "line_text", "status", *typed)
 
 
 def import_lines(lines: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
@@ -78,6 +79,12 @@ def import_lines(lines: DataFrame, store: TableStore) -> tuple[DataFrame, DataFr
     return records, quarantine
 
 
+def _typed_field(index: int, name: str) -> str:
+    field = f"get(fields, {index})"
+    value = f"nullif({field}, '')" if FIELDS[name] == "string" else f"try_cast({field} AS {FIELDS[name]})"
+    return f"{value} AS {name}"
+
+
 def _split_fields(line: Column) -> Column:
     """A line's fields without their quotes; null if it isn't properly quoted."""
 

@@ -30,7 +30,7 @@ def run(spark, tmp_path):
 
 def test_generated_files_can_be_analysed_in_mock_mode(spark, run, tmp_path, capsys):
     main(["mock-files", f"{tmp_path}/csv", "--rows", "3000"])
-    run("analyse", f"{tmp_path}/csv", MOCKUP=True)
+    run("analyse", f"{tmp_path}/csv", MOCKUP=True, analysis={})
     assert "step_count" in capsys.readouterr().out
 
     snapshot, results = (TableStore(spark, f"{tmp_path}/store/{name}") for name in ("close", "close/analysis"))
@@ -51,7 +51,7 @@ def test_sql_runs_over_the_snapshot(spark, run, odd_dir, tmp_path):
 @pytest.mark.parametrize(
     ("analysis", "complaint"),
     [
-        ({}, "targets"),
+        (["targets"], "analysis section"),
         (ANALYSIS | {"targets": {}}, "target"),
         (ANALYSIS | {"targets": {"rework": {"activities": "act_qqrr_"}}}, "list"),
         (ANALYSIS | {"kinds": {"step_count": "number"}}, "kind"),
