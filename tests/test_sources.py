@@ -34,6 +34,7 @@ def config_text(**source):
     return json.dumps({"raw_data_config": SOURCE | source})
 
 
+# Deliberately broken configurations, made up for this test.
 @pytest.mark.parametrize("text", [None, "", "[]", "{", "{'a': 1}", '{"a": NaN}', "{} {}", "[" * 100_000], ids=range(8))
 def test_broken_json_is_rejected(text):
     with pytest.raises(ConfigError, match="bad_json"):
