@@ -5,6 +5,8 @@ import json
 import pytest
 
 from caseflow.cli import main
+from caseflow.plans.analysis import AnalysisSpec
+from caseflow.queries.invoices import REWORK
 from caseflow.sources.store import TableStore
 from tests.support import duck, tuples
 
@@ -30,7 +32,7 @@ def run(spark, tmp_path):
 
 def test_generated_files_can_be_analysed_in_mock_mode(spark, run, tmp_path, capsys):
     main(["mock-files", f"{tmp_path}/csv", "--rows", "3000"])
-    run("analyse", f"{tmp_path}/csv", MOCKUP=True, analysis={})
+    run("analyse", f"{tmp_path}/csv", MOCKUP=True)
     assert "step_count" in capsys.readouterr().out
 
     snapshot, results = (TableStore(spark, f"{tmp_path}/store/{name}") for name in ("close", "close/analysis"))
@@ -41,6 +43,11 @@ def test_generated_files_can_be_analysed_in_mock_mode(spark, run, tmp_path, caps
     assert not results.read("trace").isEmpty()
 
 
+def test_without_settings_rework_is_explained_by_all_attributes():
+    spec = AnalysisSpec.from_settings({})
+    assert tuple(spec.targets["rework"].activities) == REWORK.activities and spec.attributes is None
+
+
 def test_sql_runs_over_the_snapshot(spark, run, odd_dir, tmp_path):
     statement = "SELECT step_count FROM p WHERE case_key = :key"
     run("sql", odd_dir, statement, "--parameter", "key=hot-case", "--output", f"{tmp_path}/result")
