@@ -32,6 +32,11 @@ class LogSpec:
         """The columns that put a case's events in step order."""
         return (self.time, *(self.tiebreak or (self.activity,)))
 
+    @property
+    def role_columns(self) -> tuple[str, ...]:
+        """Every event column that has a role, once."""
+        return tuple(dict.fromkeys([self.case, self.activity, *self.order]))
+
 
 @dataclass(frozen=True)
 class ProcessLog:

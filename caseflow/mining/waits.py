@@ -68,7 +68,8 @@ def slowest_cases(log: ProcessLog, group: str, places: int) -> DataFrame:
         .select(case, column(group), F.row_number().over(ranking).alias("place"), "span")
         .where(F.col("place") <= places)
     )
-    their_events = lookup_join(log.timed_events(), leaders, [spec.case], "left_semi")
+    events = log.timed_events().select(columns(spec.role_columns))
+    their_events = materialize(lookup_join(events, leaders, [spec.case], "left_semi"))
     stuck = F.struct(
         F.col("dur_out").alias("longest_gap"),
         F.col("step").alias("stuck_step"),

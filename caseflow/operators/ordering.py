@@ -102,7 +102,9 @@ class OrderedGroups:
         cuts = _sample_cuts(df, self._hot, self._order)
         if any(earlier == later for earlier, later in pairwise(cuts)):
             # Whole slices of rows are tied. A stored random column orders them, the same in every read.
-            df = materialize(df.withColumn(_SALT, F.rand(seed=3)))
+            is_hot = self._hot.holds_row()
+            salted = materialize(df.where(is_hot).withColumn(_SALT, F.rand(seed=3)))
+            df = salted.union(df.where(~is_hot).withColumn(_SALT, F.lit(0.0)))
             self._order.append(_SALT)
             cuts = _sample_cuts(df, self._hot, self._order)
         return _number_slices(df, F.when(self._hot.holds_row(), _point(self._hot, self._order)), cuts)

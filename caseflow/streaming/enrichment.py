@@ -61,8 +61,7 @@ def maintain_case_summary(log: ProcessLog, target: Target, store: TableStore) ->
         their_months = update.read("months").join(known, key, "left_semi")
         update.upsert(SUMMARY_TABLE, _join_months(their_months, spec, target), key)
 
-    needed = columns(dict.fromkeys([spec.case, spec.activity, *spec.order]))
-    events = log.timed_events().select(*needed, month_of(column(spec.time)).alias("_month"))
+    events = log.timed_events().select(*columns(spec.role_columns), month_of(column(spec.time)).alias("_month"))
     return update_per_batch(events, store, revise)
 
 

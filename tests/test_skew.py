@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.ordering import OrderedGroups, number_copies, number_rows, shuffle_rows
 from caseflow.operators.skew import find_hot_groups, lookup_join
+from caseflow.runtime import materialize
 from tests.support import as_if_huge, setting, tuples
 
 N_ROWS = 6000
@@ -65,6 +66,15 @@ def test_a_huge_group_of_identical_copies_is_split_too(spark):
         assert tuples(number_copies(copies, ["id"])) == expected
 
 
+def test_rows_reread_in_other_splits_land_in_the_same_slices(spark, skewed):
+    """A retried stage may see its input split and ordered differently from when the seams were counted."""
+    stored = materialize(skewed.select("value"))
+    numbered = number_rows(stored, ["value"])
+    with setting(spark, "spark.sql.files.maxPartitionNum", 1), setting(spark, "spark.sql.shuffle.partitions", 7):
+        found = tuples(numbered.select("position", "value"))
+    assert found == [(position, value) for position, (value,) in enumerate(tuples(stored), start=1)]
+
+
 def test_empty_tables_are_numbered(spark):
     assert tuples(number_rows(spark.range(5).where("id < 0"), ["id"])) == []
 
