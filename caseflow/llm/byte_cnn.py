@@ -3,6 +3,9 @@
 Bytes are embedded and convolved in overlapping chunks, so every run of ``width`` bytes lies inside a chunk. Each
 filter is max-pooled within a chunk. The maximum and the mean over a document's chunks tell what occurs anywhere and
 what occurs throughout, and a hidden layer combines them into one probability.
+
+A linear filter can't see that text repeats itself. So each byte has a second embedding, for where it is an *echo*:
+it begins four bytes that also occur shortly before.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +20,10 @@ from caseflow.llm.training import sigmoid
 
 #: Fills a document's last chunk; it never occurs in UTF-8.
 _PAD = b"\xff"
+_SYMBOLS = 2 * 256
 _CHUNKS_AT_ONCE = 8
+#: The slope of an inactive hidden unit. Units that could saturate or die may leave training stuck at the base rate.
+_LEAK = 0.2
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.99), 1e-8
 
 
@@ -26,11 +32,13 @@ class NetworkSpec:
     """The shape of the network and its training schedule."""
 
     chunk_bytes: int = 256
+    #: How far back an echo may come from.
+    echo_bytes: int = 24
     embedding: int = 8
     width: int = 6
     filters: int = 32
     hidden: int = 16
-    steps: int = 400
+    steps: int = 300
     batch_documents: int = 24
     learning_rate: float = 0.01
     weight_decay: float = 0.05
@@ -73,7 +81,7 @@ class ByteNetwork:
             return random.normal(0, inputs**-0.5, (rows, columns)).astype(np.float32)
 
         self.weights = Weights(
-            draw(256, spec.embedding, spec.embedding),
+            draw(_SYMBOLS, spec.embedding, spec.embedding),
             draw(spec.filters, spec.width * spec.embedding, spec.width * spec.embedding),
             draw(2 * spec.filters, spec.hidden, 2 * spec.filters),
             *(np.zeros(size, np.float32) for size in (spec.hidden, spec.hidden, 1)),
@@ -82,12 +90,13 @@ class ByteNetwork:
     def predict(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability of label 1 for each text."""
         chunks = self.chunk(texts)
-        pooled = np.concatenate([responses.max(axis=2).T for responses in self._convolve(chunks.data)])
+        pooled = np.concatenate([responses.max(axis=2) for responses in self._convolve(chunks.data)])
         return sigmoid(self._combine(pooled, chunks)[-1].astype(np.float64))
 
     def train(self, texts: Sequence[bytes], labels: np.ndarray) -> None:
         """Minimise the log loss with AdamW, on random batches and at a linearly falling rate."""
         spec, random = self.spec, np.random.default_rng(self.spec.seed)
+        self.weights.output_bias[0] = np.log((np.sum(labels == 1) + 1) / (np.sum(labels == 0) + 1))
         means, squares = ([np.zeros_like(values) for values in self.weights] for _ in range(2))
         fast, slow = _ADAM_DECAYS
         for step in range(1, spec.steps + 1 if len(texts) else 0):
@@ -103,14 +112,14 @@ class ByteNetwork:
     def gradients(self, texts: Sequence[bytes], labels: np.ndarray) -> Weights:
         """Of the mean log loss. Only the bytes under a filter's peak in a chunk have any part in it."""
         spec, weights, chunks = self.spec, self.weights, self.chunk(texts)
-        peaks = np.concatenate([responses.argmax(axis=2).T for responses in self._convolve(chunks.data)])
+        peaks = np.concatenate([responses.argmax(axis=2) for responses in self._convolve(chunks.data)])
         peak_bytes = sliding_window_view(chunks.data, spec.width, axis=1)[np.arange(len(peaks))[:, None], peaks]
         inputs = weights.embedding.take(peak_bytes, axis=0).reshape(*peaks.shape, -1)
         pooled = np.einsum("cfi,fi->cf", inputs, weights.filters)
         features, hidden, logits = self._combine(pooled, chunks)
 
         d_logits = ((sigmoid(logits) - labels) / len(labels)).astype(logits.dtype)
-        d_hidden = np.outer(d_logits, weights.output) * (1 - hidden**2)
+        d_hidden = np.outer(d_logits, weights.output) * np.where(hidden > 0, 1, _LEAK).astype(hidden.dtype)
         d_greatest, d_mean = np.hsplit(d_hidden @ weights.hidden.T, 2)
         is_greatest = (pooled == features[chunks.owners, : spec.filters]).astype(pooled.dtype)
         d_greatest = d_greatest / np.add.reduceat(is_greatest, chunks.firsts)
@@ -118,9 +127,9 @@ class ByteNetwork:
         # A byte's embedding gets a filter's weights at each place where the byte lay under that filter's peak.
         places = spec.filters * spec.width
         cells = peak_bytes.reshape(-1, places).astype(np.int64) * places + np.arange(places)
-        usage = np.bincount(cells.ravel(), np.repeat(d_pooled.ravel(), spec.width), 256 * places).reshape(256, places)
+        usage = np.bincount(cells.ravel(), np.repeat(d_pooled.ravel(), spec.width), _SYMBOLS * places)
         return Weights(
-            np.einsum("bp,pe->be", usage, weights.filters.reshape(places, -1)),
+            np.einsum("sp,pe->se", usage.reshape(_SYMBOLS, places), weights.filters.reshape(places, -1)),
             np.einsum("cf,cfi->fi", d_pooled, inputs),
             features.T @ d_hidden,
             d_hidden.sum(axis=0),
@@ -137,22 +146,31 @@ class ByteNetwork:
         data = np.frombuffer((_PAD * spec.chunk_bytes).join([*texts, b""]), np.uint8)
         starts = bounds_of(sizes + spec.chunk_bytes)[owners] + numbers * spec.stride
         shares = np.clip(sizes[owners] - numbers * spec.stride, 1, spec.stride) / np.maximum(sizes, 1)[owners]
-        windows = sliding_window_view(data, spec.chunk_bytes)
+        windows = sliding_window_view(_symbols(data, spec.echo_bytes), spec.chunk_bytes)
         return Chunks(windows[starts], owners, shares.astype(np.float32), bounds_of(counts)[:-1])
 
     def _convolve(self, data: np.ndarray) -> Iterator[np.ndarray]:
-        """The responses by filter, chunk and position, for as many chunks at a time as stay in the cache."""
+        """The responses by chunk, filter and position, for as many chunks at a time as stay in the cache."""
         spec, weights = self.spec, self.weights
         for at in range(0, len(data), _CHUNKS_AT_ONCE):
-            embedded = weights.embedding.take(data[at : at + _CHUNKS_AT_ONCE], axis=0)
-            flat = embedded.reshape(len(embedded), -1)
-            inputs = sliding_window_view(flat, spec.width * spec.embedding, axis=1)[:, :: spec.embedding]
-            columns = np.ascontiguousarray(inputs).reshape(-1, spec.width * spec.embedding)
-            yield (weights.filters @ columns.T).reshape(spec.filters, len(embedded), spec.stride)
+            embedded = weights.embedding.take(data[at : at + _CHUNKS_AT_ONCE], axis=0).transpose(0, 2, 1).copy()
+            shifted = sliding_window_view(embedded, spec.stride, axis=2).transpose(0, 2, 1, 3)
+            # One small product per chunk; for a large one, BLAS would start threads that fight Spark for the cores.
+            yield weights.filters @ shifted.reshape(len(embedded), -1, spec.stride)
 
     def _combine(self, pooled: np.ndarray, chunks: Chunks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The documents' features, hidden units and logits."""
         greatest = np.maximum.reduceat(pooled, chunks.firsts)
         features = np.hstack([greatest, np.add.reduceat(pooled * chunks.shares[:, None], chunks.firsts)])
-        hidden = np.tanh(features @ self.weights.hidden + self.weights.hidden_bias)
+        linear = features @ self.weights.hidden + self.weights.hidden_bias
+        hidden = np.maximum(linear, _LEAK * linear)
         return features, hidden, hidden @ self.weights.output + self.weights.output_bias
+
+
+def _symbols(data: np.ndarray, reach: int) -> np.ndarray:
+    """The bytes, with 256 added to the echoes."""
+    quads = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)).copy()
+    is_echo = np.zeros(len(data), bool)
+    for lag in range(1, min(reach + 1, len(quads))):
+        is_echo[lag : len(quads)] |= quads[lag:] == quads[:-lag]
+    return data + (is_echo & (data != _PAD[0])) * np.uint16(256)
