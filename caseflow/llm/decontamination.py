@@ -5,7 +5,7 @@ bounded size, and the documents pass through one automaton after the other.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,15 +13,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import bounds_of, covered, ranges, rows_of, runs
 from caseflow.llm.corpus import ids_and_texts, spare_name, with_text
-from caseflow.llm.expressions import replace_spans
 from caseflow.llm.kernels import share, text_function
 from caseflow.llm.suffix_automaton import SuffixAutomaton
-from caseflow.llm.words import ALPHANUMERIC, Words, split_words
+from caseflow.llm.words import ALPHANUMERIC, Words, split_words, without_spans
 from caseflow.runtime import materialize
 
 _FINDINGS = (
@@ -52,8 +51,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: OverlapLim
     ignored. Null texts have no words, and an empty benchmark hits nothing. A passage that several items hold names
     them all, a repeated item counts once, and an item without an id hits words but isn't named.
     """
-    scanned = _scan(ids_and_texts(docs), "text", _build_shards(benchmark, limits), "findings")
-    return scanned.select("doc_id", "findings.*")
+    *earlier, last = _build_shards(benchmark, limits)
+    scanned = _scan(ids_and_texts(docs), F.col("text"), earlier, "findings")
+    return scanned.select("doc_id", _scanner(last)("text", "findings").alias("findings")).select("doc_id", "findings.*")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: OverlapLimits = OverlapLimits()) -> DataFrame:
@@ -61,13 +61,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: OverlapLimits =
 
     A document goes if all its words are hit, or if the cuts bring the parts of another match together.
     """
-    shards, name = _build_shards(benchmark, limits), spare_name(docs, "findings")
-    found = F.col(name)
-    scanned = _scan(docs, "text", shards, name).where((found["n_hit"] == 0) | (found["n_hit"] < found["n_words"]))
-    cut = with_text(scanned, replace_spans(F.col("text"), found["spans"], lambda _: F.lit("")))
-    rewritten = spare_name(docs, "rewritten")
-    rescanned = _scan(cut.withColumn(rewritten, F.when(found["n_hit"] > 0, F.col("text"))), rewritten, shards, name)
-    return rescanned.where(found["n_hit"] == 0).drop(name, rewritten)
+    (*earlier, last), name = _build_shards(benchmark, limits), spare_name(docs, "findings")
+    cut_name = spare_name(docs, "cut")
+    cut = text_function(lambda texts, found: last.value.cut(texts, found), "text string, stays boolean")
+    rows = _scan(docs, F.col("text"), earlier, name).withColumn(cut_name, cut("text", name))
+    rewritten = F.col(cut_name)["text"]
+    rechecked = _scan(rows.where(F.col(cut_name)["stays"]), rewritten, earlier, name)
+    clean = rechecked.where(F.coalesce(F.col(name)["n_hit"], F.lit(0)) == 0)
+    return with_text(clean, F.coalesce(rewritten, "text")).drop(name, cut_name)
 
 
 class BenchmarkIndex:
@@ -108,6 +109,16 @@ class BenchmarkIndex:
             spans[row] = list(zip(*words.characters(row, first_words, end_words), first_words, end_words))
         return words.counts, n_hit, item_ids, spans
 
+    def cut(self, texts: pa.Array, earlier: pa.StructArray) -> tuple[list[str | None], np.ndarray]:
+        """What is left of each text that has findings, and whether that may stay."""
+        n_words, n_hit, _, spans = self.scan(texts, earlier)
+        remains = [None] * len(texts)
+        for row in np.flatnonzero(n_hit).tolist():
+            starts, ends, *_ = zip(*spans[row])
+            remains[row] = without_spans(texts[row].as_py(), starts, ends)
+        _, hit_again, *_ = self.scan(pa.array(remains, pa.string()), pa.nulls(len(texts), earlier.type))
+        return remains, (n_hit == 0) | (n_hit < n_words) & (hit_again == 0)
+
     def _key(self, states: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         return states * (self._longest + 1) + sizes
 
@@ -149,14 +160,16 @@ def _build_shards(benchmark: DataFrame, limits: OverlapLimits) -> list[Broadcast
     ]
 
 
-def _scan(docs: DataFrame, text: str, shards: Sequence[Broadcast], name: str) -> DataFrame:
-    """Add the findings in a column of text. Passes are written out, so that a task holds one automaton at a time."""
+def _scanner(shard: Broadcast) -> Callable[..., Column]:
+    return text_function(lambda texts, earlier: shard.value.scan(texts, earlier), _FINDINGS)
+
 
-    def passed_through(rows: DataFrame, shard: Broadcast) -> DataFrame:
-        scan = text_function(lambda texts, earlier: shard.value.scan(texts, earlier), _FINDINGS)
-        return rows.withColumn(name, scan(text, name))
+def _scan(docs: DataFrame, text: Column, shards: Sequence[Broadcast], name: str) -> DataFrame:
+    """Set the column ``name`` to the findings of some shards, or to null if there are none.
 
+    Passes are written out, so that a task holds one automaton at a time.
+    """
     docs = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for shard in shards[:-1]:
-        docs = materialize(passed_through(docs, shard))
-    return passed_through(docs, shards[-1])
+    for shard in shards:
+        docs = materialize(docs.withColumn(name, _scanner(shard)(text, name)))
+    return docs

@@ -23,7 +23,7 @@ from caseflow.llm.chaining import align, chain, exact_matches
 from caseflow.llm.corpus import fetch_texts, ids_and_texts, split_by_ids
 from caseflow.llm.kernels import text_function, text_slices
 from caseflow.llm.seeds import sliding, thin_repeats, winnow, with_first_occurrence
-from caseflow.llm.words import NON_BLANK, Words, ngrams, split_words
+from caseflow.llm.words import NON_BLANK, Words, ngrams, split_words, without_spans
 from caseflow.runtime import materialize
 
 #: Words travel as codes of this type.
@@ -207,8 +207,7 @@ def _cut(texts: pa.Array, found: pa.Array) -> tuple:
             passages = _join_windows([Passage(**passage) for passage in own])
             first_words, end_words = np.array([passage[:2] for passage in passages]).T
             removed = covered(words.counts[row], first_words, end_words)
-            text, (starts, ends) = texts[row].as_py(), words.characters(row, *runs(removed))
-            remains[row] = "".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
+            remains[row] = without_spans(texts[row].as_py(), *words.characters(row, *runs(removed)))
             spans = zip(*words.characters(row, first_words, end_words))
             n_removed[row], reports[row] = removed.sum(), [span + passage for span, passage in zip(spans, passages)]
     return remains, words.counts, n_removed, reports

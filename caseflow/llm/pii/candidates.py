@@ -112,7 +112,7 @@ def _matches(text: Column, generator: Generator) -> Column:
 
     def locate(values: Column, gaps: Column) -> Column:
         def span(value: Column, i: Column, ends: Column) -> Column:
-            context = F.substring(gaps[i], -_CONTEXT_BEFORE, _CONTEXT_BEFORE), F.left(gaps[i + 1], F.lit(_CONTEXT_AFTER))
+            context = gaps[i].substr(-_CONTEXT_BEFORE, _CONTEXT_BEFORE), gaps[i + 1].substr(1, _CONTEXT_AFTER)
             return F.struct(F.lit(generator.kind), ends[i + 1] - F.length(value), ends[i + 1], value, *context)
 
         ends = running(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)), _add)

@@ -63,6 +63,7 @@ _IBANS = ("DE00 <d4> <d4> <d4> <d4> <d2>", "GB00<u4><d14>", "FR00<d23>", "ES00 <
 _DATES = ("19<d2>-0<n1>-1<d1>", "1<d1>.0<n1>.19<d2>", "<n1>/2<d1>/20<d2>")
 _BARE_NUMBERS = ("<n1><d9>", "0<d9>", "0<d10>")
 _DIGESTS = ("<x32>", "<x40>", "<x64>", "<x18>")
+_PLAIN_VALUES = ("<l7>", "<u1><l9>", "<l4>_<l6>", "<d6>", "<l6><d2>", "<u6>", "//<l7>.org/<l5>")
 
 SLOTS = (
     Slot("spelled_email", ("<l6> [at] <l7> [dot] com", "<l4>.<l5>(at)<l6>.org", "<l7> AT <l5> DOT net"), ("",)),
@@ -89,7 +90,7 @@ SLOTS = (
     Slot("secret", (*_DIGESTS, "<p8>", "<p14>", "<l6><d2>", "<u1><l7><d4>", "<x12>"), (_CREDENTIAL,), _ASSIGNMENTS),
     Slot(None, (*_DIGESTS, "<x8>-<x4>-<x4>-<x4>-<x12>"), _OTHER),
     Slot(None, ("<l8>-<l7>-20<d2>", "<l4>/<l8>/<l5>_v<d1>", "<u3>_<l9>_<d4>", "<l14><d2>"), _OTHER),
-    Slot(None, ("<l7>", "<u1><l9>", "<l4>_<l6>", "<d6>", "<l6><d2>", "<u6>", "//<l7>.org/<l5>"), _OTHER[1:], _ASSIGNMENTS),
+    Slot(None, _PLAIN_VALUES, _OTHER[1:], _ASSIGNMENTS),
     Slot(None, ("<l8>", "<u1><l8>", "<l11>"), (_CREDENTIAL,), (": ",)),
 )
 

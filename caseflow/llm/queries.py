@@ -56,7 +56,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     scores = fit_toxicity(docs, TOXICITY.training_labels(spark, data_dir)).score(docs)
     nearest = F.get("evidence", 0)
-    return TOXICITY.report(scores, nearest["example_id"].alias("nearest_example"), nearest["similarity"].alias("cosine"))
+    evidence = nearest["example_id"].alias("nearest_example"), nearest["similarity"].alias("cosine")
+    return TOXICITY.report(scores, *evidence)
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def by_kind(spans: Column) -> Column:
-        ranked = F.transform(spans, lambda s: F.struct(F.array_position(F.lit(list(KINDS)), s["kind"]), s.alias("span")))
+        kinds = F.lit(list(KINDS))
+        ranked = F.transform(spans, lambda span: F.struct(F.array_position(kinds, span["kind"]), span.alias("span")))
         return _listed(F.sort_array(ranked)["span"], "kind")
 
     return find_personal_data(read_documents(spark, data_dir)).select(
@@ -129,7 +131,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens, with a checksum of its ids there."""
     sequences = pack(read_documents(spark, data_dir), tokenizer_path(TOKENIZER))
-    ids = F.substring("token_ids", (F.col("offset") * ID_BYTES + 1).cast("int"), (F.col("length") * ID_BYTES).cast("int"))
+    ids = F.substring("token_ids", F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES)
     pieces = sequences.select("sequence_id", "token_ids", F.inline("pieces"))
     checksum = F.crc32(ids).alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

@@ -1,6 +1,6 @@
 """Split a batch of texts into words and word n-grams, which are compared by 64-bit hashes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,6 +79,11 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     return Words(data, origins, starts, ends, _hash(data, starts, ends - starts), np.searchsorted(starts, origins))
 
 
+def without_spans(text: str, starts: Sequence[int], ends: Sequence[int]) -> str:
+    """Cut ordered, disjoint ranges of code points out of a text."""
+    return "".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
+
+
 def leading_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Read up to eight bytes from each start as one number; ``data`` must extend that far."""
     octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

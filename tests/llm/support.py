@@ -14,7 +14,7 @@ _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé ñá öl".split()
 
 #: Names that operators use for results or for working columns.
 CLASHING = (
-    "score findings findings_0 label spans n_words kept text_0 word_0 mask_0 leader seed position cut rewritten_0 "
+    "score findings findings_0 label spans n_words kept text_0 word_0 mask_0 leader seed position cut cut_0 "
     "component_id linked_id count weight pieces sequence_id text_hash passages"
 ).split()
 

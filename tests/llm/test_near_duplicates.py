@@ -69,7 +69,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [(3, base), (2, edited(base, [100])), (4, base), (5, prose(5, 200)), *ODD_ROWS])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [i for (i,) in tuples(kept.select("doc_id"))] == [None, None, 2, 5, 900, 901, 902, 903, 904, 904, 905, 906, 907]
+    ids = [doc_id for (doc_id,) in tuples(kept.select("doc_id"))]
+    assert ids == [None, None, 2, 5, 900, 901, 902, 903, 904, 904, 905, 906, 907]
 
 
 def test_an_empty_table(spark):

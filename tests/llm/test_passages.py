@@ -48,7 +48,8 @@ def test_an_alignment_spans_the_copy_at_its_edit_distance(seed):
     words = [*range(1000, 1030), *copy, *range(2000, 2030)]
     anchors = [(words.index(word), word) for word in (96, 156, 216)]
     (links,) = chain(exact_matches(words, source, [*anchors, (0, 0)], 8))
-    assert list(align(words, source, links, 0.8)) == [(30, 30 + len(copy), 50, 250, _edit_distance(copy, source[50:250]))]
+    (found,) = align(words, source, links, 0.8)
+    assert found == (30, 30 + len(copy), 50, 250, _edit_distance(copy, source[50:250]))
 
 
 def _kept_twice(texts: dict[int, str], spans: dict[int, list[tuple]]) -> list[tuple]:

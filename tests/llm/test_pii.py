@@ -6,6 +6,7 @@ All addresses, numbers and credentials here are made up for the test.
 import re
 from hashlib import sha256
 from random import Random
+from statistics import fmean
 
 from pyspark.sql import functions as F
 
@@ -41,7 +42,8 @@ def _certain(text: str) -> list[tuple]:
 
 
 def test_certain_spans_equal_plain_regular_expressions(spark):
-    parts = [*"@@..-+ (_😀\n", "a", "a@b.c", "1.2", "255", "256", "000000000000007", "4111 1111 1111 1111", "+1 555", "99"]
+    parts = [*"@@..-+ (_😀\n", "a", "a@b.c", "1.2", "255", "256", "000000000000007"]
+    parts += ["4111 1111 1111 1111", "+1 555", "99"]
     random = Random(0)
     texts = dict(enumerate("".join(random.choices(parts, k=random.randint(0, 40))) for _ in range(2500)))
     texts[-1] = "a@b.c_d@e.f 1.2.3.4.5.6.7.8 99999999999.1.1.1 0001.2.3.0255"
@@ -55,7 +57,7 @@ def test_redaction_by_format_and_context_on_odd_rows(spark):
     rewritten = {
         "😀 write to jo.doe@example.org or call +44 20 7946 0958.": "😀 write to <EMAIL> or call <PHONE>.",
         "reach me at jo [at] example [dot] org today": "reach me at <SPELLED_EMAIL> today",
-        "my phone is 2025550143, the office has (202) 555-0199": "my phone is <PHONE_NUMBER>, the office has <PHONE_NUMBER>",
+        "my phone is 2025550143, or (202) 555-0199": "my phone is <PHONE_NUMBER>, or <PHONE_NUMBER>",
         "SSN 219-09-9999, born 1984-02-11": "SSN <NATIONAL_ID>, born <BIRTH_DATE>",
         "pay to GB82WEST12345698765432 or with 3782 822463 10005": "pay to <IBAN> or with <CARD_NUMBER>",
         "+1 (202) 555-0143 4111111111111111": "<PHONE_NUMBER> <CARD_NUMBER>",
@@ -86,7 +88,7 @@ def test_empty_tables_and_texts_have_no_spans(spark):
 def _accuracy(spark, model: SpanModel) -> float:
     examples = annotated_examples(spark, 2000, seed=99)
     rows = examples.select("spans", personal_spans(F.col("text"), model).alias("found")).collect()
-    return sum({(s.start, s.end) for s in row.spans} == {(s.start, s.end) for s in row.found} for row in rows) / len(rows)
+    return fmean({(s.start, s.end) for s in row.spans} == {(s.start, s.end) for s in row.found} for row in rows)
 
 
 def test_the_default_model_on_held_out_sentences(spark):
