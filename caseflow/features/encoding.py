@@ -1,6 +1,6 @@
 """Design matrices: case attributes, or activity counts, as numeric features."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,17 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.features.kinds import NUMERIC, cast_label, cast_number
-from caseflow.features.matrix import MAX_FEATURES, FeatureMatrix, TooManyFeaturesError, entry, with_entries
+from caseflow.features.matrix import FeatureMatrix, entry, with_entries
 from caseflow.features.vocabulary import INDICATOR_INFIX, build_catalogue, count_labels, encode_cells
-from caseflow.functions.columns import column, columns, require_columns
+from caseflow.functions.columns import array_literal, column, columns, require_columns
 from caseflow.functions.numbers import finite_or_zero
 from caseflow.log import LogSpec
-from caseflow.operators.skew import lookup_join
-from caseflow.runtime import materialize
+from caseflow.operators.skew import MAX_SLICES, lookup_join
+from caseflow.runtime import local_table, materialize
 
 # The feature that counts an activity is named cnt_<label>.
 COUNT_PREFIX = "cnt_"
 
+# A label is compared with up to this many others. More are looked up by a hash join.
+_FEW_LABELS = 32
+
 
 @dataclass(frozen=True)
 class AttributeCode:
@@ -39,45 +42,42 @@ class AttributeCode:
         """The value of a numeric attribute, with 0 for anything unreadable."""
         return finite_or_zero(cast_number(df.schema[self.name]))
 
-    def label_no(self, df: DataFrame) -> Column:
-        """The number of the row's label, from 1; 0 for a label that the encoding has not seen."""
-        return F.array_position(_text_array(self.labels), cast_label(df.schema[self.name], self.kind))
-
-    def per_label(self, df: DataFrame, values: Iterable[float], otherwise: float) -> Column:
-        """Pick the one of ``values`` whose indicator is set; ``otherwise`` for the baseline or an unseen label."""
-        return F.get(F.lit([otherwise, *values, otherwise]), self.label_no(df).cast("int"))
-
 
 @dataclass(frozen=True)
 class Encoding:
-    """Kinds and labels, frozen when they were learned. Applying them is a projection, without a shuffle."""
+    """Kinds and labels, frozen when they were learned."""
 
     attributes: tuple[AttributeCode, ...]
 
     @classmethod
-    def learn(cls, df: DataFrame, key: str, kinds: Mapping[str, str], max_features: int = MAX_FEATURES) -> Self:
-        """Collect the labels of ``df``, after making sure that there are few enough."""
-        counted = count_labels(df, key, kinds).select("column_name", "label")
-        found = sorted(counted.take(max_features + len(kinds) + 1))
-        encoding = cls(
-            tuple(
-                AttributeCode(name, kind, tuple(label for owner, label in found if owner == name))
-                for name, kind in kinds.items()
-            )
-        )
-        if len(encoding.features) > max_features:
-            widest = max(encoding.attributes, key=lambda attribute: len(attribute.labels))
-            raise TooManyFeaturesError(f"over {max_features} features; exclude the column {widest.name!r}")
-        return encoding
+    def learn(cls, df: DataFrame, key: str, kinds: Mapping[str, str]) -> Self:
+        """Collect the labels of ``df``, which are to be the terms of a model."""
+        return cls.of_labels(kinds, count_labels(df, key, kinds).select("column_name", "label").collect())
+
+    @classmethod
+    def of_labels(cls, kinds: Mapping[str, str], labels: Sequence[tuple[str, str]]) -> Self:
+        """Freeze the kinds with their (column, label) pairs."""
+        own = {name: tuple(sorted(label for owner, label in labels if owner == name)) for name in kinds}
+        return cls(tuple(AttributeCode(name, kind, own[name]) for name, kind in kinds.items()))
 
     @property
     def features(self) -> tuple[str, ...]:
         """All feature names, by attribute and then by label."""
         return tuple(feature for attribute in self.attributes for feature in attribute.features)
 
+    def number_labels(self, df: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """Give the rows, for each attribute that isn't numeric, their label's number from 1; 0 if it is unseen."""
+        require_columns(df, [attribute.name for attribute in self.attributes], "case table")
+        numbers, schema = {}, df.schema
+        for attribute in self.attributes:
+            if attribute.kind != NUMERIC:
+                label = cast_label(schema[attribute.name], attribute.kind)
+                df, numbers[attribute.name] = _number(df, label, attribute.labels, f"_label_{len(numbers)}")
+        return df, numbers
+
     def encode(self, df: DataFrame, keep: Sequence[str]) -> FeatureMatrix:
         """Encode any table with these attributes. An unseen label sets none of its column's indicators."""
-        require_columns(df, [attribute.name for attribute in self.attributes], "case table")
+        df, numbers = self.number_labels(df)
         # Both arrays use each cast value. In one projection, Spark gives such shared expressions a method
         # each, which keeps the generated code small enough for the JVM to compile.
         indices, values, offset = [], [], 0
@@ -87,7 +87,7 @@ class Encoding:
                 value = attribute.number(df)
                 index = F.when(value != 0, offset).otherwise(-1)
             else:
-                index = attribute.per_label(df, range(offset, offset + width), otherwise=-1)
+                index = array_literal([-1, *range(offset, offset + width), -1], "int")[numbers[attribute.name]]
                 value = (index >= 0).cast("double")
             indices.append(index)
             values.append(value)
@@ -134,19 +134,17 @@ def build_design_matrix(
     key: str,
     kinds: Mapping[str, str],
     keep: Sequence[str] = (),
-    max_collected: int = MAX_FEATURES,
+    max_collected: int = MAX_SLICES,
 ) -> DesignMatrix:
-    """Encode stored cases: by a projection while the labels are few, else by a join with the vocabulary."""
-    try:
-        matrix = Encoding.learn(cases, key, kinds, max_collected).encode(cases, [key, *keep])
-    except TooManyFeaturesError:
-        catalogue = build_catalogue(cases, key, kinds)
-        entries = F.sort_array(F.collect_list(entry(F.col("position") - 1, F.col("value")))).alias("_cells")
-        per_case = encode_cells(cases, key, kinds, catalogue).groupBy(column(key)).agg(entries)
-        rows = with_entries(cases.select(columns([key, *keep])).join(per_case, key), F.col("_cells"))
-        features = catalogue.features.select("feature", "position")
-        return DesignMatrix(rows.drop("_cells"), features, catalogue.width)
-    return DesignMatrix.of(matrix)
+    """Encode stored cases: without a shuffle while the labels are few, else by a join with the vocabulary."""
+    labels = count_labels(cases, key, kinds).select("column_name", "label").take(max_collected + 1)
+    if len(labels) <= max_collected:
+        return DesignMatrix.of(Encoding.of_labels(kinds, labels).encode(cases, [key, *keep]))
+    catalogue = build_catalogue(cases, key, kinds)
+    entries = F.sort_array(F.collect_list(entry(F.col("position") - 1, F.col("value")))).alias("_cells")
+    per_case = encode_cells(cases, key, kinds, catalogue).groupBy(column(key)).agg(entries)
+    rows = with_entries(cases.select(columns([key, *keep])).join(per_case, key), F.col("_cells"))
+    return DesignMatrix(rows.drop("_cells"), catalogue.features.select("feature", "position"), catalogue.width)
 
 
 def activity_count_matrix(cases: DataFrame, events: DataFrame, spec: LogSpec) -> FeatureMatrix:
@@ -158,14 +156,18 @@ def activity_count_matrix(cases: DataFrame, events: DataFrame, spec: LogSpec) ->
         .count()
         .join(cases, spec.case, "left_semi")
     )
-    labels = sorted(row.label for row in counts.select("label").distinct().take(MAX_FEATURES + 1))
-    if len(labels) > MAX_FEATURES:
-        raise TooManyFeaturesError(f"over {MAX_FEATURES} activities; filter or merge the rare ones")
-    entries = F.collect_list(entry(F.array_position(_text_array(labels), F.col("label")) - 1, F.col("count")))
+    labels = sorted(row.label for row in counts.select("label").distinct().collect())
+    counts, number = _number(counts, F.col("label"), labels, "_number")
+    entries = F.collect_list(entry(number - 1, F.col("count")))
     per_case = counts.groupBy(column(spec.case)).agg(F.sort_array(entries).alias("_counts"))
     rows = with_entries(cases.join(per_case, spec.case, "left"), F.coalesce("_counts", F.array()))
-    return FeatureMatrix(rows.drop("_counts"), tuple(COUNT_PREFIX + label for label in labels))
+    return FeatureMatrix(materialize(rows.drop("_counts")), tuple(COUNT_PREFIX + label for label in labels))
 
 
-def _text_array(texts: Sequence[str]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")
+def _number(df: DataFrame, label: Column, labels: Sequence[str], name: str) -> tuple[DataFrame, Column]:
+    """The rows, with the column ``name`` if a join is needed, and their label's place among ``labels``, or 0."""
+    if len(labels) <= _FEW_LABELS:
+        return df, F.array_position(F.lit(list(labels)).cast("array<string>"), label).cast("int")
+    numbered = local_table(df.sparkSession, enumerate(labels, start=1), f"{name} int, _label string")
+    joined = lookup_join(df.withColumn("_label", label), numbered, ["_label"], "left", lookup_rows=len(labels))
+    return joined.drop("_label"), F.coalesce(name, F.lit(0))

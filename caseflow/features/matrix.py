@@ -4,7 +4,7 @@ Arrays keep plans small however many features there are, and they let feature na
 letter case or spacing, which column names can't.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,16 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import column, columns, require_columns
+from caseflow.functions.columns import array_literal, column, columns, distinct_names, require_columns
 from caseflow.functions.numbers import finite_or_zero
 from caseflow.runtime import local_table
 
-# A fit holds matrices of features × features in memory: 128 MB each at this width.
-MAX_FEATURES = 4096
-
-
-class TooManyFeaturesError(ValueError):
-    """A model would have more than ``MAX_FEATURES`` features."""
+# A task expands at most this many values at a time: 32 MB.
+_BLOCK_CELLS = 2**22
 
 
 @dataclass(frozen=True)
@@ -57,24 +53,22 @@ class FeatureMatrix:
     def restrict(self, names: Sequence[str]) -> Self:
         """Keep only these features, numbered anew, in sparse form."""
         renumbered = {name: index for index, name in enumerate(names)}
-        new_index = F.lit([renumbered.get(name, -1) for name in self.names]).cast("array<int>")
+        new_index = array_literal((renumbered.get(name, -1) for name in self.names), "int")
         entries = F.zip_with(self._indices(), "values", lambda index, value: entry(new_index[index], value))
         return type(self)(with_entries(self.rows, entries), tuple(names))
 
     def dot(self, weights: Mapping[str, float]) -> Column:
         """A row's weighted sum; features without a weight don't count."""
-        by_index = F.lit([weights.get(name, 0.0) for name in self.names]).cast("array<double>")
+        by_index = array_literal((weights.get(name, 0.0) for name in self.names), "double")
         products = F.zip_with(self._indices(), "values", lambda index, value: by_index[index] * value)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     def to_columns(self) -> DataFrame:
-        """Spread the features into columns of their own, for tools that expect a wide table."""
+        """Spread the features into columns of their own, whose names ``distinct_names`` keeps apart."""
+        kept = self.rows.drop("indices", "values").columns
         by_index = self.rows.withColumn("values", F.map_from_arrays(self._indices(), "values"))
-        features = (
-            F.coalesce(F.try_element_at("values", F.lit(index)), F.lit(0.0)).alias(name)
-            for index, name in enumerate(self.names)
-        )
-        return by_index.select(*columns(self.rows.drop("indices", "values").columns), *features)
+        features = (F.expr(f"coalesce(`values`[{index}], 0D)") for index in range(len(self.names)))
+        return by_index.select(*columns(kept), *features).toDF(*distinct_names([*kept, *self.names]))
 
     def name_table(self) -> DataFrame:
         """The features with their ``position``, which is their index plus 1."""
@@ -82,7 +76,7 @@ class FeatureMatrix:
         return local_table(self.rows.sparkSession, numbered, "feature string, position bigint")
 
     def numeric_columns(self, targets: Sequence[str]) -> list[Column]:
-        """The columns from which ``dense_block`` builds rows of features and targets."""
+        """The columns from which ``dense_blocks`` builds rows of features and targets."""
         outcomes = F.array(*columns(targets)).cast("array<double>").alias("targets")
         return [outcomes, F.col("values"), *([F.col("indices")] if self.is_sparse else [])]
 
@@ -102,8 +96,21 @@ def with_entries(df: DataFrame, entries: Column) -> DataFrame:
     return df.withColumn("_entries", kept).withColumns(sparse).drop("_entries")
 
 
-def dense_block(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    """Expand one Arrow batch of ``numeric_columns`` to the dense columns ``[1, features..., targets...]``."""
+def cell_pairs(rows: DataFrame) -> DataFrame:
+    """Every two non-zero cells of a sparse row, and each with itself: ``index_a`` ≤ ``index_b`` with their values."""
+    cells = rows.select(F.arrays_zip("indices", "values").alias("cells"))
+    firsts = cells.select("cells", F.inline("cells").alias("index_a", "value_a"))
+    pairs = firsts.select("index_a", "value_a", F.inline("cells").alias("index_b", "value_b"))
+    return pairs.where(F.col("index_a") <= F.col("index_b"))
+
+
+def dense_blocks(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    """Expand an Arrow batch of ``numeric_columns`` to the columns ``[1, features..., targets...]``, in parts."""
+    step = max(_BLOCK_CELLS // (width + 1), 1)
+    return (_dense_block(batch.slice(start, step), width) for start in range(0, batch.num_rows, step))
+
+
+def _dense_block(batch: pa.RecordBatch, width: int) -> np.ndarray:
     n_rows = batch.num_rows
     targets = batch["targets"].flatten().to_numpy().reshape(n_rows, -1)
     values = batch["values"].flatten().to_numpy()

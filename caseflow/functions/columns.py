@@ -1,6 +1,7 @@
 """Helpers for column names that come from users or from data."""
 
 from collections.abc import Iterable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,3 +35,19 @@ def reject_columns(df: DataFrame, names: Iterable[str], table: str) -> None:
 def order_columns(df: DataFrame, leading: Sequence[str]) -> DataFrame:
     """Put the leading columns first and all others after them, by name."""
     return df.select(columns([*leading, *sorted(set(df.columns) - set(leading))]))
+
+
+def array_literal(numbers: Iterable[float], element_type: str) -> Column:
+    """A constant array. It crosses to the JVM as one text, where ``lit`` would make a call for every element."""
+    text = ",".join(map(str, numbers))
+    return (F.split(F.lit(text), ",") if text else F.array()).cast(f"array<{element_type}>")
+
+
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Make names fit to be columns of one table: one that repeats in any letter case gets ``#2``, ``#3`` and so on."""
+    taken: dict[str, str] = {}
+    for name in names:
+        variants = chain([name], (f"{name}#{number}" for number in count(2)))
+        free = next(variant for variant in variants if variant.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())

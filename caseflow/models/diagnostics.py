@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.functions.columns import column
-from caseflow.models.distributions import SMALLEST_P_VALUE, f_tail, reported
+from caseflow.models.distributions import f_tail, reported
 from caseflow.models.fits import LOGIT, Fit, defined
 from caseflow.models.summary import Summary
 from caseflow.operators.ordering import OrderedGroups
-from caseflow.runtime import materialize
+from caseflow.runtime import local_table, materialize
 
 
 def residuals(matrix: FeatureMatrix, key: str, target: str, fit: Fit) -> DataFrame:
@@ -28,26 +28,52 @@ def diagnose(matrix: FeatureMatrix, summary: Summary, key: str, target: str, fit
     """Describe a fit of the summarised matrix in one row; undefined figures are null.
 
     The overall test compares the fit with the intercept alone: by F for least squares, else by the
-    likelihood ratio. Jarque-Bera tests the residuals for normality, and Durbin-Watson, which is near 2
-    for independent ones, takes them in order of their keys.
+    likelihood ratio. The omnibus and Jarque-Bera statistics test the residuals for normality, and
+    Durbin-Watson, which is near 2 for independent ones, takes them in order of their keys.
     """
     in_order = OrderedGroups(materialize(residuals(matrix, key, target, fit)), [], [key])
     residual = F.col("residual")
-    skewness, excess = F.skewness(residual), F.kurtosis(residual)
-    jarque_bera = fit.n_rows / 6 * (skewness**2 + excess**2 / 4)
-    normality = F.exp(-jarque_bera / 2)
-    return in_order.with_columns({"change": residual - in_order.previous("residual")}).agg(
-        F.lit(fit.model).alias("model"),
-        F.count("*").alias("n_cases"),
-        F.lit(len(fit.features)).alias("n_features"),
-        *(F.lit(defined(value)).cast("double").alias(name) for name, value in _fit_measures(fit).items()),
-        F.lit(defined(_condition_number(matrix, summary, fit))).cast("double").alias("condition_number"),
-        skewness.alias("skewness"),
-        (excess + 3).alias("kurtosis"),
-        jarque_bera.alias("jarque_bera"),
-        F.when(normality < SMALLEST_P_VALUE, SMALLEST_P_VALUE).otherwise(normality).alias("jarque_bera_p"),
-        F.try_divide(F.sum(F.col("change") ** 2), F.sum(residual**2)).alias("durbin_watson"),
+    shape = in_order.with_columns({"change": residual - in_order.previous("residual")}).agg(
+        F.skewness(residual), F.kurtosis(residual) + 3, F.try_divide(F.sum(F.col("change") ** 2), F.sum(residual**2))
     )
+    skewness, kurtosis, durbin_watson = np.array(shape.first(), dtype=float)
+    jarque_bera = fit.n_rows / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4)
+    omnibus = omnibus_statistic(fit.n_rows, skewness, kurtosis)
+    figures = _fit_measures(fit) | {
+        "condition_number": _condition_number(matrix, summary, fit),
+        "skewness": skewness,
+        "kurtosis": kurtosis,
+        "omnibus": omnibus,
+        "omnibus_p": reported(math.exp(-omnibus / 2)),
+        "jarque_bera": jarque_bera,
+        "jarque_bera_p": reported(math.exp(-jarque_bera / 2)),
+        "durbin_watson": durbin_watson,
+    }
+    row = (fit.model, fit.n_rows, len(fit.features), *map(defined, figures.values()))
+    schema = ", ".join(["model string, n_cases bigint, n_features int", *(f"{name} double" for name in figures)])
+    return local_table(matrix.rows.sparkSession, [row], schema)
+
+
+def omnibus_statistic(n: int, skewness: float, kurtosis: float) -> float:
+    """K², the sum of the squared normal scores of both moments (D'Agostino, Belanger and D'Agostino, 1990).
+
+    It is undefined for fewer than eight values.
+    """
+    if n < 8:
+        return math.nan
+    # The kurtosis of the skewness is a ratio of whole numbers. Its excess over 3 is taken exactly, for huge n.
+    divisor = (n - 2) * (n + 5) * (n + 7) * (n + 9)
+    excess = 3 * ((n**2 + 27 * n - 70) * (n + 1) * (n + 3) - divisor) / divisor
+    stretch = 2 * math.expm1(math.log1p(excess / 2) / 2)
+    standard_skewness = skewness * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    skew_score = math.asinh(standard_skewness * math.sqrt(stretch / 2)) / math.sqrt(math.log1p(stretch) / 2)
+
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    standard_kurtosis = (kurtosis - 3 * (n - 1) / (n + 1)) / math.sqrt(variance)
+    lean = 6 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    degrees = 6 + 8 / lean * (2 / lean + math.hypot(1, 2 / lean))
+    root = np.cbrt((1 - 2 / degrees) / (1 + standard_kurtosis * math.sqrt(2 / (degrees - 4))))
+    return skew_score**2 + (1 - 2 / (9 * degrees) - root) ** 2 * 9 * degrees / 2
 
 
 def _fit_measures(fit: Fit) -> dict[str, float]:

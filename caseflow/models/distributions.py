@@ -3,40 +3,58 @@
 import math
 from itertools import count
 
+import numpy as np
+
 # Smaller p-values are reported as this one; their digits would mean nothing.
 SMALLEST_P_VALUE = 1e-9
 
-# From here on, a corrected normal approximation (Abramowitz and Stegun 26.7.8) is the more precise.
+# From here on, a corrected normal approximation (Abramowitz and Stegun 26.7.8) agrees with t to the last digits.
 _NEARLY_NORMAL = 1_000_000
 
 
-def two_sided_tail(statistic: float, degrees: float) -> float:
-    """The probability of a value at least as far from 0 as ``statistic``; NaN if that is undefined."""
-    if math.isnan(statistic) or degrees <= 0:
-        return math.nan
-    square = statistic * statistic
-    if math.isinf(square):
-        return 0.0
+def two_sided_tails(statistics: np.ndarray, degrees: float) -> np.ndarray:
+    """The probabilities of values at least as far from 0 as the statistics; NaN where that is undefined."""
+    with np.errstate(over="ignore"):
+        squares = np.square(statistics, dtype=float)
+    tails = np.where(np.isnan(squares) | (degrees <= 0), np.nan, 0.0)
+    if degrees <= 0:
+        return tails
+    finite = np.isfinite(squares)
+    squares = squares[finite]
     if degrees >= _NEARLY_NORMAL:
-        deviate = abs(statistic) * (1 - 1 / (4 * degrees)) / math.sqrt(1 + square / (2 * degrees))
-        return math.erfc(deviate / math.sqrt(2))
-    return _incomplete_beta(degrees / 2, 0.5, degrees / (degrees + square), square / (degrees + square))
+        deviates = np.sqrt(squares / (1 + squares / (2 * degrees))) * (1 - 1 / (4 * degrees))
+        tails[finite] = np.frompyfunc(math.erfc, 1, 1)(deviates / math.sqrt(2))
+    else:
+        tails[finite] = _incomplete_beta(degrees / 2, 0.5, degrees / (degrees + squares), squares / (degrees + squares))
+    return tails
+
+
+def two_sided_tail(statistic: float, degrees: float) -> float:
+    """``two_sided_tails`` of one statistic."""
+    return float(two_sided_tails(np.array([statistic]), degrees)[0])
 
 
 def f_tail(statistic: float, numerator_degrees: int, degrees: float) -> float:
-    """The upper tail of F. At infinite ``degrees``, that is chi-squared divided by its own degrees."""
+    """The upper tail of F. At infinite ``degrees``, that is chi-squared divided by its own degrees.
+
+    It is one finite sum of positive terms for all ``degrees`` (Abramowitz and Stegun 26.5.16), which starts from
+    the tail of t if the numerator's degrees are odd.
+    """
     if not math.isfinite(statistic) or min(numerator_degrees, degrees) <= 0:
         return math.nan
     if statistic <= 0:
         return 1.0
-    total = numerator_degrees * statistic
-    if degrees < _NEARLY_NORMAL:
-        shares = degrees / (degrees + total), total / (degrees + total)
-        return _incomplete_beta(degrees / 2, numerator_degrees / 2, *shares)
-    half = total / 2
-    powers = (twice / 2 for twice in range(numerator_degrees - 2, -1, -2))
-    series = sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
-    return series + numerator_degrees % 2 * math.erfc(math.sqrt(half))
+    half, is_odd = numerator_degrees * statistic / 2, numerator_degrees % 2
+    excess = 2 * half / degrees
+    log_growth = math.log(half) - math.log1p(excess)
+    tail, log_term = 0.0, -half * (math.log1p(excess) / excess if excess else 1)
+    if is_odd:
+        tail = two_sided_tail(math.sqrt(2 * half), degrees)
+        log_term += log_growth / 2 + _log_half_step(degrees / 2) - math.lgamma(1.5)
+    for twice in range(is_odd, numerator_degrees, 2):
+        tail += math.exp(log_term)
+        log_term += log_growth + math.log1p(twice / degrees) - math.log1p(twice / 2)
+    return min(tail, 1.0)
 
 
 def reported(tail: float) -> float:
@@ -44,9 +62,9 @@ def reported(tail: float) -> float:
     return SMALLEST_P_VALUE if tail < SMALLEST_P_VALUE else tail
 
 
-def p_value(statistic: float, degrees: float) -> float:
-    """The reported two-sided p-value of a t statistic."""
-    return reported(two_sided_tail(statistic, degrees))
+def p_values(statistics: np.ndarray, degrees: float) -> np.ndarray:
+    """The reported two-sided p-values of t statistics."""
+    return np.maximum(two_sided_tails(statistics, degrees), SMALLEST_P_VALUE)
 
 
 def critical_value(tail: float, degrees: float) -> float:
@@ -55,29 +73,41 @@ def critical_value(tail: float, degrees: float) -> float:
         return math.nan
     low, high = 0.0, 1 / tail
     while high - low > 1e-13 * high:
-        middle = (low + high) / 2
-        low, high = (middle, high) if two_sided_tail(middle, degrees) > tail else (low, middle)
+        grid = np.linspace(low, high, 129)
+        below = np.count_nonzero(two_sided_tails(grid[1:-1], degrees) > tail)
+        low, high = grid[below : below + 2].tolist()
     return high
 
 
-def _incomplete_beta(a: float, b: float, x: float, complement: float) -> float:
-    """The regularised incomplete beta function, by its continued fraction (Abramowitz and Stegun 26.5.8).
+def _log_half_step(a: float) -> float:
+    """The logarithm of Γ(a + ½) / (Γ(a) √a), by Stirling's series after stepping up to where that is exact."""
+    correction = 0.0
+    while a < 200:
+        correction += math.log1p(1 / a) / 2 - math.log1p(0.5 / a)
+        a += 1
+    return correction - 1 / (8 * a) + 1 / (192 * a**3)
 
-    ``complement`` is 1 - x, which the caller can give without cancellation.
-    """
-    if x == 0:
-        return 0.0
-    if x * (b + 1) > complement * (a + 1):
-        return 1 - _incomplete_beta(b, a, complement, x)
+
+def _incomplete_beta(a: float, b: float, x: np.ndarray, complement: np.ndarray) -> np.ndarray:
+    """The regularised incomplete beta function. ``complement`` is 1 - x, given without cancellation."""
+    values, mirrored = np.empty(len(x)), x * (b + 1) > complement * (a + 1)
+    values[~mirrored] = _continued_fraction(a, b, x[~mirrored], complement[~mirrored])
+    values[mirrored] = 1 - _continued_fraction(b, a, complement[mirrored], x[mirrored])
+    return values
+
+
+def _continued_fraction(a: float, b: float, x: np.ndarray, complement: np.ndarray) -> np.ndarray:
+    """Abramowitz and Stegun 26.5.8, which converges quickly below the distribution's mean."""
     log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    value = math.exp(a * math.log(x) + b * math.log(complement) - log_beta) / a
-    upper, lower = 1.0, math.inf
+    with np.errstate(divide="ignore"):
+        values = np.exp(a * np.log(x) + b * np.log(complement) - log_beta) / a
+    upper, lower, settled = 1.0, math.inf, np.zeros(len(x), bool)
     for depth in count(1):
         m = depth // 2
         numerator = -(a + m) * (a + b + m) if depth % 2 else m * (b - m)
-        term = numerator * x / ((a + depth - 1) * (a + depth))
+        term = numerator / ((a + depth - 1) * (a + depth)) * x
         upper, lower = 1 + term / upper, 1 + term / lower
-        value *= lower / upper
-        if abs(lower / upper - 1) < 1e-15:
-            break
-    return value
+        values *= lower / upper
+        settled |= np.abs(lower / upper - 1) < 1e-15
+        if settled.all():
+            return values

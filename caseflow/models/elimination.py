@@ -7,12 +7,14 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.models.fits import Fit, coefficient_table, defined
+from caseflow.models.passes import Search, complete
 from caseflow.models.pruning import CORRELATION_CUTOFF, RANK_TOLERANCE, prune_design
 from caseflow.models.regression import Regression, model_table
 from caseflow.runtime import local_table
 
-# How many foreseen logistic refits share their passes over the rows.
+# How many foreseen logistic refits share their passes over the rows, and how many sums they may take between them.
 _LOOKAHEAD = 24
+_LOOKAHEAD_CELLS = 2**20
 
 # Solving a least-squares fit afresh takes cubic time, so wider ones are derived from the fit before.
 _REFIT_WIDTH = 128
@@ -79,8 +81,13 @@ def eliminate(regression: Regression, thresholds: Thresholds = DEFAULT_THRESHOLD
 
     Pruning happens once: dropping features changes no correlation and can't break full rank.
     """
+    return complete(seek_elimination(regression, thresholds), regression.measure_rows)
+
+
+def seek_elimination(regression: Regression, thresholds: Thresholds) -> Search[Elimination]:
+    """The search behind ``eliminate``, which can share its passes with those of other regressions."""
     pruned = prune_design(regression.names, regression.summary, thresholds.correlation, thresholds.rank_tolerance)
-    fit = regression.auto([name for name in regression.names if name not in pruned])
+    fit = yield from regression.seek_auto([name for name in regression.names if name not in pruned])
     candidates = []
     while fit.features:
         term, p_value = fit.weakest()
@@ -88,11 +95,13 @@ def eliminate(regression: Regression, thresholds: Thresholds = DEFAULT_THRESHOLD
         candidates.append(Candidate(fit.model, len(fit.features), term, defined(p_value), not significant))
         if significant:
             break
+        lookahead = min(_LOOKAHEAD, 1 + _LOOKAHEAD_CELLS // len(fit.features) ** 2)
         fit = fit.without(term)
-        if regression.is_binary or not fit.converged or len(fit.features) <= _REFIT_WIDTH:
-            foreseen = islice(_foreseen_refits(fit, thresholds.significance), _LOOKAHEAD)
-            fit = regression.auto(fit.features, foreseen)
-    return Elimination(pruned, candidates, regression.auto(fit.features), regression.reason(fit.features))
+        if regression.may_be_logistic(fit.features) or not fit.converged or len(fit.features) <= _REFIT_WIDTH:
+            foreseen = islice(_foreseen_refits(fit, thresholds.significance), lookahead)
+            fit = yield from regression.seek_auto(fit.features, foreseen)
+    final = yield from regression.seek_auto(fit.features)
+    return Elimination(pruned, candidates, final, regression.reason(fit.features))
 
 
 def report_eliminations(spark: SparkSession, results: Mapping[str, Elimination]) -> EliminationReport:

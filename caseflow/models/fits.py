@@ -8,8 +8,9 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.models.distributions import critical_value, p_value
-from caseflow.models.summary import Summary, unit_columns
+from caseflow.models.distributions import critical_value, p_values
+from caseflow.models.summary import Summary
+from caseflow.models.triangles import column_lengths, invert, stays_above, unit_columns
 from caseflow.runtime import local_table
 
 INTERCEPT = "const"
@@ -24,8 +25,43 @@ COEFFICIENT_SCHEMA = (
 
 # Relative sizes below which a difference is taken for rounding.
 _TIED_STATISTICS = 1e-9
-_SINGULAR = 1e-11
-_EXACT_FIT = 1e-13
+SINGULAR = 1e-11
+EXACT_FIT = 1e-13
+
+_PULLS_AT_ONCE = 128
+
+
+@dataclass(frozen=True)
+class Covariance:
+    """The matrix ``scale * (base - pullsᵀ pulls)`` over the ``kept`` terms.
+
+    Dropping a term only adds a pull. A batch of those is worked into the base by one matrix product.
+    """
+
+    base: np.ndarray
+    kept: np.ndarray
+    pulls: np.ndarray
+    diagonal: np.ndarray
+    scale: float = 1.0
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> Self:
+        return cls(matrix, np.arange(len(matrix)), np.empty((0, len(matrix))), np.diag(matrix))
+
+    def row(self, term: int) -> np.ndarray:
+        """A term's covariances with all terms."""
+        place = self.kept[term]
+        return self.scale * (self.base[place] - self.pulls[:, place] @ self.pulls)[self.kept]
+
+    def given(self, term: int, inflation: float) -> Self:
+        """The covariance of the other terms once this one is known, times ``inflation``."""
+        shared, pull = self.row(term), np.zeros(len(self.base))
+        pull[self.kept] = shared / math.sqrt(self.scale * shared[term]) if shared[term] > 0 else np.nan
+        kept, pulls, scale = np.delete(self.kept, term), np.vstack([self.pulls, pull]), self.scale * inflation
+        if len(pulls) == _PULLS_AT_ONCE:
+            return self.of(scale * (self.base[np.ix_(kept, kept)] - pulls[:, kept].T @ pulls[:, kept]))
+        diagonal = inflation * np.delete(self.diagonal, term) - scale * pull[kept] ** 2
+        return type(self)(self.base, kept, pulls, diagonal, scale)
 
 
 @dataclass(frozen=True)
@@ -46,7 +82,7 @@ class Fit:
     features: tuple[str, ...]
     n_rows: int
     coefficients: np.ndarray
-    covariance: np.ndarray
+    covariance: Covariance
     log_likelihood: float = math.nan
     r_squared: float = math.nan
 
@@ -54,7 +90,8 @@ class Fit:
     def unsolved(cls, model: str, features: Sequence[str], n_rows: int) -> Self:
         """The result when no unique finite estimate exists."""
         size = len(features) + 1
-        return cls(model, tuple(features), n_rows, np.full(size, np.nan), np.full((size, size), np.nan))
+        undefined = Covariance.of(np.broadcast_to(np.nan, (size, size)))
+        return cls(model, tuple(features), n_rows, np.full(size, np.nan), undefined)
 
     @property
     def converged(self) -> bool:
@@ -74,7 +111,7 @@ class Fit:
     @property
     def std_errors(self) -> np.ndarray:
         """The classical standard error of each term."""
-        return np.sqrt(np.diag(self.covariance).clip(min=0))
+        return np.sqrt(self.covariance.diagonal.clip(min=0))
 
     @property
     def statistics(self) -> np.ndarray:
@@ -86,7 +123,7 @@ class Fit:
         strength = np.nan_to_num(np.abs(self.statistics[1:]), nan=-1.0)
         tied = np.flatnonzero(strength <= strength.min() + _TIED_STATISTICS)
         index = min(tied, key=self.features.__getitem__)
-        return self.features[index], p_value(self.statistics[index + 1], self.degrees)
+        return self.features[index], p_values(self.statistics[[index + 1]], self.degrees).item()
 
     def without(self, feature: str) -> Self:
         """Derive the refit without a feature, by conditioning the estimates on its coefficient being 0.
@@ -94,21 +131,21 @@ class Fit:
         This is exact for least squares and close for a logistic fit. The fit measures are left undefined.
         """
         index = self.features.index(feature) + 1
-        variance, shared = self.covariance[index, index], np.delete(self.covariance[index], index)
-        pull = shared / (variance if variance > 0 else np.nan)
-        covariance = np.delete(np.delete(self.covariance, index, 0), index, 1) - np.outer(pull, shared)
+        shared, inflation = self.covariance.row(index), 1.0
         if self.model == OLS and self.degrees > 0:
-            covariance *= (self.degrees + self.statistics[index] ** 2) / (self.degrees + 1)
-        coefficients = np.delete(self.coefficients, index) - pull * self.coefficients[index]
+            inflation = (self.degrees + self.statistics[index] ** 2) / (self.degrees + 1)
+        pull = shared / (shared[index] if 0 < shared[index] < math.inf else np.nan)
+        coefficients = np.delete(self.coefficients - pull * self.coefficients[index], index)
+        covariance = self.covariance.given(index, inflation)
         features = self.features[: index - 1] + self.features[index:]
         return type(self)(self.model, features, self.n_rows, coefficients, covariance)
 
     def coefficient_rows(self) -> list[tuple]:
         """One row of ``COEFFICIENT_SCHEMA`` per term."""
         margins = critical_value(1 - CONFIDENCE, self.degrees) * self.std_errors
-        p_values = [p_value(statistic, self.degrees) for statistic in self.statistics]
+        tails = p_values(self.statistics, self.degrees)
         bounds = [self.coefficients - margins, self.coefficients + margins]
-        numbers = np.column_stack([self.coefficients, self.std_errors, self.statistics, p_values, *bounds])
+        numbers = np.column_stack([self.coefficients, self.std_errors, self.statistics, tails, *bounds])
         return [
             (term, self.model, self.n_rows, *map(defined, row))
             for term, row in zip((INTERCEPT, *self.features), numbers, strict=True)
@@ -134,7 +171,7 @@ def coefficient_table(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame
 
 def has_full_rank(triangle: np.ndarray) -> bool:
     """Tell whether columns are independent beyond rounding, whatever their units."""
-    return bool(np.linalg.svdvals(unit_columns(triangle)).min() > _SINGULAR)
+    return stays_above(unit_columns(triangle), SINGULAR)
 
 
 def least_squares(summary: Summary, features: Mapping[str, int], target: int) -> Fit:
@@ -143,18 +180,21 @@ def least_squares(summary: Summary, features: Mapping[str, int], target: int) ->
     design, outcome = triangle[:-1, :-1], triangle[:, -1]
     fit = Fit.unsolved(OLS, tuple(features), summary.n_rows)
 
-    scaled = unit_columns(triangle[:, :-1])
-    weights = np.linalg.lstsq(scaled, outcome, rcond=_SINGULAR)[0]
-    residual = np.linalg.norm(outcome - scaled @ weights)
-    unexplained = residual**2 if residual > _EXACT_FIT * np.abs(weights).sum() else 0.0
+    inverse = invert(design) if has_full_rank(design) else None
+    if inverse is None:
+        scaled = unit_columns(triangle[:, :-1])
+        weights = np.linalg.lstsq(scaled, outcome, rcond=SINGULAR)[0]
+        residual = np.linalg.norm(outcome - scaled @ weights)
+    else:
+        weights, residual = inverse @ outcome[:-1] * column_lengths(design), abs(outcome[-1])
+    unexplained = residual**2 if residual > EXACT_FIT * np.abs(weights).sum() else 0.0
     if unexplained > 0:
         variance = unexplained / summary.n_rows
         fit = replace(fit, log_likelihood=-summary.n_rows / 2 * (math.log(2 * math.pi * variance) + 1))
     if summary.low[target] < summary.high[target]:
         fit = replace(fit, r_squared=1 - unexplained / np.sum(outcome[1:] ** 2))
-    if not has_full_rank(design):
+    if inverse is None:
         return fit
 
-    inverse = np.linalg.inv(design)
     noise = unexplained / fit.degrees if fit.degrees > 0 else math.nan
-    return replace(fit, coefficients=inverse @ outcome[:-1], covariance=inverse @ inverse.T * noise)
+    return replace(fit, coefficients=inverse @ outcome[:-1], covariance=Covariance.of(inverse @ inverse.T * noise))

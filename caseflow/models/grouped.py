@@ -1,7 +1,7 @@
 """Many separate regressions at once: one per group, or one per moving window of months."""
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caseflow.features.matrix import FeatureMatrix, dense_block
+from caseflow.features.matrix import FeatureMatrix, dense_blocks
 from caseflow.functions.columns import column
 from caseflow.functions.times import month_of
-from caseflow.models.elimination import DEFAULT_THRESHOLDS, Thresholds, eliminate
+from caseflow.models.elimination import DEFAULT_THRESHOLDS, Elimination, Thresholds, eliminate, seek_elimination
 from caseflow.models.fits import COEFFICIENT_SCHEMA, Fit
-from caseflow.models.regression import Regression, regress
+from caseflow.models.logistic import measure_on_spark
+from caseflow.models.passes import Search, complete, together
+from caseflow.models.regression import Regression
 from caseflow.models.summary import Summary, merge_summaries, summarize_groups
 from caseflow.operators.skew import lookup_join
-from caseflow.runtime import local_table, materialize
+from caseflow.runtime import materialize
 
 # The most values, rows times columns, that a task holds in order to fit one group: 256 MB.
 MAX_TASK_CELLS = 2**25
@@ -35,7 +37,8 @@ def eliminate_per_group(
     """Run a backward elimination in each group of at least ``min_rows``, and list the final coefficients.
 
     Executors eliminate from each group's summary, so rows are normally not shuffled. Only a group whose
-    target is binary needs its rows again: a small one is fitted inside a task, a large one by the cluster.
+    target is binary needs its rows again: a small one is fitted inside a task, and all large ones advance
+    together, in passes of the whole cluster over their stored rows.
     """
     names = matrix.names
     rows = matrix.rows.where(column(target).isNotNull()).withColumnRenamed(group, "group")
@@ -49,13 +52,9 @@ def eliminate_per_group(
 
     parts = [_fit_summaries(summaries.where(~is_binary), from_summary)]
     binary = summaries.where(is_binary)
-    if not binary.isEmpty():
-        parts.append(_eliminate_in_tasks(matrix, target, binary.where(fits_in_task), thresholds))
-        for (value,) in binary.where(~fits_in_task).select("group").toLocalIterator():
-            own_rows = matrix.with_rows(rows.where(F.col("group").eqNullSafe(value)))
-            fit = eliminate(regress(own_rows, [target])[target], thresholds).fit
-            table = local_table(rows.sparkSession, fit.coefficient_rows(), COEFFICIENT_SCHEMA)
-            parts.append(table.select(F.lit(value).cast(rows.schema["group"].dataType), "*"))
+    for groups, fit_rows in ((fits_in_task, _eliminate_in_tasks), (~fits_in_task, _eliminate_in_step)):
+        if not binary.where(groups).isEmpty():
+            parts.append(fit_rows(matrix, target, binary.where(groups), thresholds))
     return reduce(DataFrame.union, parts).withColumnRenamed("group", group)
 
 
@@ -98,7 +97,7 @@ def _eliminate_in_tasks(matrix: FeatureMatrix, target: str, groups: DataFrame, t
     schema = _result_schema(groups)
 
     def fit_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = np.vstack([dense_block(batch, len(names)) for batch in batches])
+        block = np.vstack([part for batch in batches for part in dense_blocks(batch, len(names))])
         regression = Regression(
             names, Summary.of_block(block), len(names) + 1, lambda trials: [t.measure(block) for t in trials]
         )
@@ -109,6 +108,25 @@ def _eliminate_in_tasks(matrix: FeatureMatrix, target: str, groups: DataFrame, t
     return chosen.groupBy("group").applyInArrow(fit_group, schema)
 
 
+def _eliminate_in_step(matrix: FeatureMatrix, target: str, groups: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Each of these groups has more rows than a task can hold, so there are few enough to collect their summaries."""
+    spark, names, found = groups.sparkSession, matrix.names, groups.toArrow()
+    numbers = spark.createDataFrame(found.select(["group"]).append_column("number", [range(len(found))]))
+    rows = matrix.rows.select("group", column(target), "values", *(["indices"] if matrix.is_sparse else []))
+    numbered = lookup_join(rows, numbers, ["group"], match_nulls=True, lookup_rows=len(found))
+    stored = matrix.with_rows(materialize(numbered.drop("group").sortWithinPartitions("number")))
+
+    def search(number: int, record: pa.StructScalar) -> Search[Elimination]:
+        regression = Regression(names, Summary.from_record(record), len(names) + 1, group=number)
+        return seek_elimination(regression, thresholds)
+
+    searches = together(search(number, record) for number, record in enumerate(found["summary"]))
+    results = complete(searches, partial(measure_on_spark, stored, [target], group="number"))
+    schema = _result_schema(groups)
+    batches = (_result_batch(group, result.fit, schema) for group, result in zip(found["group"], results, strict=True))
+    return spark.createDataFrame(pa.Table.from_batches(batches), schema)
+
+
 def _result_schema(grouped: DataFrame) -> StructType:
     return StructType([grouped.schema["group"], *StructType.fromDDL(COEFFICIENT_SCHEMA)]).toNullable()
 

@@ -1,157 +1,266 @@
-"""Unpenalised logistic regression by Newton's method, for several sets of features at once.
+"""Unpenalised logistic regression by Newton's method, which tells a finite estimate from separated classes.
 
-Each step is one Spark pass that adds up likelihood, gradient and information for all unfinished fits.
-Unlike MLlib's solvers, this tells a finite estimate from classes that the features separate.
+Each step is one Spark pass that adds up likelihood, gradient and information. They are measured in a basis that is
+made orthonormal under the rows' current weights again after every step, so outliers and rows without weight cost no
+precision. No limit decides the verdict. Classes are separated if a direction is found that harms no row. They
+overlap if the ascent ends at a well-curved maximum, or else if a second ascent proves it.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from caseflow.features.matrix import FeatureMatrix, dense_block
-from caseflow.models.fits import LOGIT, Fit, has_full_rank
-from caseflow.models.summary import Summary
+from caseflow.features.matrix import FeatureMatrix, dense_blocks
+from caseflow.models.fits import LOGIT, Covariance, Fit, has_full_rank
+from caseflow.models.passes import Search
+from caseflow.models.summary import Summary, group_runs
+from caseflow.models.triangles import column_lengths, invert
 
-_MAX_PASSES = 100
 _PRECISION = 1e-9
+_ROUNDING = 4 * np.finfo(float).eps
 
 # A step may be this many times as long as the estimate, and is then halved until it gains this share of
 # what its slope promises (Armijo's rule).
 _MAX_STRIDE = 8
 _SUFFICIENT_GAIN = 0.4
 
-# A likelihood with next to no curvature in some direction means an overshoot or, time after time, separation.
-_FLAT = 1e-13
-_MAX_FLAT_POINTS = 8
+# After this many steps, or at a maximum with less curvature than this, overlap is checked before going on.
+_PATIENCE = 12
+_FLAT = 1e-8
+
+# Far more passes than it takes to cross the whole range of doubles.
+_MAX_PASSES = 5000
+
+
+class SolverError(ArithmeticError):
+    """A logistic fit reached neither its estimate nor a proof that there is none."""
+
+
+# Maps the margins by which rows are classed right to their value, its slope, and the fall of that slope.
+Link = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _logistic(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    log_right, log_wrong = -np.logaddexp(0, -margins), -np.logaddexp(0, margins)
+    return log_right, np.exp(log_wrong), np.exp(log_right + log_wrong)
+
+
+def _heavy_tailed(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Grows like a logarithm, so no row ever loses its weight, and separated margins double with each step."""
+    angles = np.arcsinh(margins)
+    slopes = np.exp(-angles)
+    return (margins * slopes + angles) / 2, slopes, slopes / np.hypot(1, margins)
 
 
 @dataclass(frozen=True)
 class Trial:
-    """A step to try, in coordinates that make the design's columns orthonormal.
+    """A point to measure.
 
     Attributes:
         columns: The design's columns in a dense block.
         target: The outcome's column there.
-        basis: Maps the coordinates to coefficients.
-        start: The best point so far.
-        step: The move from there.
+        link: What is maximised.
+        point: The coefficients.
+        basis: Its columns are the directions along which gradient and information are taken.
+        escapes: Its columns are directions that might separate the classes; each moves the margins by length 1.
+        group: The number of the group whose rows count.
     """
 
     columns: list[int]
     target: int
+    link: Link
+    point: np.ndarray
     basis: np.ndarray
-    start: np.ndarray
-    step: np.ndarray
+    escapes: np.ndarray
+    group: int
 
     def measure(self, block: np.ndarray) -> np.ndarray:
-        """Sums over some rows: log-likelihood, rows that the step harms, gradient and information."""
-        signed = block[:, self.columns] @ self.basis * (2 * block[:, [self.target]] - 1)
-        margin, gain = signed @ (self.start + self.step), signed @ self.step
-        log_right = -np.logaddexp(0, -margin)
-        wrong = np.exp(log_right - margin)
-        weighted = signed * np.sqrt(wrong * np.exp(log_right))[:, None]
-        n_harmed = np.sum(gain < -_PRECISION * (np.abs(signed) @ np.abs(self.step)))
-        return np.concatenate([[log_right.sum(), n_harmed], wrong @ signed, (weighted.T @ weighted).ravel()])
+        """Sums over some rows: value and gradient with bounds on their rounding, harmed rows, and information."""
+        rows = block[:, self.columns] * (2 * block[:, [self.target]] - 1)
+        sizes, turned = np.abs(rows), rows @ self.basis
+        values, slopes, curvatures = self.link(rows @ self.point)
+        blur, moves = sizes @ np.abs(self.point), sizes @ np.abs(self.escapes)
+        noise = slopes @ sizes @ np.abs(self.basis) + (curvatures * blur) @ np.abs(turned)
+        harmless = np.maximum(16 * _ROUNDING * moves, _PRECISION * np.minimum(moves, 1))
+        weighted = turned * np.sqrt(curvatures)[:, None]
+        value, n_harmed = [values.sum(), slopes @ blur], np.sum(rows @ self.escapes < -harmless, axis=0)
+        return np.concatenate([value, slopes @ turned, noise, (weighted.T @ weighted).ravel(), n_harmed])
 
 
 # Gives each trial's ``measure`` over all rows.
 MeasureRows = Callable[[Sequence[Trial]], list[np.ndarray]]
 
 
-def measure_on_spark(matrix: FeatureMatrix, targets: Sequence[str], trials: Sequence[Trial]) -> list[np.ndarray]:
-    """Measure the trials in one pass over the matrix. Only their totals leave the cluster."""
-    width = len(matrix.names)
+def measure_on_spark(
+    matrix: FeatureMatrix, targets: Sequence[str], trials: Sequence[Trial], group: str | None = None
+) -> list[np.ndarray]:
+    """Measure the trials in one pass, each on the rows that the column ``group`` numbers as its own, or on all."""
+    width, numbers = len(matrix.names), defaultdict(list)
+    for number, trial in enumerate(trials):
+        numbers[trial.group].append(number)
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [0.0] * len(trials)
-        for batch in batches:
-            block = dense_block(batch, width)
-            totals = [total + trial.measure(block) for total, trial in zip(totals, trials, strict=True)]
-        yield pa.record_batch({"trial": range(len(trials)), "sums": [np.atleast_1d(total) for total in totals]})
+        totals = defaultdict(float)
+        for value, run in group_runs(batches):
+            for block in dense_blocks(run, width):
+                for number in numbers[value]:
+                    totals[number] += trials[number].measure(block)
+        for number, total in totals.items():
+            yield pa.record_batch({"trial": [number], "sums": [total]})
 
+    rows = matrix.rows.select((F.col(group) if group else F.lit(0)).alias("group"), *matrix.numeric_columns(targets))
     found = (
-        matrix.rows.select(matrix.numeric_columns(targets))
+        rows.where(F.col("group").isin(list(numbers)))
         .mapInArrow(measure_partition, "trial bigint, sums array<double>")
         .select("trial", F.posexplode("sums").alias("place", "total"))
         .groupBy("trial", "place")
         .agg(F.sum("total").alias("total"))
         .toArrow()
-        .sort_by("place")
+        .sort_by([("trial", "ascending"), ("place", "ascending")])
     )
-    owners, totals = found["trial"].to_numpy(), found["total"].to_numpy()
-    return [totals[owners == number] for number in range(len(trials))]
+    return np.split(found["total"].to_numpy(), np.flatnonzero(np.diff(found["trial"].to_numpy())) + 1)
+
+
+def separating_flags(summary: Summary, target: int) -> np.ndarray:
+    """Mark the 0/1 columns whose ones all have the same outcome. No model with such a column has an estimate."""
+    positives = np.rint(summary.factor[:, target] @ summary.factor)
+    return (summary.n_nonzero == summary.n_ones) & ((positives == 0) | (positives == summary.n_ones))
 
 
-def maximum_likelihood(
-    summary: Summary, columns: Mapping[str, int], target: int, guesses: Sequence[Fit], measure_rows: MeasureRows
-) -> list[Fit]:
-    """Fit the summary's 0/1 column ``target`` on the features of each guess, sharing the passes.
+def maximum_likelihood(summary: Summary, columns: list[int], target: int, guess: Fit, group: int) -> Search[Fit]:
+    """Fit the summary's 0/1 column ``target`` on ``columns``: the ones, and then the features of ``guess``.
 
-    ``columns`` locates the features. A guess that holds logistic estimates is also the first point tried.
+    A guess that holds logistic estimates is also the first point tried.
     """
-    ascents = [_Ascent(summary, [0, *(columns[name] for name in each.features)], target, each) for each in guesses]
-    for _ in range(_MAX_PASSES):
-        climbing = [ascent for ascent in ascents if ascent.trial is not None]
-        if not climbing:
+    fit = Fit.unsolved(LOGIT, guess.features, summary.n_rows)
+    triangle = summary.triangle([*columns, target])
+    design, ones, outcome = triangle[:-1, :-1], triangle[:-1, 0], triangle[:-1, -1]
+    if not 0 < summary.n_ones[target] < summary.n_rows or not has_full_rank(design):
+        return fit
+
+    # All rows weigh the same in the intercept-only fit, so the summary already gives the first step.
+    rate, basis, start = summary.n_ones[target] / summary.n_rows, invert(design), np.zeros(len(columns))
+    baseline = summary.n_rows * (rate * math.log(rate) + (1 - rate) * math.log1p(-rate))
+    start[0], spread = math.log(rate / (1 - rate)), math.sqrt(rate * (1 - rate))
+    first = Trial(columns, target, _logistic, start, basis / spread, escapes=np.zeros(0), group=group)
+    ascent = _Ascent(design, first, baseline, (outcome - rate * ones) / spread)
+    if guess.model == LOGIT and guess.converged and guess.features:
+        ascent.aim_at(guess.coefficients)
+
+    for _ in range(_PATIENCE):
+        yield from ascent.advance()
+        if ascent.separated or ascent.converged:
             break
-        for ascent, sums in zip(climbing, measure_rows([each.trial for each in climbing]), strict=True):
-            ascent.advance(sums)
-    return [ascent.fit for ascent in ascents]
+    if ascent.separated:
+        return fit
+    if not (ascent.converged and ascent.is_curved):
+        origin = replace(first, link=_heavy_tailed, point=0 * start, basis=basis)
+        if not (yield from _overlap(_Ascent(design, origin, 0.0, 2 * outcome - ones))):
+            return fit
+    while not ascent.converged:
+        yield from ascent.advance()
+    r_squared = 1 - ascent.value / baseline
+    return Fit(LOGIT, fit.features, fit.n_rows, ascent.at.point, ascent.covariance, ascent.value, r_squared)
+
+
+def _overlap(ascent: "_Ascent") -> Search[bool]:
+    """Decide by the heavy-tailed ascent whether the classes overlap.
+
+    A Newton step that promises less than 1/2 leaves every row a positive weight under which the rows sum to zero.
+    By Stiemke's lemma, that is possible exactly if no direction separates them.
+    """
+    while True:
+        yield from ascent.advance()
+        if ascent.separated:
+            return False
+        if ascent.promise < 1 / 8 and ascent.is_resolved:
+            # Where the rows that still have weight leave the design singular, rounding has hidden the way out.
+            return has_full_rank(invert(ascent.at.basis))
 
 
 class _Ascent:
-    """One fit in progress. It is over when ``trial`` is None, and ``fit`` stays unsolved unless it converged."""
-
-    def __init__(self, summary: Summary, columns: list[int], target: int, guess: Fit) -> None:
-        self.fit = Fit.unsolved(LOGIT, guess.features, summary.n_rows)
-        self.trial: Trial | None = None
-        triangle = summary.triangle([*columns, target])
-        design, ones, outcome = triangle[:-1, :-1], triangle[:-1, 0], triangle[:-1, -1]
-        if not 0 < summary.n_ones[target] < summary.n_rows or not has_full_rank(design):
-            return
-        # All rows weigh the same in the intercept-only fit, so the summary already gives the first step.
-        rate = summary.n_ones[target] / summary.n_rows
-        self._baseline = self._best = summary.n_rows * (rate * math.log(rate) + (1 - rate) * math.log1p(-rate))
-        start, gradient = ones * math.log(rate / (1 - rate)), outcome - rate * ones
-        step = gradient / (rate * (1 - rate))
-        self._gain_due, self._n_flat = _SUFFICIENT_GAIN * gradient @ step, 0
-        if guess.model == LOGIT and guess.converged and guess.features:
-            step, self._gain_due = design @ guess.coefficients - start, 0.0
-        self.trial = Trial(columns, target, np.linalg.inv(design), start, step)
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Take in the measured trial, and choose the next one or finish."""
-        trial, self.trial = self.trial, None
-        size = len(trial.columns)
-        (likelihood, n_harmed), gradient, information = np.split(sums, [2, 2 + size])
-        if n_harmed == 0 and trial.step.any():
-            # A step that harms no row could be repeated for ever: it separates the classes.
-            return
-        if likelihood < self._best * (1 + _PRECISION) + self._gain_due:
-            self._gain_due /= 2
-            self.trial = replace(trial, step=trial.step / 2)
-            return
-
-        curvature, axes = np.linalg.eigh(information.reshape(size, size))
-        least_curvature = _FLAT * max(curvature[-1], _FLAT)
-        is_flat = curvature[0] <= least_curvature
-        covariance = axes / curvature.clip(min=least_curvature) @ axes.T
-        point, step = trial.start + trial.step, covariance @ gradient
-        stride = np.linalg.norm(step) / max(np.linalg.norm(point), math.sqrt(self.fit.n_rows))
-        self._n_flat += is_flat
-        if stride <= _PRECISION and not is_flat:
-            self.fit = replace(
-                self.fit,
-                coefficients=trial.basis @ (point + step),
-                covariance=trial.basis @ covariance @ trial.basis.T,
-                log_likelihood=likelihood,
-                r_squared=1 - likelihood / self._baseline,
-            )
-        elif self._n_flat <= _MAX_FLAT_POINTS:
-            step /= max(stride / _MAX_STRIDE, 1)
-            self._best, self._gain_due = likelihood, _SUFFICIENT_GAIN * gradient @ step
-            self.trial = replace(trial, start=point, step=step)
+    """Newton's method from a point whose value and gradient are known, and whose basis whitens the information."""
+
+    def __init__(self, design: np.ndarray, at: Trial, value: float, gradient: np.ndarray) -> None:
+        self._design, self._passes = design, 0
+        self.at, self.value = at, value
+        self.separated = self.converged = self.is_resolved = False
+        self._is_blind = np.zeros(len(design), bool)
+        self._plan(gradient)
+
+    @property
+    def is_curved(self) -> bool:
+        """Tell whether rows with real weight determine every coefficient."""
+        return not self._is_blind.any() and np.abs(self._design @ self.at.basis).max() < _FLAT**-0.5
+
+    @property
+    def covariance(self) -> Covariance:
+        """The inverse information; undefined for a coefficient that only rows without any weight determine."""
+        basis = np.where(self._is_blind[:, None], np.nan, self.at.basis)
+        with np.errstate(over="ignore", invalid="ignore"):
+            return Covariance.of(basis @ basis.T)
+
+    def aim_at(self, point: np.ndarray) -> None:
+        """Try this point next, in place of the Newton step."""
+        self._step, self._gain_due = point - self.at.point, 0.0
+
+    def advance(self) -> Search[None]:
+        """Take the planned step, halved until it gains enough, and plan the next."""
+        size = len(self._design)
+        while True:
+            self._passes += 1
+            if self._passes > _MAX_PASSES:
+                raise SolverError(f"no verdict on a logistic fit after {_MAX_PASSES} passes")
+            trial = replace(self.at, point=self.at.point + self._step, escapes=self._escapes())
+            (sums,) = yield [trial]
+            (value, blur), gradient, noise, information, n_harmed = np.split(sums, np.cumsum([2, size, size, size**2]))
+            self.separated = not n_harmed.all()
+            if self.separated or value >= self.value + self._gain_due - _PRECISION * abs(value) - _ROUNDING * blur:
+                break
+            self._step, self._gain_due = self._step / 2, self._gain_due / 2
+
+        turn = self._whiten(information.reshape(size, size))
+        self.at, self.value = replace(trial, basis=trial.basis @ turn), value
+        gradient, noise = gradient @ turn, _ROUNDING * noise @ np.abs(turn)
+        stride = self._plan(np.where(np.abs(gradient) > noise, gradient, 0.0))
+        self.converged = self.is_resolved and max(stride, math.sqrt(self.promise) / self._root_of_rows) <= _PRECISION
+
+    @property
+    def _root_of_rows(self) -> float:
+        return abs(self._design[0, 0])
+
+    def _length(self, coefficients: np.ndarray) -> float:
+        """The length of the margins that these coefficients give all rows."""
+        return math.hypot(*self._design @ coefficients)
+
+    def _plan(self, gradient: np.ndarray) -> float:
+        """Plan the Newton step, and return its length as a share of the estimate's."""
+        steepness = math.hypot(*gradient)
+        direction = self.at.basis @ (gradient / (steepness or 1))
+        reach = self._length(direction) / max(self._length(self.at.point), self._root_of_rows)
+        taken = min(steepness, _MAX_STRIDE / (reach or 1))
+        self.promise = steepness * steepness
+        self._step, self._gain_due = direction * taken, _SUFFICIENT_GAIN * steepness * taken
+        return reach * steepness
+
+    def _escapes(self) -> np.ndarray:
+        """The point, the step, and the step without the coefficients that have all but settled."""
+        movement = np.abs(self._step) / column_lengths(self.at.basis.T)
+        drift = np.where(movement >= 1e-3 * movement.max(), self._step, 0.0)
+        directions = [each / self._length(each) for each in (self.at.point, self._step, drift) if each.any()]
+        return np.reshape(directions, (-1, len(self._design))).T
+
+    def _whiten(self, information: np.ndarray) -> np.ndarray:
+        """The triangle that turns the basis into one with unit information, as far as this pass can resolve it."""
+        self._is_blind = np.diag(information) < np.finfo(float).tiny ** 0.5
+        lengths = np.sqrt(np.where(self._is_blind, 1.0, np.diag(information)))
+        cosines = information / np.outer(lengths, lengths)
+        np.fill_diagonal(cosines, 1 + 16 * _ROUNDING * len(lengths))
+        root = np.linalg.cholesky(cosines, upper=True)
+        self.is_resolved = np.diag(root).min() > 1e-2
+        return invert(root) / lengths[:, None]

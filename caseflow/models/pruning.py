@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.models.correlation import correlation_array
 from caseflow.models.summary import Summary, summarize
+from caseflow.models.triangles import invert, stays_above, triangle_of
 from caseflow.runtime import local_table
 
 CORRELATION_CUTOFF = 0.4
@@ -88,21 +89,23 @@ def walk_to_full_rank(factor: np.ndarray, tolerance: float, protected: int = 0)
     columns count towards ranks but stay.
     """
     width = factor.shape[1]
-    # By Haynsworth's inertia formula, removing column j keeps the rank exactly if entry (j, j) of the
-    # inverse of XᵀX - tolerance² is negative. So one decomposition judges all columns.
-    directions = np.linalg.svd(factor).Vh
-    excess = singular_values(factor) ** 2 - tolerance**2
-    redundant = (1 / np.where(excess == 0, -np.finfo(float).eps, excess)) @ directions**2 < 0
+    if _has_full_rank(factor, tolerance):
+        return RankWalk(np.zeros(width, bool), np.zeros(width, bool), width)
+    # By Haynsworth's inertia formula, removing column j keeps the rank exactly if entry (j, j) of the inverse of
+    # XᵀX - tolerance² is negative. That follows from the triangle of XᵀX + tolerance², which is never singular.
+    inverse = tolerance * invert(triangle_of(np.vstack([factor, tolerance * np.eye(width)])))
+    middle = np.eye(width) - (2 + _ROUNDING) * (inverse.T @ inverse)
+    redundant = np.einsum("ij,ji->i", inverse, np.linalg.solve(middle, inverse.T)) < 0
 
-    def examined(steps: int) -> np.ndarray:
-        return np.arange(width) >= width - steps
-
-    def above_tolerance(steps: int) -> np.ndarray:
-        return singular_values(factor[:, ~(redundant & examined(steps))]) > tolerance
+    def left(stop: int) -> np.ndarray:
+        return factor[:, ~redundant | (np.arange(width) < stop)]
 
     # Fewer columns never lose full rank, so the stop can be found by bisection.
-    steps = bisect_left(range(width - protected), True, key=lambda taken: above_tolerance(taken).all())
-    return RankWalk(redundant, examined(steps), int(above_tolerance(steps).sum()))
+    stops = [index for index in reversed(range(protected, width)) if redundant[index]]
+    reached = bisect_left(stops, True, key=lambda stop: _has_full_rank(left(stop), tolerance))
+    if reached < len(stops):
+        return RankWalk(redundant, np.arange(width) >= stops[reached], width - reached - 1)
+    return RankWalk(redundant, np.arange(width) >= protected, int((singular_values(left(protected)) > tolerance).sum()))
 
 
 def prune_design(names: Sequence[str], summary: Summary, cutoff: float, tolerance: float) -> dict[str, str]:
@@ -114,14 +117,6 @@ def prune_design(names: Sequence[str], summary: Summary, cutoff: float, toleranc
     return pruned | {name: DEPENDENT for name, goes in zip(left.values(), walk.dropped[1:], strict=True) if goes}
 
 
-def correlated_pairs(matrix: FeatureMatrix, cutoff: float = CORRELATION_CUTOFF) -> DataFrame:
-    """The pairs of features that clash, with ``feature_a`` before ``feature_b`` by name, and their ``r``."""
-    names = matrix.names
-    r = summarize(matrix).correlations(range(1, len(names) + 1))
-    pairs = [(names[a], names[b], r[a, b]) for a, b in np.argwhere(is_clash(r, cutoff)) if names[a] < names[b]]
-    return local_table(matrix.rows.sparkSession, pairs, "feature_a string, feature_b string, r double")
-
-
 def spectrum(df: DataFrame, names: Sequence[str], tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """The singular values of the raw columns, with 0 for null, and the rank; values in tolerance show as 0."""
     values = singular_values(_raw_factor(df, names))
@@ -171,5 +166,9 @@ def decorrelate(
     return PrunedTable(independent.table, report, independent.rank)
 
 
+def _has_full_rank(factor: np.ndarray, tolerance: float) -> bool:
+    return len(factor) >= factor.shape[1] and stays_above(triangle_of(factor), tolerance)
+
+
 def _raw_factor(df: DataFrame, names: Sequence[str]) -> np.ndarray:
     return summarize(FeatureMatrix.from_columns(df, names)).factor[:, 1:]

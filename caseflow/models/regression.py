@@ -1,15 +1,18 @@
 """Regressions of a target on any choice of a matrix's features."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.functions.columns import column
 from caseflow.models.fits import LOGIT, Fit, least_squares
-from caseflow.models.logistic import MeasureRows, maximum_likelihood, measure_on_spark
-from caseflow.models.summary import Summary, summarize
+from caseflow.models.logistic import MeasureRows, maximum_likelihood, measure_on_spark, separating_flags
+from caseflow.models.passes import Search, complete, together
+from caseflow.models.sparse_summary import is_wide, summarize_sparse
+from caseflow.models.summary import Summary, summarize, summarize_groups
 from caseflow.runtime import local_table
 
 
@@ -21,48 +24,56 @@ class Regression:
         summary: The summary of the rows.
         target: The target's column in the summary.
         measure_rows: Runs a pass over the rows; it may be omitted unless the target is binary.
+        group: Tells these rows from those of other regressions that share the passes.
     """
 
     def __init__(
-        self, names: Sequence[str], summary: Summary, target: int, measure_rows: MeasureRows | None = None
+        self,
+        names: Sequence[str],
+        summary: Summary,
+        target: int,
+        measure_rows: MeasureRows | None = None,
+        group: int = 0,
     ) -> None:
         self.names = tuple(names)
         self.summary = summary
+        self.measure_rows = measure_rows
         self._target = target
-        self._measure_rows = measure_rows
+        self._group = group
         self._columns = {name: index for index, name in enumerate(names, start=1)}
         self._logits: dict[tuple[str, ...], Fit] = {}
         if len(self._columns) != len(names):
             raise ValueError("feature names must be unique")
+        separates = separating_flags(summary, target)[1:] if self.is_binary else ()
+        self._separating = {name for name, flag in zip(names, separates, strict=False) if flag}
 
     @property
     def is_binary(self) -> bool:
         """Tell whether the target is always 0 or 1."""
         return self.summary.is_binary(self._target)
 
+    def may_be_logistic(self, features: Sequence[str]) -> bool:
+        """Tell whether it takes the rows to decide if a logistic estimate exists; if not, there is none."""
+        return self.is_binary and self._separating.isdisjoint(features)
+
     def ols(self, features: Sequence[str]) -> Fit:
         """Fit by ordinary least squares."""
         return least_squares(self.summary, {name: self._columns[name] for name in features}, self._target)
 
-    def logit(self, features: Sequence[str], foreseen: Iterable[Fit] = ()) -> Fit:
-        """Fit by logistic regression. If rows must be read, the ``foreseen`` fits share the passes."""
+    def logit(self, features: Sequence[str]) -> Fit:
+        """Fit by logistic regression."""
         if not self.is_binary:
             raise ValueError("a logistic fit needs a target of 0 and 1")
-        features = tuple(features)
-        if features not in self._logits:
-            guesses = {features: Fit.unsolved(LOGIT, features, self.summary.n_rows)}
-            guesses |= {guess.features: guess for guess in foreseen if guess.features not in self._logits}
-            fits = maximum_likelihood(
-                self.summary, self._columns, self._target, list(guesses.values()), self._measure_rows
-            )
-            self._logits |= {fit.features: fit for fit in fits}
-        return self._logits[features]
+        return complete(self._seek_logit(tuple(features), ()), self.measure_rows)
 
-    def auto(self, features: Sequence[str], foreseen: Iterable[Fit] = ()) -> Fit:
+    def auto(self, features: Sequence[str]) -> Fit:
         """Fit by logistic regression if a unique finite estimate exists, else by least squares."""
-        if self.is_binary and (fit := self.logit(features, foreseen)).converged:
-            return fit
-        return self.ols(features)
+        return complete(self.seek_auto(features), self.measure_rows)
+
+    def seek_auto(self, features: Sequence[str], foreseen: Iterable[Fit] = ()) -> Search[Fit]:
+        """The search behind ``auto``. If rows must be read, the ``foreseen`` fits share the passes."""
+        fit = yield from self._seek_logit(tuple(features), foreseen)
+        return fit if fit.converged else self.ols(features)
 
     def reason(self, features: Sequence[str]) -> str:
         """Why ``auto`` chooses as it does: ``converged``, ``no_convergence`` or ``not_binary``."""
@@ -70,15 +81,29 @@ class Regression:
             return "not_binary"
         return "converged" if self.logit(features).converged else "no_convergence"
 
+    def _seek_logit(self, features: tuple[str, ...], foreseen: Iterable[Fit]) -> Search[Fit]:
+        unsolved = Fit.unsolved(LOGIT, features, self.summary.n_rows)
+        if not self.may_be_logistic(features):
+            return unsolved
+        if features not in self._logits:
+            guesses = {features: unsolved} | {each.features: each for each in foreseen}
+            fits = yield from together(self._seek(guesses[names]) for names in guesses if names not in self._logits)
+            self._logits |= {fit.features: fit for fit in fits}
+        return self._logits[features]
+
+    def _seek(self, guess: Fit) -> Search[Fit]:
+        columns = [0, *(self._columns[name] for name in guess.features)]
+        return maximum_likelihood(self.summary, columns, self._target, guess, self._group)
+
 
 def regress(matrix: FeatureMatrix, targets: Sequence[str]) -> dict[str, Regression]:
-    """Prepare a regression per target column, with one pass over the rows that have all the targets.
+    """Prepare a regression per target column, from one summary of the rows that have all the targets.
 
-    Logistic fits read the matrix several times more, so it should be a stored table.
+    Logistic fits and very wide matrices are read several times, so the matrix should be a stored table.
     """
     for target in targets:
-        matrix = matrix.with_rows(matrix.rows.where(column(target).isNotNull()))
-    summary = summarize(matrix, targets)
+        matrix = _having(matrix, target)
+    summary = summarize_sparse(matrix, targets) if is_wide(matrix) else summarize(matrix, targets)
     measure_rows = partial(measure_on_spark, matrix, targets)
     return {
         target: Regression(matrix.names, summary, index, measure_rows)
@@ -87,8 +112,25 @@ def regress(matrix: FeatureMatrix, targets: Sequence[str]) -> dict[str, Regressi
 
 
 def regress_each(matrix: FeatureMatrix, targets: Sequence[str]) -> dict[str, Regression]:
-    """Prepare a regression per target column, each over all the rows that have that target."""
-    return {target: regress(matrix, [target])[target] for target in targets}
+    """Prepare a regression for each of a few target columns, over all the rows that have that target.
+
+    One pass summarises the rows by which targets they have, and each target merges the summaries that it is in.
+    """
+    width = len(matrix.names)
+
+    def zero_filled(rows: DataFrame) -> FeatureMatrix:
+        return matrix.with_rows(rows.withColumns({name: F.coalesce(column(name), F.lit(0)) for name in targets}))
+
+    present = F.concat(*(column(target).isNotNull().cast("int").cast("string") for target in targets))
+    found = summarize_groups(zero_filled(matrix.rows.withColumn("_has", present)), targets, "_has").toArrow()
+    parts = {has: Summary.from_record(record) for has, record in zip(found["group"].to_pylist(), found["summary"])}
+    regressions = {}
+    for number, target in enumerate(targets):
+        own = (part for has, part in parts.items() if has[number] == "1")
+        summary = reduce(Summary.merge, own, Summary.empty(1 + width + len(targets)))
+        measure_rows = partial(measure_on_spark, zero_filled(_having(matrix, target).rows), targets)
+        regressions[target] = Regression(matrix.names, summary, 1 + width + number, measure_rows)
+    return regressions
 
 
 def model_table(spark: SparkSession, fits: Mapping[str, Fit], reasons: Mapping[str, str]) -> DataFrame:
@@ -99,3 +141,7 @@ def model_table(spark: SparkSession, fits: Mapping[str, Fit], reasons: Mapping[s
         "label string, model string, reason string, n_rows bigint, log_likelihood double, "
         "aic double, r_squared double, worst_term string, worst_p double",
     )
+
+
+def _having(matrix: FeatureMatrix, target: str) -> FeatureMatrix:
+    return matrix.with_rows(matrix.rows.where(column(target).isNotNull()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseflow.features.encoding import AttributeCode, Encoding
 from caseflow.features.kinds import NUMERIC
-from caseflow.functions.columns import column, require_columns
+from caseflow.functions.columns import array_literal, column
 from caseflow.models.fits import LOGIT, Fit
 from caseflow.operators.ordering import OrderedGroups
 from caseflow.runtime import materialize
@@ -52,23 +52,22 @@ class ScoringModel:
 
         The prediction is a probability for a logistic model and the unclipped fitted value otherwise.
         """
-        attributes = self.encoding.attributes
-        require_columns(cases, [attribute.name for attribute in attributes], "case table")
-        linear = sum((self._effect(attribute, cases) for attribute in attributes), F.lit(self.intercept))
-        unseen = (F.when(each.label_no(cases) == 0, each.name) for each in attributes if each.kind != NUMERIC)
-        return cases.withColumns(
-            {
-                "model": F.lit(self.model),
-                "prediction": 1 / (1 + F.exp(-linear)) if self.model == LOGIT else linear,
-                "unseen": F.array_compact(F.array(*unseen).cast("array<string>")),
-            }
-        )
+        numbered, numbers = self.encoding.number_labels(cases)
+
+        def effect(attribute: AttributeCode) -> Column:
+            effects = [self.coefficients.get(feature, 0.0) for feature in attribute.features]
+            if attribute.kind == NUMERIC:
+                return attribute.number(cases) * effects[0]
+            return array_literal([0.0, *effects, 0.0], "double")[numbers[attribute.name]]
 
-    def _effect(self, attribute: AttributeCode, cases: DataFrame) -> Column:
-        effects = [self.coefficients.get(feature, 0.0) for feature in attribute.features]
-        if attribute.kind == NUMERIC:
-            return attribute.number(cases) * effects[0]
-        return attribute.per_label(cases, effects, otherwise=0.0)
+        linear = sum(map(effect, self.encoding.attributes), F.lit(self.intercept))
+        unseen = (F.when(number == 0, name) for name, number in numbers.items())
+        scores = {
+            "model": F.lit(self.model),
+            "prediction": 1 / (1 + F.exp(-linear)) if self.model == LOGIT else linear,
+            "unseen": F.array_compact(F.array(*unseen).cast("array<string>")),
+        }
+        return numbered.withColumns(scores).drop(*set(numbered.columns) - set(cases.columns))
 
 
 def evaluate_scores(scored: DataFrame, target: str, group: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from caseflow.features.encoding import DesignMatrix
 from caseflow.functions.columns import column
-from caseflow.models.distributions import p_value
+from caseflow.models.distributions import p_values
 
 # An R² this close to 1 is an exact fit, whose test statistic is undefined.
 _EXACT_FIT = 1e-14
@@ -19,7 +19,7 @@ def screen_features(design: DesignMatrix, target: str) -> DataFrame:
     The cost thus grows with the cells, and any number of features will do.
     """
     y = column(target).cast("double")
-    n_rows, mean_y, variance_y = design.rows.agg(F.count("*"), F.avg(y), _variance(y)).first()
+    n_rows, mean_y, variance_y = design.rows.agg(F.count("*"), F.avg(y), exact_variance(y)).first()
     x = F.col("value")
     nonzero = (
         design.cells()
@@ -28,7 +28,7 @@ def screen_features(design: DesignMatrix, target: str) -> DataFrame:
             F.count("*").alias("n_nonzero"),
             F.avg(x).alias("mean_x"),
             F.avg(y).alias("mean_y"),
-            _variance(x).alias("variance"),
+            exact_variance(x).alias("variance"),
             F.covar_pop(x, y).alias("covariance"),
         )
         .where((F.col("n_nonzero") < n_rows) | (F.col("variance") > 0))
@@ -49,13 +49,13 @@ def screen_features(design: DesignMatrix, target: str) -> DataFrame:
 
     @F.pandas_udf("double")
     def two_sided(statistics: pd.Series) -> pd.Series:
-        return statistics.astype(float).map(lambda statistic: p_value(statistic, degrees))
+        return pd.Series(p_values(statistics.to_numpy(float), degrees))
 
     unexplained = 1 - F.col("r_squared")
     statistic = F.when(unexplained > _EXACT_FIT, F.sqrt(degrees * F.col("r_squared") / unexplained))
     return fitted.withColumn("p_value", two_sided(statistic))
 
 
-def _variance(value: Column) -> Column:
+def exact_variance(value: Column) -> Column:
     """The population variance, which is exactly 0 for a constant; merging partial means would blur that."""
     return F.when(F.min(value) < F.max(value), F.var_pop(value)).otherwise(0.0)

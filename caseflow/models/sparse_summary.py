@@ -1,0 +1,86 @@
+"""The summary of a wide, sparse matrix, at a cost per row that follows its non-zero cells instead of its width.
+
+Nearly all columns of such a matrix are *light*: flags and small counts. Their cross products are whole numbers,
+which Spark adds up exactly. The few *heavy* columns, such as amounts and the targets, would lose their precision
+that way. So a second pass takes from them, row by row, what the light columns explain, and reduces only that narrow
+rest by QR. Put together, the two factors are a factor of the whole matrix.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from caseflow.features.matrix import FeatureMatrix, cell_pairs, entry, with_entries
+from caseflow.functions.columns import array_literal, column
+from caseflow.models.summary import Summary, summarize
+from caseflow.models.triangles import invert, square_root
+
+# Up to this many features, one pass of dense QR is quicker. Both ways give the same summary.
+DENSE_WIDTH = 256
+
+# A light column has whole numbers with at most this mean square.
+_LIGHT_MEAN_SQUARE = 16
+
+
+def is_wide(matrix: FeatureMatrix) -> bool:
+    """Tell whether ``summarize_sparse`` is the quicker way."""
+    return matrix.is_sparse and len(matrix.names) > DENSE_WIDTH
+
+
+def summarize_sparse(matrix: FeatureMatrix, targets: Sequence[str] = ()) -> Summary:
+    """Summarise a stored matrix in three passes, none of which holds or shuffles anything of size width²."""
+    width = 1 + len(matrix.names) + len(targets)
+    cells = F.concat(
+        F.array(entry(F.lit(0), F.lit(1))),
+        F.zip_with("indices", "values", lambda index, value: entry(index + 1, value)),
+        *(F.array(entry(F.lit(index), column(name))) for index, name in enumerate(targets, width - len(targets))),
+    )
+    whole = FeatureMatrix(with_entries(matrix.rows, cells).select("indices", "values"), tuple(map(str, range(width))))
+    n_nonzero, n_ones, n_fractions, squares, low, high = _profile(whole.rows, width)
+    n_rows = int(n_nonzero[0])
+    if n_rows == 0:
+        return Summary.empty(width)
+
+    is_light = (n_fractions == 0) & (squares <= _LIGHT_MEAN_SQUARE * n_rows) & (np.arange(width) <= len(matrix.names))
+    light, heavy = np.flatnonzero(is_light), np.flatnonzero(~is_light)
+    gram = _cross_products(whole.rows, is_light)
+    root = square_root(gram[np.ix_(light, light)], np.finfo(float).eps * len(light) * squares[light].max())
+    pivots = np.flatnonzero(np.diag(root))
+    inverse = invert(root[np.ix_(pivots, pivots)])
+    explained = inverse.T @ gram[np.ix_(light[pivots], heavy)]
+
+    def rest(index: int, weights: np.ndarray) -> Column:
+        return whole.dot({str(index): 1.0} | dict(zip(map(str, light[pivots]), -weights, strict=True)))
+
+    rests = F.array(*map(rest, heavy, (inverse @ explained).T)).cast("array<double>").alias("values")
+    tail = summarize(FeatureMatrix(whole.rows.select(rests), tuple(map(str, heavy)))).triangle(range(1, 1 + len(heavy)))
+    factor = np.zeros((len(pivots) + len(heavy), width))
+    factor[: len(pivots), light], factor[:, heavy] = root[pivots], np.vstack([explained, tail])
+    has_zero = n_nonzero < n_rows
+    low, high = np.where(has_zero, np.minimum(low, 0), low), np.where(has_zero, np.maximum(high, 0), high)
+    return Summary(n_rows, factor, low, high, n_nonzero.astype(int), n_ones.astype(int))
+
+
+def _profile(rows: DataFrame, width: int) -> np.ndarray:
+    """Per column, over its non-zero cells: their number, ones, fractions, sum of squares, least and greatest."""
+    value = F.col("values")
+    counts = F.count("*"), F.count_if(value == 1), F.count_if(value != F.rint(value))
+    cells = rows.select(F.inline(F.arrays_zip("indices", "values")))
+    found = cells.groupBy("indices").agg(*counts, F.sum(value * value), F.min(value), F.max(value)).toArrow()
+    indices, *measures = (values.to_numpy() for values in found.columns)
+    profile = np.zeros((len(measures), width))
+    profile[:, indices] = measures
+    return profile
+
+
+def _cross_products(rows: DataFrame, is_light: np.ndarray) -> np.ndarray:
+    """XᵀX, but for the products of two heavy columns. Only the pairs that share a row are ever summed."""
+    light = array_literal(is_light.astype(int), "int")
+    pairs = cell_pairs(rows).where(light[F.col("index_a")] + light[F.col("index_b")] > 0)
+    sums = pairs.groupBy("index_a", "index_b").agg(F.sum(F.col("value_a") * F.col("value_b"))).toArrow()
+    first, second, totals = (values.to_numpy() for values in sums.columns)
+    gram = np.zeros((len(is_light), len(is_light)))
+    gram[first, second] = gram[second, first] = totals
+    return gram

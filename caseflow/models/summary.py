@@ -19,16 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caseflow.features.matrix import FeatureMatrix, dense_block
+from caseflow.features.matrix import FeatureMatrix, dense_blocks
 from caseflow.functions.columns import column
+from caseflow.models.triangles import triangle_of, unit_columns
 
 _SUMMARY_SCHEMA = (
     "n_rows bigint, factor array<double>, low array<double>, high array<double>, "
     "n_nonzero array<bigint>, n_ones array<bigint>"
 )
 
-# The summaries of a group's partitions are merged in this many tasks before a last one merges those.
+# The summaries of a group's partitions are merged in this many lanes, and those as a tree whose nodes each take in
+# about this many values.
 _MERGE_LANES = 128
+_MERGE_CELLS = 2**23
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class Summary:
 
     Attributes:
         n_rows: The height of the matrix.
-        factor: Its triangular factor R, with at most as many rows as columns.
+        factor: A factor R with RᵀR = XᵀX, which has at most as many rows as columns, and the ones in its first.
         low: The smallest values.
         high: The greatest values.
         n_nonzero: How many values are not 0.
@@ -63,6 +66,11 @@ class Summary:
             np.count_nonzero(block == 1, axis=0),
         )
 
+    @classmethod
+    def empty(cls, width: int) -> Self:
+        """Summarise no rows."""
+        return cls.of_block(np.empty((0, width)))
+
     @classmethod
     def from_record(cls, record: pa.StructScalar) -> Self:
         """Read a ``summary`` struct."""
@@ -91,8 +99,7 @@ class Summary:
 
     def triangle(self, indices: Sequence[int]) -> np.ndarray:
         """The square triangular factor of just these columns."""
-        partial = np.linalg.qr(self.factor[:, indices], mode="r")
-        return np.pad(partial, [(0, len(indices) - len(partial)), (0, 0)])
+        return triangle_of(self.factor[:, indices])
 
     def correlations(self, indices: Sequence[int]) -> np.ndarray:
         """Pearson's r between these columns; NaN for a constant one."""
@@ -102,18 +109,12 @@ class Summary:
         return np.where(np.outer(varies, varies), np.clip(unit.T @ unit, -1, 1), np.nan)
 
 
-def unit_columns(matrix: np.ndarray) -> np.ndarray:
-    """Scale each column that isn't all zero to length 1."""
-    lengths = np.hypot.reduce(matrix, axis=0, initial=0.0)
-    return matrix / np.where(lengths > 0, lengths, 1)
-
-
 def summarize(matrix: FeatureMatrix, targets: Sequence[str] = ()) -> Summary:
     """Summarise all rows in one pass; the target columns must not be null."""
     whole = matrix.with_rows(matrix.rows.withColumn("_whole", F.lit(0)))
     found = summarize_groups(whole, targets, "_whole").toArrow()["summary"]
     if len(found) == 0:
-        return Summary.of_block(np.empty((0, 1 + len(matrix.names) + len(targets))))
+        return Summary.empty(1 + len(matrix.names) + len(targets))
     return Summary.from_record(found[0])
 
 
@@ -128,29 +129,32 @@ def summarize_groups(matrix: FeatureMatrix, targets: Sequence[str], group: str)
     arrow_schema = to_arrow_schema(schema)
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for value, runs in groupby(_runs(batches), key=itemgetter(0)):
-            parts = (Summary.of_block(dense_block(run, width)) for _, run in runs)
-            yield _merged_batch(value, parts, arrow_schema)
+        for value, runs in groupby(group_runs(batches), key=itemgetter(0)):
+            parts = (Summary.of_block(block) for _, run in runs for block in dense_blocks(run, width))
+            yield _merged_batch([value], parts, arrow_schema)
 
     partial = rows.sortWithinPartitions("group").mapInArrow(summarize_partition, schema)
-    in_lanes = partial.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
-    return merge_summaries(merge_summaries(in_lanes, "lane"))
+    merged, lanes = partial.withColumn("lane", F.spark_partition_id()), _MERGE_LANES
+    while lanes > 1:
+        merged = merge_summaries(merged.withColumn("lane", F.col("lane") % lanes), "lane")
+        lanes //= max(_MERGE_CELLS // (width + 1) ** 2, 4)
+    return merge_summaries(merged)
 
 
 def merge_summaries(summaries: DataFrame, *apart: str) -> DataFrame:
-    """Merge the rows that agree in ``group`` and in the columns ``apart``, which are then dropped."""
-    schema = summaries.select("group", "summary").schema.toNullable()
+    """Merge the rows that agree in ``group`` and in the columns ``apart``."""
+    schema = summaries.select("group", *apart, "summary").schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (Summary.from_record(record) for batch in batches for record in batch["summary"])
-        yield _merged_batch(key[0].as_py(), parts, arrow_schema)
+        yield _merged_batch([value.as_py() for value in key], parts, arrow_schema)
 
     return summaries.groupBy("group", *apart).applyInArrow(merge, schema)
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[object, pa.RecordBatch]]:
-    """Cut sorted batches where their group changes."""
+def group_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[object, pa.RecordBatch]]:
+    """Cut batches where their ``group`` changes, which is rarely if they are sorted."""
     for batch in batches:
         codes = batch["group"].dictionary_encode(null_encoding="encode").indices.to_numpy()
         starts = np.flatnonzero(np.diff(codes, prepend=-1))
@@ -158,6 +162,6 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[object, pa.Record
             yield batch["group"][start].as_py(), batch.slice(start, end - start)
 
 
-def _merged_batch(group: object, parts: Iterable[Summary], schema: pa.Schema) -> pa.RecordBatch:
-    record = {"group": group, "summary": reduce(Summary.merge, parts).to_record()}
-    return pa.RecordBatch.from_pylist([record], schema)
+def _merged_batch(key: list, parts: Iterable[Summary], schema: pa.Schema) -> pa.RecordBatch:
+    values = [*key, reduce(Summary.merge, parts).to_record()]
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, values, strict=True))], schema)

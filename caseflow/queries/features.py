@@ -4,12 +4,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.features.encoding import Encoding, build_design_matrix
+from caseflow.features.encoding import build_design_matrix
 from caseflow.features.kinds import attribute_cells, infer_kinds, kind_report
 from caseflow.features.vocabulary import build_vocabulary, one_hot
 from caseflow.log import ProcessLog
-from caseflow.models.pruning import correlated_pairs
 from caseflow.models.screening import screen_features
+from caseflow.models.sparse_correlation import correlated_pairs
 from caseflow.operators.enrich import summarize_cases
 from caseflow.queries.invoices import NOT_FEATURES, REWORK, ROLES, distinct_cases, invoice_log, new_store
 from caseflow.queries.shared_sql import WITH_LOG_SQL, parsed_time_sql
@@ -127,7 +127,7 @@ DESIGN_CELLS_SQL = f"{_WITH_DESIGN_SQL} SELECT * FROM dense WHERE value <> 0"
 def correlated_design_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the strongly correlated pairs of design features, indicators included."""
     cases, kinds = _design_attributes(invoice_log(spark, data_dir))
-    return correlated_pairs(Encoding.learn(cases, "case_key", kinds).encode(cases, keep=[]))
+    return correlated_pairs(build_design_matrix(cases, "case_key", kinds))
 
 
 CORRELATED_DESIGN_PAIRS_SQL = f"""{_WITH_DESIGN_SQL}

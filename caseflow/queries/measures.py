@@ -102,7 +102,7 @@ def drivers_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the drivers of complaints separately in each purchasing group of at least 20 cases."""
     groups = distinct_cases(spark, data_dir).select("case_key", "purchasing_group")
     cases = _measures(spark, data_dir).join(groups, "case_key")
-    matrix = FeatureMatrix.from_columns(cases, MEASURES[:12], keep=["purchasing_group", "complaints"])
+    matrix = _stored_matrix(cases, MEASURES[:12], ["purchasing_group", "complaints"])
     fits = eliminate_per_group(matrix, "complaints", "purchasing_group", min_rows=20)
     return fits.drop("statistic", "ci_low", "ci_high")
 

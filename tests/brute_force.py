@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from itertools import combinations
 from statistics import NormalDist
 
 import numpy as np
@@ -174,3 +175,15 @@ def predict(fit: Solution, features: pd.DataFrame) -> pd.Series:
     weights = fit.terms.coefficient
     linear = sum(features.assign(const=1.0)[term] * weight for term, weight in weights.items())
     return 1 / (1 + np.exp(-linear)) if fit.model == "logit" else linear
+
+
+def classes_overlap(design: np.ndarray, target: np.ndarray) -> bool:
+    """Whether a small design of whole numbers has a unique finite logit, by trying every edge of its cone."""
+    rows = np.unique(design * (2 * target[:, None] - 1), axis=0)
+    width = rows.shape[1]
+    if np.linalg.matrix_rank(rows) < width:
+        return False
+    faces = rows[np.array(list(combinations(range(len(rows)), width - 1)))]
+    normals = [(-1) ** index * np.rint(np.linalg.det(np.delete(faces, index, axis=2))) for index in range(width)]
+    gains = rows @ np.array(normals)
+    return bool(((gains > 0).any(axis=0) == (gains < 0).any(axis=0)).all())

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from caseflow.features.encoding import Encoding, build_design_matrix
 from caseflow.features.kinds import infer_kinds
-from caseflow.features.matrix import FeatureMatrix, TooManyFeaturesError
+from caseflow.features.matrix import FeatureMatrix
 from caseflow.queries.invoices import distinct_cases
-from caseflow.runtime import local_table
+from caseflow.runtime import local_table, materialize
 from tests.support import as_if_huge, tuples
 
 SCHEMA = "key int, `a.b` string, amount string, due string, same string"
@@ -44,9 +44,17 @@ def test_a_frozen_encoding_leaves_out_baselines_and_unseen_labels(spark, cases):
     ]
 
 
-def test_too_many_labels_for_a_model_name_their_column(cases):
-    with pytest.raises(TooManyFeaturesError, match="'a.b'"):
-        Encoding.learn(cases, "key", {"same": "category", "a.b": "category"}, max_features=1)
+def test_thousands_of_labels_are_encoded_by_a_join(spark):
+    cases = spark.range(6002).select(F.col("id").alias("key"), F.format_string("%04d", "id").alias("code"))
+    encoding = Encoding.learn(cases.where("key < 6001"), "key", {"code": "category"})
+    encoded = encoding.encode(cases, ["key"]).rows.select("key", "indices")
+    assert tuples(encoded) == [*((key, [key]) for key in range(6000)), (6000, []), (6001, [])]
+
+
+def test_features_that_differ_only_in_case_get_columns_of_their_own(spark):
+    rows = local_table(spark, [(1, [0, 1], [2.0, 3.0])], "key int, indices array<int>, values array<double>")
+    wide = materialize(FeatureMatrix(rows, ("g_K01", "g_k01", "KEY", "g_k01#2")).to_columns())
+    assert wide.first().asDict() == {"key": 1, "g_K01": 2, "g_k01#2": 3, "KEY#2": 0, "g_k01#2#2": 0}
 
 
 def test_a_design_matrix_is_the_same_when_its_labels_are_too_many_to_collect(spark, odd_dir):

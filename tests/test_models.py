@@ -1,6 +1,7 @@
 """Correlation, pruning and regression on constructed cases with known answers."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,9 @@ from hypothesis import strategies as st
 
 from caseflow.features.encoding import AttributeCode, DesignMatrix, Encoding
 from caseflow.features.matrix import FeatureMatrix
+from caseflow.models import grouped, logistic
 from caseflow.models.correlation import correlation_array
+from caseflow.models.diagnostics import omnibus_statistic
 from caseflow.models.distributions import critical_value, f_tail, two_sided_tail
 from caseflow.models.elimination import eliminate
 from caseflow.models.grouped import eliminate_per_group
@@ -51,6 +54,18 @@ def test_distributions_match_printed_tables():
     assert [f_tail(*point) for point in points] == pytest.approx([0.05] * 3)
 
 
+@pytest.mark.parametrize("numerator", [1, 2, 7, 40])
+def test_the_tail_of_f_is_smooth_up_to_its_limit(numerator):
+    tails = [f_tail(1.5, numerator, degrees) for degrees in (999_999, 10**6, 10**13, math.inf)]
+    assert tails[0] == pytest.approx(tails[1], rel=1e-8) and tails[2] == pytest.approx(tails[3], rel=1e-9)
+    assert f_tail(1.5, numerator, 9) + f_tail(1 / 1.5, 9, numerator) == pytest.approx(1, rel=1e-11)
+
+
+def test_the_omnibus_statistic_matches_its_published_example():
+    assert omnibus_statistic(62, 1.0236, 4.5774) == pytest.approx(14.75, abs=0.01)
+    assert omnibus_statistic(10**12, 1e-5, 3) == pytest.approx(100 / 6, rel=1e-4)
+
+
 def test_least_squares_by_hand():
     fit = regression([2, 4, 5, 4, 5], x=[1, 2, 3, 4, 5]).auto(["x"])
     assert (fit.model, *fit.coefficients, fit.r_squared) == pytest.approx(("ols", 2.2, 0.6, 0.6))
@@ -103,6 +118,37 @@ def test_a_strong_flag_among_rare_outcomes_is_not_taken_for_separation(n_ordinar
     assert fit.coefficients == pytest.approx([baseline, math.log(100) - baseline])
 
 
+@pytest.mark.parametrize("outlier", [1e10, 1e15, 1e40])
+def test_a_huge_value_on_the_right_side_leaves_the_estimate_of_the_other_rows(outlier):
+    random = np.random.default_rng(0)
+    x, z = random.normal(size=(2, 1000))
+    target = x + z + random.logistic(size=1000) > 0
+    plain = regression(target, x=x, z=z).logit(["x", "z"])
+    fit = regression([*target, 1], x=[*x, outlier], z=[*z, 0]).auto(["x", "z"])
+    assert fit.model == "logit"
+    assert [*fit.coefficients, *fit.std_errors] == pytest.approx([*plain.coefficients, *plain.std_errors])
+    assert regression([*target, 0], x=[*x, outlier], z=[*z, 0]).logit(["x", "z"]).converged
+    assert not regression([*(x > 0.5), 1], x=[*x, outlier], z=[*z, 0]).logit(["x", "z"]).converged
+
+
+def test_the_logistic_verdict_equals_an_exact_test_for_separation():
+    for seed in range(600):
+        random = np.random.default_rng(seed)
+        shape = n_rows, width = random.integers(5, 18), random.integers(1, 4)
+        x = random.integers(-3, 4, shape) * (random.random(shape) < 0.6) * random.choice([1, 1, 1, 1, 30], shape)
+        target = (x @ random.normal(size=width) + random.logistic(size=n_rows) > 0) * 1
+        distorted = (x + random.choice([0, 0, 1000], width)) * random.choice([2.0**-23, 1, 2.0**23], width)
+        features = dict(zip("abc", distorted.T, strict=False))
+        exists = brute_force.classes_overlap(np.column_stack([np.ones(n_rows), x]), target)
+        assert regression(target, **features).logit(list(features)).converged == exists
+
+
+def test_running_out_of_passes_is_an_error_and_not_a_verdict(monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_PASSES", 1)
+    with pytest.raises(logistic.SolverError):
+        regression([0, 1, 0, 1, 1], x=[1, 2, 3, 4, 5]).auto(["x"])
+
+
 def test_undefined_statistics_are_null_and_go_first():
     exact = regression([2, 4, 6, 8], b=[1, 2, 3, 4], a=A * C)
     assert [row[4:7] for row in exact.ols(["b"]).coefficient_rows()] == [(0, None, None)] * 2
@@ -205,6 +251,20 @@ def test_groups_get_the_same_models_from_summaries_in_tasks_and_on_the_cluster(s
         assert_rows(found.select(found.columns[:6]), expected, 1e-6)
 
 
+def test_large_binary_groups_share_their_passes(spark, monkeypatch):
+    passes = Mock(wraps=logistic.measure_on_spark)
+    monkeypatch.setattr(grouped, "measure_on_spark", passes)
+    random = np.random.default_rng(5)
+    table = pd.DataFrame(random.normal(size=(6000, 2)), columns=list("ab")).assign(team=np.arange(6000) % 20)
+    table["y"] = (2 * table.a + random.logistic(size=6000) > 0) * 1
+    matrix = FeatureMatrix.from_columns(spark.createDataFrame(table), list("ab"), keep=["team", "y"])
+    found = eliminate_per_group(matrix, "y", "team", min_rows=20, max_task_cells=100)
+    fits = {team: brute_force.eliminate(rows[list("ab")], rows.y)[0] for team, rows in table.groupby("team")}
+    expected = [(team, *row) for team, fit in fits.items() for row in fit.rows("coefficient")]
+    assert_rows(found.select("team", "term", "coefficient"), expected, 1e-6)
+    assert passes.call_count < 20
+
+
 def test_screening_sees_constants_as_constant_across_partitions(spark):
     rows = spark.range(1003, numPartitions=7).selectExpr(
         "0.7D AS y", "array(0, 1) AS indices", "array(0.7D, id + 1) AS values"
