@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from caseflow.functions.columns import column, columns
 from caseflow.functions.draws import seeded_hash
-from caseflow.operators.skew import HotGroups, find_hot_groups, null_safe_join, sampling_rate
+from caseflow.operators.skew import HotGroups, hot_groups_in, min_slice_rows, null_safe_join, sample_rows, sampling_rate
 from caseflow.runtime import materialize
 
 _SLICE = "_slice"
@@ -32,15 +32,21 @@ class OrderedGroups:
         steps = OrderedGroups(events, ["case_key"], ["event_time", "event_id"])
         steps.with_columns({"step": steps.position(), "prev_ts": steps.previous("event_time")})
 
-    The table's key and order columns are read up to four times, so it must be deterministic and
+    The table's key and order columns are read up to three times, so it must be deterministic and
     should be a plain scan; ``materialize`` it otherwise.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys = list(keys)
         self._order = list(order)
-        self._hot = find_hot_groups(df, keys)
-        self._rows = self._cut_into_slices(df) if self._hot else df
+        # One cached sample gives both the hot groups and their cuts. If part of it is lost, it is drawn again.
+        sample = sample_rows(df.select(columns(dict.fromkeys([*keys, *order])))).persist()
+        try:
+            self._hot = hot_groups_in(sample, keys)
+            self._is_hot = self._hot.hint & self._hot.holds_row()
+            self._rows = self._cut_into_slices(df, sample) if self._hot else df
+        finally:
+            sample.unpersist()
         self._per_slice: list[Column] = []
         self._carried: list[Column] = []
         partition = [*self._keys, _SLICE] if self._hot else self._keys
@@ -87,7 +93,7 @@ class OrderedGroups:
             return result if lookup is None else result.join(lookup, self._keys)
 
         partition = [*self._keys, _SLICE]
-        hot_rows = self._rows.where(self._hot.holds_row())
+        hot_rows = self._rows.where(self._is_hot)
         per_slice = hot_rows.groupBy(columns(partition)).agg(F.count("*"), *self._per_slice)
         seams = materialize(per_slice.select(*columns(partition), *self._carried))
         # Without an explicit shuffle, rows already grouped by key alone would stay in their one task.
@@ -98,16 +104,15 @@ class OrderedGroups:
             result = result.join(lookup.join(slices, self._keys, "left").fillna({_SLICE: 0}), partition)
         return result.drop(_SLICE, _SALT, *seams.columns[len(partition) :])
 
-    def _cut_into_slices(self, df: DataFrame) -> DataFrame:
-        cuts = _sample_cuts(df, self._hot, self._order)
+    def _cut_into_slices(self, df: DataFrame, sample: DataFrame) -> DataFrame:
+        cuts = _pick_cuts(sample, self._hot, self._order)
         if any(earlier == later for earlier, later in pairwise(cuts)):
             # Whole slices of rows are tied. A stored random column orders them, the same in every read.
-            is_hot = self._hot.holds_row()
-            salted = materialize(df.where(is_hot).withColumn(_SALT, F.rand(seed=3)))
-            df = salted.union(df.where(~is_hot).withColumn(_SALT, F.lit(0.0)))
+            salted = materialize(df.where(self._is_hot).withColumn(_SALT, F.rand(seed=3)))
+            df = salted.union(df.where(~self._is_hot).withColumn(_SALT, F.lit(0.0)))
             self._order.append(_SALT)
-            cuts = _sample_cuts(df, self._hot, self._order)
-        return _number_slices(df, F.when(self._hot.holds_row(), _point(self._hot, self._order)), cuts)
+            cuts = _pick_cuts(sample_rows(salted), self._hot, self._order)
+        return _number_slices(df, F.when(self._is_hot, _point(self._hot, self._order)), cuts)
 
     def _carry(self, per_slice: Column, across: Callable[[Column], Column]) -> Column:
         """Add a seam column: a window ``across`` slices of a ``per_slice`` aggregate. Null if not hot."""
@@ -163,11 +168,11 @@ def _point(hot: HotGroups, order: Sequence[str]) -> Column:
     return F.struct(*(field.alias(f"f{index}") for index, field in enumerate(fields)))
 
 
-def _sample_cuts(df: DataFrame, hot: HotGroups, order: Sequence[str]) -> list[dict]:
-    """Pick the points at which slices start. The sample holds about a million points at most."""
+def _pick_cuts(sample: DataFrame, hot: HotGroups, order: Sequence[str]) -> list[dict]:
+    """Pick the points at which slices start, from a sample thinned out to about a million points at most."""
     rate = sampling_rate(hot.slice_rows)
-    every = round(rate * hot.slice_rows)
-    points = df.where(hot.holds_row()).select(_point(hot, order).alias("point")).sample(rate, seed=2)
+    every, thinning = round(rate * hot.slice_rows), rate / sampling_rate(min_slice_rows(sample))
+    points = sample.where(hot.holds_row()).select(_point(hot, order).alias("point")).sample(thinning, seed=2)
     cuts = F.filter(F.sort_array(F.collect_list("point")), lambda _, index: (index + 1) % every == 0)
     return json.loads(points.agg(F.to_json(cuts, _JSON_TIMES)).first()[0])
 

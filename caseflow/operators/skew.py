@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
-from caseflow.functions.columns import column
+from caseflow.functions.columns import column, columns
 
 MIN_SLICE_ROWS_SETTING = "spark.caseflow.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 16_384
@@ -30,11 +31,13 @@ class HotGroups:
         group_id: An expression that hashes a row's key columns.
         ids: Its values for the hot groups.
         slice_rows: The size of a slice of this table.
+        hint: A condition on the first key itself that all their rows meet, which Parquet can use to skip others.
     """
 
     group_id: Column
     ids: tuple[int, ...]
     slice_rows: int
+    hint: Column
 
     def __bool__(self) -> bool:
         return bool(self.ids)
@@ -49,28 +52,43 @@ def sampling_rate(slice_rows: int) -> float:
     return min(1.0, _SAMPLES_PER_SLICE / slice_rows)
 
 
+def min_slice_rows(df: DataFrame) -> int:
+    """The least size of a slice in this table's session."""
+    return int(df.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
+def sample_rows(df: DataFrame) -> DataFrame:
+    """A sample that tells even the smallest slices apart."""
+    return df.sample(sampling_rate(min_slice_rows(df)), seed=1)
+
+
 def find_hot_groups(df: DataFrame, keys: Sequence[str]) -> HotGroups:
     """Sample the key columns once. Without keys, the whole table is one group, which always counts as hot."""
-    min_rows = int(df.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    rate = sampling_rate(min_rows)
+    return hot_groups_in(sample_rows(df.select(columns(keys))), keys)
+
+
+def hot_groups_in(sample: DataFrame, keys: Sequence[str]) -> HotGroups:
+    """Find the hot groups of the table that ``sample_rows`` drew from."""
+    min_rows = min_slice_rows(sample)
     # The casts give a key the same hash in another table that stores it in a different type.
-    schema = df.schema.toNullable()
+    schema = sample.schema.toNullable()
     group_id = F.xxhash64(F.lit(0), *(column(key).try_cast(schema[key].dataType) for key in keys))
-    hot_slices = 2 if keys else 0
+    is_plain = keys and schema[keys[0]].dataType in (StringType(), IntegerType(), LongType())
+    first_key, hot_slices = column(keys[0]) if is_plain else F.lit(0), 2 if keys else 0
     largest = (
-        df.select(group_id.alias("id"))
-        .sample(rate, seed=1)
-        .rollup("id")
-        .agg((F.count("*") / rate).alias("n_rows"))
+        sample.select(group_id.alias("id"), first_key.alias("value"))
+        .groupingSets([["id", "value"], []], "id", "value")
+        .agg((F.count("*") / sampling_rate(min_rows)).alias("n_rows"))
         .where(F.col("n_rows") >= hot_slices * min_rows)
         .orderBy(F.desc("n_rows"))
         .take(MAX_SLICES)
     )
-    # The roll-up's grand total, whose id is null, is the largest of all.
+    # The grand total, whose id is null, is the largest of all.
     table_rows = largest[0].n_rows if largest else 0
     slice_rows = max(min_rows, math.ceil(table_rows / MAX_SLICES))
-    ids = tuple(row.id for row in largest if row.id is not None and row.n_rows >= hot_slices * slice_rows)
-    return HotGroups(group_id, ids, slice_rows)
+    hot = [row for row in largest if row.id is not None and row.n_rows >= hot_slices * slice_rows]
+    hint = first_key.isNull() | first_key.isin(*{row.value for row in hot} - {None})
+    return HotGroups(group_id, tuple(row.id for row in hot), slice_rows, hint)
 
 
 def lookup_join(
