@@ -1,0 +1,53 @@
+"""Parquet folders split by a hash of some key columns, so that a few keys can be read without the rest.
+
+A folder has as many buckets as its size calls for, always a power of two. A bucket therefore stays about
+``spark.caseflow.bucketBytes`` large however the table grows, and a small folder is not split at all.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from caseflow.functions.columns import column
+from caseflow.sources import files
+
+BUCKET_BYTES_SETTING = "spark.caseflow.bucketBytes"
+DEFAULT_BUCKET_BYTES = 16 << 20
+MAX_BUCKETS = 1 << 20
+
+_BUCKET = "bucket_no"
+
+
+def bucket_count(spark: SparkSession, n_bytes: int) -> int:
+    """How many buckets a folder of this size gets."""
+    wanted = n_bytes // int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    return min(1 << max(wanted.bit_length() - 1, 0), MAX_BUCKETS)
+
+
+def write_buckets(rows: DataFrame, folder: str, key: Sequence[str], count: int) -> None:
+    """Write a new folder. Spark shares the bucket of a huge key out among several tasks."""
+    if count == 1:
+        rows.write.parquet(folder)
+    else:
+        numbered = rows.withColumn(_BUCKET, _bucket(rows.schema, key, count))
+        numbered.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(folder)
+
+
+def buckets_of(keys: DataFrame, schema: StructType, key: Sequence[str], count: int) -> set[int]:
+    """The buckets in which a table of this schema holds the given keys; at most ``count`` numbers."""
+    if count == 1:
+        return {0}
+    return {number for (number,) in keys.select(_bucket(schema, key, count)).distinct().collect()}
+
+
+def bucket_paths(spark: SparkSession, folder: str, count: int, wanted: set[int] | None) -> list[str]:
+    """What to read of a folder for the ``wanted`` buckets of an equal or finer split; None wants all."""
+    if wanted is None or count == 1:
+        return [folder]
+    return files.matching(spark, folder, {f"{_BUCKET}={number % count}" for number in wanted})
+
+
+def _bucket(schema: StructType, key: Sequence[str], count: int) -> Column:
+    return F.pmod(F.xxhash64(*(column(name).try_cast(schema[name].dataType) for name in key)), F.lit(count))

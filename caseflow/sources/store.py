@@ -2,13 +2,17 @@
 
 Every write goes to a new folder. A numbered manifest, published last, lists the folders that make up each
 table. Readers follow the newest manifest, so a job that stops halfway leaves the previous state readable.
-Nothing is ever overwritten or deleted; ``StoreVersion.folders`` tells a retention job what is in use.
+
+An update costs what it touches. It adds a *layer* with only its own rows. Layers are merged once several of about
+the same size have piled up, so a row is rewritten a logarithmic number of times. A table with a lookup key keeps
+its layers in hash buckets, and ``lookup`` reads only those of the keys that it is asked for.
 """
 
 import json
 import re
 import uuid
 from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
@@ -20,8 +24,13 @@ from pyspark.sql.types import StructType
 from caseflow.functions.columns import columns
 from caseflow.operators.skew import lookup_join, null_safe_join
 from caseflow.sources import files
+from caseflow.sources.buckets import bucket_count, bucket_paths, buckets_of, write_buckets
+
+# The newest layers are merged once there are this many, of which the oldest is no larger than the others together.
+MERGE_LAYERS = 4
 
-MAX_UPSERT_LAYERS = 16
+# For this many versions, readers can still finish with a folder that is no longer in use.
+KEPT_VERSIONS = 8
 
 
 class StoreVersion:
@@ -38,22 +47,43 @@ class StoreVersion:
 
     def read(self, name: str) -> DataFrame:
         """Read a table, without the rows that later upserts replaced."""
+        return self._resolve(name, self._table(name)["layers"])
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """Read the rows whose lookup key is among the stored, distinct ``keys``, from their buckets alone."""
+        table = self._table(name)
+        key, finest = table["lookup_key"], max(layer.get("buckets", 1) for layer in table["layers"])
+        wanted = buckets_of(keys, self._schema(name), key, finest)
+        candidates = self._resolve(name, table["layers"], wanted if len(wanted) < finest else None)
+        return lookup_join(candidates, keys.select(columns(key)), key, "left_semi", match_nulls=True)
+
+    def folders(self) -> set[str]:
+        """The data folders that this version reads."""
+        layers = (layer for table in self._tables.values() for layer in table["layers"])
+        return {f"{self._root}/{layer[part]}" for layer in layers for part in ("rows", "replaces") if part in layer}
+
+    def _table(self, name: str) -> dict:
         if name not in self:
             raise LookupError(f"the store {self._root} has no table {name!r}")
-        table = self._tables[name]
-        layers = table["layers"]
-        if not any("replaces" in layer for layer in layers):
-            return self._scan(name, *(layer["rows"] for layer in layers))
+        return self._tables[name]
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
+    def _resolve(self, name: str, layers: Sequence[dict], buckets: set[int] | None = None) -> DataFrame:
+        """The rows of some layers that no later one among them replaces."""
+        if not any("replaces" in layer for layer in layers[1:]):
+            return self._scan(name, layers, "rows", buckets)
 
         def stacked(part: str) -> DataFrame:
             scans = (
-                self._scan(name, layer[part]).withColumn("_layer", F.lit(number))
+                self._scan(name, [layer], part, buckets).withColumn("_layer", F.lit(number))
                 for number, layer in enumerate(layers)
                 if part in layer
             )
             return reduce(DataFrame.union, scans)
 
-        key = table["key"]
+        key = self._tables[name]["key"]
         newest = stacked("replaces").groupBy(columns(key)).agg(F.max("_layer").alias("_newest"))
         # Only tables that are replaced in groups have keys with many rows.
         in_groups = any(layer.get("replaces", layer["rows"]) != layer["rows"] for layer in layers)
@@ -61,76 +91,109 @@ class StoreVersion:
         dated = join(stacked("rows"), newest, key, "left")
         return dated.where(F.col("_layer") >= F.coalesce("_newest", F.lit(0))).drop("_layer", "_newest")
 
-    def folders(self) -> set[str]:
-        """The data folders that this version reads."""
-        layers = (layer for table in self._tables.values() for layer in table["layers"])
-        return {f"{self._root}/{folder}" for layer in layers for folder in layer.values()}
-
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._tables[name]["schema"])
-
-    def _scan(self, name: str, *folders: str) -> DataFrame:
-        return self._spark.read.schema(self._schema(name)).parquet(*(f"{self._root}/{f}" for f in folders))
+    def _scan(self, name: str, layers: Sequence[dict], part: str, buckets: set[int] | None = None) -> DataFrame:
+        folders = ((f"{self._root}/{layer[part]}", layer.get("buckets", 1)) for layer in layers if part in layer)
+        paths = [path for folder, count in folders for path in bucket_paths(self._spark, folder, count, buckets)]
+        return self._spark.read.schema(self._schema(name)).option("recursiveFileLookup", True).parquet(*paths)
 
 
 class StoreUpdate(StoreVersion):
     """The next version of a store while it is being written. It reads its own writes."""
 
+    def __init__(self, spark: SparkSession, root: str, manifest: dict) -> None:
+        super().__init__(spark, root, manifest)
+        self.written: set[str] = set()
+
     def clear(self) -> None:
-        """Start from an empty store. Earlier versions keep their files."""
+        """Start from an empty store."""
         self._tables.clear()
         self.notes.clear()
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, lookup_key: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table. Like the other writes, this returns the rows as stored."""
         self._tables.pop(name, None)
-        return self.append(name, rows)
+        return self.append(name, rows, lookup_key)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be."""
-        table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "layers": []})
-        expected, given = self._schema(name).simpleString(), rows.schema.simpleString()
-        if given != expected:
-            raise ValueError(f"the table {name!r} holds {expected}, not {given}")
-        folder = self._write(name, rows)
-        table["layers"].append({"rows": folder})
-        return self._scan(name, folder)
+    def append(self, name: str, rows: DataFrame, lookup_key: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table. If that creates it, ``lookup_key`` names the columns for ``lookup``."""
+        return self._add_layer(name, rows, lookup_key, replacing=None)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        replacing: DataFrame | None = None,
+        lookup_key: Sequence[str] = (),
     ) -> DataFrame:
         """Add rows in place of all stored ones with the same key; null is a key value like any other.
 
-        Where a key can have several rows or lose all of them, ``replacing`` lists the keys to clear. Only
-        new rows are written; the table is rewritten once in ``MAX_UPSERT_LAYERS`` upserts, for quick reads.
+        Where a key can have several rows or lose all of them, ``replacing`` lists the keys to clear. The lookup
+        key, if the table has one, must be part of the key.
         """
         if name not in self:
-            return self.append(name, rows)
-        stored = self.append(name, rows)
+            return self.append(name, rows, lookup_key)
         table = self._tables[name]
-        if table.setdefault("key", list(key)) != list(key):
-            raise ValueError(f"the table {name!r} is keyed by {table['key']}, not by {list(key)}")
-        layer = table["layers"][-1]
-        if replacing is None:
-            layer["replaces"] = layer["rows"]
-        else:
-            layer["replaces"] = self._write(name, replacing.select(columns(key)))
-        if len(table["layers"]) > MAX_UPSERT_LAYERS:
-            self.replace(name, self.read(name))
+        if table.setdefault("key", list(key)) != list(key) or not set(table.get("lookup_key", ())) <= set(key):
+            raise ValueError(f"the table {name!r} can't be keyed by {list(key)}")
+        return self._add_layer(name, rows, lookup_key, rows if replacing is None else replacing.select(columns(key)))
+
+    def _add_layer(
+        self, name: str, rows: DataFrame, lookup_key: Sequence[str], replacing: DataFrame | None
+    ) -> DataFrame:
+        new = {"schema": rows.schema.jsonValue(), "lookup_key": list(lookup_key), "layers": []}
+        layers = self._tables.setdefault(name, new)["layers"]
+        expected, given = self._schema(name).simpleString(), rows.schema.simpleString()
+        if given != expected:
+            raise ValueError(f"the table {name!r} holds {expected}, not {given}")
+        layers.append(self._write_layer(name, rows, replacing, buckets=1))
+        stored = self._scan(name, layers[-1:], "rows")
+        self._compact(name)
         return stored
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{re.sub('[^A-Za-z0-9]', '_', name)}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root}/{folder}")
-        return folder
+    def _compact(self, name: str) -> None:
+        """Merge the newest layers if they are due, or else split the newest into buckets if it is large."""
+        table = self._tables[name]
+        layers, sizes = table["layers"], [layer.get("bytes", 0) for layer in table["layers"]]
+        due = (at for at in range(len(layers) - MERGE_LAYERS + 1) if sizes[at] <= sum(sizes[at + 1 :]))
+        first = next(due, len(layers) - 1)
+        merged = layers[first:]
+        buckets = bucket_count(self._spark, sum(sizes[first:])) if table.get("lookup_key") else 1
+        if len(merged) == buckets == 1:
+            return
+        rows, replacing = self._resolve(name, merged), None
+        rows = rows.hint("rebalance") if buckets == 1 else rows
+        if first > 0 and all(layer.get("replaces") == layer["rows"] for layer in merged):
+            replacing = rows
+        elif first > 0 and any("replaces" in layer for layer in merged):
+            replacing = self._scan(name, merged, "replaces").select(columns(table["key"])).distinct()
+        layers[first:] = [self._write_layer(name, rows, replacing, buckets)]
+
+    def _write_layer(self, name: str, rows: DataFrame, replacing: DataFrame | None, buckets: int) -> dict:
+        def write(content: DataFrame) -> str:
+            folder = f"{re.sub('[^A-Za-z0-9]', '_', name)}/{uuid.uuid4().hex}"
+            write_buckets(content, f"{self._root}/{folder}", self._tables[name].get("lookup_key", ()), buckets)
+            self.written.add(f"{self._root}/{folder}")
+            return folder
+
+        layer = {"rows": write(rows), "buckets": buckets}
+        if replacing is not None:
+            layer["replaces"] = layer["rows"] if replacing is rows else write(replacing)
+        return layer | {"bytes": files.total_bytes(self._spark, f"{self._root}/{layer['rows']}")}
 
 
 class TableStore:
-    """A folder of named tables, with one writer at a time and any number of readers."""
+    """A folder of named tables, with one writer at a time and any number of readers.
+
+    It removes the folders that it has written itself once they have been out of use for ``KEPT_VERSIONS``, which
+    bounds what a long-lived job piles up. Those of earlier runs are only listed, by ``unused_folders``.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
+        self._recently_used: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
     def current(self) -> StoreVersion:
         """The newest published version, which is empty for a new store."""
@@ -145,8 +208,23 @@ class TableStore:
         """Collect writes, and publish them together if the block ends without an error."""
         count = self._version_count()
         manifest = self._manifest(count)
-        yield StoreUpdate(self.spark, self.root, manifest)
+        update = StoreUpdate(self.spark, self.root, manifest)
+        yield update
         files.publish_text(self.spark, self._manifest_path(count + 1), json.dumps(manifest))
+        self._written |= update.written
+        self._recently_used.append(update.folders() | update.written)
+        for folder in self._written.difference(*self._recently_used):
+            filesystem, path = files.hadoop_path(self.spark, folder)
+            filesystem.delete(path, True)
+            self._written.remove(folder)
+
+    def unused_folders(self) -> set[str]:
+        """The current tables' folders that none of the last ``KEPT_VERSIONS`` reads. Ask while nothing is written."""
+        count = self._version_count()
+        manifests = map(self._manifest, range(max(count - KEPT_VERSIONS, 0) + 1, count + 1))
+        used = {folder for manifest in manifests for folder in StoreVersion(self.spark, self.root, manifest).folders()}
+        parents = {folder.rpartition("/")[0] for folder in used}
+        return {f"{parent}/{name}" for parent in parents for name in files.subfolders(self.spark, parent)} - used
 
     def _manifest(self, number: int) -> dict:
         if number == 0:

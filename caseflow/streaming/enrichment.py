@@ -1,7 +1,7 @@
 """Keeping enriched events and case summaries current while events arrive in any order.
 
 No event is ever too late, and a case can be far too large for one key of Spark's state store. So these
-jobs keep their history in stored tables, and revise it with the same operators as the batch jobs.
+jobs keep their history in stored tables, look up what a batch touches, and revise that with the batch operators.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,7 +14,6 @@ from caseflow.log import LogSpec, ProcessLog
 from caseflow.operators.cohorts import Target
 from caseflow.operators.enrich import sequence_events
 from caseflow.operators.ordering import OrderedGroups
-from caseflow.operators.skew import lookup_join
 from caseflow.runtime import materialize
 from caseflow.sources.store import StoreUpdate, TableStore
 from caseflow.streaming.micro_batches import update_per_batch, with_cases_of
@@ -31,9 +30,9 @@ def maintain_enriched_events(log: ProcessLog, store: TableStore) -> DataStreamWr
     key = [log.spec.case]
 
     def revise(batch: DataFrame, update: StoreUpdate) -> None:
-        arrived = update.append("history", batch)
+        arrived = update.append("history", batch, lookup_key=key)
         touched = materialize(arrived.select(columns(key)).distinct())
-        history = materialize(lookup_join(update.read("history"), touched, key, "left_semi"))
+        history = materialize(update.lookup("history", touched))
         revised = sequence_events(with_cases_of(ProcessLog(log.cases, history, log.spec), touched))
         update.upsert(EVENTS_TABLE, revised, key, replacing=touched)
 
@@ -50,16 +49,12 @@ def maintain_case_summary(log: ProcessLog, target: Target, store: TableStore) ->
     key, stretch = [spec.case], [spec.case, "_month"]
 
     def revise(batch: DataFrame, update: StoreUpdate) -> None:
-        arrived = update.append("history", batch.sortWithinPartitions("_month"))
+        arrived = update.append("history", batch, lookup_key=stretch)
         touched = materialize(arrived.select(columns(stretch)).distinct())
-        # The calendar bounds this list, which lets the scan skip the files of other months.
-        months = [month for (month,) in touched.select("_month").distinct().collect()]
-        candidates = update.read("history").where(F.col("_month").isin(months))
-        history = materialize(lookup_join(candidates, touched, stretch, "left_semi"))
-        update.upsert("months", _summarize_months(history, spec, target), stretch)
+        history = materialize(update.lookup("history", touched))
+        update.upsert("months", _summarize_months(history, spec, target), stretch, lookup_key=key)
         known = materialize(with_cases_of(log, touched.select(columns(key)).distinct()).case_lookup())
-        their_months = update.read("months").join(known, key, "left_semi")
-        update.upsert(SUMMARY_TABLE, _join_months(their_months, spec, target), key)
+        update.upsert(SUMMARY_TABLE, _join_months(update.lookup("months", known), spec, target), key)
 
     events = log.timed_events().select(*columns(spec.role_columns), month_of(column(spec.time)).alias("_month"))
     return update_per_batch(events, store, revise)

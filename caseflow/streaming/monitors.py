@@ -15,7 +15,7 @@ from caseflow.models.pruning import CORRELATION_CUTOFF, is_clash
 from caseflow.operators.cohorts import filter_activities
 from caseflow.runtime import materialize
 from caseflow.sources.store import StoreUpdate, TableStore
-from caseflow.streaming.micro_batches import first_sightings, update_per_batch, with_cases_of
+from caseflow.streaming.micro_batches import update_per_batch, with_cases_of
 
 ALERTS_TABLE = "alerts"
 DAILY_TABLE = "daily_activity"
@@ -50,8 +50,8 @@ def maintain_repeat_alerts(
         tallies = tally(batch)
         if "tallies" in update:
             fresh = materialize(tallies)
-            tallies = merge(update.read("tallies").join(fresh, key, "left_semi").unionByName(fresh))
-        tallies = update.upsert("tallies", tallies, key)
+            tallies = merge(update.lookup("tallies", fresh).unionByName(fresh))
+        tallies = update.upsert("tallies", tallies, key, lookup_key=key)
         alerts = tallies.where(F.col("cnt") > allowed).select(
             *columns(key),
             "cnt",
@@ -80,7 +80,7 @@ def maintain_daily_activity(
     # A streaming aggregation can't count distinct values, but it can count what de-duplication lets pass.
     visits = dated.select(columns([*key, spec.case])).where(column(spec.case).isNotNull())
     counts = (
-        occurrences.unionByName(first_sightings(visits, visits.columns), allowMissingColumns=True)
+        occurrences.unionByName(visits.distinct(), allowMissingColumns=True)
         .groupBy(columns(key))
         .agg(
             F.count_if(column(spec.case).isNull()).alias("n_events"),
@@ -108,4 +108,4 @@ def maintain_correlated_pairs(
         strong = pooled.where((F.col("feature_a") != F.col("feature_b")) & is_clash(F.col("r"), cutoff))
         update.replace(PAIRS_TABLE, strong.select("feature_a", "feature_b", "n_rows", "r"))
 
-    return update_per_batch(first_sightings(measures.select(columns([key, *names])), [key]), store, revise)
+    return update_per_batch(measures.select(columns([key, *names])).dropDuplicates([key]), store, revise)
