@@ -5,17 +5,18 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.config import ConfigError, RunConfig
-from caseflow.log import EnrichedLog
 from caseflow.operators.cohorts import EmptyCohortError, run_sql
-from caseflow.plans.analysis import run_analysis
+from caseflow.operators.quality import MisalignedError
+from caseflow.plans.analysis import read_reduced_table, results_store, run_analysis
 from caseflow.plans.export import export_cases
 from caseflow.plans.feeds import refresh_snapshot
-from caseflow.plans.snapshots import Snapshot, load_or_build
+from caseflow.plans.snapshots import ServedLog, Snapshot, UnreadableTimesError, load_or_build
 from caseflow.runtime import build_session
 from caseflow.sources.configured import open_source
 from caseflow.sources.csv_tables import write_csv
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("caseflow").setLevel(logging.DEBUG if debug else logging.INFO)
     try:
         arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
-    except (ConfigError, EmptyCohortError) as error:
+    except (ConfigError, EmptyCohortError, MisalignedError, UnreadableTimesError) as error:
         parser.exit(1, f"caseflow: {error}\n")
 
 
@@ -46,29 +47,33 @@ def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(report.coefficients)
 
 
+def _matrix(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Deliver the features that survived the day's stored analysis of one target, as a wide table."""
+    store = results_store(Snapshot(spark, arguments.store, arguments.config, arguments.day))
+    _deliver(read_reduced_table(store, arguments.target), arguments.output)
+
+
 def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build the day's snapshot unless it is complete, and describe its columns."""
-    _served_log(spark, arguments)
-    _deliver(Snapshot(spark, arguments.store, arguments.config, arguments.day).describe())
+    _deliver(_serve(spark, arguments).snapshot.describe())
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run SQL over the snapshot's cases p and events t."""
     parameters = dict(pair.split("=", 1) for pair in arguments.parameter)
-    _deliver(run_sql(_served_log(spark, arguments), arguments.statement, parameters), arguments.output)
+    _deliver(run_sql(_serve(spark, arguments).log, arguments.statement, parameters), arguments.output)
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Export the snapshot's cases as CSV files, and print their folder."""
-    log = _served_log(spark, arguments)
-    print(export_cases(log.cases, log.spec, TableStore(spark, arguments.output)))
+    log = _serve(spark, arguments).log
+    print(export_cases(log.cases, log.spec, arguments.output))
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Apply a case feed and an event feed to the day's snapshot."""
-    _served_log(spark, arguments)
-    snapshot = Snapshot(spark, arguments.store, arguments.config, arguments.day)
-    source = open_source(spark, arguments.config, arguments.data)
+    snapshot = _serve(spark, arguments).snapshot
+    source = partial(open_source, spark, arguments.config, arguments.data)
     case_feed, event_feed = spark.read.parquet(arguments.case_feed), spark.read.parquet(arguments.event_feed)
     refresh_snapshot(snapshot, source, case_feed, event_feed, arguments.event_id)
 
@@ -89,11 +94,9 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(query(spark, arguments.data), arguments.output)
 
 
-def _served_log(spark: SparkSession, arguments: argparse.Namespace) -> EnrichedLog:
-    config, data_dir = arguments.config, arguments.data
-    return load_or_build(
-        spark, config, arguments.store, arguments.day, lambda: open_source(spark, config, data_dir)
-    ).log
+def _serve(spark: SparkSession, arguments: argparse.Namespace) -> ServedLog:
+    source = partial(open_source, spark, arguments.config, arguments.data)
+    return load_or_build(spark, arguments.config, arguments.store, arguments.day, source)
 
 
 def _deliver(result: DataFrame, folder: str | None = None) -> None:
@@ -129,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
 
     add("analyse", _analyse, dated)
+    add("matrix", _matrix, dated, result).add_argument("target", help="the label of one of the targets")
     add("snapshot", _snapshot, dated)
     sql = add("sql", _sql, dated, result)
     sql.add_argument("statement")

@@ -4,6 +4,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from hashlib import sha256
 from typing import NoReturn, Self
 
 from caseflow.log import LogSpec
@@ -28,11 +29,15 @@ class RunConfig:
         source_cases: The name of the source's case table.
         source_events: The name of its event table.
         spec: Their role columns.
-        folder: The snapshot's folder in the store; the run's day by default.
+        folder: A folder in the store that holds this configuration's days apart from all others.
         case_table: The name of the enriched cases in the snapshot.
         event_table: The name of the enriched events there.
         connection: A JDBC URL, if the source is a database.
         connections: How many connections read one of its tables at a time.
+        connection_options: Further options of Spark's JDBC source, such as ``user`` and ``password``.
+        case_split: The column by whose ranges the connections share the case table; by default a suitable one.
+        event_split: The same for the event table.
+        strict_times: Fail on a missing or unreadable event time instead of setting the event aside.
         mockup: Make a mock log from CSV files instead of reading the source.
         debug: Log in detail.
         analysis: The ``analysis`` section, for ``AnalysisSpec.from_settings``.
@@ -46,6 +51,10 @@ class RunConfig:
     event_table: str = "timeseries"
     connection: str | None = field(default=None, repr=False)
     connections: int = 8
+    connection_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    case_split: str | None = None
+    event_split: str | None = None
+    strict_times: bool = False
     mockup: bool = False
     debug: bool = False
     analysis: Mapping = field(default_factory=dict)
@@ -66,25 +75,36 @@ class RunConfig:
             raise ConfigError("incomplete", f"raw_data_config lacks {missing}")
         tiebreak = (names["t_tiebreak_col"],) if names.get("t_tiebreak_col") else ()
         activity = names.get("t_activity_col") or "activity"
+        forms, options = source.get("t_datetime_formats"), source.get("SQL_OPTIONS")
+        forms = tuple(form for form in (forms if isinstance(forms, list) else [forms]) if isinstance(form, str))
         return cls(
             source_cases=names["p_Table"],
             source_events=names["t_Table"],
-            spec=LogSpec(names["p_index_col"], names["t_datetime_col"], activity, tiebreak),
+            spec=LogSpec(names["p_index_col"], names["t_datetime_col"], activity, tiebreak, time_forms=forms),
             folder=names.get("_DEFAULT_local_TMP_FOLDER_"),
             case_table=names.get("_DEFAULT_local_P_TABLE_", cls.case_table),
             event_table=names.get("_DEFAULT_local_T_TABLE_", cls.event_table),
             connection=names.get("SQL_URI"),
             connections=source.get("SQL_CONNECTIONS") or cls.connections,
+            connection_options=options if isinstance(options, dict) else {},
+            case_split=names.get("p_split_col"),
+            event_split=names.get("t_split_col"),
+            strict_times=bool(source.get("t_datetime_strict")),
             mockup="MOCKUP" in document or "MOCKUP" in source,
             debug="DEBUG" in document or "DEBUG" in source,
             analysis=document.get("analysis") or {},
         )
 
     def folder_on(self, day: date) -> str:
-        """The snapshot's folder for a run on that day."""
+        """The folder in the store under which a run on that day keeps its snapshot."""
         return day.isoformat() if self.folder is None else self.folder
 
 
+def settings_digest(settings: object) -> str:
+    """A short name for JSON-like settings, which doesn't reveal a password among them."""
+    return sha256(json.dumps(settings, sort_keys=True, default=str).encode()).hexdigest()[:16]
+
+
 def _json_object(text: str | None) -> dict:
     def refuse(constant: str) -> NoReturn:
         raise ValueError(f"{constant} is not JSON")

@@ -5,6 +5,8 @@ pass such values through the session's time zone, where daylight saving would mo
 functions use interval arithmetic instead.
 """
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -26,13 +28,18 @@ _YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def parse_time(text: Column) -> Column:
-    """Read a time whose written form varies by row; null for anything but a valid time."""
+def parse_time(text: Column, forms: Sequence[str] = ()) -> Column:
+    """Read a time whose written form varies by row; null for anything but a valid time.
+
+    ``forms`` are further Spark datetime patterns, which are tried first. Omitted parts read as 0, and a time with
+    a zone or an offset becomes UTC.
+    """
     text = F.trim(text)
     rotated = F.concat(text.substr(7, 4), F.lit("/"), text.substr(1, 5), F.substr(text, F.lit(11)))
     year_first = F.when(text.substr(3, 1) == "/", rotated).otherwise(text)
     well_formed = text.rlike(_TIME_TEXT) & year_first.substr(1, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
-    return F.when(well_formed, F.replace(year_first, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
+    standard = F.when(well_formed, F.replace(year_first, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
+    return F.coalesce(*(_parse_form(text, form) for form in forms), standard)
 
 
 def time_status(text: Column, parsed: Column) -> Column:
@@ -40,10 +47,10 @@ def time_status(text: Column, parsed: Column) -> Column:
     return F.when(parsed.isNotNull(), "ok").when(F.trim(text) != "", "invalid").otherwise("missing")
 
 
-def as_wall_clock(value: Column, data_type: DataType) -> Column:
+def as_wall_clock(value: Column, data_type: DataType, forms: Sequence[str] = ()) -> Column:
     """Bring text, dates and zoned timestamps to ``timestamp_ntz``; instants are read in UTC."""
     if isinstance(data_type, StringType):
-        return parse_time(value)
+        return parse_time(value, forms)
     if isinstance(data_type, TimestampType):
         return F.expr(_EPOCH) + F.unix_micros(value) * F.expr("INTERVAL 1 MICROSECOND")
     if isinstance(data_type, TimestampNTZType | DateType):
@@ -76,3 +83,12 @@ def coarse_duration(start: Column, end: Column, bucket_seconds: int = BUCKET_SEC
     """The exact seconds from ``start`` to a later or equal ``end``, floored to whole buckets."""
     seconds = (end - start).cast("long")
     return F.call_function("div", seconds, F.lit(bucket_seconds)) * bucket_seconds
+
+
+def _parse_form(text: Column, form: str) -> Column:
+    if not re.search("[XxZOVz]", re.sub("'[^']*'", "", form)):
+        # Spark's lenient parser makes instants only. Declaring the text UTC keeps the session's zone out of it.
+        text, form = F.concat(text, F.lit("|Z")), f"{form}|X"
+    instant = F.try_to_timestamp(text, F.lit(form))
+    written_year = F.year(F.to_timestamp_ntz(F.when(instant.isNotNull(), text), F.lit(form)).cast("date"))
+    return F.when(written_year.between(FIRST_YEAR, LAST_YEAR), as_wall_clock(instant, TimestampType()))

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from caseflow.functions.columns import column, columns, require_columns
 from caseflow.functions.times import BUCKET_SECONDS, as_wall_clock
@@ -19,6 +20,7 @@ class LogSpec:
         activity: What happened.
         tiebreak: Columns that order the events of a case at equal times; the activity by default.
         bucket_seconds: Durations are floored to multiples of this.
+        time_forms: Spark datetime patterns in which times may be written, besides the standard forms.
     """
 
     case: str
@@ -26,6 +28,7 @@ class LogSpec:
     activity: str
     tiebreak: tuple[str, ...] = ()
     bucket_seconds: int = BUCKET_SECONDS
+    time_forms: tuple[str, ...] = ()
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -43,12 +46,14 @@ class ProcessLog:
     """Raw cases and events, as ``bind_log`` returns them.
 
     The *log events* are those that have a time and belong to a known case. Repeated event rows all
-    count, whereas the rows of one case key are taken to be copies and count once.
+    count, whereas the rows of one case key are taken to be copies and count once. Where the times were text,
+    ``unreadable`` has the events without a valid one, as they were written.
     """
 
     cases: DataFrame
     events: DataFrame
     spec: LogSpec
+    unreadable: DataFrame | None = None
 
     def distinct_cases(self) -> DataFrame:
         """Every case once, with all its attributes."""
@@ -92,8 +97,10 @@ def bind_log(
     event_key = event_key or spec.case
     require_columns(cases, [spec.case], "case table")
     require_columns(events, [event_key, spec.time, spec.activity, *spec.tiebreak], "event table")
-    time = as_wall_clock(column(spec.time), events.schema[spec.time].dataType)
+    events, written_type = events.withColumnRenamed(event_key, spec.case), events.schema[spec.time].dataType
+    time = as_wall_clock(column(spec.time), written_type, spec.time_forms)
+    unreadable = events.where(time.isNull()) if isinstance(written_type, StringType) else None
     if strict_times:
         complaint = F.format_string("missing or unreadable event time: %s", column(spec.time).cast("string"))
         time = F.coalesce(time, F.raise_error(complaint))
-    return ProcessLog(cases, events.withColumn(spec.time, time).withColumnRenamed(event_key, spec.case), spec)
+    return ProcessLog(cases, events.withColumn(spec.time, time), spec, unreadable)

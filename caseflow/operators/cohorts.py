@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import column, columns
+from caseflow.functions.columns import column, columns, require_columns
 from caseflow.functions.times import wall_clock_literal
 from caseflow.log import EnrichedLog, LogSpec
 from caseflow.runtime import materialize
@@ -90,6 +90,39 @@ class Target:
         return F.least(count, F.lit(1)) if self.binary else count
 
 
+@dataclass(frozen=True)
+class Statements:
+    """A cohort and its targets, written in Spark SQL over the enriched cases ``p`` and events ``t``.
+
+    Attributes:
+        cases: Selects the case key and the columns that become features.
+        keys: Lists case keys; only the cases whose key it lists stay.
+        target: Gives each cohort case its key and one number per target. It can read the cohort as ``p_constrained``.
+    """
+
+    cases: str = "SELECT * FROM p"
+    keys: str | None = None
+    target: str | None = None
+
+    def select(self, log: EnrichedLog) -> DataFrame:
+        """The rows of ``cases`` that ``keys`` lists, each once."""
+        key, cohort = log.spec.case, run_sql(log, self.cases)
+        require_columns(cohort, [key], "statement for cases")
+        if self.keys is not None:
+            listed = run_sql(log, self.keys)
+            listed = listed.select(column(key)) if key in listed.columns else listed.toDF(key)
+            cohort = cohort.join(listed.distinct(), key, "left_semi")
+        return cohort.distinct()
+
+    def measure(self, log: EnrichedLog, cohort: DataFrame) -> DataFrame:
+        """The rows of ``target``, with its numbers as doubles."""
+        key, targets = log.spec.case, run_sql(log, self.target, p_constrained=cohort)
+        require_columns(targets, [key], "statement for targets")
+        if len(targets.columns) < 2:
+            raise ValueError("the statement for targets gives nothing but the key")
+        return targets.withColumns({name: column(name).cast("double") for name in targets.columns if name != key})
+
+
 def require_cases(cohort: DataFrame, constraints: str) -> DataFrame:
     """Pass a cohort on, or fail if it is empty."""
     if cohort.isEmpty():
@@ -151,11 +184,14 @@ def select_by_activity(
     return require_cases(materialize(cohort.join(active, spec.case, "left_semi")), "activity constraints")
 
 
-def run_sql(log: EnrichedLog, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Run any Spark SQL query over ``p``, the enriched cases, and ``t``, the enriched events.
+def run_sql(
+    log: EnrichedLog, query: str, parameters: Mapping[str, object] | None = None, **tables: DataFrame
+) -> DataFrame:
+    """Run any Spark SQL query over ``p``, the enriched cases, ``t``, the enriched events, and further ``tables``.
 
-    ``:name`` in the text stands for a parameter. The two table names exist for this query only.
+    ``:name`` in the text stands for a parameter. The table names exist for this query only.
     """
+    tables = {"p": log.cases, "t": log.events, **tables}
+    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    scoped = f"WITH p AS (SELECT * FROM {{cases}}), t AS (SELECT * FROM {{events}}) (\n{body}\n)"
-    return log.cases.sparkSession.sql(scoped, dict(parameters or {}), cases=log.cases, events=log.events)
+    return log.cases.sparkSession.sql(f"WITH {names} (\n{body}\n)", dict(parameters or {}), **tables)

@@ -24,7 +24,8 @@ def screen_event_deliveries(feed: DataFrame, spec: LogSpec, event_id: str) -> Da
     The status is ``accepted`` or the first defect: ``no_id``, ``no_key``, ``no_time`` or ``bad_time``.
     The original text moves to ``time_text``; only accepted rows get a parsed time.
     """
-    parsed = feed.withColumns({"time_text": column(spec.time), spec.time: parse_time(column(spec.time))})
+    text = column(spec.time)
+    parsed = feed.withColumns({"time_text": text, spec.time: parse_time(text, spec.time_forms)})
     readability = time_status(F.col("time_text"), column(spec.time))
     status = (
         F.when(column(event_id).isNull(), "no_id")

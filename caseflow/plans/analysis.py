@@ -5,15 +5,16 @@ which the target's own events contribute; choose ``attributes`` known at intake
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.config import ConfigError, RunConfig
+from caseflow.config import ConfigError, RunConfig, settings_digest
 from caseflow.features.encoding import Encoding, activity_count_matrix
 from caseflow.features.kinds import KINDS, infer_kinds
 from caseflow.features.matrix import FeatureMatrix
@@ -35,22 +36,25 @@ from caseflow.models.summary import Summary
 from caseflow.operators.cohorts import (
     ActivityConstraints,
     CaseConstraints,
+    Statements,
     Target,
     select_by_activity,
     select_cases,
 )
 from caseflow.operators.enrich import elapsed_span
 from caseflow.operators.quality import require_aligned
-from caseflow.plans.snapshots import load_or_build
-from caseflow.runtime import local_table, materialize
+from caseflow.plans.snapshots import Snapshot, load_or_build
+from caseflow.runtime import local_table, materialize, side_by_side
 from caseflow.sources.configured import open_source
 from caseflow.sources.store import TableStore
 
-RESULTS_FOLDER = "analysis"
+RESULTS_FOLDER = "analysis-results"
 
 # What a configuration without targets explains: the count of the two coded activities that mean rework.
 DEFAULT_TARGETS = {"rework": {"activities": ["act_qqrr_", "act_rrss_"]}}
 
+_TARGET_PREFIX = "_target_"
+
 _logger = logging.getLogger(__name__)
 
 
@@ -66,19 +70,21 @@ class AnalysisSpec:
         cases: Constraints on whole cases.
         activities: Constraints on their activities.
         thresholds: When a feature is dropped.
+        sql: Statements that select the cases before any constraint, and may take the place of ``targets``.
     """
 
-    targets: Mapping[str, Target]
+    targets: Mapping[str, Target] = field(default_factory=dict)
     attributes: Sequence[str] | None = None
     exclude: Sequence[str] = ()
     kinds: Mapping[str, str] = field(default_factory=dict)
     cases: CaseConstraints | None = None
     activities: ActivityConstraints | None = None
     thresholds: Thresholds = DEFAULT_THRESHOLDS
+    sql: Statements | None = None
 
     def __post_init__(self) -> None:
-        if not self.targets:
-            raise ValueError("an analysis needs at least one target")
+        if bool(self.targets) == bool(self.sql and self.sql.target):
+            raise ValueError("an analysis needs either some targets or a statement for them")
         if unknown := set(self.kinds.values()) - set(KINDS):
             raise ValueError(f"a kind is one of {KINDS}, not {unknown}")
         watched = [self.activities.activities] if self.activities else []
@@ -94,9 +100,10 @@ class AnalysisSpec:
             "cases": _case_constraints,
             "activities": lambda section: ActivityConstraints(**section),
             "thresholds": lambda section: Thresholds(**section),
+            "sql": lambda section: Statements(**section),
         }
         try:
-            settings = {"targets": DEFAULT_TARGETS, **settings}
+            settings = {"targets": {} if "target" in settings.get("sql", ()) else DEFAULT_TARGETS, **settings}
             return cls(**{key: readers[key](value) if key in readers else value for key, value in settings.items()})
         except (AttributeError, TypeError, ValueError) as error:
             raise ConfigError("incomplete", f"in the analysis section: {error}") from error
@@ -104,7 +111,7 @@ class AnalysisSpec:
     @property
     def target_columns(self) -> dict[str, str]:
         """The column of each target. Labels are free text, so the columns are numbered instead."""
-        return {label: f"_target_{number}" for number, label in enumerate(self.targets, start=1)}
+        return _number_targets(self.targets)
 
     def target_measures(self, roles: LogSpec) -> list[Column]:
         """The aggregates over a case's events that give the target columns."""
@@ -132,25 +139,32 @@ class Analysis:
 
 def analyse(log: EnrichedLog, spec: AnalysisSpec) -> Analysis:
     """Select the cohort of an enriched log and analyse it; fail if a constraint leaves no case."""
-    key = log.spec.case
-    cohort = select_cases(log.cases, spec.cases, [key, *spec.attributes_of(log.cases, key)])
+    key, cases = log.spec.case, spec.sql.select(log) if spec.sql else log.cases
+    attributes = spec.attributes_of(cases, key)
+    if spec.targets:
+        outcomes = spec.target_columns
+        counted = log.events.groupBy(column(key)).agg(*spec.target_measures(log.spec))
+        cohort = select_cases(cases.join(counted, key, "left"), spec.cases, [key, *attributes, *outcomes.values()])
+    else:
+        cohort = select_cases(cases, spec.cases, cases.columns)
     if spec.activities:
         cohort = select_by_activity(cohort, log.events, log.spec, spec.activities)
-    counted = log.events.groupBy(column(key)).agg(*spec.target_measures(log.spec))
-    targets = materialize(counted.join(cohort, key, "left_semi"))
-    require_aligned(cohort, targets, key)
-    encoding = _learn_encoding(cohort, key, spec)
-    return _eliminate_for_targets(cohort.join(targets, key), key, encoding, spec)
+    if not spec.targets:
+        measured = spec.sql.measure(log, cohort)
+        outcomes = _number_targets(name for name in measured.columns if name != key)
+        targets = materialize(measured.withColumnsRenamed(outcomes))
+        require_aligned(cohort, targets, key)
+        cohort = materialize(cohort.join(targets, key))
+    return _analyse_cohort(cohort, key, attributes, outcomes, spec)
 
 
 def analyse_cases(cases: DataFrame, key: str, spec: AnalysisSpec) -> Analysis:
     """Analyse cases that already carry ``spec.target_measures``, which saves a pass over the events."""
-    if spec.activities:
-        raise ValueError("activity constraints need the events; use analyse")
-    outcomes = list(spec.target_columns.values())
-    cohort = select_cases(cases, spec.cases, [key, *spec.attributes_of(cases, key), *outcomes])
-    require_aligned(cohort, cohort.dropna(subset=outcomes), key)
-    return _eliminate_for_targets(cohort, key, _learn_encoding(cohort, key, spec), spec)
+    if spec.activities or spec.sql:
+        raise ValueError("activity constraints and statements need the events; use analyse")
+    attributes, outcomes = spec.attributes_of(cases, key), spec.target_columns
+    cohort = select_cases(cases, spec.cases, [key, *attributes, *outcomes.values()])
+    return _analyse_cohort(cohort, key, attributes, outcomes, spec)
 
 
 def publish_results(
@@ -161,21 +175,36 @@ def publish_results(
     Given their matrix, also store it reduced to each label's survivors, as ``matrix`` and ``features``.
     """
     report = report_eliminations(store.spark, results)
+    tables = {name: table.coalesce(1) for name, table in vars(report).items()}
+    if matrix is not None:
+        reduced = {label: matrix.restrict(result.fit.features) for label, result in results.items()}
+        tables["matrix"] = _labelled({label: each.rows for label, each in reduced.items()})
+        tables["features"] = _labelled({label: each.name_table() for label, each in reduced.items()}).coalesce(1)
     with store.update() as update:
         update.clear()
-        for name, table in vars(report).items():
-            update.replace(name, table.coalesce(1))
-        for label, result in results.items():
-            _logger.info("%s: pruned %s", label, result.pruned)
-            for candidate in result.candidates:
-                _logger.info("%s: %s", label, candidate)
-            if matrix is not None:
-                reduced = matrix.restrict(result.fit.features)
-                update.append("matrix", reduced.rows.select(F.lit(label).alias("label"), "*"))
-                update.append("features", reduced.name_table().select(F.lit(label).alias("label"), "*"))
+        side_by_side(store.spark, *(partial(update.replace, name, table) for name, table in tables.items()))
+    for label, result in results.items():
+        _logger.info("%s: pruned %s", label, result.pruned)
+        for candidate in result.candidates:
+            _logger.info("%s: %s", label, candidate)
     return report
 
 
+def read_reduced_table(store: TableStore, label: str) -> DataFrame:
+    """A label's published matrix as a wide table: the case key, and one named column per surviving feature."""
+    version = store.current()
+    rows, features = (version.read(name).where(F.col("label") == label) for name in ("matrix", "features"))
+    names = tuple(row.feature for row in features.orderBy("position").collect())
+    targets = (name for name in rows.columns if name.startswith(_TARGET_PREFIX))
+    return FeatureMatrix(rows.drop("label", *targets), names).to_columns()
+
+
+def results_store(snapshot: Snapshot) -> TableStore:
+    """Where the results of a snapshot's configured analysis go. Other analyses of it have folders of their own."""
+    folder = f"{snapshot.store.root}/{RESULTS_FOLDER}/{settings_digest(snapshot.config.analysis)}"
+    return TableStore(snapshot.store.spark, folder)
+
+
 def run_analysis(
     spark: SparkSession, config: RunConfig | str, store_dir: str, day: date, data_dir: str | None = None
 ) -> EliminationReport:
@@ -184,8 +213,9 @@ def run_analysis(
     spec = AnalysisSpec.from_settings(config.analysis)
     served = load_or_build(spark, config, store_dir, day, lambda: open_source(spark, config, data_dir))
     analysis = analyse(served.log, spec)
-    results_store = TableStore(spark, f"{store_dir}/{config.folder_on(day)}/{RESULTS_FOLDER}")
-    return publish_results(analysis.results, results_store, analysis.matrix)
+    store = results_store(served.snapshot)
+    _logger.info("storing the results in %s", store.root)
+    return publish_results(analysis.results, store, analysis.matrix)
 
 
 def explain_span(
@@ -208,21 +238,29 @@ def explain_span(
     )
 
 
-def _learn_encoding(cohort: DataFrame, key: str, spec: AnalysisSpec) -> Encoding:
-    """Kinds and labels come from the cohort alone."""
-    return Encoding.learn(cohort, key, infer_kinds(cohort, spec.attributes_of(cohort, key), spec.kinds))
+def _number_targets(labels: Iterable[str]) -> dict[str, str]:
+    return {label: f"{_TARGET_PREFIX}{number}" for number, label in enumerate(labels, start=1)}
+
 
+def _labelled(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (table.select(F.lit(label).alias("label"), "*") for label, table in tables.items()))
 
-def _eliminate_for_targets(cohort: DataFrame, key: str, encoding: Encoding, spec: AnalysisSpec) -> Analysis:
-    """All targets share one stored matrix and one pass that summarises it."""
-    outcomes = list(spec.target_columns.values())
-    encoded = encoding.encode(cohort, [key, *outcomes])
+
+def _analyse_cohort(
+    cohort: DataFrame, key: str, attributes: Sequence[str], outcomes: Mapping[str, str], spec: AnalysisSpec
+) -> Analysis:
+    """Kinds and labels come from the stored cohort alone. All targets share one stored matrix and its summary."""
+    names = list(outcomes.values())
+    _, encoding = side_by_side(
+        cohort.sparkSession,
+        lambda: require_aligned(cohort, cohort.dropna(subset=names), key),
+        lambda: Encoding.learn(cohort, key, infer_kinds(cohort, attributes, spec.kinds)),
+    )
+    encoded = encoding.encode(cohort, [key, *names])
     matrix = encoded.with_rows(materialize(encoded.rows))
-    regressions = regress(matrix, outcomes)
-    results = {
-        label: eliminate(regressions[name], spec.thresholds) for label, name in spec.target_columns.items()
-    }
-    return Analysis(encoding, matrix, regressions[outcomes[0]].summary, results)
+    regressions = regress(matrix, names)
+    results = {label: eliminate(regressions[name], spec.thresholds) for label, name in outcomes.items()}
+    return Analysis(encoding, matrix, regressions[names[0]].summary, results)
 
 
 def _case_constraints(section: Mapping) -> CaseConstraints:

@@ -1,34 +1,39 @@
 """Exporting enriched cases as CSV."""
 
+import json
 import uuid
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caseflow.log import LogSpec
 from caseflow.operators.timeline import number_cases
 from caseflow.runtime import materialize
+from caseflow.sources import files
 from caseflow.sources.csv_tables import read_csv, write_csv
-from caseflow.sources.store import TableStore
 
+# Like the folders of drafts and of earlier exports, this name is one that readers of data files skip.
+_SCHEMA_FILE = "_schema.json"
 
-def export_cases(cases: DataFrame, spec: LogSpec, store: TableStore) -> str:
-    """Write stored cases as CSV files in order of ``row_id``, and return their folder.
 
-    The folder is a new one. Once it is complete, it replaces the store's earlier export for all readers.
+def export_cases(cases: DataFrame, spec: LogSpec, root: str) -> str:
+    """Write stored cases as CSV files in order of ``row_id`` to ``<root>/cases``, and return that folder.
+
+    The folder appears only once it is complete. An earlier export makes way for it, and is kept in ``_earlier``.
     """
-    folder = f"cases-{uuid.uuid4().hex}"
+    spark, name = cases.sparkSession, uuid.uuid4().hex
+    folder, draft = f"{root}/cases", f"{root}/_drafts/{name}"
     # Sorting samples its input first, which would otherwise number the cases twice.
     numbered = materialize(number_cases(cases, spec))
-    with store.update() as update:
-        write_csv(numbered.orderBy("row_id"), f"{store.root}/{folder}")
-        update.notes["export"] = {"folder": folder, "schema": numbered.schema.jsonValue()}
-    return f"{store.root}/{folder}"
-
-
-def read_export(store: TableStore) -> DataFrame:
-    """Read the newest complete export back, with its types."""
-    export = store.current().notes.get("export")
-    if export is None:
-        raise LookupError(f"nothing has been exported to {store.root}")
-    return read_csv(store.spark, f"{store.root}/{export['folder']}", StructType.fromJson(export["schema"]))
+    write_csv(numbered.orderBy("row_id"), draft)
+    files.publish_text(spark, f"{draft}/{_SCHEMA_FILE}", numbered.schema.json())
+    if files.exists(spark, folder):
+        files.move(spark, folder, f"{root}/_earlier/{datetime.now():%Y%m%d-%H%M%S}-{name}")
+    files.move(spark, draft, folder)
+    return folder
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Read an export back, with its types."""
+    return read_csv(spark, folder, StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/{_SCHEMA_FILE}"))))

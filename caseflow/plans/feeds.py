@@ -1,6 +1,7 @@
 """Keeping stored tables and snapshots current from feeds of new and corrected rows."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,13 @@ from caseflow.operators.enrich import roll_up_cases, sequence_events
 from caseflow.operators.skew import lookup_join
 from caseflow.plans.snapshots import Snapshot
 from caseflow.runtime import materialize
-from caseflow.sources.store import TableStore
+from caseflow.sources.store import StoreUpdate, TableStore
+
+# What a refreshed snapshot keeps beside its enriched tables: the current raw rows, and the case of each event.
+_RAW_CASES, _RAW_EVENTS, _EVENT_HOMES = "raw_cases", "raw_events", "event_homes"
+
+# Fewer changes than twice this are not worth compacting.
+_FEW_CHANGES = 1_000_000
 
 
 class FedTable:
@@ -51,6 +58,7 @@ class FedTable:
         with self._store.update() as update:
             update.append("changes", as_changes(screened, update.read("loaded")))
             update.append("quarantine", rejected(screened))
+        self._compact_if_due()
 
     def upsert_by_day(self, feed: DataFrame) -> None:
         """Work off a backlog: quarantine its unusable deliveries, then update once per delivery day."""
@@ -62,13 +70,13 @@ class FedTable:
         for (delivery_day,) in sorted(backlog.select("_day").distinct().collect()):
             with self._store.update() as update:
                 update.append("changes", changes.where(F.col("_day") == delivery_day).drop("_day"))
+        self._compact_if_due()
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``delivered_at`` and ``delivery_id`` that set it, if any."""
         version = self._store.current()
         if "changes" not in version:
-            unversioned = {name: F.lit(None).cast(data_type) for name, data_type in VERSION_COLUMNS.items()}
-            return version.read("loaded").withColumns(unversioned)
+            return _unversioned(version.read("loaded"))
         return apply_changes(version.read("loaded"), version.read("changes"), self._key)
 
     def quarantine(self) -> DataFrame:
@@ -78,38 +86,71 @@ class FedTable:
     def compact(self) -> None:
         """Forget the deliveries that have been overtaken, which speeds up reads and changes no result."""
         with self._store.update() as update:
-            update.replace("changes", winning_deliveries(update.read("changes"), self._key))
+            winners = update.replace("changes", winning_deliveries(update.read("changes"), self._key))
+            update.notes["compacted"] = max(winners.count(), _FEW_CHANGES)
+
+    def _compact_if_due(self) -> None:
+        """Compact whenever the changes have doubled, which costs each delivery a constant on average."""
+        version = self._store.current()
+        if "changes" in version and version.read("changes").count() > 2 * version.notes.get("compacted", _FEW_CHANGES):
+            self.compact()
 
 
 def refresh_snapshot(
-    snapshot: Snapshot, source: ProcessLog, case_feed: DataFrame, event_feed: DataFrame, event_id: str
+    snapshot: Snapshot,
+    read_source: Callable[[], ProcessLog],
+    case_feed: DataFrame,
+    event_feed: DataFrame,
+    event_id: str,
 ) -> EnrichedLog:
-    """Apply both feeds to a snapshot that was built from ``source``, as a full rebuild would.
+    """Apply both feeds to a snapshot, as a full rebuild would, and publish everything together.
 
-    Only the touched cases are enriched and written anew. The snapshot keeps the changes it has seen, so
-    that later feeds build on them, and publishes everything together.
+    The first refresh copies the source that the snapshot was built from into it, bucketed by key. From then on a
+    refresh looks up, enriches and writes only the cases that its feeds touch, and the source isn't read again.
     """
-    spec, config = source.spec, snapshot.config
+    spec, config = snapshot.config.spec, snapshot.config
     key = [spec.case]
-    case_changes = as_changes(screen_case_deliveries(case_feed, spec.case), source.cases)
-    event_changes = as_changes(screen_event_deliveries(event_feed, spec, event_id), source.events)
     with snapshot.store.update() as update:
-        changed_cases = update.append("case_changes", case_changes).select(columns(key))
-        changed_events = update.append("event_changes", event_changes).select(column(event_id)).distinct()
-
-        # A correction touches every case that its event has ever belonged to.
-        home = columns([event_id, spec.case])
-        homes = source.events.select(home).union(update.read("event_changes").select(home))
-        left_or_joined = lookup_join(homes, changed_events, [event_id], "left_semi").select(columns(key))
-        touched = materialize(left_or_joined.union(changed_cases).dropna().distinct())
-
-        def current_rows(table: DataFrame, changes: str, row_key: str) -> DataFrame:
-            of_touched = materialize(lookup_join(table, touched, key, "left_semi"))
-            return apply_changes(of_touched, update.read(changes), row_key).select(columns(table.columns))
-
-        cases = current_rows(source.cases, "case_changes", spec.case).dropDuplicates(key)
-        events = current_rows(source.timed_events(), "event_changes", event_id)
-        log = ProcessLog(materialize(cases.join(touched, key, "left_semi")), materialize(events), spec)
+        if _RAW_EVENTS not in update:
+            _copy_source(read_source(), event_id, update)
+        raw_events = update.read(_RAW_EVENTS)
+        delivered_cases = as_changes(screen_case_deliveries(case_feed, spec.case), update.read(_RAW_CASES))
+        delivered_events = as_changes(screen_event_deliveries(event_feed, spec, event_id), raw_events)
+        new_cases, _ = _overtaking(delivered_cases, spec.case, _RAW_CASES, update)
+        new_events, old_homes = _overtaking(delivered_events, event_id, _EVENT_HOMES, update)
+        # A correction touches the case that its event leaves as well as the one that it joins.
+        homes = (table.select(columns(key)) for table in (new_cases, new_events, old_homes))
+        touched = materialize(reduce(DataFrame.union, homes).dropna().distinct())
+
+        staying = lookup_join(materialize(update.lookup(_RAW_EVENTS, touched)), new_events, [event_id], "left_anti")
+        current = staying.unionByName(new_events, allowMissingColumns=True).select(columns(raw_events.columns))
+        events = update.upsert(_RAW_EVENTS, current, key, replacing=touched)
+        update.upsert(_EVENT_HOMES, new_events.select(columns(update.read(_EVENT_HOMES).columns)), [event_id])
+        update.upsert(_RAW_CASES, new_cases, key)
+        attributes = [name for name in new_cases.columns if name in update.read(config.case_table).columns]
+        log = ProcessLog(materialize(update.lookup(_RAW_CASES, touched).select(columns(attributes))), events, spec)
         sequenced = update.upsert(config.event_table, sequence_events(log), key, replacing=touched)
         update.upsert(config.case_table, roll_up_cases(log, sequenced), key, replacing=touched)
     return snapshot.read()
+
+
+def _copy_source(source: ProcessLog, event_id: str, update: StoreUpdate) -> None:
+    key = [source.spec.case]
+    update.replace(_RAW_CASES, _unversioned(source.distinct_cases().drop(*VERSION_COLUMNS)), lookup_key=key)
+    events = update.replace(_RAW_EVENTS, source.timed_events(), lookup_key=key)
+    homes = events.select(columns([event_id, *key])).dropna().distinct()
+    update.replace(_EVENT_HOMES, _unversioned(homes), lookup_key=[event_id])
+
+
+def _overtaking(deliveries: DataFrame, key: str, table: str, update: StoreUpdate) -> tuple[DataFrame, DataFrame]:
+    """The winning deliveries that are newer than a table's rows of their key, and the rows that they overtake."""
+    winners = materialize(winning_deliveries(deliveries, key))
+    stored, version = materialize(update.lookup(table, winners)), F.struct(*VERSION_COLUMNS)
+    compared = winners.join(stored.groupBy(column(key)).agg(F.max(version).alias("_stored")), key, "left")
+    newer = compared.where(F.coalesce(version > F.col("_stored"), F.lit(True))).select(columns(deliveries.columns))
+    newer = materialize(newer)
+    return newer, stored.join(newer, key, "left_semi")
+
+
+def _unversioned(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in VERSION_COLUMNS.items()})

@@ -1,16 +1,15 @@
 """Daily snapshots: enrich a log once a day, and serve every later run from the store."""
 
-import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
-from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.config import RunConfig
+from caseflow.config import RunConfig, settings_digest
 from caseflow.functions.columns import column
 from caseflow.log import EnrichedLog, ProcessLog
 from caseflow.operators.enrich import (
@@ -26,22 +25,29 @@ from caseflow.sources.store import StoreUpdate, TableStore
 
 RUN_LOG_FOLDER = "run_log"
 
+# The table of events whose written time is unreadable, and the note with their number.
+UNREADABLE = "unreadable_events"
+
 _logger = logging.getLogger(__name__)
 
 
+class UnreadableTimesError(ValueError):
+    """A strict configuration met events without a valid time."""
+
+
 class Snapshot:
-    """The enriched tables of one configuration and day, in that day's folder of a store."""
+    """The enriched tables of one day and one set of settings, in ``<store>/[<folder>/]<day>/<digest>``."""
 
     def __init__(self, spark: SparkSession, store_dir: str, config: RunConfig, day: date) -> None:
-        if config.case_table == config.event_table:
-            raise ValueError(f"cases and events can't both be stored as {config.case_table!r}")
+        if len({config.case_table, config.event_table, UNREADABLE}) < 3:
+            raise ValueError(f"cases and events need names of their own, not {config.case_table, config.event_table}")
         self.config = config
-        self.store = TableStore(spark, f"{store_dir}/{config.folder_on(day)}")
+        self.store = TableStore(spark, "/".join([store_dir, *_location(config, day)]))
 
     def is_complete(self) -> bool:
-        """Tell whether both tables are published, and were built from this source with these roles."""
-        notes = self.store.current().notes
-        return all(notes.get(name) == self._origin() for name in (self.config.case_table, self.config.event_table))
+        """Tell whether both tables are published."""
+        version = self.store.current()
+        return self.config.case_table in version and self.config.event_table in version
 
     def read(self) -> EnrichedLog:
         """Both tables, from the same version."""
@@ -51,26 +57,28 @@ class Snapshot:
     def build(self, log: ProcessLog, on_stored: Callable[[str], None] | None = None) -> EnrichedLog:
         """Enrich a log, and publish both tables together in place of all that the snapshot held.
 
-        ``on_stored`` is told of each table once it is written.
+        Events with an unreadable time are stored beside them as written; if the configuration is strict, they fail
+        the build instead. ``on_stored`` is told of each enriched table once it is written.
         """
         report = on_stored or (lambda name: _logger.debug("stored %s in %s", name, self.store.root))
         with self.store.update() as update:
             update.clear()
-            events = self._replace(update, self.config.event_table, sequence_events(log))
+            self._set_aside_unreadable(log, update)
+            events = update.replace(self.config.event_table, sequence_events(log))
             report(self.config.event_table)
-            self._replace(update, self.config.case_table, roll_up_cases(log, events))
+            update.replace(self.config.case_table, roll_up_cases(log, events))
             report(self.config.case_table)
         return self.read()
 
     def rebuild_events(self, log: ProcessLog) -> DataFrame:
         """Replace only the enriched events, and return them as stored."""
         with self.store.update() as update:
-            return self._replace(update, self.config.event_table, sequence_events(log))
+            return update.replace(self.config.event_table, sequence_events(log))
 
     def rebuild_cases(self, log: ProcessLog) -> DataFrame:
         """Replace only the enriched cases, and return them as stored."""
         with self.store.update() as update:
-            return self._replace(update, self.config.case_table, summarize_cases(log))
+            return update.replace(self.config.case_table, summarize_cases(log))
 
     def describe(self) -> DataFrame:
         """List the columns of both stored tables with their source, position, type, role and fill."""
@@ -86,22 +94,33 @@ class Snapshot:
             described(log.events, (config.event_table, config.source_events), DERIVED_EVENT_COLUMNS, event_roles)
         )
 
-    def _replace(self, update: StoreUpdate, name: str, rows: DataFrame) -> DataFrame:
-        update.notes[name] = self._origin()
-        return update.replace(name, rows)
+    def _set_aside_unreadable(self, log: ProcessLog, update: StoreUpdate) -> None:
+        time = column(log.spec.time)
+        if self.config.strict_times:
+            lost = log.events.where(time.isNull()) if log.unreadable is None else log.unreadable
+            if examples := [text for (text,) in lost.select(time).take(5)]:
+                raise UnreadableTimesError(f"some events have no readable time, such as {examples}")
+        elif log.unreadable is not None:
+            update.notes[UNREADABLE] = count = update.replace(UNREADABLE, log.unreadable).count()
+            if count:
+                _logger.warning("%d events have no readable time; see %s in %s", count, UNREADABLE, self.store.root)
+
 
-    def _origin(self) -> str:
-        """A digest of the settings that shape the tables; a connection may hold a password."""
-        config = self.config
-        source = [config.source_cases, config.source_events, config.connection, config.mockup]
-        return sha256(json.dumps([source, astuple(config.spec)]).encode()).hexdigest()
+def _location(config: RunConfig, day: date) -> list[str]:
+    """The path of a snapshot. Its digest keeps apart the configured folders that come to the same safe name."""
+    source = [config.source_cases, config.source_events, config.connection, config.connection_options, config.mockup]
+    shape = [astuple(config.spec), config.strict_times, config.folder_on(day), config.case_table, config.event_table]
+    folders = [] if config.folder_on(day) == day.isoformat() else filter(None, config.folder.split("/"))
+    safe = (re.sub("[^A-Za-z0-9-]", "_", folder)[:100] for folder in folders)
+    return [*safe, day.isoformat(), settings_digest([source, shape])]
 
 
 @dataclass(frozen=True)
 class ServedLog:
-    """A day's enriched log, and whether it was already in the store."""
+    """A day's enriched log, the snapshot that holds it, and whether that was already in the store."""
 
     log: EnrichedLog
+    snapshot: Snapshot
     reused: bool
 
 
@@ -115,12 +134,18 @@ def load_or_build(
 ) -> ServedLog:
     """Record the run, and serve the day's snapshot. The source is read only if that isn't complete."""
     record_run(spark, f"{store_dir}/{RUN_LOG_FOLDER}", config, day)
-    snapshot = Snapshot(spark, store_dir, config, day)
+    return serve(Snapshot(spark, store_dir, config, day), read_source, on_stored)
+
+
+def serve(
+    snapshot: Snapshot, read_source: Callable[[], ProcessLog], on_stored: Callable[[str], None] | None = None
+) -> ServedLog:
+    """Read a snapshot, after building it if it isn't complete."""
     if snapshot.is_complete():
         _logger.info("reusing the snapshot in %s", snapshot.store.root)
-        return ServedLog(snapshot.read(), reused=True)
+        return ServedLog(snapshot.read(), snapshot, reused=True)
     _logger.info("building the snapshot in %s", snapshot.store.root)
-    return ServedLog(snapshot.build(read_source(), on_stored), reused=False)
+    return ServedLog(snapshot.build(read_source(), on_stored), snapshot, reused=False)
 
 
 def compare_snapshots(old: EnrichedLog, new: EnrichedLog, was_known: Column) -> DataFrame:

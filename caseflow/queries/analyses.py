@@ -4,20 +4,23 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.features.encoding import DesignMatrix
-from caseflow.features.kinds import CATEGORY
+from caseflow.config import RunConfig
+from caseflow.features.encoding import DesignMatrix, Encoding
+from caseflow.features.kinds import CATEGORY, MISSING_LABEL, infer_kinds
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.functions.times import month_of, wall_clock_literal
 from caseflow.log import LogSpec, ProcessLog, bind_log
 from caseflow.models.diagnostics import diagnose, residuals
 from caseflow.models.elimination import feature_fates
+from caseflow.models.group_effects import group_effects
 from caseflow.models.grouped import fit_moving_months
 from caseflow.models.scoring import ScoringModel, evaluate_scores
-from caseflow.operators.cohorts import Target, select_cases
+from caseflow.operators.cohorts import Statements, Target, select_cases
 from caseflow.operators.deliveries import accepted, screen_case_deliveries, winning_deliveries
 from caseflow.operators.enrich import case_extents, summarize_cases
 from caseflow.plans.analysis import (
@@ -26,14 +29,19 @@ from caseflow.plans.analysis import (
     analyse_cases,
     explain_span,
     publish_results,
+    read_reduced_table,
     run_analysis,
 )
+from caseflow.plans.requests import run_requests
 from caseflow.queries.invoices import (
     ANY_REWORK,
     CONFIG,
     IN_PERIOD,
     NOT_FEATURES,
+    QUESTION,
+    REMINDER,
     REPETITIVE,
+    REVIEW,
     REWORK,
     ROLES,
     WATCHED,
@@ -42,6 +50,9 @@ from caseflow.queries.invoices import (
 )
 from caseflow.queries.records import restore_source_files
 from caseflow.runtime import materialize, scratch_folder
+from caseflow.sources.configured import open_source
+from caseflow.sources.line_files import read_headed_files
+from caseflow.sources.mock import mock_log, mock_records
 from caseflow.sources.tables import read_table
 
 # The amount of rework, explained by everything that is known about a finished case.
@@ -53,6 +64,21 @@ INTAKE_RISK = AnalysisSpec(
     attributes=("channel", "current_total", "item_count", "purchasing_group", "some_ord1", "tax_total"),
 )
 
+# The hours that reviewed cases spend waiting after a question or a reminder.
+WAITING_FOR_ANSWERS = Statements(
+    cases="""
+        SELECT case_key, created_at, channel, cost_code, current_total, item_count, purchasing_group, some_ord1
+        FROM p WHERE created_at >= TIMESTAMP_NTZ '2010-01-01'""",
+    keys=f"SELECT case_key FROM t WHERE activity = '{REVIEW}'",
+    target=f"""
+        SELECT case_key, coalesce(waited, 0) / 3600 AS waiting_hours
+        FROM p_constrained LEFT JOIN (
+            SELECT case_key, sum(dur_out) AS waited FROM t WHERE activity IN ('{QUESTION}', '{REMINDER}') GROUP BY ALL
+        ) USING (case_key)""",
+)
+
+OFFERED_EVENTS = (CONFIG.source_events, "event_feed")
+
 
 def driver_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """From a JSON configuration to the case features that go significantly with the amount of rework."""
@@ -65,6 +91,35 @@ def driver_analysis_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_configured(spark, data_dir, {"exclude": NOT_FEATURES, **constraints})
 
 
+def driver_analysis_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same analysis with cohort and target in SQL: what goes with long waits for an answer in reviewed cases."""
+    return _run_configured(spark, data_dir, {"sql": asdict(WAITING_FOR_ANSWERS)})
+
+
+def run_requested_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the rework analysis for every accepted request, and report how each one went."""
+
+    @cache
+    def mock_source() -> DataFrame:
+        return mock_records(read_headed_files(spark, restore_source_files(spark, data_dir)))
+
+    def read_source(config: RunConfig) -> ProcessLog:
+        if config.mockup:
+            return mock_log(mock_source(), config.spec)
+        if config.source_cases != CONFIG.source_cases or config.source_events not in OFFERED_EVENTS:
+            raise LookupError(f"the source offers only {CONFIG.source_cases} with one of {OFFERED_EVENTS}")
+        return open_source(spark, config, data_dir)
+
+    def as_offered(requested: RunConfig) -> RunConfig:
+        roles = LogSpec(requested.spec.case, requested.spec.time, ROLES.activity)
+        store = {name: getattr(requested, name) for name in ("folder", "case_table", "event_table", "mockup")}
+        analysis = {"exclude": NOT_FEATURES}
+        return RunConfig(requested.source_cases, requested.source_events, roles, analysis=analysis, **store)
+
+    requests = read_table(spark, data_dir, "run_configs")
+    return run_requests(requests, scratch_folder(spark, "store"), read_source, as_offered)
+
+
 def driver_analysis_mock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same analysis in mock mode, from CSV files through a seeded log and its snapshot."""
     return _run_configured(spark, restore_source_files(spark, data_dir), {}, MOCKUP=True)
@@ -109,6 +164,23 @@ def reduced_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return DesignMatrix.of(reduced).cells().select("case_key", "feature", "position", "value")
 
 
+def reduced_design_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the features that survive the rework analysis as a wide table, with one named column each."""
+    analysis, store = _analyse_enriched(invoice_log(spark, data_dir), REWORK_AMOUNT), new_store(spark)
+    publish_results(analysis.results, store, analysis.matrix)
+    return read_reduced_table(store, "rework")
+
+
+def partner_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the partners with more or less rework than their mix of cases explains, from one regression."""
+    attributes = ["channel", "current_total", "purchasing_group", "some_ord1"]
+    cases = summarize_cases(invoice_log(spark, data_dir), REWORK.measure(ROLES).alias("target"))
+    cohort = select_cases(cases, IN_PERIOD, ["case_key", "partner", "target", *attributes])
+    encoding = Encoding.learn(cohort, "case_key", infer_kinds(cohort, attributes))
+    matrix = encoding.encode(cohort.fillna({"partner": MISSING_LABEL}), ["partner", "target"])
+    return group_effects(matrix, "target", "partner")
+
+
 def order_return_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind orders and their shipments as a log, and find what goes with an order having a return."""
     roles = LogSpec(case="o_orderkey", time="l_shipdate", activity="l_returnflag")

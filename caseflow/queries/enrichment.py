@@ -14,7 +14,7 @@ from caseflow.operators.enrich import DERIVED_CASE_COLUMNS, case_extents, sequen
 from caseflow.operators.timeline import number_events
 from caseflow.plans.export import export_cases, read_export
 from caseflow.plans.snapshots import Snapshot, compare_snapshots
-from caseflow.queries.invoices import CONFIG, ROLES, invoice_log, new_snapshot, new_store
+from caseflow.queries.invoices import CONFIG, ROLES, invoice_log, new_snapshot
 from caseflow.queries.shared_sql import (
     CASE_ATTRIBUTES_SQL,
     CASE_STATISTICS_SQL,
@@ -86,9 +86,7 @@ FROM steps"""
 
 def export_cases_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the enriched cases as numbered CSV rows in order of their first event, and read them back."""
-    store = new_store(spark)
-    export_cases(enrich_cases(spark, data_dir), ROLES, store)
-    return read_export(store)
+    return read_export(spark, export_cases(enrich_cases(spark, data_dir), ROLES, scratch_folder(spark, "export")))
 
 
 NUMBERED_CASES_SQL = f"""

@@ -124,7 +124,7 @@ def incremental_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     source, snapshot = invoice_log(spark, data_dir), new_snapshot(spark)
     snapshot.build(source)
     case_feed, event_feed = (read_table(spark, data_dir, name) for name in ("case_feed", "event_feed"))
-    refreshed = refresh_snapshot(snapshot, source, case_feed, event_feed, "event_id")
+    refreshed = refresh_snapshot(snapshot, lambda: source, case_feed, event_feed, "event_id")
     return refreshed.cases.select("case_key", *DERIVED_CASE_COLUMNS, "purchasing_group", "current_total")
 
 

@@ -1,11 +1,11 @@
 """Reading whole tables from a relational database over JDBC, in parallel."""
 
-import math
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StructType, TimestampNTZType
+from pyspark.sql.types import NumericType, StringType, StructField, TimestampNTZType
 
 from caseflow.config import ConfigError, RunConfig
 from caseflow.functions.columns import column
@@ -15,6 +15,15 @@ from caseflow.sources.store import TableStore
 _TIME_AS_TEXT = "CAST({} AS VARCHAR(40))"
 _TIME_AS_TEXT_BY_PROTOCOL = {"sqlserver": "CONVERT(VARCHAR(40), {}, 121)"}
 
+# SQL that numbers a table's values in the database's own order, and how its large-text types are made comparable.
+_RANKED = "SELECT {value} AS cut, ROW_NUMBER() OVER (ORDER BY {value}) AS place FROM {table} WHERE {value} IS NOT NULL"
+_RANKED_BY_PROTOCOL = {
+    "derby": "SELECT cut, ROW_NUMBER() OVER () AS place "
+    "FROM (SELECT {value} AS cut FROM {table} WHERE {value} IS NOT NULL ORDER BY 1) sorted"
+}
+_LARGE_TEXT = "CLOB|LONG VARCHAR"
+_COMPARABLE_TEXT = "CAST({} AS VARCHAR(255))"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -34,49 +43,67 @@ class Database:
         if not self.url.startswith("jdbc:"):
             raise ConfigError("incomplete", "the connection SQL_URI must be a JDBC URL")
 
-    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, table: str, split_by: str | None = None, keys: Sequence[str] = ()
+    ) -> DataFrame:
         """Read a table with its types; fail if it is missing.
 
-        The read is split into ranges of the numeric column ``split_by``, by default the one with the
-        widest range; nulls go with the first range. Timestamps travel as text, because JDBC would pass
-        them through the JVM's time zone.
+        The connections share the rows at the quantiles of the number or text column ``split_by``. By default that
+        is the first column that shares them evenly, and the ``keys`` are tried first. Timestamps travel as text,
+        because JDBC would pass them through the JVM's time zone.
         """
         schema = self._load(spark, table).schema
         times = [each.name for each in schema if isinstance(each.dataType, TimestampNTZType)]
-        as_text = _TIME_AS_TEXT_BY_PROTOCOL.get(self.url.split(":")[1], _TIME_AS_TEXT)
+        as_text = _TIME_AS_TEXT_BY_PROTOCOL.get(self._protocol, _TIME_AS_TEXT)
         selection = ", ".join(
             f"{as_text.format(_quoted(name))} AS {_quoted(name)}" if name in times else _quoted(name)
             for name in schema.names
         )
-        split = self._split_options(spark, table, schema, split_by)
-        rows = self._load(spark, f"(SELECT {selection} FROM {table}) source_rows", **split)
+        fields = [schema[split_by]] if split_by else sorted(schema, key=lambda each: each.name not in keys)
+        shares = self._split(spark, table, [f for f in fields if isinstance(f.dataType, NumericType | StringType)])
+        rows = self._load(spark, f"(SELECT {selection} FROM {table}) source_rows", shares)
         return rows.withColumns({name: column(name).cast("timestamp_ntz") for name in times})
 
-    def _split_options(self, spark: SparkSession, table: str, schema: StructType, split_by: str | None) -> dict:
-        names = [split_by] if split_by else [f.name for f in schema if isinstance(f.dataType, NumericType)]
-        if not names:
-            return {}
-        extremes = ", ".join(
-            f"MIN({_quoted(name)}) AS low_{index}, MAX({_quoted(name)}) AS high_{index}"
-            for index, name in enumerate(names)
-        )
-        found = self._load(spark, f"(SELECT {extremes} FROM {table}) extremes").first()
-        ranges = [each for each in zip(names, found[::2], found[1::2], strict=True) if _fits_long(*each[1:])]
-        if not ranges:
-            return {}
-        name, low, high = max(ranges, key=lambda each: each[2] - each[1])
-        bounds = {"lowerBound": math.floor(low), "upperBound": math.ceil(high)}
-        return {"partitionColumn": name, "numPartitions": self.connections, **bounds}
-
-    def _load(self, spark: SparkSession, table: str, **split: object) -> DataFrame:
-        settings = {"fetchsize": 10_000, **self.options, **split, "preferTimestampNTZ": "true"}
-        return spark.read.format("jdbc").options(url=self.url, dbtable=table, **settings).load()
+    @property
+    def _protocol(self) -> str:
+        return self.url.split(":")[1]
+
+    def _split(self, spark: SparkSession, table: str, candidates: Sequence[StructField]) -> list[str] | None:
+        """Conditions that take each row once: ranges of the most even column, and its nulls."""
+        best_value, best_cuts = None, []
+        for each in candidates if self.connections > 1 else ():
+            is_large = re.search(_LARGE_TEXT, each.metadata.get("jdbcClientType", ""))
+            value = (_COMPARABLE_TEXT if is_large else "{}").format(_quoted(each.name))
+            if len(cuts := self._quantiles(spark, table, value)) > len(best_cuts):
+                best_value, best_cuts = value, cuts
+            if len(cuts) == self.connections - 1:
+                break
+        if not best_cuts:
+            return None
+        # Each range excludes all earlier ones, so no row is read twice however the database compares the cuts.
+        below, not_below = ([f"{best_value} {sign} {cut}" for cut in best_cuts] for sign in ("<", ">="))
+        ranges = (" AND ".join([*not_below[:at], *below[at : at + 1]]) for at in range(len(best_cuts) + 1))
+        return [*ranges, f"{best_value} IS NULL"]
+
+    def _quantiles(self, spark: SparkSession, table: str, value: str) -> list[str]:
+        """The values that begin each further connection's share of all rows. Nulls and repeats leave fewer."""
+        (n_rows,) = self._load(spark, f"(SELECT COUNT(*) AS n_rows FROM {table}) counted").first()
+        places = ", ".join(str(1 + int(n_rows) * share // self.connections) for share in range(1, self.connections))
+        ranked = _RANKED_BY_PROTOCOL.get(self._protocol, _RANKED).format(value=value, table=table)
+        found = self._load(spark, f"(SELECT place, cut FROM ({ranked}) ranked WHERE place IN ({places})) cuts")
+        return list(dict.fromkeys(_literal(cut) for _, cut in sorted(found.collect())))
+
+    def _load(self, spark: SparkSession, table: str, predicates: list[str] | None = None) -> DataFrame:
+        settings = {"fetchsize": 10_000, **self.options, "preferTimestampNTZ": "true"}
+        properties = {name: str(value) for name, value in settings.items()}
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
 
 def read_source(spark: SparkSession, config: RunConfig) -> tuple[DataFrame, DataFrame]:
     """The configured case and event tables; every use of them reads the database again."""
-    database = Database(config.connection or "", connections=config.connections)
-    return database.read(spark, config.source_cases), database.read(spark, config.source_events)
+    database, spec = Database(config.connection or "", config.connection_options, config.connections), config.spec
+    cases = database.read(spark, config.source_cases, config.case_split, keys=[spec.case])
+    return cases, database.read(spark, config.source_events, config.event_split, keys=spec.tiebreak)
 
 
 def import_source(config: RunConfig, store: TableStore) -> tuple[DataFrame, DataFrame]:
@@ -93,5 +120,8 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _fits_long(low: float | None, high: float | None) -> bool:
-    return low is not None and -(2**63) <= low and high <= 2**63 - 1
+def _literal(cut: object) -> str:
+    """A cut as SQL. Text ends before any character that dialects escape differently, which only moves the cut."""
+    if not isinstance(cut, str):
+        return str(cut)
+    return "'" + re.match(r"[^\\\x00-\x1f]{0,200}", cut)[0].replace("'", "''") + "'"

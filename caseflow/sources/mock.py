@@ -84,9 +84,11 @@ def draw_agents(records: DataFrame, seed: int) -> DataFrame:
 
 
 def mock_records(lines: DataFrame, seeds: Seeds = DEFAULT_SEEDS) -> DataFrame:
-    """Turn CSV lines into events, each shown with the key and attributes of its agent's case.
+    """Turn CSV lines into events, each shown with the key and attributes of its case.
 
-    The drawn times are sorted and dealt to the records in random order; ``event_id`` counts them off.
+    An agent's greatest record key is its case's key. A repeated line can give two agents the same one; their
+    records then form one case. The drawn times are sorted and dealt to the records in random order, and
+    ``event_id`` counts them off.
     """
     drawn = draw_agents(draw_event_times(datable_records(lines), seeds.times), seeds.agents)
     activity = activity_label(F.col("label_text")).alias("activity")
@@ -95,16 +97,14 @@ def mock_records(lines: DataFrame, seeds: Seeds = DEFAULT_SEEDS) -> DataFrame:
 
     times = number_rows(records.select("event_time"), ["event_time"], "event_id")
     dealt = shuffle_rows(records.drop("event_time"), _LINE, seeds.order, "event_id").join(times, "event_id")
-    cases = cases_from_records(records, "agent_id", "record_key", "case_key", payload_attributes())
     n_agents = 1 + sum((outcomes - 1) * weight for outcomes, weight in _AGENT_DRAWS)
-    return materialize(attach_cases(dealt, cases, "agent_id", n_agents))
+    keys = cases_from_records(records, "agent_id", "record_key", "case_key")
+    attributes = attach_cases(records, keys, "agent_id", n_agents).groupBy("case_key").agg(*payload_attributes())
+    return materialize(attach_cases(dealt, keys.join(attributes, "case_key"), "agent_id", n_agents))
 
 
 def mock_log(records: DataFrame, spec: LogSpec) -> ProcessLog:
-    """Split ``mock_records`` into cases and events under the configured column names.
-
-    A repeated line can give two agents the same greatest key; their records then form one case.
-    """
+    """Split ``mock_records`` into cases and events under the configured column names."""
     events = records.select(
         F.col("case_key").alias(spec.case),
         F.col("event_time").alias(spec.time),

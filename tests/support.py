@@ -15,6 +15,8 @@ from caseflow.operators.skew import MIN_SLICE_ROWS_SETTING
 
 def data_folder(scale: str) -> str:
     """The folder of the shared tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

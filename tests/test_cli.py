@@ -35,13 +35,17 @@ def test_generated_files_can_be_analysed_in_mock_mode(spark, run, tmp_path, caps
     run("analyse", f"{tmp_path}/csv", MOCKUP=True)
     assert "step_count" in capsys.readouterr().out
 
-    snapshot, results = (TableStore(spark, f"{tmp_path}/store/{name}") for name in ("close", "close/analysis"))
+    folders = (next(tmp_path.glob(f"store/close/{pattern}")) for pattern in ("*/*", "*/*/analysis-results/*"))
+    snapshot, results = (TableStore(spark, str(folder)) for folder in folders)
     assert snapshot.read("timeseries").count() == 3000
     assert results.read("matrix").count() == snapshot.read("properties").count()
     terms = results.read("coefficients").where("term <> 'const'").select("term")
     assert tuples(results.read("features").select("feature")) == tuples(terms)
     assert not results.read("trace").isEmpty()
 
+    run("matrix", f"{tmp_path}/csv", "rework", "--output", f"{tmp_path}/wide", MOCKUP=True)
+    assert sorted(spark.read.parquet(f"{tmp_path}/wide").columns) == ["case_key", *(term for (term,) in tuples(terms))]
+
 
 def test_without_settings_rework_is_explained_by_all_attributes():
     spec = AnalysisSpec.from_settings({})
@@ -64,6 +68,9 @@ def test_sql_runs_over_the_snapshot(spark, run, odd_dir, tmp_path):
         (ANALYSIS | {"kinds": {"step_count": "number"}}, "kind"),
         (ANALYSIS | {"treshold": 1}, "treshold"),
         (ANALYSIS | {"cases": {"created_from": "2100-01-01"}}, "no case"),
+        ({"sql": {"keys": "SELECT case_key FROM t WHERE step < 0"}}, "no case"),
+        ({"sql": {"target": "SELECT case_key, dur_out FROM t"}}, "repeated"),
+        ({"sql": {"target": "SELECT case_key, 1 AS y FROM p_constrained WHERE case_key <> 'hot-case'"}}, "no_target"),
     ],
 )
 def test_mistakes_end_with_a_message(run, odd_dir, capsys, analysis, complaint):

@@ -1,5 +1,7 @@
 """The model queries give what naive NumPy code computes from whole tables."""
 
+import json
+from datetime import datetime
 from functools import cache
 
 import numpy as np
@@ -8,6 +10,7 @@ import pandas as pd
 from caseflow.queries import analyses, cohorts, features, feeds, measures
 from caseflow.queries.invoices import MEASURES, WATCHED
 from caseflow.queries.shared_sql import WITH_LOG_SQL
+from caseflow.runtime import local_table
 from tests import brute_force
 from tests.support import assert_rows, duck
 
@@ -174,6 +177,63 @@ def test_reduced_design_matrix(spark, data_dir):
     assert_rows(analyses.reduced_design_matrix(spark, data_dir), expected)
 
 
+def test_reduced_design_table(spark, odd_dir):
+    survivors = list(rework_elimination(odd_dir)[0].terms.index[1:])
+    table = analyses.reduced_design_table(spark, odd_dir)
+    assert table.columns == ["case_key", *survivors]
+    assert_rows(table, list(design(odd_dir)[survivors].itertuples(name=None)))
+
+
+def test_driver_analysis_sql(spark, data_dir):
+    cases = frame(
+        data_dir,
+        f"""{WITH_LOG_SQL}
+        SELECT * REPLACE (strftime(created_at, '%Y-%m') AS created_at),
+               (SELECT coalesce(sum(dur_out), 0) / 3600 FROM steps s
+                WHERE s.case_key = e.case_key AND activity IN ('act_qqrr_', 'act_qrrr_')) AS hours
+        FROM enriched e
+        WHERE created_at >= '2010-01-01' AND case_key IN (SELECT case_key FROM steps WHERE activity = 'act_ppqq_')""",
+    )
+    names = ["created_at", "channel", "cost_code", "current_total", "item_count", "purchasing_group", "some_ord1"]
+    encoded = brute_force.encode(cases, names, {"created_at", "cost_code", *INTAKE_CATEGORIES}, cases)
+    expected = brute_force.eliminate(encoded, cases.hours)[0].rows("model", "n_cases", *INFERENCE)
+    assert_rows(analyses.driver_analysis_sql(spark, data_dir), expected, TOLERANCE)
+
+
+def test_partner_effects(spark, data_dir):
+    cases = enriched_cases(data_dir).loc[frame(data_dir, cohorts.STRICT_COHORT_SQL).index]
+    names = ["channel", "current_total", "purchasing_group", "some_ord1"]
+    partners = pd.get_dummies(cases.partner.fillna("None"), dtype=float)
+    table = np.column_stack([partners, brute_force.encode(cases, names, INTAKE_CATEGORIES, cases)])
+    inverse, degrees, sizes = np.linalg.pinv(table), len(table) - table.shape[1], partners.sum()
+    contrasts = (np.eye(len(sizes)) - sizes.to_numpy() / len(table)) @ inverse[: len(sizes)]
+    noise = np.linalg.norm(cases.target - table @ (inverse @ cases.target)) / np.sqrt(degrees)
+    effects, errors = contrasts @ cases.target, noise * np.linalg.norm(contrasts, axis=1)
+    tails = [max(brute_force.t_tail(statistic, degrees), 1e-9) for statistic in effects / errors]
+    expected = zip(sizes.index, sizes.astype(int), cases.target @ partners / sizes, effects, errors, tails, strict=True)
+    assert_rows(analyses.partner_effects(spark, data_dir), list(expected), TOLERANCE)
+
+
+def test_run_requested_analyses(spark, odd_dir, tmp_path):
+    def config(**changes):
+        source = {"p_Table": "process_cases", "p_index_col": "case_key", "t_Table": "process_events"}
+        return json.dumps({"raw_data_config": source | {"t_datetime_col": "event_time"} | changes})
+
+    # Requests made up for this test, some of them broken on purpose.
+    texts = [config(DEBUG=1), config(), "{", config(t_Table="orders"), config(p_index_col="key"), config(MOCKUP=1)]
+    requests = [(number, datetime(2023, 4, 1, 9 - number), text) for number, text in enumerate(texts)]
+    schema = "run_id bigint, requested_at timestamp_ntz, config string"
+    local_table(spark, requests, schema).write.parquet(f"{tmp_path}/run_configs.parquet")
+    for name in ("process_cases", "process_events", "source_lines"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
+
+    (fit, _), cases = rework_elimination(odd_dir), enriched_cases(odd_dir)
+    figures = len(cases), cases.step_count.sum(), len(fit.terms) - 1, fit.r_squared
+    outcomes = [("ok", True, *figures), ("ok", False, *figures), ("bad_json",), ("failed",), ("failed",), ("ok", False)]
+    expected = [(number, *outcome, *[None] * (6 - len(outcome))) for number, outcome in enumerate(outcomes)]
+    assert_rows(analyses.run_requested_analyses(spark, str(tmp_path)), expected, TOLERANCE)
+
+
 def test_driver_analysis_strict(spark, data_dir):
     both = f"FROM ({cohorts.STRICT_COHORT_SQL}) JOIN ({cohorts.REPETITIVE_CASES_SQL}) USING (case_key)"
     matrix = design(data_dir, f"SELECT case_key {both}")

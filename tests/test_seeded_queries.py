@@ -45,7 +45,7 @@ def test_mock_times_follow_from_their_lines(spark, data_dir):
         assert (time and time.replace(minute=0, second=0)) == expected_hour(by_id[name, row_id], shift)
 
 
-def test_a_mock_log_deals_out_these_times_and_makes_a_case_of_each_agent(spark, data_dir):
+def test_a_mock_log_deals_out_these_times_and_makes_a_case_of_each_greatest_key(spark, data_dir):
     log = records.mock_log_from_csv(spark, data_dir).toArrow()
     as_read = ["file_name", "row_id", "record_key", "some_int", "some_small_int"]
     assert tuples(log.select(as_read)) == tuples(duck(data_dir, DATABLE_SQL).select(as_read))
@@ -55,8 +55,8 @@ def test_a_mock_log_deals_out_these_times_and_makes_a_case_of_each_agent(spark,
 
     rows = log.to_pandas()
     assert rows.agent_id.between(0, 3013).all() and 0.4 < rows.agent_id.between(1007, 2006).mean() < 0.6
-    for _, case in rows.groupby("agent_id"):
-        assert set(case.case_key) == {case.record_key.max()}
+    assert rows.case_key.equals(rows.groupby("agent_id").record_key.transform("max"))
+    for _, case in rows.groupby("case_key"):
         ordinal = ((case.some_int % 97).mean() + 0.5) // 1
         total = (case.some_small_int % 100 + 0.95).sum(min_count=1)
         shown = [*case.some_ord1.unique(), *case.current_total.unique()]

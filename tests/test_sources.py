@@ -8,6 +8,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseflow.config import ConfigError, RunConfig
 from caseflow.plans.export import export_cases, read_export
@@ -17,7 +18,7 @@ from caseflow.queries.quality import run_audit_log
 from caseflow.runtime import local_table
 from caseflow.sources.configured import open_source
 from caseflow.sources.csv_tables import read_csv, write_csv
-from caseflow.sources.database import Database, import_source
+from caseflow.sources.database import Database, import_source, read_source
 from caseflow.sources.flat_csv import FIELDS, import_lines
 from caseflow.sources.line_files import read_headed_files, skip_headers, write_line_files
 from caseflow.sources.run_log import read_run_log, record_requests
@@ -80,17 +81,18 @@ def test_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path), table.schema)) == tuples(table)
 
 
-def test_an_export_is_ordered_across_files_and_replaces_the_last(spark, odd_dir, store):
+def test_an_export_is_ordered_across_files_and_replaces_the_last(spark, odd_dir, tmp_path):
     cases = enrich_cases(spark, odd_dir)
-    export_cases(cases.where("step_count = 5"), ROLES, store)
+    export_cases(cases.where("step_count = 5"), ROLES, str(tmp_path))
     with setting(spark, "spark.sql.adaptive.enabled", False):
-        files = sorted(Path(export_cases(cases, ROLES, store)).glob("*.csv"))
+        files = sorted(Path(export_cases(cases, ROLES, str(tmp_path))).glob("*.csv"))
     row_ids = []
     for path in files:
         with path.open(newline="", encoding="utf-8") as lines:
             row_ids += [int(row["row_id"]) for row in csv.DictReader(lines)]
     assert len(files) > 1 and row_ids == list(range(cases.count()))
-    assert read_export(store).count() == cases.count()
+    assert read_export(spark, f"{tmp_path}/cases").count() == cases.count()
+    assert len(spark.read.option("recursiveFileLookup", True).text(str(tmp_path)).inputFiles()) == len(files)
 
 
 def test_lines_keep_their_numbers_when_a_plain_file_is_split(spark, tmp_path):
@@ -132,12 +134,26 @@ def test_an_import_is_an_exact_copy_in_any_zone(spark, odd_dir, database_url, st
         assert table.dtypes == original.dtypes and tuples(table) == tuples(original)
 
 
-@pytest.mark.parametrize("split_by", ["some_int", "summer_eur", "winter_eur"])
+@pytest.mark.parametrize("split_by", ["some_int", "summer_eur", "winter_eur", "case_key", "remark"])
 def test_no_row_is_lost_or_doubled_by_a_split_on_nulls(spark, odd_dir, database_url, split_by):
     events = Database(database_url, connections=5).read(spark, CONFIG.source_events, split_by)
     assert tuples(events) == tuples(read_table(spark, odd_dir, CONFIG.source_events))
 
 
+def _shares(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_connections_get_even_shares_of_skewed_numbers_and_of_text(spark, database_url):
+    fields = "'same' AS flat", """concat("o'", md5(string(id))) AS key""", "exp(id / 10) AS amount"
+    spark.range(800).selectExpr(*fields).write.jdbc(database_url, "skewed")
+    for split_by in (None, "amount"):
+        assert _shares(Database(database_url).read(spark, "skewed", split_by)) == [100] * 8
+    split = {"SQL_CONNECTIONS": 4, "SQL_OPTIONS": {"fetchsize": 7}, "t_split_col": "flat"}
+    config = RunConfig.parse(config_text(p_Table="skewed", t_Table="skewed", SQL_URI=database_url, **split))
+    assert [_shares(rows) for rows in read_source(spark, config)] == [[200] * 4, [800]]
+
+
 def test_a_missing_table_fails_before_anything_is_stored(spark, database_url, store):
     config = replace(CONFIG, connection=database_url)
     assert not open_source(spark, config).timed_events().isEmpty()

@@ -8,16 +8,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from caseflow import LogSpec, bind_log
 from caseflow.operators.deliveries import screen_case_deliveries
 from caseflow.plans.feeds import FedTable, refresh_snapshot
-from caseflow.plans.snapshots import RUN_LOG_FOLDER, Snapshot, load_or_build
+from caseflow.plans.snapshots import RUN_LOG_FOLDER, UNREADABLE, Snapshot, UnreadableTimesError, load_or_build
 from caseflow.queries import enrichment, feeds
 from caseflow.queries.invoices import CONFIG, invoice_log
 from caseflow.queries.shared_sql import ENRICHMENT_SQL
 from caseflow.runtime import local_table, materialize, scratch_scope
 from caseflow.sources import store as store_module
+from caseflow.sources.buckets import BUCKET_BYTES_SETTING
 from caseflow.sources.files import exists
 from caseflow.sources.run_log import read_run_log
+from caseflow.sources.store import TableStore
 from caseflow.sources.tables import read_table
 from tests.support import assert_matches_sql, duck, setting, tuples
 
@@ -71,9 +74,8 @@ def test_the_newest_of_many_versions_is_found(store):
             update.notes["count"] = number + 1
 
 
-def test_upserts_replace_by_key_and_survive_compaction(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_LAYERS", 2)
-    for rows in ([("a", 1), (None, 1), ("b", 1)], [(None, 2)], [("a", 3)], [("c", 4), (None, 4)]):
+def test_upserts_replace_by_key_and_survive_compaction(store, pairs):
+    for rows in ([("a", 1), (None, 1), ("b", 1)], [(None, 2)], [("a", 2)], [("a", 3)], [("c", 4), (None, 4)]):
         with store.update() as update:
             update.upsert("t", pairs(rows), ["key"])
     assert tuples(store.read("t")) == [(None, 4), ("a", 3), ("b", 1), ("c", 4)]
@@ -87,6 +89,39 @@ def test_an_upsert_can_clear_whole_groups(store, pairs):
     assert tuples(store.read("t")) == [("a", 7), ("a", 7), ("c", 1)]
 
 
+def test_small_updates_neither_read_nor_rewrite_a_large_table(spark, store):
+    def rows(ids, value):
+        return local_table(spark, [(key, value) for key in ids], "key bigint, value bigint").coalesce(1)
+
+    expected = {key: key for key in range(50_000)}
+    with setting(spark, BUCKET_BYTES_SETTING, 8000):
+        with store.update() as update:
+            update.replace("t", spark.range(50_000).selectExpr("id AS key", "id AS value"), lookup_key=["key"])
+        large = store.current().folders()
+        for number in range(6):
+            with store.update() as update:
+                update.upsert("t", rows([number, 100], -number), ["key"], replacing=rows([number, 100, 10 + number], 0))
+            expected |= {number: -number, 100: -number}
+            del expected[10 + number]
+    version = store.current()
+    found = version.lookup("t", rows([3, 12, 100, 777, -1], 0))
+    assert tuples(found) == [(3, -3), (100, -5), (777, 777)] and tuples(version.read("t")) == sorted(expected.items())
+    buckets = [{name for name in table.inputFiles() if "bucket_no" in name} for table in (found, version.read("t"))]
+    assert len(buckets[0]) <= 5 and len(buckets[1]) >= 32
+    assert large < version.folders() and len(version.folders()) < 1 + 2 * 6
+
+
+def test_a_store_removes_only_the_unused_folders_that_it_wrote_itself(spark, store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "KEPT_VERSIONS", 2)
+    with store.update() as update:
+        update.replace("t", pairs([("earlier run", 0)]))
+    earlier, later_run = store.current().folders(), TableStore(spark, store.root)
+    for number in range(4):
+        with later_run.update() as update:
+            update.replace("t", pairs([("x", number)]))
+    assert len(list(Path(store.root, "t").iterdir())) == 3 and later_run.unused_folders() == earlier
+
+
 def test_rows_of_another_shape_are_refused(store, pairs):
     with pytest.raises(ValueError, match="holds"), store.update() as update:
         update.append("t", pairs([]))
@@ -111,6 +146,39 @@ def test_a_snapshot_is_reused_only_if_complete_and_alike(spark, odd_dir, tmp_pat
     assert tuples(logged) == [("2023-03-01",), *[("2023-04-01",)] * 3]
 
 
+def test_a_configured_folder_keeps_days_and_configurations_apart(spark, odd_dir, tmp_path):
+    source, first = partial(invoice_log, spark, odd_dir), replace(CONFIG, folder="../close")
+
+    def run(config, day):
+        return load_or_build(spark, config, f"{tmp_path}/store", day, source)
+
+    feeds_of_the_day = (read_table(spark, odd_dir, name) for name in ("case_feed", "event_feed"))
+    corrected = refresh_snapshot(run(first, DAY).snapshot, source, *feeds_of_the_day, "event_id").events.count()
+    others = run(first, date(2023, 4, 2)), run(replace(first, case_table="heads"), DAY)
+    again = run(first, DAY)
+    assert [served.reused for served in (*others, again)] == [False, False, True]
+    assert again.log.events.count() == corrected != others[0].log.events.count()
+    assert [path.name for path in tmp_path.iterdir()] == ["store"]
+
+
+def test_unreadable_times_are_set_aside_or_stop_a_strict_build(spark, tmp_path):
+    texts = ["26.03.2023 02:30", "2023-03-26T00:15-03:30", "2023-03-26"]
+    texts += ["2261-12-31T23:00-02:00", "1677-12-31T23:00-02:00"]
+    rows = [("a", text, "ask") for text in [*texts, "31.02.2023 10:00", None]]
+    events = local_table(spark, rows, "key string, time string, activity string")
+    spec = LogSpec("key", "time", "activity", time_forms=("dd.MM.yyyy HH:mm", "yyyy-MM-dd'T'HH:mmXXX"))
+    log = bind_log(events.select("key"), events, spec)
+    configs = (replace(CONFIG, spec=spec, strict_times=is_strict) for is_strict in (False, True))
+    lenient, strict = (Snapshot(spark, str(tmp_path), config, DAY) for config in configs)
+    with setting(spark, "spark.sql.session.timeZone", "Europe/Berlin"):
+        times = [time.isoformat()[:16] for (time,) in tuples(lenient.build(log).events.select("time"))]
+    assert times == ["2023-03-26T00:00", "2023-03-26T02:30", "2023-03-26T03:45", "2262-01-01T01:00"]
+    assert tuples(lenient.store.read(UNREADABLE).select("time")) == [(None,), (texts[-1],), ("31.02.2023 10:00",)]
+    with pytest.raises(UnreadableTimesError, match="31.02.2023"):
+        strict.build(log)
+    assert lenient.store.current().notes[UNREADABLE] == 3 and not strict.is_complete()
+
+
 def test_one_table_alone_is_no_snapshot(spark, odd_dir, tmp_path):
     snapshot = Snapshot(spark, str(tmp_path), CONFIG, DAY)
     snapshot.rebuild_cases(invoice_log(spark, odd_dir))
@@ -153,9 +221,9 @@ def test_successive_refreshes_equal_a_full_rebuild(spark, odd_dir, tmp_path):
     source, snapshot = invoice_log(spark, odd_dir), Snapshot(spark, str(tmp_path), CONFIG, DAY)
     snapshot.build(source)
     is_late = F.col("delivered_at") >= "2023-04-02"
-    for part in (is_late, ~is_late, is_late):
+    for part, read_source in ((is_late, lambda: source), (~is_late, stop), (is_late, stop)):
         case_feed, event_feed = (read_table(spark, odd_dir, name).where(part) for name in ("case_feed", "event_feed"))
-        log = refresh_snapshot(snapshot, source, case_feed, event_feed, "event_id")
+        log = refresh_snapshot(snapshot, read_source, case_feed, event_feed, "event_id")
 
     merged = f"WITH cases AS ({feeds.MERGED_CASES_SQL}), raw_events AS ({feeds.MERGED_EVENTS_SQL}), {ENRICHMENT_SQL}"
     for table, name, fields in [
