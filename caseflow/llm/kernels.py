@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,12 +18,7 @@ from caseflow.llm.arrays import changes
 #: Kernels need some tens of bytes for each byte of text, and are fastest while those fit the processor's cache.
 SLICE_BYTES = 1 << 19
 
-
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts with about ``SLICE_BYTES`` each."""
-    totals = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(changes(totals // SLICE_BYTES)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def text_function(kernel: Callable[..., Sequence], fields: str) -> Callable[..., Column]:
@@ -31,12 +26,13 @@ def text_function(kernel: Callable[..., Sequence], fields: str) -> Callable[...,
 
     The kernel gets Arrow arrays, the texts first, and returns one sequence per field with one value per text.
     """
+    _limit_batches(SparkSession.active())
     struct = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(struct))
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.struct(arrow_fields))]
-        for rows in text_slices(columns[0]):
+        for rows in _slices(columns[0]):
             results = kernel(*(column[rows] for column in columns))
             arrays = [pa.array(values, field.type) for values, field in zip(results, arrow_fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(arrays, fields=arrow_fields))
@@ -46,6 +42,18 @@ def text_function(kernel: Callable[..., Sequence], fields: str) -> Callable[...,
     return F.arrow_udf(apply, struct).asNondeterministic()
 
 
+def map_texts(
+    docs: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Like ``mapInArrow``, but the kernel gets each partition in slices with about ``SLICE_BYTES`` of ``text``."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return kernel(batch[rows] for batch in batches for rows in _slices(batch["text"]))
+
+    _limit_batches(docs.sparkSession)
+    return docs.mapInArrow(apply, schema)
+
+
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """Turn ragged rows into an Arrow array of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
@@ -56,6 +64,19 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_Parcel(cloudpickle.dumps(model)))
 
 
+def _slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts with about ``SLICE_BYTES`` each."""
+    totals = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(changes(totals // SLICE_BYTES)).tolist()
+    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts in small batches. Both JVM and worker hold several at a time."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 class _Parcel:
     """Unpickles as its content, which plain pickling could only restore where this package is installed."""
 

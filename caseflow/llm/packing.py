@@ -8,7 +8,7 @@ documents, so tokens are never shuffled.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,12 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caseflow.llm.corpus import ids_and_texts
-from caseflow.llm.kernels import share, text_slices
+from caseflow.llm.kernels import map_texts, share
 from caseflow.llm.tokenization import Encoder, load_encoder
 
 #: Sequences hold their ids as little-endian unsigned integers of this many bytes.
 ID_BYTES = 4
 
+_TOKENS_PER_BATCH = 1 << 18
 _SEQUENCES = (
     "n_tokens long, token_ids binary, "
     "pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"
@@ -76,16 +77,12 @@ def pack(docs: DataFrame, tokenizer_file: str | Path, spec: PackingSpec = Packin
     schema = to_arrow_schema(StructType.fromDDL(_SEQUENCES))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pool = Pool(spec)
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                documents = _tokenise(batch[rows], encoder.value, spec.end_id)
-                yield _to_batch([full for document in documents for full in pool.add(document)], spec, schema)
-                if pool.tokens >= spec.pool_tokens:
-                    yield _to_batch(list(pool.drain(leave=spec.capacity)), spec, schema)
-        yield _to_batch(list(pool.drain(leave=0)), spec, schema)
-
-    sequences = ids_and_texts(docs).sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, _SEQUENCES)
+        documents = (document for batch in batches for document in _tokenise(batch, encoder.value, spec.end_id))
+        packed = Pool(spec).pack(documents)
+        while some := list(islice(packed, _TOKENS_PER_BATCH // spec.capacity + 1)):
+            yield _to_batch(some, spec, schema)
+
+    sequences = map_texts(ids_and_texts(docs).sortWithinPartitions("doc_id", "text"), pack_partition, _SEQUENCES)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
@@ -119,24 +116,32 @@ class Pool:
     def __init__(self, spec: PackingSpec) -> None:
         self._spec = spec
         self._waiting: list[list[Piece]] = [[] for _ in range(spec.capacity)]
-        self.tokens = 0
+        self._tokens = 0
+
+    def pack(self, documents: Iterable[Piece]) -> Iterator[list[Piece]]:
+        """Turn whole documents into sequences, each a list of pieces."""
+        for document in documents:
+            yield from self._add(document)
+            if self._tokens >= self._spec.pool_tokens:
+                yield from self._drain(leave=self._spec.capacity)
+        yield from self._drain(leave=0)
 
-    def add(self, document: Piece) -> list[list[Piece]]:
+    def _add(self, document: Piece) -> list[list[Piece]]:
         """Return the sequences that the document fills alone, and keep its remainder."""
         capacity = self._spec.capacity
         whole = document.length - document.length % capacity
         self._put(document.part(whole, document.length))
         return [[document.part(start, start + capacity)] for start in range(0, whole, capacity)]
 
-    def drain(self, leave: int) -> Iterator[list[Piece]]:
+    def _drain(self, leave: int) -> Iterator[list[Piece]]:
         """Make sequences until at most ``leave`` tokens wait. Long remainders go first; short ones fit anywhere."""
-        while self.tokens > leave:
+        while self._tokens > leave:
             opener = self._take(next(self._stock(self._spec.capacity - 1))[0])
             room = self._spec.capacity - opener.length
             chosen = closest_fill(self._stock(room), room)
             sequence = [opener, *(self._take(length) for length, count in chosen.items() for _ in range(count))]
             slack = room - sum(length * count for length, count in chosen.items())
-            if slack > self._spec.max_slack and self.tokens:
+            if slack > self._spec.max_slack and self._tokens:
                 # Every remainder left is longer than the slack, or the fill would not have been the closest.
                 filler = self._take(next(self._stock(self._spec.capacity - 1))[0])
                 sequence.append(filler.part(0, slack))
@@ -149,10 +154,10 @@ class Pool:
     def _put(self, piece: Piece) -> None:
         if piece.length:
             self._waiting[piece.length].append(piece)
-            self.tokens += piece.length
+            self._tokens += piece.length
 
     def _take(self, length: int) -> Piece:
-        self.tokens -= length
+        self._tokens -= length
         return self._waiting[length].pop()
 
 

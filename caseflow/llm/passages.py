@@ -10,6 +10,7 @@ So of all documents that share ``min_words`` consecutive words verbatim, at most
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from caseflow.llm.arrays import covered, runs
 from caseflow.llm.chaining import align, chain, exact_matches
 from caseflow.llm.corpus import fetch_texts, ids_and_texts, split_by_ids
-from caseflow.llm.kernels import text_function, text_slices
+from caseflow.llm.kernels import map_texts, text_function
 from caseflow.llm.seeds import sliding, thin_repeats, winnow, with_first_occurrence
 from caseflow.llm.words import NON_BLANK, Words, ngrams, split_words, without_spans
 from caseflow.runtime import materialize
@@ -74,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, spec: PassageSpec = PassageSpec())
     source, so neither repeats within a text nor repeated rows lose anything to each other.
     """
     docs = ids_and_texts(docs)
-    seeds = docs.dropna(subset="doc_id").mapInArrow(lambda b: _seed(b, spec), "seed long, doc_id long, position int")
+    seeds = map_texts(docs.dropna(subset="doc_id"), partial(_seed, spec=spec), "seed long, doc_id long, position int")
     anchor = F.struct("position", "source_position", (F.col("occurrences") > 2).alias("crowded"))
     pairs = with_first_occurrence(seeds).groupBy("doc_id", "source_id").agg(F.collect_list(anchor).alias("anchors"))
     aligned = materialize(_align_pairs(docs, materialize(pairs), spec))
@@ -103,15 +104,14 @@ def _codes(words: Words) -> np.ndarray:
 
 def _seed(batches: Iterator[pa.RecordBatch], spec: PassageSpec) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"]):
-            words = split_words(batch["text"][part], NON_BLANK)
-            kmers, long = ngrams(_codes(words), spec.seed_words), words.counts >= spec.min_words
-            starts, ends = words.bounds[:-1][long], words.bounds[1:][long] - spec.seed_words + 1
-            picked = winnow(kmers, starts, ends, spec.seed_window)
-            rows = np.searchsorted(words.bounds, picked, "right") - 1
-            seeds, positions = kmers[picked].view(np.int64), (picked - words.bounds[rows]).astype(np.int32)
-            columns = {"seed": seeds, "doc_id": batch["doc_id"][part].take(rows), "position": positions}
-            yield pa.record_batch(columns).take(thin_repeats(seeds, rows, positions, spec.min_words))
+        words = split_words(batch["text"], NON_BLANK)
+        kmers, long = ngrams(_codes(words), spec.seed_words), words.counts >= spec.min_words
+        starts, ends = words.bounds[:-1][long], words.bounds[1:][long] - spec.seed_words + 1
+        picked = winnow(kmers, starts, ends, spec.seed_window)
+        rows = np.searchsorted(words.bounds, picked, "right") - 1
+        seeds, positions = kmers[picked].view(np.int64), (picked - words.bounds[rows]).astype(np.int32)
+        columns = {"seed": seeds, "doc_id": batch["doc_id"].take(rows), "position": positions}
+        yield pa.record_batch(columns).take(thin_repeats(seeds, rows, positions, spec.min_words))
 
 
 def _align_pairs(docs: DataFrame, pairs: DataFrame, spec: PassageSpec) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from caseflow.llm.arrays import bounds_of, distinct_per_row, mix, rows_of
 from caseflow.llm.block_max import BlockMaxIndex
 from caseflow.llm.corpus import annotate, ids_and_texts
-from caseflow.llm.kernels import list_array, share, text_function, text_slices
+from caseflow.llm.kernels import list_array, map_texts, share, text_function
 from caseflow.llm.training import Calibration, labelled_sample
 from caseflow.llm.words import ALPHANUMERIC, leading_bytes, split_words
 from caseflow.runtime import materialize
@@ -164,11 +164,10 @@ def _telling_terms(sample: DataFrame, spec: ToxicitySpec) -> pd.Index:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["text"]):
-                terms, bounds = distinct_per_row(*_terms(batch["text"][rows]))
-                slots, distinct = pd.factorize(terms)
-                toxic = np.bincount(slots, batch["label"][rows].to_numpy()[rows_of(bounds)]).astype(np.int64)
-                yield pa.record_batch({"term": distinct, "toxic": toxic, "clean": np.bincount(slots) - toxic})
+            terms, bounds = distinct_per_row(*_terms(batch["text"]))
+            slots, distinct = pd.factorize(terms)
+            toxic = np.bincount(slots, batch["label"].to_numpy()[rows_of(bounds)]).astype(np.int64)
+            yield pa.record_batch({"term": distinct, "toxic": toxic, "clean": np.bincount(slots) - toxic})
 
     n_toxic, n_clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -178,7 +177,7 @@ def _telling_terms(sample: DataFrame, spec: ToxicitySpec) -> pd.Index:
         - _log_likelihood(F.lit(n_toxic), F.lit(n_clean))
     )
     selected = (
-        sample.mapInArrow(tally, "term long, toxic long, clean long")
+        map_texts(sample, tally, "term long, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic * n_clean >= spec.min_rate_ratio * clean * n_toxic) & (significance >= spec.min_significance))
@@ -199,11 +198,10 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: pd.Index) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
-            for rows in text_slices(batch["text"]):
-                np.add.at(counts, _count_terms(batch["text"][rows], vocabulary)[1], 1)
+            np.add.at(counts, _count_terms(batch["text"], vocabulary)[1], 1)
         yield pa.record_batch({"dimension": np.flatnonzero(counts), "documents": counts[counts > 0]})
 
-    tallies = ids_and_texts(docs).select("text").mapInArrow(tally, "dimension long, documents long")
+    tallies = map_texts(ids_and_texts(docs).select("text"), tally, "dimension long, documents long")
     frequencies = np.zeros(len(vocabulary) + 1)
     for dimension, documents in tallies.groupBy("dimension").sum("documents").collect():
         frequencies[dimension] = documents

@@ -26,9 +26,9 @@ def test_the_fill_is_the_closest_that_the_stock_allows(stock, room):
 
 
 def _lengths(lengths: list[int], max_slack: int) -> list[list[int]]:
-    pool = Pool(PackingSpec(capacity=100, max_slack=max_slack))
-    whole = [full for n in lengths for full in pool.add(Piece(0, 0, n, bytes(n * ID_BYTES)))]
-    return [sorted(piece.length for piece in sequence) for sequence in (*whole, *pool.drain(leave=0))]
+    whole = (Piece(0, 0, length, bytes(length * ID_BYTES)) for length in lengths)
+    sequences = Pool(PackingSpec(capacity=100, max_slack=max_slack)).pack(whole)
+    return [sorted(piece.length for piece in sequence) for sequence in sequences]
 
 
 def test_remainders_stay_whole_unless_that_wastes_room():
