@@ -19,6 +19,7 @@ from caseflow.llm.quality_rules import apply_rules
 from caseflow.llm.token_counts import count_tokens
 from caseflow.llm.tokenization import tokenizer_path
 from caseflow.llm.toxicity import fit_toxicity
+from caseflow.runtime import materialize
 from caseflow.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -85,15 +86,22 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passages of 50 words or more that each document repeats from earlier ones, and a digest of what remains."""
-    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+    """The passages of 50 words or more that each document repeats from earlier ones, and a digest of what remains.
+
+    ``n_repeaters`` counts the later documents that lose a passage to this one. Either way it ``has_duplicate``.
+    """
+    remains = remove_repeated_passages(read_documents(spark, data_dir))
+    report = materialize(remains.withColumn("text", F.sha2("text", 256)))
+    sources = report.select(F.explode(F.array_distinct("passages.source_id")).alias("doc_id"))
+    return report.join(sources.groupBy("doc_id").count(), "doc_id", "left").select(
         "doc_id",
         "n_words",
         "n_removed_words",
         F.size("passages").cast("long").alias("n_passages"),
-        (F.col("n_removed_words") > 0).alias("has_duplicate"),
+        F.coalesce("count", F.lit(0)).alias("n_repeaters"),
+        ((F.col("n_removed_words") > 0) | F.isnotnull("count")).alias("has_duplicate"),
         _listed(F.col("passages"), "source_id").alias("spans"),
-        F.sha2("text", 256).alias("kept_text_sha256"),
+        F.col("text").alias("kept_text_sha256"),
     )
 
 

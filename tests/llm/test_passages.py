@@ -109,4 +109,6 @@ def test_no_repeat_is_left_in_the_shared_tables(spark):
     found = by_id(queries.repeated_passages(spark, data_folder("sf0.01")))
     spans = {i: [tuple(map(int, s.split(":")[1:])) for s in row.spans.split(",") if s] for i, row in found.items()}
     assert _kept_twice(dict(shared_rows("documents", "doc_id", "text")), spans) == []
-    assert 50 < sum(row.has_duplicate for row in found.values()) < 300
+    assert 50 < sum(row.n_removed_words > 0 for row in found.values()) < 300
+    sources = {int(span.split(":")[0]) for row in found.values() for span in row.spans.split(",") if span}
+    assert {i for i, row in found.items() if row.has_duplicate} == sources | {i for i in spans if spans[i]}
