@@ -3,12 +3,11 @@
 No table of candidate pairs is ever made:
 
 1. Documents with equal shingle sets are linked at once, and only the first of them goes on.
-2. The smallest id in a band's bucket leads it. A leader and the members of all its buckets form a *cell*, so any
-   two candidates meet in a cell.
-3. Cells are cut into blocks of bounded size. A task verifies one block and reports at most one link per member.
-4. The blocks of a large cell then meet in tiles, but for its largest component: those members need no further
-   link among themselves. A giant family of copies therefore costs work in proportion to its size, and only its
-   near misses are compared with all of it.
+2. The candidates around one document form a cell, which is cut into blocks of bounded size. A task verifies one
+   block and reports at most one link per member.
+3. The blocks of a large cell then meet in tiles, but for its largest component: those members need no further
+   link among themselves. A giant family of copies therefore costs work in proportion to its size. Only the near
+   misses that an exact bound can't rule out are compared with all of it.
 """
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import distinct_per_row, mix
 from caseflow.llm.bayes_lsh import Similarity, Verifier
+from caseflow.llm.cells import drop_hopeless, form_cells, large_cells, seat_in_blocks, seat_in_tiles
 from caseflow.llm.components import connected_components
 from caseflow.llm.corpus import annotate, fetch_texts, split_by_ids
 from caseflow.llm.kernels import list_array, text_function
@@ -50,14 +50,16 @@ def find_near_duplicates(
         )
     )
     copies = linkable.join(originals.select(*_SET_KEY, F.col("doc_id").alias("linked_id")), _SET_KEY)
-    cells = materialize(_cells(originals))
-    large = materialize(_count_blocks(cells, ["leader"], block_shingles).where("blocks > 1"))
+    cells = materialize(form_cells(originals))
+    large = materialize(large_cells(cells, block_shingles))
     texts = materialize(fetch_texts(docs, cells))
 
-    within = _verify(_blocks(cells, large), texts, similarity)
+    within = _verify(seat_in_blocks(cells, large), texts, similarity)
     components = connected_components(within.union(copies.select("doc_id", "linked_id")))
     if not large.isEmpty():
-        tiles = _tiles(cells.join(large, "leader", "left_semi"), components, block_shingles)
+        linked = cells.join(large, "leader", "left_semi").join(components, "doc_id", "left")
+        members = materialize(linked.select(*cells.columns, F.coalesce("linked_id", "doc_id").alias("label")))
+        tiles = seat_in_tiles(members, block_shingles, lambda crowded: _sift(crowded, texts, similarity))
         components = connected_components(components.union(_verify(tiles, texts, similarity)))
 
     component_id = F.coalesce("linked_id", "doc_id").alias("component_id")
@@ -94,56 +96,15 @@ def _sketch(text: Column, similarity: Similarity) -> Column:
     return text_function(sketch, "n_shingles long, set_sum long, set_check long, bands array<long>")(text)
 
 
-def _cells(originals: DataFrame) -> DataFrame:
-    """(``leader``, ``doc_id``, ``weight``) for every member of a shared bucket, its leader included."""
-    entries = originals.select("doc_id", "weight", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    shared = materialize(buckets.where("size > 1").drop("size"))
-    return entries.join(shared, "bucket").select("leader", "doc_id", "weight").distinct()
+def _sift(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def shingle(part: pa.Array) -> list:
+        hashes, bounds = _shingle_sets(part, similarity)
+        return [list_array(hashes.view(np.int64), bounds)]
 
-
-def _count_blocks(members: DataFrame, keys: list[str], block_shingles: int) -> DataFrame:
-    return members.groupBy(keys).agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
-
-
-def _own_block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("leader", "doc_id"), blocks)
-
-
-def _blocks(cells: DataFrame, large: DataFrame) -> DataFrame:
-    """Seat every member in one block of its cell, and the leader in each."""
-    blocks = F.coalesce("blocks", F.lit(1))
-    seats = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1))
-    block = F.explode(seats.otherwise(F.array(_own_block(blocks)))).alias("block")
-    seated = cells.join(large, "leader", "left").select("leader", "doc_id", F.col("doc_id").alias("label"), block)
-    return seated.withColumn("other_block", F.col("block"))
-
-
-def _tiles(cells: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
-    """Seat the members of large cells so that any two meet, unless both are in the cell's largest component.
-
-    The blocks of that core are numbered from -1 down, and those of the outsiders from 0 up.
-    """
-    label = F.coalesce("linked_id", "doc_id").alias("label")
-    members = materialize(cells.join(components, "doc_id", "left").select("leader", "doc_id", "weight", label))
-    shares = members.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
-    layouts = materialize(
-        shares.groupBy("leader")
-        .agg(
-            F.max(F.struct("weight", "label"))["label"].alias("core"),
-            F.ceil(F.max("weight") / block_shingles).alias("inner"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("outer"),
-        )
-        .where(F.col("outer") > 0)
-    )
-    in_core, inner, outer = F.col("label") == F.col("core"), F.col("inner"), F.col("outer")
-    return members.join(layouts, "leader").select(
-        "leader",
-        "doc_id",
-        "label",
-        F.when(in_core, -1 - _own_block(inner)).otherwise(_own_block(outer)).alias("block"),
-        F.explode(F.sequence(F.when(in_core, 0).otherwise(-inner), outer - 1)).alias("other_block"),
-    )
+    shingles = text_function(shingle, "hashes array<long>")("text")["hashes"]
+    labelled = members.select("doc_id", "label").distinct().join(texts, "doc_id")
+    rows = labelled.select("doc_id", F.xxhash64("text").alias("text_hash"), "label", shingles.alias("shingle"))
+    return drop_hopeless(members, rows.withColumn("shingle", F.explode("shingle")), similarity.threshold)
 
 
 def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

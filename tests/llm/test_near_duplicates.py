@@ -2,10 +2,12 @@
 
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from caseflow.llm import near_duplicates
 from caseflow.llm.bayes_lsh import Similarity, fewest_agreements
 from caseflow.llm.near_duplicates import BLOCK_SHINGLES, drop_near_duplicates, find_near_duplicates
 from tests.llm.support import ODD_ROWS, documents, edited, prose
@@ -52,7 +54,7 @@ def test_groups_on_odd_rows_and_at_the_threshold(spark):
     assert_rows(find_near_duplicates(documents(spark, rows), SIMILARITY), _all_pairs(rows))
 
 
-@pytest.mark.parametrize("block_shingles", [BLOCK_SHINGLES, 8000])
+@pytest.mark.parametrize("block_shingles", [BLOCK_SHINGLES, 4000])
 def test_a_large_family_loses_no_link_however_it_is_cut(spark, block_shingles):
     random, base, texts = Random(0), prose(1, 150), []
     for number in range(110):
@@ -64,6 +66,16 @@ def test_a_large_family_loses_no_link_however_it_is_cut(spark, block_shingles):
     assert_rows(find_near_duplicates(documents(spark, rows), SIMILARITY, block_shingles), expected)
 
 
+def test_pages_from_one_template_are_spared_the_tiles_but_keep_their_links(spark, monkeypatch):
+    verify = Mock(wraps=near_duplicates._verify)
+    monkeypatch.setattr(near_duplicates, "_verify", verify)
+    pages = [prose(1, 100) + [f"own{number}_{at}" for at in range(12)] for number in range(300)]
+    rows = list(enumerate([*pages, *(edited(page, [50, 80]) for page in pages[100:103])]))
+    assert_rows(find_near_duplicates(documents(spark, rows), SIMILARITY, 4000), _all_pairs(rows))
+    # The largest cells have over 30 blocks. Only those of up to 8, which aren't worth sifting, may be left.
+    assert verify.call_args.args[0].where("other_block >= 8").isEmpty()
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     base = prose(1, 200)
     docs = documents(spark, [(3, base), (2, edited(base, [100])), (4, base), (5, prose(5, 200)), *ODD_ROWS])
