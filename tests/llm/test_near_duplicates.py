@@ -54,7 +54,7 @@ def test_groups_on_odd_rows_and_at_the_threshold(spark):
     assert_rows(find_near_duplicates(documents(spark, rows), SIMILARITY), _all_pairs(rows))
 
 
-@pytest.mark.parametrize("block_shingles", [BLOCK_SHINGLES, 4000])
+@pytest.mark.parametrize("block_shingles", [BLOCK_SHINGLES, 16_000])
 def test_a_large_family_loses_no_link_however_it_is_cut(spark, block_shingles):
     random, base, texts = Random(0), prose(1, 150), []
     for number in range(110):
@@ -71,7 +71,7 @@ def test_pages_from_one_template_are_spared_the_tiles_but_keep_their_links(spark
     monkeypatch.setattr(near_duplicates, "_verify", verify)
     pages = [prose(1, 100) + [f"own{number}_{at}" for at in range(12)] for number in range(300)]
     rows = list(enumerate([*pages, *(edited(page, [50, 80]) for page in pages[100:103])]))
-    assert_rows(find_near_duplicates(documents(spark, rows), SIMILARITY, 4000), _all_pairs(rows))
+    assert_rows(find_near_duplicates(documents(spark, rows), SIMILARITY, 16_000), _all_pairs(rows))
     # The largest cells have over 30 blocks. Only those of up to 8, which aren't worth sifting, may be left.
     assert verify.call_args.args[0].where("other_block >= 8").isEmpty()
 
