@@ -1,6 +1,6 @@
 """Filter documents by a table of thresholds, compiled into one projection of built-in functions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,60 +66,74 @@ def apply_rules(
 def rule_report(text: Column, rules: Sequence[Rule] = DEFAULT_RULES, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """Compile the rules into one struct with the columns of ``apply_rules``."""
     text = F.coalesce(text, F.lit(""))
-    parts = F.struct(
-        text.alias("text"),
-        F.regexp_extract_all(text, F.lit(f"[^{_BLANK}]+"), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_BLANK}]")).alias("lines"),
-    )
+
+    def take_apart(words: Column) -> Column:
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_BLANK}]"))
+        # Most characters are small letters. With those out of the way, the other kinds are quick to count.
+        rest = F.regexp_replace(F.array_join(words, ""), r"\p{Ll}+", "")
+        return F.struct(words.alias("words"), lines.alias("lines"), rest.alias("rest"))
 
     def report(parts: Column) -> Column:
-        counters = _counters(parts["text"], parts["words"], parts["lines"], stop_words)
+        counters = _counters(parts["words"], parts["lines"], parts["rest"], stop_words)
         counts = F.struct(*(counter.cast("long").alias(name) for name, counter in counters.items()))
         return let(counts, lambda counts: _judge(counts, list(counters), rules))
 
-    return let(parts, report)
+    return let(let(F.regexp_extract_all(text, F.lit(f"[^{_BLANK}]+"), 0), take_apart), report)
 
 
-def _counters(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> dict[str, Column]:
+def _counters(words: Column, lines: Column, rest: Column, stop_words: Sequence[str]) -> dict[str, Column]:
     """Everything that a rule can refer to. Words lie between ASCII white space; only lines with a word count."""
 
-    def characters(members: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"[{members}]+", ""))
+    def all_but(characters: str) -> Column:
+        return F.length(F.regexp_replace(rest, f"[{characters}]+", ""))
 
     def lines_like(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
     spellings = sorted({form for word in stop_words for form in (word, word.capitalize(), word.upper())})
+    word_chars = F.length(F.array_join(words, ""))
     return {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": characters("#*$%&|<>"),
-        "n_letters": characters(r"\p{L}\p{M}"),
-        "n_capitals": characters(r"\p{Lu}"),
+        "word_chars": word_chars,
+        "n_symbols": all_but("^#*$%&|<>"),
+        "n_letters": word_chars - all_but(r"\p{L}\p{M}"),
+        "n_capitals": all_but(r"^\p{Lu}"),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_repeat_words": _repeat_words(words),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": lines_like(r"^\s*+[-*•‣◦]\s"),
-        "n_ellipsis_lines": lines_like(r"[.…](?<=\.\.\.|…)\s*+\z"),
+        "n_ellipsis_lines": lines_like(r"(?s)^(?>.*\S)(?<=\.\.\.|…)"),
     }
 
 
 def _repeat_words(words: Column) -> Column:
-    """Count the words in three-word windows that occur more than once; sorting makes equal windows adjacent."""
+    """Count the words in three-word windows that occur more than once.
+
+    Hashes, which sort quickly with a window's place in their lower half, rule out most windows. The words decide.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
+
+    def spell_out(hashed: Column) -> Column:
+        at = hashed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), F.array(at, at + 1, at + 2).alias("places"))
+
+    places = F.sequence(F.lit(0), F.size(words) - 3)
+    hashed = F.transform(places, lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
+    suspects = F.transform(_with_twins(hashed, lambda each: F.shiftright(each, 32)), spell_out)
+    repeated = _with_twins(suspects, lambda each: each["words"])
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(repeated["places"])))).otherwise(0)
 
-    def window(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"])
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another one has too. Sorting the entries must make equal keys adjacent."""
 
-        spans = F.transform(F.filter(ordered, has_twin), lambda entry: F.sequence(entry["at"], entry["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def select(ordered: Column) -> Column:
+        return F.filter(ordered, lambda each, i: key(each).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(entries), select)
 
 
 def _judge(counts: Column, names: Sequence[str], rules: Sequence[Rule]) -> Column:
