@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, so wide projections are better off without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # An analysis compiles several hundred stages, many of which come again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Exact de-duplication in a stream keeps every key, which belongs on disk rather than on the heap.

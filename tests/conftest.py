@@ -12,7 +12,6 @@ from tests.support import as_if_huge, data_folder, setting
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-Duser.timezone=UTC -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
