@@ -26,7 +26,7 @@ from caseflow.runtime import materialize
 
 #: A block holds about this many shingles, and no document counts as fewer than ``_LEAST_WEIGHT``.
 BLOCK_SHINGLES = 1 << 19
-_LEAST_WEIGHT = 2048
+_LEAST_WEIGHT = 512
 _SET_KEY = ["set_sum", "set_check"]
 
 
