@@ -7,6 +7,7 @@ ended the previous one. The rows are shuffled once, and results equal those of t
 """
 
 import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
@@ -40,7 +41,8 @@ class OrderedGroups:
         self._keys = list(keys)
         self._order = list(order)
         # One cached sample gives both the hot groups and their cuts. If part of it is lost, it is drawn again.
-        sample = sample_rows(df.select(columns(dict.fromkeys([*keys, *order])))).persist()
+        # The tag keeps jobs that run side by side from sharing, and then dropping, each other's cache.
+        sample = sample_rows(df.select(*columns(dict.fromkeys([*keys, *order])), F.lit(uuid.uuid4().hex))).persist()
         try:
             self._hot = hot_groups_in(sample, keys)
             self._is_hot = self._hot.hint & self._hot.holds_row()

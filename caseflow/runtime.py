@@ -34,6 +34,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ACTIONS_AT_ONCE = 6
+
 _run_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -73,7 +75,7 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, and return their results or raise the first one's error."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]
 
