@@ -2,7 +2,8 @@
 
 The smallest id in a band's bucket leads it. A leader and the members of all its buckets form a *cell*. Cells are
 cut into *blocks*, and a *tile* is two blocks that meet. A seat is a row of ``leader``, ``doc_id``, the ``label`` of
-the document's component so far, its ``block``, and the ``other_block`` that it is to meet.
+the document's component so far, its ``block``, and the ``other_block`` that it is to meet. One cell may hold
+much of the corpus, so every join by leader goes through ``leaders``, the salting of the large cells.
 """
 
 from collections.abc import Callable
@@ -10,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.llm.salting import Salting
 from caseflow.runtime import materialize
 
 #: With more blocks of outsiders than this, sifting a cell costs less than the tiles that it may save.
@@ -20,25 +22,30 @@ def form_cells(sketches: DataFrame) -> DataFrame:
     """(``leader``, ``doc_id``, ``weight``) for every member of a shared bucket, its leader included."""
     entries = sketches.select("doc_id", "weight", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    shared = materialize(buckets.where("size > 1").drop("size"))
-    return entries.join(shared, "bucket").select("leader", "doc_id", "weight").distinct()
+    shared = materialize(buckets.where("size > 1"))
+    members = Salting.of(shared, ["bucket"]).join(entries, shared, ["bucket"])
+    return members.select("leader", "doc_id", "weight").distinct()
 
 
 def large_cells(cells: DataFrame, block_weight: int) -> DataFrame:
-    """The ``leader`` and number of ``blocks`` of each cell that needs several."""
-    return cells.groupBy("leader").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks")).where("blocks > 1")
+    """The ``leader``, ``size`` and number of ``blocks`` of each cell that needs several."""
+    blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
+    return cells.groupBy("leader").agg(F.count("*").alias("size"), blocks).where("blocks > 1")
 
 
-def seat_in_blocks(cells: DataFrame, large: DataFrame) -> DataFrame:
+def seat_in_blocks(cells: DataFrame, large: DataFrame, leaders: Salting) -> DataFrame:
     """Seat every member in one block of its cell, and the leader in each."""
     blocks = F.coalesce("blocks", F.lit(1))
     seats = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1))
     block = F.explode(seats.otherwise(F.array(_own_block(blocks)))).alias("block")
-    seated = cells.join(large, "leader", "left").select("leader", "doc_id", F.col("doc_id").alias("label"), block)
+    sized = leaders.join(cells, large, ["leader"], "left")
+    seated = sized.select("leader", "doc_id", F.col("doc_id").alias("label"), block)
     return seated.withColumn("other_block", F.col("block"))
 
 
-def seat_in_tiles(members: DataFrame, block_weight: int, sift: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def seat_in_tiles(
+    members: DataFrame, leaders: Salting, block_weight: int, sift: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Seat the labelled members of large cells so that any two meet, unless both are in the cell's largest component.
 
     The blocks of that *core* are numbered from -1 down, and those of the *outsiders* from 0 up. Cells with many
@@ -47,11 +54,11 @@ def seat_in_tiles(members: DataFrame, block_weight: int, sift: Callable[[DataFra
     layouts = _lay_out(members, block_weight)
     crowded = layouts.where(F.col("outer") > _FEW_BLOCKS).select("leader", "core")
     if not crowded.isEmpty():
-        hopeful = sift(members.join(crowded, "leader")).select(members.columns)
-        members = materialize(members.join(crowded, "leader", "left_anti").unionByName(hopeful))
+        hopeful = sift(leaders.join(members, crowded, ["leader"])).select(members.columns)
+        members = materialize(leaders.join(members, crowded, ["leader"], "left_anti").unionByName(hopeful))
         layouts = _lay_out(members, block_weight)
     in_core, inner, outer = F.col("label") == F.col("core"), F.col("inner"), F.col("outer")
-    return members.join(layouts, "leader").select(
+    return leaders.join(members, layouts, ["leader"]).select(
         "leader",
         "doc_id",
         "label",
@@ -60,7 +67,7 @@ def seat_in_tiles(members: DataFrame, block_weight: int, sift: Callable[[DataFra
     )
 
 
-def drop_hopeless(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+def drop_hopeless(members: DataFrame, leaders: Salting, shingles: DataFrame, threshold: float) -> DataFrame:
     """Drop the members that provably reach the threshold with no member of another component.
 
     ``shingles`` has each member's ``doc_id``, ``text_hash``, ``label`` and ``shingle``. A text's *excess* is the
@@ -69,9 +76,11 @@ def drop_hopeless(members: DataFrame, shingles: DataFrame, threshold: float) ->
     families that merely resemble each other.
     """
     shingles = materialize(shingles)
-    crossing = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses")).where("crosses")
+    crosses = (F.min("label") < F.max("label")).alias("crosses")
+    crossing = materialize(shingles.groupBy("shingle").agg(crosses, F.count("*").alias("size")).where("crosses"))
     excesses = (
-        shingles.join(materialize(crossing), "shingle", "left")
+        Salting.of(crossing, ["shingle"])
+        .join(shingles, crossing, ["shingle"], "left")
         .groupBy("doc_id", "text_hash")
         .agg((F.try_divide(F.count("*"), F.count("crosses")) - 1).alias("excess"))
         .groupBy("doc_id")
@@ -82,7 +91,8 @@ def drop_hopeless(members: DataFrame, shingles: DataFrame, threshold: float) ->
         F.min("excess").alias("of_all"), F.min(F.when(is_outside, F.col("excess"))).alias("of_outsiders")
     )
     partner = F.when(is_outside, F.col("of_all")).otherwise(F.col("of_outsiders"))
-    return rated.join(materialize(least), "leader").where(F.round(threshold * (1 + F.col("excess") + partner), 9) <= 1)
+    may_link = F.round(threshold * (1 + F.col("excess") + partner), 9) <= 1
+    return leaders.join(rated, materialize(least), ["leader"]).where(may_link)
 
 
 def _lay_out(members: DataFrame, block_weight: int) -> DataFrame:

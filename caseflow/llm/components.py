@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.llm.salting import Salting
 from caseflow.runtime import materialize
 
 
@@ -10,13 +11,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Rewire links (``doc_id``, ``linked_id``) so that each id has just one, to the smallest id that it can reach.
 
     The smallest id of a component has no row. Every pass halves the depth of all trees and never adds an edge.
-    Passes are written out, which cuts the lineage and lets Spark split the join key of a giant component.
+    Passes are written out, which cuts the lineage, and the edges of a hub are dealt over many tasks.
     """
     high, low, parent, grandparent = map(F.col, ("high", "low", "parent", "grandparent"))
     edges = materialize(_edges(links, F.col("doc_id"), F.col("linked_id"), moved=F.lit(True)))
     while not edges.where("moved").isEmpty():
-        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        family = edges.join(parents, "high").join(parents.toDF("low", "grandparent"), "low", "left")
+        nodes = materialize(_nodes(edges))
+        hubs, parents = Salting.of(nodes, ["node"]), nodes.where(parent.isNotNull()).select("node", "parent")
+        family = hubs.join(edges, parents.toDF("high", "parent"), ["high"])
+        family = hubs.join(family, parents.toDF("low", "grandparent"), ["low"], "left")
         # The edge to a node's parent jumps to the grandparent. Any other edge moves up to the parents of its ends.
         upper = F.when(low == parent, high).otherwise(parent)
         moved = (low != parent) | grandparent.isNotNull()
@@ -24,6 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(high.alias("doc_id"), low.alias("linked_id"))
 
 
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its number of edges as ``size``, and as ``parent`` its least neighbour if that is smaller."""
+    ends = edges.select(F.stack(F.lit(2), "high", "low", "low", F.lit(None)).alias("node", "lower"))
+    return ends.groupBy("node").agg(F.min("lower").alias("parent"), F.count("*").alias("size"))
+
+
 def _edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     oriented = rows.where(one != other).select(*ends, moved.alias("moved"))

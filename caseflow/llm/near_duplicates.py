@@ -10,6 +10,8 @@ No table of candidate pairs is ever made:
    misses that an exact bound can't rule out are compared with all of it.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,7 @@ from caseflow.llm.cells import drop_hopeless, form_cells, large_cells, seat_in_b
 from caseflow.llm.components import connected_components
 from caseflow.llm.corpus import annotate, fetch_texts, split_by_ids
 from caseflow.llm.kernels import list_array, text_function
+from caseflow.llm.salting import Salting
 from caseflow.llm.words import NON_BLANK, split_words
 from caseflow.runtime import materialize
 
@@ -41,25 +44,25 @@ def find_near_duplicates(
     """
     sketches = materialize(annotate(docs, _sketch(F.col("text"), similarity)))
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    # Aggregates are written out before they are joined back, which lets Spark split the key of a huge group.
     originals = materialize(
         linkable.groupBy(_SET_KEY).agg(
             F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("size"),
             F.greatest(F.first("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"),
             F.first("bands").alias("bands"),
         )
     )
-    copies = linkable.join(originals.select(*_SET_KEY, F.col("doc_id").alias("linked_id")), _SET_KEY)
     cells = materialize(form_cells(originals))
     large = materialize(large_cells(cells, block_shingles))
+    leaders = Salting.of(large, ["leader"])
     texts = materialize(fetch_texts(docs, cells))
 
-    within = _verify(seat_in_blocks(cells, large), texts, similarity)
-    components = connected_components(within.union(copies.select("doc_id", "linked_id")))
+    within = _verify(seat_in_blocks(cells, large, leaders), texts, similarity)
+    components = connected_components(within.union(_link_copies(linkable, originals)))
     if not large.isEmpty():
-        linked = cells.join(large, "leader", "left_semi").join(components, "doc_id", "left")
+        linked = leaders.join(cells, large, ["leader"], "left_semi").join(components, "doc_id", "left")
         members = materialize(linked.select(*cells.columns, F.coalesce("linked_id", "doc_id").alias("label")))
-        tiles = seat_in_tiles(members, block_shingles, lambda crowded: _sift(crowded, texts, similarity))
+        tiles = seat_in_tiles(members, leaders, block_shingles, partial(_sift, leaders, texts, similarity))
         components = connected_components(components.union(_verify(tiles, texts, similarity)))
 
     component_id = F.coalesce("linked_id", "doc_id").alias("component_id")
@@ -96,7 +99,14 @@ def _sketch(text: Column, similarity: Similarity) -> Column:
     return text_function(sketch, "n_shingles long, set_sum long, set_check long, bands array<long>")(text)
 
 
-def _sift(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_copies(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """Link the documents that share a shingle set with the first of them."""
+    firsts = originals.where("size > 1").select(*_SET_KEY, F.col("doc_id").alias("linked_id"))
+    copies = Salting.of(originals, _SET_KEY).join(sketches.select(*_SET_KEY, "doc_id"), firsts, _SET_KEY)
+    return copies.select("doc_id", "linked_id")
+
+
+def _sift(leaders: Salting, texts: DataFrame, similarity: Similarity, members: DataFrame) -> DataFrame:
     def shingle(part: pa.Array) -> list:
         hashes, bounds = _shingle_sets(part, similarity)
         return [list_array(hashes.view(np.int64), bounds)]
@@ -104,7 +114,7 @@ def _sift(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     shingles = text_function(shingle, "hashes array<long>")("text")["hashes"]
     labelled = members.select("doc_id", "label").distinct().join(texts, "doc_id")
     rows = labelled.select("doc_id", F.xxhash64("text").alias("text_hash"), "label", shingles.alias("shingle"))
-    return drop_hopeless(members, rows.withColumn("shingle", F.explode("shingle")), similarity.threshold)
+    return drop_hopeless(members, leaders, rows.withColumn("shingle", F.explode("shingle")), similarity.threshold)
 
 
 def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
