@@ -1,7 +1,8 @@
 """Remove passages that repeat, exactly or with small edits, a passage of a document with a smaller id.
 
 1. Winnowed k-mers are joined with their first occurrence, which anchors a document to its sources.
-2. Per document and source, the anchors are chained and aligned. Only the nearby words of the source travel.
+2. Per document and stretch of a source, the anchors are chained and aligned. Only the words of that stretch travel,
+   so what a document gathers is bounded by its own length, however long its sources are.
 3. A seed that three or more places have may lead to a source that shares too little, and so hide one that shares
    more. Stretches with only such seeds that are still there get an exact join on full-length windows.
 
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from caseflow.llm.arrays import covered, runs
 from caseflow.llm.chaining import align, chain, exact_matches
 from caseflow.llm.corpus import fetch_texts, ids_and_texts, split_by_ids
+from caseflow.llm.expressions import let
 from caseflow.llm.kernels import map_texts, text_function
+from caseflow.llm.salting import Salting
 from caseflow.llm.seeds import sliding, thin_repeats, winnow, with_first_occurrence
 from caseflow.llm.words import NON_BLANK, Words, ngrams, split_words, without_spans
 from caseflow.runtime import materialize
@@ -54,6 +57,11 @@ class PassageSpec:
         """Texts that share this many consecutive words share a seed."""
         return self.seed_words + self.seed_window - 1
 
+    @property
+    def margin(self) -> int:
+        """How many words an alignment may reach beyond its outermost anchors."""
+        return 2 * self.min_words
+
 
 class Passage(NamedTuple):
     """A half-open range of a document's words, and the range of an earlier document that it repeats."""
@@ -76,9 +84,10 @@ def remove_repeated_passages(docs: DataFrame, spec: PassageSpec = PassageSpec())
     """
     docs = ids_and_texts(docs)
     seeds = map_texts(docs.dropna(subset="doc_id"), partial(_seed, spec=spec), "seed long, doc_id long, position int")
-    anchor = F.struct("position", "source_position", (F.col("occurrences") > 2).alias("crowded"))
+    anchor = F.struct("source_position", "position", (F.col("occurrences") > 2).alias("crowded"))
     pairs = with_first_occurrence(seeds).groupBy("doc_id", "source_id").agg(F.collect_list(anchor).alias("anchors"))
-    aligned = materialize(_align_pairs(docs, materialize(pairs), spec))
+    pairs = materialize(pairs.withColumn("anchors", F.explode(_stretches(F.col("anchors"), spec.margin))))
+    aligned = materialize(_align_pairs(docs, pairs, spec))
 
     position, source_position = F.col("position"), F.col("source_position")
     window = position, position + spec.min_words, "source_id", source_position, source_position + spec.min_words
@@ -114,6 +123,27 @@ def _seed(batches: Iterator[pa.RecordBatch], spec: PassageSpec) -> Iterator[pa.R
         yield pa.record_batch(columns).take(thin_repeats(seeds, rows, positions, spec.min_words))
 
 
+def _stretches(anchors: Column, margin: int) -> Column:
+    """Cut a pair's anchors into lists wherever the source skips far more words than the document does.
+
+    No alignment bridges such a gap, so the source's words in it needn't travel.
+    """
+
+    def cut(ordered: Column) -> Column:
+        def is_edge(i: Column) -> Column:
+            before, after = F.get(ordered, i - 1), F.get(ordered, i)
+            own_gap, source_gap = (F.abs(after[name] - before[name]) for name in ("position", "source_position"))
+            return F.coalesce(source_gap / 2 > own_gap + margin, F.lit(True))
+
+        def between(edges: Column) -> Column:
+            ends = F.slice(edges, 2, F.size(edges))
+            return F.transform(ends, lambda end, i: F.slice(ordered, edges[i] + 1, end - edges[i]))
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_edge), between)
+
+    return let(F.sort_array(anchors), cut)
+
+
 def _align_pairs(docs: DataFrame, pairs: DataFrame, spec: PassageSpec) -> DataFrame:
     """Per text with a shared seed: the ``passages`` that its anchors lead to, and the ``windows`` left in doubt."""
 
@@ -128,10 +158,11 @@ def _align_pairs(docs: DataFrame, pairs: DataFrame, spec: PassageSpec) -> DataFr
 
     codes = text_function(encode, "codes binary")("text")["codes"].alias("codes")
     coded = materialize(fetch_texts(docs, pairs).select("doc_id", F.xxhash64("text").alias("text_hash"), codes))
+    popular = Salting.of(materialize(pairs.groupBy("source_id").count()), ["source_id"], "count")
     sources = (
-        pairs.join(coded.select(F.col("doc_id").alias("source_id"), "codes"), "source_id")
+        popular.join(pairs, coded.select(F.col("doc_id").alias("source_id"), "codes"), ["source_id"])
         .groupBy("doc_id")
-        .agg(F.collect_list(_excerpt(margin=2 * spec.min_words)).alias("sources"))
+        .agg(F.collect_list(_excerpt(spec.margin)).alias("sources"))
     )
     fields = f"passages array<struct<{_PASSAGE}>>, windows array<struct<seed long, position int>>"
     findings = text_function(examine, fields)("codes", "sources").alias("findings")
@@ -157,7 +188,7 @@ def _examine(codes: np.ndarray, sources: list[dict], spec: PassageSpec) -> tuple
     """Align one text with its sources, the most anchored first, and keep the passages that cover anything new."""
     words, removed, passages = codes.tolist(), np.zeros(len(codes), bool), []
     earlier = [source for source in sources if source["codes"]]
-    for source in sorted(earlier, key=lambda s: (-len(s["positions"]), s["source_id"], s["codes"])):
+    for source in sorted(earlier, key=lambda s: (-len(s["positions"]), s["source_id"], s["offset"], s["codes"])):
         if removed.all():
             break
         for passage in _passages_from(words, source, spec):

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import changes, covered
+from caseflow.llm.salting import Salting
 from caseflow.runtime import materialize
 
 
@@ -42,7 +43,7 @@ def with_first_occurrence(seeds: DataFrame) -> DataFrame:
     """Keep the rows (``seed``, ``doc_id``, ``position``) whose seed several documents have, and say where it began.
 
     Adds ``source_id`` and ``source_position``, the first place in the document with the smallest id, and the seed's
-    ``occurrences``. Each row has one partner, so a seed in a million documents gives a million rows.
+    ``occurrences``. Each row has one partner, so a seed in a million documents gives a million rows, in many tasks.
     """
     seeds = materialize(seeds)
     firsts = seeds.groupBy("seed").agg(
@@ -50,6 +51,5 @@ def with_first_occurrence(seeds: DataFrame) -> DataFrame:
         F.max("doc_id").alias("last_id"),
         F.count("*").alias("occurrences"),
     )
-    shared = firsts.where(F.col("first.source_id") < F.col("last_id")).select("seed", "first.*", "occurrences")
-    # Written out, the aggregate no longer fixes the join's partitioning, so Spark can split a very common seed.
-    return seeds.join(materialize(shared), "seed")
+    shared = materialize(firsts.where("first.source_id < last_id").select("seed", "first.*", "occurrences"))
+    return Salting.of(shared, ["seed"], "occurrences").join(seeds, shared, ["seed"])

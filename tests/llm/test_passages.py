@@ -2,10 +2,11 @@
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
-from caseflow.llm import queries
+from caseflow.llm import passages, queries
 from caseflow.llm.chaining import Alignment, align, chain, exact_matches
 from caseflow.llm.passages import remove_repeated_passages
 from tests.llm.support import ODD_ROWS, by_id, documents, edited, prose, shared_rows
@@ -101,6 +102,18 @@ def test_no_repeat_hides_behind_fragments_crowds_or_periodic_text(spark):
     assert removed == {51: 70, 52: 70, 62: 400, **dict.fromkeys(range(301, 600), 55)}
 
 
+def test_distant_quotes_fetch_only_their_own_stretches_of_a_long_source(spark, monkeypatch):
+    align_pairs = Mock(wraps=passages._align_pairs)
+    monkeypatch.setattr(passages, "_align_pairs", align_pairs)
+    book = prose(1, 20_000)
+    quotes = [*book[-70:], "and", *book[:60], "also", *edited(book[9000:9100], [50])]
+    found = by_id(remove_repeated_passages(documents(spark, [(1, book), (2, quotes)])))
+    assert found[2].text.split() == ["and", "also"] and found[1].n_removed_words == 0
+    assert [passage.source_first_word for passage in found[2].passages] == [19_930, 0, 9000]
+    stretches = align_pairs.call_args.args[1].where("doc_id = 2").select("anchors.source_position").collect()
+    assert len(stretches) == 3 and all(max(places) - min(places) < 100 for (places,) in stretches)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
