@@ -16,7 +16,7 @@ from caseflow.operators.enrich import sequence_events
 from caseflow.operators.ordering import OrderedGroups
 from caseflow.runtime import materialize
 from caseflow.sources.store import StoreUpdate, TableStore
-from caseflow.streaming.micro_batches import update_per_batch, with_cases_of
+from caseflow.streaming.micro_batches import KnownCases, update_per_batch
 
 EVENTS_TABLE = "enriched_events"
 SUMMARY_TABLE = "case_summary"
@@ -27,13 +27,13 @@ def maintain_enriched_events(log: ProcessLog, store: TableStore) -> DataStreamWr
 
     One new event changes the countdown of all others in its case, so touched cases are replaced whole.
     """
-    key = [log.spec.case]
+    key, cases = [log.spec.case], KnownCases(log)
 
     def revise(batch: DataFrame, update: StoreUpdate) -> None:
         arrived = update.append("history", batch, lookup_key=key)
         touched = materialize(arrived.select(columns(key)).distinct())
         history = materialize(update.lookup("history", touched))
-        revised = sequence_events(with_cases_of(ProcessLog(log.cases, history, log.spec), touched))
+        revised = sequence_events(ProcessLog(cases.among(touched, update), history, log.spec))
         update.upsert(EVENTS_TABLE, revised, key, replacing=touched)
 
     return update_per_batch(log.timed_events(), store, revise)
@@ -45,7 +45,7 @@ def maintain_case_summary(log: ProcessLog, target: Target, store: TableStore) ->
     A case is summarised month by month. A batch sequences only the months it touches and then joins the
     case's monthly summaries up, so a long-lived case doesn't cost its whole history every time.
     """
-    spec = log.spec
+    spec, cases = log.spec, KnownCases(log)
     key, stretch = [spec.case], [spec.case, "_month"]
 
     def revise(batch: DataFrame, update: StoreUpdate) -> None:
@@ -53,7 +53,7 @@ def maintain_case_summary(log: ProcessLog, target: Target, store: TableStore) ->
         touched = materialize(arrived.select(columns(stretch)).distinct())
         history = materialize(update.lookup("history", touched))
         update.upsert("months", _summarize_months(history, spec, target), stretch, lookup_key=key)
-        known = materialize(with_cases_of(log, touched.select(columns(key)).distinct()).case_lookup())
+        known = materialize(cases.among(touched.select(columns(key)).distinct(), update))
         update.upsert(SUMMARY_TABLE, _join_months(update.lookup("months", known), spec, target), key)
 
     events = log.timed_events().select(*columns(spec.role_columns), month_of(column(spec.time)).alias("_month"))

@@ -3,18 +3,21 @@
 Each job returns a ``DataStreamWriter``. Give it a trigger and start it, or hand it to ``catch_up``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from caseflow.functions.columns import columns
 from caseflow.log import ProcessLog
-from caseflow.operators.skew import lookup_join
 from caseflow.runtime import scratch_scope
 from caseflow.sources.store import StoreUpdate, TableStore
 
 _LAST_BATCH = "last_batch"
+_KNOWN_CASES = "known_cases"
 
 
 def read_arrivals(
@@ -24,9 +27,28 @@ def read_arrivals(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def with_cases_of(log: ProcessLog, touched: DataFrame) -> ProcessLog:
-    """Narrow the static cases to those a batch has ``touched``, so that the others are never shuffled."""
-    return ProcessLog(lookup_join(log.cases, touched, [log.spec.case], "left_semi"), log.events, log.spec)
+class KnownCases:
+    """A job's static cases, kept in buckets in its store, so that a batch reads only those near the ones it touches.
+
+    The source is read when the job gets its first batch, and is stored anew only if its content has changed since
+    the last run. Cases that are added later take effect at the next start.
+    """
+
+    def __init__(self, log: ProcessLog, attributes: Sequence[str] = ()) -> None:
+        self._key = [log.spec.case]
+        self._source = log.cases.select(columns([*self._key, *attributes]))
+
+    def among(self, touched: DataFrame, update: StoreUpdate) -> DataFrame:
+        """The key and attributes of every known case among the distinct keys ``touched``, once."""
+        if update.notes.get(_KNOWN_CASES) != self._digest:
+            update.replace(_KNOWN_CASES, self._source.dropDuplicates(self._key), lookup_key=self._key)
+            update.notes[_KNOWN_CASES] = self._digest
+        return update.lookup(_KNOWN_CASES, touched)
+
+    @cached_property
+    def _digest(self) -> str:
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(19,0)")
+        return f"{self._source.schema.simpleString()} {self._source.agg(F.sum(row_hash)).first()[0]}"
 
 
 def update_per_batch(

@@ -15,7 +15,7 @@ from caseflow.models.pruning import CORRELATION_CUTOFF, is_clash
 from caseflow.operators.cohorts import filter_activities
 from caseflow.runtime import materialize
 from caseflow.sources.store import StoreUpdate, TableStore
-from caseflow.streaming.micro_batches import update_per_batch, with_cases_of
+from caseflow.streaming.micro_batches import KnownCases, update_per_batch
 
 ALERTS_TABLE = "alerts"
 DAILY_TABLE = "daily_activity"
@@ -30,7 +30,7 @@ def maintain_repeat_alerts(
     An alert has the count ``cnt``, ``first_at``, ``crossed_at`` (the occurrence that was one too many) and
     the case's ``attributes``. Late events revise it. Only a count and the earliest times are remembered.
     """
-    spec = log.spec
+    spec, cases = log.spec, KnownCases(log, attributes)
     key = [spec.case, spec.activity]
     time = column(spec.time)
 
@@ -58,8 +58,8 @@ def maintain_repeat_alerts(
             whole_second(F.get("earliest", 0)).alias("first_at"),
             whole_second(F.get("earliest", allowed)).alias("crossed_at"),
         )
-        cases = with_cases_of(log, alerts.select(column(spec.case)).distinct()).case_lookup(*attributes)
-        update.upsert(ALERTS_TABLE, alerts.join(cases, spec.case), key)
+        alerted = cases.among(alerts.select(column(spec.case)).distinct(), update)
+        update.upsert(ALERTS_TABLE, alerts.join(alerted, spec.case), key)
 
     watched = filter_activities(log.timed_events(), spec, activities).select(*columns(key), time)
     return update_per_batch(watched, store, revise)
