@@ -14,16 +14,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Passes are written out, which cuts the lineage, and the edges of a hub are dealt over many tasks.
     """
     high, low, parent, grandparent = map(F.col, ("high", "low", "parent", "grandparent"))
-    edges = materialize(_edges(links, F.col("doc_id"), F.col("linked_id"), moved=F.lit(True)))
-    while not edges.where("moved").isEmpty():
-        nodes = materialize(_nodes(edges))
+    edges = materialize(_edges(links, F.col("doc_id"), F.col("linked_id")))
+    while not _only_stars(nodes := materialize(_nodes(edges))):
         hubs, parents = Salting.of(nodes, ["node"]), nodes.where(parent.isNotNull()).select("node", "parent")
         family = hubs.join(edges, parents.toDF("high", "parent"), ["high"])
         family = hubs.join(family, parents.toDF("low", "grandparent"), ["low"], "left")
         # The edge to a node's parent jumps to the grandparent. Any other edge moves up to the parents of its ends.
         upper = F.when(low == parent, high).otherwise(parent)
-        moved = (low != parent) | grandparent.isNotNull()
-        edges = materialize(_edges(family, upper, F.coalesce(grandparent, low), moved))
+        edges = materialize(_edges(family, upper, F.coalesce(grandparent, low)))
     return edges.select(high.alias("doc_id"), low.alias("linked_id"))
 
 
@@ -33,7 +31,11 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lower").alias("parent"), F.count("*").alias("size"))
 
 
-def _edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
+def _only_stars(nodes: DataFrame) -> bool:
+    """Every component is a star around its smallest id exactly if no node with a parent has a second edge."""
+    return nodes.where(F.col("parent").isNotNull() & (F.col("size") > 1)).isEmpty()
+
+
+def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    oriented = rows.where(one != other).select(*ends, moved.alias("moved"))
-    return oriented.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+    return rows.where(one != other).select(*ends).distinct()

@@ -62,8 +62,9 @@ def find_near_duplicates(
     if not large.isEmpty():
         linked = leaders.join(cells, large, ["leader"], "left_semi").join(components, "doc_id", "left")
         members = materialize(linked.select(*cells.columns, F.coalesce("linked_id", "doc_id").alias("label")))
-        tiles = seat_in_tiles(members, leaders, block_shingles, partial(_sift, leaders, texts, similarity))
-        components = connected_components(components.union(_verify(tiles, texts, similarity)))
+        member_texts, _ = split_by_ids(texts, members)
+        tiles = seat_in_tiles(members, leaders, block_shingles, partial(_sift, leaders, member_texts, similarity))
+        components = connected_components(components.union(_verify(tiles, member_texts, similarity)))
 
     component_id = F.coalesce("linked_id", "doc_id").alias("component_id")
     labelled = sketches.join(components, "doc_id", "left")
