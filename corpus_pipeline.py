@@ -3,8 +3,12 @@
 ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage takes what the one before kept,
 and all but the last return the columns that they were given. Null and empty texts pass through unchanged, rows
 without an id take part in everything but de-duplication, and an empty table gives no sequences.
+
+As a job: ``spark-submit corpus_pipeline.py <tables> <store>``. Started again, it goes on after its last whole stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,8 @@ from caseflow.llm.pii.redaction import redact
 from caseflow.llm.queries import TOKENIZER, TOXICITY
 from caseflow.llm.tokenization import tokenizer_path
 from caseflow.llm.toxicity import fit_toxicity
-from caseflow.runtime import materialize
+from caseflow.runtime import build_session, scratch_folder, scratch_scope
+from caseflow.sources.store import TableStore
 from caseflow.sources.tables import read_table
 
 
@@ -57,7 +62,38 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each one's result is written to the shared folder and read by the next."""
+    return resume(spark, sf_dir, TableStore(spark, scratch_folder(spark, "corpus")))
+
+
+def resume(spark: SparkSession, sf_dir: str, store: TableStore) -> DataFrame:
+    """Apply the stages that ``store`` lacks, publish each as a table of its name, and return the last.
+
+    A stage's working tables are removed once it is published. A store begun from another folder is refused.
+    """
+    source = store.current().notes.get("source", sf_dir)
+    if source != sf_dir:
+        raise ValueError(f"the store {store.root} was made from {source}, not from {sf_dir}")
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if name not in store.current():
+            with scratch_scope(spark), store.update() as update:
+                update.replace(name, stage(spark, docs, sf_dir))
+                update.notes["source"] = sf_dir
+        docs = store.read(name)
     return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("store", help="the folder for the result of each stage")
+    arguments = parser.parse_args()
+    store = TableStore(build_session(), arguments.store)
+    resume(store.spark, arguments.tables, store)
+    for name, _ in STAGES:
+        print(f"{name}: {store.read(name).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

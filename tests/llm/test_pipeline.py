@@ -49,6 +49,25 @@ def test_every_decision_takes_effect_and_clean_rows_stay(spark, tmp_path):
     assert (decoded(202), decoded(203)) == ("Quiz:  Done.", "Mail <EMAIL> now")
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, store, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, data_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return materialize(docs.orderBy("doc_id").offset(1))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", drop_first)])
+    data_dir = _write_tables(spark, tmp_path, [(1, "a"), (2, "b"), (3, "c")])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.resume(spark, data_dir, store)
+    assert [row.text for row in corpus_pipeline.resume(spark, data_dir, store).collect()] == ["c"]
+    assert calls == [3, 2, 2]
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.resume(spark, f"{data_dir}/other", store)
+
+
 @pytest.mark.parametrize("rows, n_tokens", [([], []), ([(None, None)], [1])])
 def test_the_whole_run_on_next_to_nothing(spark, tmp_path, rows, n_tokens):
     sequences = corpus_pipeline.run(spark, _write_tables(spark, tmp_path, rows)).collect()
