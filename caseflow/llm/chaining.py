@@ -139,6 +139,42 @@ def align(words: list[int], source: list[int], links: Sequence[Alignment], min_i
     yield forwards(passage, len(words), len(source), _END_PATIENCE)[0]
 
 
+def widenings(words: list[int], source: list[int], match: Alignment, max_edits: int) -> Iterator[Alignment]:
+    """The longest alignments through a match that end in equal words, for up to ``max_edits`` edits on either side.
+
+    Unlike ``align``, this also takes in ends that lower the score, which a short passage may need for its length.
+    """
+    before, after = (match.start, match.source_start), (len(words) - match.end, len(source) - match.source_end)
+    rights = _furthest(words, source, (match.end, match.source_end), after, 1, max_edits)
+    for left in _furthest(words, source, (match.start - 1, match.source_start - 1), before, -1, max_edits):
+        source_start = match.source_start - left.source_words
+        begun = match._replace(start=match.start - left.words, source_start=source_start, edits=left.edits)
+        yield from (_grown(begun, right) for right in rights)
+
+
+def _furthest(
+    words: list[int], source: list[int], origin: tuple[int, int], room: tuple[int, int], direction: int, max_edits: int
+) -> list[_Reach]:
+    """The extensions from ``origin`` that end in equal words and get further than any with fewer edits."""
+    (at, source_at), (size, source_size) = origin, room
+    front, reaches = {0: 0}, [_Reach(0, 0, 0)]
+    for edits in range(max_edits + 1):
+        following = {}
+        for diagonal, taken in front.items():
+            limit = min(size, source_size - diagonal)
+            while taken < limit and words[at + direction * taken] == source[source_at + direction * (taken + diagonal)]:
+                taken += 1
+            for last in range(taken - 1, max(reaches[-1].words, -diagonal) - 1, -1):
+                if words[at + direction * last] == source[source_at + direction * (last + diagonal)]:
+                    reaches.append(_Reach(last + 1, last + 1 + diagonal, edits))
+                    break
+            for neighbour, reached in ((diagonal - 1, taken + 1), (diagonal, taken + 1), (diagonal + 1, taken)):
+                if following.get(neighbour, -1) < reached <= min(size, source_size - neighbour):
+                    following[neighbour] = reached
+        front = following
+    return reaches
+
+
 def _trim(match: Alignment) -> Alignment:
     cut = min(_OVERLAP, (match.length - 1) // 2)
     return Alignment(match.start + cut, match.end - cut, match.source_start + cut, match.source_end - cut)

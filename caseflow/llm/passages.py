@@ -1,17 +1,19 @@
 """Remove passages that repeat, exactly or with small edits, a passage of a document with a smaller id.
 
-1. Winnowed k-mers are joined with their first occurrence, which anchors a document to its sources.
-2. Per document and stretch of a source, the anchors are chained and aligned. Only the words of that stretch travel,
-   so what a document gathers is bounded by its own length, however long its sources are.
+1. Every k-mer is a seed, and k is so small that any passage keeps many unedited. Seeds are joined with their first
+   occurrence, which anchors a document to its sources. Stretches with too few shared seeds hold no passage.
+2. Per document and stretch of a source, all exact matches are chained and aligned. Only the words of that stretch
+   travel, however long the source is.
 3. A seed that three or more places have may lead to a source that shares too little, and so hide one that shares
    more. Stretches with only such seeds that are still there get an exact join on full-length windows.
 
 So of all documents that share ``min_words`` consecutive words verbatim, at most one keeps any of them.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,47 +22,61 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.arrays import covered, runs
-from caseflow.llm.chaining import align, chain, exact_matches
+from caseflow.llm.arrays import bounds_of, covered, ranges, runs
+from caseflow.llm.chaining import Alignment, align, chain, widenings
 from caseflow.llm.corpus import fetch_texts, ids_and_texts, split_by_ids
 from caseflow.llm.expressions import let
-from caseflow.llm.kernels import map_texts, text_function
+from caseflow.llm.kernels import list_array, map_texts, text_function
 from caseflow.llm.salting import Salting
-from caseflow.llm.seeds import sliding, thin_repeats, winnow, with_first_occurrence
+from caseflow.llm.seeds import SLACK, dense, maximal_matches, with_first_occurrence
 from caseflow.llm.words import NON_BLANK, Words, ngrams, split_words, without_spans
 from caseflow.runtime import materialize
 
 #: Words travel as codes of this type.
 _CODE = np.dtype("<u4")
 _PASSAGE = "first_word int, end_word int, source_id long, source_first_word int, source_end_word int, edits int"
+_PLACE = "seed long, position int, source_id long, source_position int, occurrences long"
 #: Tells apart the texts of rows that have one id.
 _VERSION = ["doc_id", "text_hash"]
 
 
 @dataclass(frozen=True)
 class PassageSpec:
-    """What counts as a repeated passage, and how densely texts are seeded."""
+    """What counts as a repeated passage. It begins and ends with words that its source has too."""
 
     min_words: int = 50
     #: The share of a passage's words that need no edit.
     min_identity: float = 0.8
-    seed_words: int = 8
-    #: One seed is picked among any this many consecutive k-mers.
-    seed_window: int = 20
 
     def __post_init__(self) -> None:
-        if self.seed_span > self.min_words or not 0 < self.min_identity < 1:
-            raise ValueError("the shortest passage must hold a window of seeds, and its identity lie between 0 and 1")
+        if self.min_words < 1 or not 0 < self.min_identity < 1:
+            raise ValueError("the shortest passage must hold a word, and its identity lie between 0 and 1")
 
-    @property
-    def seed_span(self) -> int:
-        """Texts that share this many consecutive words share a seed."""
-        return self.seed_words + self.seed_window - 1
+    def admits(self, found: Alignment) -> bool:
+        """Whether an alignment is long and close enough."""
+        return found.length >= self.min_words and found.edits <= (1 - self.min_identity) * found.length + SLACK
+
+    def intact_share(self, size: int) -> float:
+        """A passage of ``n`` words shares ``intact_share * n - size + 1`` k-mers at least: an edit spoils ``size``."""
+        return 1 - size * (1 - self.min_identity)
+
+    def least_shared(self, size: int) -> int:
+        """How many k-mers of ``size`` words any passage shares with its source."""
+        return math.ceil(self.intact_share(size) * self.min_words - size + 1 - SLACK)
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest k-mers of which a passage shares one for every four words; fewer would rule out too little."""
+        sizes = range(1, self.min_words + 1)
+        return max((size for size in sizes if 4 * self.least_shared(size) >= self.min_words), default=1)
 
     @property
     def margin(self) -> int:
-        """How many words an alignment may reach beyond its outermost anchors."""
-        return 2 * self.min_words
+        """How many words an alignment may reach beyond its outermost anchors.
+
+        That is the longest source of twice ``min_words`` words. Any longer passage holds one within that length.
+        """
+        return math.ceil(2 * self.min_words * (2 - self.min_identity))
 
 
 class Passage(NamedTuple):
@@ -83,11 +99,11 @@ def remove_repeated_passages(docs: DataFrame, spec: PassageSpec = PassageSpec())
     source, so neither repeats within a text nor repeated rows lose anything to each other.
     """
     docs = ids_and_texts(docs)
-    seeds = map_texts(docs.dropna(subset="doc_id"), partial(_seed, spec=spec), "seed long, doc_id long, position int")
-    anchor = F.struct("source_position", "position", (F.col("occurrences") > 2).alias("crowded"))
-    pairs = with_first_occurrence(seeds).groupBy("doc_id", "source_id").agg(F.collect_list(anchor).alias("anchors"))
-    pairs = materialize(pairs.withColumn("anchors", F.explode(_stretches(F.col("anchors"), spec.margin))))
-    aligned = materialize(_align_pairs(docs, pairs, spec))
+    shared = materialize(_shared_places(docs, spec))
+    texts = materialize(_encoded(fetch_texts(docs, shared)).join(shared, "doc_id"))
+    places = shared.select("doc_id", F.inline("places"))
+    likely = _pairs(places, spec).where(F.size("anchors") >= spec.least_shared(spec.seed_words))
+    aligned = materialize(_align_pairs(texts, materialize(likely), spec))
 
     position, source_position = F.col("position"), F.col("source_position")
     window = position, position + spec.min_words, "source_id", source_position, source_position + spec.min_words
@@ -111,16 +127,62 @@ def _codes(words: Words) -> np.ndarray:
     return words.hashes.astype(_CODE)
 
 
+def _encoded(docs: DataFrame) -> DataFrame:
+    def encode(texts: pa.Array) -> list:
+        words = split_words(texts, NON_BLANK)
+        codes = _codes(words)
+        return [[codes[start:end].tobytes() for start, end in pairwise(words.bounds.tolist())]]
+
+    codes = text_function(encode, "codes binary")("text")["codes"].alias("codes")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), codes)
+
+
 def _seed(batches: Iterator[pa.RecordBatch], spec: PassageSpec) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_words(batch["text"], NON_BLANK)
-        kmers, long = ngrams(_codes(words), spec.seed_words), words.counts >= spec.min_words
-        starts, ends = words.bounds[:-1][long], words.bounds[1:][long] - spec.seed_words + 1
-        picked = winnow(kmers, starts, ends, spec.seed_window)
-        rows = np.searchsorted(words.bounds, picked, "right") - 1
-        seeds, positions = kmers[picked].view(np.int64), (picked - words.bounds[rows]).astype(np.int32)
-        columns = {"seed": seeds, "doc_id": batch["doc_id"].take(rows), "position": positions}
-        yield pa.record_batch(columns).take(thin_repeats(seeds, rows, positions, spec.min_words))
+        # A source lacks the words that were inserted into its copy, so it can be shorter than a passage.
+        long = words.counts >= spec.min_identity * spec.min_words - SLACK
+        rows, positions = ranges(np.zeros_like(words.counts), np.where(long, words.counts - spec.seed_words + 1, 0))
+        seeds = ngrams(_codes(words), spec.seed_words)[words.bounds[rows] + positions].view(np.int64)
+        ids = batch["doc_id"].take(rows)
+        yield pa.record_batch({"seed": seeds, "doc_id": ids, "position": positions.astype(np.int32)})
+
+
+def _shared_places(docs: DataFrame, spec: PassageSpec) -> DataFrame:
+    """Per document, the ``places`` of shared seeds that lie close enough together for a passage or for its source."""
+    # A source also has the words that were deleted from its copy.
+    spread = 2 - spec.min_identity
+    bound = spec.seed_words, spec.intact_share(spec.seed_words) / spread, spec.min_words * spread
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, bounds = batch["places"].flatten(), bounds_of(batch["places"].value_lengths().to_numpy())
+            positions, kept = places.field("position").to_numpy(), np.zeros(len(places), bool)
+            for start, end in pairwise(bounds.tolist()):
+                kept[start:end] = dense(np.bincount(positions[start:end]) > 0, *bound)[positions[start:end]]
+            selected = list_array(places.filter(kept), bounds_of(kept)[bounds])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "places": selected})
+
+    seeds = map_texts(docs.dropna(subset="doc_id"), partial(_seed, spec=spec), "seed long, doc_id long, position int")
+    place = F.struct("seed", "position", "source_id", "source_position", "occurrences")
+    return (
+        with_first_occurrence(seeds)
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(place).alias("places"))
+        .mapInArrow(select, f"doc_id long, places array<struct<{_PLACE}>>")
+        .where(F.size("places") > 0)
+    )
+
+
+def _pairs(anchors: DataFrame, spec: PassageSpec) -> DataFrame:
+    """One row of ``anchors`` per document and stretch of an earlier one."""
+    pairs = (
+        anchors.where(F.col("source_id") < F.col("doc_id"))
+        .groupBy("doc_id", "source_id")
+        .agg(F.collect_list(F.struct("source_position", "position")).alias("anchors"))
+    )
+    return pairs.withColumn("anchors", F.explode(_stretches(F.col("anchors"), spec.margin)))
 
 
 def _stretches(anchors: Column, margin: int) -> Column:
@@ -144,89 +206,83 @@ def _stretches(anchors: Column, margin: int) -> Column:
     return let(F.sort_array(anchors), cut)
 
 
-def _align_pairs(docs: DataFrame, pairs: DataFrame, spec: PassageSpec) -> DataFrame:
-    """Per text with a shared seed: the ``passages`` that its anchors lead to, and the ``windows`` left in doubt."""
-
-    def encode(texts: pa.Array) -> list:
-        words = split_words(texts, NON_BLANK)
-        codes = _codes(words)
-        return [[codes[start:end].tobytes() for start, end in pairwise(words.bounds.tolist())]]
+def _align_pairs(texts: DataFrame, pairs: DataFrame, spec: PassageSpec) -> DataFrame:
+    """Per text: the ``passages`` that its anchors lead to, and the ``windows`` left in doubt."""
 
-    def examine(codes: pa.Array, sources: pa.Array) -> zip:
-        texts = (np.frombuffer(text, _CODE) for text in codes.to_pylist())
-        return zip(*(_examine(text, own, spec) for text, own in zip(texts, sources.to_pylist())))
+    def examine(codes: pa.Array, sources: pa.Array, places: pa.Array) -> zip:
+        rows = zip((np.frombuffer(text, _CODE) for text in codes.to_pylist()), sources, places)
+        return zip(*(_examine(text, own.as_py() or [], at.values, spec) for text, own, at in rows))
 
-    codes = text_function(encode, "codes binary")("text")["codes"].alias("codes")
-    coded = materialize(fetch_texts(docs, pairs).select("doc_id", F.xxhash64("text").alias("text_hash"), codes))
     popular = Salting.of(materialize(pairs.groupBy("source_id").count()), ["source_id"], "count")
     sources = (
-        popular.join(pairs, coded.select(F.col("doc_id").alias("source_id"), "codes"), ["source_id"])
+        popular.join(pairs, texts.select(F.col("doc_id").alias("source_id"), "codes"), ["source_id"])
         .groupBy("doc_id")
         .agg(F.collect_list(_excerpt(spec.margin)).alias("sources"))
     )
     fields = f"passages array<struct<{_PASSAGE}>>, windows array<struct<seed long, position int>>"
-    findings = text_function(examine, fields)("codes", "sources").alias("findings")
-    return coded.join(sources, "doc_id").select(*_VERSION, findings).select(*_VERSION, "findings.*")
+    findings = text_function(examine, fields)("codes", "sources", "places").alias("findings")
+    return texts.join(sources, "doc_id", "left").select(*_VERSION, findings).select(*_VERSION, "findings.*")
 
 
 def _excerpt(margin: int) -> Column:
-    """A pair's anchors with the source's words around them; the first holder of a seed needs none of its own."""
+    """The source's words around a pair's anchors."""
     offset = F.greatest(F.array_min("anchors.source_position") - margin, F.lit(0))
     size = F.array_max("anchors.source_position") + margin - offset
     codes = F.substring("codes", offset * _CODE.itemsize + 1, size * _CODE.itemsize)
-    return F.struct(
-        "source_id",
-        offset.alias("offset"),
-        F.when(F.col("source_id") < F.col("doc_id"), codes).alias("codes"),
-        F.col("anchors.position").alias("positions"),
-        F.col("anchors.source_position").alias("source_positions"),
-        F.filter("anchors", lambda anchor: anchor["crowded"])["position"].alias("crowded"),
-    )
+    return F.struct("source_id", offset.alias("offset"), codes.alias("codes"), F.size("anchors").alias("n_anchors"))
 
 
-def _examine(codes: np.ndarray, sources: list[dict], spec: PassageSpec) -> tuple[list[Passage], list[tuple]]:
+def _examine(
+    codes: np.ndarray, sources: list[dict], places: pa.StructArray, spec: PassageSpec
+) -> tuple[list[Passage], list[tuple]]:
     """Align one text with its sources, the most anchored first, and keep the passages that cover anything new."""
-    words, removed, passages = codes.tolist(), np.zeros(len(codes), bool), []
-    earlier = [source for source in sources if source["codes"]]
-    for source in sorted(earlier, key=lambda s: (-len(s["positions"]), s["source_id"], s["offset"], s["codes"])):
+    kmers, removed, passages = ngrams(codes, spec.seed_words), np.zeros(len(codes), bool), []
+    for source in sorted(sources, key=lambda s: (-s["n_anchors"], s["source_id"], s["offset"], s["codes"])):
         if removed.all():
             break
-        for passage in _passages_from(words, source, spec):
-            if not removed[passage.first_word : passage.end_word].all():
-                removed[passage.first_word : passage.end_word] = True
-                passages.append(passage)
-    crowded = np.array([position for source in sources for position in source["crowded"]], np.int64)
-    return passages, _doubtful_windows(codes, removed, crowded, spec)
-
-
-def _passages_from(words: list[int], source: dict, spec: PassageSpec) -> Iterator[Passage]:
-    """The aligned chains that are long and close enough, then any long exact match in a chain that isn't."""
-    offset, source_words = source["offset"], np.frombuffer(source["codes"], _CODE).tolist()
-    anchors = zip(source["positions"], (position - offset for position in source["source_positions"]))
-    matches = exact_matches(words, source_words, anchors, spec.seed_words)
-    aligned = [part for links in chain(matches) for part in align(words, source_words, links, spec.min_identity)]
-    for found in (*aligned, *matches):
-        if found.length >= spec.min_words and found.length - found.edits >= spec.min_identity * found.length:
-            source_range = found.source_start + offset, found.source_end + offset
-            yield Passage(found.start, found.end, source["source_id"], *source_range, found.edits)
-
-
-def _doubtful_windows(codes: np.ndarray, removed: np.ndarray, crowded: np.ndarray, spec: PassageSpec) -> list[tuple]:
-    """The hash and position of the runs of ``min_words`` words that aren't wholly removed and have only crowded seeds.
-
-    Any other run has a seed that is unique, or that leads straight to the only other place that has it.
-    """
-    if not len(crowded) or removed.all():
-        return []
-    kmers = ngrams(codes, spec.seed_words)
-    is_crowded = np.isin(sliding(kmers, spec.seed_window, np.minimum), kmers[crowded[crowded < len(kmers)]])
-    all_crowded = sliding(is_crowded, spec.min_words - spec.seed_span + 1, np.minimum)
-    positions = np.flatnonzero(all_crowded & ~sliding(removed, spec.min_words, np.minimum))
-    if not len(positions):
-        return []
-    hashes = ngrams(codes, spec.min_words)[positions].view(np.int64)
-    kept = thin_repeats(hashes, np.zeros_like(positions), positions, spec.min_words)
-    return list(zip(hashes[kept].tolist(), positions[kept].tolist()))
+        for found in _alignments(codes, kmers, np.frombuffer(source["codes"], _CODE), removed, spec):
+            if spec.admits(found) and not removed[found.start : found.end].all():
+                removed[found.start : found.end] = True
+                source_range = found.source_start + source["offset"], found.source_end + source["offset"]
+                passages.append(Passage(found.start, found.end, source["source_id"], *source_range, found.edits))
+    return passages, _doubtful_windows(codes, removed, places, spec)
+
+
+def _alignments(
+    codes: np.ndarray, kmers: np.ndarray, source: np.ndarray, removed: np.ndarray, spec: PassageSpec
+) -> Iterator[Alignment]:
+    """The aligned chains, then the best passage through each match that the caller hasn't ``removed`` by then."""
+
+    def close(own: np.ndarray, others: np.ndarray, size: int) -> np.ndarray:
+        others = np.sort(others)
+        shared = others.take(np.searchsorted(others, own), mode="clip") == own
+        if np.count_nonzero(shared) < spec.least_shared(size):
+            return np.zeros_like(shared)
+        return dense(shared, size, spec.intact_share(size), spec.min_words)
+
+    size = spec.seed_words
+    if len(source) < size or not (seeded := close(kmers, ngrams(source, size), size)).any():
+        return
+    if not (possible := seeded & close(codes, source, 1)[: len(kmers)]).any():
+        return
+    words, source_words, spans = codes.tolist(), source.tolist(), maximal_matches(codes, source, size)
+    matches = sorted(Alignment(*span) for span in spans[possible[spans[:, 0]]].tolist())
+    for links in chain(matches):
+        if not removed[links[0].start : links[-1].end].all():
+            yield from align(words, source_words, links, spec.min_identity)
+    max_edits = math.ceil((1 - spec.min_identity) * spec.margin)
+    for match in sorted(matches, key=lambda match: -match.length):
+        if not removed[match.start : match.end].all():
+            widened = filter(spec.admits, widenings(words, source_words, match, max_edits))
+            yield max(widened, key=lambda found: (1 - spec.min_identity) * found.length - found.edits, default=match)
+
+
+def _doubtful_windows(codes: np.ndarray, removed: np.ndarray, places: pa.StructArray, spec: PassageSpec) -> list[tuple]:
+    """The hash and position of the runs of ``min_words`` words that aren't wholly removed and begin at a shared seed."""
+    positions, kept = np.unique(places.field("position").to_numpy()), bounds_of(~removed)
+    positions = positions[positions <= len(codes) - spec.min_words]
+    positions = positions[kept[positions + spec.min_words] > kept[positions]]
+    return list(zip(ngrams(codes, spec.min_words)[positions].view(np.int64).tolist(), positions.tolist()))
 
 
 def _cut(texts: pa.Array, found: pa.Array) -> tuple:

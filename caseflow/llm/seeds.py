@@ -1,42 +1,53 @@
-"""Winnowed k-mer seeds (Schleimer et al., 2003), and the join that finds where each seed first occurs."""
+"""K-mer seeds: where enough are shared for a passage, the matches they form, and where each first occurs."""
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.arrays import changes, covered
+from caseflow.llm.arrays import bounds_of, covered, ranges
 from caseflow.llm.salting import Salting
+from caseflow.llm.words import ngrams
 from caseflow.runtime import materialize
 
+#: Keeps rounding from rejecting what lies exactly on a bound.
+SLACK = 1e-6
 
-def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """The minimum or maximum of every run of ``width`` values."""
-    span = 1
-    while span < width:
-        step = min(span, width - span)
-        values, span = pick(values[:-step], values[step:]), span + step
-    return values
 
+def dense(shared: np.ndarray, size: int, share: float, min_words: float) -> np.ndarray:
+    """Mark the ``shared`` k-mers, of ``size`` words, that lie in a stretch with enough of them for a passage.
 
-def winnow(kmers: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
-    """The positions of the k-mers that are the least of some ``window`` consecutive ones within one of the ranges.
-
-    Two texts that share that many consecutive k-mers are thus sure to pick the same one among them.
+    A stretch of ``n`` words needs ``share * max(n, min_words) - size + 1`` (Jokinen and Ukkonen, 1991).
     """
-    minima = sliding(kmers, window, np.minimum)
-    inside = covered(len(minima), starts, ends - window + 1)
-    padded = np.pad(np.where(inside, minima, 0), (window - 1, len(kmers) - len(minima)))
-    return np.flatnonzero(sliding(padded, window, np.maximum) == kmers)
+    counts = bounds_of(shared)
+    surplus = counts - share * np.arange(len(counts))
+    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
+    ends = np.searchsorted(-best_ahead, (1 - share) * (size - 1) + SLACK - surplus, "right") - 1
+    starts = np.flatnonzero(counts[ends] - counts >= share * min_words - size + 1 - SLACK)
+    return shared & covered(len(shared), starts, ends[starts])
 
 
-def thin_repeats(hashes: np.ndarray, rows: np.ndarray, positions: np.ndarray, reach: int) -> np.ndarray:
-    """Index the first and the last occurrence of each hash per ``reach`` positions of a row.
+def maximal_matches(codes: np.ndarray, source: np.ndarray, size: int) -> np.ndarray:
+    """All maximal exact matches of ``size`` words or more, as rows of start, end, source start and source end.
 
-    Periodic text repeats a seed at nearly every word. The occurrences in between lie within ``reach`` of these two.
+    Only their first and last k-mers are paired, so periodic text costs no more than the matches that it has.
     """
-    order = np.lexsort((positions, hashes, rows))
-    firsts = changes(rows[order], hashes[order], positions[order] // reach)
-    return np.sort(order[firsts | np.roll(firsts, -1)])
+    kmers = ngrams(codes, size)
+    ranks = np.unique(np.concatenate([kmers, ngrams(source, size)]), return_inverse=True)[1] << 33
+
+    def edges(neighbours: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and diagonals of equal k-mers whose neighbouring words differ."""
+        keys = ranks[: len(kmers)] + np.concatenate([[1 << 32], codes, [1 << 32]])[neighbours]
+        others = ranks[len(kmers) :] + np.concatenate([[3 << 31], source, [3 << 31]])[neighbours]
+        order, rank = np.argsort(others), ranks[: len(kmers)]
+        low, same, after, high = np.searchsorted(others[order], [rank, keys, keys + 1, rank + (1 << 33)])
+        owners, slots = ranges(np.concatenate([low, after]), np.concatenate([same, high]))
+        positions = owners % max(len(kmers), 1)
+        shifts = order[slots] - positions
+        by_diagonal = np.lexsort((positions, shifts))
+        return positions[by_diagonal], shifts[by_diagonal]
+
+    (starts, shifts), (lasts, _) = edges(slice(None, -size - 1)), edges(slice(size + 1, None))
+    return np.column_stack([starts, lasts + size, starts + shifts, lasts + size + shifts])
 
 
 def with_first_occurrence(seeds: DataFrame) -> DataFrame:
@@ -44,8 +55,8 @@ def with_first_occurrence(seeds: DataFrame) -> DataFrame:
 
     Adds ``source_id`` and ``source_position``, the first place in the document with the smallest id, and the seed's
     ``occurrences``. Each row has one partner, so a seed in a million documents gives a million rows, in many tasks.
+    The seeds are computed twice, as they are several times the size of their texts.
     """
-    seeds = materialize(seeds)
     firsts = seeds.groupBy("seed").agg(
         F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))).alias("first"),
         F.max("doc_id").alias("last_id"),

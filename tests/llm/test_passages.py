@@ -102,6 +102,36 @@ def test_no_repeat_hides_behind_fragments_crowds_or_periodic_text(spark):
     assert removed == {51: 70, 52: 70, 62: 400, **dict.fromkeys(range(301, 600), 55)}
 
 
+def _mutated(words: list[str], n_edits: int, random: Random) -> list[str]:
+    """The words with some inner ones replaced, dropped or followed by a new one."""
+    copy = list(words)
+    for at in sorted(random.sample(range(1, len(words) - 1), n_edits), reverse=True):
+        copy[at : at + 1] = random.choice([[f"x{at}"], [], [words[at], f"x{at}"]])
+    return copy
+
+
+def test_short_edited_passages_go_whenever_their_edit_distance_allows(spark):
+    random, cases = Random(0), []
+    for n_words in (50, 60, 75, 100):
+        for percent in (5, 10, 15, 20):
+            for _ in range(20):
+                source = prose(len(cases), n_words)
+                cases.append((source, _mutated(source, n_words * percent // 100, random)))
+            source = prose(len(cases), n_words)
+            cases.append((source, edited(source, range(3, n_words - 1, 100 // percent))))
+    cases = [(a, b) for a, b in cases if len(b) >= 50 and 5 * _edit_distance(a, b) <= len(b)]
+    rows = [(i, prose(2000 + i, 30) + source + prose(3000 + i, 30)) for i, (source, _) in enumerate(cases)]
+    rows += [(1000 + i, [f"before{i}", *copy, f"after{i}"]) for i, (_, copy) in enumerate(cases)]
+    found = by_id(remove_repeated_passages(documents(spark, rows)))
+    missed = [i for i in range(len(cases)) if found[1000 + i].n_removed_words < 50]
+    assert len(cases) == 298 and not missed, f"{len(missed)} of {len(cases)} missed"
+    texts = dict(rows)
+    for doc_id, row in found.items():
+        for _, _, first, end, source_id, source_first, source_end, edits in row.passages:
+            assert source_id == doc_id - 1000 and end - first >= max(50, 5 * edits)
+            assert _edit_distance(texts[doc_id][first:end], texts[source_id][source_first:source_end]) <= edits
+
+
 def test_distant_quotes_fetch_only_their_own_stretches_of_a_long_source(spark, monkeypatch):
     align_pairs = Mock(wraps=passages._align_pairs)
     monkeypatch.setattr(passages, "_align_pairs", align_pairs)
