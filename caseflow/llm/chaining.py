@@ -9,12 +9,15 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 #: Chaining costs this much of a matched word for each word skipped on either side.
 _GAP_COST = 0.1
 #: Matches on both sides of an insertion can overlap. Chaining overlooks up to this many words at each end.
 _OVERLAP = 3
 #: An alignment gives up after about this many edits in a row: at the end of a chain, and inside one of its gaps.
 _END_PATIENCE, _GAP_PATIENCE = 5, 24
+_UNREACHABLE = 1 << 20
 
 
 class Alignment(NamedTuple):
@@ -139,40 +142,55 @@ def align(words: list[int], source: list[int], links: Sequence[Alignment], min_i
     yield forwards(passage, len(words), len(source), _END_PATIENCE)[0]
 
 
-def widenings(words: list[int], source: list[int], match: Alignment, max_edits: int) -> Iterator[Alignment]:
-    """The longest alignments through a match that end in equal words, for up to ``max_edits`` edits on either side.
+def widen(
+    codes: np.ndarray, source: np.ndarray, matches: Sequence[Alignment], min_words: int, min_identity: float
+) -> list[Alignment]:
+    """The best-scoring alignment of ``min_words`` or more through each match, within twice that many on either side.
 
     Unlike ``align``, this also takes in ends that lower the score, which a short passage may need for its length.
+    Where there is no such alignment, the result has far more edits than words.
     """
-    before, after = (match.start, match.source_start), (len(words) - match.end, len(source) - match.source_end)
-    rights = _furthest(words, source, (match.end, match.source_end), after, 1, max_edits)
-    for left in _furthest(words, source, (match.start - 1, match.source_start - 1), before, -1, max_edits):
-        source_start = match.source_start - left.source_words
-        begun = match._replace(start=match.start - left.words, source_start=source_start, edits=left.edits)
-        yield from (_grown(begun, right) for right in rights)
-
-
-def _furthest(
-    words: list[int], source: list[int], origin: tuple[int, int], room: tuple[int, int], direction: int, max_edits: int
-) -> list[_Reach]:
-    """The extensions from ``origin`` that end in equal words and get further than any with fewer edits."""
-    (at, source_at), (size, source_size) = origin, room
-    front, reaches = {0: 0}, [_Reach(0, 0, 0)]
-    for edits in range(max_edits + 1):
-        following = {}
-        for diagonal, taken in front.items():
-            limit = min(size, source_size - diagonal)
-            while taken < limit and words[at + direction * taken] == source[source_at + direction * (taken + diagonal)]:
-                taken += 1
-            for last in range(taken - 1, max(reaches[-1].words, -diagonal) - 1, -1):
-                if words[at + direction * last] == source[source_at + direction * (last + diagonal)]:
-                    reaches.append(_Reach(last + 1, last + 1 + diagonal, edits))
-                    break
-            for neighbour, reached in ((diagonal - 1, taken + 1), (diagonal, taken + 1), (diagonal + 1, taken)):
-                if following.get(neighbour, -1) < reached <= min(size, source_size - neighbour):
-                    following[neighbour] = reached
-        front = following
-    return reaches
+    starts, ends, source_starts, source_ends, _ = np.array(matches).T
+    steps, allowance, each = np.arange(2 * min_words + 1)[:, None], 1 - min_identity, np.arange(len(matches))
+    limits = 2 * min_words, round(2 * min_words * allowance)
+    left_edits, left_shifts = _extensions(codes, source, starts - 1, source_starts - 1, -1, *limits)
+    right_edits, right_shifts = _extensions(codes, source, ends, source_ends, 1, *limits)
+    lacking, right_scores = np.maximum(min_words - (ends - starts) - steps, 0), allowance * steps - right_edits
+    best_beyond = np.maximum.accumulate(right_scores[::-1])[::-1]
+    left = np.argmax(allowance * steps - left_edits + best_beyond[lacking, each], axis=0)
+    right = np.argmax(np.where(steps >= lacking[left, each], right_scores, -np.inf), axis=0)
+    source_range = source_starts - left - left_shifts[left, each], source_ends + right + right_shifts[right, each]
+    edits = left_edits[left, each] + right_edits[right, each]
+    return [Alignment(*row) for row in np.column_stack([starts - left, ends + right, *source_range, edits]).tolist()]
+
+
+def _extensions(
+    codes: np.ndarray, source: np.ndarray, at: np.ndarray, source_at: np.ndarray, direction: int, reach: int, band: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per number of words and origin: the fewest edits of an extension that ends in equal words, and its diagonal.
+
+    This fills the edit-distance tables of all origins at once, and is exact for up to ``band`` edits.
+    """
+
+    def read(values: np.ndarray, origins: np.ndarray, steps: np.ndarray, outside: int) -> np.ndarray:
+        places = origins + direction * steps[:, None]
+        return np.where((places >= 0) & (places < len(values)), values.take(places, mode="clip"), np.int64(outside))
+
+    own, other = read(codes, at, np.arange(reach), -1), read(source, source_at, np.arange(-band, reach + band), -2)
+    diagonals = np.arange(-band, band + 1, dtype=np.int32)[:, None]
+    row = np.where(diagonals >= 0, diagonals, _UNREACHABLE).repeat(len(at), axis=1)
+    edits, shifts = np.full((reach + 1, len(at)), _UNREACHABLE), np.zeros((reach + 1, len(at)), np.int64)
+    edits[0] = 0
+    for taken in range(reach):
+        equal = other[taken : taken + len(diagonals)] == own[taken]
+        ended = np.where(equal, row, _UNREACHABLE)
+        edits[taken + 1], shifts[taken + 1] = ended.min(axis=0), ended.argmin(axis=0) - band
+        following = row + ~equal
+        following[:-1] = np.minimum(following[:-1], row[1:] + 1)
+        row = np.minimum.accumulate(following - diagonals) + diagonals
+        if row.min() > band:
+            break
+    return edits, shifts
 
 
 def _trim(match: Alignment) -> Alignment:

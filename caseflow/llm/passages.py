@@ -4,8 +4,9 @@
    occurrence, which anchors a document to its sources. Stretches with too few shared seeds hold no passage.
 2. Per document and stretch of a source, all exact matches are chained and aligned. Only the words of that stretch
    travel, however long the source is.
-3. A seed that three or more places have may lead to a source that shares too little, and so hide one that shares
-   more. Stretches with only such seeds that are still there get an exact join on full-length windows.
+3. A seed's first holder may share too little, and so hide one that shares more. The seeds that are still there and
+   could be the rarest of a passage are joined with all their earlier holders, which are chained and aligned too.
+   That is quadratic in the documents that share much of a passage without losing it.
 
 So of all documents that share ``min_words`` consecutive words verbatim, at most one keeps any of them.
 """
@@ -23,12 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import bounds_of, covered, ranges, runs
-from caseflow.llm.chaining import Alignment, align, chain, widenings
+from caseflow.llm.chaining import Alignment, align, chain, widen
 from caseflow.llm.corpus import fetch_texts, ids_and_texts, split_by_ids
 from caseflow.llm.expressions import let
 from caseflow.llm.kernels import list_array, map_texts, text_function
 from caseflow.llm.salting import Salting
-from caseflow.llm.seeds import SLACK, dense, maximal_matches, with_first_occurrence
+from caseflow.llm.seeds import SLACK, dense, maximal_matches, with_earlier_holders, with_first_occurrence
 from caseflow.llm.words import NON_BLANK, Words, ngrams, split_words, without_spans
 from caseflow.runtime import materialize
 
@@ -36,6 +37,8 @@ from caseflow.runtime import materialize
 _CODE = np.dtype("<u4")
 _PASSAGE = "first_word int, end_word int, source_id long, source_first_word int, source_end_word int, edits int"
 _PLACE = "seed long, position int, source_id long, source_position int, occurrences long"
+#: This many matches are widened at a time, which bounds the memory of their tables.
+_MATCHES_AT_ONCE = 512
 #: Tells apart the texts of rows that have one id.
 _VERSION = ["doc_id", "text_hash"]
 
@@ -103,17 +106,15 @@ def remove_repeated_passages(docs: DataFrame, spec: PassageSpec = PassageSpec())
     texts = materialize(_encoded(fetch_texts(docs, shared)).join(shared, "doc_id"))
     places = shared.select("doc_id", F.inline("places"))
     likely = _pairs(places, spec).where(F.size("anchors") >= spec.least_shared(spec.seed_words))
-    aligned = materialize(_align_pairs(texts, materialize(likely), spec))
-
-    position, source_position = F.col("position"), F.col("source_position")
-    window = position, position + spec.min_words, "source_id", source_position, source_position + spec.min_words
-    hidden = (
-        with_first_occurrence(aligned.select(*_VERSION, F.inline("windows")))
-        .where(F.col("source_id") < F.col("doc_id"))
-        .select(*_VERSION, F.struct(*window, F.lit(0)).cast(f"struct<{_PASSAGE}>").alias("passage"))
-    )
-    chained = aligned.select(*_VERSION, F.explode("passages").alias("passage"))
-    found = materialize(chained.union(hidden).groupBy(_VERSION).agg(F.collect_list("passage").alias("passages")))
+    unexamined = texts.withColumn("passages", F.array().cast(f"array<struct<{_PASSAGE}>>"))
+    aligned = materialize(_align_pairs(texts, materialize(likely), unexamined, spec))
+
+    doubtful = aligned.where(F.size("open_seeds") > 0)
+    if not doubtful.isEmpty():
+        further = _pairs(with_earlier_holders(doubtful.select("doc_id", F.inline("open_seeds")), places), spec)
+        settled = _align_pairs(texts, materialize(further), texts.join(doubtful.drop("open_seeds"), _VERSION), spec)
+        aligned = aligned.where(F.size("open_seeds") == 0).union(settled)
+    found = materialize(aligned.where(F.size("passages") > 0).select(*_VERSION, "passages"))
 
     suspects, others = split_by_ids(docs.withColumn("text_hash", F.xxhash64("text")), found)
     marked = suspects.join(found, _VERSION, "left").unionByName(others, allowMissingColumns=True)
@@ -206,12 +207,16 @@ def _stretches(anchors: Column, margin: int) -> Column:
     return let(F.sort_array(anchors), cut)
 
 
-def _align_pairs(texts: DataFrame, pairs: DataFrame, spec: PassageSpec) -> DataFrame:
-    """Per text: the ``passages`` that its anchors lead to, and the ``windows`` left in doubt."""
+def _align_pairs(texts: DataFrame, pairs: DataFrame, targets: DataFrame, spec: PassageSpec) -> DataFrame:
+    """Per target: its ``passages`` with those that its anchors in ``texts`` lead to, and the ``open_seeds`` left."""
+
+    def examine(codes: pa.Array, passages: pa.Array, sources: pa.Array, places: pa.Array) -> zip:
+        def findings(text: bytes, known: list[dict], own: pa.ListScalar, shared: pa.ListScalar) -> tuple:
+            words = np.frombuffer(text, _CODE)
+            found, removed = _examine(words, [Passage(**passage) for passage in known], own.as_py() or [], spec)
+            return found, _open_seeds(words, removed, shared.values, spec)
 
-    def examine(codes: pa.Array, sources: pa.Array, places: pa.Array) -> zip:
-        rows = zip((np.frombuffer(text, _CODE) for text in codes.to_pylist()), sources, places)
-        return zip(*(_examine(text, own.as_py() or [], at.values, spec) for text, own, at in rows))
+        return zip(*map(findings, codes.to_pylist(), passages.to_pylist(), sources, places))
 
     popular = Salting.of(materialize(pairs.groupBy("source_id").count()), ["source_id"], "count")
     sources = (
@@ -219,9 +224,10 @@ def _align_pairs(texts: DataFrame, pairs: DataFrame, spec: PassageSpec) -> DataF
         .groupBy("doc_id")
         .agg(F.collect_list(_excerpt(spec.margin)).alias("sources"))
     )
-    fields = f"passages array<struct<{_PASSAGE}>>, windows array<struct<seed long, position int>>"
-    findings = text_function(examine, fields)("codes", "sources", "places").alias("findings")
-    return texts.join(sources, "doc_id", "left").select(*_VERSION, findings).select(*_VERSION, "findings.*")
+    fields = f"passages array<struct<{_PASSAGE}>>, open_seeds array<struct<seed long, position int>>"
+    repeated = F.filter("places", lambda place: place["source_id"] < F.col("doc_id"))
+    examined = text_function(examine, fields)("codes", "passages", "sources", repeated).alias("findings")
+    return targets.join(sources, "doc_id", "left").select(*_VERSION, examined).select(*_VERSION, "findings.*")
 
 
 def _excerpt(margin: int) -> Column:
@@ -233,10 +239,12 @@ def _excerpt(margin: int) -> Column:
 
 
 def _examine(
-    codes: np.ndarray, sources: list[dict], places: pa.StructArray, spec: PassageSpec
-) -> tuple[list[Passage], list[tuple]]:
-    """Align one text with its sources, the most anchored first, and keep the passages that cover anything new."""
-    kmers, removed, passages = ngrams(codes, spec.seed_words), np.zeros(len(codes), bool), []
+    codes: np.ndarray, known: list[Passage], sources: list[dict], spec: PassageSpec
+) -> tuple[list[Passage], np.ndarray]:
+    """Align one text with its sources, the most anchored first, and add the passages that cover anything new."""
+    kmers, removed, passages = ngrams(codes, spec.seed_words), np.zeros(len(codes), bool), list(known)
+    for passage in known:
+        removed[passage.first_word : passage.end_word] = True
     for source in sorted(sources, key=lambda s: (-s["n_anchors"], s["source_id"], s["offset"], s["codes"])):
         if removed.all():
             break
@@ -245,13 +253,16 @@ def _examine(
                 removed[found.start : found.end] = True
                 source_range = found.source_start + source["offset"], found.source_end + source["offset"]
                 passages.append(Passage(found.start, found.end, source["source_id"], *source_range, found.edits))
-    return passages, _doubtful_windows(codes, removed, places, spec)
+    return passages, removed
 
 
 def _alignments(
     codes: np.ndarray, kmers: np.ndarray, source: np.ndarray, removed: np.ndarray, spec: PassageSpec
 ) -> Iterator[Alignment]:
-    """The aligned chains, then the best passage through each match that the caller hasn't ``removed`` by then."""
+    """The aligned chains, then the best passage through each match that the caller hasn't ``removed`` by then.
+
+    Matches in stretches that share too few seeds or words with the source for any passage are left out.
+    """
 
     def close(own: np.ndarray, others: np.ndarray, size: int) -> np.ndarray:
         others = np.sort(others)
@@ -270,19 +281,27 @@ def _alignments(
     for links in chain(matches):
         if not removed[links[0].start : links[-1].end].all():
             yield from align(words, source_words, links, spec.min_identity)
-    max_edits = math.ceil((1 - spec.min_identity) * spec.margin)
-    for match in sorted(matches, key=lambda match: -match.length):
-        if not removed[match.start : match.end].all():
-            widened = filter(spec.admits, widenings(words, source_words, match, max_edits))
-            yield max(widened, key=lambda found: (1 - spec.min_identity) * found.length - found.edits, default=match)
-
-
-def _doubtful_windows(codes: np.ndarray, removed: np.ndarray, places: pa.StructArray, spec: PassageSpec) -> list[tuple]:
-    """The hash and position of the runs of ``min_words`` words that aren't wholly removed and begin at a shared seed."""
-    positions, kept = np.unique(places.field("position").to_numpy()), bounds_of(~removed)
-    positions = positions[positions <= len(codes) - spec.min_words]
-    positions = positions[kept[positions + spec.min_words] > kept[positions]]
-    return list(zip(ngrams(codes, spec.min_words)[positions].view(np.int64).tolist(), positions.tolist()))
+    for first in range(0, len(matches), _MATCHES_AT_ONCE):
+        if remaining := [m for m in matches[first : first + _MATCHES_AT_ONCE] if not removed[m.start : m.end].all()]:
+            widened = filter(spec.admits, widen(codes, source, remaining, spec.min_words, spec.min_identity))
+            yield from sorted(widened, key=lambda found: (found.edits, -found.length))
+
+
+def _open_seeds(codes: np.ndarray, removed: np.ndarray, places: pa.StructArray, spec: PassageSpec) -> list[tuple]:
+    """The hash and position of each seed that could be the rarest of a passage's seeds that aren't wholly removed.
+
+    The passage's other seeds are then removed or at least as common, so those alone must be dense enough around it.
+    """
+    size, kmers, kept = spec.seed_words, ngrams(codes, spec.seed_words).view(np.int64), bounds_of(~removed)
+    seeds, positions, occurrences = (places.field(name).to_numpy() for name in ("seed", "position", "occurrences"))
+    levels, inside = np.zeros(len(kmers), np.int64), np.flatnonzero(positions < len(kmers))
+    own = inside[kmers[positions[inside]] == seeds[inside]]
+    levels[positions[own]] = np.frexp(occurrences[own])[1]
+    remaining, chosen = (levels > 0) & (kept[size:] > kept[:-size]), np.zeros(len(kmers), bool)
+    for level in np.unique(levels[remaining]):
+        shared = np.where(remaining, levels >= level, levels > 0)
+        chosen |= dense(shared, size, spec.intact_share(size), spec.min_words) & remaining & (levels == level)
+    return list(zip(kmers[chosen].tolist(), np.flatnonzero(chosen).tolist()))
 
 
 def _cut(texts: pa.Array, found: pa.Array) -> tuple:

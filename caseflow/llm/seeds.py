@@ -1,4 +1,4 @@
-"""K-mer seeds: where enough are shared for a passage, the matches they form, and where each first occurs."""
+"""K-mer seeds: where enough are shared for a passage, the matches they form, and the joins with their holders."""
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -64,3 +64,15 @@ def with_first_occurrence(seeds: DataFrame) -> DataFrame:
     )
     shared = materialize(firsts.where("first.source_id < last_id").select("seed", "first.*", "occurrences"))
     return Salting.of(shared, ["seed"], "occurrences").join(seeds, shared, ["seed"])
+
+
+def with_earlier_holders(wanted: DataFrame, places: DataFrame) -> DataFrame:
+    """Pair each document's ``wanted`` seeds with all their ``places`` in documents with a smaller id.
+
+    Both have ``seed``, ``doc_id`` and ``position``. A seed that a document wants twice is paired at its first position.
+    """
+    wanted = materialize(wanted.groupBy("seed", "doc_id").agg(F.min("position").alias("position")))
+    demand = materialize(wanted.groupBy("seed").count())
+    salting = Salting.of(demand, ["seed"], "count")
+    holders = places.select("seed", F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))
+    return salting.join(wanted, holders, ["seed"]).where(F.col("source_id") < F.col("doc_id"))

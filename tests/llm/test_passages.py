@@ -102,6 +102,26 @@ def test_no_repeat_hides_behind_fragments_crowds_or_periodic_text(spark):
     assert removed == {51: 70, 52: 70, 62: 400, **dict.fromkeys(range(301, 600), 55)}
 
 
+def test_edited_repeats_do_not_hide_behind_fragments_or_other_holders(spark):
+    hidden, known, tail = prose(1, 70), prose(2, 60), prose(3, 30)
+    rows = [(at, prose(100 + at, 30) + hidden[at : at + 35] + prose(200 + at, 30)) for at in range(0, 36, 5)]
+    rows += [(50, prose(50, 10) + hidden + prose(1050, 10))]
+    rows += [(51, prose(51, 10) + edited(hidden, [35]) + prose(1051, 10))]
+    # Twelve holders have every seed of a passage, but in pieces that are out of order.
+    shuffled = prose(4, 60)
+    pieces = [shuffled[at : at + 20] for at in range(40, -1, -10)]
+    rows += [(i, [word for piece in pieces for word in (*piece, *[f"own{i}"] * 25)]) for i in range(60, 72)]
+    rows += [(72, shuffled), (73, edited(shuffled, range(4, 56, 6)))]
+    # The first holder gives a passage, but only a later one gives its end too.
+    rows += [(80, known), (81, prose(81, 30) + known[-8:] + tail), (82, known + tail)]
+    rows += [(83, edited(known + tail, [30, 68, 80]))]
+    found = by_id(remove_repeated_passages(documents(spark, rows)))
+    assert [passage[2:] for passage in found[51].passages] == [(10, 80, 50, 10, 80, 1)]
+    assert [passage[2:] for passage in found[73].passages] == [(0, 60, 72, 0, 60, 9)]
+    removed = {doc_id: row.n_removed_words for doc_id, row in found.items() if row.n_removed_words}
+    assert removed == {51: 70, 73: 60, 82: 60, 83: 90}
+
+
 def _mutated(words: list[str], n_edits: int, random: Random) -> list[str]:
     """The words with some inner ones replaced, dropped or followed by a new one."""
     copy = list(words)
