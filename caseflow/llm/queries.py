@@ -53,7 +53,7 @@ QUALITY = LabelTask("quality", folds=5, held_out_fold=0, threshold=0.3)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is toxic, with its nearest labelled example as evidence."""
+    """How likely each document is toxic; its nearest labelled example is evidence if they share a telling term."""
     docs = read_documents(spark, data_dir)
     scores = fit_toxicity(docs, TOXICITY.training_labels(spark, data_dir)).score(docs)
     nearest = F.get("evidence", 0)

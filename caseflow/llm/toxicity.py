@@ -33,12 +33,11 @@ _VERDICT = "score double, evidence array<struct<example_id long, similarity doub
 
 @dataclass(frozen=True)
 class ToxicitySpec:
-    """How many examples and terms the model holds, which bounds its broadcast, and how many examples vote."""
+    """How many examples the model holds, which bounds its terms and its broadcast, and how many examples vote."""
 
     neighbours: int = 9
     max_examples: int = 50_000
     max_example_bytes: int = 128 << 20
-    max_terms: int = 4096
     #: A term needs this G statistic against independence from the label, and this ratio of its rates in both classes.
     min_significance: float = 12.0
     min_rate_ratio: float = 10.0
@@ -66,6 +65,7 @@ class ToxicityModel:
         """Return ``doc_id``, ``score`` and ``evidence`` for every row, repeated or without an id as it may be.
 
         Texts are read whole. A null or empty text scores like any other without a telling term.
+        Only examples that share a telling term with a text are evidence for it.
         """
         return annotate(docs, self.verdict(F.col("text")))
 
@@ -109,7 +109,8 @@ class Examples:
     """Labelled vectors that vote. Examples with equal vectors form one entry and share its seats evenly."""
 
     def __init__(self, entries: pa.Table, n_terms: int, neighbours: int) -> None:
-        self._index = BlockMaxIndex(*_sparse_rows(entries), n_terms)
+        terms, weights, bounds = _sparse_rows(entries)
+        self._index, self._pooled = BlockMaxIndex(terms, weights, bounds, n_terms), weights[bounds[1:] - 1]
         self._ids, self._sizes, self._toxic = (entries[name].to_numpy() for name in ("doc_id", "size", "toxic"))
         self._neighbours = neighbours
 
@@ -136,8 +137,9 @@ class Examples:
         if not seats.any():
             return 0.0, []
         votes, shares = seats / (1 - cosines + _LEAST_DISTANCE), toxic / np.maximum(sizes, 1)
-        evidence = list(zip(self._ids[entries].tolist(), cosines.tolist(), shares.tolist()))
-        return float(votes @ shares / votes.sum()), evidence[: min(_EVIDENCE, np.count_nonzero(seats))]
+        telling = np.flatnonzero((seats > 0) & (cosines > weights[-1] * self._pooled[entries]))[:_EVIDENCE]
+        evidence = list(zip(*(values[telling].tolist() for values in (self._ids[entries], cosines, shares))))
+        return float(votes @ shares / votes.sum()), evidence
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -182,7 +184,6 @@ def _telling_terms(sample: DataFrame, spec: ToxicitySpec) -> pd.Index:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic * n_clean >= spec.min_rate_ratio * clean * n_toxic) & (significance >= spec.min_significance))
         .orderBy(significance.desc(), "term")
-        .limit(spec.max_terms)
     )
     return pd.Index([row.term for row in selected.collect()], dtype=np.int64)
 

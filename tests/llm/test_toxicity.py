@@ -1,6 +1,7 @@
 """The block-max index against brute force, and the classifier on held-out documents."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caseflow.llm import queries
@@ -59,6 +60,19 @@ def test_scores_and_evidence_on_odd_rows(spark):
     assert found[500].evidence[0].similarity == pytest.approx(1)
 
 
+def test_every_telling_term_counts_and_only_those_give_evidence(spark):
+    # Made-up insults: thousands that all toxic examples have, and a less significant one that half of them have.
+    common, rare = [f"q{number}" for number in range(5000)], INSULTS[0]
+    examples = [(i, [*common, str(i)] + [rare] * (i % 2) if i < 20 else prose(i, 80)) for i in range(100)]
+    docs = documents(spark, [*examples, (501, prose(501, 80)), (502, "")])
+    labels = local_table(spark, [(doc_id, int(doc_id < 20)) for doc_id in range(100)], LABELS)
+    model = fit_toxicity(docs, labels)
+    space, found = model.space.value, by_id(model.score(docs))
+    assert len(space.vocabulary) > 5000 and space.vectors(pa.array([rare]))[0][0] < len(space.vocabulary)
+    assert found[501].evidence == found[502].evidence == []
+    assert found[1].evidence[0].example_id == 1
+
+
 def test_without_labels_or_documents(spark):
     docs, labels = documents(spark, ODD_ROWS[:5]), local_table(spark, [], LABELS)
     assert {(row.score, len(row.evidence)) for row in fit_toxicity(docs, labels).score(docs).collect()} == {(0.5, 0)}
