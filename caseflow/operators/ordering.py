@@ -55,6 +55,11 @@ class OrderedGroups:
         self._within = Window.partitionBy(*columns(partition)).orderBy(*columns(self._order))
         self._across = Window.partitionBy(*columns(self._keys)).orderBy(_SLICE)
 
+    @property
+    def is_sliced(self) -> bool:
+        """Tell whether any group is so large that it is cut into slices."""
+        return bool(self._hot)
+
     def position(self) -> Column:
         """The row's number in its group, from 1."""
         return F.row_number().over(self._within).cast("long") + self._in_earlier_slices(F.count("*"))
