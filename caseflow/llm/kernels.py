@@ -43,7 +43,7 @@ def text_function(kernel: Callable[..., Sequence], fields: str) -> Callable[...,
 
 
 def map_texts(
-    docs: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    docs: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """Like ``mapInArrow``, but the kernel gets each partition in slices with about ``SLICE_BYTES`` of ``text``."""
 

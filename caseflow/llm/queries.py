@@ -1,10 +1,11 @@
-"""Ready-made ``(spark, data_dir)`` jobs that apply each operator to ``documents`` and report per document."""
+"""Ready-made ``(spark, data_dir)`` jobs that apply each operator to its whole table and report per row."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.functions.columns import array_literal
 from caseflow.llm.bayes_lsh import Similarity
 from caseflow.llm.corpus import read_documents
 from caseflow.llm.decontamination import find_contamination
@@ -16,14 +17,18 @@ from caseflow.llm.pii.candidates import CERTAIN, KINDS
 from caseflow.llm.pii.redaction import find_personal_data
 from caseflow.llm.quality_classifier import fit_quality
 from caseflow.llm.quality_rules import apply_rules
+from caseflow.llm.sharding import shard_documents
 from caseflow.llm.token_counts import count_tokens
 from caseflow.llm.tokenization import tokenizer_path
 from caseflow.llm.toxicity import fit_toxicity
+from caseflow.llm.whitening import fit_whitening, is_usable
 from caseflow.runtime import materialize
 from caseflow.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+#: Embeddings are stored as whole numbers, in steps of one over this.
+EMBEDDING_STEPS = 256
 
 
 @dataclass(frozen=True)
@@ -163,6 +168,48 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return QUALITY.report(fit_quality(docs, QUALITY.training_labels(spark, data_dir)).score(docs))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding, in whole steps, along the four strongest components of the ``n`` distinct ones.
+
+    ``deviation`` is n² times its exact squared distance from their mean, or null if a long can't hold that.
+    ``identity_error`` says how far the whitened covariance is from the identity.
+    """
+    in_steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * EMBEDDING_STEPS))
+    usable = read_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    rows = usable.select("vec_id", in_steps.alias("embedding"))
+    distinct = materialize(rows.select("embedding").distinct())
+    model = fit_whitening(distinct).strongest(4)
+
+    totals = distinct.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28,0)")))
+    sums = array_literal((total for _, total in sorted(totals.collect())), "string").try_cast("array<bigint>")
+    n = F.lit(model.n_rows).cast("long")
+
+    def offset(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(n, F.coalesce(entry, F.lit(0))), total)
+
+    offsets = F.zip_with("embedding", sums, offset)
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda so_far, x: F.try_add(so_far, F.try_multiply(x, x)))
+    measured = rows.select("vec_id", deviation.alias("deviation"), model.apply(F.col("embedding")).alias("whitened"))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        array_literal(model.explained, "double")[F.col("index")].alias("explained"),
+        F.lit(model.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 16 shards of equal bytes, which are boxes of language, source and length."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = read_table(spark, data_dir, "documents").withColumn("text_crc32", checksum)
+    sharded = shard_documents(docs, ["lang", "source", "n_chars"], n_shards=16, keep=["doc_id", "text_crc32"])
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def _listed(spans: Column, label: str) -> Column:
     """Spans as ``label:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")

@@ -29,14 +29,17 @@ class Salting:
             return cls(None)
         return cls(groups.where(F.col(size) > part_rows).select(*keys, F.ceil(F.col(size) / part_rows).alias("parts")))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", by: Sequence[str] = ()
+    ) -> DataFrame:
         """The result of an inner, left, semi or anti join, in which each part of a hot key is a key of its own.
 
-        A row's part depends on its content alone, so a task that runs again deals its rows the same way.
+        A row's part depends on its columns ``by``, or on all, so a task that runs again deals its rows the same way.
         """
         if self.hot is None:
             return rows.join(lookup, list(keys), how)
         hot, parts = F.broadcast(self.hot.toDF(*keys, "parts")), F.coalesce("parts", F.lit(1))
-        dealt = rows.join(hot, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), parts))
+        salt = F.pmod(F.xxhash64(*(by or rows.columns)), parts)
+        dealt = rows.join(hot, list(keys), "left").withColumn("salt", salt)
         copied = lookup.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         return dealt.drop("parts").join(copied.drop("parts"), [*keys, "salt"], how).drop("salt")
