@@ -77,10 +77,11 @@ class RunConfig:
         activity = names.get("t_activity_col") or "activity"
         forms, options = source.get("t_datetime_formats"), source.get("SQL_OPTIONS")
         forms = tuple(form for form in (forms if isinstance(forms, list) else [forms]) if isinstance(form, str))
+        times = {"time_forms": forms, "discover_times": bool(source.get("t_datetime_discover"))}
         return cls(
             source_cases=names["p_Table"],
             source_events=names["t_Table"],
-            spec=LogSpec(names["p_index_col"], names["t_datetime_col"], activity, tiebreak, time_forms=forms),
+            spec=LogSpec(names["p_index_col"], names["t_datetime_col"], activity, tiebreak, **times),
             folder=names.get("_DEFAULT_local_TMP_FOLDER_"),
             case_table=names.get("_DEFAULT_local_P_TABLE_", cls.case_table),
             event_table=names.get("_DEFAULT_local_T_TABLE_", cls.event_table),

@@ -28,6 +28,9 @@ KINDS = (NUMERIC, MONTH, CATEGORY)
 # The label of a missing value. The same text in the data is the same label.
 MISSING_LABEL = "None"
 
+# Per text column: the Spark datetime patterns in which it may hold dates, besides the standard forms.
+Forms = Mapping[str, Sequence[str]]
+
 _TEMPORAL = DateType | TimestampType | TimestampNTZType
 
 
@@ -42,7 +45,7 @@ class KindFinding:
     n_times: int
 
 
-def kind_report(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def kind_report(df: DataFrame, names: Sequence[str], forms: Forms | None = None) -> DataFrame:
     """Report each column's kind, judged in one pass over all its values.
 
     Numeric and temporal types speak for themselves. Text is ``numeric`` if all its values are numbers
@@ -50,21 +53,34 @@ def kind_report(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     return local_table(
         df.sparkSession,
-        map(astuple, _inspect(df, names)),
+        map(astuple, _inspect(df, names, forms or {})),
         "column_name string, kind string, n_values bigint, n_numbers bigint, n_times bigint",
     )
 
 
-def infer_kinds(df: DataFrame, names: Sequence[str], known: Mapping[str, str] | None = None) -> dict[str, str]:
+def infer_kinds(
+    df: DataFrame, names: Sequence[str], known: Mapping[str, str] | None = None, forms: Forms | None = None
+) -> dict[str, str]:
     """Map the columns, in order, to their kinds as in ``kind_report``, except those already ``known``."""
     require_columns(df, names, "case table")
     known = known or {}
     by_type = {name: _kind_of(df.schema[name]) for name in names}
-    texts = [name for name in names if name not in known and isinstance(df.schema[name].dataType, StringType)]
-    kinds = by_type | {found.name: found.kind for found in _inspect(df, texts)}
+    texts = [name for name in text_columns(df, names) if name not in known]
+    kinds = by_type | {found.name: found.kind for found in _inspect(df, texts, forms or {})}
     return {name: known.get(name, kind) for name, kind in kinds.items()}
 
 
+def text_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """Those of the columns that hold text."""
+    require_columns(df, names, "case table")
+    return [name for name in names if isinstance(df.schema[name].dataType, StringType)]
+
+
+def read_dates(df: DataFrame, forms: Forms) -> DataFrame:
+    """Turn text columns into times by their own forms, after which they are cast and encoded like any other."""
+    return df.withColumns({name: parse_time(column(name), forms[name]) for name in text_columns(df, list(forms))})
+
+
 def cast_number(field: StructField) -> Column:
     """A numeric attribute as a snapped double; null if it is missing or unreadable."""
     value = column(field.name)
@@ -96,21 +112,21 @@ def attribute_cells(df: DataFrame, key: str, kinds: Mapping[str, str]) -> DataFr
     return df.select(column(key), F.inline(F.array(*(cell(name, kind) for name, kind in kinds.items()))))
 
 
-def _inspect(df: DataFrame, names: Sequence[str]) -> list[KindFinding]:
+def _inspect(df: DataFrame, names: Sequence[str], forms: Forms) -> list[KindFinding]:
     require_columns(df, names, "case table")
     fields = [df.schema[name] for name in names]
-    counts = df.agg(*(_value_counts(field) for field in fields)).first() if fields else []
+    counts = df.agg(*(_value_counts(field, forms.get(field.name, ())) for field in fields)).first() if fields else []
     return [
         KindFinding(field.name, _kind_of(field, *counted), *counted)
         for field, counted in zip(fields, counts, strict=True)
     ]
 
 
-def _value_counts(field: StructField) -> Column:
+def _value_counts(field: StructField, forms: Sequence[str]) -> Column:
     """Count a column's values, numbers and times."""
     value = column(field.name)
     if isinstance(field.dataType, StringType):
-        return F.array(F.count(value), F.count_if(is_number_text(value)), F.count(parse_time(value)))
+        return F.array(F.count(value), F.count_if(is_number_text(value)), F.count(parse_time(value, forms)))
     n_numbers = F.count(value) if isinstance(field.dataType, NumericType) else F.lit(0)
     n_times = F.count(value) if isinstance(field.dataType, _TEMPORAL) else F.lit(0)
     return F.array(F.count(value), n_numbers, n_times)

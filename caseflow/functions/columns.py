@@ -7,9 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL writes it, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """Refer to a top-level column, whatever dots or backticks its name holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """Refer to a top-level column by its exact name."""
+    return F.col(quoted(name))
 
 
 def columns(names: Iterable[str]) -> list[Column]:

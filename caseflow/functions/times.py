@@ -24,6 +24,26 @@ _DATE_FORMS = r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}"
 _CLOCK_FORM = r"[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
 _TIME_TEXT = rf"\A({_DATE_FORMS})({_CLOCK_FORM})?\z"
 
+# What the fields of a Spark datetime pattern look like.
+_FIELD_SHAPES = {
+    "yyyy": r"\d{4}",
+    "M": r"\d\d?",
+    "MM": r"\d\d",
+    "MMM": "[A-Za-z]{3}",
+    "MMMM": "[A-Za-z]{3,9}",
+    "d": r"\d\d?",
+    "dd": r"\d\d",
+    "H": r"(?:[01]?\d|2[0-3])",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "h": "(?:0?[1-9]|1[0-2])",
+    "hh": "(?:0[1-9]|1[0-2])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+    **{"S" * digits: rf"\d{{1,{digits}}}" for digits in range(1, 10)},
+    "a": "[AaPp][Mm]",
+    "XXX": r"(?:[Zz]|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))",
+}
+
 _YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -42,6 +62,15 @@ def parse_time(text: Column, forms: Sequence[str] = ()) -> Column:
     return F.coalesce(*(_parse_form(text, form) for form in forms), standard)
 
 
+def shape_of(form: str) -> str | None:
+    """A regular expression for the texts of a Spark datetime pattern; None if that has rare or optional parts."""
+    shapes = []
+    for part in (found[0] for found in re.finditer(r"'[^']+'(?!')|([A-Za-z])\1*|.", form, re.DOTALL)):
+        is_literal = not (part.isalpha() or part in "'[]")
+        shapes.append(re.escape(part.strip("'")) if is_literal else _FIELD_SHAPES.get(part))
+    return None if None in shapes else "".join(shapes)
+
+
 def time_status(text: Column, parsed: Column) -> Column:
     """Say how ``parse_time`` fared: ``ok``, ``missing`` for null or blank text, else ``invalid``."""
     return F.when(parsed.isNotNull(), "ok").when(F.trim(text) != "", "invalid").otherwise("missing")
@@ -86,9 +115,12 @@ def coarse_duration(start: Column, end: Column, bucket_seconds: int = BUCKET_SEC
 
 
 def _parse_form(text: Column, form: str) -> Column:
+    # A parse fails by an exception, which takes far longer than a look at the shape.
+    has_shape = text.rlike(rf"\A{shape_of(form)}\z") if shape_of(form) else F.lit(True)
     if not re.search("[XxZOVz]", re.sub("'[^']*'", "", form)):
         # Spark's lenient parser makes instants only. Declaring the text UTC keeps the session's zone out of it.
         text, form = F.concat(text, F.lit("|Z")), f"{form}|X"
     instant = F.try_to_timestamp(text, F.lit(form))
     written_year = F.year(F.to_timestamp_ntz(F.when(instant.isNotNull(), text), F.lit(form)).cast("date"))
-    return F.when(written_year.between(FIRST_YEAR, LAST_YEAR), as_wall_clock(instant, TimestampType()))
+    believed = F.when(written_year.between(FIRST_YEAR, LAST_YEAR), as_wall_clock(instant, TimestampType()))
+    return F.when(has_shape, believed)

@@ -1,6 +1,9 @@
 """The data model: a table of cases, a table of their events, and the roles of their columns."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from pyspark.sql.types import StringType
 
 from caseflow.functions.columns import column, columns, require_columns
 from caseflow.functions.times import BUCKET_SECONDS, as_wall_clock
+from caseflow.operators.date_forms import discover_forms
 
 
 @dataclass(frozen=True)
@@ -21,6 +25,7 @@ class LogSpec:
         tiebreak: Columns that order the events of a case at equal times; the activity by default.
         bucket_seconds: Durations are floored to multiples of this.
         time_forms: Spark datetime patterns in which times may be written, besides the standard forms.
+        discover_times: Also work out further forms from the times' text, at the cost of one more pass over it.
     """
 
     case: str
@@ -29,6 +34,7 @@ class LogSpec:
     tiebreak: tuple[str, ...] = ()
     bucket_seconds: int = BUCKET_SECONDS
     time_forms: tuple[str, ...] = ()
+    discover_times: bool = False
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -47,13 +53,18 @@ class ProcessLog:
 
     The *log events* are those that have a time and belong to a known case. Repeated event rows all
     count, whereas the rows of one case key are taken to be copies and count once. Where the times were text,
-    ``unreadable`` has the events without a valid one, as they were written.
+    ``unreadable`` has the events without a valid one, as they were written, and ``found_forms`` reports any discovery.
     """
 
     cases: DataFrame
     events: DataFrame
     spec: LogSpec
     unreadable: DataFrame | None = None
+    found_forms: DataFrame | None = None
+
+    def with_both(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        """Filter or deal out cases and events alike, by their key."""
+        return type(self)(change(self.cases), change(self.events), self.spec)
 
     def distinct_cases(self) -> DataFrame:
         """Every case once, with all its attributes."""
@@ -70,11 +81,20 @@ class ProcessLog:
 
 @dataclass(frozen=True)
 class EnrichedLog:
-    """A log whose events carry steps and gaps, and whose cases carry the statistics of their events."""
+    """A log whose events carry steps and gaps, and whose cases carry the statistics of their events.
+
+    A stored log can come in ``parts`` that share no case: the ordinary cases, in buckets by their key, and the few
+    huge ones, which are spread over many files.
+    """
 
     cases: DataFrame
     events: DataFrame
     spec: LogSpec
+    parts: tuple[Self, ...] = ()
+
+    def case_by_case(self, job: Callable[[Self], DataFrame]) -> DataFrame:
+        """Run a job that looks at each case on its own. Part by part, it needs no shuffle for the ordinary ones."""
+        return reduce(DataFrame.union, map(job, self.parts or [self]))
 
 
 def bind_log(
@@ -98,9 +118,13 @@ def bind_log(
     require_columns(cases, [spec.case], "case table")
     require_columns(events, [event_key, spec.time, spec.activity, *spec.tiebreak], "event table")
     events, written_type = events.withColumnRenamed(event_key, spec.case), events.schema[spec.time].dataType
-    time = as_wall_clock(column(spec.time), written_type, spec.time_forms)
+    forms, found_forms = spec.time_forms, None
+    if spec.discover_times and isinstance(written_type, StringType):
+        found = discover_forms(events, [spec.time])
+        forms, found_forms = (*forms, *found.patterns.get(spec.time, ())), found.report(events.sparkSession)
+    time = as_wall_clock(column(spec.time), written_type, forms)
     unreadable = events.where(time.isNull()) if isinstance(written_type, StringType) else None
     if strict_times:
         complaint = F.format_string("missing or unreadable event time: %s", column(spec.time).cast("string"))
         time = F.coalesce(time, F.raise_error(complaint))
-    return ProcessLog(cases, events.withColumn(spec.time, time), spec, unreadable)
+    return ProcessLog(cases, events.withColumn(spec.time, time), spec, unreadable, found_forms)
