@@ -22,20 +22,21 @@ DERIVED_CASE_COLUMNS = (
 )
 
 
-def case_steps(log: ProcessLog) -> OrderedGroups:
+def case_steps(log: ProcessLog, has_hot: bool = True) -> OrderedGroups:
     """Each case's timed events in step order, ready for window columns."""
-    return OrderedGroups(log.timed_events(), [log.spec.case], log.spec.order)
+    return OrderedGroups(log.timed_events(), [log.spec.case], log.spec.order, has_hot)
 
 
-def sequence_events(log: ProcessLog) -> DataFrame:
+def sequence_events(log: ProcessLog, has_hot: bool = True) -> DataFrame:
     """Give every log event its place in its case and the time around it.
 
     ``step`` counts from 1 and ``step_countdown`` down to 0. ``prev_ts`` and ``next_ts`` are the
     neighbours' times, or the event's own at either end. ``dur_in`` and ``dur_out`` are the coarse gaps to
     them, and ``duration`` is their sum, so every gap counts towards both its events. Gaps are measured
     at full precision; only then are the times cut to whole seconds. Other columns are carried along.
+    ``has_hot=False`` skips the search for huge cases.
     """
-    return _sequence(log, log.case_lookup())
+    return _sequence(log, log.case_lookup(), has_hot)
 
 
 def summarize_cases(log: ProcessLog, *measures: Column) -> DataFrame:
@@ -95,11 +96,11 @@ def elapsed_span(spec: LogSpec) -> Column:
     return coarse_duration(F.col("created_at"), F.col("last_at"), spec.bucket_seconds)
 
 
-def _sequence(log: ProcessLog, known_cases: DataFrame | None) -> DataFrame:
+def _sequence(log: ProcessLog, known_cases: DataFrame | None, has_hot: bool = True) -> DataFrame:
     spec = log.spec
     reject_columns(log.events, DERIVED_EVENT_COLUMNS, "event table")
     time = column(spec.time)
-    steps = case_steps(log)
+    steps = case_steps(log, has_hot)
     placed = steps.with_columns(
         {
             "step": steps.position(),

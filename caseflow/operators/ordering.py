@@ -34,21 +34,15 @@ class OrderedGroups:
         steps.with_columns({"step": steps.position(), "prev_ts": steps.previous("event_time")})
 
     The table's key and order columns are read up to three times, so it must be deterministic and
-    should be a plain scan; ``materialize`` it otherwise.
+    should be a plain scan; ``materialize`` it otherwise. With ``has_hot=False`` the caller vouches that no
+    group is huge, and the table is read once.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], has_hot: bool = True) -> None:
         self._keys = list(keys)
         self._order = list(order)
-        # One cached sample gives both the hot groups and their cuts. If part of it is lost, it is drawn again.
-        # The tag keeps jobs that run side by side from sharing, and then dropping, each other's cache.
-        sample = sample_rows(df.select(*columns(dict.fromkeys([*keys, *order])), F.lit(uuid.uuid4().hex))).persist()
-        try:
-            self._hot = hot_groups_in(sample, keys)
-            self._is_hot = self._hot.hint & self._hot.holds_row()
-            self._rows = self._cut_into_slices(df, sample) if self._hot else df
-        finally:
-            sample.unpersist()
+        self._hot: HotGroups | None = None
+        self._rows = self._slice_hot_groups(df) if has_hot else df
         self._per_slice: list[Column] = []
         self._carried: list[Column] = []
         partition = [*self._keys, _SLICE] if self._hot else self._keys
@@ -111,6 +105,18 @@ class OrderedGroups:
             result = result.join(lookup.join(slices, self._keys, "left").fillna({_SLICE: 0}), partition)
         return result.drop(_SLICE, _SALT, *seams.columns[len(partition) :])
 
+    def _slice_hot_groups(self, df: DataFrame) -> DataFrame:
+        # One cached sample gives both the hot groups and their cuts. If part of it is lost, it is drawn again.
+        # The tag keeps jobs that run side by side from sharing, and then dropping, each other's cache.
+        tagged = df.select(*columns(dict.fromkeys([*self._keys, *self._order])), F.lit(uuid.uuid4().hex))
+        sample = sample_rows(tagged).persist()
+        try:
+            self._hot = hot_groups_in(sample, self._keys)
+            self._is_hot = self._hot.hint & self._hot.holds_row()
+            return self._cut_into_slices(df, sample) if self._hot else df
+        finally:
+            sample.unpersist()
+
     def _cut_into_slices(self, df: DataFrame, sample: DataFrame) -> DataFrame:
         cuts = _pick_cuts(sample, self._hot, self._order)
         if any(earlier == later for earlier, later in pairwise(cuts)):

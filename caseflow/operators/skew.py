@@ -32,12 +32,14 @@ class HotGroups:
         ids: Its values for the hot groups.
         slice_rows: The size of a slice of this table.
         hint: A condition on the first key itself that all their rows meet, which Parquet can use to skip others.
+        table_rows: About how many rows the table has; 0 for fewer than two slices.
     """
 
     group_id: Column
     ids: tuple[int, ...]
     slice_rows: int
     hint: Column
+    table_rows: float = 0
 
     def __bool__(self) -> bool:
         return bool(self.ids)
@@ -88,7 +90,7 @@ def hot_groups_in(sample: DataFrame, keys: Sequence[str]) -> HotGroups:
     slice_rows = max(min_rows, math.ceil(table_rows / MAX_SLICES))
     hot = [row for row in largest if row.id is not None and row.n_rows >= hot_slices * slice_rows]
     hint = first_key.isNull() | first_key.isin(*{row.value for row in hot} - {None})
-    return HotGroups(group_id, tuple(row.id for row in hot), slice_rows, hint)
+    return HotGroups(group_id, tuple(row.id for row in hot), slice_rows, hint, table_rows)
 
 
 def lookup_join(

@@ -1,7 +1,7 @@
 """Keeping stored tables and snapshots current from feeds of new and corrected rows."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from caseflow.functions.columns import column, columns
 from caseflow.log import EnrichedLog, ProcessLog
 from caseflow.operators.deliveries import (
     VERSION_COLUMNS,
-    apply_changes,
     as_changes,
     rejected,
     screen_case_deliveries,
@@ -19,25 +18,24 @@ from caseflow.operators.deliveries import (
 )
 from caseflow.operators.enrich import roll_up_cases, sequence_events
 from caseflow.operators.skew import lookup_join
-from caseflow.plans.snapshots import Snapshot
+from caseflow.plans.snapshots import CASES, EVENTS, Snapshot
 from caseflow.runtime import materialize
 from caseflow.sources.store import StoreUpdate, TableStore
 
 # What a refreshed snapshot keeps beside its enriched tables: the current raw rows, and the case of each event.
 _RAW_CASES, _RAW_EVENTS, _EVENT_HOMES = "raw_cases", "raw_events", "event_homes"
 
-# Fewer changes than twice this are not worth compacting.
-_FEW_CHANGES = 1_000_000
+_ROWS, _QUARANTINE = "rows", "quarantine"
 
 
 class FedTable:
     """A stored raw table into which a feed is upserted.
 
-    An update writes only its deliveries, and reading lets each key's winner replace the stored rows. So a
-    day costs what it delivers rather than what the table holds, and days may come twice or out of order.
+    Every row remembers the delivery that set it, so days may come twice or out of order. An update rewrites only
+    the partitions of the keys that it changes.
 
     Args:
-        store: Holds the table, its changes and its quarantine.
+        store: Holds the table and its quarantine.
         key: The column that identifies a row.
         screen: Gives deliveries their ``status``, like ``screen_case_deliveries``.
     """
@@ -50,50 +48,35 @@ class FedTable:
     def load(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with."""
         with self._store.update() as update:
-            update.replace("loaded", rows)
+            update.replace(_ROWS, _unversioned(rows), lookup_key=[self._key])
 
     def upsert(self, deliveries: DataFrame) -> None:
         """Take in deliveries and quarantine the unusable ones, all or nothing."""
-        screened = self._screen(deliveries)
+        screened = materialize(self._screen(deliveries))
         with self._store.update() as update:
-            update.append("changes", as_changes(screened, update.read("loaded")))
-            update.append("quarantine", rejected(screened))
-        self._compact_if_due()
+            self._apply(screened, update)
+            update.append(_QUARANTINE, rejected(screened))
 
     def upsert_by_day(self, feed: DataFrame) -> None:
         """Work off a backlog: quarantine its unusable deliveries, then update once per delivery day."""
         day = F.col("delivered_at").cast("date").cast("string")
         backlog = materialize(self._screen(feed).withColumn("_day", day), partition_by=["_day"])
         with self._store.update() as update:
-            update.append("quarantine", rejected(backlog).drop("_day"))
-        changes = as_changes(backlog, self._store.read("loaded"), keep=["_day"])
+            update.append(_QUARANTINE, rejected(backlog).drop("_day"))
         for (delivery_day,) in sorted(backlog.select("_day").distinct().collect()):
             with self._store.update() as update:
-                update.append("changes", changes.where(F.col("_day") == delivery_day).drop("_day"))
-        self._compact_if_due()
+                self._apply(backlog.where(F.col("_day") == delivery_day), update)
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``delivered_at`` and ``delivery_id`` that set it, if any."""
-        version = self._store.current()
-        if "changes" not in version:
-            return _unversioned(version.read("loaded"))
-        return apply_changes(version.read("loaded"), version.read("changes"), self._key)
+        return self._store.read(_ROWS)
 
     def quarantine(self) -> DataFrame:
         """The unusable deliveries, each once, with the reason in ``status``."""
-        return self._store.read("quarantine").dropDuplicates(["delivery_id"])
+        return self._store.read(_QUARANTINE).dropDuplicates(["delivery_id"])
 
-    def compact(self) -> None:
-        """Forget the deliveries that have been overtaken, which speeds up reads and changes no result."""
-        with self._store.update() as update:
-            winners = update.replace("changes", winning_deliveries(update.read("changes"), self._key))
-            update.notes["compacted"] = max(winners.count(), _FEW_CHANGES)
-
-    def _compact_if_due(self) -> None:
-        """Compact whenever the changes have doubled, which costs each delivery a constant on average."""
-        version = self._store.current()
-        if "changes" in version and version.read("changes").count() > 2 * version.notes.get("compacted", _FEW_CHANGES):
-            self.compact()
+    def _apply(self, screened: DataFrame, update: StoreUpdate) -> None:
+        update.merge(_ROWS, as_changes(screened, update.read(_ROWS)), partial(winning_deliveries, key=self._key))
 
 
 def refresh_snapshot(
@@ -105,10 +88,11 @@ def refresh_snapshot(
 ) -> EnrichedLog:
     """Apply both feeds to a snapshot, as a full rebuild would, and publish everything together.
 
-    The first refresh copies the source that the snapshot was built from into it, bucketed by key. From then on a
-    refresh looks up, enriches and writes only the cases that its feeds touch, and the source isn't read again.
+    The first refresh copies the source that the snapshot was built from into it, and partitions all tables by key.
+    From then on a refresh enriches only the cases that its feeds touch and rewrites only their partitions, and the
+    source isn't read again.
     """
-    spec, config = snapshot.config.spec, snapshot.config
+    spec = snapshot.config.spec
     key = [spec.case]
     with snapshot.store.update() as update:
         if _RAW_EVENTS not in update:
@@ -127,10 +111,10 @@ def refresh_snapshot(
         events = update.upsert(_RAW_EVENTS, current, key, replacing=touched)
         update.upsert(_EVENT_HOMES, new_events.select(columns(update.read(_EVENT_HOMES).columns)), [event_id])
         update.upsert(_RAW_CASES, new_cases, key)
-        attributes = [name for name in new_cases.columns if name in update.read(config.case_table).columns]
+        attributes = [name for name in new_cases.columns if name in update.read(CASES).columns]
         log = ProcessLog(materialize(update.lookup(_RAW_CASES, touched).select(columns(attributes))), events, spec)
-        sequenced = update.upsert(config.event_table, sequence_events(log), key, replacing=touched)
-        update.upsert(config.case_table, roll_up_cases(log, sequenced), key, replacing=touched)
+        sequenced = update.upsert(EVENTS, sequence_events(log), key, replacing=touched)
+        update.upsert(CASES, roll_up_cases(log, sequenced), key, replacing=touched)
     return snapshot.read()
 
 

@@ -5,12 +5,13 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.config import RunConfig, settings_digest
-from caseflow.functions.columns import column
+from caseflow.functions.columns import column, quoted
 from caseflow.log import EnrichedLog, ProcessLog
 from caseflow.operators.enrich import (
     DERIVED_CASE_COLUMNS,
@@ -20,11 +21,16 @@ from caseflow.operators.enrich import (
     summarize_cases,
 )
 from caseflow.operators.quality import describe_columns
+from caseflow.operators.skew import find_hot_groups
+from caseflow.sources.bucketed import Bucketing, bucket_count
 from caseflow.sources.run_log import record_run
 from caseflow.sources.store import StoreUpdate, TableStore
 
 RUN_LOG_FOLDER = "run_log"
 
+# The stored tables go by their roles. Their configured names are only labels, so any will do.
+CASES, EVENTS, TIME_FORMS = "cases", "events", "time_forms"
+
 # The table of events whose written time is unreadable, and the note with their number.
 UNREADABLE = "unreadable_events"
 
@@ -39,46 +45,57 @@ class Snapshot:
     """The enriched tables of one day and one set of settings, in ``<store>/[<folder>/]<day>/<digest>``."""
 
     def __init__(self, spark: SparkSession, store_dir: str, config: RunConfig, day: date) -> None:
-        if len({config.case_table, config.event_table, UNREADABLE}) < 3:
-            raise ValueError(f"cases and events need names of their own, not {config.case_table, config.event_table}")
         self.config = config
         self.store = TableStore(spark, "/".join([store_dir, *_location(config, day)]))
 
     def is_complete(self) -> bool:
         """Tell whether both tables are published."""
         version = self.store.current()
-        return self.config.case_table in version and self.config.event_table in version
+        return CASES in version and EVENTS in version
 
     def read(self) -> EnrichedLog:
-        """Both tables, from the same version."""
-        version, config = self.store.current(), self.config
-        return EnrichedLog(version.read(config.case_table), version.read(config.event_table), config.spec)
+        """Both tables, from the same version. Until they are refreshed, they come with their bucketed parts."""
+        version, spec = self.store.current(), self.config.spec
+        if not (version.is_bucketed(CASES) and version.is_bucketed(EVENTS)):
+            return EnrichedLog(version.read(CASES), version.read(EVENTS), spec)
+        cases, events = version.read_apart(CASES), version.read_apart(EVENTS)
+        parts = tuple(map(partial(EnrichedLog, spec=spec), cases, events))
+        return EnrichedLog(reduce(DataFrame.union, cases), reduce(DataFrame.union, events), spec, parts)
 
     def build(self, log: ProcessLog, on_stored: Callable[[str], None] | None = None) -> EnrichedLog:
         """Enrich a log, and publish both tables together in place of all that the snapshot held.
 
-        Events with an unreadable time are stored beside them as written; if the configuration is strict, they fail
-        the build instead. ``on_stored`` is told of each enriched table once it is written.
+        Ordinary cases are shuffled once, straight into their buckets. Huge ones are sequenced in slices, and stay in
+        the files of those. Events with an unreadable time are stored beside them as written; if the configuration is
+        strict, they fail the build instead. ``on_stored`` is told of each enriched table once it is written.
         """
         report = on_stored or (lambda name: _logger.debug("stored %s in %s", name, self.store.root))
+        key, hot = log.spec.case, find_hot_groups(log.events.dropna(subset=quoted(log.spec.case)), [log.spec.case])
+        count = bucket_count(self.store.spark, hot.table_rows)
+        ordinary = log.with_both(lambda table: table.where(~hot.holds_row()).repartition(count, column(key)))
+        huge = ProcessLog(log.cases.where(hot.holds_row()), log.events.where(hot.hint & hot.holds_row()), log.spec)
         with self.store.update() as update:
             update.clear()
-            self._set_aside_unreadable(log, update)
-            events = update.replace(self.config.event_table, sequence_events(log))
+            self._report_on_times(log, update)
+            events = sequence_events(ordinary, has_hot=False)
+            events = update.replace_bucketed(EVENTS, events, Bucketing(count, key, ["step"]))
+            huge_events = update.append(EVENTS, sequence_events(huge)) if hot else None
             report(self.config.event_table)
-            update.replace(self.config.case_table, roll_up_cases(log, events))
+            update.replace_bucketed(CASES, roll_up_cases(ordinary, events), Bucketing(count, key))
+            if hot:
+                update.append(CASES, roll_up_cases(huge, huge_events))
             report(self.config.case_table)
         return self.read()
 
     def rebuild_events(self, log: ProcessLog) -> DataFrame:
         """Replace only the enriched events, and return them as stored."""
         with self.store.update() as update:
-            return update.replace(self.config.event_table, sequence_events(log))
+            return update.replace(EVENTS, sequence_events(log))
 
     def rebuild_cases(self, log: ProcessLog) -> DataFrame:
         """Replace only the enriched cases, and return them as stored."""
         with self.store.update() as update:
-            return update.replace(self.config.case_table, summarize_cases(log))
+            return update.replace(CASES, summarize_cases(log))
 
     def describe(self) -> DataFrame:
         """List the columns of both stored tables with their source, position, type, role and fill."""
@@ -94,8 +111,12 @@ class Snapshot:
             described(log.events, (config.event_table, config.source_events), DERIVED_EVENT_COLUMNS, event_roles)
         )
 
-    def _set_aside_unreadable(self, log: ProcessLog, update: StoreUpdate) -> None:
+    def _report_on_times(self, log: ProcessLog, update: StoreUpdate) -> None:
         time = column(log.spec.time)
+        if log.found_forms is not None:
+            for row in update.replace(TIME_FORMS, log.found_forms.coalesce(1)).collect():
+                tell = _logger.warning if row.n_guessed else _logger.info
+                tell("%d times have the form %s, %d of them by a guess", row.n_values, row.form, row.n_guessed)
         if self.config.strict_times:
             lost = log.events.where(time.isNull()) if log.unreadable is None else log.unreadable
             if examples := [text for (text,) in lost.select(time).take(5)]:

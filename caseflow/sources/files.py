@@ -1,7 +1,6 @@
 """Small control files on whichever filesystem Spark is configured to reach."""
 
 import uuid
-from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -19,24 +18,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def matching(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
-    """The paths of those of the names that exist in a folder."""
-    filesystem, path = hadoop_path(spark, folder)
-    return [f"{folder}/{name}" for name in sorted(names) if filesystem.exists(path.suffix(f"/{name}"))]
-
-
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders in a folder."""
     filesystem, path = hadoop_path(spark, folder)
     return [status.getPath().getName() for status in filesystem.listStatus(path) if status.isDirectory()]
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
-    filesystem, path = hadoop_path(spark, folder)
-    return filesystem.getContentSummary(path).getLength()
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder; fail if the new name is taken."""
     filesystem, path = hadoop_path(spark, target)

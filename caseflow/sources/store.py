@@ -1,122 +1,149 @@
-"""Parquet tables that are published together, or not at all.
+"""Plain Parquet tables that are published together, or not at all.
 
-Every write goes to a new folder. A numbered manifest, published last, lists the folders that make up each
-table. Readers follow the newest manifest, so a job that stops halfway leaves the previous state readable.
+Every write goes to a new folder. A numbered marker, published last, names the current folders of each table and holds
+the job's notes, such as its batch number. So a job that stops halfway leaves the previous state readable.
 
-An update costs what it touches. It adds a *layer* with only its own rows. Layers are merged once several of about
-the same size have piled up, so a row is rewritten a logarithmic number of times. A table with a lookup key keeps
-its layers in hash buckets, and ``lookup`` reads only those of the keys that it is asked for.
+A table with a key is partitioned by a hash of it. A lookup is a partition filter, and an upsert writes the partitions
+that it touches anew, from an anti-join and a union. Reading a table is always a plain scan.
 """
 
 import json
 import re
 import uuid
 from bisect import bisect_left
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial, reduce
+from dataclasses import asdict, dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caseflow.functions.columns import columns
-from caseflow.operators.skew import lookup_join, null_safe_join
+from caseflow.functions.columns import column, columns
+from caseflow.operators.skew import lookup_join
+from caseflow.runtime import materialize
 from caseflow.sources import files
-from caseflow.sources.buckets import bucket_count, bucket_paths, buckets_of, write_buckets
+from caseflow.sources.bucketed import Bucketing
 
-# The newest layers are merged once there are this many, of which the oldest is no larger than the others together.
-MERGE_LAYERS = 4
+# How many partitions a new table with a key gets; by default one for each core.
+PARTITIONS_SETTING = "spark.caseflow.storePartitions"
 
-# For this many versions, readers can still finish with a folder that is no longer in use.
-KEPT_VERSIONS = 8
+# The partition columns, as in <table>/store_write=<id>/store_partition=<number>.
+_WRITE, _PARTITION = "store_write", "store_partition"
+
+
+@dataclass(frozen=True)
+class _Touched:
+    """The ``rows`` of the partitions in which some ``keys`` lie, and how many of these lie in each."""
+
+    rows: DataFrame
+    keys: DataFrame
+    n_keys: dict[int, int]
+
+    def matching(self, how: str = "left_semi") -> DataFrame:
+        bound = sum(self.n_keys.values())
+        return lookup_join(self.rows, self.keys, self.keys.columns, how, match_nulls=True, lookup_rows=bound)
 
 
 class StoreVersion:
     """One consistent state of a store: its tables, and ``notes`` that jobs keep about them."""
 
-    def __init__(self, spark: SparkSession, root: str, manifest: dict) -> None:
+    def __init__(self, spark: SparkSession, root: str, marker: dict) -> None:
         self._spark = spark
         self._root = root
-        self._tables: dict[str, dict] = manifest["tables"]
-        self.notes: dict = manifest["notes"]
+        self._tables: dict[str, dict] = marker["tables"]
+        self.notes: dict = marker["notes"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def read(self, name: str) -> DataFrame:
-        """Read a table, without the rows that later upserts replaced."""
-        return self._resolve(name, self._table(name)["layers"])
+        """Read a table."""
+        return reduce(DataFrame.union, self.read_apart(name))
+
+    def read_apart(self, name: str) -> list[DataFrame]:
+        """Read a table's buckets, if it has any, apart from its other rows; a union would hide them from Spark."""
+        table, parts = self._table(name), []
+        if self.is_bucketed(name):
+            folder = f"{self._home(name)}/{table['bucketed']}"
+            parts.append(Bucketing(**table["bucketing"]).read(self._spark, folder, self._schema(name)))
+        if table["folders"] or not parts:
+            parts.append(self._scan(name, table["folders"]).drop(_PARTITION))
+        return parts
+
+    def is_bucketed(self, name: str) -> bool:
+        """Tell whether a table has buckets."""
+        return "bucketed" in self._table(name)
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
-        """Read the rows whose lookup key is among the stored, distinct ``keys``, from their buckets alone."""
-        table = self._table(name)
-        key, finest = table["lookup_key"], max(layer.get("buckets", 1) for layer in table["layers"])
-        wanted = buckets_of(keys, self._schema(name), key, finest)
-        candidates = self._resolve(name, table["layers"], wanted if len(wanted) < finest else None)
-        return lookup_join(candidates, keys.select(columns(key)), key, "left_semi", match_nulls=True)
+        """Read the rows whose lookup key is among the stored, distinct ``keys``, from their partitions alone."""
+        return self._touch(name, keys, self._table(name)["lookup_key"]).matching()
 
     def folders(self) -> set[str]:
         """The data folders that this version reads."""
-        layers = (layer for table in self._tables.values() for layer in table["layers"])
-        return {f"{self._root}/{layer[part]}" for layer in layers for part in ("rows", "replaces") if part in layer}
+        listed = {name: [*table["folders"], table.get("bucketed")] for name, table in self._tables.items()}
+        return {f"{self._home(name)}/{folder}" for name, own in listed.items() for folder in own if folder}
 
     def _table(self, name: str) -> dict:
         if name not in self:
             raise LookupError(f"the store {self._root} has no table {name!r}")
         return self._tables[name]
 
+    def _home(self, name: str) -> str:
+        return f"{self._root}/{re.sub('[^A-Za-z0-9]', '_', name)}"
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
-    def _resolve(self, name: str, layers: Sequence[dict], buckets: set[int] | None = None) -> DataFrame:
-        """The rows of some layers that no later one among them replaces."""
-        if not any("replaces" in layer for layer in layers[1:]):
-            return self._scan(name, layers, "rows", buckets)
-
-        def stacked(part: str) -> DataFrame:
-            scans = (
-                self._scan(name, [layer], part, buckets).withColumn("_layer", F.lit(number))
-                for number, layer in enumerate(layers)
-                if part in layer
-            )
-            return reduce(DataFrame.union, scans)
-
-        key = self._tables[name]["key"]
-        newest = stacked("replaces").groupBy(columns(key)).agg(F.max("_layer").alias("_newest"))
-        # Only tables that are replaced in groups have keys with many rows.
-        in_groups = any(layer.get("replaces", layer["rows"]) != layer["rows"] for layer in layers)
-        join = partial(lookup_join, match_nulls=True) if in_groups else null_safe_join
-        dated = join(stacked("rows"), newest, key, "left")
-        return dated.where(F.col("_layer") >= F.coalesce("_newest", F.lit(0))).drop("_layer", "_newest")
-
-    def _scan(self, name: str, layers: Sequence[dict], part: str, buckets: set[int] | None = None) -> DataFrame:
-        folders = ((f"{self._root}/{layer[part]}", layer.get("buckets", 1)) for layer in layers if part in layer)
-        paths = [path for folder, count in folders for path in bucket_paths(self._spark, folder, count, buckets)]
-        return self._spark.read.schema(self._schema(name)).option("recursiveFileLookup", True).parquet(*paths)
+    def _partition(self, name: str) -> Column:
+        table, schema = self._tables[name], self._schema(name)
+        key = (column(part).try_cast(schema[part].dataType) for part in table["lookup_key"])
+        return F.pmod(F.xxhash64(*key), F.lit(table["partitions"])).cast("int")
+
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        paths, reader = [f"{self._home(name)}/{folder}" for folder in folders], self._spark.read
+        if not self._tables[name]["lookup_key"]:
+            return reader.schema(self._schema(name)).parquet(*paths)
+        reader = reader.schema(self._schema(name).add(_WRITE, "string").add(_PARTITION, "integer"))
+        return (reader.option("basePath", self._home(name)) if paths else reader).parquet(*paths).drop(_WRITE)
+
+    def _touch(self, name: str, keys: DataFrame, on: Sequence[str]) -> _Touched:
+        if not self._tables[name]["lookup_key"] or not set(self._tables[name]["lookup_key"]) <= set(on):
+            raise ValueError(f"the table {name!r} can't be keyed by {list(on)}")
+        n_keys = dict(keys.groupBy(self._partition(name)).count().collect())
+        rows = self._scan(name, self._tables[name]["folders"]).where(F.col(_PARTITION).isin(list(n_keys)))
+        return _Touched(rows.drop(_PARTITION), keys.select(columns(on)), n_keys)
 
 
 class StoreUpdate(StoreVersion):
     """The next version of a store while it is being written. It reads its own writes."""
 
-    def __init__(self, spark: SparkSession, root: str, manifest: dict) -> None:
-        super().__init__(spark, root, manifest)
-        self.written: set[str] = set()
-
     def clear(self) -> None:
         """Start from an empty store."""
         self._tables.clear()
         self.notes.clear()
 
     def replace(self, name: str, rows: DataFrame, lookup_key: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table. Like the other writes, this returns the rows as stored."""
-        self._tables.pop(name, None)
-        return self.append(name, rows, lookup_key)
+        """Make ``rows`` the whole table. Like the next three writes, this returns the rows as stored."""
+        self._create(name, rows, lookup_key)
+        return self.append(name, rows)
+
+    def replace_bucketed(self, name: str, rows: DataFrame, bucketing: Bucketing) -> DataFrame:
+        """Make ``rows`` the whole table, in buckets. Appended rows lie beside those, and an upsert gives them up."""
+        folder = _new_folder()
+        bucketing.write(rows, f"{self._home(name)}/{folder}")
+        self._create(name, rows, lookup_key=())
+        self._tables[name] |= {"bucketed": folder, "bucketing": asdict(bucketing)}
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame, lookup_key: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table. If that creates it, ``lookup_key`` names the columns for ``lookup``."""
-        return self._add_layer(name, rows, lookup_key, replacing=None)
+        if name not in self:
+            self._create(name, rows, lookup_key)
+        written = self._write(name, rows)
+        self._tables[name]["folders"] += written
+        return self._scan(name, written).drop(_PARTITION)
 
     def upsert(
         self,
@@ -128,76 +155,61 @@ class StoreUpdate(StoreVersion):
     ) -> DataFrame:
         """Add rows in place of all stored ones with the same key; null is a key value like any other.
 
-        Where a key can have several rows or lose all of them, ``replacing`` lists the keys to clear. The lookup
-        key, if the table has one, must be part of the key.
+        Where a key can have several rows or lose all of them, the stored table ``replacing`` lists the keys to clear,
+        those of ``rows`` among them. A table without a lookup key gets ``lookup_key``, a part of the key, or else that.
         """
         if name not in self:
-            return self.append(name, rows, lookup_key)
-        table = self._tables[name]
-        if table.setdefault("key", list(key)) != list(key) or not set(table.get("lookup_key", ())) <= set(key):
-            raise ValueError(f"the table {name!r} can't be keyed by {list(key)}")
-        return self._add_layer(name, rows, lookup_key, rows if replacing is None else replacing.select(columns(key)))
-
-    def _add_layer(
-        self, name: str, rows: DataFrame, lookup_key: Sequence[str], replacing: DataFrame | None
-    ) -> DataFrame:
-        new = {"schema": rows.schema.jsonValue(), "lookup_key": list(lookup_key), "layers": []}
-        layers = self._tables.setdefault(name, new)["layers"]
+            return self.append(name, rows, lookup_key or key)
+        if not self._tables[name]["lookup_key"]:
+            self.replace(name, self.read(name), lookup_key or key)
+        rows = materialize(self._checked(name, rows))
+        self._rewrite(name, self._touch(name, rows if replacing is None else replacing, key), rows)
+        return rows
+
+    def merge(self, name: str, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Let stored ``rows`` compete with the table's rows of the same lookup keys; ``resolve`` picks the winners."""
+        touched = self._touch(name, self._checked(name, rows), self._table(name)["lookup_key"])
+        self._rewrite(name, touched, resolve(touched.matching().union(rows)))
+
+    def _rewrite(self, name: str, touched: _Touched, rows: DataFrame) -> None:
+        if touched.n_keys:
+            table, endings = self._tables[name], tuple(f"/{_PARTITION}={number}" for number in touched.n_keys)
+            written = self._write(name, touched.matching("left_anti").union(rows))
+            table["folders"] = [folder for folder in table["folders"] if not folder.endswith(endings)] + written
+
+    def _create(self, name: str, rows: DataFrame, lookup_key: Sequence[str]) -> None:
+        partitions = int(self._spark.conf.get(PARTITIONS_SETTING, str(self._spark.sparkContext.defaultParallelism)))
+        layout = {"lookup_key": list(lookup_key), "partitions": partitions, "folders": []}
+        self._tables[name] = {"schema": rows.schema.jsonValue(), **layout}
+
+    def _checked(self, name: str, rows: DataFrame) -> DataFrame:
         expected, given = self._schema(name).simpleString(), rows.schema.simpleString()
         if given != expected:
             raise ValueError(f"the table {name!r} holds {expected}, not {given}")
-        layers.append(self._write_layer(name, rows, replacing, buckets=1))
-        stored = self._scan(name, layers[-1:], "rows")
-        self._compact(name)
-        return stored
-
-    def _compact(self, name: str) -> None:
-        """Merge the newest layers if they are due, or else split the newest into buckets if it is large."""
-        table = self._tables[name]
-        layers, sizes = table["layers"], [layer.get("bytes", 0) for layer in table["layers"]]
-        due = (at for at in range(len(layers) - MERGE_LAYERS + 1) if sizes[at] <= sum(sizes[at + 1 :]))
-        first = next(due, len(layers) - 1)
-        merged = layers[first:]
-        buckets = bucket_count(self._spark, sum(sizes[first:])) if table.get("lookup_key") else 1
-        if len(merged) == buckets == 1:
-            return
-        rows, replacing = self._resolve(name, merged), None
-        rows = rows.hint("rebalance") if buckets == 1 else rows
-        if first > 0 and all(layer.get("replaces") == layer["rows"] for layer in merged):
-            replacing = rows
-        elif first > 0 and any("replaces" in layer for layer in merged):
-            replacing = self._scan(name, merged, "replaces").select(columns(table["key"])).distinct()
-        layers[first:] = [self._write_layer(name, rows, replacing, buckets)]
-
-    def _write_layer(self, name: str, rows: DataFrame, replacing: DataFrame | None, buckets: int) -> dict:
-        def write(content: DataFrame) -> str:
-            folder = f"{re.sub('[^A-Za-z0-9]', '_', name)}/{uuid.uuid4().hex}"
-            write_buckets(content, f"{self._root}/{folder}", self._tables[name].get("lookup_key", ()), buckets)
-            self.written.add(f"{self._root}/{folder}")
-            return folder
-
-        layer = {"rows": write(rows), "buckets": buckets}
-        if replacing is not None:
-            layer["replaces"] = layer["rows"] if replacing is rows else write(replacing)
-        return layer | {"bytes": files.total_bytes(self._spark, f"{self._root}/{layer['rows']}")}
+        return rows
 
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        """Write new folders, one for each partition that has rows. Spark shares a huge one out among tasks."""
+        folder, rows = _new_folder(), self._checked(name, rows)
+        path = f"{self._home(name)}/{folder}"
+        if not self._tables[name]["lookup_key"]:
+            rows.write.parquet(path)
+            return [folder]
+        numbered = rows.withColumn(_PARTITION, self._partition(name))
+        numbered.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        return [f"{folder}/{partition}" for partition in files.subfolders(self._spark, path)]
 
-class TableStore:
-    """A folder of named tables, with one writer at a time and any number of readers.
 
-    It removes the folders that it has written itself once they have been out of use for ``KEPT_VERSIONS``, which
-    bounds what a long-lived job piles up. Those of earlier runs are only listed, by ``unused_folders``.
-    """
+class TableStore:
+    """A folder of named tables, with one writer at a time and any number of readers. It never removes a file."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: set[str] = set()
-        self._recently_used: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
     def current(self) -> StoreVersion:
         """The newest published version, which is empty for a new store."""
-        return StoreVersion(self.spark, self.root, self._manifest(self._version_count()))
+        return StoreVersion(self.spark, self.root, self._marker(self._version_count()))
 
     def read(self, name: str) -> DataFrame:
         """Read a table of the newest version."""
@@ -207,40 +219,38 @@ class TableStore:
     def update(self) -> Iterator[StoreUpdate]:
         """Collect writes, and publish them together if the block ends without an error."""
         count = self._version_count()
-        manifest = self._manifest(count)
-        update = StoreUpdate(self.spark, self.root, manifest)
-        yield update
-        files.publish_text(self.spark, self._manifest_path(count + 1), json.dumps(manifest))
-        self._written |= update.written
-        self._recently_used.append(update.folders() | update.written)
-        for folder in self._written.difference(*self._recently_used):
-            filesystem, path = files.hadoop_path(self.spark, folder)
-            filesystem.delete(path, True)
-            self._written.remove(folder)
+        marker = self._marker(count)
+        yield StoreUpdate(self.spark, self.root, marker)
+        files.publish_text(self.spark, self._marker_path(count + 1), json.dumps(marker))
 
     def unused_folders(self) -> set[str]:
-        """The current tables' folders that none of the last ``KEPT_VERSIONS`` reads. Ask while nothing is written."""
-        count = self._version_count()
-        manifests = map(self._manifest, range(max(count - KEPT_VERSIONS, 0) + 1, count + 1))
-        used = {folder for manifest in manifests for folder in StoreVersion(self.spark, self.root, manifest).folders()}
-        parents = {folder.rpartition("/")[0] for folder in used}
-        return {f"{parent}/{name}" for parent in parents for name in files.subfolders(self.spark, parent)} - used
+        """The data folders that the newest version doesn't read, for a retention job. Ask while nothing is written."""
 
-    def _manifest(self, number: int) -> dict:
+        def below(parent: str, prefix: str = "") -> list[str]:
+            return [f"{parent}/{name}" for name in files.subfolders(self.spark, parent) if name.startswith(prefix)]
+
+        writes = (write for home in below(self.root) for write in below(home, f"{_WRITE}="))
+        return {folder for write in writes for folder in below(write, _PARTITION) or [write]} - self.current().folders()
+
+    def _marker(self, number: int) -> dict:
         if number == 0:
             return {"tables": {}, "notes": {}}
-        return json.loads(files.read_text(self.spark, self._manifest_path(number)))
+        return json.loads(files.read_text(self.spark, self._marker_path(number)))
 
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.root}/_versions/{number:08d}.json"
+    def _marker_path(self, number: int) -> str:
+        return f"{self.root}/_markers/{number:08d}.json"
 
     def _version_count(self) -> int:
-        """Versions are numbered without gaps, so a few probes replace the listing of a long folder."""
+        """Markers are numbered without gaps, so a few probes replace the listing of a long folder."""
 
         def unpublished(number: int) -> bool:
-            return not files.exists(self.spark, self._manifest_path(number))
+            return not files.exists(self.spark, self._marker_path(number))
 
         bound = 1
         while not unpublished(bound):
             bound *= 2
         return bisect_left(range(1, bound), True, lo=bound // 2, key=unpublished)
+
+
+def _new_folder() -> str:
+    return f"{_WRITE}={uuid.uuid4().hex}"

@@ -28,7 +28,7 @@ def read_arrivals(
 
 
 class KnownCases:
-    """A job's static cases, kept in buckets in its store, so that a batch reads only those near the ones it touches.
+    """A job's static cases, kept in partitions in its store, so that a batch reads only those that it touches.
 
     The source is read when the job gets its first batch, and is stored anew only if its content has changed since
     the last run. Cases that are added later take effect at the next start.

@@ -66,6 +66,17 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, tuples(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def files_read(result: DataFrame) -> int:
+    """How many files the first scan of a plan has left after its partition filters."""
+    scan = result._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    return scan.selectedPartitions().totalNumberOfFiles()
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Change a session setting for a block."""

@@ -1,4 +1,4 @@
-"""The versioned store, the scratch space, and the jobs that keep tables in them."""
+"""The store, the scratch space, and the jobs that keep tables in them."""
 
 from dataclasses import replace
 from datetime import date, datetime
@@ -16,13 +16,11 @@ from caseflow.queries import enrichment, feeds
 from caseflow.queries.invoices import CONFIG, invoice_log
 from caseflow.queries.shared_sql import ENRICHMENT_SQL
 from caseflow.runtime import local_table, materialize, scratch_scope
-from caseflow.sources import store as store_module
-from caseflow.sources.buckets import BUCKET_BYTES_SETTING
 from caseflow.sources.files import exists
 from caseflow.sources.run_log import read_run_log
-from caseflow.sources.store import TableStore
+from caseflow.sources.store import PARTITIONS_SETTING
 from caseflow.sources.tables import read_table
-from tests.support import assert_matches_sql, duck, setting, tuples
+from tests.support import assert_matches_sql, duck, files_read, plan_of, setting, tuples
 
 DAY = date(2023, 4, 1)
 
@@ -74,12 +72,13 @@ def test_the_newest_of_many_versions_is_found(store):
             update.notes["count"] = number + 1
 
 
-def test_upserts_replace_by_key_and_survive_compaction(store, pairs):
+def test_upserts_replace_by_key_and_leave_a_plain_table(store, pairs):
     for rows in ([("a", 1), (None, 1), ("b", 1)], [(None, 2)], [("a", 2)], [("a", 3)], [("c", 4), (None, 4)]):
         with store.update() as update:
             update.upsert("t", pairs(rows), ["key"])
     assert tuples(store.read("t")) == [(None, 4), ("a", 3), ("b", 1), ("c", 4)]
-    assert len(store.current().folders()) == 2
+    assert tuples(store.spark.read.parquet(*store.current().folders())) == tuples(store.read("t"))
+    assert "Join" not in plan_of(store.read("t"))
 
 
 def test_an_upsert_can_clear_whole_groups(store, pairs):
@@ -94,7 +93,7 @@ def test_small_updates_neither_read_nor_rewrite_a_large_table(spark, store):
         return local_table(spark, [(key, value) for key in ids], "key bigint, value bigint").coalesce(1)
 
     expected = {key: key for key in range(50_000)}
-    with setting(spark, BUCKET_BYTES_SETTING, 8000):
+    with setting(spark, PARTITIONS_SETTING, 32):
         with store.update() as update:
             update.replace("t", spark.range(50_000).selectExpr("id AS key", "id AS value"), lookup_key=["key"])
         large = store.current().folders()
@@ -106,20 +105,18 @@ def test_small_updates_neither_read_nor_rewrite_a_large_table(spark, store):
     version = store.current()
     found = version.lookup("t", rows([3, 12, 100, 777, -1], 0))
     assert tuples(found) == [(3, -3), (100, -5), (777, 777)] and tuples(version.read("t")) == sorted(expected.items())
-    buckets = [{name for name in table.inputFiles() if "bucket_no" in name} for table in (found, version.read("t"))]
-    assert len(buckets[0]) <= 5 and len(buckets[1]) >= 32
-    assert large < version.folders() and len(version.folders()) < 1 + 2 * 6
+    assert "PartitionFilters: [store_partition" in plan_of(found) and files_read(found) <= 5
+    assert len(version.folders()) == 32 and len(large - version.folders()) <= 1 + 2 * 6
 
 
-def test_a_store_removes_only_the_unused_folders_that_it_wrote_itself(spark, store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "KEPT_VERSIONS", 2)
-    with store.update() as update:
-        update.replace("t", pairs([("earlier run", 0)]))
-    earlier, later_run = store.current().folders(), TableStore(spark, store.root)
-    for number in range(4):
-        with later_run.update() as update:
-            update.replace("t", pairs([("x", number)]))
-    assert len(list(Path(store.root, "t").iterdir())) == 3 and later_run.unused_folders() == earlier
+def test_a_store_lists_its_unused_folders_and_removes_none(store, pairs):
+    used = []
+    for number in range(3):
+        with store.update() as update:
+            update.replace("whole", pairs([("x", number)]))
+            update.upsert("keyed", pairs([("x", number)]), ["key"])
+        used.append(store.current().folders())
+    assert store.unused_folders() == used[0] | used[1] and all(map(Path.exists, map(Path, store.unused_folders())))
 
 
 def test_rows_of_another_shape_are_refused(store, pairs):
@@ -211,7 +208,6 @@ def test_feed_days_may_come_twice_and_out_of_order(spark, store, pairs):
     table.load(pairs([("a", 1), ("a", 1), ("b", 2), ("b", 2)]))
     table.upsert(second)
     table.upsert(first)
-    table.compact()
     table.upsert(first)
     assert tuples(table.read().drop("delivered_at")) == [("a", None, 1), ("b", 2, None), ("b", 2, None), ("c", 7, 5)]
     assert tuples(table.quarantine().select("delivery_id", "status")) == [(3, "no_key")]

@@ -12,10 +12,10 @@ from caseflow.operators.cohorts import Target
 from caseflow.operators.enrich import sequence_events, summarize_cases
 from caseflow.queries.invoices import ROLES
 from caseflow.runtime import local_table
-from caseflow.sources.buckets import BUCKET_BYTES_SETTING
+from caseflow.sources.store import PARTITIONS_SETTING
 from caseflow.streaming import enrichment, ingest, monitors
 from caseflow.streaming.micro_batches import KnownCases, catch_up, read_arrivals, update_per_batch
-from tests.support import assert_rows, setting, tuples
+from tests.support import assert_rows, files_read, setting, tuples
 
 EVENTS = "event_id bigint, case_key string, event_time timestamp_ntz, activity string"
 
@@ -112,16 +112,16 @@ def test_an_alert_is_raised_on_crossing_and_then_revised(inbox, log, store):
         assert tuples(store.read(monitors.ALERTS_TABLE)) == alerts
 
 
-def test_a_batch_reads_only_the_buckets_of_its_cases(spark, log, store):
+def test_a_batch_reads_only_the_partitions_of_its_cases(spark, log, store):
     log = replace(log, cases=spark.range(5000).selectExpr("md5(string(id)) AS case_key", "id AS team"))
     touched = spark.range(4999, 5001).selectExpr("md5(string(id)) AS case_key")
-    with setting(spark, BUCKET_BYTES_SETTING, 4096), store.update() as update:
+    with setting(spark, PARTITIONS_SETTING, 16), store.update() as update:
         KnownCases(log, ["team"]).among(touched, update)
     with store.update() as restarted:
         found = KnownCases(log, ["team"]).among(touched, restarted)
-    assert not restarted.written
+    assert restarted.folders() == update.folders() and len(update.folders()) == 16
     assert tuples(found.select("team")) == [(4999,)]
-    assert spark.read.parquet(*found.inputFiles()).count() < 1000
+    assert files_read(found) <= 2
 
 
 def test_changed_cases_take_effect_when_the_job_starts_again(spark, inbox, log, store):
