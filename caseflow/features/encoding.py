@@ -2,17 +2,25 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count, zip_longest
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.features.kinds import NUMERIC, cast_label, cast_number
 from caseflow.features.matrix import FeatureMatrix, entry, with_entries
-from caseflow.features.vocabulary import INDICATOR_INFIX, build_catalogue, count_labels, encode_cells
+from caseflow.features.vocabulary import (
+    CATALOGUE_SCHEMA,
+    INDICATOR_INFIX,
+    Catalogue,
+    build_catalogue,
+    count_labels,
+)
 from caseflow.functions.columns import array_literal, column, columns, require_columns
 from caseflow.functions.numbers import finite_or_zero
 from caseflow.log import LogSpec
+from caseflow.operators.ordering import number_rows
 from caseflow.operators.skew import MAX_SLICES, lookup_join
 from caseflow.runtime import local_table, materialize
 
@@ -22,6 +30,10 @@ COUNT_PREFIX = "cnt_"
 # A label is compared with up to this many others. More are looked up by a hash join.
 _FEW_LABELS = 32
 
+# A model's labels are collected only up to this many. More stay in tables, and their features go by such aliases.
+MAX_COLLECTED_LABELS = 256
+_ALIAS = "f%012d"
+
 
 @dataclass(frozen=True)
 class AttributeCode:
@@ -51,7 +63,7 @@ class Encoding:
 
     @classmethod
     def learn(cls, df: DataFrame, key: str, kinds: Mapping[str, str]) -> Self:
-        """Collect the labels of ``df``, which are to be the terms of a model."""
+        """Collect all labels of ``df``. For attributes that may have very many, use ``encode_cases``."""
         return cls.of_labels(kinds, count_labels(df, key, kinds).select("column_name", "label").collect())
 
     @classmethod
@@ -65,6 +77,18 @@ class Encoding:
         """All feature names, by attribute and then by label."""
         return tuple(feature for attribute in self.attributes for feature in attribute.features)
 
+    def catalogue(self, spark: SparkSession) -> Catalogue:
+        """The same in a table."""
+        entries, positions = [], count(1)
+        for attribute in self.attributes:
+            for label, feature in zip_longest(attribute.labels, attribute.features):
+                entries.append((attribute.name, label, feature, None if feature is None else next(positions)))
+        return Catalogue(
+            local_table(spark, entries, CATALOGUE_SCHEMA),
+            {attribute.name: attribute.kind for attribute in self.attributes},
+            {attribute.name: len(attribute.labels) for attribute in self.attributes},
+        )
+
     def number_labels(self, df: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         """Give the rows, for each attribute that isn't numeric, their label's number from 1; 0 if it is unseen."""
         require_columns(df, [attribute.name for attribute in self.attributes], "case table")
@@ -141,10 +165,23 @@ def build_design_matrix(
     if len(labels) <= max_collected:
         return DesignMatrix.of(Encoding.of_labels(kinds, labels).encode(cases, [key, *keep]))
     catalogue = build_catalogue(cases, key, kinds)
-    entries = F.sort_array(F.collect_list(entry(F.col("position") - 1, F.col("value")))).alias("_cells")
-    per_case = encode_cells(cases, key, kinds, catalogue).groupBy(column(key)).agg(entries)
-    rows = with_entries(cases.select(columns([key, *keep])).join(per_case, key), F.col("_cells"))
-    return DesignMatrix(rows.drop("_cells"), catalogue.features.select("feature", "position"), catalogue.width)
+    rows = _join_features(cases, catalogue, [key, *keep])
+    return DesignMatrix(rows, catalogue.features.select("feature", "position"), catalogue.width)
+
+
+def encode_cases(
+    cases: DataFrame, key: str, kinds: Mapping[str, str], keep: Sequence[str]
+) -> tuple[Catalogue, FeatureMatrix]:
+    """Learn the labels of stored cases and encode these for a model, beside the columns to ``keep``."""
+    labels = count_labels(cases, key, kinds).select("column_name", "label").take(MAX_COLLECTED_LABELS + 1)
+    if len(labels) <= MAX_COLLECTED_LABELS:
+        encoding = Encoding.of_labels(kinds, labels)
+        return encoding.catalogue(cases.sparkSession), encoding.encode(cases, keep)
+    catalogue = build_catalogue(cases, key, kinds)
+    glossary = _glossary(catalogue.features.select("feature", "position"))
+    places = glossary.select("position", "place").toArrow().sort_by("position")["place"].to_pylist()
+    aliases = tuple(_ALIAS % place for place in places)
+    return catalogue, FeatureMatrix(_join_features(cases, catalogue, keep), aliases, glossary)
 
 
 def activity_count_matrix(cases: DataFrame, events: DataFrame, spec: LogSpec) -> FeatureMatrix:
@@ -152,16 +189,42 @@ def activity_count_matrix(cases: DataFrame, events: DataFrame, spec: LogSpec) ->
     activity = column(spec.activity).cast("string")
     counts = materialize(
         events.where(activity.isNotNull())
-        .groupBy(column(spec.case), activity.alias("label"))
+        .groupBy(column(spec.case), F.concat(F.lit(COUNT_PREFIX), activity).alias("_feature"))
         .count()
         .join(cases, spec.case, "left_semi")
     )
-    labels = sorted(row.label for row in counts.select("label").distinct().collect())
-    counts, number = _number(counts, F.col("label"), labels, "_number")
+    features, glossary = counts.select(F.col("_feature").alias("feature")).distinct(), None
+    names = sorted(name for (name,) in features.take(MAX_COLLECTED_LABELS + 1))
+    if len(names) <= MAX_COLLECTED_LABELS:
+        counts, number = _number(counts, F.col("_feature"), names, "_number")
+    else:
+        glossary, number = _glossary(materialize(features)), F.col("_number")
+        names = [_ALIAS % place for place in range(1, glossary.count() + 1)]
+        numbers = glossary.select("feature", "place").toDF("_feature", "_number")
+        counts = lookup_join(counts, numbers, ["_feature"], lookup_rows=len(names))
     entries = F.collect_list(entry(number - 1, F.col("count")))
     per_case = counts.groupBy(column(spec.case)).agg(F.sort_array(entries).alias("_counts"))
     rows = with_entries(cases.join(per_case, spec.case, "left"), F.coalesce("_counts", F.array()))
-    return FeatureMatrix(materialize(rows.drop("_counts")), tuple(COUNT_PREFIX + label for label in labels))
+    return FeatureMatrix(materialize(rows.drop("_counts")), tuple(names), glossary)
+
+
+def _glossary(features: DataFrame) -> DataFrame:
+    """Give stored features their ``place`` in the order of names, and an ``alias`` that sorts the same way."""
+    placed = number_rows(features, features.columns, "place")
+    return materialize(placed.withColumn("alias", F.format_string(_ALIAS, "place")))
+
+
+def _join_features(cases: DataFrame, catalogue: Catalogue, keep: Sequence[str]) -> DataFrame:
+    """The sparse rows of some cases, by one join for each labelled attribute."""
+    joined, positions = catalogue.look_up(cases, "position")
+    entries, offset = [], 0
+    for name, width in catalogue.widths.items():
+        if name in positions:
+            entries.append(entry(F.col(positions[name]) - 1, F.lit(1)))
+        else:
+            entries.append(entry(F.lit(offset), finite_or_zero(cast_number(cases.schema[name]))))
+        offset += width
+    return with_entries(joined, F.array(*entries)).select(*columns(keep), "indices", "values")
 
 
 def _number(df: DataFrame, label: Column, labels: Sequence[str], name: str) -> tuple[DataFrame, Column]:

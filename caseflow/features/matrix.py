@@ -29,10 +29,13 @@ class FeatureMatrix:
         rows: Has ``values``, an array of finite doubles. A sparse matrix also has ``indices``, which says
             which features these are, counting from 0; all others are 0.
         names: The features, in order.
+        glossary: Where the real names are too many to collect, ``names`` are aliases that sort as they do, and this
+            table has the real ``feature`` of each ``alias``.
     """
 
     rows: DataFrame
     names: tuple[str, ...]
+    glossary: DataFrame | None = None
 
     @classmethod
     def from_columns(cls, df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> Self:
@@ -55,7 +58,7 @@ class FeatureMatrix:
         renumbered = {name: index for index, name in enumerate(names)}
         new_index = array_literal((renumbered.get(name, -1) for name in self.names), "int")
         entries = F.zip_with(self._indices(), "values", lambda index, value: entry(new_index[index], value))
-        return type(self)(with_entries(self.rows, entries), tuple(names))
+        return type(self)(with_entries(self.rows, entries), tuple(names), self.glossary)
 
     def dot(self, weights: Mapping[str, float]) -> Column:
         """A row's weighted sum; features without a weight don't count."""
@@ -68,12 +71,20 @@ class FeatureMatrix:
         kept = self.rows.drop("indices", "values").columns
         by_index = self.rows.withColumn("values", F.map_from_arrays(self._indices(), "values"))
         features = (F.expr(f"coalesce(`values`[{index}], 0D)") for index in range(len(self.names)))
-        return by_index.select(*columns(kept), *features).toDF(*distinct_names([*kept, *self.names]))
+        names = self.name_table().toArrow().sort_by("position")["feature"].to_pylist()
+        return by_index.select(*columns(kept), *features).toDF(*distinct_names([*kept, *names]))
+
+    def named(self, report: DataFrame, name: str) -> DataFrame:
+        """Put the real names in a report's column of ``names``; other values there stay."""
+        if self.glossary is None:
+            return report
+        real = self.glossary.select(F.col("alias").alias(name), F.col("feature").alias("_real"))
+        return report.join(real, name, "left").withColumn(name, F.coalesce("_real", name)).select(report.columns)
 
     def name_table(self) -> DataFrame:
-        """The features with their ``position``, which is their index plus 1."""
+        """The features by their real names, with their ``position``, which is their index plus 1."""
         numbered = [(name, position) for position, name in enumerate(self.names, start=1)]
-        return local_table(self.rows.sparkSession, numbered, "feature string, position bigint")
+        return self.named(local_table(self.rows.sparkSession, numbered, "feature string, position bigint"), "feature")
 
     def numeric_columns(self, targets: Sequence[str]) -> list[Column]:
         """The columns from which ``dense_blocks`` builds rows of features and targets."""

@@ -7,8 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.features.kinds import CATEGORY, NUMERIC, attribute_cells
-from caseflow.functions.columns import column
+from caseflow.features.kinds import CATEGORY, NUMERIC, attribute_cells, cast_label
+from caseflow.functions.columns import column, require_columns
 from caseflow.functions.numbers import finite_or_zero
 from caseflow.operators.ordering import OrderedGroups
 from caseflow.operators.skew import lookup_join
@@ -17,18 +17,53 @@ from caseflow.runtime import local_table, materialize
 # An indicator is named <column>_oh_<label>.
 INDICATOR_INFIX = "_oh_"
 
+CATALOGUE_SCHEMA = "column_name string, label string, feature string, position bigint"
+
 
 @dataclass(frozen=True)
 class Catalogue:
-    """All features of some attributes, numbered from 1 by column and then by label.
+    """All labels and features of some attributes. Features are numbered from 1, by column and then by label.
 
     Attributes:
-        features: ``column_name``, ``label`` (null for a numeric column), ``feature`` and ``position``.
-        width: The number of features.
+        entries: One row per ``column_name`` and ``label``, which is null for a numeric column, with its ``feature``
+            and ``position``, which are null for a baseline.
+        kinds: The kind of each attribute, in order.
+        n_labels: How many labels each attribute has.
     """
 
-    features: DataFrame
-    width: int
+    entries: DataFrame
+    kinds: Mapping[str, str]
+    n_labels: Mapping[str, int]
+
+    @property
+    def features(self) -> DataFrame:
+        """The entries that are features."""
+        return self.entries.where(F.col("position").isNotNull())
+
+    @property
+    def widths(self) -> dict[str, int]:
+        """The number of features of each attribute."""
+        return _widths(self.kinds, self.n_labels)
+
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return sum(self.widths.values())
+
+    def look_up(self, df: DataFrame, value: str) -> tuple[DataFrame, dict[str, str]]:
+        """Join a column of the entries to the rows, for each labelled attribute, and say what it is called there.
+
+        It is null for an unseen label. Labels are broadcast while they are few, and else only the frequent ones are.
+        """
+        require_columns(df, self.kinds, "case table")
+        found, schema = {}, df.schema
+        for name, kind in self.kinds.items():
+            if kind != NUMERIC:
+                found[name] = f"_{value}_{len(found)}"
+                own = self.entries.where(F.col("column_name") == name).select("label", value).toDF("_label", found[name])
+                labelled = df.withColumn("_label", cast_label(schema[name], kind))
+                df = lookup_join(labelled, own, ["_label"], "left", lookup_rows=self.n_labels.get(name, 0)).drop("_label")
+        return df, found
 
 
 def count_labels(df: DataFrame, key: str, kinds: Mapping[str, str]) -> DataFrame:
@@ -49,23 +84,18 @@ def build_vocabulary(df: DataFrame, key: str, kinds: Mapping[str, str]) -> DataF
 
 def build_catalogue(df: DataFrame, key: str, kinds: Mapping[str, str]) -> Catalogue:
     """List the features: one per numeric column, and one per label other than a baseline."""
-    indicators = materialize(build_vocabulary(df, key, kinds).where(~F.col("is_baseline")))
-    n_indicators = dict(indicators.groupBy("column_name").count().collect())
-    widths = [1 if kind == NUMERIC else n_indicators.get(name, 0) for name, kind in kinds.items()]
-    offsets = dict(zip(kinds, accumulate(widths[:-1], initial=0), strict=True))
-
-    numbers = local_table(
-        df.sparkSession,
-        [(name, None, name, offsets[name] + 1) for name, kind in kinds.items() if kind == NUMERIC],
-        "column_name string, label string, feature string, position bigint",
-    )
-    features = indicators.select(
+    vocabulary = materialize(build_vocabulary(df, key, kinds))
+    n_labels = dict(vocabulary.groupBy("column_name").count().collect())
+    offsets = dict(zip(kinds, accumulate(_widths(kinds, n_labels).values(), initial=0), strict=False))
+    numbers = [(name, None, name, offsets[name] + 1) for name, kind in kinds.items() if kind == NUMERIC]
+    is_feature = ~F.col("is_baseline")
+    labels = vocabulary.select(
         "column_name",
         "label",
-        F.concat("column_name", F.lit(INDICATOR_INFIX), "label").alias("feature"),
-        (_by_column(offsets) + F.col("label_no")).alias("position"),
+        F.when(is_feature, F.concat("column_name", F.lit(INDICATOR_INFIX), "label")).alias("feature"),
+        F.when(is_feature, _by_column(offsets) + F.col("label_no")).alias("position"),
     )
-    return Catalogue(features.union(numbers), sum(widths))
+    return Catalogue(labels.union(local_table(df.sparkSession, numbers, CATALOGUE_SCHEMA)), dict(kinds), n_labels)
 
 
 def encode_cells(df: DataFrame, key: str, kinds: Mapping[str, str], catalogue: Catalogue) -> DataFrame:
@@ -85,5 +115,9 @@ def one_hot(df: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     return cells.withColumn("width", F.lit(catalogue.width).cast("long"))
 
 
+def _widths(kinds: Mapping[str, str], n_labels: Mapping[str, int]) -> dict[str, int]:
+    return {name: 1 if kind == NUMERIC else max(n_labels.get(name, 0) - 1, 0) for name, kind in kinds.items()}
+
+
 def _by_column(values: Mapping[str, int]) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("column_name")]

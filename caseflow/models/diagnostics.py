@@ -10,7 +10,8 @@ from caseflow.features.matrix import FeatureMatrix
 from caseflow.functions.columns import column
 from caseflow.models.distributions import f_tail, reported
 from caseflow.models.fits import LOGIT, Fit, defined
-from caseflow.models.summary import Summary
+from caseflow.models.summary import Summary, summarize
+from caseflow.models.wide.design import WideSummary
 from caseflow.operators.ordering import OrderedGroups
 from caseflow.runtime import local_table, materialize
 
@@ -24,7 +25,7 @@ def residuals(matrix: FeatureMatrix, key: str, target: str, fit: Fit) -> DataFra
     return compared.dropna(subset="actual").withColumn("residual", F.col("actual") - F.col("fitted"))
 
 
-def diagnose(matrix: FeatureMatrix, summary: Summary, key: str, target: str, fit: Fit) -> DataFrame:
+def diagnose(matrix: FeatureMatrix, summary: Summary | WideSummary, key: str, target: str, fit: Fit) -> DataFrame:
     """Describe a fit of the summarised matrix in one row; undefined figures are null.
 
     The overall test compares the fit with the intercept alone: by F for least squares, else by the
@@ -98,5 +99,8 @@ def _fit_measures(fit: Fit) -> dict[str, float]:
     }
 
 
-def _condition_number(matrix: FeatureMatrix, summary: Summary, fit: Fit) -> float:
+def _condition_number(matrix: FeatureMatrix, summary: Summary | WideSummary, fit: Fit) -> float:
+    if isinstance(summary, WideSummary):
+        matrix = matrix.restrict(fit.features)
+        summary = summarize(matrix)
     return np.linalg.cond(summary.triangle([0, *(matrix.names.index(name) + 1 for name in fit.features)]))

@@ -1,15 +1,19 @@
 """Backward elimination: prune, then refit without the weakest feature until all are significant."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import astuple, dataclass, replace
 from itertools import islice
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.models.fits import Fit, coefficient_table, defined
+from caseflow.features.matrix import FeatureMatrix
+from caseflow.models.fits import OLS, Fit, coefficient_table, defined
 from caseflow.models.passes import Search, complete
-from caseflow.models.pruning import CORRELATION_CUTOFF, RANK_TOLERANCE, prune_design
-from caseflow.models.regression import Regression, model_table
+from caseflow.models.pruning import CORRELATION_CUTOFF, RANK_TOLERANCE
+from caseflow.models.regression import Regression, WideRegression, model_table
+from caseflow.models.wide.design import DENSE_WIDTH
+from caseflow.models.wide.least_squares import weakest_in_turn
 from caseflow.runtime import local_table
 
 # How many foreseen logistic refits share their passes over the rows, and how many sums they may take between them.
@@ -75,18 +79,53 @@ class EliminationReport:
     pruned: DataFrame
     trace: DataFrame
 
+    def named(self, matrix: FeatureMatrix) -> Self:
+        """The same with the real names of a matrix's features."""
+        naming = {"coefficients": "term", "models": "worst_term", "pruned": "feature", "trace": "term"}
+        return type(self)(**{table: matrix.named(getattr(self, table), name) for table, name in naming.items()})
+
 
 def eliminate(regression: Regression, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Elimination:
     """Run the elimination. Each refit chooses anew between a logistic model and least squares.
 
     Pruning happens once: dropping features changes no correlation and can't break full rank.
     """
+    return (_eliminate_wide if isinstance(regression, WideRegression) else eliminate_dense)(regression, thresholds)
+
+
+def eliminate_dense(regression: Regression, thresholds: Thresholds) -> Elimination:
+    """The elimination over a dense summary. It starts no Spark job of its own, so a task can run it."""
     return complete(seek_elimination(regression, thresholds), regression.measure_rows)
 
 
 def seek_elimination(regression: Regression, thresholds: Thresholds) -> Search[Elimination]:
-    """The search behind ``eliminate``, which can share its passes with those of other regressions."""
-    pruned = prune_design(regression.names, regression.summary, thresholds.correlation, thresholds.rank_tolerance)
+    """The search behind ``eliminate_dense``, which can share its passes with those of other regressions."""
+    pruned = regression.prune(thresholds.correlation, thresholds.rank_tolerance)
+    return (yield from _seek_rounds(regression, pruned, thresholds))
+
+
+def _eliminate_wide(regression: WideRegression, thresholds: Thresholds) -> Elimination:
+    """Least-squares refits follow from each other by downdates. Few logistic ones are handed on to share passes."""
+    pruned, candidates = regression.prune(thresholds.correlation, thresholds.rank_tolerance), []
+    left = dict.fromkeys(name for name in regression.names if name not in pruned)
+    while len(left) > DENSE_WIDTH or not regression.may_be_logistic(left):
+        fit, separating = regression.auto(tuple(left)), regression.separating.intersection(left)
+        if not left or (candidates and not candidates[-1].dropped):
+            return Elimination(pruned, candidates, fit, regression.reason(fit.features))
+        for term, p_value in weakest_in_turn(fit) if fit.model == OLS and fit.converged else [fit.weakest()]:
+            significant = p_value <= thresholds.significance
+            candidates.append(Candidate(fit.model, len(left), term, defined(p_value), not significant))
+            if not significant:
+                del left[term]
+                separating.discard(term)
+            if significant or (regression.is_binary and not separating):
+                break
+    narrow = regression.narrowed(list(left))
+    ending = complete(_seek_rounds(narrow, pruned, thresholds), narrow.measure_rows)
+    return replace(ending, candidates=candidates + ending.candidates)
+
+
+def _seek_rounds(regression: Regression, pruned: dict[str, str], thresholds: Thresholds) -> Search[Elimination]:
     fit = yield from regression.seek_auto([name for name in regression.names if name not in pruned])
     candidates = []
     while fit.features:
@@ -125,14 +164,15 @@ def report_eliminations(spark: SparkSession, results: Mapping[str, Elimination])
     )
 
 
-def feature_fates(spark: SparkSession, names: Sequence[str], result: Elimination) -> DataFrame:
+def feature_fates(matrix: FeatureMatrix, result: Elimination) -> DataFrame:
     """Per feature: ``correlated``, ``dependent``, ``eliminated`` (when, and at what p-value) or ``kept``."""
     fates = {name: (reason, None, None) for name, reason in result.pruned.items()}
     for number, candidate in enumerate(result.candidates, start=1):
         if candidate.dropped:
             fates[candidate.term] = ("eliminated", number, candidate.p_value)
-    rows = [(name, place, *fates.get(name, ("kept", None, None))) for place, name in enumerate(names, 1)]
-    return local_table(spark, rows, "feature string, position int, fate string, round_no int, p_value double")
+    rows = [(name, place, *fates.get(name, ("kept", None, None))) for place, name in enumerate(matrix.names, 1)]
+    schema = "feature string, position int, fate string, round_no int, p_value double"
+    return matrix.named(local_table(matrix.rows.sparkSession, rows, schema), "feature")
 
 
 def _foreseen_refits(fit: Fit, significance: float) -> Iterator[Fit]:

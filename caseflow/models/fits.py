@@ -1,7 +1,7 @@
 """A fitted regression with its inference, and the least-squares fit of a summary."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -73,7 +73,7 @@ class Fit:
         features: The terms that follow the intercept.
         n_rows: The number of rows fitted.
         coefficients: One per term, the intercept first.
-        covariance: That of the coefficients.
+        covariance: That of the coefficients. A wide fit has a ``SparseCovariance``, and can't do ``without``.
         log_likelihood: Its maximum; for least squares, under normal errors.
         r_squared: The ordinary one for least squares, McFadden's for a logistic fit.
     """
@@ -120,9 +120,7 @@ class Fit:
 
     def weakest(self) -> tuple[str, float]:
         """The least significant feature and its p-value. Undefined comes first; ties go to the first name."""
-        strength = np.nan_to_num(np.abs(self.statistics[1:]), nan=-1.0)
-        tied = np.flatnonzero(strength <= strength.min() + _TIED_STATISTICS)
-        index = min(tied, key=self.features.__getitem__)
+        index = weakest_of(self.statistics[1:], self.features.__getitem__)
         return self.features[index], p_values(self.statistics[[index + 1]], self.degrees).item()
 
     def without(self, feature: str) -> Self:
@@ -158,6 +156,19 @@ class Fit:
         return (*map(defined, (self.log_likelihood, self.aic, self.r_squared)), *worst)
 
 
+def weakest_of(statistics: np.ndarray, name_of: Callable[[int], str]) -> int:
+    """The place of the smallest absolute statistic. Undefined comes first; ties go to the first name."""
+    strength = np.where(np.isnan(statistics), -1.0, np.abs(statistics))
+    return min(np.flatnonzero(strength <= strength.min() + _TIED_STATISTICS), key=name_of)
+
+
+def with_measures(fit: Fit, unexplained: float, total: float) -> Fit:
+    """Give a least-squares fit its likelihood and R², from the sums of squares around itself and around the mean."""
+    if unexplained > 0:
+        fit = replace(fit, log_likelihood=-fit.n_rows / 2 * (math.log(2 * math.pi * unexplained / fit.n_rows) + 1))
+    return replace(fit, r_squared=1 - unexplained / total) if total > 0 else fit
+
+
 def defined(number: float) -> float | None:
     """A number for a table, in which undefined is null."""
     return float(number) if math.isfinite(number) else None
@@ -188,11 +199,8 @@ def least_squares(summary: Summary, features: Mapping[str, int], target: int) ->
     else:
         weights, residual = inverse @ outcome[:-1] * column_lengths(design), abs(outcome[-1])
     unexplained = residual**2 if residual > EXACT_FIT * np.abs(weights).sum() else 0.0
-    if unexplained > 0:
-        variance = unexplained / summary.n_rows
-        fit = replace(fit, log_likelihood=-summary.n_rows / 2 * (math.log(2 * math.pi * variance) + 1))
-    if summary.low[target] < summary.high[target]:
-        fit = replace(fit, r_squared=1 - unexplained / np.sum(outcome[1:] ** 2))
+    varies = summary.low[target] < summary.high[target]
+    fit = with_measures(fit, unexplained, np.sum(outcome[1:] ** 2) if varies else 0.0)
     if inverse is None:
         return fit
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from caseflow.features.matrix import FeatureMatrix, dense_blocks
 from caseflow.functions.columns import column
 from caseflow.functions.times import month_of
-from caseflow.models.elimination import DEFAULT_THRESHOLDS, Elimination, Thresholds, eliminate, seek_elimination
+from caseflow.models.elimination import DEFAULT_THRESHOLDS, Elimination, Thresholds, eliminate_dense, seek_elimination
 from caseflow.models.fits import COEFFICIENT_SCHEMA, Fit
 from caseflow.models.logistic import measure_on_spark
 from caseflow.models.passes import Search, complete, together
@@ -48,7 +48,7 @@ def eliminate_per_group(
     fits_in_task = F.col("summary.n_rows") * (len(names) + 2) <= max_task_cells
 
     def from_summary(summary: Summary) -> Fit:
-        return eliminate(Regression(names, summary, len(names) + 1), thresholds).fit
+        return eliminate_dense(Regression(names, summary, len(names) + 1), thresholds).fit
 
     parts = [_fit_summaries(summaries.where(~is_binary), from_summary)]
     binary = summaries.where(is_binary)
@@ -101,7 +101,7 @@ def _eliminate_in_tasks(matrix: FeatureMatrix, target: str, groups: DataFrame, t
         regression = Regression(
             names, Summary.of_block(block), len(names) + 1, lambda trials: [t.measure(block) for t in trials]
         )
-        yield _result_batch(key[0], eliminate(regression, thresholds).fit, schema)
+        yield _result_batch(key[0], eliminate_dense(regression, thresholds).fit, schema)
 
     rows = matrix.rows.select("group", *matrix.numeric_columns([target]))
     chosen = lookup_join(rows, groups.select("group"), ["group"], "left_semi", match_nulls=True)

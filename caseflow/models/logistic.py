@@ -3,7 +3,8 @@
 Each step is one Spark pass that adds up likelihood, gradient and information. They are measured in a basis that is
 made orthonormal under the rows' current weights again after every step, so outliers and rows without weight cost no
 precision. No limit decides the verdict. Classes are separated if a direction is found that harms no row. They
-overlap if the ascent ends at a well-curved maximum, or else if a second ascent proves it.
+overlap if the ascent ends at a well-curved maximum. As soon as it starts to creep, as it does for separated classes
+and for outliers alike, a linear programme shares its passes and settles the question.
 """
 
 import math
@@ -13,11 +14,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.features.matrix import FeatureMatrix, dense_blocks
 from caseflow.models.fits import LOGIT, Covariance, Fit, has_full_rank
-from caseflow.models.passes import Search
+from caseflow.models.passes import Search, SolverError, quickest
+from caseflow.models.separation import FETCHED_ROWS, HarmedRows, classes_overlap
 from caseflow.models.summary import Summary, group_runs
 from caseflow.models.triangles import column_lengths, invert
 
@@ -29,34 +32,25 @@ _ROUNDING = 4 * np.finfo(float).eps
 _MAX_STRIDE = 8
 _SUFFICIENT_GAIN = 0.4
 
-# After this many steps, or at a maximum with less curvature than this, overlap is checked before going on.
+# Overlap is tested after this many steps, after this many in a row that differ by less than this share, or at a
+# maximum with less curvature than this.
 _PATIENCE = 12
+_CREEPING_STEPS, _ALIKE = 2, 0.15
 _FLAT = 1e-8
 
+# Once an estimate is known to exist, a creeping ascent tries its step at these lengths too.
+_STRETCHES = tuple(2.0**power for power in range(1, 11))
+
 # Far more passes than it takes to cross the whole range of doubles.
 _MAX_PASSES = 5000
 
 
-class SolverError(ArithmeticError):
-    """A logistic fit reached neither its estimate nor a proof that there is none."""
-
-
-# Maps the margins by which rows are classed right to their value, its slope, and the fall of that slope.
-Link = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
-
-def _logistic(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def likelihood_terms(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the margins by which rows are classed right: their log-likelihood, its slope, and the fall of that slope."""
     log_right, log_wrong = -np.logaddexp(0, -margins), -np.logaddexp(0, margins)
     return log_right, np.exp(log_wrong), np.exp(log_right + log_wrong)
 
 
-def _heavy_tailed(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grows like a logarithm, so no row ever loses its weight, and separated margins double with each step."""
-    angles = np.arcsinh(margins)
-    slopes = np.exp(-angles)
-    return (margins * slopes + angles) / 2, slopes, slopes / np.hypot(1, margins)
-
-
 @dataclass(frozen=True)
 class Trial:
     """A point to measure.
@@ -64,7 +58,6 @@ class Trial:
     Attributes:
         columns: The design's columns in a dense block.
         target: The outcome's column there.
-        link: What is maximised.
         point: The coefficients.
         basis: Its columns are the directions along which gradient and information are taken.
         escapes: Its columns are directions that might separate the classes; each moves the margins by length 1.
@@ -73,23 +66,26 @@ class Trial:
 
     columns: list[int]
     target: int
-    link: Link
     point: np.ndarray
     basis: np.ndarray
     escapes: np.ndarray
     group: int
 
     def measure(self, block: np.ndarray) -> np.ndarray:
-        """Sums over some rows: value and gradient with bounds on their rounding, harmed rows, and information."""
+        """Sums over some rows: value and gradient with bounds on their rounding, and information.
+
+        They end with the number of rows that each escape harms, and with the slope along the last.
+        """
         rows = block[:, self.columns] * (2 * block[:, [self.target]] - 1)
         sizes, turned = np.abs(rows), rows @ self.basis
-        values, slopes, curvatures = self.link(rows @ self.point)
+        values, slopes, curvatures = likelihood_terms(rows @ self.point)
         blur, moves = sizes @ np.abs(self.point), sizes @ np.abs(self.escapes)
         noise = slopes @ sizes @ np.abs(self.basis) + (curvatures * blur) @ np.abs(turned)
         harmless = np.maximum(16 * _ROUNDING * moves, _PRECISION * np.minimum(moves, 1))
         weighted = turned * np.sqrt(curvatures)[:, None]
-        value, n_harmed = [values.sum(), slopes @ blur], np.sum(rows @ self.escapes < -harmless, axis=0)
-        return np.concatenate([value, slopes @ turned, noise, (weighted.T @ weighted).ravel(), n_harmed])
+        value, gains = [values.sum(), slopes @ blur], rows @ self.escapes
+        escaping = [*np.sum(gains < -harmless, axis=0), np.sum(slopes @ gains[:, -1:])]
+        return np.concatenate([value, slopes @ turned, noise, (weighted.T @ weighted).ravel(), escaping])
 
 
 # Gives each trial's ``measure`` over all rows.
@@ -100,35 +96,72 @@ def measure_on_spark(
     matrix: FeatureMatrix, targets: Sequence[str], trials: Sequence[Trial], group: str | None = None
 ) -> list[np.ndarray]:
     """Measure the trials in one pass, each on the rows that the column ``group`` numbers as its own, or on all."""
-    width, numbers = len(matrix.names), defaultdict(list)
-    for number, trial in enumerate(trials):
+    rows = matrix.rows.select((F.col(group) if group else F.lit(0)).alias("group"), *matrix.numeric_columns(targets))
+    found = {}
+    for is_fetched, gather in ((False, _add_up), (True, _fetch)):
+        own = {number: trial for number, trial in enumerate(trials) if isinstance(trial, HarmedRows) == is_fetched}
+        if own:
+            found |= gather(rows.where(F.col("group").isin({each.group for each in own.values()})), own, len(matrix.names))
+    return [found[number] for number in range(len(trials))]
+
+
+def _measurements(
+    batches: Iterator[pa.RecordBatch], trials: dict[int, Trial], width: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    numbers = defaultdict(list)
+    for number, trial in trials.items():
         numbers[trial.group].append(number)
+    for value, run in group_runs(batches):
+        for block in dense_blocks(run, width):
+            yield from ((number, trials[number].measure(block)) for number in numbers[value])
 
+
+def _add_up(rows: DataFrame, trials: dict[int, Trial], width: int) -> dict[int, np.ndarray]:
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
-        for value, run in group_runs(batches):
-            for block in dense_blocks(run, width):
-                for number in numbers[value]:
-                    totals[number] += trials[number].measure(block)
+        for number, sums in _measurements(batches, trials, width):
+            totals[number] += sums
         for number, total in totals.items():
             yield pa.record_batch({"trial": [number], "sums": [total]})
 
-    rows = matrix.rows.select((F.col(group) if group else F.lit(0)).alias("group"), *matrix.numeric_columns(targets))
     found = (
-        rows.where(F.col("group").isin(list(numbers)))
-        .mapInArrow(measure_partition, "trial bigint, sums array<double>")
+        rows.mapInArrow(measure_partition, "trial bigint, sums array<double>")
         .select("trial", F.posexplode("sums").alias("place", "total"))
         .groupBy("trial", "place")
         .agg(F.sum("total").alias("total"))
         .toArrow()
         .sort_by([("trial", "ascending"), ("place", "ascending")])
     )
-    return np.split(found["total"].to_numpy(), np.flatnonzero(np.diff(found["trial"].to_numpy())) + 1)
+    sums = np.split(found["total"].to_numpy(), np.flatnonzero(np.diff(found["trial"].to_numpy())) + 1)
+    return dict(zip(trials, sums, strict=True))
+
+
+def _fetch(rows: DataFrame, trials: dict[int, HarmedRows], width: int) -> dict[int, np.ndarray]:
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worst = {}
+        for number, harmed in _measurements(batches, trials, width):
+            if len(harmed):
+                worst[number] = trials[number].worst(np.vstack([harmed, *worst.get(number, ())]))
+        for number, harmed in worst.items():
+            gains = harmed @ trials[number].direction
+            yield pa.record_batch({"trial": [number] * len(harmed), "gain": gains, "row": list(harmed)})
+
+    found = (
+        rows.mapInArrow(search_partition, "trial bigint, gain double, row array<double>")
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("trial").orderBy("gain", "row")))
+        .where(F.col("place") <= FETCHED_ROWS)
+        .collect()
+    )
+    harmed = defaultdict(list)
+    for number, _, row, _ in found:
+        harmed[number].append(row)
+    return {number: np.array(harmed[number]) for number in trials}
 
 
 def separating_flags(summary: Summary, target: int) -> np.ndarray:
     """Mark the 0/1 columns whose ones all have the same outcome. No model with such a column has an estimate."""
-    positives = np.rint(summary.factor[:, target] @ summary.factor)
+    positives = np.rint(summary.products_with(target))
     return (summary.n_nonzero == summary.n_ones) & ((positives == 0) | (positives == summary.n_ones))
 
 
@@ -147,40 +180,31 @@ def maximum_likelihood(summary: Summary, columns: list[int], target: int, guess:
     rate, basis, start = summary.n_ones[target] / summary.n_rows, invert(design), np.zeros(len(columns))
     baseline = summary.n_rows * (rate * math.log(rate) + (1 - rate) * math.log1p(-rate))
     start[0], spread = math.log(rate / (1 - rate)), math.sqrt(rate * (1 - rate))
-    first = Trial(columns, target, _logistic, start, basis / spread, escapes=np.zeros(0), group=group)
+    first = Trial(columns, target, start, basis / spread, escapes=np.zeros(0), group=group)
     ascent = _Ascent(design, first, baseline, (outcome - rate * ones) / spread)
     if guess.model == LOGIT and guess.converged and guess.features:
         ascent.aim_at(guess.coefficients)
 
     for _ in range(_PATIENCE):
         yield from ascent.advance()
-        if ascent.separated or ascent.converged:
+        if ascent.separated or ascent.converged or ascent.alike_steps >= _CREEPING_STEPS:
             break
-    if ascent.separated:
+    if not (yield from quickest(_ascend_to_verdict(ascent), classes_overlap(summary, columns, target, group))):
         return fit
-    if not (ascent.converged and ascent.is_curved):
-        origin = replace(first, link=_heavy_tailed, point=0 * start, basis=basis)
-        if not (yield from _overlap(_Ascent(design, origin, 0.0, 2 * outcome - ones))):
-            return fit
+    ascent.is_bounded = True
     while not ascent.converged:
         yield from ascent.advance()
     r_squared = 1 - ascent.value / baseline
     return Fit(LOGIT, fit.features, fit.n_rows, ascent.at.point, ascent.covariance, ascent.value, r_squared)
 
 
-def _overlap(ascent: "_Ascent") -> Search[bool]:
-    """Decide by the heavy-tailed ascent whether the classes overlap.
-
-    A Newton step that promises less than 1/2 leaves every row a positive weight under which the rows sum to zero.
-    By Stiemke's lemma, that is possible exactly if no direction separates them.
-    """
-    while True:
+def _ascend_to_verdict(ascent: "_Ascent") -> Search[bool]:
+    """Tell whether the classes overlap, if the ascent can. A flat maximum proves nothing, so there it only waits."""
+    while not (ascent.separated or ascent.converged):
         yield from ascent.advance()
-        if ascent.separated:
-            return False
-        if ascent.promise < 1 / 8 and ascent.is_resolved:
-            # Where the rows that still have weight leave the design singular, rounding has hidden the way out.
-            return has_full_rank(invert(ascent.at.basis))
+    while not (ascent.separated or ascent.is_curved):
+        yield []
+    return not ascent.separated
 
 
 class _Ascent:
@@ -189,7 +213,8 @@ class _Ascent:
     def __init__(self, design: np.ndarray, at: Trial, value: float, gradient: np.ndarray) -> None:
         self._design, self._passes = design, 0
         self.at, self.value = at, value
-        self.separated = self.converged = self.is_resolved = False
+        self.separated = self.converged = self.is_resolved = self.is_bounded = False
+        self.alike_steps, self._step = 0, np.zeros(len(design))
         self._is_blind = np.zeros(len(design), bool)
         self._plan(gradient)
 
@@ -216,13 +241,12 @@ class _Ascent:
             self._passes += 1
             if self._passes > _MAX_PASSES:
                 raise SolverError(f"no verdict on a logistic fit after {_MAX_PASSES} passes")
-            trial = replace(self.at, point=self.at.point + self._step, escapes=self._escapes())
-            (sums,) = yield [trial]
-            (value, blur), gradient, noise, information, n_harmed = np.split(sums, np.cumsum([2, size, size, size**2]))
-            self.separated = not n_harmed.all()
+            trial, sums = yield from self._try_step()
+            (value, blur), gradient, noise, information, escaping = np.split(sums, np.cumsum([2, size, size, size**2]))
+            self.separated = not escaping[:-1].all()
             if self.separated or value >= self.value + self._gain_due - _PRECISION * abs(value) - _ROUNDING * blur:
                 break
-            self._step, self._gain_due = self._step / 2, self._gain_due / 2
+            self._step, self._gain_due, self._stretches = self._step / 2, self._gain_due / 2, []
 
         turn = self._whiten(information.reshape(size, size))
         self.at, self.value = replace(trial, basis=trial.basis @ turn), value
@@ -230,6 +254,17 @@ class _Ascent:
         stride = self._plan(np.where(np.abs(gradient) > noise, gradient, 0.0))
         self.converged = self.is_resolved and max(stride, math.sqrt(self.promise) / self._root_of_rows) <= _PRECISION
 
+    def _try_step(self) -> Search[tuple[Trial, np.ndarray]]:
+        """Measure the planned step, or the longest stretch of its drift that still climbs."""
+        reached, escapes = self.at.point + self._step, self._escapes()
+        points = [reached, *(reached + (each - 1) * self._drift for each in self._stretches if self.is_bounded)]
+        trials = [replace(self.at, point=point, escapes=escapes) for point in points]
+        (best, sums), *others = zip(trials, (yield trials), strict=True)
+        for trial, longer in others:
+            if longer[-1] > 0 and longer[0] > sums[0] - _PRECISION * abs(sums[0]):
+                best, sums = trial, longer
+        return best, sums
+
     @property
     def _root_of_rows(self) -> float:
         return abs(self._design[0, 0])
@@ -244,15 +279,21 @@ class _Ascent:
         direction = self.at.basis @ (gradient / (steepness or 1))
         reach = self._length(direction) / max(self._length(self.at.point), self._root_of_rows)
         taken = min(steepness, _MAX_STRIDE / (reach or 1))
-        self.promise = steepness * steepness
+        is_alike = self._length(direction * taken - self._step) < _ALIKE * self._length(self._step)
+        self.promise, self.alike_steps = steepness * steepness, self.alike_steps + 1 if is_alike else 0
         self._step, self._gain_due = direction * taken, _SUFFICIENT_GAIN * steepness * taken
+        whole_steps = [steepness / taken / part for part in (16, 4, 2, 1) if part * taken < steepness]
+        self._stretches = whole_steps or (_STRETCHES if is_alike else [])
         return reach * steepness
 
-    def _escapes(self) -> np.ndarray:
-        """The point, the step, and the step without the coefficients that have all but settled."""
+    @property
+    def _drift(self) -> np.ndarray:
+        """The step without the coefficients that have all but settled."""
         movement = np.abs(self._step) / column_lengths(self.at.basis.T)
-        drift = np.where(movement >= 1e-3 * movement.max(), self._step, 0.0)
-        directions = [each / self._length(each) for each in (self.at.point, self._step, drift) if each.any()]
+        return np.where(movement >= 1e-3 * movement.max(), self._step, 0.0)
+
+    def _escapes(self) -> np.ndarray:
+        directions = [each / self._length(each) for each in (self.at.point, self._step, self._drift) if each.any()]
         return np.reshape(directions, (-1, len(self._design))).T
 
     def _whiten(self, information: np.ndarray) -> np.ndarray:
@@ -262,5 +303,5 @@ class _Ascent:
         cosines = information / np.outer(lengths, lengths)
         np.fill_diagonal(cosines, 1 + 16 * _ROUNDING * len(lengths))
         root = np.linalg.cholesky(cosines, upper=True)
-        self.is_resolved = np.diag(root).min() > 1e-2
+        self.is_resolved = min(np.diag(root).min(), lengths.min()) > 1e-2
         return invert(root) / lengths[:, None]

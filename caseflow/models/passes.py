@@ -14,6 +14,10 @@ Result = TypeVar("Result")
 Search = Generator[list[Any], list[np.ndarray], Result]
 
 
+class SolverError(ArithmeticError):
+    """An iterative method reached neither its result nor a proof that there is none."""
+
+
 def together(searches: Iterable[Search[Result]]) -> Search[list[Result]]:
     """Merge searches into one that takes as many passes as the longest of them."""
     searches, results = list(searches), {}
@@ -30,6 +34,18 @@ def together(searches: Iterable[Search[Result]]) -> Search[list[Result]]:
     return [results[search] for search in searches]
 
 
+def quickest(*searches: Search[Result]) -> Search[Result]:
+    """Let several ways to one result share their passes, until the first of them has it."""
+    answers = [None] * len(searches)
+    while True:
+        try:
+            wanted = [search.send(answer) for search, answer in zip(searches, answers, strict=True)]
+        except StopIteration as end:
+            return end.value
+        sums = iter((yield [trial for trials in wanted for trial in trials]))
+        answers = [list(islice(sums, len(trials))) for trials in wanted]
+
+
 def complete(search: Search[Result], measure_rows: Callable[[Sequence], list[np.ndarray]] | None) -> Result:
     """Run a search to its end."""
     answer = None

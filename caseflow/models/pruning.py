@@ -12,6 +12,8 @@ from caseflow.features.matrix import FeatureMatrix
 from caseflow.models.correlation import correlation_array
 from caseflow.models.summary import Summary, summarize
 from caseflow.models.triangles import invert, stays_above, triangle_of
+from caseflow.models.wide.design import summarize_wide
+from caseflow.models.wide.rank import RankTest, dependent_columns
 from caseflow.runtime import local_table
 
 CORRELATION_CUTOFF = 0.4
@@ -148,6 +150,19 @@ def remove_dependent(df: DataFrame, names: Sequence[str], tolerance: float = RAN
     return PrunedTable(df.drop(*dropped), report, walk.rank)
 
 
+def sparse_rank(matrix: FeatureMatrix, widths: Sequence[int], tolerance: float = RANK_TOLERANCE) -> list[int]:
+    """The ranks of a sparse matrix of any width, over its first features up to each of the ``widths``."""
+    factor = summarize_wide(matrix).factor
+    return [RankTest(factor, range(1, 1 + width), tolerance).rank for width in widths]
+
+
+def remove_dependent_features(matrix: FeatureMatrix, tolerance: float = RANK_TOLERANCE) -> tuple[FeatureMatrix, int]:
+    """Drop what ``remove_dependent`` would from a sparse matrix of any width; also return the remaining rank."""
+    dropped, rank = dependent_columns(summarize_wide(matrix).factor, range(1, 1 + len(matrix.names)), tolerance)
+    gone = {matrix.names[place] for place in dropped}
+    return matrix.restrict([name for name in matrix.names if name not in gone]), rank
+
+
 def decorrelate(
     df: DataFrame, names: Sequence[str], cutoff: float = CORRELATION_CUTOFF, tolerance: float = RANK_TOLERANCE
 ) -> PrunedTable:

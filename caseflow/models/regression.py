@@ -1,18 +1,25 @@
 """Regressions of a target on any choice of a matrix's features."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.features.encoding import DesignMatrix
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.functions.columns import column
 from caseflow.models.fits import LOGIT, Fit, least_squares
 from caseflow.models.logistic import MeasureRows, maximum_likelihood, measure_on_spark, separating_flags
 from caseflow.models.passes import Search, complete, together
-from caseflow.models.sparse_summary import is_wide, summarize_sparse
+from caseflow.models.pruning import CORRELATED, DEPENDENT, prune_design
+from caseflow.models.sparse_correlation import correlated_pairs
 from caseflow.models.summary import Summary, summarize, summarize_groups
+from caseflow.models.wide import least_squares as wide_least_squares
+from caseflow.models.wide import logistic as wide_logistic
+from caseflow.models.wide.design import WideSummary, is_wide, summarize_wide
+from caseflow.models.wide.label_graph import DEFAULT_BUDGET, Budget
+from caseflow.models.wide.rank import dependent_columns
 from caseflow.runtime import local_table
 
 
@@ -25,6 +32,9 @@ class Regression:
         target: The target's column in the summary.
         measure_rows: Runs a pass over the rows; it may be omitted unless the target is binary.
         group: Tells these rows from those of other regressions that share the passes.
+
+    Attributes:
+        separating: The flags that by themselves keep a logistic estimate from existing.
     """
 
     def __init__(
@@ -45,7 +55,7 @@ class Regression:
         if len(self._columns) != len(names):
             raise ValueError("feature names must be unique")
         separates = separating_flags(summary, target)[1:] if self.is_binary else ()
-        self._separating = {name for name, flag in zip(names, separates, strict=False) if flag}
+        self.separating = {name for name, flag in zip(names, separates, strict=False) if flag}
 
     @property
     def is_binary(self) -> bool:
@@ -54,7 +64,11 @@ class Regression:
 
     def may_be_logistic(self, features: Sequence[str]) -> bool:
         """Tell whether it takes the rows to decide if a logistic estimate exists; if not, there is none."""
-        return self.is_binary and self._separating.isdisjoint(features)
+        return self.is_binary and self.separating.isdisjoint(features)
+
+    def prune(self, cutoff: float, tolerance: float) -> dict[str, str]:
+        """The features to drop before any fit, as ``correlated`` or ``dependent``."""
+        return prune_design(self.names, self.summary, cutoff, tolerance)
 
     def ols(self, features: Sequence[str]) -> Fit:
         """Fit by ordinary least squares."""
@@ -96,19 +110,71 @@ class Regression:
         return maximum_likelihood(self.summary, columns, self._target, guess, self._group)
 
 
-def regress(matrix: FeatureMatrix, targets: Sequence[str]) -> dict[str, Regression]:
+class WideRegression(Regression):
+    """A regression over a sparse factor, which gives the same results without any array of size width².
+
+    Args:
+        matrix: The rows.
+        summary: Their summary.
+        target: The target's name among the rows, and its column in the summary.
+        find_correlated: Names the features that clash with an earlier one, at a cutoff.
+    """
+
+    def __init__(
+        self,
+        matrix: FeatureMatrix,
+        summary: WideSummary,
+        target: tuple[str, int],
+        find_correlated: Callable[[float], set[str]],
+    ) -> None:
+        super().__init__(matrix.names, summary, target[1])
+        self._matrix, self._target_name, self._find_correlated = matrix, target[0], find_correlated
+        self._latest_logit = Fit.unsolved(LOGIT, [""], summary.n_rows)
+
+    def prune(self, cutoff: float, tolerance: float) -> dict[str, str]:
+        correlated = self._find_correlated(cutoff)
+        left = [name for name in self.names if name not in correlated]
+        columns = [0, *(self._columns[name] for name in left)]
+        dropped, _ = dependent_columns(self.summary.factor, columns, tolerance, protected=1)
+        pruned = {name: CORRELATED for name in self.names if name in correlated}
+        return pruned | {left[place - 1]: DEPENDENT for place in reversed(dropped)}
+
+    def ols(self, features: Sequence[str]) -> Fit:
+        columns = {name: self._columns[name] for name in features}
+        return wide_least_squares.least_squares(self.summary, columns, self._target)
+
+    def narrowed(self, features: Sequence[str]) -> Regression:
+        """The regression on only these features, from a new summary."""
+        return regress(self._matrix.restrict(features), [self._target_name])[self._target_name]
+
+    def _seek_logit(self, features: tuple[str, ...], foreseen: Iterable[Fit]) -> Search[Fit]:
+        """Such a fit runs its own passes, from the estimates of the one before."""
+        yield from ()
+        guess, latest = Fit.unsolved(LOGIT, features, self.summary.n_rows), self._latest_logit
+        if not self.may_be_logistic(features):
+            return guess
+        if features != latest.features:
+            known = dict(zip(latest.features, latest.coefficients[1:], strict=True))
+            guess.coefficients[:] = [latest.coefficients[0], *(known.get(name, 0.0) for name in features)]
+            columns = [0, *(self._columns[name] for name in features)]
+            self._latest_logit = wide_logistic.maximum_likelihood(self.summary, columns, self._target, guess)
+        return self._latest_logit
+
+
+def regress(matrix: FeatureMatrix, targets: Sequence[str], budget: Budget = DEFAULT_BUDGET) -> dict[str, Regression]:
     """Prepare a regression per target column, from one summary of the rows that have all the targets.
 
-    Logistic fits and very wide matrices are read several times, so the matrix should be a stored table.
+    Logistic fits and wide matrices are read several times, so the matrix should be a stored table. ``budget`` says
+    how much of a wide one may be held in memory.
     """
     for target in targets:
         matrix = _having(matrix, target)
-    summary = summarize_sparse(matrix, targets) if is_wide(matrix) else summarize(matrix, targets)
-    measure_rows = partial(measure_on_spark, matrix, targets)
-    return {
-        target: Regression(matrix.names, summary, index, measure_rows)
-        for index, target in enumerate(targets, start=len(matrix.names) + 1)
-    }
+    places = {target: index for index, target in enumerate(targets, start=len(matrix.names) + 1)}
+    if is_wide(matrix):
+        summary, find_correlated = summarize_wide(matrix, targets, budget), cache(partial(_correlated, matrix))
+        return {target[0]: WideRegression(matrix, summary, target, find_correlated) for target in places.items()}
+    summary, measure_rows = summarize(matrix, targets), partial(measure_on_spark, matrix, targets)
+    return {target: Regression(matrix.names, summary, index, measure_rows) for target, index in places.items()}
 
 
 def regress_each(matrix: FeatureMatrix, targets: Sequence[str]) -> dict[str, Regression]:
@@ -145,3 +211,8 @@ def model_table(spark: SparkSession, fits: Mapping[str, Fit], reasons: Mapping[s
 
 def _having(matrix: FeatureMatrix, target: str) -> FeatureMatrix:
     return matrix.with_rows(matrix.rows.where(column(target).isNotNull()))
+
+
+def _correlated(matrix: FeatureMatrix, cutoff: float) -> set[str]:
+    pairs = correlated_pairs(DesignMatrix.of(FeatureMatrix(matrix.rows, matrix.names)), cutoff)
+    return set(pairs.select("feature_b").distinct().toArrow()["feature_b"].to_pylist())

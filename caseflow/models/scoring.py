@@ -1,73 +1,90 @@
 """Saving a fitted model with its encoding, scoring cases with it, and judging the scores."""
 
-import json
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.features.encoding import AttributeCode, Encoding
-from caseflow.features.kinds import NUMERIC
-from caseflow.functions.columns import array_literal, column
+from caseflow.features.kinds import NUMERIC, cast_number, read_dates
+from caseflow.features.vocabulary import Catalogue
+from caseflow.functions.columns import column
+from caseflow.functions.numbers import finite_or_zero
 from caseflow.models.fits import LOGIT, Fit
 from caseflow.operators.ordering import OrderedGroups
-from caseflow.runtime import materialize
-from caseflow.sources import files
+from caseflow.runtime import local_table, materialize
+from caseflow.sources.store import TableStore
+
+_MODEL = "model"
 
 
 @dataclass(frozen=True)
 class ScoringModel:
-    """All that scoring needs: the kind of model, its coefficients, and the encoding of its training cases."""
+    """All that scoring needs. Its labels are a table, so there can be any number of them.
+
+    Attributes:
+        model: ``ols`` or ``logit``.
+        intercept: The intercept.
+        slopes: The coefficient of each numeric attribute.
+        catalogue: The kinds and labels of the training cases. Each entry has a ``coefficient``, 0 if it is no term.
+        date_forms: The patterns in which text attributes held their dates, besides the standard ones.
+    """
 
     model: str
     intercept: float
-    coefficients: dict[str, float]
-    encoding: Encoding
+    slopes: Mapping[str, float]
+    catalogue: Catalogue
+    date_forms: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @classmethod
-    def of_fit(cls, fit: Fit, encoding: Encoding) -> Self:
-        """Freeze a fit together with the encoding that made its features."""
+    def of_fit(cls, fit: Fit, names: Sequence[str], catalogue: Catalogue) -> Self:
+        """Freeze a fit together with the catalogue of the features, which it knows by these ``names``."""
         if not fit.converged:
             raise ValueError("the fit has no unique estimate to score with")
-        intercept, *slopes = fit.coefficients.tolist()
-        return cls(fit.model, intercept, dict(zip(fit.features, slopes, strict=True)), encoding)
+        intercept, *estimates = fit.coefficients.tolist()
+        positions = {name: position for position, name in enumerate(names, start=1)}
+        terms = {positions[name]: estimate for name, estimate in zip(fit.features, estimates, strict=True)}
+        slopes, last_position = {}, 0
+        for name, width in catalogue.widths.items():
+            last_position += width
+            if catalogue.kinds[name] == NUMERIC:
+                slopes[name] = terms.get(last_position, 0.0)
+        coefficients = local_table(catalogue.entries.sparkSession, terms.items(), "position bigint, coefficient double")
+        entries = catalogue.entries.join(coefficients, "position", "left").fillna({"coefficient": 0.0})
+        return cls(fit.model, intercept, slopes, replace(catalogue, entries=entries))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read a model that ``save`` wrote."""
-        saved = json.loads(files.read_text(spark, path))
-        attributes = (
-            AttributeCode(each["name"], each["kind"], tuple(each["labels"]))
-            for each in saved["encoding"]["attributes"]
-        )
-        return cls(saved["model"], saved["intercept"], saved["coefficients"], Encoding(tuple(attributes)))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a new JSON file."""
-        files.publish_text(spark, path, json.dumps(asdict(self), indent=1))
+    def load(cls, store: TableStore) -> Self:
+        """Read the model that ``save`` put in a store."""
+        version = store.current()
+        saved = dict(version.notes[_MODEL])
+        return cls(catalogue=Catalogue(version.read(_MODEL), saved.pop("kinds"), saved.pop("n_labels")), **saved)
+
+    def save(self, store: TableStore) -> None:
+        """Publish the labels and coefficients as the table ``model``, with a note of the rest."""
+        saved = {**vars(self), **vars(self.catalogue)}
+        with store.update() as update:
+            update.replace(_MODEL, self.catalogue.entries)
+            update.notes[_MODEL] = {name: value for name, value in saved.items() if name not in ("catalogue", "entries")}
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add ``model``, ``prediction`` and ``unseen``, the attributes whose label training never saw.
 
-        The prediction is a probability for a logistic model and the unclipped fitted value otherwise.
+        The prediction is a probability for a logistic model and the unclipped fitted value otherwise. Attributes
+        with ``date_forms`` come back as times.
         """
-        numbered, numbers = self.encoding.number_labels(cases)
-
-        def effect(attribute: AttributeCode) -> Column:
-            effects = [self.coefficients.get(feature, 0.0) for feature in attribute.features]
-            if attribute.kind == NUMERIC:
-                return attribute.number(cases) * effects[0]
-            return array_literal([0.0, *effects, 0.0], "double")[numbers[attribute.name]]
-
-        linear = sum(map(effect, self.encoding.attributes), F.lit(self.intercept))
-        unseen = (F.when(number == 0, name) for name, number in numbers.items())
+        joined, effects = self.catalogue.look_up(read_dates(cases, self.date_forms), "coefficient")
+        numbers = (finite_or_zero(cast_number(cases.schema[name])) * slope for name, slope in self.slopes.items())
+        labels = (F.coalesce(effect, F.lit(0.0)) for effect in effects.values())
+        linear = sum([*numbers, *labels], F.lit(self.intercept))
+        unseen = (F.when(F.isnull(effect), name) for name, effect in effects.items())
         scores = {
             "model": F.lit(self.model),
             "prediction": 1 / (1 + F.exp(-linear)) if self.model == LOGIT else linear,
             "unseen": F.array_compact(F.array(*unseen).cast("array<string>")),
         }
-        return numbered.withColumns(scores).drop(*set(numbered.columns) - set(cases.columns))
+        return joined.withColumns(scores).drop(*effects.values())
 
 
 def evaluate_scores(scored: DataFrame, target: str, group: str) -> DataFrame:

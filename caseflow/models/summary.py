@@ -97,6 +97,10 @@ class Summary:
         """Tell whether a column holds nothing but 0 and 1."""
         return bool(self.n_nonzero[index] == self.n_ones[index])
 
+    def products_with(self, target: int) -> np.ndarray:
+        """Every column's product with a target."""
+        return self.factor[:, target] @ self.factor
+
     def triangle(self, indices: Sequence[int]) -> np.ndarray:
         """The square triangular factor of just these columns."""
         return triangle_of(self.factor[:, indices])

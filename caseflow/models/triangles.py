@@ -48,16 +48,3 @@ def stays_above(triangle: np.ndarray, floor: float) -> bool:
     except np.linalg.LinAlgError:
         return False
     return True
-
-
-def square_root(gram: np.ndarray, negligible: float) -> np.ndarray:
-    """The triangle R with RᵀR = ``gram``. A column that depends on earlier ones gets a row of zeros."""
-    root = np.zeros(gram.shape)
-    for start in range(0, len(gram), _SMALL):
-        end = min(start + _SMALL, len(gram))
-        left = gram[start:end, start:] - root[:start, start:end].T @ root[:start, start:]
-        for row in range(start, end):
-            rest = left[row - start, row - start :] - root[start:row, row] @ root[start:row, row:]
-            if rest[0] > negligible:
-                root[row, row:] = rest / np.sqrt(rest[0])
-    return root

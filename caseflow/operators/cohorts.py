@@ -176,12 +176,19 @@ def select_cases(cases: DataFrame, constraints: CaseConstraints | None, keep: Se
     return require_cases(materialize(admitted.select(columns(keep))), "case constraints")
 
 
-def select_by_activity(
-    cohort: DataFrame, sequenced: DataFrame, spec: LogSpec, constraints: ActivityConstraints
-) -> DataFrame:
+def select_by_activity(cohort: DataFrame, log: EnrichedLog, constraints: ActivityConstraints) -> DataFrame:
     """Compute the cases of a cohort whose activities meet the constraints; fail if there are none."""
-    active = qualifying_cases(sequenced, spec, constraints)
-    return require_cases(materialize(cohort.join(active, spec.case, "left_semi")), "activity constraints")
+    active = log.case_by_case(lambda part: qualifying_cases(part.events, log.spec, constraints))
+    return require_cases(materialize(cohort.join(active, log.spec.case, "left_semi")), "activity constraints")
+
+
+def measure_cases(log: EnrichedLog, *measures: Column) -> DataFrame:
+    """The enriched cases with some aggregates over their events, such as a target's."""
+
+    def measured(part: EnrichedLog) -> DataFrame:
+        return part.cases.join(part.events.groupBy(column(log.spec.case)).agg(*measures), log.spec.case, "left")
+
+    return log.case_by_case(measured)
 
 
 def run_sql(

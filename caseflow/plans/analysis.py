@@ -6,7 +6,7 @@ which the target's own events contribute; choose ``attributes`` known at intake
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import partial, reduce
 from typing import Self
@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.config import ConfigError, RunConfig, settings_digest
-from caseflow.features.encoding import Encoding, activity_count_matrix
-from caseflow.features.kinds import KINDS, infer_kinds
+from caseflow.features.encoding import activity_count_matrix, encode_cases
+from caseflow.features.kinds import KINDS, MONTH, Forms, infer_kinds, read_dates, text_columns
 from caseflow.features.matrix import FeatureMatrix
+from caseflow.features.vocabulary import Catalogue
 from caseflow.functions.columns import column
 from caseflow.log import EnrichedLog, LogSpec
 from caseflow.models.elimination import (
@@ -28,19 +29,21 @@ from caseflow.models.elimination import (
     eliminate,
     report_eliminations,
 )
-from caseflow.models.fits import COEFFICIENT_SCHEMA
-from caseflow.models.pruning import prune_design
+from caseflow.models.fits import COEFFICIENT_SCHEMA, INTERCEPT, Fit, defined
 from caseflow.models.regression import regress
 from caseflow.models.scoring import ScoringModel
 from caseflow.models.summary import Summary
+from caseflow.models.wide.design import WideSummary
 from caseflow.operators.cohorts import (
     ActivityConstraints,
     CaseConstraints,
     Statements,
     Target,
+    measure_cases,
     select_by_activity,
     select_cases,
 )
+from caseflow.operators.date_forms import discover_forms
 from caseflow.operators.enrich import elapsed_span
 from caseflow.operators.quality import require_aligned
 from caseflow.plans.snapshots import Snapshot, load_or_build
@@ -71,6 +74,8 @@ class AnalysisSpec:
         activities: Constraints on their activities.
         thresholds: When a feature is dropped.
         sql: Statements that select the cases before any constraint, and may take the place of ``targets``.
+        date_forms: Spark datetime patterns for text attributes, besides the standard forms and those of the log.
+        discover_dates: Also work out each text attribute's own date forms.
     """
 
     targets: Mapping[str, Target] = field(default_factory=dict)
@@ -81,6 +86,8 @@ class AnalysisSpec:
     activities: ActivityConstraints | None = None
     thresholds: Thresholds = DEFAULT_THRESHOLDS
     sql: Statements | None = None
+    date_forms: Sequence[str] = ()
+    discover_dates: bool = False
 
     def __post_init__(self) -> None:
         if bool(self.targets) == bool(self.sql and self.sql.target):
@@ -88,9 +95,9 @@ class AnalysisSpec:
         if unknown := set(self.kinds.values()) - set(KINDS):
             raise ValueError(f"a kind is one of {KINDS}, not {unknown}")
         watched = [self.activities.activities] if self.activities else []
-        lists = [self.attributes, self.exclude, *watched, *(each.activities for each in self.targets.values())]
-        if any(isinstance(names, str) for names in lists):
-            raise TypeError("give columns and activities as a list, even a single one")
+        counted = [each.activities for each in self.targets.values()]
+        if any(isinstance(names, str) for names in [self.attributes, self.exclude, self.date_forms, *watched, *counted]):
+            raise TypeError("give columns, forms and activities as a list, even a single one")
 
     @classmethod
     def from_settings(cls, settings: Mapping) -> Self:
@@ -125,30 +132,34 @@ class AnalysisSpec:
 
 @dataclass(frozen=True)
 class Analysis:
-    """A finished analysis: the encoding, the stored matrix with its summary, and each target's result."""
+    """A finished analysis: its kinds and labels, the stored matrix with its summary, and each target's result."""
 
-    encoding: Encoding
+    catalogue: Catalogue
+    date_forms: Forms
     matrix: FeatureMatrix
-    summary: Summary
+    summary: Summary | WideSummary
     results: dict[str, Elimination]
 
     def scoring_model(self, label: str) -> ScoringModel:
         """A target's final model, ready to be saved or applied to other cases."""
-        return ScoringModel.of_fit(self.results[label].fit, self.encoding)
+        model = ScoringModel.of_fit(self.results[label].fit, self.matrix.names, self.catalogue)
+        return replace(model, date_forms=self.date_forms)
 
 
 def analyse(log: EnrichedLog, spec: AnalysisSpec) -> Analysis:
     """Select the cohort of an enriched log and analyse it; fail if a constraint leaves no case."""
     key, cases = log.spec.case, spec.sql.select(log) if spec.sql else log.cases
     attributes = spec.attributes_of(cases, key)
+    spec = replace(spec, date_forms=(*spec.date_forms, *log.spec.time_forms))
     if spec.targets:
-        outcomes = spec.target_columns
-        counted = log.events.groupBy(column(key)).agg(*spec.target_measures(log.spec))
-        cohort = select_cases(cases.join(counted, key, "left"), spec.cases, [key, *attributes, *outcomes.values()])
+        outcomes, counted = spec.target_columns, measure_cases(log, *spec.target_measures(log.spec))
+        if spec.sql:
+            counted = cases.join(counted.select(column(key), *outcomes.values()), key, "left")
+        cohort = select_cases(counted, spec.cases, [key, *attributes, *outcomes.values()])
     else:
         cohort = select_cases(cases, spec.cases, cases.columns)
     if spec.activities:
-        cohort = select_by_activity(cohort, log.events, log.spec, spec.activities)
+        cohort = select_by_activity(cohort, log, spec.activities)
     if not spec.targets:
         measured = spec.sql.measure(log, cohort)
         outcomes = _number_targets(name for name in measured.columns if name != key)
@@ -168,15 +179,15 @@ def analyse_cases(cases: DataFrame, key: str, spec: AnalysisSpec) -> Analysis:
 
 
 def publish_results(
-    results: Mapping[str, Elimination], store: TableStore, matrix: FeatureMatrix | None = None
+    results: Mapping[str, Elimination], store: TableStore, matrix: FeatureMatrix, with_matrix: bool = True
 ) -> EliminationReport:
-    """Log some eliminations and store their ``coefficients``, ``models``, ``pruned`` and ``trace``.
+    """Log some eliminations of a matrix's features and store their ``coefficients``, ``models``, ``pruned``, ``trace``.
 
-    Given their matrix, also store it reduced to each label's survivors, as ``matrix`` and ``features``.
+    ``with_matrix`` also stores that, reduced to each label's survivors, as ``matrix`` and ``features``.
     """
-    report = report_eliminations(store.spark, results)
+    report = report_eliminations(store.spark, results).named(matrix)
     tables = {name: table.coalesce(1) for name, table in vars(report).items()}
-    if matrix is not None:
+    if with_matrix:
         reduced = {label: matrix.restrict(result.fit.features) for label, result in results.items()}
         tables["matrix"] = _labelled({label: each.rows for label, each in reduced.items()})
         tables["features"] = _labelled({label: each.name_table() for label, each in reduced.items()}).coalesce(1)
@@ -184,9 +195,11 @@ def publish_results(
         update.clear()
         side_by_side(store.spark, *(partial(update.replace, name, table) for name, table in tables.items()))
     for label, result in results.items():
-        _logger.info("%s: pruned %s", label, result.pruned)
-        for candidate in result.candidates:
-            _logger.info("%s: %s", label, candidate)
+        _logger.info("%s: %d of %d features survive", label, len(result.fit.features), len(matrix.names))
+        if matrix.glossary is None:
+            _logger.info("%s: pruned %s", label, result.pruned)
+            for candidate in result.candidates:
+                _logger.info("%s: %s", label, candidate)
     return report
 
 
@@ -226,18 +239,33 @@ def explain_span(
     Returns the coefficients, with the number of cases that have each activity, and the pruned features.
     """
     spans = cohort.select(column(roles.case), elapsed_span(roles).alias("span"))
-    regression = regress(activity_count_matrix(spans, events, roles), ["span"])["span"]
-    names, summary = regression.names, regression.summary
-    pruned = prune_design(names, summary, thresholds.correlation, thresholds.rank_tolerance)
-    kept = {name: index for index, name in enumerate(names, start=1) if name not in pruned}
-    terms = zip(regression.ols(list(kept)).coefficient_rows(), summary.n_nonzero[[0, *kept.values()]], strict=True)
-    spark = cohort.sparkSession
+    matrix, spark = activity_count_matrix(spans, events, roles), cohort.sparkSession
+    pruned, fit, counts = _fit_pruned(matrix, "span", thresholds)
+    terms = [(*term, count) for term, count in zip(fit.coefficient_rows(), counts, strict=True)]
     return (
-        local_table(spark, [(*term, count) for term, count in terms], f"{COEFFICIENT_SCHEMA}, n_nonzero bigint"),
-        local_table(spark, pruned.items(), "feature string, reason string"),
+        matrix.named(local_table(spark, terms, f"{COEFFICIENT_SCHEMA}, n_nonzero bigint"), "term"),
+        matrix.named(local_table(spark, pruned.items(), "feature string, reason string"), "feature"),
     )
 
 
+def estimate_effects(matrix: FeatureMatrix, target: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Prune a matrix and fit all that is left by least squares: each ``term``, its non-zero rows and its estimate.
+
+    This has no standard errors, which take a solve for each label where large attributes cross.
+    """
+    _, fit, counts = _fit_pruned(matrix.with_rows(materialize(matrix.rows)), target, thresholds)
+    rows = zip((INTERCEPT, *fit.features), counts, map(defined, fit.coefficients), strict=True)
+    terms = local_table(matrix.rows.sparkSession, rows, "term string, n_nonzero bigint, coefficient double")
+    return matrix.named(terms, "term")
+
+
+def _fit_pruned(matrix: FeatureMatrix, target: str, thresholds: Thresholds) -> tuple[dict[str, str], Fit, list[int]]:
+    regression = regress(matrix, [target])[target]
+    pruned = regression.prune(thresholds.correlation, thresholds.rank_tolerance)
+    kept = {name: index for index, name in enumerate(matrix.names, start=1) if name not in pruned}
+    return pruned, regression.ols(list(kept)), regression.summary.n_nonzero[[0, *kept.values()]].tolist()
+
+
 def _number_targets(labels: Iterable[str]) -> dict[str, str]:
     return {label: f"{_TARGET_PREFIX}{number}" for number, label in enumerate(labels, start=1)}
 
@@ -251,16 +279,25 @@ def _analyse_cohort(
 ) -> Analysis:
     """Kinds and labels come from the stored cohort alone. All targets share one stored matrix and its summary."""
     names = list(outcomes.values())
-    _, encoding = side_by_side(
+    _, (kinds, forms) = side_by_side(
         cohort.sparkSession,
         lambda: require_aligned(cohort, cohort.dropna(subset=names), key),
-        lambda: Encoding.learn(cohort, key, infer_kinds(cohort, attributes, spec.kinds)),
+        lambda: _judge_attributes(cohort, attributes, spec),
     )
-    encoded = encoding.encode(cohort, [key, *names])
+    catalogue, encoded = encode_cases(read_dates(cohort, forms), key, kinds, [key, *names])
     matrix = encoded.with_rows(materialize(encoded.rows))
     regressions = regress(matrix, names)
     results = {label: eliminate(regressions[name], spec.thresholds) for label, name in outcomes.items()}
-    return Analysis(encoding, matrix, regressions[names[0]].summary, results)
+    return Analysis(catalogue, forms, matrix, regressions[names[0]].summary, results)
+
+
+def _judge_attributes(cohort: DataFrame, attributes: Sequence[str], spec: AnalysisSpec) -> tuple[dict[str, str], Forms]:
+    """The kind of each attribute, and the further forms of those whose text holds dates."""
+    texts = text_columns(cohort, attributes)
+    found = discover_forms(cohort, texts).patterns if spec.discover_dates else {}
+    forms = {name: (*spec.date_forms, *found.get(name, ())) for name in texts}
+    kinds = infer_kinds(cohort, attributes, spec.kinds, forms)
+    return kinds, {name: own for name, own in forms.items() if own and kinds[name] == MONTH}
 
 
 def _case_constraints(section: Mapping) -> CaseConstraints:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.config import RunConfig
-from caseflow.features.encoding import DesignMatrix, Encoding
+from caseflow.features.encoding import DesignMatrix, encode_cases
 from caseflow.features.kinds import CATEGORY, MISSING_LABEL, infer_kinds
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.functions.times import month_of, wall_clock_literal
@@ -85,6 +85,11 @@ def driver_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_configured(spark, data_dir, {"exclude": NOT_FEATURES})
 
 
+def driver_analysis_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same analysis with every business partner as a feature, so that the design grows with the data."""
+    return _run_configured(spark, data_dir, {"exclude": ["note"]})
+
+
 def driver_analysis_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same analysis among the repetitive cases that lie inside the analysis period."""
     constraints = {"cases": asdict(IN_PERIOD), "activities": asdict(REPETITIVE)}
@@ -154,7 +159,7 @@ def rework_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_feature_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every design feature whether the rework analysis pruned, eliminated or kept it."""
     analysis = _analyse_enriched(invoice_log(spark, data_dir), REWORK_AMOUNT)
-    return feature_fates(spark, analysis.matrix.names, analysis.results["rework"])
+    return feature_fates(analysis.matrix, analysis.results["rework"])
 
 
 def reduced_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +181,8 @@ def partner_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     attributes = ["channel", "current_total", "purchasing_group", "some_ord1"]
     cases = summarize_cases(invoice_log(spark, data_dir), REWORK.measure(ROLES).alias("target"))
     cohort = select_cases(cases, IN_PERIOD, ["case_key", "partner", "target", *attributes])
-    encoding = Encoding.learn(cohort, "case_key", infer_kinds(cohort, attributes))
-    matrix = encoding.encode(cohort.fillna({"partner": MISSING_LABEL}), ["partner", "target"])
+    cohort = cohort.fillna({"partner": MISSING_LABEL})
+    _, matrix = encode_cases(cohort, "case_key", infer_kinds(cohort, attributes), ["partner", "target"])
     return group_effects(matrix, "target", "partner")
 
 
@@ -207,13 +212,12 @@ def activity_drivers_of_span(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the intake model, load it back, and store its scores for the newly delivered cases."""
     log, store = invoice_log(spark, data_dir), new_store(spark)
-    model_path = f"{store.root}/rework-model.json"
-    _analyse_intake(log, INTAKE_RISK).scoring_model("rework").save(spark, model_path)
+    _analyse_intake(log, INTAKE_RISK).scoring_model("rework").save(store)
 
     delivered = accepted(screen_case_deliveries(read_table(spark, data_dir, "case_feed"), "case_key"))
     new_cases = winning_deliveries(delivered, "case_key").join(log.case_lookup(), "case_key", "left_anti")
     n_unseen = F.size(F.array_intersect("unseen", F.lit(["channel", "purchasing_group"])))
-    scored = ScoringModel.load(spark, model_path).score(new_cases).withColumn("n_unseen", n_unseen)
+    scored = ScoringModel.load(store).score(new_cases).withColumn("n_unseen", n_unseen)
     with store.update() as update:
         return update.replace("scores", scored.select("case_key", "model", "prediction", "n_unseen"))
 
@@ -267,4 +271,4 @@ def _analyse_intake(log: ProcessLog, spec: AnalysisSpec) -> Analysis:
 
 
 def _final_terms(spark: SparkSession, analysis: Analysis) -> DataFrame:
-    return publish_results(analysis.results, new_store(spark)).coefficients
+    return publish_results(analysis.results, new_store(spark), analysis.matrix, with_matrix=False).coefficients

@@ -113,7 +113,7 @@ def test_an_empty_cohort_fails_after_either_constraint(log):
     with pytest.raises(EmptyCohortError, match="case constraints"):
         select_cases(log.cases, CaseConstraints(steps_above=4), ["case id"])
     with pytest.raises(EmptyCohortError, match="activity constraints"):
-        select_by_activity(log.cases, log.events, SPEC, ActivityConstraints(("open",), count_above=1))
+        select_by_activity(log.cases, log, ActivityConstraints(("open",), count_above=1))
 
 
 def test_equal_row_counts_do_not_hide_a_misalignment(spark):

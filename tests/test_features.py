@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.features.encoding import Encoding, build_design_matrix
+from caseflow.features.encoding import Encoding, activity_count_matrix, build_design_matrix
 from caseflow.features.kinds import infer_kinds
 from caseflow.features.matrix import FeatureMatrix
-from caseflow.queries.invoices import distinct_cases
+from caseflow.models.scoring import ScoringModel
+from caseflow.operators.cohorts import Target
+from caseflow.plans.analysis import AnalysisSpec, analyse_cases, publish_results, read_reduced_table
+from caseflow.queries.invoices import ROLES, distinct_cases
 from caseflow.runtime import local_table, materialize
 from tests.support import as_if_huge, tuples
 
@@ -74,3 +77,28 @@ def test_a_matrix_can_be_restricted_and_weighted(spark):
     assert tuples(matrix.restrict(["c", "a"]).to_columns()) == [(1, 3, 2), (2, 0, 0)]
     assert tuples(matrix.restrict([]).to_columns()) == [(1,), (2,)]
     assert tuples(matrix.rows.select("key", matrix.dot({"a": 10.0, "b": 1.0}))) == [(1, 20), (2, 5)]
+
+
+def test_many_labels_are_trained_and_scored_without_collecting_them(spark, store):
+    code = F.format_string("code %03d", F.col("id") % 400).alias("code")
+    target = (F.when(F.col("id") % 400 == 7, 90).otherwise(0) + F.floor(F.col("id") / 400) % 2).alias("_target_1")
+    cases = spark.range(4000).select(F.col("id").alias("key"), code, target)
+    analysis = analyse_cases(cases, "key", AnalysisSpec({"y": Target(())}))
+    assert not any("code" in name for name in analysis.matrix.names)
+    report = publish_results(analysis.results, store, analysis.matrix)
+    assert tuples(report.coefficients.select("term")) == [("code_oh_code 007",), ("const",)]
+    assert tuples(report.trace.where("round_no < 3").select("term")) == [("code_oh_code 000",), ("code_oh_code 001",)]
+    assert read_reduced_table(store, "y").columns == ["key", "code_oh_code 007"]
+
+    analysis.scoring_model("y").save(store)
+    strangers = local_table(spark, [("code 007",), ("code 399",), ("new",)], "code string")
+    scores = ScoringModel.load(store).score(strangers).select(F.round("prediction", 9), "unseen")
+    assert tuples(scores) == [(0.5, []), (90.5, []), (0.5, ["code"])] and "code 007" not in str(store.current().notes)
+
+
+def test_many_activities_are_counted_under_aliases(spark):
+    events = spark.range(900).select((F.col("id") % 2).alias("case_key"), (F.col("id") % 300).alias("activity"))
+    matrix = activity_count_matrix(spark.range(3).toDF("case_key"), events, ROLES)
+    counts = matrix.restrict(matrix.names[:3]).to_columns()
+    assert counts.columns == ["case_key", "cnt_0", "cnt_1", "cnt_10"] and len(matrix.names) == 300
+    assert tuples(counts) == [(0, 3, 0, 3), (1, 0, 3, 0), (2, 0, 0, 0)]

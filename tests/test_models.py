@@ -17,14 +17,16 @@ from caseflow.models.diagnostics import omnibus_statistic
 from caseflow.models.distributions import critical_value, f_tail, two_sided_tail
 from caseflow.models.elimination import eliminate
 from caseflow.models.grouped import eliminate_per_group
+from caseflow.models.passes import complete
 from caseflow.models.pruning import decorrelate, prune_design, remove_dependent, walk_to_full_rank
 from caseflow.models.regression import Regression, regress
 from caseflow.models.scoring import ScoringModel, evaluate_scores
 from caseflow.models.screening import screen_features
+from caseflow.models.separation import classes_overlap
 from caseflow.models.summary import Summary, summarize
 from caseflow.runtime import local_table
 from tests import brute_force
-from tests.support import assert_rows, setting
+from tests.support import assert_rows, setting, tuples
 
 A, C = np.array([1.0, 1, -1, -1]), np.array([1.0, -1, 1, -1])
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -140,7 +142,30 @@ def test_the_logistic_verdict_equals_an_exact_test_for_separation():
         distorted = (x + random.choice([0, 0, 1000], width)) * random.choice([2.0**-23, 1, 2.0**23], width)
         features = dict(zip("abc", distorted.T, strict=False))
         exists = brute_force.classes_overlap(np.column_stack([np.ones(n_rows), x]), target)
-        assert regression(target, **features).logit(list(features)).converged == exists
+        fits = regression(target, **features)
+        assert fits.logit(list(features)).converged == exists
+        if fits.ols(list(features)).converged:
+            assert complete(classes_overlap(fits.summary, [*range(width + 1)], width + 1), fits.measure_rows) == exists
+
+
+@pytest.mark.parametrize("outlier", [1e10, 1e40])
+@pytest.mark.parametrize(("cut", "label", "exists"), [(None, 1, True), (None, 0, True), (0.5, 1, False)])
+def test_an_outlier_costs_few_passes(outlier, cut, label, exists):
+    random, passes = np.random.default_rng(0), []
+    x, z = random.normal(size=(2, 20_000))
+    target = x + z + random.logistic(size=len(x)) > 0 if cut is None else x > cut
+    fit = regression([*target, label], passes, x=[*x, outlier], z=[*z, 0]).logit(["x", "z"])
+    assert fit.converged == exists and len(passes) <= 20
+
+
+@pytest.mark.parametrize(("stray_rows", "overlap"), [(0, False), (1, True)])
+def test_the_rows_that_decide_on_separation_are_fetched_from_spark(spark, stray_rows, overlap):
+    table = pd.DataFrame(np.random.default_rng(6).integers(-40, 40, (30_000, 4)), columns=list("abcd"))
+    table["y"] = (table.a + 2 * table.b - table.c > 3) * 1
+    table.loc[(table.a + 2 * table.b - table.c).sub(9).abs().add(table.d.abs()).nsmallest(stray_rows).index, "y"] = 0
+    rows = spark.createDataFrame(table.assign(a=table.a + 1e9, b=table.b * 2.0**-30)).repartition(4)
+    fits = regress(FeatureMatrix.from_columns(rows, list("abcd"), keep=["y"]), ["y"])["y"]
+    assert complete(classes_overlap(fits.summary, [0, 1, 2, 3, 4], 5), fits.measure_rows) == overlap
 
 
 def test_running_out_of_passes_is_an_error_and_not_a_verdict(monkeypatch):
@@ -273,13 +298,14 @@ def test_screening_sees_constants_as_constant_across_partitions(spark):
     assert_rows(screened, [("rising", 1003, 0.0, 0.7, None, None)])
 
 
-def test_a_saved_model_scores_as_it_did(spark, tmp_path):
+def test_a_saved_model_scores_as_it_did(spark, store):
     encoding = Encoding((AttributeCode("x", "numeric"), AttributeCode("team", "category", ("a", "b"))))
-    model = ScoringModel("ols", 0.1, {"x": 2.0, "team_oh_a": 10.0}, encoding)
-    model.save(spark, f"{tmp_path}/model.json")
-    loaded = ScoringModel.load(spark, f"{tmp_path}/model.json")
+    fit = regression([0.1, 2.1, 10.1, 14.1], x=[0, 1, 0, 2], team_oh_a=[0, 0, 1, 1]).ols(encoding.features)
+    model = ScoringModel.of_fit(fit, encoding.features, encoding.catalogue(spark))
+    model.save(store)
+    loaded = ScoringModel.load(store)
     cases = local_table(spark, [("1.2", "a"), ("junk", "b"), (None, "c")], "x string, team string")
-    assert loaded == model
+    assert tuples(loaded.score(cases)) == tuples(model.score(cases))
     expected = [("a", 12.1, []), ("b", 0.1, []), ("c", 0.1, ["team"])]
     assert_rows(loaded.score(cases).select("team", "prediction", "unseen"), expected)
 

@@ -1,13 +1,16 @@
 """The physical plans that matter on large data keep their shape."""
 
 import re
+from datetime import date
 
 import pytest
 
+from caseflow.operators.cohorts import measure_cases, profile_activities
 from caseflow.operators.enrich import sequence_events
+from caseflow.plans.snapshots import Snapshot
 from caseflow.queries import cohorts, enrichment, mining, records
-from caseflow.queries.invoices import invoice_log
-from tests.support import as_if_huge, assert_matches_sql, data_folder
+from caseflow.queries.invoices import CONFIG, REWORK, ROLES, invoice_log
+from tests.support import as_if_huge, assert_matches_sql, data_folder, setting
 
 
 @pytest.fixture
@@ -31,6 +34,24 @@ def test_sequencing_shuffles_and_sorts_the_events_once(spark, plan_of):
     assert re.findall(r"(\w+)#", scanned) == ["event_id", "case_key", "event_time"]
 
 
+def test_a_reused_snapshot_needs_no_shuffle_and_keeps_its_huge_case_split(spark, tmp_path, plan_of):
+    folder, day = data_folder("sf0.01"), date(2023, 4, 1)
+    with as_if_huge(spark, slice_rows=300), setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        Snapshot(spark, f"{tmp_path}/it's here", CONFIG, day).build(invoice_log(spark, folder))
+    assert not spark.catalog.listTables()
+    log = Snapshot(spark, f"{tmp_path}/it's here", CONFIG, day).read()
+    ordinary, huge = log.parts
+    for job in (profile_activities(ordinary.events, ROLES), measure_cases(ordinary, REWORK.measure(ROLES))):
+        plan = plan_of(job)
+        assert "Bucketed: true" in plan and "Exchange" not in plan
+    assert huge.cases.count() == 1 and len(huge.events.inputFiles()) > 1
+    assert len(ordinary.events.inputFiles()) == spark.sparkContext.defaultParallelism
+    profile = log.case_by_case(lambda part: profile_activities(part.events, ROLES))
+    assert_matches_sql(profile, folder, cohorts.ACTIVITY_PROFILE_SQL)
+    assert_matches_sql(log.events, folder, enrichment.ENRICHED_EVENTS_SQL)
+    assert_matches_sql(log.cases, folder, enrichment.ENRICHED_CASES_SQL)
+
+
 def test_counting_a_target_needs_no_order(spark, odd_dir, plan_of):
     plan = plan_of(cohorts.activity_count_target(spark, odd_dir))
     assert "partial_count" in plan and "Window" not in plan and "remark" not in plan

@@ -7,12 +7,15 @@ from functools import cache
 import numpy as np
 import pandas as pd
 
-from caseflow.queries import analyses, cohorts, features, feeds, measures
+from caseflow.models.pruning import walk_to_full_rank
+from caseflow.models.regression import Regression
+from caseflow.models.summary import Summary
+from caseflow.queries import analyses, cohorts, features, feeds, measures, wide
 from caseflow.queries.invoices import MEASURES, WATCHED
 from caseflow.queries.shared_sql import WITH_LOG_SQL
 from caseflow.runtime import local_table
 from tests import brute_force
-from tests.support import assert_rows, duck
+from tests.support import assert_rows, data_folder, duck
 
 TOLERANCE = 1e-6
 INFERENCE = ("coefficient", "std_error", "statistic", "p_value", "ci_low", "ci_high")
@@ -42,8 +45,21 @@ def enriched_cases(data_dir):
 def design(data_dir, cohort_sql="SELECT case_key FROM process_cases"):
     sql = features.DESIGN_CELLS_SQL.replace("FROM enriched)", f"FROM enriched WHERE case_key IN ({cohort_sql}))")
     cells = duck(data_dir, sql).to_pandas()
-    wide = cells.pivot(index="case_key", columns=["position", "feature"], values="value")
-    return wide.sort_index(axis=1).droplevel("position", axis=1).fillna(0)
+    spread = cells.pivot(index="case_key", columns=["position", "feature"], values="value")
+    return spread.sort_index(axis=1).droplevel("position", axis=1).fillna(0)
+
+
+def design_with_partners(data_dir):
+    narrow, cases = design(data_dir), enriched_cases(data_dir)
+    place = next(place for place, name in enumerate(narrow) if name.startswith("purchasing_group"))
+    partners = brute_force.encode(cases, ["partner"], {"partner"}, cases)
+    return pd.concat([narrow.iloc[:, :place], partners, narrow.iloc[:, place:]], axis=1)
+
+
+def in_memory(table, target):
+    """A regression by the dense methods, which are tested against brute force at smaller widths."""
+    summary = Summary.of_block(np.column_stack([np.ones(len(table)), table, target]))
+    return Regression(list(table), summary, table.shape[1] + 1)
 
 
 @cache
@@ -234,6 +250,60 @@ def test_run_requested_analyses(spark, odd_dir, tmp_path):
     assert_rows(analyses.run_requested_analyses(spark, str(tmp_path)), expected, TOLERANCE)
 
 
+def test_a_damaged_source_fails_alone_and_any_table_name_will_do(spark, odd_dir, tmp_path):
+    source = {"p_Table": "process_cases", "p_index_col": "case_key", "t_datetime_col": "event_time"}
+    names = dict.fromkeys(["_DEFAULT_local_P_TABLE_", "_DEFAULT_local_T_TABLE_"], "unreadable_events")
+    configs = [source | {"t_Table": "event_feed"}, source | {"t_Table": "process_events"} | names]
+    requests = [(at, datetime(2023, 4, 1), json.dumps({"raw_data_config": each})) for at, each in enumerate(configs)]
+    schema = "run_id bigint, requested_at timestamp_ntz, config string"
+    local_table(spark, requests, schema).write.parquet(f"{tmp_path}/run_configs.parquet")
+    for name in ("process_cases", "process_events"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
+    # A file that is damaged on purpose for this test.
+    (tmp_path / "event_feed.parquet").write_bytes(b"not a table" * 9)
+    outcomes = analyses.run_requested_analyses(spark, str(tmp_path)).select("run_id", "status", "n_cases")
+    assert_rows(outcomes, [(0, "failed", None), (1, "ok", len(enriched_cases(odd_dir)))])
+
+
+def test_driver_analysis_wide(spark, data_dir):
+    table, target = design_with_partners(data_dir), enriched_cases(data_dir).target
+    regression = in_memory(table, target)
+    left = list(table.columns.drop(list(regression.prune(0.4, 0.1))))
+    while left and (weakest := regression.ols(left).weakest())[1] > 0.05:
+        left.remove(weakest[0])
+    expected = brute_force.ols(table[left], target).rows("model", "n_cases", *INFERENCE)
+    assert_rows(analyses.driver_analysis_wide(spark, data_dir), expected, TOLERANCE)
+
+
+def test_wide_design_rank(spark, data_dir):
+    table, found = design_with_partners(data_dir), wide.wide_design_rank(spark, data_dir).collect()
+    assert [row.matrix_rank for row in found] == [brute_force.rank(table.iloc[:, : row.width]) for row in found]
+    assert found[-1].width == table.shape[1]
+
+
+def test_nested_order_labels(spark):
+    names, folder = ["c_custkey", "c_mktsegment", "c_nationkey", "n_regionkey"], data_folder("sf0.001")
+    joins = "orders JOIN customer ON o_custkey = c_custkey JOIN nation ON c_nationkey = n_nationkey"
+    orders = frame(folder, f"FROM {joins}", "o_orderkey")[names].astype(str)
+    table = brute_force.encode(orders, names, set(names), orders)
+    walk = walk_to_full_rank(table.to_numpy(), 0.1)
+    expected = [(name, place + 1, walk.dropped[place], walk.rank) for place, name in enumerate(table)]
+    assert walk.dropped.sum() > 20
+    assert_rows(wide.nested_order_labels(spark, folder), expected)
+
+
+def test_wait_effects(spark, data_dir):
+    names, chosen = ["partner", "day", "activity"], "partner, cut_time::DATE::VARCHAR AS day, activity, dur_out"
+    sql = f"{WITH_LOG_SQL} SELECT {chosen} FROM steps JOIN cases USING (case_key) WHERE step_countdown > 0"
+    waits = duck(data_dir, sql).to_pandas()
+    table = brute_force.encode(waits, names, set(names), waits)
+    regression = in_memory(table, waits.dur_out / 3600)
+    fit = regression.ols(list(table.columns.drop(list(regression.prune(0.4, 0.1)))))
+    counts = [len(table), *table[list(fit.features)].sum().astype(int)]
+    expected = zip(["const", *fit.features], counts, [None if np.isnan(c) else c for c in fit.coefficients], strict=True)
+    assert_rows(wide.wait_effects(spark, data_dir), list(expected), TOLERANCE)
+
+
 def test_driver_analysis_strict(spark, data_dir):
     both = f"FROM ({cohorts.STRICT_COHORT_SQL}) JOIN ({cohorts.REPETITIVE_CASES_SQL}) USING (case_key)"
     matrix = design(data_dir, f"SELECT case_key {both}")

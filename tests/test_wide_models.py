@@ -1,5 +1,8 @@
 """Designs with very many features give what dense NumPy code computes."""
 
+import tracemalloc
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,10 +11,14 @@ from caseflow.features.encoding import DesignMatrix
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.models.elimination import eliminate
 from caseflow.models.group_effects import group_effects
-from caseflow.models.regression import Regression, regress
+from caseflow.models.pruning import remove_dependent_features
+from caseflow.models.regression import Regression, WideRegression, regress
 from caseflow.models.sparse_correlation import correlated_pairs
-from caseflow.models.sparse_summary import summarize_sparse
 from caseflow.models.summary import summarize
+from caseflow.models.wide import logistic
+from caseflow.models.wide.design import summarize_wide
+from caseflow.models.wide.label_graph import Budget
+from caseflow.models.wide.rank import RankTest
 from caseflow.runtime import local_table, materialize
 from tests import brute_force
 from tests.support import assert_rows
@@ -50,11 +57,12 @@ def test_a_sparse_summary_keeps_the_precision_of_a_dense_one(spark):
     features = awkward_features(900, 330)
     target = 3 * features.iloc[:, :20].sum(axis=1) + features["first"] / 1e6 + np.random.default_rng(1).normal(size=900)
     matrix = sparse_matrix(spark, features, y=target)
-    sparse, dense = summarize_sparse(matrix, ["y"]), summarize(matrix, ["y"])
+    sparse, dense = summarize_wide(matrix, ["y"]), summarize(matrix, ["y"])
     for name in ("n_rows", "low", "high", "n_nonzero", "n_ones"):
         np.testing.assert_array_equal(getattr(sparse, name), getattr(dense, name))
-    spectra = [np.linalg.svdvals(each.triangle(range(len(dense.low)))) for each in (sparse, dense)]
-    np.testing.assert_allclose(*spectra, rtol=1e-9, atol=1e-4)
+    values = np.linalg.svdvals(dense.triangle(range(len(dense.low))))
+    for tolerance in (1e-3, 0.1, 0.95, 1.9, 30, *values[:8] * (1 - 1e-9), *values[:8] * (1 + 1e-9)):
+        assert RankTest(sparse.factor, range(len(values)), tolerance).rank == np.count_nonzero(values > tolerance)
 
     found, derived = eliminate(regress(matrix, ["y"])["y"]), Regression(matrix.names, dense, len(matrix.names) + 1)
     assert found.pruned == eliminate(derived).pruned and "dependent" in found.pruned.values()
@@ -66,6 +74,106 @@ def test_a_sparse_summary_keeps_the_precision_of_a_dense_one(spark):
         left.remove(candidate.term)
 
 
+def crossed_features(n_rows: int, n_labels: int) -> pd.DataFrame:
+    random = np.random.default_rng(2)
+    blocks = (pd.get_dummies(random.integers(n_labels, size=n_rows), name, dtype=float).iloc[:, :-1] for name in "ab")
+    return pd.concat(blocks, axis=1).assign(amount=1e6 * random.normal(size=n_rows) + 1e8)
+
+
+def label_rows(spark, n_rows: int, widths: list[int], labels: list[str], y: str = "0D") -> FeatureMatrix:
+    """Rows with one label in each of some blocks, given as SQL over ``id``; ``y`` can use them as l0, l1 and so on."""
+    named = spark.range(n_rows, numPartitions=4).selectExpr("id", *(f"int({sql}) AS l{n}" for n, sql in enumerate(labels)))
+    indices = ", ".join(f"l{number} + {sum(widths[:number])}" for number in range(len(widths)))
+    rows = named.selectExpr(f"array({indices}) AS indices", f"array_repeat(1D, {len(widths)}) AS values", f"{y} AS y")
+    return FeatureMatrix(materialize(rows), tuple(f"x{index:06d}" for index in range(sum(widths))))
+
+
+@pytest.fixture
+def little_memory():
+    """Fail a test that ever holds more than 300 MB of arrays and objects."""
+    tracemalloc.start()
+    yield
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
+
+
+def test_crossed_labels_are_solved_in_passes_over_the_rows(spark):
+    features = crossed_features(4000, 140)
+    target = features.iloc[:, :200:7].sum(axis=1) + features.amount / 1e6 + np.random.default_rng(3).normal(size=4000)
+    nothing_held = Budget(hubs=0, links_per_label=0, spare_links=0, dense_core=0)
+    regression = regress(sparse_matrix(spark, features, y=target), ["y"], nothing_held)["y"]
+    fit, expected = regression.ols(regression.names), brute_force.ols(features, target)
+    assert len(regression.summary.factor.graph.links) == 0
+    np.testing.assert_allclose(fit.coefficients, expected.terms.coefficient, rtol=1e-7)
+    np.testing.assert_allclose(fit.std_errors, expected.terms.std_error, rtol=1e-8)
+    assert (fit.r_squared, fit.log_likelihood) == pytest.approx((expected.r_squared, expected.log_likelihood))
+
+
+def test_two_crossed_columns_of_fifty_thousand_labels(spark, little_memory):
+    labels = ["id % 50000", "pmod(xxhash64(id), 50000)"]
+    matrix = label_rows(spark, 900_000, [50_000] * 2, labels, "3D + l0 % 7 - l1 % 5")
+    regression = regress(matrix.restrict(matrix.names[1:50_000] + matrix.names[50_001:]), ["y"])["y"]
+    # Each label that is left out has so few rows that the others all but add up to the ones.
+    assert RankTest(regression.summary.factor, range(99_999), 0.1).rank == 99_997
+    fit = regression.ols(regression.names)
+    effects = np.arange(1, 50_000) % 7, -(np.arange(1, 50_000) % 5)
+    np.testing.assert_allclose(fit.coefficients, np.concatenate([[3], *effects]), atol=1e-6)
+
+
+def test_nested_labels_are_dropped_at_a_width_of_a_hundred_thousand(spark, little_memory):
+    labels = ["id % 75000", "id % 75000 div 3", "id % 75000 div 75"]
+    matrix = label_rows(spark, 150_000, [75_000, 25_000, 1000], labels)
+    independent, rank = remove_dependent_features(matrix)
+    assert independent.names == matrix.names[:75_000] and rank == 75_000
+
+
+def test_six_thousand_labels_are_eliminated_by_downdates(spark, little_memory):
+    labels, y = ["id % 6001", "pmod(xxhash64(id), 12)"], "if(l0 < 50, 4, 0) + l1 / 4 + pmod(xxhash64(id, 1), 1000) / 300"
+    matrix = label_rows(spark, 40_000, [6001, 12], labels, y)
+    regression = regress(matrix.restrict(matrix.names[:6000] + matrix.names[6001:-1]), ["y"])["y"]
+    found = eliminate(regression)
+    assert set(matrix.names[:50]) < set(found.fit.features) and len(found.candidates) > 5000
+    left = dict.fromkeys(name for name in regression.names if name not in found.pruned)
+    for number, candidate in enumerate(found.candidates):
+        if number % 500 == 250 or not candidate.dropped:
+            assert (candidate.term, candidate.p_value) == pytest.approx(regression.ols(list(left)).weakest())
+        del left[candidate.term]
+
+
+def test_a_wide_logit_equals_plain_newton_steps(spark, monkeypatch):
+    passes = Mock(wraps=logistic.add_up)
+    monkeypatch.setattr(logistic, "add_up", passes)
+    features = crossed_features(9000, 135)
+    signal = features.iloc[:, ::9].sum(axis=1) + (features.amount - 1e8) / 2e6
+    target = (signal + np.random.default_rng(4).logistic(size=9000) > 0) * 1.0
+    regression = regress(sparse_matrix(spark, features, y=target), ["y"])["y"]
+    fit, expected = regression.auto(regression.names), brute_force.logit(features, target)
+    assert isinstance(regression, WideRegression) and fit.model == "logit"
+    np.testing.assert_allclose(fit.coefficients, expected.terms.coefficient, rtol=1e-6)
+    np.testing.assert_allclose(fit.std_errors, expected.terms.std_error, rtol=1e-7)
+    assert fit.log_likelihood == pytest.approx(expected.log_likelihood)
+    assert max(np.prod(call.args[2:]) for call in passes.call_args_list) < len(regression.names) + 10
+
+
+def test_a_left_out_label_with_one_outcome_separates_a_wide_design(spark):
+    labels = np.arange(3000) % 300
+    features, target = pd.get_dummies(labels, "code", dtype=float).iloc[:, :-1], (np.arange(3000) < 1200) | (labels == 299)
+    regression = regress(sparse_matrix(spark, features, y=target * 1.0), ["y"])["y"]
+    assert regression.may_be_logistic(regression.names) and regression.reason(regression.names) == "no_convergence"
+
+
+def test_a_binary_target_turns_logistic_once_its_separating_labels_are_gone(spark):
+    random = np.random.default_rng(5)
+    labels = np.where(np.arange(1500) < 270, np.arange(1500), 999)
+    features = pd.get_dummies(labels, "code", dtype=float).iloc[:, :-1].assign(x=random.uniform(-1, 1, 1500))
+    matrix = sparse_matrix(spark, features, y=(features.x + random.logistic(size=1500) > 0) * 1.0)
+    found = eliminate(regress(matrix, ["y"])["y"])
+    expected = eliminate(regress(FeatureMatrix.from_columns(matrix.to_columns(), matrix.names, ["y"]), ["y"])["y"])
+    assert [(each.model, each.term) for each in found.candidates] == [(e.model, e.term) for e in expected.candidates]
+    assert found.fit.model == "logit" and found.fit.coefficients == pytest.approx(expected.fit.coefficients)
+
+
 def test_group_effects_are_null_where_they_are_undefined(spark):
     groups, target = [1.0, 1, 1, 2, 2, 2], [1.0, 2, 6, 3, 5, 4]
 
