@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.log import EnrichedLog
 from caseflow.operators.cohorts import (
+    measure_cases,
     profile_activities,
     qualifying_cases,
     qualifying_profile,
@@ -16,7 +18,7 @@ from caseflow.operators.enrich import (
     sequence_events,
     summarize_cases,
 )
-from caseflow.queries.invoices import ANSWER, IN_PERIOD, QUESTION, REPETITIVE, REWORK, ROLES, invoice_log
+from caseflow.queries.invoices import ANSWER, IN_PERIOD, QUESTION, REPETITIVE, REWORK, ROLES, invoice_log, new_snapshot
 from caseflow.queries.shared_sql import CASE_STATISTICS_SQL, IS_WATCHED_SQL, WITH_LOG_SQL
 
 
@@ -40,6 +42,20 @@ def activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 ACTIVITY_PROFILE_SQL = f"{WITH_LOG_SQL} SELECT * FROM profile"
 
 
+def snapshot_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the activity profile from a stored snapshot, beside each case's size and rework, without a shuffle."""
+
+    def profile(log: EnrichedLog) -> DataFrame:
+        cases = measure_cases(log, REWORK.measure(ROLES).alias("target")).select("case_key", "step_count", "target")
+        return profile_activities(log.events, ROLES).join(cases, "case_key")
+
+    return new_snapshot(spark).build(invoice_log(spark, data_dir)).case_by_case(profile)
+
+
+PROFILE_WITH_TARGET_SQL = f"""{WITH_LOG_SQL}
+SELECT profile.*, step_count, target FROM profile JOIN enriched USING (case_key)"""
+
+
 def filter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the watched activities that repeat often and take time in a case: why it counts as repetitive."""
     return qualifying_profile(sequence_events(invoice_log(spark, data_dir)), ROLES, REPETITIVE)

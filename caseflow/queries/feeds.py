@@ -9,6 +9,7 @@ from caseflow.config import RunConfig
 from caseflow.functions.columns import order_columns
 from caseflow.functions.times import month_of, parse_time, time_status, whole_second
 from caseflow.log import bind_log
+from caseflow.operators.date_forms import discover_forms
 from caseflow.operators.deliveries import (
     VERSION_COLUMNS,
     accepted,
@@ -55,6 +56,11 @@ SELECT delivery_id,
 FROM (SELECT DISTINCT delivery_id, event_time, {parsed_time_sql("event_time")} AS parsed_time FROM event_feed)"""
 
 
+def event_time_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the forms in which the feed's rows write their times, and how many leave day and month in doubt."""
+    return discover_forms(read_table(spark, data_dir, "event_feed"), ["event_time"]).report(spark).drop("column_name")
+
+
 def enrich_text_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich and store the event feed as a log of its own, and quarantine the deliveries it can't use."""
     stored_cases = read_table(spark, data_dir, "process_cases")

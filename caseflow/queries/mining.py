@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.mining import flow, variants, waits, workload
+from caseflow.mining import conformance, flow, intake, variants, waits, workload
 from caseflow.operators.enrich import sequence_events
-from caseflow.queries.invoices import REWORK, ROLES, invoice_log
+from caseflow.queries.invoices import REWORK, ROLES, invoice_log, new_store
 from caseflow.queries.shared_sql import IS_REWORK_SQL, WITH_LOG_SQL, gap_sql
 
 
@@ -193,3 +193,47 @@ FROM enriched
 JOIN (SELECT case_key, sum(summer_eur) AS summer, sum(winter_eur) AS winter FROM steps GROUP BY case_key)
     USING (case_key)
 GROUP BY partner"""
+
+
+def usual_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the moves from one activity to the next that at least 5% of the cases make."""
+    return conformance.find_usual_process(invoice_log(spark, data_dir)).moves()
+
+
+USUAL_MOVES_SQL = f"""{WITH_LOG_SQL},
+moves AS (
+    SELECT case_key, step = 1 AS from_start, lag(activity) OVER (PARTITION BY case_key ORDER BY step) AS from_activity,
+           activity AS to_activity, false AS to_end FROM steps
+    UNION SELECT case_key, false, activity, NULL, true FROM steps WHERE step_countdown = 0
+)
+SELECT from_start, from_activity, to_activity, to_end, count(*) AS n_cases FROM moves
+GROUP BY ALL HAVING 20 * n_cases >= (SELECT count(*) FROM enriched)"""
+
+
+def case_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the usual process, and measure how far each case's whole path strays from it."""
+    process = conformance.find_usual_process(invoice_log(spark, data_dir))
+    with new_store(spark).update() as update:
+        update.replace("usual_process", process.moves())
+        return update.replace("conformance", process.conformance())
+
+
+def case_intake_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the workload of each case's purchasing group, and its partner's earlier rework, when it began."""
+    return intake.intake_context(invoice_log(spark, data_dir), "purchasing_group", "partner", REWORK)
+
+
+INTAKE_CONTEXT_SQL = f"""{WITH_LOG_SQL},
+rework AS (SELECT case_key, cut_time FROM steps WHERE {IS_REWORK_SQL}),
+workload AS (
+    SELECT a.case_key, count(b.case_key) AS group_open FROM enriched a LEFT JOIN enriched b
+    ON a.purchasing_group IS NOT DISTINCT FROM b.purchasing_group
+       AND b.created_at < a.created_at AND b.last_at >= a.created_at GROUP BY ALL
+)
+SELECT a.case_key, a.created_at, group_open, count(DISTINCT b.case_key) AS partner_cases,
+       count(r.case_key) AS partner_rework, count(DISTINCT r.case_key) / nullif(partner_cases, 0) AS partner_rework_share,
+       {gap_sql("max(b.created_at)", "a.created_at")} AS since_partner_case
+FROM enriched a JOIN workload USING (case_key)
+LEFT JOIN enriched b ON a.partner IS NOT DISTINCT FROM b.partner AND b.created_at < a.created_at
+LEFT JOIN rework r ON r.case_key = b.case_key AND r.cut_time < a.created_at
+GROUP BY a.case_key, a.created_at, group_open"""

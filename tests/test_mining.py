@@ -1,13 +1,19 @@
 """Sequences count in full, however they are cut into blocks."""
 
+from collections import Counter, deque
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
+from caseflow import bind_log
+from caseflow.mining.conformance import find_usual_process
 from caseflow.mining.variants import frequent_paths, variants
 from caseflow.operators.enrich import sequence_events
 from caseflow.queries import mining
 from caseflow.queries.invoices import ROLES, invoice_log
+from caseflow.queries.shared_sql import WITH_LOG_SQL
 from caseflow.runtime import local_table
-from tests.support import assert_matches_sql, duck, tuples
+from tests.support import assert_matches_sql, assert_rows, duck, tuples
 
 
 def test_variants_do_not_depend_on_the_block_size(spark, odd_dir):
@@ -31,3 +37,49 @@ def test_look_alike_sequences_are_different_variants(spark):
     steps = local_table(spark, rows, "case_key string, step bigint, activity string")
     found = variants(steps.withColumn("event_time", F.expr("TIMESTAMP_NTZ '2024-01-01'")), ROLES)
     assert tuples(found.select("variant_no", "example_case")) == list(enumerate("401235", start=1))
+
+
+def fewest_edits(path: list, moves: set[tuple]) -> int | None:
+    """A breadth-first search over deletions and insertions; 0 stands for the start and 1 for the end."""
+    queue, seen = deque([(0, 0, 0)]), set()
+    while queue:
+        cost, done, last = queue.popleft()
+        if done == len(path) and (last, 1) in moves:
+            return cost
+        if (done, last) not in seen:
+            seen.add((done, last))
+            queue.extend((cost + 1, done, target) for source, target in moves if source == last and target != 1)
+            if done < len(path):
+                queue.append((cost + 1, done + 1, last))
+                queue.extendleft([(cost, done + 1, path[done])] * ((last, path[done]) in moves))
+    return None
+
+
+def conformance_by_hand(data_dir: str) -> list[tuple]:
+    sql = f"{WITH_LOG_SQL} SELECT case_key, list(activity ORDER BY step) FROM steps GROUP BY case_key"
+    paths = dict(tuples(duck(data_dir, sql)))
+    counts = Counter(move for path in paths.values() for move in set(pairwise([0, *path, 1])))
+    usual = {move for move, count in counts.items() if 20 * count >= len(paths)}
+    rows = []
+    for key, path in paths.items():
+        cost, n_unusual = fewest_edits(path, usual), sum(move not in usual for move in pairwise([0, *path, 1]))
+        rows.append((key, len(path), n_unusual, cost, 1 - cost / (len(path) + fewest_edits([], usual))))
+    return rows
+
+
+def test_conformance_equals_a_search_over_edits(spark, data_dir):
+    assert_rows(mining.case_conformance(spark, data_dir), conformance_by_hand(data_dir))
+
+
+def test_conformance_does_not_depend_on_the_stretches(spark, odd_dir):
+    process = find_usual_process(invoice_log(spark, odd_dir))
+    assert_rows(process.conformance(stretch_steps=3), conformance_by_hand(odd_dir))
+
+
+def test_a_process_that_allows_no_path_gives_no_cost(spark):
+    rows = [("a", 1, "open"), ("a", 2, "end"), ("b", 1, "open"), ("b", 2, None)]
+    events = local_table(spark, rows, "case_key string, event_id int, activity string")
+    events = events.withColumn("event_time", F.expr("TIMESTAMP_NTZ '2024-01-01'"))
+    process = find_usual_process(bind_log(events.select("case_key"), events, ROLES), min_share=1)
+    assert tuples(process.moves()) == [(True, None, "open", False, 2)]
+    assert tuples(process.conformance()) == [("a", 2, 2, None, None), ("b", 2, 2, None, None)]
