@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 #: From the least to the most restrictive.
-CATEGORIES = ("public_domain", "permissive", "copyleft", "non_commercial", "proprietary")
+CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
 
 
 class Template(NamedTuple):
@@ -24,14 +24,23 @@ def _gnu(name: str, short: str, version: str) -> list[Template]:
         "copyleft",
         f"GNU {name}, version {version}",
         f"GNU {name} v{version}",
+        f"{short}v{version}",
+        f"{short} v{version}",
         f"under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} "
         "of the License, or (at your option) any later version",
     )
 
 
 def _creative_commons(code: str, name: str, category: str) -> list[Template]:
-    return _wordings(f"CC-{code}-4.0", category, f"CC {code} 4.0", f"Creative Commons {name} 4.0")
+    def wordings(version: str) -> list[Template]:
+        title = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+        return _wordings(f"CC-{code}-{version}", category, f"CC {code} {version}", f"Creative Commons {title} {version}")
 
+    return [template for version in ("1.0", "2.0", "2.5", "3.0", "4.0") for template in wordings(version)]
+
+
+#: The phrase that heads most grants of a licence too, and only reserves the rights where none follows.
+RESERVATION = Template("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved")
 
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -78,15 +87,18 @@ TEMPLATES = (
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     *_wordings("MPL-2.0", "copyleft", "Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
+    *_gnu("General Public License", "GPL", "1"),
     *_gnu("General Public License", "GPL", "2"),
     *_gnu("General Public License", "GPL", "3"),
+    *_gnu("Library General Public License", "LGPL", "2"),
     *_gnu("Lesser General Public License", "LGPL", "2.1"),
     *_gnu("Lesser General Public License", "LGPL", "3"),
     *_gnu("Affero General Public License", "AGPL", "3"),
     *_creative_commons("BY", "Attribution", "permissive"),
     *_creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    *_creative_commons("BY-ND", "Attribution-NoDerivatives", "no_derivatives"),
     *_creative_commons("BY-NC", "Attribution-NonCommercial", "non_commercial"),
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non_commercial"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non_commercial"),
-    Template("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved"),
+    RESERVATION,
 )

@@ -4,12 +4,14 @@ Templates are classed by length. For a class of up to ``s`` shingles a text is r
 every ``s``, so any occurrence lies whole in one of them. A window with ``c`` of a template's ``m`` shingles then has
 a Jaccard similarity of at least ``c / (2s + m - c)``, and the class gets enough bands to catch that similarity.
 Shingles that no template of the class has are left out of the windows, which only raises their similarity.
+A template shorter than a shingle, such as ``GPLv3``, is one shingle of its own length.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +23,13 @@ from pyspark.sql import functions as F
 from caseflow.llm.arrays import bounds_of, changes, ranges
 from caseflow.llm.corpus import annotate
 from caseflow.llm.kernels import share, text_function
-from caseflow.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from caseflow.llm.license_templates import CATEGORIES, RESERVATION, TEMPLATES, Template
 from caseflow.llm.minhash import Banding
-from caseflow.llm.words import ALPHANUMERIC, split_words
+from caseflow.llm.words import ALPHANUMERIC, ngrams, split_words
 
 _FINDINGS = "category string, matches array<struct<license string, containment double, start int, end int>>"
 _WINDOWS_AT_ONCE = 1024
+_Sets = dict[int, frozenset[int]]
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,8 @@ class ScanSpec:
     containment: float = 0.8
     miss_probability: float = 1e-6
     band_rows: int = 2
+    #: "All rights reserved" doesn't count towards the category within this many words of the grant of a licence.
+    notice_words: int = 60
 
 
 class Match(NamedTuple):
@@ -52,9 +57,11 @@ class Match(NamedTuple):
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, spec: ScanSpec = ScanSpec()) -> DataFrame:
     """Return ``doc_id``, the ``matches`` in order of their code point spans, and their strictest ``category``.
 
-    Of overlapping matches, the one with the most shared shingles less missing ones stays, or at a tie the earlier
-    template. Every row is scanned whole, repeated or without an id as it may be; other columns are ignored. A text
-    that is null, empty or without a match has no category. Nothing is shuffled.
+    A match needs every shingle of its template that has a digit, so a licence isn't named in another version. Of
+    overlapping matches, the one with the most shared shingles less missing ones stays, or at a tie the longer one and
+    then the earlier template. Every row is scanned whole, repeated or without an id as it may be; other columns are
+    ignored. A text that is null, empty or without a match has no category, and an empty table gives no rows. Nothing
+    is shuffled.
     """
     scanner = share(docs.sparkSession, LicenseScanner(templates, spec))
     return annotate(docs, text_function(lambda texts: scanner.value.scan(texts), _FINDINGS)(F.col("text")))
@@ -66,38 +73,48 @@ class LicenseScanner:
     def __init__(self, templates: Sequence[Template], spec: ScanSpec) -> None:
         self._templates, self._spec = list(templates), spec
         words = split_words(pa.array([template.text for template in templates], pa.string()), ALPHANUMERIC)
-        hashes, bounds = words.shingles(spec.shingle_words)
-        classes = defaultdict(dict)
+        self._template_words = words.counts
+        digits = bounds_of((words.data >= ord("0")) & (words.data <= ord("9")))
+        has_digit, classes, versions = digits[words.ends] > digits[words.starts], defaultdict(dict), {}
         for number, template in enumerate(templates):
-            if words.counts[number] < spec.shingle_words or template.category not in CATEGORIES:
-                raise ValueError(f"{template} needs {spec.shingle_words} words and a category of {CATEGORIES}")
-            shingles = hashes[bounds[number] : bounds[number + 1]].tolist()
-            classes[1 << (len(shingles) - 1).bit_length()][number] = frozenset(shingles)
-        self.classes = [LengthClass(stride, sets, spec) for stride, sets in classes.items()]
+            if not words.counts[number] or template.category not in CATEGORIES:
+                raise ValueError(f"{template} needs a word and a category of {CATEGORIES}")
+            own, size = slice(*words.bounds[number : number + 2]), min(spec.shingle_words, int(words.counts[number]))
+            shingles = ngrams(words.hashes[own], size)
+            versions[number] = frozenset(shingles[np.convolve(has_digit[own], np.ones(size), "valid") > 0].tolist())
+            classes[size, 1 << (len(shingles) - 1).bit_length()][number] = frozenset(shingles.tolist())
+        self.classes = [LengthClass(*shape, sets, versions, spec) for shape, sets in classes.items()]
 
     def scan(self, texts: pa.Array) -> tuple[list, list]:
         """The category and the matches of each text."""
         words, found = split_words(texts, ALPHANUMERIC), defaultdict(set)
-        hashes, bounds = words.shingles(self._spec.shingle_words)
+        shingled = {size: words.shingles(size) for size in {each.shingle_words for each in self.classes}}
         for length_class in self.classes:
-            for row, match in length_class.matches(hashes, bounds):
+            for row, match in length_class.matches(*shingled[length_class.shingle_words]):
                 found[row].add(match)
         categories, reports = [None] * len(texts), [[]] * len(texts)
         for row, matches in found.items():
-            best = _without_overlaps(matches)
+            best = _without_overlaps(matches, self._template_words)
             templates = [self._templates[match.template] for match in best]
             _, shared, sizes, first_words, end_words = np.array(best).T
             spans = words.characters(row, first_words, end_words)
-            categories[row] = max((template.category for template in templates), key=CATEGORIES.index)
+            binding = compress(templates, ~self._is_waived(templates, first_words, end_words))
+            categories[row] = max((template.category for template in binding), key=CATEGORIES.index)
             reports[row] = list(zip((template.license for template in templates), shared / sizes, *spans))
         return categories, reports
 
+    def _is_waived(self, templates: list[Template], first_words: np.ndarray, end_words: np.ndarray) -> np.ndarray:
+        """Mark the reservations of rights that stand next to a grant, among ordered matches."""
+        reserves, reach = np.array([template == RESERVATION for template in templates]), self._spec.notice_words
+        begun = np.searchsorted(first_words[~reserves], end_words + reach, "right")
+        return reserves & (begun > np.searchsorted(end_words[~reserves], first_words - reach))
+
 
 class LengthClass:
-    """The band index of the templates with at most ``stride`` shingles."""
+    """The band index of the templates with at most ``stride`` shingles, of which their ``versions`` are required."""
 
-    def __init__(self, stride: int, sets: dict[int, frozenset[int]], spec: ScanSpec) -> None:
-        self._stride, self._sets, self._shingle_words = stride, sets, spec.shingle_words
+    def __init__(self, shingle_words: int, stride: int, sets: _Sets, versions: _Sets, spec: ScanSpec) -> None:
+        self.shingle_words, self._stride, self._sets, self._versions = shingle_words, stride, sets, versions
         self._needed = {number: math.ceil(round(spec.containment * len(set_), 9)) for number, set_ in sets.items()}
         self.least_similarity = min(c / (2 * stride + len(sets[number]) - c) for number, c in self._needed.items())
         self.banding = Banding.catching(self.least_similarity, spec.miss_probability, spec.band_rows)
@@ -140,21 +157,26 @@ class LengthClass:
     def _verify(self, template: int, shingles: list[int], positions: list[int]) -> Match | None:
         """Check exact containment, and find the shortest part of the window that has all the shared shingles."""
         shared = self._sets[template].intersection(shingles)
-        if len(shared) < self._needed[template]:
+        if len(shared) < self._needed[template] or not shared >= self._versions[template]:
             return None
         latest, extents = {}, []
         for shingle, position in zip(shingles, positions):
             if shingle in shared:
                 latest[shingle] = position
                 if len(latest) == len(shared):
-                    extents.append((min(latest.values()), position + self._shingle_words))
+                    extents.append((min(latest.values()), position + self.shingle_words))
         first_word, end_word = min(extents, key=lambda extent: extent[1] - extent[0])
         return Match(template, len(shared), len(self._sets[template]), first_word, end_word)
 
 
-def _without_overlaps(matches: set[Match]) -> list[Match]:
+def _without_overlaps(matches: set[Match], template_words: np.ndarray) -> list[Match]:
     taken, kept = np.zeros(max(match.end_word for match in matches), bool), []
-    for match in sorted(matches, key=lambda m: (m.size - 2 * m.shared, m.template, m.end_word - m.first_word, m)):
+
+    def rank(match: Match) -> tuple:
+        surplus, extent = 2 * match.shared - match.size, match.end_word - match.first_word
+        return -surplus, -template_words[match.template], match.template, extent, match
+
+    for match in sorted(matches, key=rank):
         if not taken[match.first_word : match.end_word].any():
             taken[match.first_word : match.end_word] = True
             kept.append(match)

@@ -2,6 +2,7 @@
 
 import math
 import re
+from functools import cache
 from random import Random
 
 import pyarrow as pa
@@ -15,27 +16,30 @@ from tests.llm.support import ODD_ROWS, by_id, documents, edited, prose, shared_
 from tests.support import data_folder
 
 
-def _shingles(text: str) -> list[tuple]:
+@cache
+def _shingles(text: str, size: int) -> list[tuple]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return list(zip(words, words[1:], words[2:]))
+    return list(zip(*(words[at:] for at in range(size))))
 
 
 def _contained(text: str, template: str) -> bool:
-    shingles, wanted = _shingles(text), set(_shingles(template))
-    stride = 2 ** math.ceil(math.log2(len(_shingles(template))))
-    windows = (shingles[at : at + 2 * stride] for at in range(0, len(shingles), stride))
-    return any(5 * len(wanted.intersection(window)) >= 4 * len(wanted) for window in windows)
+    size = min(3, len(_shingles(template, 1)))
+    shingles, wanted = _shingles(text, size), set(_shingles(template, size))
+    version = {shingle for shingle in wanted if re.search("[0-9]", "".join(shingle))}
+    stride = 2 ** math.ceil(math.log2(len(_shingles(template, size))))
+    windows = (set(shingles[at : at + 2 * stride]) for at in range(0, len(shingles), stride))
+    return any(5 * len(wanted & window) >= 4 * len(wanted) and version <= window for window in windows)
 
 
 def test_bands_retrieve_whatever_brute_force_finds():
     random, texts = Random(0), []
     for number, template in enumerate(TEMPLATES * 2):
         words = template.text.split()
-        damaged = edited(words, random.sample(range(len(words)), random.randint(0, 2)))
+        damaged = edited(words, random.choices(range(len(words)), k=random.randint(0, 2)))
         texts.append(" ".join(prose(number, random.randint(0, 150)) + damaged + prose(-number, random.randint(0, 9))))
-    shingled = split_words(pa.array(texts), ALPHANUMERIC).shingles(3)
+    words = split_words(pa.array(texts), ALPHANUMERIC)
     classes = LicenseScanner(TEMPLATES, ScanSpec()).classes
-    found = {(row, match.template) for length_class in classes for row, match in length_class.matches(*shingled)}
+    found = {(row, m.template) for each in classes for row, m in each.matches(*words.shingles(each.shingle_words))}
     pairs = ((row, number) for row in range(len(texts)) for number in range(len(TEMPLATES)))
     assert found == {(row, number) for row, number in pairs if _contained(texts[row], TEMPLATES[number].text)}
     assert all((1 - each.least_similarity**each.banding.rows) ** each.banding.bands <= 1e-6 for each in classes)
@@ -57,9 +61,30 @@ def test_spans_and_categories_on_odd_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
-def test_a_template_must_fill_a_shingle():
-    with pytest.raises(ValueError, match="needs 3 words"):
-        LicenseScanner([Template("MIT", "permissive", "MIT License")], ScanSpec())
+def test_usual_headers_and_short_names_get_their_own_licence():
+    wording = {each.license: each.text for each in TEMPLATES}
+    reserved = "Copyright (c) 2020 The Makers. All rights reserved."
+    cases = {
+        f"{reserved} {wording['BSD-3-Clause']}": ("permissive", "BSD-3-Clause"),
+        f"{reserved} {wording['Apache-2.0']}": ("permissive", "Apache-2.0"),
+        f"Shared as CC BY-NC 3.0. {reserved} CC BY-NC 3.0": ("non_commercial", "CC-BY-NC-3.0"),
+        reserved: ("proprietary", "LicenseRef-All-Rights-Reserved"),
+        "Text under CC BY-SA 3.0.": ("copyleft", "CC-BY-SA-3.0"),
+        "CC BY-ND 4.0": ("no_derivatives", "CC-BY-ND-4.0"),
+        "GPLv3": ("copyleft", "GPL-3.0"),
+        "This is LGPLv2.1 code": ("copyleft", "LGPL-2.1"),
+        wording["GPL-2.0"].replace("version 2", "version 1"): ("copyleft", "GPL-1.0"),
+        wording["GPL-2.0"].replace("version 2", "version 7"): (None,),
+        wording["Apache-2.0"].replace("2.0", "1.1"): (None,),
+    }
+    categories, reports = LicenseScanner(TEMPLATES, ScanSpec()).scan(pa.array(list(cases)))
+    found = [(category, *(match[0] for match in report[-1:])) for category, report in zip(categories, reports)]
+    assert found == list(cases.values())
+
+
+def test_a_template_must_have_a_word():
+    with pytest.raises(ValueError, match="needs a word"):
+        LicenseScanner([Template("MIT", "permissive", "(!)")], ScanSpec())
 
 
 def test_the_notices_of_the_shared_tables(spark):
