@@ -49,7 +49,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: OverlapLim
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters and digits and of all other scripts,
     with A-Z in lower case. Every row is scanned whole, repeated or without an id as it may be; other columns are
     ignored. Null texts have no words, and an empty benchmark hits nothing. A passage that several items hold names
-    them all, a repeated item counts once, and an item without an id hits words but isn't named.
+    them all, a repeated item counts once, and an item without an id hits words but isn't named. An empty table gives
+    no rows.
     """
     *earlier, last = _build_shards(benchmark, limits)
     scanned = _scan(ids_and_texts(docs), F.col("text"), earlier, "findings")
@@ -59,16 +60,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: OverlapLim
 def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: OverlapLimits = OverlapLimits()) -> DataFrame:
     """Cut the spans of ``find_contamination`` out of the texts, and keep all columns. Clean rows stay as they are.
 
-    A document goes if all its words are hit, or if the cuts bring the parts of another match together.
+    Where a cut brings the parts of another match together, that is cut too, until nothing matches. A document goes
+    only if no word of it is left. Odd rows count as in ``find_contamination``.
     """
-    (*earlier, last), name = _build_shards(benchmark, limits), spare_name(docs, "findings")
-    cut_name = spare_name(docs, "cut")
-    cut = text_function(lambda texts, found: last.value.cut(texts, found), "text string, stays boolean")
-    rows = _scan(docs, F.col("text"), earlier, name).withColumn(cut_name, cut("text", name))
-    rewritten = F.col(cut_name)["text"]
-    rechecked = _scan(rows.where(F.col(cut_name)["stays"]), rewritten, earlier, name)
-    clean = rechecked.where(F.coalesce(F.col(name)["n_hit"], F.lit(0)) == 0)
-    return with_text(clean, F.coalesce(rewritten, "text")).drop(name, cut_name)
+    return _cut(docs, _build_shards(benchmark, limits))
 
 
 class BenchmarkIndex:
@@ -111,13 +106,16 @@ class BenchmarkIndex:
 
     def cut(self, texts: pa.Array, earlier: pa.StructArray) -> tuple[list[str | None], np.ndarray]:
         """What is left of each text that has findings, and whether that may stay."""
-        n_words, n_hit, _, spans = self.scan(texts, earlier)
-        remains = [None] * len(texts)
-        for row in np.flatnonzero(n_hit).tolist():
-            starts, ends, *_ = zip(*spans[row])
-            remains[row] = without_spans(texts[row].as_py(), starts, ends)
-        _, hit_again, *_ = self.scan(pa.array(remains, pa.string()), pa.nulls(len(texts), earlier.type))
-        return remains, (n_hit == 0) | (n_hit < n_words) & (hit_again == 0)
+        remains, stays, rows = [None] * len(texts), np.ones(len(texts), bool), np.arange(len(texts))
+        while len(rows):
+            n_words, n_hit, _, spans = self.scan(texts, earlier)
+            for place in np.flatnonzero(n_hit).tolist():
+                starts, ends, *_ = zip(*spans[place])
+                remains[rows[place]] = without_spans(texts[place].as_py(), starts, ends)
+                stays[rows[place]] = n_hit[place] < n_words[place]
+            rows = rows[n_hit > 0]
+            texts, earlier = pa.array([remains[row] for row in rows], pa.string()), pa.nulls(len(rows), earlier.type)
+        return remains, stays
 
     def _key(self, states: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         return states * (self._longest + 1) + sizes
@@ -160,6 +158,20 @@ def _build_shards(benchmark: DataFrame, limits: OverlapLimits) -> list[Broadcast
     ]
 
 
+def _cut(docs: DataFrame, shards: Sequence[Broadcast]) -> DataFrame:
+    """Cut what any shard finds. The last one cuts until it finds no more; the others then see the cut rows again."""
+    (*earlier, last), name, cut_name = shards, spare_name(docs, "findings"), spare_name(docs, "cut")
+    cut = text_function(lambda texts, found: last.value.cut(texts, found), "text string, stays boolean")
+    rows = _scan(docs, F.col("text"), earlier, name).withColumn(cut_name, cut("text", name))
+    rows, rewritten = rows.where(F.col(cut_name)["stays"]).drop(name), F.col(cut_name)["text"]
+    if not earlier:
+        return with_text(rows, F.coalesce(rewritten, "text")).drop(cut_name)
+    rows = materialize(rows)
+    clean = rows.where(rewritten.isNull()).drop(cut_name)
+    changed = with_text(rows.where(rewritten.isNotNull()), rewritten).drop(cut_name)
+    return clean if changed.isEmpty() else clean.union(_cut(changed, shards))
+
+
 def _scanner(shard: Broadcast) -> Callable[..., Column]:
     return text_function(lambda texts, earlier: shard.value.scan(texts, earlier), _FINDINGS)
 

@@ -71,6 +71,16 @@ def test_spans_are_cut_and_nothing_contaminated_is_left(spark):
     assert_rows(cleaned.select("doc_id", "text"), [(1, "😀 Before:  and  after."), (4, nine_words), *ODD_ROWS])
 
 
+@pytest.mark.parametrize("limits", [OverlapLimits(), OverlapLimits(shard_bytes=100)])
+def test_clean_words_stay_when_a_cut_joins_the_parts_of_another_item(spark, limits):
+    items, clean, nested = [prose(seed, 12) for seed in range(3)], prose(9, 5000), []
+    for item in items:
+        nested = item[:6] + nested + item[6:]
+    benchmark = local_table(spark, enumerate(map(" ".join, items)), ITEMS)
+    cleaned = decontaminate(documents(spark, [(1, clean[:70] + nested + clean[70:]), (2, "other")]), benchmark, limits)
+    assert [text.split() for _, text in tuples(cleaned.select("doc_id", "text"))] == [clean, ["other"]]
+
+
 def test_empty_tables(spark):
     no_items, one_item = local_table(spark, [], ITEMS), local_table(spark, [(1, "a")], ITEMS)
     assert tuples(find_contamination(documents(spark, [(1, "a b")]), no_items)) == [(1, 2, 0, [], [])]
