@@ -8,6 +8,7 @@ A linear filter can't see that text repeats itself. So each byte has a second em
 it begins four bytes that also occur shortly before.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -38,7 +39,9 @@ class NetworkSpec:
     width: int = 6
     filters: int = 32
     hidden: int = 16
-    steps: int = 300
+    #: Training shows every text this often, or as much more often as it takes to make ``least_steps``.
+    epochs: int = 1
+    least_steps: int = 300
     batch_documents: int = 24
     learning_rate: float = 0.01
     weight_decay: float = 0.05
@@ -94,15 +97,14 @@ class ByteNetwork:
         return sigmoid(self._combine(pooled, chunks)[-1].astype(np.float64))
 
     def train(self, texts: Sequence[bytes], labels: np.ndarray) -> None:
-        """Minimise the log loss with AdamW, on random batches and at a linearly falling rate."""
-        spec, random = self.spec, np.random.default_rng(self.spec.seed)
+        """Minimise the log loss with AdamW, in shuffled epochs and at a linearly falling rate."""
+        spec, batches = self.spec, self._batches(len(texts))
         self.weights.output_bias[0] = np.log((np.sum(labels == 1) + 1) / (np.sum(labels == 0) + 1))
         means, squares = ([np.zeros_like(values) for values in self.weights] for _ in range(2))
         fast, slow = _ADAM_DECAYS
-        for step in range(1, spec.steps + 1 if len(texts) else 0):
-            batch = random.integers(len(texts), size=spec.batch_documents)
+        for step, batch in enumerate(batches, start=1):
             gradients = self.gradients([texts[row] for row in batch], labels[batch])
-            rate = spec.learning_rate * (1 - (step - 1) / spec.steps)
+            rate = spec.learning_rate * (1 - (step - 1) / len(batches))
             for values, gradient, mean, square in zip(self.weights, gradients, means, squares):
                 mean += (1 - fast) * (gradient - mean)
                 square += (1 - slow) * (gradient**2 - square)
@@ -149,6 +151,13 @@ class ByteNetwork:
         windows = sliding_window_view(_symbols(data, spec.echo_bytes), spec.chunk_bytes)
         return Chunks(windows[starts], owners, shares.astype(np.float32), bounds_of(counts)[:-1])
 
+    def _batches(self, n_texts: int) -> list[np.ndarray]:
+        if not n_texts:
+            return []
+        random, per_epoch = np.random.default_rng(self.spec.seed), math.ceil(n_texts / self.spec.batch_documents)
+        epochs = max(self.spec.epochs, math.ceil(self.spec.least_steps / per_epoch))
+        return [batch for _ in range(epochs) for batch in np.array_split(random.permutation(n_texts), per_epoch)]
+
     def _convolve(self, data: np.ndarray) -> Iterator[np.ndarray]:
         """The responses by chunk, filter and position, for as many chunks at a time as stay in the cache."""
         spec, weights = self.spec, self.weights

@@ -26,8 +26,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id`` and ``score`` for every row, repeated or without an id as it may be.
 
-        Every byte of a text is convolved, however long it is. A null text scores like an empty one, and other
-        columns are ignored.
+        Every byte of a text is convolved, however long it is. A null text scores like an empty one, equal texts
+        score alike, other columns are ignored, and an empty table gives no rows.
         """
         return annotate(docs, self.verdict(F.col("text")))
 
@@ -41,8 +41,8 @@ def fit_quality(
 ) -> QualityModel:
     """Train on the documents that ``labels`` (``doc_id``, ``label``) marks as good (1) or poor (0).
 
-    At most ``max_examples`` whole texts of together ``max_example_bytes`` are collected for that. Without any
-    labelled document, every text scores 0.5.
+    At most ``max_examples`` whole texts of together ``max_example_bytes`` are collected for that, and every one of
+    them is learnt from. Without any labelled document, every text scores 0.5.
     """
     sample = labelled_sample(docs, labels, max_examples, max_example_bytes).toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])

@@ -65,7 +65,8 @@ class ToxicityModel:
         """Return ``doc_id``, ``score`` and ``evidence`` for every row, repeated or without an id as it may be.
 
         Texts are read whole. A null or empty text scores like any other without a telling term.
-        Only examples that share a telling term with a text are evidence for it.
+        Only examples that share a telling term with a text are evidence for it. Of equally near examples, the one that
+        is first in the index votes. Other columns are ignored, and an empty table gives no rows.
         """
         return annotate(docs, self.verdict(F.col("text")))
 

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from caseflow.llm.corpus import ids_and_texts
 from caseflow.runtime import materialize
 
-#: No single text may take more than this share of a sample's bytes.
-_LARGEST_SHARE = 1 / 16
-
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Draw at most ``max_rows`` labelled documents with at most ``max_bytes`` of whole texts, by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``label``; the result has ``doc_id``, ``text`` and ``label``. Labels other than 0
-    and 1 are ignored, a null text is empty, copies of a text count once, and 1 wins where labels disagree.
+    and 1 are ignored, a null text is empty, copies of a text count once, and 1 wins where labels disagree. Texts of
+    any length are drawn alike, unless one alone exceeds ``max_bytes``.
     """
     docs, draw = ids_and_texts(docs).fillna({"text": ""}), F.xxhash64("doc_id")
     chosen = (
@@ -31,7 +29,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     )
     rows = materialize(
         docs.join(F.broadcast(chosen), "doc_id")
-        .where(F.octet_length("text") <= max_bytes * _LARGEST_SHARE)
+        .where(F.octet_length("text") <= max_bytes)
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
     )

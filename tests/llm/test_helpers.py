@@ -87,6 +87,12 @@ def test_a_sample_keeps_its_bounds_and_settles_odd_labels(spark):
     assert 2800 < sum(len(row.text.encode()) for row in labelled_sample(docs, labels, 300, 3000).collect()) <= 3000
 
 
+def test_a_sample_takes_any_text_that_fits_its_bound(spark):
+    docs = documents(spark, [(0, "word " * 600_000), (1, "short"), (2, "y" * 5_000_000)])
+    labels = local_table(spark, [(doc_id, 1) for doc_id in range(3)], "doc_id long, label int")
+    assert tuples(labelled_sample(docs, labels, 100, 4_000_000).select("doc_id")) == [(0,), (1,)]
+
+
 def test_calibration_recovers_a_curve_and_survives_degenerate_scores():
     random = np.random.default_rng(0)
     scores = random.normal(size=50_000)

@@ -1,5 +1,7 @@
 """The network's gradients against finite differences, and the classifier on held-out documents."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -14,6 +16,38 @@ LABELS = "doc_id long, label int"
 TINY = NetworkSpec(chunk_bytes=16, embedding=3, width=3, filters=4, hidden=3)
 
 
+def _score_by_loops(weights: Weights, spec: NetworkSpec, text: bytes) -> float:
+    padded = text + b"\xff" * (spec.chunk_bytes + 4)
+
+    def embedded(at: int) -> np.ndarray:
+        earlier = (padded[start : start + 4] for start in range(max(at - spec.echo_bytes, 0), at))
+        return weights.embedding[padded[at] + 256 * (at < len(text) and padded[at : at + 4] in earlier)]
+
+    def response(at: int) -> np.ndarray:
+        return weights.filters @ np.concatenate([embedded(at + offset) for offset in range(spec.width)])
+
+    starts = range(0, max(len(text), 1), spec.stride)
+    peaks = [np.max([response(start + offset) for offset in range(spec.stride)], axis=0) for start in starts]
+    mean = np.average(peaks, axis=0, weights=[len(text[start : start + spec.stride]) or 1 for start in starts])
+    hidden = np.concatenate([np.max(peaks, axis=0), mean]) @ weights.hidden + weights.hidden_bias
+    return 1 / (1 + np.exp(-np.where(hidden > 0, hidden, 0.2 * hidden) @ weights.output - weights.output_bias[0]))
+
+
+def test_scores_equal_a_forward_pass_in_plain_loops():
+    random, network = np.random.default_rng(1), ByteNetwork(TINY)
+    network.weights = Weights(*(random.normal(0, 0.5, values.shape) for values in network.weights))
+    texts = [b"", b"ab", " ".join(prose(0, 30)).encode(), b"z" * 60, b"to and fro, to and fro", bytes(range(14))]
+    expected = [_score_by_loops(network.weights, TINY, text) for text in texts]
+    assert network.predict(texts) == pytest.approx(expected)
+
+
+def test_training_shows_every_text_equally_often():
+    network, texts = ByteNetwork(TINY), [str(number).encode() for number in range(9000)]
+    network.gradients = Mock(wraps=network.gradients)
+    network.train(texts, np.arange(9000) % 2)
+    assert sorted(text for call in network.gradients.call_args_list for text in call.args[0]) == sorted(texts)
+
+
 def test_gradients_equal_finite_differences():
     random, network = np.random.default_rng(0), ByteNetwork(TINY)
     network.weights = Weights(*(random.normal(0, 0.5, values.shape) for values in network.weights))

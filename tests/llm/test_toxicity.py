@@ -1,5 +1,8 @@
 """The block-max index against brute force, and the classifier on held-out documents."""
 
+from collections import Counter
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -60,6 +63,32 @@ def test_scores_and_evidence_on_odd_rows(spark):
     assert found[500].evidence[0].similarity == pytest.approx(1)
 
 
+def test_scores_equal_votes_by_cosines_with_all_examples(spark):
+    random = Random(0)
+    rude = {i: random.choices(INSULTS, k=random.randint(2, 7)) * (i % 4 == 0 or i > 400) for i in range(440)}
+    texts = {i: [f"w{i}"] * (10 + i) + words for i, words in rude.items()}
+    toxic = {i: int(i % 4 == 0 and i % 44 != 0) for i in range(400)}
+    docs = documents(spark, texts.items())
+    model = fit_toxicity(docs, local_table(spark, toxic.items(), LABELS))
+    assert len(model.space.value.vocabulary) == 2 * len(INSULTS)
+
+    def vector(i: int) -> np.ndarray:
+        """Each word counts as itself and as its stem, and all but the insults are pooled."""
+        counts, weights = Counter(rude[i]), [1 + np.log(1 + 2 * (10 + i))]
+        for word in INSULTS * 2:
+            rarity = 1 + np.log((1 + len(texts)) / (1 + sum(word in words for words in rude.values())))
+            weights.append(counts[word] and (1 + np.log(counts[word])) * rarity)
+        return weights / np.linalg.norm(weights)
+
+    examples, found = np.array(list(map(vector, toxic))), by_id(model.score(docs))
+    for i in range(401, 440):
+        cosines = examples @ vector(i)
+        nearest = np.argsort(-cosines)[:9]
+        vote = np.average([toxic[each] for each in nearest], weights=1 / (1.05 - cosines[nearest]))
+        assert found[i].score == pytest.approx(model.calibration.probabilities(vote))
+        assert [each.example_id for each in found[i].evidence] == nearest[:3].tolist()
+
+
 def test_every_telling_term_counts_and_only_those_give_evidence(spark):
     # Made-up insults: thousands that all toxic examples have, and a less significant one that half of them have.
     common, rare = [f"q{number}" for number in range(5000)], INSULTS[0]
