@@ -1,120 +1,65 @@
 """Remove passages that repeat, exactly or with small edits, a passage of a document with a smaller id.
 
-1. Every k-mer is a seed, and k is so small that any passage keeps many unedited. Seeds are joined with their first
-   occurrence, which anchors a document to its sources. Stretches with too few shared seeds hold no passage.
-2. Per document and stretch of a source, all exact matches are chained and aligned. Only the words of that stretch
-   travel, however long the source is.
-3. A seed's first holder may share too little, and so hide one that shares more. The seeds that are still there and
-   could be the rarest of a passage are joined with all their earlier holders, which are chained and aligned too.
-   That is quadratic in the documents that share much of a passage without losing it.
-
-So of all documents that share ``min_words`` consecutive words verbatim, at most one keeps any of them.
+Seeds are so short that any passage keeps several unedited, and every one of them is joined (``seeds``). That names
+the stretches of earlier documents that a document shares seeds with. Only the words of these stretches travel, however
+long their sources are. The document's exact matches with each are then chained and aligned (``matching``).
+
+- Of all documents that share ``min_words`` consecutive words verbatim, at most one keeps any of them.
+- No two documents keep a whole passage whose shared seeds span one to two times ``min_words``, and cover all but twice
+  the share of it that may be edited.
+- Any other passage is found too, unless every pair of its seeds first occurs in some third document.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import pairwise
-from typing import NamedTuple
+from contextlib import contextmanager
+from functools import partial
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from caseflow.llm.arrays import bounds_of, covered, ranges, runs
-from caseflow.llm.chaining import Alignment, align, chain, widen
-from caseflow.llm.corpus import fetch_texts, ids_and_texts, split_by_ids
-from caseflow.llm.expressions import let
-from caseflow.llm.kernels import list_array, map_texts, text_function
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from caseflow.llm.arrays import covered, runs
+from caseflow.llm.corpus import ids_and_texts, split_by_ids
+from caseflow.llm.kernels import text_function
+from caseflow.llm.matching import Passage, Target
+from caseflow.llm.passage_spec import PassageSpec
 from caseflow.llm.salting import Salting
-from caseflow.llm.seeds import SLACK, dense, maximal_matches, with_earlier_holders, with_first_occurrence
-from caseflow.llm.words import NON_BLANK, Words, ngrams, split_words, without_spans
+from caseflow.llm.seeds import SeedJoin
+from caseflow.llm.words import NON_BLANK, split_words, without_spans
 from caseflow.runtime import materialize
 
 #: Words travel as codes of this type.
 _CODE = np.dtype("<u4")
 _PASSAGE = "first_word int, end_word int, source_id long, source_first_word int, source_end_word int, edits int"
-_PLACE = "seed long, position int, source_id long, source_position int, occurrences long"
-#: This many matches are widened at a time, which bounds the memory of their tables.
-_MATCHES_AT_ONCE = 512
+_FOUND = f"doc_id long, text_hash long, passages array<struct<{_PASSAGE}>>"
 #: Tells apart the texts of rows that have one id.
 _VERSION = ["doc_id", "text_hash"]
-
-
-@dataclass(frozen=True)
-class PassageSpec:
-    """What counts as a repeated passage. It begins and ends with words that its source has too."""
-
-    min_words: int = 50
-    #: The share of a passage's words that need no edit.
-    min_identity: float = 0.8
-
-    def __post_init__(self) -> None:
-        if self.min_words < 1 or not 0 < self.min_identity < 1:
-            raise ValueError("the shortest passage must hold a word, and its identity lie between 0 and 1")
-
-    def admits(self, found: Alignment) -> bool:
-        """Whether an alignment is long and close enough."""
-        return found.length >= self.min_words and found.edits <= (1 - self.min_identity) * found.length + SLACK
-
-    def intact_share(self, size: int) -> float:
-        """A passage of ``n`` words shares ``intact_share * n - size + 1`` k-mers at least: an edit spoils ``size``."""
-        return 1 - size * (1 - self.min_identity)
-
-    def least_shared(self, size: int) -> int:
-        """How many k-mers of ``size`` words any passage shares with its source."""
-        return math.ceil(self.intact_share(size) * self.min_words - size + 1 - SLACK)
-
-    @cached_property
-    def seed_words(self) -> int:
-        """The longest k-mers of which a passage shares one for every four words; fewer would rule out too little."""
-        sizes = range(1, self.min_words + 1)
-        return max((size for size in sizes if 4 * self.least_shared(size) >= self.min_words), default=1)
-
-    @property
-    def margin(self) -> int:
-        """How many words an alignment may reach beyond its outermost anchors.
-
-        That is the longest source of twice ``min_words`` words. Any longer passage holds one within that length.
-        """
-        return math.ceil(2 * self.min_words * (2 - self.min_identity))
-
-
-class Passage(NamedTuple):
-    """A half-open range of a document's words, and the range of an earlier document that it repeats."""
-
-    first_word: int
-    end_word: int
-    source_id: int
-    source_first_word: int
-    source_end_word: int
-    edits: int
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeated_passages(docs: DataFrame, spec: PassageSpec = PassageSpec()) -> DataFrame:
     """Return ``doc_id``, the ``text`` without repeats, ``n_words``, ``n_removed_words`` and the ``passages``.
 
     Words lie between ASCII white space, with A-Z in lower case. Passages also have their ``start`` and ``end`` in
-    code points, and may overlap if their sources differ. There is one row per input row, and other columns are
-    ignored. Null and short texts stay as they are, and so do rows without an id. A document is never its own
-    source, so neither repeats within a text nor repeated rows lose anything to each other.
+    code points, and may overlap if their sources differ. Of several sources, the one with the longest anchored stretch
+    is named, and at a tie the earliest. There is one row per input row, so none for an empty table, and other columns
+    are ignored. Null and short texts stay as they are, and so do rows without an id. Long texts are aligned whole. A
+    document is never its own source, so neither repeats within a text nor repeated rows lose anything to each other.
     """
     docs = ids_and_texts(docs)
-    shared = materialize(_shared_places(docs, spec))
-    texts = materialize(_encoded(fetch_texts(docs, shared)).join(shared, "doc_id"))
-    places = shared.select("doc_id", F.inline("places"))
-    likely = _pairs(places, spec).where(F.size("anchors") >= spec.least_shared(spec.seed_words))
-    unexamined = texts.withColumn("passages", F.array().cast(f"array<struct<{_PASSAGE}>>"))
-    aligned = materialize(_align_pairs(texts, materialize(likely), unexamined, spec))
-
-    doubtful = aligned.where(F.size("open_seeds") > 0)
-    if not doubtful.isEmpty():
-        further = _pairs(with_earlier_holders(doubtful.select("doc_id", F.inline("open_seeds")), places), spec)
-        settled = _align_pairs(texts, materialize(further), texts.join(doubtful.drop("open_seeds"), _VERSION), spec)
-        aligned = aligned.where(F.size("open_seeds") == 0).union(settled)
-    found = materialize(aligned.where(F.size("passages") > 0).select(*_VERSION, "passages"))
+    with _freeing_shuffles(docs.sparkSession):
+        seeds = SeedJoin.of(docs, spec)
+        found = _align(docs, materialize(seeds.stretches()), spec)
+        removed = found.select("doc_id", F.inline("passages")).select("doc_id", "first_word", "end_word")
+        further = materialize(seeds.further_stretches(removed))
+        if not further.isEmpty():
+            both = found.union(_align(docs, further, spec)).groupBy(_VERSION)
+            found = materialize(both.agg(F.flatten(F.collect_list("passages")).alias("passages")))
 
     suspects, others = split_by_ids(docs.withColumn("text_hash", F.xxhash64("text")), found)
     marked = suspects.join(found, _VERSION, "left").unionByName(others, allowMissingColumns=True)
@@ -124,184 +69,68 @@ def remove_repeated_passages(docs: DataFrame, spec: PassageSpec = PassageSpec())
     return cut.select("doc_id", text, "cut.n_words", "cut.n_removed_words", "cut.passages")
 
 
-def _codes(words: Words) -> np.ndarray:
-    return words.hashes.astype(_CODE)
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a step's shuffle files as soon as its result is stored, and not at some later collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
-def _encoded(docs: DataFrame) -> DataFrame:
+def _encoded(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``codes`` of the documents with some ids, and of a few others."""
+
     def encode(texts: pa.Array) -> list:
         words = split_words(texts, NON_BLANK)
-        codes = _codes(words)
+        codes = words.hashes.astype(_CODE)
         return [[codes[start:end].tobytes() for start, end in pairwise(words.bounds.tolist())]]
 
     codes = text_function(encode, "codes binary")("text")["codes"].alias("codes")
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), codes)
-
-
-def _seed(batches: Iterator[pa.RecordBatch], spec: PassageSpec) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = split_words(batch["text"], NON_BLANK)
-        # A source lacks the words that were inserted into its copy, so it can be shorter than a passage.
-        long = words.counts >= spec.min_identity * spec.min_words - SLACK
-        rows, positions = ranges(np.zeros_like(words.counts), np.where(long, words.counts - spec.seed_words + 1, 0))
-        seeds = ngrams(_codes(words), spec.seed_words)[words.bounds[rows] + positions].view(np.int64)
-        ids = batch["doc_id"].take(rows)
-        yield pa.record_batch({"seed": seeds, "doc_id": ids, "position": positions.astype(np.int32)})
-
-
-def _shared_places(docs: DataFrame, spec: PassageSpec) -> DataFrame:
-    """Per document, the ``places`` of shared seeds that lie close enough together for a passage or for its source."""
-    # A source also has the words that were deleted from its copy.
-    spread = 2 - spec.min_identity
-    bound = spec.seed_words, spec.intact_share(spec.seed_words) / spread, spec.min_words * spread
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places, bounds = batch["places"].flatten(), bounds_of(batch["places"].value_lengths().to_numpy())
-            positions, kept = places.field("position").to_numpy(), np.zeros(len(places), bool)
-            for start, end in pairwise(bounds.tolist()):
-                kept[start:end] = dense(np.bincount(positions[start:end]) > 0, *bound)[positions[start:end]]
-            selected = list_array(places.filter(kept), bounds_of(kept)[bounds])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "places": selected})
-
-    seeds = map_texts(docs.dropna(subset="doc_id"), partial(_seed, spec=spec), "seed long, doc_id long, position int")
-    place = F.struct("seed", "position", "source_id", "source_position", "occurrences")
-    return (
-        with_first_occurrence(seeds)
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(place).alias("places"))
-        .mapInArrow(select, f"doc_id long, places array<struct<{_PLACE}>>")
-        .where(F.size("places") > 0)
-    )
-
-
-def _pairs(anchors: DataFrame, spec: PassageSpec) -> DataFrame:
-    """One row of ``anchors`` per document and stretch of an earlier one."""
-    pairs = (
-        anchors.where(F.col("source_id") < F.col("doc_id"))
-        .groupBy("doc_id", "source_id")
-        .agg(F.collect_list(F.struct("source_position", "position")).alias("anchors"))
-    )
-    return pairs.withColumn("anchors", F.explode(_stretches(F.col("anchors"), spec.margin)))
-
-
-def _stretches(anchors: Column, margin: int) -> Column:
-    """Cut a pair's anchors into lists wherever the source skips far more words than the document does.
-
-    No alignment bridges such a gap, so the source's words in it needn't travel.
-    """
-
-    def cut(ordered: Column) -> Column:
-        def is_edge(i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i)
-            own_gap, source_gap = (F.abs(after[name] - before[name]) for name in ("position", "source_position"))
-            return F.coalesce(source_gap / 2 > own_gap + margin, F.lit(True))
-
-        def between(edges: Column) -> Column:
-            ends = F.slice(edges, 2, F.size(edges))
-            return F.transform(ends, lambda end, i: F.slice(ordered, edges[i] + 1, end - edges[i]))
-
-        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_edge), between)
-
-    return let(F.sort_array(anchors), cut)
-
-
-def _align_pairs(texts: DataFrame, pairs: DataFrame, targets: DataFrame, spec: PassageSpec) -> DataFrame:
-    """Per target: its ``passages`` with those that its anchors in ``texts`` lead to, and the ``open_seeds`` left."""
-
-    def examine(codes: pa.Array, passages: pa.Array, sources: pa.Array, places: pa.Array) -> zip:
-        def findings(text: bytes, known: list[dict], own: pa.ListScalar, shared: pa.ListScalar) -> tuple:
-            words = np.frombuffer(text, _CODE)
-            found, removed = _examine(words, [Passage(**passage) for passage in known], own.as_py() or [], spec)
-            return found, _open_seeds(words, removed, shared.values, spec)
-
-        return zip(*map(findings, codes.to_pylist(), passages.to_pylist(), sources, places))
-
-    popular = Salting.of(materialize(pairs.groupBy("source_id").count()), ["source_id"], "count")
-    sources = (
-        popular.join(pairs, texts.select(F.col("doc_id").alias("source_id"), "codes"), ["source_id"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(_excerpt(spec.margin)).alias("sources"))
+    return split_by_ids(docs, ids)[0].select("doc_id", F.xxhash64("text").alias("text_hash"), codes)
+
+
+def _align(docs: DataFrame, stretches: DataFrame, spec: PassageSpec) -> DataFrame:
+    """The passages of each text that has any. Its sources stream past it one by one, however many they are."""
+    popular = Salting.of(materialize(stretches.groupBy("source_id").count()), ["source_id"], "count")
+    sources = _encoded(docs, stretches.select(F.col("source_id").alias("doc_id")))
+    offset = F.greatest(F.col("start") - spec.margin, F.lit(0))
+    size = F.col("end") + spec.margin - offset
+    excerpts = popular.join(stretches, sources.select(F.col("doc_id").alias("source_id"), "codes"), ["source_id"]).select(
+        "doc_id",
+        "source_id",
+        offset.alias("offset"),
+        F.substring("codes", offset * _CODE.itemsize + 1, size * _CODE.itemsize).alias("codes"),
+        (F.col("start") - F.col("end")).alias("rank"),
     )
-    fields = f"passages array<struct<{_PASSAGE}>>, open_seeds array<struct<seed long, position int>>"
-    repeated = F.filter("places", lambda place: place["source_id"] < F.col("doc_id"))
-    examined = text_function(examine, fields)("codes", "passages", "sources", repeated).alias("findings")
-    return targets.join(sources, "doc_id", "left").select(*_VERSION, examined).select(*_VERSION, "findings.*")
-
-
-def _excerpt(margin: int) -> Column:
-    """The source's words around a pair's anchors."""
-    offset = F.greatest(F.array_min("anchors.source_position") - margin, F.lit(0))
-    size = F.array_max("anchors.source_position") + margin - offset
-    codes = F.substring("codes", offset * _CODE.itemsize + 1, size * _CODE.itemsize)
-    return F.struct("source_id", offset.alias("offset"), codes.alias("codes"), F.size("anchors").alias("n_anchors"))
-
-
-def _examine(
-    codes: np.ndarray, known: list[Passage], sources: list[dict], spec: PassageSpec
-) -> tuple[list[Passage], np.ndarray]:
-    """Align one text with its sources, the most anchored first, and add the passages that cover anything new."""
-    kmers, removed, passages = ngrams(codes, spec.seed_words), np.zeros(len(codes), bool), list(known)
-    for passage in known:
-        removed[passage.first_word : passage.end_word] = True
-    for source in sorted(sources, key=lambda s: (-s["n_anchors"], s["source_id"], s["offset"], s["codes"])):
-        if removed.all():
-            break
-        for found in _alignments(codes, kmers, np.frombuffer(source["codes"], _CODE), removed, spec):
-            if spec.admits(found) and not removed[found.start : found.end].all():
-                removed[found.start : found.end] = True
-                source_range = found.source_start + source["offset"], found.source_end + source["offset"]
-                passages.append(Passage(found.start, found.end, source["source_id"], *source_range, found.edits))
-    return passages, removed
-
-
-def _alignments(
-    codes: np.ndarray, kmers: np.ndarray, source: np.ndarray, removed: np.ndarray, spec: PassageSpec
-) -> Iterator[Alignment]:
-    """The aligned chains, then the best passage through each match that the caller hasn't ``removed`` by then.
-
-    Matches in stretches that share too few seeds or words with the source for any passage are left out.
-    """
-
-    def close(own: np.ndarray, others: np.ndarray, size: int) -> np.ndarray:
-        others = np.sort(others)
-        shared = others.take(np.searchsorted(others, own), mode="clip") == own
-        if np.count_nonzero(shared) < spec.least_shared(size):
-            return np.zeros_like(shared)
-        return dense(shared, size, spec.intact_share(size), spec.min_words)
-
-    size = spec.seed_words
-    if len(source) < size or not (seeded := close(kmers, ngrams(source, size), size)).any():
-        return
-    if not (possible := seeded & close(codes, source, 1)[: len(kmers)]).any():
-        return
-    words, source_words, spans = codes.tolist(), source.tolist(), maximal_matches(codes, source, size)
-    matches = sorted(Alignment(*span) for span in spans[possible[spans[:, 0]]].tolist())
-    for links in chain(matches):
-        if not removed[links[0].start : links[-1].end].all():
-            yield from align(words, source_words, links, spec.min_identity)
-    for first in range(0, len(matches), _MATCHES_AT_ONCE):
-        if remaining := [m for m in matches[first : first + _MATCHES_AT_ONCE] if not removed[m.start : m.end].all()]:
-            widened = filter(spec.admits, widen(codes, source, remaining, spec.min_words, spec.min_identity))
-            yield from sorted(widened, key=lambda found: (found.edits, -found.length))
-
-
-def _open_seeds(codes: np.ndarray, removed: np.ndarray, places: pa.StructArray, spec: PassageSpec) -> list[tuple]:
-    """The hash and position of each seed that could be the rarest of a passage's seeds that aren't wholly removed.
-
-    The passage's other seeds are then removed or at least as common, so those alone must be dense enough around it.
-    """
-    size, kmers, kept = spec.seed_words, ngrams(codes, spec.seed_words).view(np.int64), bounds_of(~removed)
-    seeds, positions, occurrences = (places.field(name).to_numpy() for name in ("seed", "position", "occurrences"))
-    levels, inside = np.zeros(len(kmers), np.int64), np.flatnonzero(positions < len(kmers))
-    own = inside[kmers[positions[inside]] == seeds[inside]]
-    levels[positions[own]] = np.frexp(occurrences[own])[1]
-    remaining, chosen = (levels > 0) & (kept[size:] > kept[:-size]), np.zeros(len(kmers), bool)
-    for level in np.unique(levels[remaining]):
-        shared = np.where(remaining, levels >= level, levels > 0)
-        chosen |= dense(shared, size, spec.intact_share(size), spec.min_words) & remaining & (levels == level)
-    return list(zip(kmers[chosen].tolist(), np.flatnonzero(chosen).tolist()))
+    rows = _encoded(docs, stretches).unionByName(excerpts, allowMissingColumns=True)
+    in_turn = rows.repartition("doc_id").sortWithinPartitions("doc_id", "rank", "source_id", "offset", "codes")
+    kernel = partial(_align_partition, spec=spec, schema=to_arrow_schema(StructType.fromDDL(_FOUND)))
+    return materialize(in_turn.select(*_VERSION, "source_id", "offset", "codes").mapInArrow(kernel, _FOUND))
+
+
+def _align_partition(batches: Iterator[pa.RecordBatch], spec: PassageSpec, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Each document's own texts come before its sources."""
+
+    def findings() -> Iterator[dict]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for doc_id, own in groupby(rows, itemgetter(0)):
+            texts = {}
+            for _, text_hash, source_id, offset, codes in own:
+                if source_id is None:
+                    texts[text_hash] = Target(np.frombuffer(codes, _CODE), spec)
+                    continue
+                for text in texts.values():
+                    text.compare(source_id, offset, np.frombuffer(codes, _CODE))
+            for text_hash, text in texts.items():
+                if text.passages:
+                    yield {"doc_id": doc_id, "text_hash": text_hash, "passages": text.passages}
+
+    found = findings()
+    while rows := list(islice(found, 1024)):
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _cut(texts: pa.Array, found: pa.Array) -> tuple:
@@ -310,7 +139,7 @@ def _cut(texts: pa.Array, found: pa.Array) -> tuple:
     remains, n_removed, reports = [None] * len(texts), np.zeros(len(texts), np.int64), [[]] * len(texts)
     for row, own in enumerate(found.to_pylist()):
         if own:
-            passages = _join_windows([Passage(**passage) for passage in own])
+            passages = _join_windows({Passage(**passage) for passage in own})
             first_words, end_words = np.array([passage[:2] for passage in passages]).T
             removed = covered(words.counts[row], first_words, end_words)
             remains[row] = without_spans(texts[row].as_py(), *words.characters(row, *runs(removed)))
@@ -319,7 +148,7 @@ def _cut(texts: pa.Array, found: pa.Array) -> tuple:
     return remains, words.counts, n_removed, reports
 
 
-def _join_windows(passages: list[Passage]) -> list[Passage]:
+def _join_windows(passages: set[Passage]) -> list[Passage]:
     """Merge exact passages that overlap in both the text and the source, and sort all by their first word."""
 
     def track(passage: Passage) -> tuple:

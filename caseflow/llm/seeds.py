@@ -1,78 +1,211 @@
-"""K-mer seeds: where enough are shared for a passage, the matches they form, and the joins with their holders."""
+"""Join the seeds of a corpus, to find the stretches of earlier documents that each document is to be aligned with.
+
+1. Every seed is joined with its first holder. Where the seeds of one holder follow each other closely enough, they
+   prove a passage, and the stretch is *settled*. All other shared seeds are *open*.
+2. Most of those are shared by chance, and their first holder can hide the true source. So any two that could be the
+   first and last seed of a passage form a *pair*, which chance doesn't repeat, and every pair is joined with its own
+   first holder. So is every run of ``min_words`` words whose seeds are all shared.
+3. A pair is *wide* if it spans a whole passage that is mostly seeds. Wide pairs that survive the alignments are joined
+   with all the earlier holders that keep them too.
+
+The first two steps give each seed and pair one partner, so text that many documents share costs linear work unless it
+makes wide pairs without making a passage.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.arrays import bounds_of, covered, ranges
+from caseflow.llm.arrays import bounds_of, changes, mix, ranges
+from caseflow.llm.chaining import Alignment
+from caseflow.llm.exchange import ANSWERS, BLOCKS, KEYS, Exchange, first_holders
+from caseflow.llm.kernels import map_texts
+from caseflow.llm.passage_spec import SLACK, PassageSpec
 from caseflow.llm.salting import Salting
-from caseflow.llm.words import ngrams
+from caseflow.llm.words import NON_BLANK, ngrams, split_words
 from caseflow.runtime import materialize
 
-#: Keeps rounding from rejecting what lies exactly on a bound.
-SLACK = 1e-6
-
-
-def dense(shared: np.ndarray, size: int, share: float, min_words: float) -> np.ndarray:
-    """Mark the ``shared`` k-mers, of ``size`` words, that lie in a stretch with enough of them for a passage.
-
-    A stretch of ``n`` words needs ``share * max(n, min_words) - size + 1`` (Jokinen and Ukkonen, 1991).
-    """
-    counts = bounds_of(shared)
-    surplus = counts - share * np.arange(len(counts))
-    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
-    ends = np.searchsorted(-best_ahead, (1 - share) * (size - 1) + SLACK - surplus, "right") - 1
-    starts = np.flatnonzero(counts[ends] - counts >= share * min_words - size + 1 - SLACK)
-    return shared & covered(len(shared), starts, ends[starts])
-
-
-def maximal_matches(codes: np.ndarray, source: np.ndarray, size: int) -> np.ndarray:
-    """All maximal exact matches of ``size`` words or more, as rows of start, end, source start and source end.
-
-    Only their first and last k-mers are paired, so periodic text costs no more than the matches that it has.
-    """
-    kmers = ngrams(codes, size)
-    ranks = np.unique(np.concatenate([kmers, ngrams(source, size)]), return_inverse=True)[1] << 33
-
-    def edges(neighbours: slice) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and diagonals of equal k-mers whose neighbouring words differ."""
-        keys = ranks[: len(kmers)] + np.concatenate([[1 << 32], codes, [1 << 32]])[neighbours]
-        others = ranks[len(kmers) :] + np.concatenate([[3 << 31], source, [3 << 31]])[neighbours]
-        order, rank = np.argsort(others), ranks[: len(kmers)]
-        low, same, after, high = np.searchsorted(others[order], [rank, keys, keys + 1, rank + (1 << 33)])
-        owners, slots = ranges(np.concatenate([low, after]), np.concatenate([same, high]))
-        positions = owners % max(len(kmers), 1)
-        shifts = order[slots] - positions
-        by_diagonal = np.lexsort((positions, shifts))
-        return positions[by_diagonal], shifts[by_diagonal]
-
-    (starts, shifts), (lasts, _) = edges(slice(None, -size - 1)), edges(slice(size + 1, None))
-    return np.column_stack([starts, lasts + size, starts + shifts, lasts + size + shifts])
-
-
-def with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """Keep the rows (``seed``, ``doc_id``, ``position``) whose seed several documents have, and say where it began.
-
-    Adds ``source_id`` and ``source_position``, the first place in the document with the smallest id, and the seed's
-    ``occurrences``. Each row has one partner, so a seed in a million documents gives a million rows, in many tasks.
-    The seeds are computed twice, as they are several times the size of their texts.
-    """
-    firsts = seeds.groupBy("seed").agg(
-        F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))).alias("first"),
-        F.max("doc_id").alias("last_id"),
-        F.count("*").alias("occurrences"),
-    )
-    shared = materialize(firsts.where("first.source_id < last_id").select("seed", "first.*", "occurrences"))
-    return Salting.of(shared, ["seed"], "occurrences").join(seeds, shared, ["seed"])
-
-
-def with_earlier_holders(wanted: DataFrame, places: DataFrame) -> DataFrame:
-    """Pair each document's ``wanted`` seeds with all their ``places`` in documents with a smaller id.
-
-    Both have ``seed``, ``doc_id`` and ``position``. A seed that a document wants twice is paired at its first position.
-    """
-    wanted = materialize(wanted.groupBy("seed", "doc_id").agg(F.min("position").alias("position")))
-    demand = materialize(wanted.groupBy("seed").count())
-    salting = Salting.of(demand, ["seed"], "count")
-    holders = places.select("seed", F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))
-    return salting.join(wanted, holders, ["seed"]).where(F.col("source_id") < F.col("doc_id"))
+#: Seeds that are open in a later document; stretches with their sources; and stretches that alignments have removed.
+_WANTED, _SETTLED, _REMOVED = "wanted", "settled", "removed"
+_WORD_BYTES, _PAIRS_AT_ONCE = 6, 1 << 18
+_STRETCHES = "doc_id long, source_id long, start long, end long"
+
+
+@dataclass(frozen=True)
+class SeedJoin:
+    """The stored answers of both joins, as blocks of a stretch in a document and one in its source."""
+
+    exchange: Exchange
+    answers: DataFrame
+    spec: PassageSpec
+
+    @classmethod
+    def of(cls, docs: DataFrame, spec: PassageSpec) -> Self:
+        """Join the seeds, and then the pairs, of the documents that have an id."""
+        docs = docs.dropna(subset="doc_id")
+        n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        exchange = Exchange.of(docs.sparkSession, n_bytes / _WORD_BYTES)
+
+        def deal_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return exchange.deal(KEYS, (_seeds(batch, spec) for batch in batches))
+
+        anchors = first_holders(exchange, map_texts(docs, deal_seeds, BLOCKS))
+        wanted = exchange.gather(anchors, partial(_tell_holders, exchange=exchange, spec=spec))
+        paired = materialize(exchange.gather(anchors.union(wanted), partial(_pair_seeds, exchange=exchange, spec=spec)))
+        exchange, kind = exchange.holding(paired), F.col("kind")
+        answers = first_holders(exchange, paired.where(kind != _SETTLED))
+        return cls(exchange, answers.union(paired.where(kind == _SETTLED)), spec)
+
+    def stretches(self) -> DataFrame:
+        """Per document: the words ``start`` up to ``end`` of each ``source_id`` that it is anchored to."""
+        return self.exchange.gather(self.answers, partial(_merge_stretches, spec=self.spec), _STRETCHES)
+
+    def further_stretches(self, removed: DataFrame) -> DataFrame:
+        """The same for the wide pairs that overlap none of the ``removed`` rows of an id, a first word and an end."""
+        exchange, spec = self.exchange, self.spec
+
+        def deal_removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return exchange.deal(_REMOVED, (np.array(batch.columns, np.int64) for batch in batches))
+
+        blocks = self.answers.union(removed.mapInArrow(deal_removed, BLOCKS))
+        kept = materialize(exchange.gather(blocks, _kept_wide_pairs, "pair long, doc_id long, start long, end long"))
+        crowds = Salting.of(materialize(kept.groupBy("pair").count()), ["pair"], "count")
+        later = kept.where(F.col("end") - F.col("start") >= spec.min_words).select("pair", "doc_id")
+        return (
+            crowds.join(later, kept.withColumnRenamed("doc_id", "source_id"), ["pair"])
+            .where(F.col("source_id") < F.col("doc_id"))
+            .groupBy("doc_id", "source_id", F.floor(F.col("start") / spec.margin).alias("region"))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .drop("region")
+        )
+
+
+class _Line:
+    """Lays the documents of a range end to end, so far apart that no stretch reaches from one to the next."""
+
+    def __init__(self, *ids: np.ndarray) -> None:
+        self._ids = np.unique(np.concatenate([each[changes(each)] for each in ids]))
+
+    def at(self, ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        return (np.searchsorted(self._ids, ids) << 32) + positions
+
+
+def _seeds(batch: pa.RecordBatch, spec: PassageSpec) -> np.ndarray:
+    words = split_words(batch["text"], NON_BLANK)
+    # A source lacks the words that were inserted into its copy, so it can be shorter than a passage.
+    long = words.counts >= max(spec.min_identity * spec.min_words - SLACK, spec.seed_words)
+    rows, positions = ranges(np.zeros_like(words.counts), np.where(long, words.counts - spec.seed_words + 1, 0))
+    seeds = ngrams(words.hashes, spec.seed_words)[words.bounds[rows] + positions].view(np.int64)
+    return np.stack([seeds, batch["doc_id"].to_numpy()[rows], positions])
+
+
+def _place(starts: np.ndarray, ends: np.ndarray, is_wide: np.ndarray | bool = False) -> np.ndarray:
+    """A stretch as one number."""
+    return starts << 32 | (ends - starts) << 1 | is_wide
+
+
+def _bounds(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return places >> 32, (places >> 32) + ((places & 0xFFFFFFFF) >> 1)
+
+
+def _furthest_end(starts: np.ndarray, ends: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Per point, the greatest end of the stretches that start at or before it."""
+    order = np.argsort(starts)
+    return np.maximum.accumulate(np.append(-1, ends[order]))[np.searchsorted(starts[order], points, "right")]
+
+
+def _settle(anchors: np.ndarray, line: _Line, spec: PassageSpec) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct anchors, which of them are open, and the settled stretches in the form of answers."""
+    anchors = anchors.take(np.lexsort(anchors[[1, 2, 0]]), axis=1)
+    ids, at, sources, source_at = anchors = anchors.compress(changes(*anchors), axis=1)
+    steps, size = np.diff([at, source_at], prepend=0), spec.seed_words
+    edits = steps.max(axis=0) - steps.min(axis=0).clip(max=size)
+    breaks = changes(ids, sources) | (steps.min(axis=0) < 1) | (edits > (1 - spec.min_identity) * spec.min_words + SLACK)
+    first, last = np.flatnonzero(breaks), np.flatnonzero(np.roll(breaks, -1))
+    so_far = np.cumsum(edits * ~breaks)
+    proven = spec.admits(Alignment(at[first], at[last] + size, None, None, so_far[last] - so_far[first]))
+    first, last, points = first[proven], last[proven], line.at(ids, at)
+    is_open = _furthest_end(points[first], points[last], points) < points
+    places = _place(at[first], at[last] + size), _place(source_at[first], source_at[last] + size)
+    return anchors, is_open, np.stack([ids[first], places[0], sources[first], places[1]])
+
+
+def _tell_holders(tables: dict[str, np.ndarray], exchange: Exchange, spec: PassageSpec) -> Iterator[pa.RecordBatch]:
+    """Tell first holders which of their seeds are open, or lie near an open one, in a later document."""
+    line = _Line(tables[ANSWERS][0])
+    anchors, is_open, _ = _settle(tables[ANSWERS], line, spec)
+    points = line.at(*anchors[:2])
+    is_near = _furthest_end(points[is_open] - spec.min_words, points[is_open] + spec.min_words, points) > points
+    holders = anchors[2:].compress(is_near, axis=1)
+    holders = holders.take(np.lexsort(holders[::-1]), axis=1)
+    return exchange.deal(_WANTED, [holders.compress(changes(*holders), axis=1)])
+
+
+def _pair_seeds(tables: dict[str, np.ndarray], exchange: Exchange, spec: PassageSpec) -> Iterator[pa.RecordBatch]:
+    """The settled stretches, and the keys of all pairs. A seed is known by the place of its first holder."""
+    answers, wanted = tables.get(ANSWERS, np.zeros((4, 0), np.int64)), tables.get(_WANTED, np.zeros((2, 0), np.int64))
+    line = _Line(answers[0], wanted[0])
+    anchors, is_open, settled = _settle(answers, line, spec)
+    yield from exchange.deal(_SETTLED, [settled])
+    ids, at, sources, source_at = np.hstack([anchors, np.vstack([wanted, wanted])])
+    points, seeds = line.at(ids, at), mix(mix(sources) + source_at.view(np.uint64))
+    order = np.argsort(points, kind="stable")
+    order = order[changes(points[order], seeds[order])]
+    is_open = np.append(is_open, np.ones(wanted.shape[1], bool))
+    yield from exchange.deal(KEYS, _pairs(*(each[order] for each in (ids, points, seeds, is_open)), spec))
+
+
+def _pairs(
+    ids: np.ndarray, points: np.ndarray, seeds: np.ndarray, is_open: np.ndarray, spec: PassageSpec
+) -> Iterator[np.ndarray]:
+    """Each document's distinct pairs that hold an open seed, and enough seeds for their span, in bounded batches."""
+    size, numbers = spec.seed_words, np.arange(len(points))
+    next_open = np.minimum.accumulate(np.where(is_open, numbers, len(points))[::-1])[::-1]
+    ends = np.searchsorted(points, points + spec.margin - size, "right")
+    starts = np.minimum(np.maximum(numbers + spec.least_shared(size) - 1, next_open), ends)
+    covered, sums = np.cumsum(np.diff(points, prepend=0).clip(max=size)), np.cumsum(seeds)
+    for batch in np.split(numbers, np.flatnonzero(changes(bounds_of(ends - starts)[:-1] // _PAIRS_AT_ONCE))[1:]):
+        owners, last = ranges(starts[batch], ends[batch])
+        first = batch[owners]
+        spans = points[last] - points[first] + size
+        is_dense = last - first + size >= spec.intact_share(size) * spans / spec.spread - SLACK
+        first, last, spans = first[is_dense], last[is_dense], spans[is_dense]
+        least_covered = (2 * spec.min_identity - 1) * np.maximum(spans / spec.spread, spec.min_words) - SLACK
+        is_wide = covered[last] - covered[first] + size >= least_covered
+        is_wide &= spans >= math.ceil(spec.min_identity * spec.min_words - SLACK)
+        keys, at = mix(seeds[first] + mix(seeds[last])), points[first] & 0xFFFFFFFF
+        pairs = np.stack([keys.view(np.int64), ids[first], _place(at, at + spans, is_wide)])
+        is_whole = (spans == spec.min_words) & (last - first + size == spans)
+        windows = pairs.compress(is_whole, axis=1)
+        windows[0] ^= mix(sums[last[is_whole]] - sums[first[is_whole]]).view(np.int64)
+        pairs = np.hstack([pairs, windows])
+        yield pairs.compress(~pd.Index(pairs[0] + pairs[1]).duplicated(), axis=1)
+
+
+def _merge_stretches(tables: dict[str, np.ndarray], spec: PassageSpec) -> Iterator[pa.RecordBatch]:
+    """Join the stretches of a source whose margins meet. The words between all others needn't travel."""
+    answers = np.hstack(list(tables.values()))
+    ids, _, sources, places = answers.take(np.lexsort(answers[[3, 2, 0]]), axis=1)
+    (starts, ends), apart = _bounds(places), np.cumsum(changes(ids, sources)) << 32
+    reach = np.maximum.accumulate(apart + ends + 2 * spec.margin)
+    first = np.flatnonzero(np.append(True, (apart + starts)[1:] > reach[:-1]))
+    merged = ids[first], sources[first], starts[first], np.maximum.reduceat(ends, first)
+    yield pa.record_batch(list(merged), names=["doc_id", "source_id", "start", "end"])
+
+
+def _kept_wide_pairs(tables: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    answers, removed = tables.get(ANSWERS, np.zeros((4, 0), np.int64)), tables.get(_REMOVED, np.zeros((3, 0), np.int64))
+    ids, places, sources, source_places = answers.compress(answers[1] & 1, axis=1)
+    line, (starts, ends) = _Line(ids, removed[0]), _bounds(places)
+    reach = _furthest_end(line.at(*removed[:2]), line.at(*removed[::2]), line.at(ids, ends - 1))
+    pairs = mix(mix(sources) + source_places.view(np.uint64)).view(np.int64)
+    kept = [column[reach <= line.at(ids, starts)] for column in (pairs, ids, starts, ends)]
+    yield pa.record_batch(kept, names=["pair", "doc_id", "start", "end"])

@@ -4,15 +4,26 @@ from collections import defaultdict
 from random import Random
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
-from caseflow.llm import passages, queries
+from caseflow.llm import exchange, matching, passages, queries
 from caseflow.llm.chaining import Alignment, align, chain, exact_matches
+from caseflow.llm.exchange import KEYS
+from caseflow.llm.passage_spec import PassageSpec
 from caseflow.llm.passages import remove_repeated_passages
 from tests.llm.support import ODD_ROWS, by_id, documents, edited, prose, shared_rows
 from tests.support import data_folder
 
 
+@pytest.fixture
+def aligned(monkeypatch):
+    """Gives the stretches of sources that have been aligned."""
+    align_stretches = Mock(wraps=passages._align)
+    monkeypatch.setattr(passages, "_align", align_stretches)
+    return lambda: [row for call in align_stretches.call_args_list for row in call.args[1].collect()]
+
+
 def _edit_distance(left: list, right: list) -> int:
     row = list(range(len(right) + 1))
     for i, word in enumerate(left, start=1):
@@ -152,16 +163,85 @@ def test_short_edited_passages_go_whenever_their_edit_distance_allows(spark):
             assert _edit_distance(texts[doc_id][first:end], texts[source_id][source_first:source_end]) <= edits
 
 
-def test_distant_quotes_fetch_only_their_own_stretches_of_a_long_source(spark, monkeypatch):
-    align_pairs = Mock(wraps=passages._align_pairs)
-    monkeypatch.setattr(passages, "_align_pairs", align_pairs)
+def test_distant_quotes_fetch_only_their_own_stretches_of_a_long_source(spark, aligned):
     book = prose(1, 20_000)
     quotes = [*book[-70:], "and", *book[:60], "also", *edited(book[9000:9100], [50])]
     found = by_id(remove_repeated_passages(documents(spark, [(1, book), (2, quotes)])))
     assert found[2].text.split() == ["and", "also"] and found[1].n_removed_words == 0
     assert [passage.source_first_word for passage in found[2].passages] == [19_930, 0, 9000]
-    stretches = align_pairs.call_args.args[1].where("doc_id = 2").select("anchors.source_position").collect()
-    assert len(stretches) == 3 and all(max(places) - min(places) < 100 for (places,) in stretches)
+    assert sorted((row.start, row.end) for row in aligned()) == [(0, 60), (9000, 9100), (19_930, 20_000)]
+
+
+def _repeated_words(words: list[str], source: list[str]) -> set[int]:
+    """The words of all passages, from the edit distances of every stretch with every stretch of the source."""
+    equal = np.equal.outer(words, source)
+    firsts, source_firsts = np.nonzero(equal)
+    columns, found = np.arange(len(source) + 1), set()
+    rows = np.where(columns == source_firsts[:, None], 0, 999)
+    for at, matches in enumerate(equal):
+        begun, lengths = firsts <= at, at + 1 - firsts
+        is_passage = (lengths >= 50) & (5 * rows[:, :-1][:, matches].min(axis=1, initial=999) <= lengths)
+        found.update(range(firsts[is_passage].min(initial=at + 1), at + 1))
+        following = rows[begun] + 1
+        following[:, 1:] = np.minimum(following[:, 1:], rows[begun, :-1] + ~matches)
+        rows[begun] = np.minimum.accumulate(following - columns, axis=1) + columns
+    return found
+
+
+def test_a_corpus_of_common_lines_agrees_with_an_alignment_of_all_pairs(spark):
+    random, lines = Random(1), [[f"l{line}w{at}" for at in range(size)] for line, size in enumerate([9, 13, 18, 24, 31])]
+    texts = []
+    for doc_id in range(70):
+        words = [word for line in random.sample(lines, random.randint(2, 4)) for word in line]
+        texts.append([word + str(doc_id) * (word[0] == "x") for word in _mutated(words, random.randint(0, 7), random)])
+    found = by_id(remove_repeated_passages(documents(spark, enumerate(texts))))
+    expected = [set().union(*(_repeated_words(words, source) for source in texts[:i])) for i, words in enumerate(texts)]
+    removed = [{at for each in found[i].passages for at in range(each.first_word, each.end_word)} for i in range(70)]
+    assert [bool(words) for words in removed] == [bool(words) for words in expected] and 10 < sum(map(bool, expected)) < 60
+    assert all(map(set.issubset, removed, expected)) and sum(map(len, removed)) > 0.97 * sum(map(len, expected))
+
+
+def test_a_footer_in_ten_thousand_documents_costs_linear_work(spark, aligned):
+    rows = [(doc_id, [*prose(doc_id, 40), *prose(-1, 30)]) for doc_id in range(2, 10_002)]
+    assert remove_repeated_passages(documents(spark, rows)).where("n_removed_words > 0").isEmpty()
+    # Besides the footer's first holder, a document meets the first whose last own word is the same as its own.
+    assert len(aligned()) < 2 * len(rows)
+
+
+def test_long_logs_are_matched_along_their_best_diagonals(monkeypatch):
+    def log(seed: int, n_lines: int) -> np.ndarray:
+        lines = np.tile(np.arange(1000, 1010, dtype=np.uint32), (n_lines, 1))
+        lines[:, 4] = np.random.default_rng(seed).integers(1000, size=n_lines)
+        return lines.ravel()
+
+    chained = Mock(wraps=chain)
+    monkeypatch.setattr(matching, "chain", chained)
+    target = matching.Target(log(0, 18_000), PassageSpec())
+    target.compare(1, 0, log(1, 17_000))
+    assert sum(passage.end_word - passage.first_word for passage in target.passages) >= 180_000
+    assert sum(len(call.args[0]) for call in chained.call_args_list) < 3 * 18_000
+
+
+def test_batches_of_anchors_hold_every_pair_of_equal_kmers_once():
+    kmers, others = np.random.default_rng(0).integers(6, size=(2, 90))
+    batches = matching.anchor_batches(kmers, others, np.arange(90), np.arange(90) < 10, size=1)
+    pairs = sorted(pair for batch in batches for pair in zip(*batch))
+    assert pairs == [(at, there) for at in range(10, 90) for there in range(90) if kmers[at] == others[there]]
+
+
+def test_first_holders_are_found_through_several_hops_and_crowds(spark):
+    random, hops = np.random.default_rng(0), exchange.Exchange(first_bits=1, bits=3)
+    keys = random.integers(-(2**63), 2**63, 300)[np.minimum(random.integers(450, size=3000), 299)]
+    entries = np.stack([keys, random.integers(-500, 500, 3000), np.arange(3000)])
+
+    def deal(batches):
+        return hops.deal(KEYS, (entries[:, batch["id"].to_numpy()] for batch in batches))
+
+    dealt = spark.range(3000, numPartitions=3).mapInArrow(deal, exchange.BLOCKS)
+    blocks = exchange.first_holders(hops, dealt).collect()
+    firsts = {key: holder for key, *holder in sorted(entries.T.tolist(), reverse=True)}
+    expected = [[*holder, *firsts[key]] for key, *holder in entries.T.tolist() if firsts[key][0] < holder[0]]
+    assert sorted(answer for row in blocks for answer in exchange._unpack(row.data).T.tolist()) == sorted(expected)
 
 
 def test_an_empty_table(spark):
