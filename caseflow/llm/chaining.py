@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 #: Chaining costs this much of a matched word for each word skipped on either side.
 _GAP_COST = 0.1
@@ -142,6 +143,21 @@ def align(words: list[int], source: list[int], links: Sequence[Alignment], min_i
     yield forwards(passage, len(words), len(source), _END_PATIENCE)[0]
 
 
+def may_widen(
+    codes: np.ndarray, source: np.ndarray, matches: Sequence[Alignment], min_words: int, min_identity: float
+) -> np.ndarray:
+    """Mark the matches through which ``widen`` could find a passage, at a small part of its cost.
+
+    A word takes an edit for certain if it equals none of the source's words within the band of diagonals.
+    """
+    reach, allowance, lengths = 2 * min_words, 1 - min_identity, np.array([match.length for match in matches])
+    own, other = _surroundings(codes, source, matches, reach, round(reach * allowance))
+    is_met, steps = (sliding_window_view(other, own.shape)[:, 0] == own).any(axis=0), np.arange(reach + 1)[:, None]
+    left, right = np.hsplit(allowance * steps - np.cumulative_sum(~is_met, axis=0, include_initial=True), 2)
+    lacking, each = np.maximum(min_words - lengths - steps, 0), np.arange(len(matches))
+    return (left + np.maximum.accumulate(right[::-1])[::-1][lacking, each]).max(axis=0) + allowance * lengths > -1e-6
+
+
 def widen(
     codes: np.ndarray, source: np.ndarray, matches: Sequence[Alignment], min_words: int, min_identity: float
 ) -> list[Alignment]:
@@ -153,8 +169,8 @@ def widen(
     starts, ends, source_starts, source_ends, _ = np.array(matches).T
     steps, allowance, each = np.arange(2 * min_words + 1)[:, None], 1 - min_identity, np.arange(len(matches))
     limits = 2 * min_words, round(2 * min_words * allowance)
-    left_edits, left_shifts = _extensions(codes, source, starts - 1, source_starts - 1, -1, *limits)
-    right_edits, right_shifts = _extensions(codes, source, ends, source_ends, 1, *limits)
+    extended = _extensions(*_surroundings(codes, source, matches, *limits))
+    (left_edits, right_edits), (left_shifts, right_shifts) = (np.hsplit(table, 2) for table in extended)
     lacking, right_scores = np.maximum(min_words - (ends - starts) - steps, 0), allowance * steps - right_edits
     best_beyond = np.maximum.accumulate(right_scores[::-1])[::-1]
     left = np.argmax(allowance * steps - left_edits + best_beyond[lacking, each], axis=0)
@@ -164,22 +180,28 @@ def widen(
     return [Alignment(*row) for row in np.column_stack([starts - left, ends + right, *source_range, edits]).tolist()]
 
 
-def _extensions(
-    codes: np.ndarray, source: np.ndarray, at: np.ndarray, source_at: np.ndarray, direction: int, reach: int, band: int
+def _surroundings(
+    codes: np.ndarray, source: np.ndarray, matches: Sequence[Alignment], reach: int, band: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per number of words and origin: the fewest edits of an extension that ends in equal words, and its diagonal.
+    """The words going outwards from matches, as columns for their left and then their right sides.
 
-    This fills the edit-distance tables of all origins at once, and is exact for up to ``band`` edits.
+    Those of the source begin ``band`` words earlier and end as many later.
     """
+    starts, ends, source_starts, source_ends, _ = np.array(matches).T
+    outwards = np.arange(-band, reach + band)[:, None] * np.repeat([-1, 1], len(matches))
+    own = _read(codes, np.append(starts - 1, ends) + outwards[band : band + reach], -1)
+    return own, _read(source, np.append(source_starts - 1, source_ends) + outwards, -2)
+
 
-    def read(values: np.ndarray, origins: np.ndarray, steps: np.ndarray, outside: int) -> np.ndarray:
-        places = origins + direction * steps[:, None]
-        return np.where((places >= 0) & (places < len(values)), values.take(places, mode="clip"), np.int64(outside))
+def _extensions(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per number of words and column: the fewest edits of an extension that ends in equal words, and its diagonal.
 
-    own, other = read(codes, at, np.arange(reach), -1), read(source, source_at, np.arange(-band, reach + band), -2)
+    This fills the edit-distance tables of all ``_surroundings`` at once, and is exact for as many edits as their band.
+    """
+    (reach, size), band = own.shape, (len(other) - len(own)) // 2
     diagonals = np.arange(-band, band + 1, dtype=np.int32)[:, None]
-    row = np.where(diagonals >= 0, diagonals, _UNREACHABLE).repeat(len(at), axis=1)
-    edits, shifts = np.full((reach + 1, len(at)), _UNREACHABLE), np.zeros((reach + 1, len(at)), np.int64)
+    row = np.where(diagonals >= 0, diagonals, _UNREACHABLE).repeat(size, axis=1)
+    edits, shifts = np.full((reach + 1, size), _UNREACHABLE), np.zeros((reach + 1, size), np.int64)
     edits[0] = 0
     for taken in range(reach):
         equal = other[taken : taken + len(diagonals)] == own[taken]
@@ -193,6 +215,10 @@ def _extensions(
     return edits, shifts
 
 
+def _read(values: np.ndarray, places: np.ndarray, outside: int) -> np.ndarray:
+    return np.where((places >= 0) & (places < len(values)), values.take(places, mode="clip"), np.int64(outside))
+
+
 def _trim(match: Alignment) -> Alignment:
     cut = min(_OVERLAP, (match.length - 1) // 2)
     return Alignment(match.start + cut, match.end - cut, match.source_start + cut, match.source_end - cut)

@@ -56,7 +56,7 @@ class Exchange:
 
     def holding(self, blocks: DataFrame) -> Self:
         """The same with enough ranges to gather these stored blocks."""
-        return replace(self, bits=max(self.first_bits, _bits_for(blocks.agg(F.sum("size")).first()[0] or 0)))
+        return replace(self, bits=max(self.first_bits, _bits_for(count_entries(blocks))))
 
     def deal(self, kind: str, tables: Iterable[np.ndarray], bits: int | None = None) -> Iterator[pa.RecordBatch]:
         """Turn entries into blocks, a slab at a time. Of a crowded key, only the slab's first holder travels on."""
@@ -101,6 +101,11 @@ class Exchange:
         return _by_range(blocks, bits).mapInArrow(deal_again, BLOCKS)
 
 
+def count_entries(blocks: DataFrame) -> int:
+    """The entries of some stored blocks."""
+    return blocks.agg(F.sum("size")).first()[0] or 0
+
+
 def first_holders(exchange: Exchange, blocks: DataFrame) -> DataFrame:
     """Answer the entries of ``KEYS`` whose key an earlier document has, with its first place in the earliest.
 
@@ -111,7 +116,8 @@ def first_holders(exchange: Exchange, blocks: DataFrame) -> DataFrame:
         keys, holders = tables[KEYS][0], tables[KEYS][1:]
         numbers, firsts = _firsts(keys | 1, holders)
         later = np.flatnonzero(holders[0] > firsts[0][numbers])
-        yield from exchange.deal(ANSWERS, [np.vstack([holders[:, later], firsts[:, numbers[later]]])])
+        slabs = np.split(later, range(_SLAB_ENTRIES, len(later), _SLAB_ENTRIES))
+        yield from exchange.deal(ANSWERS, (np.vstack([holders[:, own], firsts[:, numbers[own]]]) for own in slabs))
         awaited = {keys[at]: numbers[at] for at in np.flatnonzero(keys & 1)}
         yield _blocks((_FIRST, 0, key, firsts[:, [number]]) for key, number in awaited.items())
 
@@ -188,7 +194,7 @@ def _pack(table: np.ndarray) -> bytes:
     changed = np.array(table, order="C")
     changed[:, 1:] ^= table[:, :-1]
     planes = changed.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1).copy()
-    return b"".join([np.array(table.shape).tobytes(), *(pa.compress(row.ravel(), "zstd", True) for row in planes)])
+    return b"".join([np.array(table.shape).tobytes(), *map(pa.Codec("zstd").compress, planes.reshape(len(table), -1))])
 
 
 def _unpack(data: bytes) -> np.ndarray:

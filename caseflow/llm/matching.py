@@ -1,13 +1,13 @@
 """Find all the passages that one text repeats from some stretches of its sources."""
 
 from collections.abc import Iterator
-from functools import cached_property
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 
 from caseflow.llm.arrays import bounds_of, changes, covered, ranges
-from caseflow.llm.chaining import Alignment, align, chain, exact_matches, widen
+from caseflow.llm.chaining import Alignment, align, chain, exact_matches, may_widen, widen
 from caseflow.llm.passage_spec import SLACK, PassageSpec
 from caseflow.llm.words import ngrams
 
@@ -34,18 +34,27 @@ class Target:
     def __init__(self, codes: np.ndarray, spec: PassageSpec) -> None:
         self.passages: list[Passage] = []
         self._codes, self._spec, self._removed = codes, spec, np.zeros(len(codes), bool)
+        self._kmers = _short_hashes(codes, spec.match_words)
 
     def compare(self, source_id: int, offset: int, source: np.ndarray) -> None:
         """Align the words of a source from ``offset`` on with the parts of the text that share k-mers with them."""
-        spec, (order, kmers) = self._spec, self._index
-        wanted, least = np.unique(ngrams(source, spec.match_words)), spec.least_shared(spec.match_words)
-        low, high = np.searchsorted(kmers, wanted), np.searchsorted(kmers, wanted, "right")
-        if np.sum(high - low) < least:
+        spec, least = self._spec, self._spec.least_shared(self._spec.match_words)
+        if len(source) == len(self._codes) >= spec.min_words and not self.passages and (source == self._codes).all():
+            self._removed[:] = True
+            self.passages.append(Passage(0, len(source), source_id, offset, offset + len(source), 0))
             return
-        hits = np.sort(order[ranges(low, high)[1]])
+        in_source = np.zeros(1 << 16, bool)
+        in_source[_short_hashes(source, spec.match_words)] = True
+        if len(hits := np.flatnonzero(in_source[self._kmers])) < least:
+            return
+        # Any passage holds that many hits within twice its least length.
+        groups = np.flatnonzero(hits[least - 1 :] - hits[: len(hits) - least + 1] < 2 * spec.min_words)
+        if not len(groups):
+            return
+        hits = hits[covered(len(hits), groups, groups + least)]
         for near in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * spec.margin) + 1):
             start, end = max(int(near[0]) - spec.margin, 0), near[-1] + spec.margin
-            if len(near) >= least and not self._removed[near[0] : near[-1] + spec.match_words].all():
+            if not self._removed[near[0] : near[-1] + spec.match_words].all():
                 removed = self._removed[start:end]
                 for found in _alignments(self._codes[start:end], source, removed, spec):
                     if spec.admits(found) and not removed[found.start : found.end].all():
@@ -53,30 +62,11 @@ class Target:
                         there = offset + found.source_start, offset + found.source_end, found.edits
                         self.passages.append(Passage(start + found.start, start + found.end, source_id, *there))
 
-    @cached_property
-    def _index(self) -> tuple[np.ndarray, np.ndarray]:
-        kmers = ngrams(self._codes, self._spec.match_words)
-        order = np.argsort(kmers)
-        return order, kmers[order]
-
-
-def dense(shared: np.ndarray, size: int, share: float, min_words: float) -> np.ndarray:
-    """Mark the ``shared`` k-mers, of ``size`` words, that lie in a stretch with enough of them for a passage.
-
-    A stretch of ``n`` words needs ``share * max(n, min_words) - size + 1`` (Jokinen and Ukkonen, 1991).
-    """
-    counts = bounds_of(shared)
-    surplus = counts - share * np.arange(len(counts))
-    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
-    ends = np.searchsorted(-best_ahead, (1 - share) * (size - 1) + SLACK - surplus, "right") - 1
-    starts = np.flatnonzero(counts[ends] - counts >= share * min_words - size + 1 - SLACK)
-    return shared & covered(len(shared), starts, ends[starts])
-
 
 def anchor_batches(
     kmers: np.ndarray, others: np.ndarray, positions: np.ndarray, removed: np.ndarray, size: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pair some positions with all equal k-mers of the source, in batches, for as long as they aren't ``removed``.
+    """Pair the k-mers of a text with all equal k-mers of the source, in batches, for as long as they aren't ``removed``.
 
     The n-th occurrence of a k-mer meets its n-th occurrence in the source first, and then the nearest others. So the
     first batch has the diagonals along which repetitive texts agree, and few of all the pairs are ever made.
@@ -85,9 +75,9 @@ def anchor_batches(
     ranks[own_order] = ranks - np.searchsorted(kmers[own_order], kmers[own_order])
     low = np.searchsorted(others[order], kmers)
     counts, tried = np.searchsorted(others[order], kmers, "right") - low, 0
-    while True:
+    while len(positions := positions[counts[positions] > tried]):
         is_removed = removed[positions[:, None] + np.arange(size)].all(axis=1)
-        if not len(positions := positions[(counts[positions] > tried) & ~is_removed]):
+        if not len(positions := positions[~is_removed]):
             return
         turns = np.arange(tried, tried + max(min(_ANCHORS_AT_ONCE // len(positions), 4 * tried), 1))
         turn, at = (each.ravel() for each in np.meshgrid(turns, positions, indexing="ij"))
@@ -95,29 +85,47 @@ def anchor_batches(
         yield at, order[low[at] + (ranks[at] + (turn + 1) // 2 * (-1) ** turn) % counts[at]]
 
 
+def _short_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """Sixteen bits for each k-mer, which rule out most of those that another text lacks."""
+    count = max(len(codes) - size + 1, 0)
+    return sum(codes[offset : offset + count] * (2 * offset + 1) for offset in range(size)).astype(np.uint16)
+
+
 def _alignments(codes: np.ndarray, source: np.ndarray, removed: np.ndarray, spec: PassageSpec) -> Iterator[Alignment]:
     """Batch by batch: the aligned chains, then the best passage through each match that isn't ``removed`` by then.
 
-    Matches in stretches that share too few k-mers or words with the source for any passage are left out.
+    Chains that add less than half a passage are left to the second step, which takes many matches at once.
     """
-
-    def close(own: np.ndarray, others: np.ndarray, size: int) -> np.ndarray:
-        others = np.sort(others)
-        shared = others.take(np.searchsorted(others, own), mode="clip") == own
-        return dense(shared, size, spec.intact_share(size), spec.min_words)
-
-    size = spec.match_words
-    kmers, others = ngrams(codes, size), ngrams(source, size)
-    if not (possible := close(codes, source, 1)[: len(kmers)]).any():
+    size, limits = spec.match_words, (spec.min_words, spec.min_identity)
+    known = np.sort(source)
+    is_shared = known.take(np.searchsorted(known, codes), mode="clip") == codes
+    if not (possible := _dense(is_shared, spec)[: len(codes) - size + 1]).any():
         return
     words, source_words = codes.tolist(), source.tolist()
-    for at, there in anchor_batches(kmers, others, np.flatnonzero(possible & close(kmers, others, size)), removed, size):
+    for at, there in anchor_batches(ngrams(codes, size), ngrams(source, size), np.flatnonzero(possible), removed, size):
         leading = changes(at - np.arange(len(at)), there - at)
-        matches = sorted(exact_matches(words, source_words, zip(at[leading].tolist(), there[leading].tolist()), size))
+        found = exact_matches(words, source_words, zip(at[leading].tolist(), there[leading].tolist()), size)
+        matches = [match for match in found if match.length >= spec.min_words]
+        for short in _in_blocks([match for match in found if match.length < spec.min_words]):
+            matches += compress(short, may_widen(codes, source, short, *limits))
+        matches.sort()
         for links in chain(matches):
-            if not removed[links[0].start : links[-1].end].all():
+            if 2 * np.count_nonzero(~removed[links[0].start : links[-1].end]) >= spec.min_words:
                 yield from align(words, source_words, links, spec.min_identity)
-        for first in range(0, len(matches), _MATCHES_AT_ONCE):
-            if left := [m for m in matches[first : first + _MATCHES_AT_ONCE] if not removed[m.start : m.end].all()]:
-                widened = filter(spec.admits, widen(codes, source, left, spec.min_words, spec.min_identity))
+        for block in _in_blocks(matches):
+            if left := [match for match in block if not removed[match.start : match.end].all()]:
+                widened = filter(spec.admits, widen(codes, source, left, *limits))
                 yield from sorted(widened, key=lambda found: (found.edits, -found.length))
+
+
+def _dense(is_shared: np.ndarray, spec: PassageSpec) -> np.ndarray:
+    """Mark the shared words that lie in a stretch with enough of them for a passage."""
+    counts = bounds_of(is_shared)
+    surplus = counts - spec.min_identity * np.arange(len(counts))
+    ends = np.searchsorted(-np.maximum.accumulate(surplus[::-1])[::-1], SLACK - surplus, "right") - 1
+    starts = np.flatnonzero(counts[ends] - counts >= spec.shortest_source)
+    return is_shared & covered(len(is_shared), starts, ends[starts])
+
+
+def _in_blocks(matches: list[Alignment]) -> Iterator[list[Alignment]]:
+    return (matches[first : first + _MATCHES_AT_ONCE] for first in range(0, len(matches), _MATCHES_AT_ONCE))

@@ -45,6 +45,11 @@ class PassageSpec:
         sizes = range(1, self.min_words + 1)
         return max((size for size in sizes if 4 * self.least_shared(size) >= self.min_words), default=1)
 
+    @property
+    def shortest_source(self) -> int:
+        """A source lacks the words that were inserted into its copy, so it can be shorter than a passage."""
+        return math.ceil(self.min_identity * self.min_words - SLACK)
+
     @property
     def spread(self) -> float:
         """How much longer a source can be, as it also has the words that were deleted from its copy."""

@@ -12,11 +12,11 @@ The first two steps give each seed and pair one partner, so text that many docum
 makes wide pairs without making a passage.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from itertools import chain
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -24,18 +24,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.arrays import bounds_of, changes, mix, ranges
+from caseflow.llm.arrays import bounds_of, changes, covered, mix, ranges, runs
 from caseflow.llm.chaining import Alignment
-from caseflow.llm.exchange import ANSWERS, BLOCKS, KEYS, Exchange, first_holders
+from caseflow.llm.exchange import ANSWERS, BLOCKS, KEYS, Exchange, count_entries, first_holders
 from caseflow.llm.kernels import map_texts
 from caseflow.llm.passage_spec import SLACK, PassageSpec
 from caseflow.llm.salting import Salting
 from caseflow.llm.words import NON_BLANK, ngrams, split_words
-from caseflow.runtime import materialize
+from caseflow.runtime import materialize, scratch_folder, scratch_scope
 
-#: Seeds that are open in a later document; stretches with their sources; and stretches that alignments have removed.
-_WANTED, _SETTLED, _REMOVED = "wanted", "settled", "removed"
-_WORD_BYTES, _PAIRS_AT_ONCE = 6, 1 << 18
+#: Seeds with their first holders, and as those are told of them; stretches with their sources; and removed stretches.
+_SHARED, _WANTED, _SETTLED, _REMOVED = "shared", "wanted", "settled", "removed"
+#: Guesses that size the exchanges.
+_WORD_BYTES, _PAIRS_PER_SEED = 6, 3
+_PAIRS_AT_ONCE = 1 << 18
 _STRETCHES = "doc_id long, source_id long, start long, end long"
 
 
@@ -50,19 +52,22 @@ class SeedJoin:
     @classmethod
     def of(cls, docs: DataFrame, spec: PassageSpec) -> Self:
         """Join the seeds, and then the pairs, of the documents that have an id."""
-        docs = docs.dropna(subset="doc_id")
+        spark, docs = docs.sparkSession, docs.dropna(subset="doc_id")
         n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        exchange = Exchange.of(docs.sparkSession, n_bytes / _WORD_BYTES)
+        exchange = Exchange.of(spark, n_bytes / _WORD_BYTES)
 
         def deal_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return exchange.deal(KEYS, (_seeds(batch, spec) for batch in batches))
 
-        anchors = first_holders(exchange, map_texts(docs, deal_seeds, BLOCKS))
-        wanted = exchange.gather(anchors, partial(_tell_holders, exchange=exchange, spec=spec))
-        paired = materialize(exchange.gather(anchors.union(wanted), partial(_pair_seeds, exchange=exchange, spec=spec)))
-        exchange, kind = exchange.holding(paired), F.col("kind")
-        answers = first_holders(exchange, paired.where(kind != _SETTLED))
-        return cls(exchange, answers.union(paired.where(kind == _SETTLED)), spec)
+        folder, is_settled = scratch_folder(spark, "answers"), F.col("kind") == _SETTLED
+        with scratch_scope(spark):
+            anchors = first_holders(exchange, map_texts(docs, deal_seeds, BLOCKS))
+            judged = materialize(exchange.gather(anchors, partial(_open_seeds, exchange=exchange, spec=spec)))
+            for_pairs = Exchange.of(spark, _PAIRS_PER_SEED * count_entries(judged))
+            pairs = materialize(exchange.gather(judged, partial(_pair_seeds, exchange=for_pairs, spec=spec)))
+            for_pairs = for_pairs.holding(pairs)
+            first_holders(for_pairs, pairs.where(~is_settled)).union(pairs.where(is_settled)).write.parquet(folder)
+        return cls(for_pairs, spark.read.schema(BLOCKS).parquet(folder), spec)
 
     def stretches(self) -> DataFrame:
         """Per document: the words ``start`` up to ``end`` of each ``source_id`` that it is anchored to."""
@@ -88,6 +93,20 @@ class SeedJoin:
         )
 
 
+class _Seeds(NamedTuple):
+    """Shared seeds in order of their ``points`` on a line."""
+
+    ids: np.ndarray
+    points: np.ndarray
+    seeds: np.ndarray
+    is_open: np.ndarray
+
+    def keys(self, first: np.ndarray, last: np.ndarray, size: int, is_wide: np.ndarray | bool = False) -> np.ndarray:
+        """The entries of some pairs."""
+        places = _place(self.points[first] & 0xFFFFFFFF, (self.points[last] & 0xFFFFFFFF) + size, is_wide)
+        return np.stack([mix(3 * self.seeds[first] + self.seeds[last]).view(np.int64), self.ids[first], places])
+
+
 class _Line:
     """Lays the documents of a range end to end, so far apart that no stretch reaches from one to the next."""
 
@@ -100,8 +119,7 @@ class _Line:
 
 def _seeds(batch: pa.RecordBatch, spec: PassageSpec) -> np.ndarray:
     words = split_words(batch["text"], NON_BLANK)
-    # A source lacks the words that were inserted into its copy, so it can be shorter than a passage.
-    long = words.counts >= max(spec.min_identity * spec.min_words - SLACK, spec.seed_words)
+    long = words.counts >= max(spec.shortest_source, spec.seed_words)
     rows, positions = ranges(np.zeros_like(words.counts), np.where(long, words.counts - spec.seed_words + 1, 0))
     seeds = ngrams(words.hashes, spec.seed_words)[words.bounds[rows] + positions].view(np.int64)
     return np.stack([seeds, batch["doc_id"].to_numpy()[rows], positions])
@@ -129,65 +147,76 @@ def _settle(anchors: np.ndarray, line: _Line, spec: PassageSpec) -> tuple[np.nda
     steps, size = np.diff([at, source_at], prepend=0), spec.seed_words
     edits = steps.max(axis=0) - steps.min(axis=0).clip(max=size)
     breaks = changes(ids, sources) | (steps.min(axis=0) < 1) | (edits > (1 - spec.min_identity) * spec.min_words + SLACK)
-    first, last = np.flatnonzero(breaks), np.flatnonzero(np.roll(breaks, -1))
-    so_far = np.cumsum(edits * ~breaks)
+    so_far, points, along = np.cumsum(edits * ~breaks), line.at(ids, at), (np.cumsum(breaks) << 32) + at
+    # Each whole chain is tried, and the shortest part of one that is long enough, from each of its seeds.
+    first = np.append(np.flatnonzero(breaks), np.arange(len(at)))
+    last = np.append(np.flatnonzero(np.roll(breaks, -1)), np.searchsorted(along, along + spec.min_words - size))
+    last = last.clip(max=len(at) - 1)
     proven = spec.admits(Alignment(at[first], at[last] + size, None, None, so_far[last] - so_far[first]))
-    first, last, points = first[proven], last[proven], line.at(ids, at)
+    proven &= along[last] - along[first] < 1 << 31
+    first, last = runs(covered(len(at), first[proven], last[proven]))
     is_open = _furthest_end(points[first], points[last], points) < points
     places = _place(at[first], at[last] + size), _place(source_at[first], source_at[last] + size)
     return anchors, is_open, np.stack([ids[first], places[0], sources[first], places[1]])
 
 
-def _tell_holders(tables: dict[str, np.ndarray], exchange: Exchange, spec: PassageSpec) -> Iterator[pa.RecordBatch]:
-    """Tell first holders which of their seeds are open, or lie near an open one, in a later document."""
+def _open_seeds(tables: dict[str, np.ndarray], exchange: Exchange, spec: PassageSpec) -> Iterator[pa.RecordBatch]:
+    """The settled stretches, and the seeds that are open or near an open one, of which their first holders are told."""
     line = _Line(tables[ANSWERS][0])
-    anchors, is_open, _ = _settle(tables[ANSWERS], line, spec)
+    anchors, is_open, settled = _settle(tables[ANSWERS], line, spec)
+    yield from exchange.deal(_SETTLED, [settled])
     points = line.at(*anchors[:2])
     is_near = _furthest_end(points[is_open] - spec.min_words, points[is_open] + spec.min_words, points) > points
-    holders = anchors[2:].compress(is_near, axis=1)
-    holders = holders.take(np.lexsort(holders[::-1]), axis=1)
-    return exchange.deal(_WANTED, [holders.compress(changes(*holders), axis=1)])
+    seeds = np.vstack([anchors.compress(is_near, axis=1), is_open[is_near]])
+    yield from exchange.deal(_SHARED, [seeds])
+    holders = seeds[2:].take(np.lexsort(seeds[[3, 2]]), axis=1)
+    yield from exchange.deal(_WANTED, [holders.compress(changes(*holders), axis=1)])
 
 
 def _pair_seeds(tables: dict[str, np.ndarray], exchange: Exchange, spec: PassageSpec) -> Iterator[pa.RecordBatch]:
-    """The settled stretches, and the keys of all pairs. A seed is known by the place of its first holder."""
-    answers, wanted = tables.get(ANSWERS, np.zeros((4, 0), np.int64)), tables.get(_WANTED, np.zeros((2, 0), np.int64))
-    line = _Line(answers[0], wanted[0])
-    anchors, is_open, settled = _settle(answers, line, spec)
-    yield from exchange.deal(_SETTLED, [settled])
-    ids, at, sources, source_at = np.hstack([anchors, np.vstack([wanted, wanted])])
-    points, seeds = line.at(ids, at), mix(mix(sources) + source_at.view(np.uint64))
-    order = np.argsort(points, kind="stable")
+    """The settled stretches, and the keys of all pairs and whole runs. A seed is known by its first holder's place."""
+    yield from exchange.deal(_SETTLED, [tables.get(_SETTLED, np.zeros((4, 0), np.int64))])
+    shared, wanted = tables.get(_SHARED, np.zeros((5, 0), np.int64)), tables.get(_WANTED, np.zeros((3, 0), np.int64))
+    ids, at, sources, source_at, is_open = np.hstack([shared, np.vstack([wanted[:2], wanted])])
+    points, seeds = _Line(ids).at(ids, at), mix(mix(sources) + source_at.view(np.uint64))
+    order = np.argsort(2 * points - is_open, kind="stable")
     order = order[changes(points[order], seeds[order])]
-    is_open = np.append(is_open, np.ones(wanted.shape[1], bool))
-    yield from exchange.deal(KEYS, _pairs(*(each[order] for each in (ids, points, seeds, is_open)), spec))
-
-
-def _pairs(
-    ids: np.ndarray, points: np.ndarray, seeds: np.ndarray, is_open: np.ndarray, spec: PassageSpec
-) -> Iterator[np.ndarray]:
-    """Each document's distinct pairs that hold an open seed, and enough seeds for their span, in bounded batches."""
-    size, numbers = spec.seed_words, np.arange(len(points))
-    next_open = np.minimum.accumulate(np.where(is_open, numbers, len(points))[::-1])[::-1]
-    ends = np.searchsorted(points, points + spec.margin - size, "right")
-    starts = np.minimum(np.maximum(numbers + spec.least_shared(size) - 1, next_open), ends)
-    covered, sums = np.cumsum(np.diff(points, prepend=0).clip(max=size)), np.cumsum(seeds)
-    for batch in np.split(numbers, np.flatnonzero(changes(bounds_of(ends - starts)[:-1] // _PAIRS_AT_ONCE))[1:]):
-        owners, last = ranges(starts[batch], ends[batch])
-        first = batch[owners]
-        spans = points[last] - points[first] + size
-        is_dense = last - first + size >= spec.intact_share(size) * spans / spec.spread - SLACK
-        first, last, spans = first[is_dense], last[is_dense], spans[is_dense]
-        least_covered = (2 * spec.min_identity - 1) * np.maximum(spans / spec.spread, spec.min_words) - SLACK
-        is_wide = covered[last] - covered[first] + size >= least_covered
-        is_wide &= spans >= math.ceil(spec.min_identity * spec.min_words - SLACK)
-        keys, at = mix(seeds[first] + mix(seeds[last])), points[first] & 0xFFFFFFFF
-        pairs = np.stack([keys.view(np.int64), ids[first], _place(at, at + spans, is_wide)])
-        is_whole = (spans == spec.min_words) & (last - first + size == spans)
-        windows = pairs.compress(is_whole, axis=1)
-        windows[0] ^= mix(sums[last[is_whole]] - sums[first[is_whole]]).view(np.int64)
-        pairs = np.hstack([pairs, windows])
-        yield pairs.compress(~pd.Index(pairs[0] + pairs[1]).duplicated(), axis=1)
+    own = _Seeds(ids[order], points[order], seeds[order], is_open[order] > 0)
+    yield from exchange.deal(KEYS, chain(_pairs(own, spec), [_whole_runs(own, (ids == sources)[order], spec)]))
+
+
+def _pairs(own: _Seeds, spec: PassageSpec) -> Iterator[np.ndarray]:
+    """Each document's distinct pairs with enough seeds for their span, in bounded batches.
+
+    Two open seeds pair up within a whole margin. An open and a settled one do so only if they are close.
+    """
+    points, size, numbers = own.points, spec.seed_words, np.arange(len(own.points))
+    words, opened = np.cumsum(np.diff(points, prepend=0).clip(max=size)), numbers[own.is_open]
+    settled, close = numbers[~own.is_open], spec.min_words // 2
+    for firsts, lasts, longest in ((opened, opened, spec.margin), (opened, settled, close), (settled, opened, close)):
+        ends = np.searchsorted(points[lasts], points[firsts] + longest - size, "right")
+        starts = np.minimum(np.searchsorted(lasts, firsts + spec.least_shared(size) - 1), ends)
+        cuts = np.flatnonzero(changes(bounds_of(ends - starts)[:-1] // _PAIRS_AT_ONCE))
+        for batch in map(slice, cuts, [*cuts[1:], None]):
+            owners, members = ranges(starts[batch], ends[batch])
+            first, last = firsts[batch][owners], lasts[members]
+            spans = points[last] - points[first] + size
+            least_covered = (2 * spec.min_identity - 1) * np.maximum(spans / spec.spread, spec.min_words) - SLACK
+            is_wide = (words[last] - words[first] + size >= least_covered) & (spans >= spec.shortest_source)
+            is_dense = last - first + size >= spec.intact_share(size) * spans / spec.spread - SLACK
+            pairs = own.keys(first[is_dense], last[is_dense], size, is_wide[is_dense])
+            yield pairs.compress(~pd.Index(pairs[0] + pairs[1]).duplicated(), axis=1)
+
+
+def _whole_runs(own: _Seeds, is_first_holder: np.ndarray, spec: PassageSpec) -> np.ndarray:
+    """The runs of ``min_words`` words whose seeds are all shared, but not all settled."""
+    step, unsettled = spec.min_words - spec.seed_words, bounds_of(own.is_open | is_first_holder)
+    first, sums = np.arange(len(own.points) - step), np.cumsum(own.seeds)
+    first = first[own.points[first + step] - own.points[first] == step]
+    first = first[unsettled[first + step + 1] > unsettled[first]]
+    whole = own.keys(first, first + step, spec.seed_words)
+    whole[0] ^= mix(sums[first + step] - sums[first]).view(np.int64)
+    return whole
 
 
 def _merge_stretches(tables: dict[str, np.ndarray], spec: PassageSpec) -> Iterator[pa.RecordBatch]:
