@@ -60,10 +60,10 @@ class Catalogue:
         for name, kind in self.kinds.items():
             if kind != NUMERIC:
                 found[name] = f"_{value}_{len(found)}"
-                own = self.entries.where(F.col("column_name") == name).select("label", value).toDF("_label", found[name])
-                labelled = df.withColumn("_label", cast_label(schema[name], kind))
-                df = lookup_join(labelled, own, ["_label"], "left", lookup_rows=self.n_labels.get(name, 0)).drop("_label")
-        return df, found
+                own = self.entries.where(F.col("column_name") == name).select("label", value)
+                labelled, bound = df.withColumn("_label", cast_label(schema[name], kind)), self.n_labels.get(name, 0)
+                df = lookup_join(labelled, own.toDF("_label", found[name]), ["_label"], "left", lookup_rows=bound)
+        return df.drop("_label"), found
 
 
 def count_labels(df: DataFrame, key: str, kinds: Mapping[str, str]) -> DataFrame:

@@ -70,7 +70,7 @@ class UsualProcess:
         inserts = _fewest_moves(is_usual) - 1
 
         paths = _join_stretches(_align_stretches(self.steps, nodes, inserts, stretch_steps), len(nodes), stretch_steps)
-        least = F.array_min(F.zip_with("costs", array_literal(inserts[:, -1], "double"), lambda one, other: one + other))
+        least = F.array_min(F.zip_with("costs", array_literal(inserts[:, -1], "double"), lambda a, b: a + b))
         cost, shortest = F.when(least < math.inf, least).cast("long"), float(inserts[0, -1])
         return paths.select(
             F.col("case").alias(self.key),
@@ -123,11 +123,13 @@ def _align_stretches(steps: DataFrame, nodes: Sequence[str], inserts: np.ndarray
     def align(paths: pa.Array, stretches: pa.Array) -> pa.Array:
         n_origins = np.where(stretches.to_numpy() == 0, 1, len(inserts))
         costs = _costs(paths.flatten().to_numpy(), paths.value_lengths().to_numpy(), n_origins, inserts)
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(n_origins) * len(inserts)).astype(np.int32), costs.ravel())
+        bounds = np.append(0, np.cumsum(n_origins) * len(inserts)).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, costs.ravel())
 
     # Positions count from 1, and are 0 for an activity outside the process.
     source, target = (F.array_position(F.lit(nodes), F.col(name)).cast("int") for name in ("source", "target"))
-    is_unusual, width = array_literal(np.pad(inserts != 0, (1, 0), constant_values=1).ravel() * 1, "int"), len(nodes) + 1
+    width = len(nodes) + 1
+    is_unusual = array_literal(np.pad(inserts != 0, (1, 0), constant_values=1).ravel() * 1, "int")
     at_end = F.when(F.col("step") == F.col("step_count"), is_unusual[target * width + len(nodes)]).otherwise(0)
     stretches = steps.groupBy("case", "step_count", F.floor((F.col("step") - 1) / stretch_steps).alias("stretch")).agg(
         F.sum(is_unusual[source * width + target] + at_end).alias("n_unusual"),

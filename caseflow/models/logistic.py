@@ -101,7 +101,8 @@ def measure_on_spark(
     for is_fetched, gather in ((False, _add_up), (True, _fetch)):
         own = {number: trial for number, trial in enumerate(trials) if isinstance(trial, HarmedRows) == is_fetched}
         if own:
-            found |= gather(rows.where(F.col("group").isin({each.group for each in own.values()})), own, len(matrix.names))
+            groups = {trial.group for trial in own.values()}
+            found |= gather(rows.where(F.col("group").isin(groups)), own, len(matrix.names))
     return [found[number] for number in range(len(trials))]
 
 

@@ -64,9 +64,10 @@ class ScoringModel:
     def save(self, store: TableStore) -> None:
         """Publish the labels and coefficients as the table ``model``, with a note of the rest."""
         saved = {**vars(self), **vars(self.catalogue)}
+        del saved["catalogue"]
         with store.update() as update:
-            update.replace(_MODEL, self.catalogue.entries)
-            update.notes[_MODEL] = {name: value for name, value in saved.items() if name not in ("catalogue", "entries")}
+            update.replace(_MODEL, saved.pop("entries"))
+            update.notes[_MODEL] = saved
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add ``model``, ``prediction`` and ``unseen``, the attributes whose label training never saw.

@@ -74,7 +74,7 @@ class HarmedRows(_Rows):
 
 
 def classes_overlap(summary: Summary, columns: list[int], target: int, group: int = 0) -> Search[bool]:
-    """Tell whether no direction separates the 0/1 column ``target``. The ones lead ``columns``, which have full rank."""
+    """Tell whether no direction separates the 0/1 column ``target``. ``columns`` have full rank, ones first."""
     # With the ones among them, columns may be shifted, which takes out large offsets.
     origins = np.append(0, np.clip(0, summary.low, summary.high)[columns[1:]])
     (counts,) = yield [_Magnitudes(columns, target, group, origins)]

@@ -116,7 +116,7 @@ def maximum_likelihood(summary: WideSummary, columns: list[int], target: int, gu
         return unsolved
     likelihood, point = _Likelihood(summary, columns, target), np.zeros(len(columns))
     baseline = summary.n_rows * (rate * math.log(rate) + (1 - rate) * math.log1p(-rate))
-    if guess.model == LOGIT and guess.converged and (at := likelihood.measure(guess.coefficients, point)).value > baseline:
+    if guess.converged and (at := likelihood.measure(guess.coefficients, point)).value > baseline:
         point = guess.coefficients
     else:
         point[0] = math.log(rate / (1 - rate))

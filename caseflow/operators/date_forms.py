@@ -150,7 +150,8 @@ def _count_shapes(df: DataFrame, names: Sequence[str], grammar: Grammar) -> Data
     readings = {"as_written": _month(F.col("pattern")), "swapped": _month(twin)}
     bounds = (F.when(F.count(name) > 0, F.array(F.min(name), F.max(name))).alias(name) for name in readings)
     alike = shaped.withColumns(readings).groupBy("number", "pattern", "clock", *map(F.isnull, readings))
-    return alike.agg(F.sum("count").alias("n_values"), *bounds).select("number", "pattern", "clock", "n_values", *readings)
+    counted = alike.agg(F.sum("count").alias("n_values"), *bounds)
+    return counted.select("number", "pattern", "clock", "n_values", *readings)
 
 
 def _first_fitting(text: Column, forms: Sequence[str]) -> Column:

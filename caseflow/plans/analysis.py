@@ -96,7 +96,8 @@ class AnalysisSpec:
             raise ValueError(f"a kind is one of {KINDS}, not {unknown}")
         watched = [self.activities.activities] if self.activities else []
         counted = [each.activities for each in self.targets.values()]
-        if any(isinstance(names, str) for names in [self.attributes, self.exclude, self.date_forms, *watched, *counted]):
+        lists = [self.attributes, self.exclude, self.date_forms, *watched, *counted]
+        if any(isinstance(names, str) for names in lists):
             raise TypeError("give columns, forms and activities as a list, even a single one")
 
     @classmethod

@@ -1,7 +1,6 @@
 """Bringing the date attributes of cases to months, whichever way they are written."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseflow.features.kinds import MONTH, infer_kinds, text_columns
 from caseflow.functions.columns import column
@@ -23,7 +22,7 @@ def standardise_dates(cases: DataFrame, key: str, store: TableStore, grammar: Gr
     dated = {name: forms for name, forms in found.patterns.items() if kinds[name] == MONTH}
     months = {name: month_of(parse_time(column(name), forms)) for name, forms in dated.items()}
     forms = found.report(spark, with_clocks=False)
-    report = forms.join(F.broadcast(local_table(spark, kinds.items(), "column_name string, kind string")), "column_name")
+    report = forms.join(local_table(spark, kinds.items(), "column_name string, kind string"), "column_name")
     with store.update() as update:
         update.replace("cases", cases.withColumns(months))
         return update.replace("date_forms", report.select(*forms.columns[:2], "kind", *forms.columns[2:]).coalesce(1))

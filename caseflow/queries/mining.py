@@ -231,7 +231,8 @@ workload AS (
        AND b.created_at < a.created_at AND b.last_at >= a.created_at GROUP BY ALL
 )
 SELECT a.case_key, a.created_at, group_open, count(DISTINCT b.case_key) AS partner_cases,
-       count(r.case_key) AS partner_rework, count(DISTINCT r.case_key) / nullif(partner_cases, 0) AS partner_rework_share,
+       count(r.case_key) AS partner_rework,
+       count(DISTINCT r.case_key) / nullif(partner_cases, 0) AS partner_rework_share,
        {gap_sql("max(b.created_at)", "a.created_at")} AS since_partner_case
 FROM enriched a JOIN workload USING (case_key)
 LEFT JOIN enriched b ON a.partner IS NOT DISTINCT FROM b.partner AND b.created_at < a.created_at

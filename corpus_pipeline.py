@@ -2,7 +2,8 @@
 
 ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage takes what the one before kept,
 and all but the last return the columns that they were given. Null and empty texts pass through unchanged, rows
-without an id take part in everything but de-duplication, and an empty table gives no sequences.
+without an id take part in everything but de-duplication, and an empty table gives no sequences. Texts of any
+length are read whole. Repeated rows stay once, and of documents that tie as copies the one with the smallest id stays.
 
 As a job: ``spark-submit corpus_pipeline.py <tables> <store>``. Started again, it goes on after its last whole stage.
 """

@@ -6,6 +6,7 @@ import pytest
 
 from caseflow.cli import main
 from caseflow.plans.analysis import AnalysisSpec
+from caseflow.plans.snapshots import CASES, EVENTS
 from caseflow.queries.invoices import REWORK
 from caseflow.sources.store import TableStore
 from tests.support import duck, tuples
@@ -37,8 +38,8 @@ def test_generated_files_can_be_analysed_in_mock_mode(spark, run, tmp_path, caps
 
     folders = (next(tmp_path.glob(f"store/close/{pattern}")) for pattern in ("*/*", "*/*/analysis-results/*"))
     snapshot, results = (TableStore(spark, str(folder)) for folder in folders)
-    assert snapshot.read("timeseries").count() == 3000
-    assert results.read("matrix").count() == snapshot.read("properties").count()
+    assert snapshot.read(EVENTS).count() == 3000
+    assert results.read("matrix").count() == snapshot.read(CASES).count()
     terms = results.read("coefficients").where("term <> 'const'").select("term")
     assert tuples(results.read("features").select("feature")) == tuples(terms)
     assert not results.read("trace").isEmpty()

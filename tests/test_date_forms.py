@@ -50,7 +50,8 @@ def test_date_columns_become_months_and_doubts_are_reported(spark, store):
         (1, "01.04.2023", "01.04.2023", "1 Apr 2023", "20230401", "1/4/2023", None),
         (2, "30.05.2023", "01.01.2023", None, "20230501", "2023-05-01", None),
     ]
-    cases = local_table(spark, rows, "key int, sure string, unsure string, words string, code string, odd string, no string")
+    schema = "key int, sure string, unsure string, words string, code string, odd string, no string"
+    cases = local_table(spark, rows, schema)
     assert_rows(
         standardise_dates(cases, "key", store, COMMON_FORMS),
         [
@@ -71,7 +72,8 @@ def test_date_columns_become_months_and_doubts_are_reported(spark, store):
 def test_an_analysis_and_its_saved_model_read_the_forms_on_request(spark, store, settings):
     due = F.format_string("%02d.%02d.2023", F.col("id") % 28 + 1, F.col("id") % 5 + 1).alias("due")
     target = (F.when(F.col("id") % 5 == 0, 50).otherwise(0) + F.col("id") % 2).alias("_target_1")
-    analysis = analyse_cases(spark.range(200).select("id", due, target), "id", AnalysisSpec({"y": Target(())}, **settings))
+    cases = spark.range(200).select("id", due, target)
+    analysis = analyse_cases(cases, "id", AnalysisSpec({"y": Target(())}, **settings))
     assert analysis.matrix.names == tuple(f"due_oh_2023-0{month}" for month in range(1, 5))
     analysis.scoring_model("y").save(store)
     scored = ScoringModel.load(store).score(local_table(spark, [("02.01.2023",), ("01.02.2023",)], "due string"))
@@ -79,8 +81,8 @@ def test_an_analysis_and_its_saved_model_read_the_forms_on_request(spark, store,
 
 
 def test_a_snapshot_stores_the_forms_found_in_its_times(spark, tmp_path):
-    source = {"p_Table": "p", "t_Table": "t", "p_index_col": "key", "t_datetime_col": "time", "t_datetime_discover": True}
-    config = RunConfig.parse(json.dumps({"raw_data_config": source}))
+    source = {"p_Table": "p", "t_Table": "t", "p_index_col": "key", "t_datetime_col": "time"}
+    config = RunConfig.parse(json.dumps({"raw_data_config": source | {"t_datetime_discover": True}}))
     rows = [("a", text, "ask") for text in ("02.01.2023", "2 Feb 2023 10:30", "soon")]
     events = local_table(spark, rows, "key string, time string, activity string")
     snapshot = Snapshot(spark, str(tmp_path), config, date(2023, 4, 1))

@@ -7,6 +7,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 
+from caseflow.models.fits import defined
 from caseflow.models.pruning import walk_to_full_rank
 from caseflow.models.regression import Regression
 from caseflow.models.summary import Summary
@@ -300,7 +301,7 @@ def test_wait_effects(spark, data_dir):
     regression = in_memory(table, waits.dur_out / 3600)
     fit = regression.ols(list(table.columns.drop(list(regression.prune(0.4, 0.1)))))
     counts = [len(table), *table[list(fit.features)].sum().astype(int)]
-    expected = zip(["const", *fit.features], counts, [None if np.isnan(c) else c for c in fit.coefficients], strict=True)
+    expected = zip(["const", *fit.features], counts, map(defined, fit.coefficients), strict=True)
     assert_rows(wide.wait_effects(spark, data_dir), list(expected), TOLERANCE)
 
 

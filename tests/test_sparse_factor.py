@@ -62,7 +62,8 @@ def test_drops_equal_those_of_the_dense_walk(budget):
     for seed in range(60):
         table, is_label = random_design(seed)
         protected, tolerance = seed % 2, (0.1, 0.1, 0.45)[seed % 3]
-        dropped, rank = dependent_columns(factor_of(table, is_label, budget), range(len(is_label)), tolerance, protected)
+        factor = factor_of(table, is_label, budget)
+        dropped, rank = dependent_columns(factor, range(len(is_label)), tolerance, protected)
         walk = walk_to_full_rank(triangle_of(table), tolerance, protected)
         assert (dropped[::-1], rank) == (np.flatnonzero(walk.dropped).tolist(), walk.rank)
         if seed % 6 == 0:

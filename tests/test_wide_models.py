@@ -82,7 +82,8 @@ def crossed_features(n_rows: int, n_labels: int) -> pd.DataFrame:
 
 def label_rows(spark, n_rows: int, widths: list[int], labels: list[str], y: str = "0D") -> FeatureMatrix:
     """Rows with one label in each of some blocks, given as SQL over ``id``; ``y`` can use them as l0, l1 and so on."""
-    named = spark.range(n_rows, numPartitions=4).selectExpr("id", *(f"int({sql}) AS l{n}" for n, sql in enumerate(labels)))
+    numbers = (f"int({sql}) AS l{block}" for block, sql in enumerate(labels))
+    named = spark.range(n_rows, numPartitions=4).selectExpr("id", *numbers)
     indices = ", ".join(f"l{number} + {sum(widths[:number])}" for number in range(len(widths)))
     rows = named.selectExpr(f"array({indices}) AS indices", f"array_repeat(1D, {len(widths)}) AS values", f"{y} AS y")
     return FeatureMatrix(materialize(rows), tuple(f"x{index:06d}" for index in range(sum(widths))))
@@ -129,7 +130,8 @@ def test_nested_labels_are_dropped_at_a_width_of_a_hundred_thousand(spark, littl
 
 
 def test_six_thousand_labels_are_eliminated_by_downdates(spark, little_memory):
-    labels, y = ["id % 6001", "pmod(xxhash64(id), 12)"], "if(l0 < 50, 4, 0) + l1 / 4 + pmod(xxhash64(id, 1), 1000) / 300"
+    labels = ["id % 6001", "pmod(xxhash64(id), 12)"]
+    y = "if(l0 < 50, 4, 0) + l1 / 4 + pmod(xxhash64(id, 1), 1000) / 300"
     matrix = label_rows(spark, 40_000, [6001, 12], labels, y)
     regression = regress(matrix.restrict(matrix.names[:6000] + matrix.names[6001:-1]), ["y"])["y"]
     found = eliminate(regression)
@@ -158,7 +160,8 @@ def test_a_wide_logit_equals_plain_newton_steps(spark, monkeypatch):
 
 def test_a_left_out_label_with_one_outcome_separates_a_wide_design(spark):
     labels = np.arange(3000) % 300
-    features, target = pd.get_dummies(labels, "code", dtype=float).iloc[:, :-1], (np.arange(3000) < 1200) | (labels == 299)
+    features = pd.get_dummies(labels, "code", dtype=float).iloc[:, :-1]
+    target = (np.arange(3000) < 1200) | (labels == 299)
     regression = regress(sparse_matrix(spark, features, y=target * 1.0), ["y"])["y"]
     assert regression.may_be_logistic(regression.names) and regression.reason(regression.names) == "no_convergence"
 
