@@ -1,4 +1,5 @@
-"""Prepare text for training language models: filter, de-duplicate, redact, count and pack documents.
+"""Prepare text for training language models: filter, de-duplicate, redact, count, pack and shard documents.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text``.
+These operators take a DataFrame with an integer ``doc_id`` and a string ``text``. Two others whiten embeddings and
+repair conversations.
 """

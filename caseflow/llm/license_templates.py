@@ -34,7 +34,8 @@ def _gnu(name: str, short: str, version: str) -> list[Template]:
 def _creative_commons(code: str, name: str, category: str) -> list[Template]:
     def wordings(version: str) -> list[Template]:
         title = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
-        return _wordings(f"CC-{code}-{version}", category, f"CC {code} {version}", f"Creative Commons {title} {version}")
+        names = f"CC {code} {version}", f"Creative Commons {title} {version}"
+        return _wordings(f"CC-{code}-{version}", category, *names)
 
     return [template for version in ("1.0", "2.0", "2.5", "3.0", "4.0") for template in wordings(version)]
 

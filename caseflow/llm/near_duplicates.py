@@ -40,7 +40,8 @@ def find_near_duplicates(
 
     Words lie between ASCII white space, with A-Z in lower case; a text with fewer than a shingle's worth is one
     shingle. There is one row per input row, and other columns are ignored. A null or wordless text links with
-    nothing. Rows with one id are one node of the graph. A row without an id has no component, and is kept.
+    nothing. Rows with one id are one node of the graph. A row without an id has no component, and is kept. Texts of
+    any length are shingled whole, and an empty table gives no rows.
     """
     sketches = materialize(annotate(docs, _sketch(F.col("text"), similarity)))
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())

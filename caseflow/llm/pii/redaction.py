@@ -13,7 +13,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     """Return ``doc_id`` and the ``spans`` of ``personal_spans``.
 
     Every row is searched whole, repeated or without an id as it may be; other columns are ignored. A null text is
-    empty, and has no spans.
+    empty, and has no spans. An empty table gives no rows.
     """
     return ids_and_texts(docs).select("doc_id", personal_spans(F.col("text"), model).alias("spans"))
 

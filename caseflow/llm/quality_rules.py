@@ -58,7 +58,8 @@ def apply_rules(
     """Return ``doc_id``, all counts, each rule's measure, ``failed_rules`` and ``kept``, without a shuffle.
 
     Every row is judged on its whole text, repeated or without an id as it may be; other columns are ignored. A
-    null text is empty, so all its counts and ratios are 0. A value that equals a limit passes.
+    null text is empty, so all its counts and ratios are 0. A value that equals a limit passes. An empty table gives
+    no rows.
     """
     return annotate(docs, rule_report(F.col("text"), rules, stop_words))
 

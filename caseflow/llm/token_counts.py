@@ -44,7 +44,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, chunking: Chunking
     """Return ``doc_id``, ``n_bytes``, ``n_tokens``, ``n_chunks`` and ``n_widenings``, without a shuffle.
 
     Counts equal those of encoding each text whole, without added tokens. Every row is counted, repeated or without
-    an id as it may be; other columns are ignored. A null text is empty: one chunk without bytes or tokens.
+    an id as it may be; other columns are ignored. A null text is empty: one chunk without bytes or tokens. An empty
+    table gives no rows.
     """
     encoder = share(docs.sparkSession, load_encoder(tokenizer_file))
 
