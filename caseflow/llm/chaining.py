@@ -151,7 +151,8 @@ def may_widen(
     A word takes an edit for certain if it equals none of the source's words within the band of diagonals.
     """
     reach, allowance, lengths = 2 * min_words, 1 - min_identity, np.array([match.length for match in matches])
-    own, other = _surroundings(codes, source, matches, reach, round(reach * allowance))
+    surroundings = _surroundings(codes, source, matches, reach, round(reach * allowance))
+    own, other = (words.astype(np.int16) for words in surroundings)
     is_met, steps = (sliding_window_view(other, own.shape)[:, 0] == own).any(axis=0), np.arange(reach + 1)[:, None]
     left, right = np.hsplit(allowance * steps - np.cumulative_sum(~is_met, axis=0, include_initial=True), 2)
     lacking, each = np.maximum(min_words - lengths - steps, 0), np.arange(len(matches))
@@ -246,19 +247,23 @@ def _extend(
     (at, source_at), (size, source_size) = origin, room
     front, edits, best, best_score = {0: 0}, 0, _Reach(0, 0, 0), 0.0
     while front:
-        following = {}
+        following, cost = {}, penalty * edits
         for diagonal, taken in front.items():
-            limit = min(size, source_size - diagonal)
-            while taken < limit and words[at + direction * taken] == source[source_at + direction * (taken + diagonal)]:
+            source_limit, origin_there = source_size - diagonal, source_at + direction * diagonal
+            limit = size if size < source_limit else source_limit
+            while taken < limit and words[at + direction * taken] == source[origin_there + direction * taken]:
                 taken += 1
-            score = taken + diagonal / 2 - penalty * edits
+            score = taken + diagonal / 2 - cost
             if score > best_score:
                 best, best_score = _Reach(taken, taken + diagonal, edits), score
-            if taken == size == source_size - diagonal:
+            if taken == size == source_limit:
                 return best, _Reach(size, source_size, edits)
             if score >= best_score - penalty * patience:
-                for neighbour, reached in ((diagonal - 1, taken + 1), (diagonal, taken + 1), (diagonal + 1, taken)):
-                    if following.get(neighbour, -1) < reached <= min(size, source_size - neighbour):
-                        following[neighbour] = reached
+                if taken < size and following.get(diagonal - 1, -1) <= taken:
+                    following[diagonal - 1] = taken + 1
+                if taken < limit and following.get(diagonal, -1) <= taken:
+                    following[diagonal] = taken + 1
+                if taken < source_limit and following.get(diagonal + 1, -1) < taken:
+                    following[diagonal + 1] = taken
         front, edits = following, edits + 1
     return best, None

@@ -101,6 +101,11 @@ class Exchange:
         return _by_range(blocks, bits).mapInArrow(deal_again, BLOCKS)
 
 
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The tables of some blocks."""
+    return map(itemgetter(3), _rows(batches))
+
+
 def count_entries(blocks: DataFrame) -> int:
     """The entries of some stored blocks."""
     return blocks.agg(F.sum("size")).first()[0] or 0

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from caseflow.llm.arrays import bounds_of, changes, covered, ranges
+from caseflow.llm.arrays import bounds_of, changes, covered
 from caseflow.llm.chaining import Alignment, align, chain, exact_matches, may_widen, widen
 from caseflow.llm.passage_spec import SLACK, PassageSpec
 from caseflow.llm.words import ngrams
@@ -66,7 +66,7 @@ class Target:
 def anchor_batches(
     kmers: np.ndarray, others: np.ndarray, positions: np.ndarray, removed: np.ndarray, size: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pair the k-mers of a text with all equal k-mers of the source, in batches, for as long as they aren't ``removed``.
+    """Pair some k-mers with all equal ones of the source, in batches, for as long as they aren't ``removed``.
 
     The n-th occurrence of a k-mer meets its n-th occurrence in the source first, and then the nearest others. So the
     first batch has the diagonals along which repetitive texts agree, and few of all the pairs are ever made.

@@ -30,7 +30,7 @@ from caseflow.llm.matching import Passage, Target
 from caseflow.llm.passage_spec import PassageSpec
 from caseflow.llm.salting import Salting
 from caseflow.llm.seeds import SeedJoin
-from caseflow.llm.words import NON_BLANK, split_words, without_spans
+from caseflow.llm.words import NON_BLANK, split_words, utf8, without_spans
 from caseflow.runtime import materialize
 
 #: Words travel as codes of this type.
@@ -95,10 +95,10 @@ def _encoded(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def _align(docs: DataFrame, stretches: DataFrame, spec: PassageSpec) -> DataFrame:
     """The passages of each text that has any. Its sources stream past it one by one, however many they are."""
     popular = Salting.of(materialize(stretches.groupBy("source_id").count()), ["source_id"], "count")
-    sources = _encoded(docs, stretches.select(F.col("source_id").alias("doc_id")))
+    sources = _encoded(docs, stretches.select(F.col("source_id").alias("doc_id"))).select("doc_id", "codes")
     offset = F.greatest(F.col("start") - spec.margin, F.lit(0))
     size = F.col("end") + spec.margin - offset
-    excerpts = popular.join(stretches, sources.select(F.col("doc_id").alias("source_id"), "codes"), ["source_id"]).select(
+    excerpts = popular.join(stretches, sources.toDF("source_id", "codes"), ["source_id"]).select(
         "doc_id",
         "source_id",
         offset.alias("offset"),
@@ -111,7 +111,9 @@ def _align(docs: DataFrame, stretches: DataFrame, spec: PassageSpec) -> DataFram
     return materialize(in_turn.select(*_VERSION, "source_id", "offset", "codes").mapInArrow(kernel, _FOUND))
 
 
-def _align_partition(batches: Iterator[pa.RecordBatch], spec: PassageSpec, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _align_partition(
+    batches: Iterator[pa.RecordBatch], spec: PassageSpec, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """Each document's own texts come before its sources."""
 
     def findings() -> Iterator[dict]:
@@ -135,17 +137,17 @@ def _align_partition(batches: Iterator[pa.RecordBatch], spec: PassageSpec, schem
 
 def _cut(texts: pa.Array, found: pa.Array) -> tuple:
     """Cut the passages out of their texts; a text without any comes back as null."""
-    words = split_words(texts, NON_BLANK)
+    rows = np.flatnonzero(found.is_valid())
+    words = split_words(texts.take(rows), NON_BLANK)
     remains, n_removed, reports = [None] * len(texts), np.zeros(len(texts), np.int64), [[]] * len(texts)
-    for row, own in enumerate(found.to_pylist()):
-        if own:
-            passages = _join_windows({Passage(**passage) for passage in own})
-            first_words, end_words = np.array([passage[:2] for passage in passages]).T
-            removed = covered(words.counts[row], first_words, end_words)
-            remains[row] = without_spans(texts[row].as_py(), *words.characters(row, *runs(removed)))
-            spans = zip(*words.characters(row, first_words, end_words))
-            n_removed[row], reports[row] = removed.sum(), [span + passage for span, passage in zip(spans, passages)]
-    return remains, words.counts, n_removed, reports
+    for place, (row, own) in enumerate(zip(rows, found.take(rows).to_pylist(), strict=True)):
+        passages = _join_windows({Passage(**passage) for passage in own})
+        first_words, end_words = np.array([passage[:2] for passage in passages]).T
+        removed = covered(words.counts[place], first_words, end_words)
+        remains[row] = without_spans(texts[row].as_py(), *words.characters(place, *runs(removed)))
+        spans = zip(*words.characters(place, first_words, end_words))
+        n_removed[row], reports[row] = removed.sum(), [span + passage for span, passage in zip(spans, passages)]
+    return remains, [len(text.split()) for text in utf8(texts)], n_removed, reports
 
 
 def _join_windows(passages: set[Passage]) -> list[Passage]:

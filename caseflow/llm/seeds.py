@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import bounds_of, changes, covered, mix, ranges, runs
 from caseflow.llm.chaining import Alignment
-from caseflow.llm.exchange import ANSWERS, BLOCKS, KEYS, Exchange, count_entries, first_holders
+from caseflow.llm.exchange import ANSWERS, BLOCKS, KEYS, Exchange, count_entries, first_holders, unpacked
 from caseflow.llm.kernels import map_texts
 from caseflow.llm.passage_spec import SLACK, PassageSpec
 from caseflow.llm.salting import Salting
@@ -80,7 +80,10 @@ class SeedJoin:
         def deal_removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return exchange.deal(_REMOVED, (np.array(batch.columns, np.int64) for batch in batches))
 
-        blocks = self.answers.union(removed.mapInArrow(deal_removed, BLOCKS))
+        def deal_wide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return exchange.deal(ANSWERS, (table.compress(table[1] & 1, axis=1) for table in unpacked(batches)))
+
+        blocks = self.answers.mapInArrow(deal_wide, BLOCKS).union(removed.mapInArrow(deal_removed, BLOCKS))
         kept = materialize(exchange.gather(blocks, _kept_wide_pairs, "pair long, doc_id long, start long, end long"))
         crowds = Salting.of(materialize(kept.groupBy("pair").count()), ["pair"], "count")
         later = kept.where(F.col("end") - F.col("start") >= spec.min_words).select("pair", "doc_id")
@@ -146,7 +149,7 @@ def _settle(anchors: np.ndarray, line: _Line, spec: PassageSpec) -> tuple[np.nda
     ids, at, sources, source_at = anchors = anchors.compress(changes(*anchors), axis=1)
     steps, size = np.diff([at, source_at], prepend=0), spec.seed_words
     edits = steps.max(axis=0) - steps.min(axis=0).clip(max=size)
-    breaks = changes(ids, sources) | (steps.min(axis=0) < 1) | (edits > (1 - spec.min_identity) * spec.min_words + SLACK)
+    breaks = changes(ids, sources) | (steps.min(axis=0) < 1) | (edits > spec.min_words - spec.shortest_source)
     so_far, points, along = np.cumsum(edits * ~breaks), line.at(ids, at), (np.cumsum(breaks) << 32) + at
     # Each whole chain is tried, and the shortest part of one that is long enough, from each of its seeds.
     first = np.append(np.flatnonzero(breaks), np.arange(len(at)))
@@ -169,10 +172,22 @@ def _open_seeds(tables: dict[str, np.ndarray], exchange: Exchange, spec: Passage
     is_near = _furthest_end(points[is_open] - spec.min_words, points[is_open] + spec.min_words, points) > points
     seeds = np.vstack([anchors.compress(is_near, axis=1), is_open[is_near]])
     yield from exchange.deal(_SHARED, [seeds])
-    holders = seeds[2:].take(np.lexsort(seeds[[3, 2]]), axis=1)
+    order = np.argsort(points[is_near], kind="stable")
+    holders = seeds[2:].take(order[_may_be_copied(points[is_near][order], spec)], axis=1)
+    holders = holders.take(np.lexsort(holders[1::-1]), axis=1)
     yield from exchange.deal(_WANTED, [holders.compress(changes(*holders), axis=1)])
 
 
+def _may_be_copied(points: np.ndarray, spec: PassageSpec) -> np.ndarray:
+    """Mark the ordered seeds that lie in a stretch with enough of them, and with gaps that few enough edits explain."""
+    steps, allowance = np.diff(points, prepend=0).clip(max=1 << 20), 1 - spec.min_identity
+    surplus = allowance * np.cumsum(steps) - np.cumsum(np.ceil((steps - 1).clip(min=0) / spec.seed_words))
+    best_ahead, numbers = np.maximum.accumulate(surplus[::-1])[::-1], np.arange(len(points))
+    ends = np.searchsorted(-best_ahead, allowance * (spec.seed_words + 1 / 2) - surplus, "right")
+    starts = numbers[ends - numbers >= spec.least_shared(spec.seed_words)]
+    return covered(len(points), starts, ends[starts])
+
+
 def _pair_seeds(tables: dict[str, np.ndarray], exchange: Exchange, spec: PassageSpec) -> Iterator[pa.RecordBatch]:
     """The settled stretches, and the keys of all pairs and whole runs. A seed is known by its first holder's place."""
     yield from exchange.deal(_SETTLED, [tables.get(_SETTLED, np.zeros((4, 0), np.int64))])
@@ -201,10 +216,11 @@ def _pairs(own: _Seeds, spec: PassageSpec) -> Iterator[np.ndarray]:
             owners, members = ranges(starts[batch], ends[batch])
             first, last = firsts[batch][owners], lasts[members]
             spans = points[last] - points[first] + size
+            is_dense = last - first + size >= spec.intact_share(size) * spans / spec.spread - SLACK
+            first, last, spans = first[is_dense], last[is_dense], spans[is_dense]
             least_covered = (2 * spec.min_identity - 1) * np.maximum(spans / spec.spread, spec.min_words) - SLACK
             is_wide = (words[last] - words[first] + size >= least_covered) & (spans >= spec.shortest_source)
-            is_dense = last - first + size >= spec.intact_share(size) * spans / spec.spread - SLACK
-            pairs = own.keys(first[is_dense], last[is_dense], size, is_wide[is_dense])
+            pairs = own.keys(first, last, size, is_wide)
             yield pairs.compress(~pd.Index(pairs[0] + pairs[1]).duplicated(), axis=1)
 
 
@@ -232,7 +248,7 @@ def _merge_stretches(tables: dict[str, np.ndarray], spec: PassageSpec) -> Iterat
 
 def _kept_wide_pairs(tables: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     answers, removed = tables.get(ANSWERS, np.zeros((4, 0), np.int64)), tables.get(_REMOVED, np.zeros((3, 0), np.int64))
-    ids, places, sources, source_places = answers.compress(answers[1] & 1, axis=1)
+    ids, places, sources, source_places = answers
     line, (starts, ends) = _Line(ids, removed[0]), _bounds(places)
     reach = _furthest_end(line.at(*removed[:2]), line.at(*removed[::2]), line.at(ids, ends - 1))
     pairs = mix(mix(sources) + source_places.view(np.uint64)).view(np.int64)

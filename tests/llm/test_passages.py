@@ -189,15 +189,15 @@ def _repeated_words(words: list[str], source: list[str]) -> set[int]:
 
 
 def test_a_corpus_of_common_lines_agrees_with_an_alignment_of_all_pairs(spark):
-    random, lines = Random(1), [[f"l{line}w{at}" for at in range(size)] for line, size in enumerate([9, 13, 18, 24, 31])]
-    texts = []
+    lines = [[f"l{line}w{at}" for at in range(size)] for line, size in enumerate([9, 13, 18, 24, 31])]
+    random, texts = Random(1), []
     for doc_id in range(70):
         words = [word for line in random.sample(lines, random.randint(2, 4)) for word in line]
         texts.append([word + str(doc_id) * (word[0] == "x") for word in _mutated(words, random.randint(0, 7), random)])
     found = by_id(remove_repeated_passages(documents(spark, enumerate(texts))))
     expected = [set().union(*(_repeated_words(words, source) for source in texts[:i])) for i, words in enumerate(texts)]
     removed = [{at for each in found[i].passages for at in range(each.first_word, each.end_word)} for i in range(70)]
-    assert [bool(words) for words in removed] == [bool(words) for words in expected] and 10 < sum(map(bool, expected)) < 60
+    assert list(map(bool, removed)) == list(map(bool, expected)) and 10 < sum(map(bool, expected)) < 60
     assert all(map(set.issubset, removed, expected)) and sum(map(len, removed)) > 0.97 * sum(map(len, expected))
 
 
