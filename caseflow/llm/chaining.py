@@ -7,6 +7,8 @@ the greedy furthest-reaching method with an X-drop (Zhang et al., 2000).
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+from operator import ne
 from typing import NamedTuple
 
 import numpy as np
@@ -134,6 +136,12 @@ def align(words: list[int], source: list[int], links: Sequence[Alignment], min_i
 
     passage = backwards(links[0], 0)
     for link in links[1:]:
+        # The commonest gap needs no search: the trimmed ends of two matches, around at most one replaced word.
+        if link.start - passage.end == link.source_start - passage.source_end <= 2 * _OVERLAP + 1:
+            edits = sum(map(ne, words[passage.end : link.start], source[passage.source_end : link.source_start]))
+            if edits <= 1:
+                passage = passage._replace(end=link.end, source_end=link.source_end, edits=passage.edits + edits)
+                continue
         best, bridged = forwards(passage, link.start, link.source_start, _GAP_PATIENCE)
         if bridged:
             passage = bridged._replace(end=link.end, source_end=link.source_end)
@@ -151,8 +159,8 @@ def may_widen(
     A word takes an edit for certain if it equals none of the source's words within the band of diagonals.
     """
     reach, allowance, lengths = 2 * min_words, 1 - min_identity, np.array([match.length for match in matches])
-    surroundings = _surroundings(codes, source, matches, reach, round(reach * allowance))
-    own, other = (words.astype(np.int16) for words in surroundings)
+    low_bits = (words.astype(np.int16) for words in (codes, source))
+    own, other = _surroundings(*low_bits, matches, reach, round(reach * allowance))
     is_met, steps = (sliding_window_view(other, own.shape)[:, 0] == own).any(axis=0), np.arange(reach + 1)[:, None]
     left, right = np.hsplit(allowance * steps - np.cumulative_sum(~is_met, axis=0, include_initial=True), 2)
     lacking, each = np.maximum(min_words - lengths - steps, 0), np.arange(len(matches))
@@ -170,7 +178,7 @@ def widen(
     starts, ends, source_starts, source_ends, _ = np.array(matches).T
     steps, allowance, each = np.arange(2 * min_words + 1)[:, None], 1 - min_identity, np.arange(len(matches))
     limits = 2 * min_words, round(2 * min_words * allowance)
-    extended = _extensions(*_surroundings(codes, source, matches, *limits))
+    extended = _extensions(*_surroundings(codes.astype(np.int64), source.astype(np.int64), matches, *limits))
     (left_edits, right_edits), (left_shifts, right_shifts) = (np.hsplit(table, 2) for table in extended)
     lacking, right_scores = np.maximum(min_words - (ends - starts) - steps, 0), allowance * steps - right_edits
     best_beyond = np.maximum.accumulate(right_scores[::-1])[::-1]
@@ -200,24 +208,26 @@ def _extensions(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndar
     This fills the edit-distance tables of all ``_surroundings`` at once, and is exact for as many edits as their band.
     """
     (reach, size), band = own.shape, (len(other) - len(own)) // 2
+    differs = sliding_window_view(other, (2 * band + 1, size))[:, 0] != own[:, None]
     diagonals = np.arange(-band, band + 1, dtype=np.int32)[:, None]
-    row = np.where(diagonals >= 0, diagonals, _UNREACHABLE).repeat(size, axis=1)
-    edits, shifts = np.full((reach + 1, size), _UNREACHABLE), np.zeros((reach + 1, size), np.int64)
-    edits[0] = 0
-    for taken in range(reach):
-        equal = other[taken : taken + len(diagonals)] == own[taken]
-        ended = np.where(equal, row, _UNREACHABLE)
-        edits[taken + 1], shifts[taken + 1] = ended.min(axis=0), ended.argmin(axis=0) - band
-        following = row + ~equal
-        following[:-1] = np.minimum(following[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(following - diagonals) + diagonals
-        if row.min() > band:
+    # A cell holds its edits less its diagonal, so that skipping words of the source is a running minimum.
+    table, steps = np.empty((reach + 1, 2 * band + 1, size), np.int32), reach
+    table[0] = np.where(diagonals >= 0, 0, _UNREACHABLE)
+    for taken, (row, following) in enumerate(pairwise(table)):
+        if taken % 8 == 7 and (row + diagonals).min() > band:
+            steps = taken
             break
+        np.add(row, differs[taken], out=following)
+        np.minimum(following[:-1], row[1:] + 2, out=following[:-1])
+        np.minimum.accumulate(following, out=following)
+    ended = np.where(differs[:steps], _UNREACHABLE, table[:steps] + diagonals).swapaxes(1, 2).copy()
+    edits, shifts = np.full((reach + 1, size), _UNREACHABLE), np.zeros((reach + 1, size), np.int64)
+    edits[0], edits[1 : steps + 1], shifts[1 : steps + 1] = 0, ended.min(axis=2), ended.argmin(axis=2) - band
     return edits, shifts
 
 
 def _read(values: np.ndarray, places: np.ndarray, outside: int) -> np.ndarray:
-    return np.where((places >= 0) & (places < len(values)), values.take(places, mode="clip"), np.int64(outside))
+    return np.concatenate([[outside], values, [outside]], dtype=values.dtype).take(places + 1, mode="clip")
 
 
 def _trim(match: Alignment) -> Alignment:

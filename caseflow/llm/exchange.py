@@ -6,10 +6,9 @@ thousand, entries get there in several hops, so that blocks stay large.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import Self
 
@@ -78,32 +77,25 @@ class Exchange:
             blocks, bits = self._hop(blocks, bits, min(bits + _HOP_BITS, self.bits)), min(bits + _HOP_BITS, self.bits)
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            batches = yield from _pass_on_waiting(batches)
             for _, rows in groupby(_rows(batches), itemgetter(1)):
-                parts = defaultdict(list)
-                for kind, number, key, table in rows:
-                    if kind == _WAITING:
-                        yield _blocks([(kind, number, key, table)])
-                    else:
-                        parts[kind].append(table)
-                if parts:
-                    yield from kernel({kind: np.hstack(parts.pop(kind)) for kind in list(parts)})
+                kinds = groupby(rows, itemgetter(0))
+                yield from kernel({kind: np.hstack([table for *_, table in own]) for kind, own in kinds})
 
         return _by_range(blocks, self.bits).mapInArrow(apply, schema)
 
     def _hop(self, blocks: DataFrame, bits: int, finer_bits: int) -> DataFrame:
         def deal_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            batches = yield from _pass_on_waiting(batches)
             for (kind, _), rows in groupby(_rows(batches), itemgetter(0, 1)):
-                if kind == _WAITING:
-                    yield from (_blocks([row]) for row in rows)
-                else:
-                    yield from self.deal(kind, map(itemgetter(3), rows), finer_bits)
+                yield from self.deal(kind, map(itemgetter(2), rows), finer_bits)
 
         return _by_range(blocks, bits).mapInArrow(deal_again, BLOCKS)
 
 
 def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The tables of some blocks."""
-    return map(itemgetter(3), _rows(batches))
+    return map(itemgetter(2), _rows(batches))
 
 
 def count_entries(blocks: DataFrame) -> int:
@@ -142,7 +134,18 @@ def _bits_for(n_entries: float) -> int:
 
 
 def _by_range(blocks: DataFrame, bits: int) -> DataFrame:
-    return blocks.repartitionById(min(1 << bits, _MOST_TASKS), "range").sortWithinPartitions("range", "kind")
+    dealt = blocks.repartitionById(min(1 << bits, _MOST_TASKS), "range")
+    return dealt.sortWithinPartitions(F.col("kind") != _WAITING, "range", "kind")
+
+
+def _pass_on_waiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield the waiting blocks, which come first, as they are, and return all others."""
+    for batch in batches:
+        if count := batch["kind"].to_pylist().count(_WAITING):
+            yield pa.record_batch(batch[:count].columns, _ARROW_BLOCKS)
+        if count < batch.num_rows:
+            return chain([batch[count:]], batches)
+    return ()
 
 
 def _slabs(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -188,10 +191,9 @@ def _blocks(rows: Iterable[tuple[str, int, int, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(packed, _ARROW_BLOCKS)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, np.ndarray]]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray]]:
     for batch in batches:
-        for kind, number, key, _, data in zip(*(column.to_pylist() for column in batch.columns)):
-            yield kind, number, key, _unpack(data)
+        yield from zip(batch["kind"].to_pylist(), batch["range"].to_pylist(), map(_unpack, batch["data"].to_pylist()))
 
 
 def _pack(table: np.ndarray) -> bytes:

@@ -43,15 +43,15 @@ class Target:
             self._removed[:] = True
             self.passages.append(Passage(0, len(source), source_id, offset, offset + len(source), 0))
             return
-        in_source = np.zeros(1 << 16, bool)
-        in_source[_short_hashes(source, spec.match_words)] = True
-        if len(hits := np.flatnonzero(in_source[self._kmers])) < least:
+        if len(hits := np.flatnonzero(_among(self._kmers, _short_hashes(source, spec.match_words)))) < least:
             return
         # Any passage holds that many hits within twice its least length.
         groups = np.flatnonzero(hits[least - 1 :] - hits[: len(hits) - least + 1] < 2 * spec.min_words)
         if not len(groups):
             return
         hits = hits[covered(len(hits), groups, groups + least)]
+        if self.passages and self._removed[hits[:, None] + np.arange(spec.match_words)].all():
+            return
         for near in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * spec.margin) + 1):
             start, end = max(int(near[0]) - spec.margin, 0), near[-1] + spec.margin
             if not self._removed[near[0] : near[-1] + spec.match_words].all():
@@ -79,7 +79,7 @@ def anchor_batches(
         is_removed = removed[positions[:, None] + np.arange(size)].all(axis=1)
         if not len(positions := positions[~is_removed]):
             return
-        turns = np.arange(tried, tried + max(min(_ANCHORS_AT_ONCE // len(positions), 4 * tried), 1))
+        turns = np.arange(tried, tried + max(min(_ANCHORS_AT_ONCE // len(positions), 64 * tried), 1))
         turn, at = (each.ravel() for each in np.meshgrid(turns, positions, indexing="ij"))
         turn, at, tried = turn[turn < counts[at]], at[turn < counts[at]], tried + len(turns)
         yield at, order[low[at] + (ranks[at] + (turn + 1) // 2 * (-1) ** turn) % counts[at]]
@@ -91,23 +91,29 @@ def _short_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     return sum(codes[offset : offset + count] * (2 * offset + 1) for offset in range(size)).astype(np.uint16)
 
 
+def _among(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    is_there = np.zeros(1 << 16, bool)
+    is_there[others] = True
+    return is_there.take(hashes)
+
+
 def _alignments(codes: np.ndarray, source: np.ndarray, removed: np.ndarray, spec: PassageSpec) -> Iterator[Alignment]:
     """Batch by batch: the aligned chains, then the best passage through each match that isn't ``removed`` by then.
 
     Chains that add less than half a passage are left to the second step, which takes many matches at once.
     """
     size, limits = spec.match_words, (spec.min_words, spec.min_identity)
-    known = np.sort(source)
-    is_shared = known.take(np.searchsorted(known, codes), mode="clip") == codes
+    is_shared = _among(codes.astype(np.uint16), source.astype(np.uint16))
     if not (possible := _dense(is_shared, spec)[: len(codes) - size + 1]).any():
         return
     words, source_words = codes.tolist(), source.tolist()
     for at, there in anchor_batches(ngrams(codes, size), ngrams(source, size), np.flatnonzero(possible), removed, size):
         leading = changes(at - np.arange(len(at)), there - at)
         found = exact_matches(words, source_words, zip(at[leading].tolist(), there[leading].tolist()), size)
-        matches = [match for match in found if match.length >= spec.min_words]
-        for short in _in_blocks([match for match in found if match.length < spec.min_words]):
-            matches += compress(short, may_widen(codes, source, short, *limits))
+        proven = {match.source_start - match.start for match in found if match.length >= spec.min_words}
+        matches = [match for match in found if match.source_start - match.start in proven]
+        for doubtful in _in_blocks([match for match in found if match.source_start - match.start not in proven]):
+            matches += compress(doubtful, may_widen(codes, source, doubtful, *limits))
         matches.sort()
         for links in chain(matches):
             if 2 * np.count_nonzero(~removed[links[0].start : links[-1].end]) >= spec.min_words:

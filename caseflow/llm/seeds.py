@@ -207,17 +207,21 @@ def _pairs(own: _Seeds, spec: PassageSpec) -> Iterator[np.ndarray]:
     """
     points, size, numbers = own.points, spec.seed_words, np.arange(len(own.points))
     words, opened = np.cumsum(np.diff(points, prepend=0).clip(max=size)), numbers[own.is_open]
-    settled, close = numbers[~own.is_open], spec.min_words // 2
+    settled, close, share = numbers[~own.is_open], spec.min_words // 2, spec.intact_share(size) / spec.spread
+    surplus = numbers - share * np.cumsum(np.diff(points, prepend=0).clip(max=1 << 20))
+    least_surplus = surplus - (1 - share) * size - 1e-3
+    furthest = np.searchsorted(-np.maximum.accumulate(surplus[::-1])[::-1], -least_surplus, "right")
     for firsts, lasts, longest in ((opened, opened, spec.margin), (opened, settled, close), (settled, opened, close)):
         ends = np.searchsorted(points[lasts], points[firsts] + longest - size, "right")
+        ends = np.minimum(ends, np.searchsorted(lasts, furthest[firsts]))
         starts = np.minimum(np.searchsorted(lasts, firsts + spec.least_shared(size) - 1), ends)
         cuts = np.flatnonzero(changes(bounds_of(ends - starts)[:-1] // _PAIRS_AT_ONCE))
         for batch in map(slice, cuts, [*cuts[1:], None]):
             owners, members = ranges(starts[batch], ends[batch])
             first, last = firsts[batch][owners], lasts[members]
+            is_dense = surplus[last] >= least_surplus[first]
+            first, last = first[is_dense], last[is_dense]
             spans = points[last] - points[first] + size
-            is_dense = last - first + size >= spec.intact_share(size) * spans / spec.spread - SLACK
-            first, last, spans = first[is_dense], last[is_dense], spans[is_dense]
             least_covered = (2 * spec.min_identity - 1) * np.maximum(spans / spec.spread, spec.min_words) - SLACK
             is_wide = (words[last] - words[first] + size >= least_covered) & (spans >= spec.shortest_source)
             pairs = own.keys(first, last, size, is_wide)
