@@ -37,7 +37,7 @@ def shard_documents(
     """Give every row its ``size``, its ``shard`` from 0, and its ``slot`` there, which counts from 0 without gaps.
 
     A row's size is the UTF-8 bytes of its text plus 1, so null and empty texts count 1. A text is never cut, however
-    long, and a shard differs from the mean by less than the largest text or group of copies. Rows that tie in all
+    long, and a shard differs from the mean by about the largest text or group of copies at most. Rows that tie in all
     dimensions are parted by a hash. Repeated rows, also without an id, share a shard and get a slot each. With few
     rows some shards stay empty, and an empty table gives no rows. The result doesn't depend on the order of rows.
 
