@@ -1,6 +1,8 @@
 """NumPy helpers for ragged rows: row ``i`` of some values is ``values[bounds[i]:bounds[i + 1]]``."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 
@@ -20,8 +22,15 @@ def rows_of(bounds: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Spell out half-open ranges: which range each member belongs to, and the members themselves."""
     sizes = ends - starts
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    return owners, np.arange(len(owners)) + (ends - np.cumsum(sizes))[owners]
+    return np.repeat(np.arange(len(sizes)), sizes), members(starts, ends)
+
+
+def members(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The members of half-open ranges, one range after the other."""
+    sizes = ends - starts
+    spelled = np.repeat(ends - np.cumsum(sizes), sizes)
+    spelled += np.arange(len(spelled))
+    return spelled
 
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -40,10 +49,31 @@ def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def changes(*keys: np.ndarray) -> np.ndarray:
     """Mark the first position, and each one at which any key differs from its predecessor."""
     marks = np.ones(len(keys[0]), bool)
-    marks[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    marks[1:] = reduce(or_, (key[1:] != key[:-1] for key in keys))
     return marks
 
 
+def order_by(*keys: np.ndarray) -> np.ndarray:
+    """The stable order by the first key, then by the second, and so on.
+
+    Numbers sort several times faster than their places. So as many keys as fit are sorted as one number, with its
+    place in the low bits.
+    """
+    order = places = np.arange(len(keys[0]))
+    place_bits = len(places).bit_length()
+    waiting = [(key, (int(key.max()) - int(key.min())).bit_length()) for key in keys if len(key)]
+    while waiting:
+        packed, bits = 0, place_bits
+        while waiting and bits + waiting[-1][1] < 64:
+            key, width = waiting.pop()
+            packed, bits = packed | (key - key.min()) << bits, bits + width
+        if np.ndim(packed):
+            order = order[np.sort(packed[order] | places) & (1 << place_bits) - 1]
+        else:
+            order = order[waiting.pop()[0][order].argsort(kind="stable")]
+    return order
+
+
 def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Turn each row into a sorted set."""
     values = values.copy()

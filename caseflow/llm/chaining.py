@@ -5,6 +5,7 @@ cost for every word skipped (Abouelhoda and Ohlebusch, 2005). The gaps and the e
 the greedy furthest-reaching method with an X-drop (Zhang et al., 2000).
 """
 
+import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -12,7 +13,6 @@ from operator import ne
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 #: Chaining costs this much of a matched word for each word skipped on either side.
 _GAP_COST = 0.1
@@ -20,6 +20,8 @@ _GAP_COST = 0.1
 _OVERLAP = 3
 #: An alignment gives up after about this many edits in a row: at the end of a chain, and inside one of its gaps.
 _END_PATIENCE, _GAP_PATIENCE = 5, 24
+#: Exact matches grow by this many words at a time for as long as they can.
+_STRIDE = 16
 _UNREACHABLE = 1 << 20
 
 
@@ -36,6 +38,10 @@ class Alignment(NamedTuple):
     def length(self) -> int:
         return self.end - self.start
 
+    @property
+    def diagonal(self) -> int:
+        return self.source_start - self.start
+
 
 class _Reach(NamedTuple):
     """How many words of either sequence an extension takes in, with how many edits."""
@@ -54,8 +60,8 @@ class PrefixMaxima:
     def offer(self, position: int, entry: tuple) -> None:
         """Let ``entry`` compete at a position, counted from 0."""
         position += 1
-        while position < len(self._tree):
-            self._tree[position] = max(self._tree[position], entry)
+        while position < len(self._tree) and entry > self._tree[position]:
+            self._tree[position] = entry
             position += position & -position
 
     def best(self, count: int) -> tuple:
@@ -77,6 +83,8 @@ def exact_matches(
         if at < reached.get(shift, 0):
             continue
         start, end, lowest, highest = at, at, max(0, -shift), min(len(words), len(source) - shift)
+        while (ahead := end + _STRIDE) <= highest and words[end:ahead] == source[end + shift : ahead + shift]:
+            end = ahead
         while end < highest and words[end] == source[end + shift]:
             end += 1
         if end - at >= seed_words:
@@ -123,32 +131,28 @@ def align(words: list[int], source: list[int], links: Sequence[Alignment], min_i
     """Align a chain's gaps and extend its ends. The chain breaks in two at a gap of unrelated text."""
     penalty = 1 / (1 - min_identity)
 
-    def forwards(done: Alignment, end: int, source_end: int, patience: int) -> tuple[Alignment, Alignment | None]:
-        room = end - done.end, source_end - done.source_end
-        reaches = _extend(words, source, (done.end, done.source_end), room, 1, penalty, patience)
-        return tuple(reach and _grown(done, reach) for reach in reaches)
-
     def backwards(link: Alignment, start: int) -> Alignment:
         origin, room = (link.start - 1, link.source_start - 1), (link.start - start, link.source_start)
-        reach, _ = _extend(words, source, origin, room, -1, penalty, _END_PATIENCE)
-        source_start = link.source_start - reach.source_words
-        return link._replace(start=link.start - reach.words, source_start=source_start, edits=reach.edits)
+        taken, source_taken, edits = _extend_end(words, source, origin, room, -1, penalty)
+        return Alignment(link.start - taken, link.end, link.source_start - source_taken, link.source_end, edits)
 
     passage = backwards(links[0], 0)
     for link in links[1:]:
+        room = link.start - passage.end, link.source_start - passage.source_end
         # The commonest gap needs no search: the trimmed ends of two matches, around at most one replaced word.
-        if link.start - passage.end == link.source_start - passage.source_end <= 2 * _OVERLAP + 1:
+        if room[0] == room[1] <= 2 * _OVERLAP + 1:
             edits = sum(map(ne, words[passage.end : link.start], source[passage.source_end : link.source_start]))
             if edits <= 1:
-                passage = passage._replace(end=link.end, source_end=link.source_end, edits=passage.edits + edits)
+                passage = _joined(passage, link, edits)
                 continue
-        best, bridged = forwards(passage, link.start, link.source_start, _GAP_PATIENCE)
-        if bridged:
-            passage = bridged._replace(end=link.end, source_end=link.source_end)
+        best, bridge = _extend(words, source, (passage.end, passage.source_end), room, 1, penalty, _GAP_PATIENCE)
+        if bridge:
+            passage = _joined(passage, link, bridge.edits)
         else:
-            yield best
-            passage = backwards(link, best.end)
-    yield forwards(passage, len(words), len(source), _END_PATIENCE)[0]
+            yield _grown(passage, best)
+            passage = backwards(link, passage.end + best.words)
+    room = len(words) - passage.end, len(source) - passage.source_end
+    yield _grown(passage, _extend_end(words, source, (passage.end, passage.source_end), room, 1, penalty))
 
 
 def may_widen(
@@ -158,13 +162,12 @@ def may_widen(
 
     A word takes an edit for certain if it equals none of the source's words within the band of diagonals.
     """
-    reach, allowance, lengths = 2 * min_words, 1 - min_identity, np.array([match.length for match in matches])
-    low_bits = (words.astype(np.int16) for words in (codes, source))
-    own, other = _surroundings(*low_bits, matches, reach, round(reach * allowance))
-    is_met, steps = (sliding_window_view(other, own.shape)[:, 0] == own).any(axis=0), np.arange(reach + 1)[:, None]
-    left, right = np.hsplit(allowance * steps - np.cumulative_sum(~is_met, axis=0, include_initial=True), 2)
-    lacking, each = np.maximum(min_words - lengths - steps, 0), np.arange(len(matches))
-    return (left + np.maximum.accumulate(right[::-1])[::-1][lacking, each]).max(axis=0) + allowance * lengths > -1e-6
+    reach, allowance, corners = 2 * min_words, 1 - min_identity, _corners(matches)
+    low_bits = codes.astype(np.int16), source.astype(np.int16)
+    own, bands = _surroundings(*low_bits, corners, reach, round(reach * allowance))
+    certain_edits = np.cumulative_sum((bands != own[:, None]).all(axis=1), axis=0, include_initial=True)
+    lengths = corners[1] - corners[0]
+    return _best_by_left_reach(certain_edits, min_words - lengths, allowance).max(axis=0) + allowance * lengths > -1e-6
 
 
 def widen(
@@ -173,63 +176,84 @@ def widen(
     """The best-scoring alignment of ``min_words`` or more through each match, within twice that many on either side.
 
     Unlike ``align``, this also takes in ends that lower the score, which a short passage may need for its length.
-    Where there is no such alignment, the result has far more edits than words.
+    Where there is no such alignment, the result is too short or has far more edits than words.
     """
-    starts, ends, source_starts, source_ends, _ = np.array(matches).T
-    steps, allowance, each = np.arange(2 * min_words + 1)[:, None], 1 - min_identity, np.arange(len(matches))
+    starts, ends, source_starts, source_ends = corners = _corners(matches)
+    allowance, lacking, lefts = 1 - min_identity, min_words - (ends - starts), np.arange(len(matches))
     limits = 2 * min_words, round(2 * min_words * allowance)
-    extended = _extensions(*_surroundings(codes.astype(np.int64), source.astype(np.int64), matches, *limits))
-    (left_edits, right_edits), (left_shifts, right_shifts) = (np.hsplit(table, 2) for table in extended)
-    lacking, right_scores = np.maximum(min_words - (ends - starts) - steps, 0), allowance * steps - right_edits
-    best_beyond = np.maximum.accumulate(right_scores[::-1])[::-1]
-    left = np.argmax(allowance * steps - left_edits + best_beyond[lacking, each], axis=0)
-    right = np.argmax(np.where(steps >= lacking[left, each], right_scores, -np.inf), axis=0)
-    source_range = source_starts - left - left_shifts[left, each], source_ends + right + right_shifts[right, each]
-    edits = left_edits[left, each] + right_edits[right, each]
-    return [Alignment(*row) for row in np.column_stack([starts - left, ends + right, *source_range, edits]).tolist()]
+    edits, shifts = _extensions(*_surroundings(codes.astype(np.int64), source.astype(np.int64), corners, *limits))
+    steps, rights = np.arange(len(edits))[:, None], lefts + len(matches)
+    left = _best_by_left_reach(edits, lacking, allowance).argmax(axis=0)
+    right = np.where(steps >= lacking - left, allowance * steps - edits[:, len(matches) :], -np.inf).argmax(axis=0)
+    source_range = source_starts - left - shifts[left, lefts], source_ends + right + shifts[right, rights]
+    widened = np.array([starts - left, ends + right, *source_range, edits[left, lefts] + edits[right, rights]])
+    return list(map(Alignment._make, widened.T.tolist()))
+
+
+def _corners(matches: Sequence[Alignment]) -> np.ndarray:
+    """The starts, ends, source starts and source ends of some matches."""
+    return np.array(list(zip(*matches))[:4])
+
+
+def _best_by_left_reach(edits: np.ndarray, lacking: np.ndarray, allowance: float) -> np.ndarray:
+    """Per number of words on the left and match: the best score of both sides that add the ``lacking`` words.
+
+    ``edits`` has a row per number of words, the last of which stands for any greater one too.
+    """
+    steps, size = np.arange(len(edits))[:, None], len(lacking)
+    scores = allowance * steps - edits
+    best_beyond = np.maximum.accumulate(scores[::-1, size:])
+    rows_from_end = np.minimum(np.maximum(steps + (len(edits) - 1 - lacking), 0), len(edits) - 1)
+    return scores[:, :size] + best_beyond.take(rows_from_end * size + np.arange(size))
 
 
 def _surroundings(
-    codes: np.ndarray, source: np.ndarray, matches: Sequence[Alignment], reach: int, band: int
+    codes: np.ndarray, source: np.ndarray, corners: np.ndarray, reach: int, band: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The words going outwards from matches, as columns for their left and then their right sides.
 
-    Those of the source begin ``band`` words earlier and end as many later.
+    Each of them faces the words of the source that are at most ``band`` diagonals away.
     """
-    starts, ends, source_starts, source_ends, _ = np.array(matches).T
-    outwards = np.arange(-band, reach + band)[:, None] * np.repeat([-1, 1], len(matches))
-    own = _read(codes, np.append(starts - 1, ends) + outwards[band : band + reach], -1)
-    return own, _read(source, np.append(source_starts - 1, source_ends) + outwards, -2)
+    own, other = _outwards(codes, corners[:2], reach, 0, -1), _outwards(source, corners[2:], reach, band, -2)
+    shape, strides = (reach, 2 * band + 1, own.shape[1]), (other.strides[0], *other.strides)
+    return own, np.ndarray(shape, other.dtype, other, strides=strides)
+
 
+def _outwards(codes: np.ndarray, spans: np.ndarray, reach: int, band: int, beyond: int) -> np.ndarray:
+    """The words that lead away from both ends of some spans, and ``band`` more on either side, as columns."""
+    (starts, ends), size, outside = spans, reach + 2 * band, np.full(reach + band, beyond, codes.dtype)
+    mirrored = np.concatenate([outside, codes[::-1], outside, codes, outside])
+    windows = np.ndarray((len(mirrored) - size + 1, size), codes.dtype, mirrored, strides=2 * mirrored.strides)
+    return np.ascontiguousarray(windows[np.concatenate([-starts, ends + len(outside)]) + (len(codes) + reach)].T)
 
-def _extensions(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _extensions(own: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per number of words and column: the fewest edits of an extension that ends in equal words, and its diagonal.
 
     This fills the edit-distance tables of all ``_surroundings`` at once, and is exact for as many edits as their band.
+    The result ends with a row that no extension reaches.
     """
-    (reach, size), band = own.shape, (len(other) - len(own)) // 2
-    differs = sliding_window_view(other, (2 * band + 1, size))[:, 0] != own[:, None]
-    diagonals = np.arange(-band, band + 1, dtype=np.int32)[:, None]
+    (reach, width, size), band = bands.shape, bands.shape[1] // 2
+    too_many = reach + 2 * width
+    small = np.min_scalar_type(-4 * too_many * width)
+    diagonals = np.arange(-band, band + 1, dtype=small)[:, None].repeat(size, axis=1)
     # A cell holds its edits less its diagonal, so that skipping words of the source is a running minimum.
-    table, steps = np.empty((reach + 1, 2 * band + 1, size), np.int32), reach
-    table[0] = np.where(diagonals >= 0, 0, _UNREACHABLE)
-    for taken, (row, following) in enumerate(pairwise(table)):
-        if taken % 8 == 7 and (row + diagonals).min() > band:
-            steps = taken
-            break
-        np.add(row, differs[taken], out=following)
-        np.minimum(following[:-1], row[1:] + 2, out=following[:-1])
-        np.minimum.accumulate(following, out=following)
-    ended = np.where(differs[:steps], _UNREACHABLE, table[:steps] + diagonals).swapaxes(1, 2).copy()
-    edits, shifts = np.full((reach + 1, size), _UNREACHABLE), np.zeros((reach + 1, size), np.int64)
-    edits[0], edits[1 : steps + 1], shifts[1 : steps + 1] = 0, ended.min(axis=2), ended.argmin(axis=2) - band
+    table, differs, steps = np.empty((reach + 1, width, size), small), np.empty(bands.shape, small), 0
+    table[0], insertion = (diagonals < 0) * too_many, np.full((width - 1, size), 2, small)
+    while steps < reach and (table[steps] + diagonals).min() <= band:
+        rows = slice(steps, steps := min((steps + 1) | 7, reach))
+        differs[rows] = bands[rows] != own[rows, None]
+        for row, replacement, following in zip(table[rows], differs[rows], table[1:][rows]):
+            np.add(row, replacement, out=following)
+            np.minimum(following[:-1], row[1:] + insertion, out=following[:-1])
+            np.minimum.accumulate(following, out=following)
+    ended = (table[:steps] + diagonals + differs[:steps] * too_many) * width + (diagonals + band)
+    fewest, places = np.divmod(ended.min(axis=1).astype(np.int32), width)
+    edits, shifts = np.full((steps + 2, size), _UNREACHABLE), np.zeros((steps + 2, size), np.int64)
+    edits[0], edits[1:-1], shifts[1:-1] = 0, np.where(fewest < too_many - band, fewest, _UNREACHABLE), places - band
     return edits, shifts
 
 
-def _read(values: np.ndarray, places: np.ndarray, outside: int) -> np.ndarray:
-    return np.concatenate([[outside], values, [outside]], dtype=values.dtype).take(places + 1, mode="clip")
-
-
 def _trim(match: Alignment) -> Alignment:
     cut = min(_OVERLAP, (match.length - 1) // 2)
     return Alignment(match.start + cut, match.end - cut, match.source_start + cut, match.source_end - cut)
@@ -237,7 +261,30 @@ def _trim(match: Alignment) -> Alignment:
 
 def _grown(done: Alignment, reach: _Reach) -> Alignment:
     end, source_end = done.end + reach.words, done.source_end + reach.source_words
-    return done._replace(end=end, source_end=source_end, edits=done.edits + reach.edits)
+    return Alignment(done.start, end, done.source_start, source_end, done.edits + reach.edits)
+
+
+def _joined(done: Alignment, link: Alignment, edits: int) -> Alignment:
+    return Alignment(done.start, link.end, done.source_start, link.source_end, done.edits + edits)
+
+
+def _extend_end(
+    words: list[int], source: list[int], origin: tuple[int, int], room: tuple[int, int], direction: int, penalty: float
+) -> _Reach:
+    """The best-scoring extension at an end of a chain.
+
+    It takes ``penalty`` equal words to make up for an edit. Mostly there are fewer within the sight of the search,
+    and the extension ends at the first difference without one.
+    """
+    (at, source_at), taken, limit = origin, 0, min(room)
+    while taken < limit and words[at] == source[source_at]:
+        at, source_at, taken = at + direction, source_at + direction, taken + 1
+    sight = math.ceil(penalty + penalty * (_END_PATIENCE + 1) / (penalty - 1)) + 1
+    low, high = (0, sight) if direction > 0 else (1 - sight, 1)
+    ahead, source_ahead = words[max(at + low, 0) : at + high], set(source[max(source_at + low, 0) : source_at + high])
+    if sum(map(source_ahead.__contains__, ahead)) < int(penalty):
+        return _Reach(taken, taken, 0)
+    return _extend(words, source, origin, room, direction, penalty, _END_PATIENCE)[0]
 
 
 def _extend(

@@ -8,7 +8,7 @@ thousand, entries get there in several hops, so that blocks stay large.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import chain, groupby, pairwise
+from itertools import chain, compress, groupby
 from operator import itemgetter
 from typing import Self
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.arrays import changes, mix
+from caseflow.llm.arrays import changes, mix, order_by
 from caseflow.llm.salting import Salting
 from caseflow.runtime import materialize
 
@@ -60,15 +60,17 @@ class Exchange:
     def deal(self, kind: str, tables: Iterable[np.ndarray], bits: int | None = None) -> Iterator[pa.RecordBatch]:
         """Turn entries into blocks, a slab at a time. Of a crowded key, only the slab's first holder travels on."""
         for slab in _slabs(tables):
+            shift, waiting = 64 - (bits or self.first_bits), []
             if kind == KEYS:
                 slab[0] &= -1 << max(64 - _KEY_BITS - self.bits, 1) | (bits is not None)
-                slab = yield from _set_crowds_aside(slab, 1 << self.bits)
-            hashes = slab[0].view(np.uint64) if kind == KEYS else mix(slab[0])
-            ranges = hashes >> 64 - (bits or self.first_bits)
-            order = np.argsort(ranges.astype(np.uint16), kind="stable")
-            slab, ranges = slab.take(order, axis=1), ranges[order]
-            bounds = pairwise([*np.flatnonzero(changes(ranges)).tolist(), len(ranges)])
-            yield _blocks((kind, int(ranges[start]), 0, slab[:, start:end]) for start, end in bounds)
+                waiting = yield from _set_crowds_aside(slab, 1 << self.bits)
+            ranges = (slab[0].view(np.uint64) if kind == KEYS else mix(slab[0])) >> shift
+            # A slab's ranges differ only in the bits of one hop. Waiting entries sort last, and are cut off.
+            turns = ranges.astype(np.uint16) & (1 << _HOP_BITS) - 1
+            turns[waiting] = 1 << _HOP_BITS
+            order = turns.argsort(kind="stable")[: len(turns) - len(waiting)]
+            shares = np.split(order, np.flatnonzero(changes(turns[order]))[1:])
+            yield _blocks((kind, int(ranges[own[0]]), 0, slab.take(own, axis=1)) for own in shares)
 
     def gather(self, blocks: DataFrame, kernel: Kernel, schema: str = BLOCKS) -> DataFrame:
         """Give a kernel the entries of one range at a time, as a table for each kind that the range has."""
@@ -110,7 +112,8 @@ def first_holders(exchange: Exchange, blocks: DataFrame) -> DataFrame:
     """
 
     def answer(tables: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys, holders = tables[KEYS][0], tables[KEYS][1:]
+        entries = tables[KEYS].take(_maybe_shared(tables[KEYS][0]), axis=1)
+        keys, holders = entries[0], entries[1:]
         numbers, firsts = _firsts(keys | 1, holders)
         later = np.flatnonzero(holders[0] > firsts[0][numbers])
         slabs = np.split(later, range(_SLAB_ENTRIES, len(later), _SLAB_ENTRIES))
@@ -159,6 +162,15 @@ def _slabs(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
+def _maybe_shared(keys: np.ndarray) -> np.ndarray:
+    """The places of all keys that repeat or are awaited, and of a few others. Equal keys mostly follow each other."""
+    bits = len(keys).bit_length()
+    packed = np.sort(keys >> 64 - _KEY_BITS - _HOP_BITS << bits | np.arange(len(keys)))
+    is_first, places = changes(packed >> bits), packed & (1 << bits) - 1
+    is_alone = is_first & np.roll(is_first, -1) & (keys & 1 == 0)[places]
+    return places[~is_alone]
+
+
 def _firsts(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct keys, and find the least document of each with its least place."""
     numbers, distinct = pd.factorize(keys)
@@ -170,20 +182,23 @@ def _firsts(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _set_crowds_aside(slab: np.ndarray, n_ranges: int) -> Iterator[pa.RecordBatch]:
-    """Yield the waiting holders of each crowded key, in a range of their own choice, and return the other entries."""
-    ordered = np.sort(slab[0] | 1)
-    crowded = np.unique(ordered[_CROWD:][ordered[_CROWD:] == ordered[:-_CROWD]])
-    if not len(crowded):
-        return slab
-    is_crowded = pd.Index(crowded).get_indexer(slab[0] | 1) >= 0
-    crowds = slab[:, is_crowded]
-    crowds[0] |= 1
-    crowds = crowds[:, np.lexsort(crowds[::-1])]
+    """Yield the waiting holders of each crowded key, in a range of their own choice, and return their places."""
+    # Counting some bits of the keys clears nearly all of them, so that only the others need a hash table.
+    cells = slab[0] >> 64 - _KEY_BITS + 1 & 0xFFFF
+    (suspects,) = (np.bincount(cells) > _CROWD)[cells].nonzero()
+    numbers, _ = pd.factorize(slab[0][suspects] | 1)
+    is_crowded = (np.bincount(numbers) > _CROWD)[numbers]
+    if not is_crowded.any():
+        return []
+    crowded = suspects[is_crowded]
+    crowded = crowded[order_by(numbers[is_crowded], slab[1][crowded], slab[2][crowded])]
+    slab[0][crowded] |= 1
+    crowds = slab.take(crowded, axis=1)
     starts = np.flatnonzero(changes(crowds[0]))
     ranges = (mix(crowds[0, starts] ^ crowds[1, starts]) % n_ranges).tolist()
     own = np.hsplit(crowds, starts[1:])
     yield _blocks((_WAITING, number, each[0, 0], each[1:, 1:]) for number, each in zip(ranges, own, strict=True))
-    return np.hstack([slab.compress(~is_crowded, axis=1), crowds[:, starts]])
+    return np.delete(crowded, starts)
 
 
 def _blocks(rows: Iterable[tuple[str, int, int, np.ndarray]]) -> pa.RecordBatch:
@@ -197,17 +212,24 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndar
 
 
 def _pack(table: np.ndarray) -> bytes:
-    """Keep of each number the bits that differ from the one before, and compress its bytes by their significance."""
+    """Keep of each number the bits that differ from the one before, and compress its bytes by their significance.
+
+    The head has the table's shape, and per row the bits that ever differ. Bytes without any are left out.
+    """
     changed = np.array(table, order="C")
     changed[:, 1:] ^= table[:, :-1]
-    planes = changed.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1).copy()
-    return b"".join([np.array(table.shape).tobytes(), *map(pa.Codec("zstd").compress, planes.reshape(len(table), -1))])
+    used = np.bitwise_or.reduce(changed, axis=1)
+    planes = changed.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
+    rows = ([*compress(row, is_used)] for row, is_used in zip(planes, used.view(np.uint8).reshape(-1, 8).tolist()))
+    packed = map(pa.Codec("zstd").compress, (np.concatenate(row) for row in rows if row))
+    return b"".join([np.array(table.shape).tobytes(), used.tobytes(), *packed])
 
 
 def _unpack(data: bytes) -> np.ndarray:
     height, size = np.frombuffer(data, np.int64, 2).tolist()
-    planes = np.frombuffer(pa.decompress(memoryview(data)[16:], 8 * height * size, "zstd"), np.uint8)
-    changed = np.empty((height, size, 8), np.uint8)
-    for significance, plane in enumerate(planes.reshape(height, 8, size).swapaxes(0, 1)):
-        changed[:, :, significance] = plane
+    (used,), changed = np.frombuffer(data, np.uint8, 8 * height, 16).nonzero(), np.zeros((height, size, 8), np.uint8)
+    if len(used):
+        planes = np.frombuffer(pa.decompress(memoryview(data)[16 + 8 * height :], len(used) * size, "zstd"), np.uint8)
+        for number, plane in zip(used.tolist(), planes.reshape(-1, size)):
+            changed[number // 8, :, number % 8] = plane
     return np.bitwise_xor.accumulate(changed.view(np.int64)[:, :, 0], axis=1)

@@ -1,7 +1,7 @@
 """Find all the passages that one text repeats from some stretches of its sources."""
 
-from collections.abc import Iterator
-from itertools import compress
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -34,33 +34,47 @@ class Target:
     def __init__(self, codes: np.ndarray, spec: PassageSpec) -> None:
         self.passages: list[Passage] = []
         self._codes, self._spec, self._removed = codes, spec, np.zeros(len(codes), bool)
-        self._kmers = _short_hashes(codes, spec.match_words)
+        self._is_gone = False
 
     def compare(self, source_id: int, offset: int, source: np.ndarray) -> None:
         """Align the words of a source from ``offset`` on with the parts of the text that share k-mers with them."""
-        spec, least = self._spec, self._spec.least_shared(self._spec.match_words)
+        spec = self._spec
+        if self._is_gone:
+            return
         if len(source) == len(self._codes) >= spec.min_words and not self.passages and (source == self._codes).all():
-            self._removed[:] = True
+            self._is_gone = True
             self.passages.append(Passage(0, len(source), source_id, offset, offset + len(source), 0))
             return
-        if len(hits := np.flatnonzero(_among(self._kmers, _short_hashes(source, spec.match_words)))) < least:
-            return
-        # Any passage holds that many hits within twice its least length.
-        groups = np.flatnonzero(hits[least - 1 :] - hits[: len(hits) - least + 1] < 2 * spec.min_words)
-        if not len(groups):
-            return
-        hits = hits[covered(len(hits), groups, groups + least)]
-        if self.passages and self._removed[hits[:, None] + np.arange(spec.match_words)].all():
-            return
-        for near in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * spec.margin) + 1):
-            start, end = max(int(near[0]) - spec.margin, 0), near[-1] + spec.margin
-            if not self._removed[near[0] : near[-1] + spec.match_words].all():
+        for first_hit, last_hit in self._regions(source):
+            if not self._removed[first_hit : last_hit + spec.match_words].all():
+                start, end = max(first_hit - spec.margin, 0), last_hit + spec.margin
                 removed = self._removed[start:end]
                 for found in _alignments(self._codes[start:end], source, removed, spec):
-                    if spec.admits(found) and not removed[found.start : found.end].all():
+                    if spec.admits(found) and _n_kept(removed, found.start, found.end):
                         removed[found.start : found.end] = True
                         there = offset + found.source_start, offset + found.source_end, found.edits
                         self.passages.append(Passage(start + found.start, start + found.end, source_id, *there))
+                self._is_gone = self._removed.all()
+
+    @cached_property
+    def _kmers(self) -> np.ndarray:
+        return _short_hashes(self._codes, self._spec.match_words)
+
+    def _regions(self, source: np.ndarray) -> Iterable[tuple[int, int]]:
+        """The first and last position of each cluster of k-mers that the source has too, unless all are removed."""
+        spec, least = self._spec, self._spec.least_shared(self._spec.match_words)
+        (hits,) = _among(self._kmers, _short_hashes(source, spec.match_words)).nonzero()
+        if len(hits) < least:
+            return ()
+        # Any passage holds that many hits within twice its least length.
+        (groups,) = (hits[least - 1 :] - hits[: len(hits) - least + 1] < 2 * spec.min_words).nonzero()
+        if not len(groups):
+            return ()
+        hits = hits[covered(len(hits), groups, groups + least)]
+        if self.passages and self._removed[hits + np.arange(spec.match_words)[:, None]].all():
+            return ()
+        is_apart = hits[1:] - hits[:-1] > 2 * spec.margin
+        return zip([hits.item(0), *hits[1:][is_apart].tolist()], [*hits[:-1][is_apart].tolist(), hits.item(-1)])
 
 
 def anchor_batches(
@@ -71,24 +85,29 @@ def anchor_batches(
     The n-th occurrence of a k-mer meets its n-th occurrence in the source first, and then the nearest others. So the
     first batch has the diagonals along which repetitive texts agree, and few of all the pairs are ever made.
     """
-    order, own_order, ranks = np.argsort(others, kind="stable"), np.argsort(kmers, kind="stable"), np.arange(len(kmers))
-    ranks[own_order] = ranks - np.searchsorted(kmers[own_order], kmers[own_order])
-    low = np.searchsorted(others[order], kmers)
-    counts, tried = np.searchsorted(others[order], kmers, "right") - low, 0
+    order, own_order = others.argsort(kind="stable"), kmers.argsort(kind="stable")
+    (ranks, low, high), kmers, others = np.empty((3, len(kmers)), np.int64), kmers[own_order], others[order]
+    ranks[own_order] = np.arange(len(kmers)) - kmers.searchsorted(kmers)
+    low[own_order], high[own_order] = others.searchsorted(kmers), others.searchsorted(kmers, "right")
+    counts, tried = high - low, 0
     while len(positions := positions[counts[positions] > tried]):
-        is_removed = removed[positions[:, None] + np.arange(size)].all(axis=1)
+        is_removed = removed[positions + np.arange(size)[:, None]].all(axis=0)
         if not len(positions := positions[~is_removed]):
             return
-        turns = np.arange(tried, tried + max(min(_ANCHORS_AT_ONCE // len(positions), 64 * tried), 1))
-        turn, at = (each.ravel() for each in np.meshgrid(turns, positions, indexing="ij"))
-        turn, at, tried = turn[turn < counts[at]], at[turn < counts[at]], tried + len(turns)
-        yield at, order[low[at] + (ranks[at] + (turn + 1) // 2 * (-1) ** turn) % counts[at]]
+        n_turns = max(min(_ANCHORS_AT_ONCE // len(positions), 64 * tried), 1)
+        turns = np.arange(tried, tried := tried + n_turns)
+        turn, place = (turns[:, None] < counts[positions]).nonzero()
+        at, detours = positions[place], (turns + 1) // 2 * (-1) ** turns
+        yield at, order[low[at] + (ranks[at] + detours[turn]) % counts[at]]
 
 
 def _short_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """Sixteen bits for each k-mer, which rule out most of those that another text lacks."""
-    count = max(len(codes) - size + 1, 0)
-    return sum(codes[offset : offset + count] * (2 * offset + 1) for offset in range(size)).astype(np.uint16)
+    count, codes = max(len(codes) - size + 1, 0), codes.astype(np.intp)
+    hashes = codes[:count]
+    for offset in range(1, size):
+        hashes = hashes + codes[offset : offset + count] * (2 * offset + 1)
+    return hashes & 0xFFFF
 
 
 def _among(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -103,34 +122,43 @@ def _alignments(codes: np.ndarray, source: np.ndarray, removed: np.ndarray, spec
     Chains that add less than half a passage are left to the second step, which takes many matches at once.
     """
     size, limits = spec.match_words, (spec.min_words, spec.min_identity)
-    is_shared = _among(codes.astype(np.uint16), source.astype(np.uint16))
-    if not (possible := _dense(is_shared, spec)[: len(codes) - size + 1]).any():
+    own, other = _short_hashes(codes, 1), _short_hashes(source, 1)
+    possible = _dense(_among(own, other), spec.min_words, spec.min_identity)
+    # A text that repeats a short line is full of shared words, but a source that has the line once is not.
+    if not len(possible) or not len(_dense(_among(other, own[possible]), spec.shortest_source, spec.min_identity)):
         return
-    words, source_words = codes.tolist(), source.tolist()
-    for at, there in anchor_batches(ngrams(codes, size), ngrams(source, size), np.flatnonzero(possible), removed, size):
+    possible = possible[possible <= len(codes) - size]
+    # Anchors of several batches can lie in one match, which is judged and widened only once.
+    words, source_words, is_promising, widened = codes.tolist(), source.tolist(), {}, set()
+    for at, there in anchor_batches(ngrams(codes, size), ngrams(source, size), possible, removed, size):
         leading = changes(at - np.arange(len(at)), there - at)
         found = exact_matches(words, source_words, zip(at[leading].tolist(), there[leading].tolist()), size)
-        proven = {match.source_start - match.start for match in found if match.length >= spec.min_words}
-        matches = [match for match in found if match.source_start - match.start in proven]
-        for doubtful in _in_blocks([match for match in found if match.source_start - match.start not in proven]):
-            matches += compress(doubtful, may_widen(codes, source, doubtful, *limits))
-        matches.sort()
+        proven = {match.diagonal for match in found if match.length >= spec.min_words}
+        doubtful = [match for match in found if match.diagonal not in proven and match not in is_promising]
+        for block in _in_blocks(doubtful):
+            is_promising.update(zip(block, may_widen(codes, source, block, *limits).tolist()))
+        matches = sorted(match for match in found if match.diagonal in proven or is_promising[match])
         for links in chain(matches):
-            if 2 * np.count_nonzero(~removed[links[0].start : links[-1].end]) >= spec.min_words:
+            if 2 * _n_kept(removed, links[0].start, links[-1].end) >= spec.min_words:
                 yield from align(words, source_words, links, spec.min_identity)
-        for block in _in_blocks(matches):
-            if left := [match for match in block if not removed[match.start : match.end].all()]:
-                widened = filter(spec.admits, widen(codes, source, left, *limits))
-                yield from sorted(widened, key=lambda found: (found.edits, -found.length))
-
-
-def _dense(is_shared: np.ndarray, spec: PassageSpec) -> np.ndarray:
-    """Mark the shared words that lie in a stretch with enough of them for a passage."""
-    counts = bounds_of(is_shared)
-    surplus = counts - spec.min_identity * np.arange(len(counts))
-    ends = np.searchsorted(-np.maximum.accumulate(surplus[::-1])[::-1], SLACK - surplus, "right") - 1
-    starts = np.flatnonzero(counts[ends] - counts >= spec.shortest_source)
-    return is_shared & covered(len(is_shared), starts, ends[starts])
+        for block in _in_blocks([match for match in matches if match not in widened]):
+            widened.update(block)
+            if left := [match for match in block if _n_kept(removed, match.start, match.end)]:
+                passages = filter(spec.admits, widen(codes, source, left, *limits))
+                yield from sorted(passages, key=lambda passage: (passage.edits, -passage.length))
+
+
+def _n_kept(removed: np.ndarray, start: int, end: int) -> int:
+    return end - start - np.count_nonzero(removed[start:end])
+
+
+def _dense(is_shared: np.ndarray, length: int, share: float) -> np.ndarray:
+    """The shared words of all stretches that begin and end with one, and have at least this length and share."""
+    (places,) = is_shared.nonzero()
+    numbers = np.arange(len(places))
+    surplus = numbers - share * places
+    ends = (-np.maximum.accumulate(surplus[::-1])[::-1]).searchsorted(1 - share + SLACK - surplus, "right")
+    return places[np.maximum.accumulate(ends * (places[ends - 1] - places >= length - 1)) > numbers]
 
 
 def _in_blocks(matches: list[Alignment]) -> Iterator[list[Alignment]]:

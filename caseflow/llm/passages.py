@@ -10,7 +10,7 @@ long their sources are. The document's exact matches with each are then chained
 - Any other passage is found too, unless every pair of its seeds first occurs in some third document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import groupby, islice, pairwise
@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caseflow.llm.arrays import covered, runs
 from caseflow.llm.corpus import ids_and_texts, split_by_ids
 from caseflow.llm.kernels import text_function
 from caseflow.llm.matching import Passage, Target
 from caseflow.llm.passage_spec import PassageSpec
 from caseflow.llm.salting import Salting
 from caseflow.llm.seeds import SeedJoin
-from caseflow.llm.words import NON_BLANK, split_words, utf8, without_spans
+from caseflow.llm.words import NON_BLANK, count_words, split_words, without_spans
 from caseflow.runtime import materialize
 
 #: Words travel as codes of this type.
@@ -142,12 +141,24 @@ def _cut(texts: pa.Array, found: pa.Array) -> tuple:
     remains, n_removed, reports = [None] * len(texts), np.zeros(len(texts), np.int64), [[]] * len(texts)
     for place, (row, own) in enumerate(zip(rows, found.take(rows).to_pylist(), strict=True)):
         passages = _join_windows({Passage(**passage) for passage in own})
-        first_words, end_words = np.array([passage[:2] for passage in passages]).T
-        removed = covered(words.counts[place], first_words, end_words)
-        remains[row] = without_spans(texts[row].as_py(), *words.characters(place, *runs(removed)))
-        spans = zip(*words.characters(place, first_words, end_words))
-        n_removed[row], reports[row] = removed.sum(), [span + passage for span, passage in zip(spans, passages)]
-    return remains, [len(text.split()) for text in utf8(texts)], n_removed, reports
+        stretches = [passage[:2] for passage in passages]
+        removed = _united(stretches)
+        starts, ends = words.characters(place, *np.array(stretches + removed).T)
+        remains[row] = without_spans(texts[row].as_py(), starts[len(passages) :], ends[len(passages) :])
+        n_removed[row] = sum(end - first for first, end in removed)
+        reports[row] = [(start, end, *passage) for start, end, passage in zip(starts, ends, passages)]
+    return remains, count_words(texts, NON_BLANK), n_removed, reports
+
+
+def _united(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Merge ordered, half-open ranges that overlap or touch."""
+    united = []
+    for start, end in spans:
+        if united and start <= united[-1][1]:
+            united[-1] = united[-1][0], max(end, united[-1][1])
+        else:
+            united.append((start, end))
+    return united
 
 
 def _join_windows(passages: set[Passage]) -> list[Passage]:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.arrays import bounds_of, changes, covered, mix, ranges, runs
+from caseflow.llm.arrays import bounds_of, changes, covered, members, mix, order_by, runs
 from caseflow.llm.chaining import Alignment
 from caseflow.llm.exchange import ANSWERS, BLOCKS, KEYS, Exchange, count_entries, first_holders, unpacked
 from caseflow.llm.kernels import map_texts
@@ -123,9 +123,10 @@ class _Line:
 def _seeds(batch: pa.RecordBatch, spec: PassageSpec) -> np.ndarray:
     words = split_words(batch["text"], NON_BLANK)
     long = words.counts >= max(spec.shortest_source, spec.seed_words)
-    rows, positions = ranges(np.zeros_like(words.counts), np.where(long, words.counts - spec.seed_words + 1, 0))
-    seeds = ngrams(words.hashes, spec.seed_words)[words.bounds[rows] + positions].view(np.int64)
-    return np.stack([seeds, batch["doc_id"].to_numpy()[rows], positions])
+    counts = np.where(long, words.counts - spec.seed_words + 1, 0)
+    places = members(words.bounds[:-1], words.bounds[:-1] + counts)
+    seeds = ngrams(words.hashes, spec.seed_words)[places].view(np.int64)
+    return np.stack([seeds, batch["doc_id"].to_numpy().repeat(counts), places - words.bounds[:-1].repeat(counts)])
 
 
 def _place(starts: np.ndarray, ends: np.ndarray, is_wide: np.ndarray | bool = False) -> np.ndarray:
@@ -145,7 +146,7 @@ def _furthest_end(starts: np.ndarray, ends: np.ndarray, points: np.ndarray) -> n
 
 def _settle(anchors: np.ndarray, line: _Line, spec: PassageSpec) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct anchors, which of them are open, and the settled stretches in the form of answers."""
-    anchors = anchors.take(np.lexsort(anchors[[1, 2, 0]]), axis=1)
+    anchors = anchors.take(order_by(anchors[0], anchors[2], anchors[1]), axis=1)
     ids, at, sources, source_at = anchors = anchors.compress(changes(*anchors), axis=1)
     steps, size = np.diff([at, source_at], prepend=0), spec.seed_words
     edits = steps.max(axis=0) - steps.min(axis=0).clip(max=size)
@@ -172,9 +173,9 @@ def _open_seeds(tables: dict[str, np.ndarray], exchange: Exchange, spec: Passage
     is_near = _furthest_end(points[is_open] - spec.min_words, points[is_open] + spec.min_words, points) > points
     seeds = np.vstack([anchors.compress(is_near, axis=1), is_open[is_near]])
     yield from exchange.deal(_SHARED, [seeds])
-    order = np.argsort(points[is_near], kind="stable")
+    order = order_by(points[is_near])
     holders = seeds[2:].take(order[_may_be_copied(points[is_near][order], spec)], axis=1)
-    holders = holders.take(np.lexsort(holders[1::-1]), axis=1)
+    holders = holders.take(order_by(*holders[:2]), axis=1)
     yield from exchange.deal(_WANTED, [holders.compress(changes(*holders), axis=1)])
 
 
@@ -194,7 +195,7 @@ def _pair_seeds(tables: dict[str, np.ndarray], exchange: Exchange, spec: Passage
     shared, wanted = tables.get(_SHARED, np.zeros((5, 0), np.int64)), tables.get(_WANTED, np.zeros((3, 0), np.int64))
     ids, at, sources, source_at, is_open = np.hstack([shared, np.vstack([wanted[:2], wanted])])
     points, seeds = _Line(ids).at(ids, at), mix(mix(sources) + source_at.view(np.uint64))
-    order = np.argsort(2 * points - is_open, kind="stable")
+    order = order_by(points >> 32, at, -is_open)
     order = order[changes(points[order], seeds[order])]
     own = _Seeds(ids[order], points[order], seeds[order], is_open[order] > 0)
     yield from exchange.deal(KEYS, chain(_pairs(own, spec), [_whole_runs(own, (ids == sources)[order], spec)]))
@@ -209,7 +210,7 @@ def _pairs(own: _Seeds, spec: PassageSpec) -> Iterator[np.ndarray]:
     words, opened = np.cumsum(np.diff(points, prepend=0).clip(max=size)), numbers[own.is_open]
     settled, close, share = numbers[~own.is_open], spec.min_words // 2, spec.intact_share(size) / spec.spread
     surplus = numbers - share * np.cumsum(np.diff(points, prepend=0).clip(max=1 << 20))
-    least_surplus = surplus - (1 - share) * size - 1e-3
+    least_surplus, openings = surplus - (1 - share) * size - 1e-3, mix(own.seeds + own.ids.view(np.uint64))
     furthest = np.searchsorted(-np.maximum.accumulate(surplus[::-1])[::-1], -least_surplus, "right")
     for firsts, lasts, longest in ((opened, opened, spec.margin), (opened, settled, close), (settled, opened, close)):
         ends = np.searchsorted(points[lasts], points[firsts] + longest - size, "right")
@@ -217,15 +218,15 @@ def _pairs(own: _Seeds, spec: PassageSpec) -> Iterator[np.ndarray]:
         starts = np.minimum(np.searchsorted(lasts, firsts + spec.least_shared(size) - 1), ends)
         cuts = np.flatnonzero(changes(bounds_of(ends - starts)[:-1] // _PAIRS_AT_ONCE))
         for batch in map(slice, cuts, [*cuts[1:], None]):
-            owners, members = ranges(starts[batch], ends[batch])
-            first, last = firsts[batch][owners], lasts[members]
+            first, last = firsts[batch].repeat(ends[batch] - starts[batch]), lasts[members(starts[batch], ends[batch])]
             is_dense = surplus[last] >= least_surplus[first]
             first, last = first[is_dense], last[is_dense]
+            (distinct,) = (~pd.Series(openings[first] + own.seeds[last]).duplicated().to_numpy()).nonzero()
+            first, last = first[distinct], last[distinct]
             spans = points[last] - points[first] + size
             least_covered = (2 * spec.min_identity - 1) * np.maximum(spans / spec.spread, spec.min_words) - SLACK
             is_wide = (words[last] - words[first] + size >= least_covered) & (spans >= spec.shortest_source)
-            pairs = own.keys(first, last, size, is_wide)
-            yield pairs.compress(~pd.Index(pairs[0] + pairs[1]).duplicated(), axis=1)
+            yield own.keys(first, last, size, is_wide)
 
 
 def _whole_runs(own: _Seeds, is_first_holder: np.ndarray, spec: PassageSpec) -> np.ndarray:
@@ -242,7 +243,7 @@ def _whole_runs(own: _Seeds, is_first_holder: np.ndarray, spec: PassageSpec) ->
 def _merge_stretches(tables: dict[str, np.ndarray], spec: PassageSpec) -> Iterator[pa.RecordBatch]:
     """Join the stretches of a source whose margins meet. The words between all others needn't travel."""
     answers = np.hstack(list(tables.values()))
-    ids, _, sources, places = answers.take(np.lexsort(answers[[3, 2, 0]]), axis=1)
+    ids, _, sources, places = answers.take(order_by(answers[0], answers[2], _bounds(answers[3])[0]), axis=1)
     (starts, ends), apart = _bounds(places), np.cumsum(changes(ids, sources)) << 32
     reach = np.maximum.accumulate(apart + ends + 2 * spec.margin)
     first = np.flatnonzero(np.append(True, (apart + starts)[1:] > reach[:-1]))

@@ -72,13 +72,18 @@ def begins_character(data: np.ndarray) -> np.ndarray:
 
 def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     """Find and hash the words of all texts at once."""
-    encoded = utf8(texts)
-    data = np.frombuffer(b" ".join([*encoded, b" " * 8]).translate(alphabet), np.uint8)
-    origins = bounds_of([len(text) + 1 for text in encoded])
+    data, origins = _translated(texts, alphabet)
     starts, ends = runs(data != _SPACE)
     return Words(data, origins, starts, ends, _hash(data, starts, ends - starts), np.searchsorted(starts, origins))
 
 
+def count_words(texts: pa.Array, alphabet: bytes) -> np.ndarray:
+    """The ``counts`` of ``split_words``, at a small part of its cost."""
+    data, origins = _translated(texts, alphabet)
+    in_word = data != _SPACE
+    return np.add.reduceat(in_word[:-1] > in_word[1:], origins[:-1], dtype=np.int64)
+
+
 def without_spans(text: str, starts: Sequence[int], ends: Sequence[int]) -> str:
     """Cut ordered, disjoint ranges of code points out of a text."""
     return "".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
@@ -94,13 +99,20 @@ def ngrams(codes: np.ndarray, size: int) -> np.ndarray:
     """Hash every run of ``size`` consecutive codes."""
     count = max(len(codes) - size + 1, 0)
     codes = codes.astype(np.uint64, copy=False)
-    hashes = np.zeros(count, np.uint64)
-    for offset in range(size):
+    hashes = codes[:count].copy()
+    for offset in range(1, size):
         hashes *= _ODD_MULTIPLIER
         hashes += codes[offset : offset + count]
     return mix(hashes)
 
 
+def _translated(texts: pa.Array, alphabet: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in an alphabet with spaces after each, and where each begins."""
+    encoded = utf8(texts)
+    data = np.frombuffer(b" ".join([*encoded, b" " * 8]).translate(alphabet), np.uint8)
+    return data, bounds_of([len(text) + 1 for text in encoded])
+
+
 def _hash(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     hashes = mix(leading_bytes(data, starts, sizes))
     long = np.flatnonzero(sizes > 8)

@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from caseflow.llm.arrays import order_by
 from caseflow.llm.components import connected_components
 from caseflow.llm.corpus import split_by_ids, with_text
 from caseflow.llm.expressions import replace_spans
 from caseflow.llm.minhash import Banding, signatures
 from caseflow.llm.training import Calibration, labelled_sample
-from caseflow.llm.words import NON_BLANK, split_words
+from caseflow.llm.words import NON_BLANK, count_words, split_words
 from caseflow.runtime import local_table
 from tests.llm.support import documents, prose
 from tests.support import tuples
@@ -34,6 +35,20 @@ def test_shingles_are_equal_exactly_when_their_words_are(texts, size):
     assert len(set(zip(hashes.tolist(), expected))) == len(set(expected)) == len(set(hashes.tolist()))
 
 
+@given(TEXTS)
+@settings(deadline=None)
+def test_words_are_counted_as_they_are_split(texts):
+    expected = [len((text or "").encode().split()) for text in texts]
+    assert count_words(pa.array(texts, pa.string()), NON_BLANK).tolist() == expected
+
+
+@given(st.lists(st.tuples(*[st.integers(-2, 2) | st.integers(-(2**63), 2**63 - 1)] * 3), max_size=30))
+@settings(deadline=None)
+def test_rows_are_ordered_stably_by_keys_of_any_size(rows):
+    keys = np.array(rows, np.int64).reshape(-1, 3).T
+    assert order_by(*keys).tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
 @given(TEXTS)
 @settings(deadline=None)
 def test_words_are_located_in_code_points(texts):

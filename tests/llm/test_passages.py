@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from caseflow.llm import exchange, matching, passages, queries
+from caseflow.llm import chaining, exchange, matching, passages, queries
 from caseflow.llm.chaining import Alignment, align, chain, exact_matches
 from caseflow.llm.exchange import KEYS
 from caseflow.llm.passage_spec import PassageSpec
@@ -229,6 +229,36 @@ def test_batches_of_anchors_hold_every_pair_of_equal_kmers_once():
     assert pairs == [(at, there) for at in range(10, 90) for there in range(90) if kmers[at] == others[there]]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_dense_words_are_those_of_all_dense_stretches(seed):
+    is_shared = np.random.default_rng(seed).random(60) < seed / 20
+    places = np.flatnonzero(is_shared)
+    stretches = [(a, b) for a in places for b in places + 1 if b - a >= 10 and 5 * is_shared[a:b].sum() >= 4 * (b - a)]
+    expected = [place for place in places if any(start <= place < end for start, end in stretches)]
+    assert matching._dense(is_shared, 10, 0.8).tolist() == expected
+
+
+@pytest.mark.parametrize("penalty", [1.5, 2.0, 5.0, 10.0])
+def test_an_end_is_extended_as_by_the_full_search(penalty):
+    random = Random(0)
+    for _ in range(500):
+        source, changed = random.choices(range(40), k=60), random.random()
+        words = [new for old in source for new in ([old] if random.random() > changed else [-1] * random.randrange(3))]
+        room = len(words), len(source)
+        for origin, direction in (((0, 0), 1), ((len(words) - 1, len(source) - 1), -1)):
+            search = words, source, origin, room, direction, penalty
+            assert chaining._extend_end(*search) == chaining._extend(*search, chaining._END_PATIENCE)[0]
+
+
+@pytest.mark.parametrize("size", [1, 2, 700])
+def test_blocks_unpack_as_they_were(size):
+    random = np.random.default_rng(size)
+    numbers = random.integers(-(2**63), 2**63, size)
+    varied = np.stack([numbers, 0 * numbers, numbers % 300 << 32, numbers % 3 - 1])
+    for table in (varied, 0 * varied):
+        np.testing.assert_array_equal(exchange._unpack(exchange._pack(table)), table)
+
+
 def test_first_holders_are_found_through_several_hops_and_crowds(spark):
     random, hops = np.random.default_rng(0), exchange.Exchange(first_bits=1, bits=3)
     keys = random.integers(-(2**63), 2**63, 300)[np.minimum(random.integers(450, size=3000), 299)]
