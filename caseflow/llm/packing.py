@@ -8,11 +8,12 @@ documents, so tokens are never shuffled.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, islice
+from itertools import accumulate, islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,12 +21,14 @@ from pyspark.sql.types import StructType
 
 from caseflow.llm.corpus import ids_and_texts
 from caseflow.llm.kernels import map_texts, share
+from caseflow.llm.token_counts import Chunking, splice
 from caseflow.llm.tokenization import Encoder, load_encoder
 
 #: Sequences hold their ids as little-endian unsigned integers of this many bytes.
 ID_BYTES = 4
 
 _TOKENS_PER_BATCH = 1 << 18
+_CHUNKING = Chunking(length=1 << 18)
 _SEQUENCES = (
     "n_tokens long, token_ids binary, "
     "pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"
@@ -162,10 +165,15 @@ class Pool:
 
 
 def _tokenise(batch: pa.RecordBatch, encoder: Encoder, end_id: int) -> Iterator[Piece]:
-    ids, bounds = encoder.encode(batch["text"])
-    ids, ending = ids.astype(f"<u{ID_BYTES}", copy=False), end_id.to_bytes(ID_BYTES, "little")
-    for doc_id, start, end in zip(batch["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
-        yield Piece(doc_id, 0, end - start + 1, ids[start:end].tobytes() + ending)
+    """Huge texts are spliced from chunks, since a tokenizer needs many times the memory of the ids that it gives."""
+    texts, id_type, ending = batch["text"].fill_null(""), f"<u{ID_BYTES}", end_id.to_bytes(ID_BYTES, "little")
+    is_huge = pc.greater(pc.utf8_length(texts), _CHUNKING.length)
+    ids, bounds = encoder.encode(pc.if_else(is_huge, "", texts))
+    encoded = [ids[start:end].astype(id_type, copy=False).tobytes() for start, end in pairwise(bounds.tolist())]
+    for row in pc.indices_nonzero(is_huge).to_pylist():
+        encoded[row] = b"".join(part.ids.astype(id_type) for part in splice(encoder, texts[row].as_py(), _CHUNKING))
+    for doc_id, own in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+        yield Piece(doc_id, 0, len(own) // ID_BYTES + 1, own + ending)
 
 
 def _to_batch(sequences: list[list[Piece]], spec: PackingSpec, schema: pa.Schema) -> pa.RecordBatch:

@@ -3,14 +3,16 @@
 import zlib
 from collections import defaultdict
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from caseflow.llm import queries
+from caseflow.llm import packing, queries
 from caseflow.llm.packing import ID_BYTES, PackingSpec, Piece, Pool, closest_fill, pack
-from caseflow.llm.tokenization import tokenizer_path
+from caseflow.llm.tokenization import load_encoder, tokenizer_path
 from tests.llm.support import ODD_ROWS, documents, prose, shared_rows
 from tests.llm.test_token_counts import library
 from tests.support import data_folder
@@ -55,6 +57,17 @@ def test_round_trip_on_odd_rows(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_a_text_of_several_megabytes_reaches_the_tokenizer_in_chunks():
+    texts = ["short", " ".join(prose(1, 4000) * 100), None]
+    encoder = load_encoder(tokenizer_path(queries.TOKENIZER))
+    watched = Mock(wraps=encoder, stable=encoder.stable, context=encoder.context)
+    pieces = packing._tokenise(pa.record_batch({"doc_id": [1, 2, 3], "text": texts}), watched, end_id=0)
+    expected = [[*library(queries.TOKENIZER)(text or ""), 0] for text in texts]
+    assert [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces] == expected
+    seen = [call.args[0] for call in watched.locate.call_args_list] + watched.encode.call_args.args[0].to_pylist()
+    assert len(texts[1]) > 2_500_000 and max(map(len, seen)) < 300_000
+
+
 def test_sequences_do_not_depend_on_the_order_in_which_rows_arrive(spark):
     rows, file = [(doc_id, prose(doc_id, 40)) for doc_id in range(60)], tokenizer_path(queries.TOKENIZER)
     assert pack(documents(spark, rows), file).collect() == pack(documents(spark, rows[::-1]), file).collect()
