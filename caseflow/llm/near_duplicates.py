@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.functions.columns import columns
 from caseflow.llm.arrays import distinct_per_row, mix
 from caseflow.llm.bayes_lsh import Similarity, Verifier
 from caseflow.llm.cells import drop_hopeless, form_cells, large_cells, seat_in_blocks, seat_in_tiles
@@ -75,13 +76,16 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows that repeat an id and its text stay once. Rows without an id all stay.
+    Rows that repeat an id and its text stay once; if they differ elsewhere, that is the one whose other columns come
+    first as JSON text. Rows without an id all stay.
     """
     verdicts = find_near_duplicates(docs, similarity).groupBy("doc_id", "kept").count()
     surplus = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     suspects, others = split_by_ids(docs, surplus)
     survivors = suspects.join(surplus.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
-    return others.unionByName(survivors.dropDuplicates(["doc_id", "text"]))
+    rest = F.struct(columns(docs.drop("doc_id", "text").columns))
+    firsts = survivors.groupBy("doc_id", "text").agg(F.min_by(rest, F.to_json(rest)).alias("rest"))
+    return others.unionByName(firsts.select("doc_id", "text", "rest.*"))
 
 
 def _shingle_sets(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:

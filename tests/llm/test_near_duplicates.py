@@ -85,5 +85,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert ids == [None, None, 2, 5, 900, 901, 902, 903, 904, 904, 905, 906, 907]
 
 
+def test_of_rows_that_tie_in_id_and_text_the_same_one_stays_in_any_order(spark):
+    rows = [(1, "same text", origin, {"depth": 1}) for origin in ("web", "books", "news")]
+    for arrived in (rows, rows[::-1]):
+        docs = spark.createDataFrame(arrived, "doc_id long, text string, `meta.origin` string, rest map<string, int>")
+        assert [tuple(row) for row in drop_near_duplicates(docs.coalesce(1)).collect()] == [rows[1]]
+    assert tuples(drop_near_duplicates(docs.select("doc_id", "text"))) == [(1, "same text")]
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
