@@ -7,6 +7,7 @@ bounded size, and the documents pass through one automaton after the other.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.arrays import bounds_of, covered, ranges, rows_of, runs
-from caseflow.llm.corpus import ids_and_texts, spare_name, with_text
+from caseflow.llm.corpus import ids_and_texts, spare_name, split_by_ids, with_text
 from caseflow.llm.kernels import share, text_function
 from caseflow.llm.suffix_automaton import SuffixAutomaton
 from caseflow.llm.words import ALPHANUMERIC, Words, split_words, without_spans
@@ -177,11 +178,17 @@ def _scanner(shard: Broadcast) -> Callable[..., Column]:
 
 
 def _scan(docs: DataFrame, text: Column, shards: Sequence[Broadcast], name: str) -> DataFrame:
-    """Set the column ``name`` to the findings of some shards, or to null if there are none.
+    """Set the column ``name`` to the findings of some shards; it may be null where there are none.
 
-    Passes are written out, so that a task holds one automaton at a time.
+    Passes are written out, so that a task holds one automaton at a time. Those over the corpus write only the ids that
+    they hit, and findings are then gathered for these rows alone, and for those without an id.
     """
     docs = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
+    if not shards:
+        return docs
+    hits = [materialize(docs.where(_scanner(shard)(text, name)["n_hit"] > 0).select("doc_id")) for shard in shards]
+    suspects, others = split_by_ids(docs.dropna(subset="doc_id"), reduce(DataFrame.union, hits))
+    suspects = suspects.union(docs.where(F.isnull("doc_id")))
     for shard in shards:
-        docs = materialize(docs.withColumn(name, _scanner(shard)(text, name)))
-    return docs
+        suspects = materialize(suspects.withColumn(name, _scanner(shard)(text, name)))
+    return suspects.union(others)

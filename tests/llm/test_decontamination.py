@@ -3,12 +3,14 @@
 import math
 import re
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from caseflow.llm import decontamination
 from caseflow.llm.decontamination import OverlapLimits, decontaminate, find_contamination
 from caseflow.llm.suffix_automaton import SuffixAutomaton
 from caseflow.runtime import local_table
@@ -81,6 +83,16 @@ def test_clean_words_stay_when_a_cut_joins_the_parts_of_another_item(spark, limi
     assert [text.split() for _, text in tuples(cleaned.select("doc_id", "text"))] == [clean, ["other"]]
 
 
+def test_further_shards_do_not_write_clean_documents(spark, monkeypatch):
+    written = Mock(wraps=decontamination.materialize)
+    monkeypatch.setattr(decontamination, "materialize", written)
+    benchmark = local_table(spark, [(seed, " ".join(prose(seed, 12))) for seed in range(6)], ITEMS)
+    docs = documents(spark, [(seed, prose(seed, 30)) for seed in range(200)])
+    found = find_contamination(docs, benchmark, OverlapLimits(shard_bytes=200))
+    assert_rows(found.select("doc_id", "n_hit"), [(seed, 12 * (seed < 6)) for seed in range(200)])
+    assert 0 < max(call.args[0].count() for call in written.call_args_list) <= 6
+
+
 def test_empty_tables(spark):
     no_items, one_item = local_table(spark, [], ITEMS), local_table(spark, [(1, "a")], ITEMS)
     assert tuples(find_contamination(documents(spark, [(1, "a b")]), no_items)) == [(1, 2, 0, [], [])]
