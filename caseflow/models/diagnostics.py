@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.functions.columns import column
+from caseflow.models.collinearity import condition_number
 from caseflow.models.distributions import f_tail, reported
 from caseflow.models.fits import LOGIT, Fit, defined
-from caseflow.models.summary import Summary, summarize
+from caseflow.models.summary import Summary
 from caseflow.models.wide.design import WideSummary
 from caseflow.operators.ordering import OrderedGroups
 from caseflow.runtime import local_table, materialize
@@ -41,7 +42,7 @@ def diagnose(matrix: FeatureMatrix, summary: Summary | WideSummary, key: str, ta
     jarque_bera = fit.n_rows / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4)
     omnibus = omnibus_statistic(fit.n_rows, skewness, kurtosis)
     figures = _fit_measures(fit) | {
-        "condition_number": _condition_number(matrix, summary, fit),
+        "condition_number": condition_number(matrix, summary, fit.features),
         "skewness": skewness,
         "kurtosis": kurtosis,
         "omnibus": omnibus,
@@ -97,10 +98,3 @@ def _fit_measures(fit: Fit) -> dict[str, float]:
         "overall_statistic": statistic if n_features else math.nan,
         "overall_p": reported(f_tail(float(per_feature), n_features, fit.degrees)),
     }
-
-
-def _condition_number(matrix: FeatureMatrix, summary: Summary | WideSummary, fit: Fit) -> float:
-    if isinstance(summary, WideSummary):
-        matrix = matrix.restrict(fit.features)
-        summary = summarize(matrix)
-    return np.linalg.cond(summary.triangle([0, *(matrix.names.index(name) + 1 for name in fit.features)]))

@@ -150,12 +150,10 @@ class WideRegression(Regression):
     def _seek_logit(self, features: tuple[str, ...], foreseen: Iterable[Fit]) -> Search[Fit]:
         """Such a fit runs its own passes, from the estimates of the one before."""
         yield from ()
-        guess, latest = Fit.unsolved(LOGIT, features, self.summary.n_rows), self._latest_logit
         if not self.may_be_logistic(features):
-            return guess
-        if features != latest.features:
-            known = dict(zip(latest.features, latest.coefficients[1:], strict=True))
-            guess.coefficients[:] = [latest.coefficients[0], *(known.get(name, 0.0) for name in features)]
+            return Fit.unsolved(LOGIT, features, self.summary.n_rows)
+        if features != self._latest_logit.features:
+            guess = wide_logistic.guess_refit(self._latest_logit, features)
             columns = [0, *(self._columns[name] for name in features)]
             self._latest_logit = wide_logistic.maximum_likelihood(self.summary, columns, self._target, guess)
         return self._latest_logit

@@ -121,6 +121,15 @@ class BorderedFactor:
         coupling = self.coupling[:, place]
         return self._interleaved(coupling, self.rest[:, place] @ self.rest + coupling @ self.explained)
 
+    def gram_times(self, columns: Sequence[int], vectors: np.ndarray) -> np.ndarray:
+        """Multiply by XᵀX of some columns."""
+        spread = np.zeros((len(self.is_label), vectors.shape[1]))
+        spread[columns] = vectors
+        labels, border = spread[self.is_label], spread[~self.is_label]
+        spread[self.is_label] = self.graph.times(labels) + self.coupling @ border
+        spread[~self.is_label] = self.coupling.T @ (labels + self.explained @ border) + self.rest.T @ self.rest @ border
+        return spread[columns]
+
     def reduce(self, columns: Sequence[int], shift: float = 0.0) -> Reduction:
         """Take the labels out of some columns, after lowering their sums of squares by ``shift``."""
         columns, n_labels = np.asarray(columns, int), len(self.coupling)

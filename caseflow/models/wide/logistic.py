@@ -11,7 +11,7 @@ row, or if the rows that still have weight no longer determine all coefficients.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -48,6 +48,23 @@ class _Measurement:
     gradient: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Downdated:
+    """A covariance once the ``term`` is known, whose covariances with all terms are ``shared``."""
+
+    covariance: SparseCovariance
+    term: int
+    shared: np.ndarray
+
+    def given(self, vectors: np.ndarray) -> np.ndarray:
+        """Move the other terms as they do when this one goes to 0."""
+        return np.delete(vectors - self.shared * (vectors[self.term] / self.shared[self.term]), self.term, axis=0)
+
+    def solve(self, vectors: np.ndarray) -> np.ndarray:
+        """Multiply by the covariance of the other terms."""
+        return self.given(self.covariance.solve(np.insert(vectors, self.term, 0, axis=0)))
+
+
 class _Likelihood:
     """The passes for some ``columns`` of a summary's rows. Vectors have one entry per chosen column."""
 
@@ -106,10 +123,22 @@ class _Likelihood:
         return spread
 
 
+def guess_refit(fit: Fit, features: tuple[str, ...]) -> Fit:
+    """A guess at a fit on other features. Without just one, estimates and covariance follow by a downdate."""
+    guess, gone = Fit.unsolved(LOGIT, features, fit.n_rows), set(fit.features).difference(features)
+    if fit.converged and len(gone) == 1 and features == tuple(name for name in fit.features if name not in gone):
+        term = fit.features.index(*gone) + 1
+        downdated = _Downdated(fit.covariance, term, fit.covariance.solve(unit_vectors(len(fit.coefficients), [term])))
+        return replace(guess, coefficients=downdated.given(fit.coefficients[:, None])[:, 0], covariance=downdated)
+    known = dict(zip(fit.features, fit.coefficients[1:], strict=True))
+    return replace(guess, coefficients=np.array([fit.coefficients[0], *(known.get(name, 0.0) for name in features)]))
+
+
 def maximum_likelihood(summary: WideSummary, columns: list[int], target: int, guess: Fit) -> Fit:
     """Fit the summary's 0/1 column ``target`` on ``columns``: the ones, and then the features of ``guess``.
 
-    A guess that holds logistic estimates is the first point, if it is better than the intercept alone.
+    A guess that holds logistic estimates is the first point, if it is better than the intercept alone. Its
+    covariance, if it has one, then preconditions the steps.
     """
     unsolved, rate = Fit.unsolved(LOGIT, guess.features, summary.n_rows), summary.n_ones[target] / (summary.n_rows or 1)
     if not 0 < rate < 1 or not (inverse := covariance_of(summary.factor, columns)):
@@ -117,7 +146,7 @@ def maximum_likelihood(summary: WideSummary, columns: list[int], target: int, gu
     likelihood, point = _Likelihood(summary, columns, target), np.zeros(len(columns))
     baseline = summary.n_rows * (rate * math.log(rate) + (1 - rate) * math.log1p(-rate))
     if guess.converged and (at := likelihood.measure(guess.coefficients, point)).value > baseline:
-        point = guess.coefficients
+        point, inverse = guess.coefficients, guess.covariance if isinstance(guess.covariance, _Downdated) else inverse
     else:
         point[0] = math.log(rate / (1 - rate))
         at = likelihood.measure(point, 0 * point)

@@ -15,6 +15,7 @@ from caseflow.features.kinds import CATEGORY, MISSING_LABEL, infer_kinds
 from caseflow.features.matrix import FeatureMatrix
 from caseflow.functions.times import month_of, wall_clock_literal
 from caseflow.log import LogSpec, ProcessLog, bind_log
+from caseflow.models.collinearity import variance_inflation
 from caseflow.models.diagnostics import diagnose, residuals
 from caseflow.models.elimination import feature_fates
 from caseflow.models.group_effects import group_effects
@@ -58,6 +59,9 @@ from caseflow.sources.tables import read_table
 # The amount of rework, explained by everything that is known about a finished case.
 REWORK_AMOUNT = AnalysisSpec(targets={"rework": REWORK}, exclude=NOT_FEATURES)
 
+# The same with every business partner as a feature.
+REWORK_BY_PARTNER = AnalysisSpec(targets={"rework": REWORK}, exclude=("note",))
+
 # Any rework at all, explained by what is known when an invoice comes in.
 INTAKE_RISK = AnalysisSpec(
     targets={"rework": ANY_REWORK},
@@ -144,9 +148,19 @@ def driver_analysis_per_activity(spark: SparkSession, data_dir: str) -> DataFram
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assess the final rework model as a whole: fit measures, overall test and residual diagnostics."""
-    analysis = _analyse_enriched(invoice_log(spark, data_dir), REWORK_AMOUNT)
-    target, fit = REWORK_AMOUNT.target_columns["rework"], analysis.results["rework"].fit
-    return diagnose(analysis.matrix, analysis.summary, "case_key", target, fit)
+    return _assess(invoice_log(spark, data_dir), REWORK_AMOUNT)
+
+
+def wide_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assess in the same way the rework model that chooses among all business partners too."""
+    return _assess(invoice_log(spark, data_dir), REWORK_BY_PARTNER)
+
+
+def design_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how far the others explain each feature that pruning leaves of the design with every partner."""
+    analysis = _analyse_enriched(invoice_log(spark, data_dir), REWORK_BY_PARTNER)
+    left = [name for name in analysis.matrix.names if name not in analysis.results["rework"].pruned]
+    return variance_inflation(analysis.matrix, analysis.summary, left)
 
 
 def rework_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,5 +284,10 @@ def _analyse_intake(log: ProcessLog, spec: AnalysisSpec) -> Analysis:
     return analyse_cases(_intake_cases(log, spec), log.spec.case, spec)
 
 
+def _assess(log: ProcessLog, spec: AnalysisSpec) -> DataFrame:
+    analysis, target = _analyse_enriched(log, spec), spec.target_columns["rework"]
+    return diagnose(analysis.matrix, analysis.summary, "case_key", target, analysis.results["rework"].fit)
+
+
 def _final_terms(spark: SparkSession, analysis: Analysis) -> DataFrame:
     return publish_results(analysis.results, new_store(spark), analysis.matrix, with_matrix=False).coefficients

@@ -9,19 +9,22 @@ import pytest
 
 from caseflow.features.encoding import DesignMatrix
 from caseflow.features.matrix import FeatureMatrix
+from caseflow.models.collinearity import condition_number, variance_inflation
 from caseflow.models.elimination import eliminate
 from caseflow.models.group_effects import group_effects
 from caseflow.models.pruning import remove_dependent_features
 from caseflow.models.regression import Regression, WideRegression, regress
 from caseflow.models.sparse_correlation import correlated_pairs
 from caseflow.models.summary import summarize
-from caseflow.models.wide import logistic
+from caseflow.models.wide import design, logistic
 from caseflow.models.wide.design import summarize_wide
 from caseflow.models.wide.label_graph import Budget
 from caseflow.models.wide.rank import RankTest
+from caseflow.models.wide.spectrum import largest_eigenvalue
+from caseflow.queries import analyses
 from caseflow.runtime import local_table, materialize
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 
 def sparse_matrix(spark, features: pd.DataFrame, **others) -> FeatureMatrix:
@@ -157,6 +160,55 @@ def test_a_wide_logit_equals_plain_newton_steps(spark, monkeypatch):
     assert fit.log_likelihood == pytest.approx(expected.log_likelihood)
     assert max(np.prod(call.args[2:]) for call in passes.call_args_list) < len(regression.names) + 10
 
+    passes.reset_mock()
+    left = [name for name in fit.features if name != fit.weakest()[0]]
+    refit, expected = regression.auto(left), brute_force.logit(features[left], target)
+    np.testing.assert_allclose(refit.coefficients, expected.terms.coefficient, rtol=1e-6)
+    np.testing.assert_allclose(refit.std_errors, expected.terms.std_error, rtol=1e-7)
+    assert passes.call_count <= 5
+
+
+@pytest.mark.parametrize("values", [[3.0], [0.0, 0.0], [2.0] * 50, np.linspace(1, 2, 3000)], ids=len)
+def test_the_largest_eigenvalue_is_found_from_products(values):
+    found = largest_eigenvalue(lambda vectors: np.array(values)[:, None] * vectors, len(values))
+    assert found == pytest.approx(max(values), rel=1e-9)
+
+
+def test_collinearity_equals_that_of_the_written_out_design(spark):
+    features = crossed_features(1500, 20)
+    features["blend"] = features.iloc[:, :9].sum(axis=1) + np.random.default_rng(6).normal(size=1500) / 20
+    matrix, names = sparse_matrix(spark, features.assign(twin=features.a_3)), list(features)
+    inflation = np.diag(np.linalg.inv(features.corr()))
+    nothing_held = Budget(hubs=0, links_per_label=0, spare_links=0, dense_core=0)
+    for summary in (summarize(matrix), summarize_wide(matrix)):
+        assert condition_number(matrix, summary, names) == pytest.approx(np.linalg.cond(features.assign(ones=1.0)))
+        assert_rows(variance_inflation(matrix, summary, names), list(zip(names, 1 - 1 / inflation, inflation)))
+        assert_rows(variance_inflation(matrix, summary, ["a_3", "twin"]), [("a_3", None, None), ("twin", None, None)])
+        assert variance_inflation(matrix, summary, []).isEmpty()
+        assert condition_number(matrix, summary, []) == pytest.approx(1)
+    vector, factor = np.arange(len(names))[:, None] + 1.0, summarize_wide(matrix, budget=nothing_held).factor
+    product = factor.gram_times(list(range(1, len(names) + 1)), vector)
+    np.testing.assert_allclose(product, features.T @ (features @ vector), rtol=1e-9)
+
+
+def test_collinearity_at_a_width_of_fifty_thousand(spark, little_memory):
+    matrix = label_rows(spark, 200_000, [50_000], ["id % 50000"])
+    summary, names = summarize_wide(matrix), matrix.names[:-1]
+    # Labels of equal size act as a single column, their sum, but for directions that lie between the extremes.
+    least, greatest = np.linalg.eigvalsh([[200_000, 4 * 49_999**0.5], [4 * 49_999**0.5, 4]])
+    assert condition_number(matrix, summary, names) == pytest.approx((greatest / least) ** 0.5, rel=1e-5)
+    extremes = variance_inflation(matrix, summary, names).selectExpr("min(inflation)", "max(inflation)").first()
+    assert tuple(extremes) == pytest.approx((2 - 2 / 50_000,) * 2)
+
+
+@pytest.mark.parametrize("query", [analyses.wide_model_summary, analyses.design_collinearity], ids=lambda q: q.__name__)
+def test_diagnostics_of_the_wide_analysis_equal_dense_ones(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(design, "DENSE_WIDTH", 10**6)
+    expected = tuples(query(spark, odd_dir))
+    monkeypatch.setattr(design, "DENSE_WIDTH", 0)
+    assert expected and None not in expected[0]
+    assert_rows(query(spark, odd_dir), expected)
+
 
 def test_a_left_out_label_with_one_outcome_separates_a_wide_design(spark):
     labels = np.arange(3000) % 300
