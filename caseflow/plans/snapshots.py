@@ -54,7 +54,7 @@ class Snapshot:
         return CASES in version and EVENTS in version
 
     def read(self) -> EnrichedLog:
-        """Both tables, from the same version. Until they are refreshed, they come with their bucketed parts."""
+        """Both tables, from the same version. They come with their bucketed parts, unless a refresh gave those up."""
         version, spec = self.store.current(), self.config.spec
         if not (version.is_bucketed(CASES) and version.is_bucketed(EVENTS)):
             return EnrichedLog(version.read(CASES), version.read(EVENTS), spec)
@@ -87,6 +87,24 @@ class Snapshot:
             report(self.config.case_table)
         return self.read()
 
+    def restore_buckets(self) -> EnrichedLog:
+        """Lay refreshed tables out as ``build`` does, without enriching anything again.
+
+        That takes one shuffle, and saves one for every later job by case. The next refresh partitions the tables anew,
+        so this belongs after the last of a series. Which cases are huge is decided afresh.
+        """
+        log, key = self.read(), self.config.spec.case
+        if log.parts:
+            return log
+        hot = find_hot_groups(log.events, [key])
+        count = bucket_count(self.store.spark, hot.table_rows)
+        with self.store.update() as update:
+            for name, rows, order in ((EVENTS, log.events, ["step"]), (CASES, log.cases, [])):
+                update.replace_bucketed(name, rows.where(~hot.holds_row()), Bucketing(count, key, order))
+                if hot:
+                    update.append(name, rows.where(hot.hint & hot.holds_row()).repartition(count, column(key), *order))
+        return self.read()
+
     def rebuild_events(self, log: ProcessLog) -> DataFrame:
         """Replace only the enriched events, and return them as stored."""
         with self.store.update() as update:

@@ -9,6 +9,7 @@ from caseflow.config import RunConfig
 from caseflow.functions.columns import order_columns
 from caseflow.functions.times import month_of, parse_time, time_status, whole_second
 from caseflow.log import bind_log
+from caseflow.operators.cohorts import profile_activities
 from caseflow.operators.date_forms import discover_forms
 from caseflow.operators.deliveries import (
     VERSION_COLUMNS,
@@ -23,6 +24,7 @@ from caseflow.operators.deliveries import (
 )
 from caseflow.operators.enrich import DERIVED_CASE_COLUMNS
 from caseflow.plans.feeds import FedTable, refresh_snapshot
+from caseflow.plans.snapshots import Snapshot
 from caseflow.queries.invoices import ROLES, distinct_cases, invoice_log, new_snapshot, new_store
 from caseflow.queries.shared_sql import CASE_ATTRIBUTES_SQL, CASE_STATISTICS_SQL, ENRICHMENT_SQL, parsed_time_sql
 from caseflow.runtime import materialize
@@ -127,13 +129,29 @@ FROM process_events ANTI JOIN winners USING (event_id)"""
 
 def incremental_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a snapshot, then bring it up to date from both feeds by enriching only the touched cases."""
-    source, snapshot = invoice_log(spark, data_dir), new_snapshot(spark)
-    snapshot.build(source)
-    case_feed, event_feed = (read_table(spark, data_dir, name) for name in ("case_feed", "event_feed"))
-    refreshed = refresh_snapshot(snapshot, lambda: source, case_feed, event_feed, "event_id")
+    refreshed = _refreshed_snapshot(spark, data_dir).read()
     return refreshed.cases.select("case_key", *DERIVED_CASE_COLUMNS, "purchasing_group", "current_total")
 
 
 REBUILT_CASES_SQL = f"""
 WITH cases AS ({MERGED_CASES_SQL}), raw_events AS ({MERGED_EVENTS_SQL}), {ENRICHMENT_SQL}
 SELECT {CASE_STATISTICS_SQL}, purchasing_group, current_total FROM enriched"""
+
+
+def refreshed_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a snapshot from both feeds, put it back into buckets, and serve its activity profile from those."""
+    log = _refreshed_snapshot(spark, data_dir).restore_buckets()
+    return log.case_by_case(lambda part: profile_activities(part.events, ROLES))
+
+
+REBUILT_PROFILE_SQL = f"""
+WITH cases AS ({MERGED_CASES_SQL}), raw_events AS ({MERGED_EVENTS_SQL}), {ENRICHMENT_SQL}
+SELECT * FROM profile"""
+
+
+def _refreshed_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
+    source, snapshot = invoice_log(spark, data_dir), new_snapshot(spark)
+    snapshot.build(source)
+    case_feed, event_feed = (read_table(spark, data_dir, name) for name in ("case_feed", "event_feed"))
+    refresh_snapshot(snapshot, lambda: source, case_feed, event_feed, "event_id")
+    return snapshot

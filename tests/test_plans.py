@@ -8,7 +8,7 @@ import pytest
 from caseflow.operators.cohorts import measure_cases, profile_activities
 from caseflow.operators.enrich import sequence_events
 from caseflow.plans.snapshots import Snapshot
-from caseflow.queries import cohorts, enrichment, mining, records
+from caseflow.queries import cohorts, enrichment, feeds, mining, records
 from caseflow.queries.invoices import CONFIG, REWORK, ROLES, invoice_log
 from tests.support import as_if_huge, assert_matches_sql, data_folder, setting
 
@@ -52,6 +52,13 @@ def test_a_reused_snapshot_needs_no_shuffle_and_keeps_its_huge_case_split(spark,
     assert_matches_sql(log.cases, folder, enrichment.ENRICHED_CASES_SQL)
 
 
+def test_a_refreshed_snapshot_shuffles_only_its_huge_case_once_its_buckets_are_restored(spark, plan_of):
+    with as_if_huge(spark, slice_rows=300):
+        profile = feeds.refreshed_activity_profile(spark, data_folder("sf0.01"))
+    ordinary, huge = plan_of(profile).split("Bucketed: true")
+    assert "Exchange" not in ordinary and huge.count("Exchange") == 1
+
+
 def test_counting_a_target_needs_no_order(spark, odd_dir, plan_of):
     plan = plan_of(cohorts.activity_count_target(spark, odd_dir))
     assert "partial_count" in plan and "Window" not in plan and "remark" not in plan
