@@ -20,6 +20,9 @@ from caseflow.runtime import local_table
 # A task expands at most this many values at a time: 32 MB.
 _BLOCK_CELLS = 2**22
 
+# A plan holds at most this many constants in an array, since Spark copies and prints it at every step of planning.
+_LITERAL_SIZE = 2**14
+
 
 @dataclass(frozen=True)
 class FeatureMatrix:
@@ -56,14 +59,14 @@ class FeatureMatrix:
     def restrict(self, names: Sequence[str]) -> Self:
         """Keep only these features, numbered anew, in sparse form."""
         renumbered = {name: index for index, name in enumerate(names)}
-        new_index = array_literal((renumbered.get(name, -1) for name in self.names), "int")
-        entries = F.zip_with(self._indices(), "values", lambda index, value: entry(new_index[index], value))
+        new_indices = self._per_cell([renumbered.get(name, -1) for name in self.names], "int")
+        entries = F.zip_with(new_indices, "values", entry)
         return type(self)(with_entries(self.rows, entries), tuple(names), self.glossary)
 
     def dot(self, weights: Mapping[str, float]) -> Column:
         """A row's weighted sum; features without a weight don't count."""
-        by_index = array_literal((weights.get(name, 0.0) for name in self.names), "double")
-        products = F.zip_with(self._indices(), "values", lambda index, value: by_index[index] * value)
+        own_weights = self._per_cell([weights.get(name, 0.0) for name in self.names], "double")
+        products = F.zip_with(own_weights, "values", lambda weight, value: weight * value)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     def to_columns(self) -> DataFrame:
@@ -78,7 +81,7 @@ class FeatureMatrix:
         """Put the real names in a report's column of ``names``; other values there stay."""
         if self.glossary is None:
             return report
-        real = self.glossary.select(F.col("alias").alias(name), F.col("feature").alias("_real"))
+        real = self.glossary.select(F.col("alias").alias(name), F.col("feature").alias("_real")).hint("merge")
         return report.join(real, name, "left").withColumn(name, F.coalesce("_real", name)).select(report.columns)
 
     def name_table(self) -> DataFrame:
@@ -91,6 +94,19 @@ class FeatureMatrix:
         outcomes = F.array(*columns(targets)).cast("array<double>").alias("targets")
         return [outcomes, F.col("values"), *([F.col("indices")] if self.is_sparse else [])]
 
+    def _per_cell(self, per_feature: Sequence[float], element_type: str) -> Column:
+        """For each of a row's cells, the ``int`` or ``double`` that belongs to its feature."""
+        if len(per_feature) <= _LITERAL_SIZE:
+            literal = array_literal(per_feature, element_type)
+            return F.transform(self._indices(), lambda index: literal[index])
+        numbers = np.array(per_feature, np.int32 if element_type == "int" else float)
+
+        def look_up(indices: pa.Array) -> pa.Array:
+            bounds = np.append(0, np.cumsum(indices.value_lengths().fill_null(0))).astype(np.int32)
+            return pa.ListArray.from_arrays(bounds, numbers[indices.flatten().to_numpy()], mask=indices.is_null())
+
+        return F.arrow_udf(look_up, f"array<{element_type}>")(self._indices())
+
     def _indices(self) -> Column:
         return F.col("indices") if self.is_sparse else F.transform("values", lambda _, index: index)
 

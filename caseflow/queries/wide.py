@@ -36,7 +36,7 @@ def nested_order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     _, matrix = encode_cases(orders, "o_orderkey", kinds, keep=[])
     independent, rank = remove_dependent_features(matrix)
     kept = independent.name_table().select("feature", F.lit(False).alias("dropped"))
-    report = matrix.name_table().join(kept, "feature", "left").fillna({"dropped": True})
+    report = matrix.name_table().join(kept.hint("merge"), "feature", "left").fillna({"dropped": True})
     return report.withColumn("final_rank", F.lit(rank).cast("long"))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -35,6 +36,8 @@ SESSION_SETTINGS = {
 }
 
 _ACTIONS_AT_ONCE = 6
+# A shorter report becomes part of the plan. A longer one is handed to the tasks in packets of this many rows.
+_PACKET_ROWS = 2**16
 
 _run_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -81,10 +84,31 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a short report into a DataFrame; ``schema`` is in DDL form."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    """Turn a report into a DataFrame, by way of a scratch table if it is long; ``schema`` is in DDL form."""
+    struct, rows = StructType.fromDDL(schema), iter(rows)
+
+    def as_table(some: Iterable[Sequence]) -> pa.Table:
+        records = [dict(zip(struct.names, row, strict=True)) for row in some]
+        return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packet in batch["packet"].to_pylist():
+                yield from pa.ipc.open_stream(packet)
+
+    first = as_table(islice(rows, _PACKET_ROWS))
+    if first.num_rows < _PACKET_ROWS:
+        return spark.createDataFrame(first, struct)
+    tables = chain([first], map(as_table, iter(lambda: list(islice(rows, _PACKET_ROWS)), [])))
+    packets = spark.createDataFrame(pa.table({"packet": list(map(_packet, tables))}))
+    return materialize(packets.mapInArrow(unpack, struct))
+
+
+def _packet(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def _shared_folder(spark: SparkSession) -> str:
