@@ -7,6 +7,7 @@ positive, and a solve ignores the directions of those that are 0.
 import numpy as np
 
 from caseflow.models.wide.conjugate_gradients import FlatDirectionError, Operator, conjugate_gradients
+from caseflow.models.wide.crossing import Crossing
 from caseflow.models.wide.entries import in_blocks, unit_vectors
 
 _PRECISION = 1e-13
@@ -38,6 +39,45 @@ class DenseCore:
         return self._inverse[rows, columns]
 
 
+class CrossedCore:
+    """Some labels of a crossing. Its leaves are taken out by their Schur complement, which leaves a dense core.
+
+    Args:
+        crossing: The links.
+        labels: The numbers of the labels to solve for.
+        pivots: Their diagonal, which must not vanish.
+        sizes: Their sums of squares.
+    """
+
+    def __init__(self, crossing: Crossing, labels: np.ndarray, pivots: np.ndarray, sizes: np.ndarray) -> None:
+        self._crossing, self._labels = crossing, labels
+        is_centre = np.isin(labels, crossing.centres)
+        self._weights = np.zeros(len(crossing.degrees))
+        self._weights[labels[~is_centre]] = 1 / pivots[~is_centre]
+        own = np.ix_(*[np.searchsorted(crossing.centres, labels[is_centre])] * 2)
+        complement = np.diag(pivots[is_centre]) + (crossing.between - crossing.weighted_products(self._weights))[own]
+        core, self._inverse = DenseCore(complement, sizes[is_centre]), np.zeros(crossing.between.shape)
+        self._inverse[own] = core.solve(np.eye(len(complement)))
+        self.nullity = core.nullity + int(np.count_nonzero(self._weights < 0))
+
+    def solve(self, right: np.ndarray) -> np.ndarray:
+        """Multiply by the inverse."""
+        crossing, weights = self._crossing, self._weights[:, None]
+        vectors = np.zeros((len(weights), right.shape[1]))
+        vectors[self._labels] = right
+        of_centres = self._inverse @ (vectors[crossing.centres] - crossing.to_centres(weights * vectors))
+        vectors -= crossing.to_leaves(of_centres)
+        vectors *= weights
+        vectors[crossing.centres] = of_centres
+        return vectors[self._labels]
+
+    def inverse_at(self, rows: np.ndarray, columns: np.ndarray, exact: bool) -> np.ndarray:
+        """Some exact entries of the inverse's diagonal. No others are needed, since no link is collected."""
+        diagonal = self._weights + self._weights**2 * self._crossing.quadratic_forms(self._inverse)
+        diagonal[self._crossing.centres] = np.diag(self._inverse)
+        return diagonal[self._labels[rows]]
+
+
 class IterativeCore:
     """A large matrix A, known by its products and solved by conjugate gradients.
 

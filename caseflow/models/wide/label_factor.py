@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from caseflow.models.wide.cores import DenseCore, IterativeCore, reciprocals
+from caseflow.models.wide.cores import CrossedCore, DenseCore, IterativeCore, reciprocals
 from caseflow.models.wide.entries import Entries
 from caseflow.models.wide.label_graph import Budget, LabelGraph
 
@@ -18,6 +18,8 @@ from caseflow.models.wide.label_graph import Budget, LabelGraph
 _BLOCK_PAIRS, _DENSE_ENTRIES = 2**21, 2**24
 # Taking out a label with this many links adds no more than it removes.
 _HARMLESS_LINKS = 3
+# A crossing is solved directly unless the shift leaves a pivot with less than this share of its size.
+_LEAST_PIVOT = 1e-6
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class LabelFactor:
         self._null_pivots, self.is_direct = 0, True
         self._size, self._keep, self._budget = len(keep), keep, budget
         self._blocks: list[_Block] = []
-        self._cores: list[tuple[np.ndarray, Entries, DenseCore | IterativeCore]] = []
+        self._cores: list[tuple[np.ndarray, Entries, DenseCore | CrossedCore | IterativeCore]] = []
         rounding = 16 * np.finfo(float).eps * graph.diagonal[keep].sum()
         self._negligible = min(rounding, 1e-6 * shift) if shift else rounding
 
@@ -127,7 +129,7 @@ class LabelFactor:
         return remaining.summed(self._size), pivots - np.bincount(own.columns, multipliers * own.values, self._size)
 
     def _solve_cores(self, graph: LabelGraph, left: np.ndarray, links: Entries, pivots: np.ndarray) -> None:
-        """Give each small piece of the remaining graph a dense solver, and all others one iterative solver."""
+        """Give each small piece of the remaining graph a dense solver, and all others one common solver."""
         pieces = _connected_pieces(links, self._size)
         sizes = np.bincount(pieces[left], minlength=self._size)
         sizes[pieces[graph.remote_weights > 0]] = 0
@@ -141,7 +143,11 @@ class LabelFactor:
         for name, labels, bounds in zip(names, np.split(members, starts[1:]), link_bounds, strict=False):
             numbers[labels] = np.arange(len(labels))
             own = links[slice(*bounds)].renumbered(numbers)
-            if name < 0:
+            squares = graph.diagonal[labels]
+            if name < 0 and graph.crossing and (np.abs(pivots[labels]) > _LEAST_PIVOT * squares).all():
+                crossing = graph.crossing.among(left, self._budget.crossing_links)
+                core = CrossedCore(crossing, labels, pivots[labels], squares)
+            elif name < 0:
                 core, self.is_direct = _iterative_core(graph, labels, own + own.transposed, pivots[labels]), False
             else:
                 matrix = np.diag(pivots[labels])

@@ -4,8 +4,11 @@ Spark adds up the products of the columns that share a row. Columns that meet a
 months and channels, are *hubs* and join the dense border. Without them, the labels of one attribute have no links at
 all, and those of nested attributes form trees. Attributes that cross can have as many links as there are rows. Such
 links are never collected: multiplying by them is a pass over the rows.
+
+Where links are many and only one attribute is large, there are no hubs, and all links are kept as a ``Crossing``.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from caseflow.features.matrix import cell_pairs
 from caseflow.functions.columns import array_literal
 from caseflow.models.wide.conjugate_gradients import Operator
+from caseflow.models.wide.crossing import Crossing
 from caseflow.models.wide.entries import Entries
 from caseflow.operators.sums import add_up
 from caseflow.runtime import materialize
@@ -32,6 +36,7 @@ class Budget:
         spare_links: The further ones that are collected if that makes them complete.
         pivot_links: The most links with which a label is eliminated, which links all its neighbours.
         dense_core: The most labels left in one piece that are solved as a dense matrix.
+        crossing_links: The most links of a crossing that are collected to save passes over them.
     """
 
     hubs: int = 256
@@ -39,6 +44,7 @@ class Budget:
     spare_links: int = 2**17
     pivot_links: int = 32
     dense_core: int = 2048
+    crossing_links: int = 2**22
 
 
 DEFAULT_BUDGET = Budget()
@@ -53,12 +59,14 @@ class LabelGraph:
         links: The collected products of two labels, each once, with the smaller number as its row.
         remote_weights: Per label, a bound on the absolute sum of its links that weren't collected.
         multiply_remote: Multiplies by those links, in one pass over the rows.
+        crossing: Those links, if they are all there are and the labels of all attributes but one are few.
     """
 
     diagonal: np.ndarray
     links: Entries
     remote_weights: np.ndarray
     multiply_remote: Operator | None = None
+    crossing: Crossing | None = None
 
     def times(self, vectors: np.ndarray) -> np.ndarray:
         """Multiply by all cross products."""
@@ -71,6 +79,8 @@ def find_labels(rows: DataFrame, is_light: np.ndarray, budget: Budget) -> tuple[
     """Tell which light columns count as labels, and give their graph and their products with all other columns."""
     width, product = len(is_light), F.sum(F.col("value_a") * F.col("value_b")).alias("product")
     products = materialize(cell_pairs(rows).groupBy("index_a", "index_b").agg(product))
+    if leaves := _find_leaves(products, is_light, budget):
+        return is_light, *_crossed_graph(products, is_light, leaves, budget)
     degrees, weights = _count_links(products, is_light)
     is_label, is_remote = is_light & ~_hubs(degrees, budget), np.zeros(width, bool)
     most_ends = 2 * (budget.links_per_label * width + budget.spare_links)
@@ -91,6 +101,69 @@ def find_labels(rows: DataFrame, is_light: np.ndarray, budget: Budget) -> tuple[
     return is_label, LabelGraph(diagonal, links, (weights * is_remote)[is_label], multiply), coupling
 
 
+def _light_links(products: DataFrame, is_light: np.ndarray) -> DataFrame:
+    first, second, border = F.col("index_a"), F.col("index_b"), np.flatnonzero(~is_light).tolist()
+    return products.where((first < second) & ~first.isin(border) & ~second.isin(border))
+
+
+def _find_leaves(products: DataFrame, is_light: np.ndarray, budget: Budget) -> range | None:
+    """The longest run of columns without a link inside, if links are many and the labels outside it are few."""
+    found = _light_links(products, is_light).groupBy("index_a").agg(F.min("index_b"), F.count("*")).toArrow()
+    firsts, nearest, n_links = (values.to_numpy() for values in found.columns)
+    ends, n_before = np.full(len(is_light), len(is_light)), np.append(0, np.cumsum(is_light))
+    ends[firsts] = nearest
+    ends = np.minimum.accumulate(ends[::-1])[::-1]
+    sizes = n_before[ends] - n_before[:-1]
+    if n_links.sum() <= budget.spare_links or is_light.sum() - sizes.max() > budget.dense_core:
+        return None
+    return range(sizes.argmax(), ends[sizes.argmax()])
+
+
+def _crossed_graph(
+    products: DataFrame, is_light: np.ndarray, leaves: range, budget: Budget
+) -> tuple[LabelGraph, np.ndarray]:
+    """The graph of all light columns, and their products with the others. No link of a leaf is collected for that."""
+    first, second, numbers = F.col("index_a"), F.col("index_b"), (np.cumsum(is_light) - 1).astype(np.int32)
+    labels, border = np.flatnonzero(is_light), np.flatnonzero(~is_light).tolist()
+    centres = labels[(labels < leaves.start) | (labels >= leaves.stop)]
+    from_leaf, to_leaf = (end.between(leaves.start, leaves.stop - 1) for end in (first, second))
+
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = np.append(0, np.cumsum(batch["indices"].value_lengths())).astype(np.int32)
+            places = np.searchsorted(centres, batch["indices"].flatten().to_numpy()).astype(np.int32)
+            own = numbers[batch["leaf"].to_numpy()], pa.ListArray.from_arrays(bounds, places), batch["values"]
+            yield pa.record_batch(list(own), names=["leaf", "indices", "values"])
+
+    def per_label(rows: DataFrame, label: Column) -> np.ndarray:
+        indices, values = (found.to_numpy() for found in rows.select(label, "product").toArrow().columns)
+        return np.bincount(indices, values, len(is_light))[is_light].astype(float)
+
+    links = _light_links(products, is_light)
+    leaf, centre = F.when(from_leaf, first).otherwise(second), F.when(from_leaf, second).otherwise(first)
+    cells = F.collect_list(F.struct(centre.alias("indices"), F.col("product").alias("values"))).alias("cells")
+    table = links.where(from_leaf | to_leaf).groupBy(leaf.alias("leaf")).agg(cells)
+    table = table.select("leaf", "cells.indices", "cells.values")
+    table = materialize(table.mapInArrow(renumber, "leaf int, indices array<int>, values array<double>"))
+    weight = F.aggregate("values", F.lit(0.0), lambda total, value: total + F.abs(value))
+    linked, *sums = (values.to_numpy() for values in table.select("leaf", F.size("values"), weight).toArrow().columns)
+    degrees, weights = (np.bincount(linked, values, len(labels)).astype(float) for values in sums)
+
+    inner = Entries(*(values.to_numpy() for values in links.where(~from_leaf & ~to_leaf).toArrow().columns))
+    between = np.zeros((len(centres), len(centres)))
+    between[np.searchsorted(centres, inner.rows), np.searchsorted(centres, inner.columns)] = inner.values
+    crossing = Crossing(table, numbers[centres], between + between.T, degrees).among(degrees > 0, budget.crossing_links)
+    weights[crossing.centres] = crossing.centre_weights()
+
+    coupling = np.empty((len(labels), len(border)))
+    for place, index in enumerate(border):
+        own = products.where((first == index) | (second == index))
+        coupling[:, place] = per_label(own, first + second - index)
+    diagonal = per_label(products.where(first == second), first)
+    no_links = Entries(*np.zeros((2, 0), int), np.zeros(0))
+    return LabelGraph(diagonal, no_links, weights, crossing.times, crossing), coupling
+
+
 def _ends_among(chosen: np.ndarray) -> Column:
     flags = array_literal(chosen.astype(int).tolist(), "int")
     return flags[F.col("index_a")] + flags[F.col("index_b")]
