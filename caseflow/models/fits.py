@@ -24,7 +24,7 @@ COEFFICIENT_SCHEMA = (
 )
 
 # Relative sizes below which a difference is taken for rounding.
-_TIED_STATISTICS = 1e-9
+TIED_STATISTICS = 1e-9
 SINGULAR = 1e-11
 EXACT_FIT = 1e-13
 
@@ -159,7 +159,7 @@ class Fit:
 def weakest_of(statistics: np.ndarray, name_of: Callable[[int], str]) -> int:
     """The place of the smallest absolute statistic. Undefined comes first; ties go to the first name."""
     strength = np.where(np.isnan(statistics), -1.0, np.abs(statistics))
-    return min(np.flatnonzero(strength <= strength.min() + _TIED_STATISTICS), key=name_of)
+    return min(np.flatnonzero(strength <= strength.min() + TIED_STATISTICS), key=name_of)
 
 
 def with_measures(fit: Fit, unexplained: float, total: float) -> Fit:

@@ -41,7 +41,7 @@ class LabelFactor:
 
     def __init__(self, graph: LabelGraph, keep: np.ndarray, shift: float, budget: Budget) -> None:
         self._null_pivots, self.is_direct = 0, True
-        self._size, self._keep, self._budget = len(keep), keep, budget
+        self._size, self._keep, self._budget, self._graph = len(keep), keep, budget, graph
         self._blocks: list[_Block] = []
         self._cores: list[tuple[np.ndarray, Entries, DenseCore | CrossedCore | IterativeCore]] = []
         rounding = 16 * np.finfo(float).eps * graph.diagonal[keep].sum()
@@ -105,6 +105,16 @@ class LabelFactor:
             known += Entries(block.labels[entries.rows], ends, outward)
         return diagonal
 
+    def unlinked_inverse(self) -> np.ndarray:
+        """One over the sum of squares of many kept labels of which no two are linked, and 0 for all others."""
+        graph, keep = self._graph, self._keep
+        if graph.crossing:
+            chosen = keep & ~np.isin(np.arange(self._size), graph.crossing.centres)
+        else:
+            degrees = np.bincount(np.append(graph.links.rows, graph.links.columns), minlength=self._size)
+            chosen = _unlinked(keep & (graph.remote_weights == 0), graph.links, degrees)
+        return reciprocals(graph.diagonal * chosen, 0.0)
+
     def _look_up(self, known: Entries, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         def places(one: np.ndarray, other: np.ndarray) -> np.ndarray:
             return np.minimum(one, other) * self._size + np.maximum(one, other)
