@@ -25,14 +25,15 @@ from caseflow.sources.store import StoreUpdate, TableStore
 # What a refreshed snapshot keeps beside its enriched tables: the current raw rows, and the case of each event.
 _RAW_CASES, _RAW_EVENTS, _EVENT_HOMES = "raw_cases", "raw_events", "event_homes"
 
-_ROWS, _QUARANTINE = "rows", "quarantine"
+# What a fed table keeps: the rows that it started with, the winning delivery of each key, and the unusable ones.
+_LOADED, _ROWS, _QUARANTINE = "loaded", "rows", "quarantine"
 
 
 class FedTable:
     """A stored raw table into which a feed is upserted.
 
-    Every row remembers the delivery that set it, so days may come twice or out of order. An update rewrites only
-    the partitions of the keys that it changes.
+    Every row remembers the delivery that set it, so days may come twice or out of order. Delivered rows are stored
+    apart from the loaded ones, which they hide when the table is read. So an update never rewrites the loaded rows.
 
     Args:
         store: Holds the table and its quarantine.
@@ -48,7 +49,8 @@ class FedTable:
     def load(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with."""
         with self._store.update() as update:
-            update.replace(_ROWS, _unversioned(rows), lookup_key=[self._key])
+            loaded = update.replace(_LOADED, _unversioned(rows))
+            update.replace(_ROWS, loaded.limit(0), lookup_key=[self._key])
 
     def upsert(self, deliveries: DataFrame) -> None:
         """Take in deliveries and quarantine the unusable ones, all or nothing."""
@@ -69,7 +71,12 @@ class FedTable:
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``delivered_at`` and ``delivery_id`` that set it, if any."""
-        return self._store.read(_ROWS)
+        version = self._store.current()
+        rows = version.read(_ROWS)
+        if _LOADED not in version:
+            return rows
+        keys = rows.select(column(self._key))
+        return lookup_join(version.read(_LOADED), keys, [self._key], "left_anti", match_nulls=True).union(rows)
 
     def quarantine(self) -> DataFrame:
         """The unusable deliveries, each once, with the reason in ``status``."""

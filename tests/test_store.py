@@ -227,3 +227,13 @@ def test_successive_refreshes_equal_a_full_rebuild(spark, odd_dir, tmp_path):
         (log.cases, "enriched", ["case_key", "step_count", "sum_step_duration", "note"]),
     ]:
         assert_matches_sql(table.select(fields), odd_dir, f"{merged} SELECT {', '.join(fields)} FROM {name}")
+
+
+def test_a_day_of_deliveries_writes_none_of_the_loaded_rows_again(spark, store):
+    table = FedTable(store, "key", partial(screen_case_deliveries, key="key"))
+    table.load(spark.range(1000).selectExpr("id AS key", "0 AS value"))
+    loaded, when = store.current().folders(), "make_timestamp_ntz(2023, 4, 1 + id % 2, 0, 0, 0) AS delivered_at"
+    table.upsert_by_day(spark.range(970, 1010).selectExpr("id AS key", "1 AS value", "id AS delivery_id", when))
+    assert tuples(table.read().select("key", "value")) == [(key, int(key >= 970)) for key in range(1010)]
+    written = store.current().folders() - loaded
+    assert spark.read.schema("key bigint").parquet(*written).count() == 40
