@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from caseflow.functions.columns import column, columns
+from caseflow.runtime import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.caseflow.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 16_384
@@ -22,6 +23,9 @@ MAX_SLICES = 32_768
 
 _SAMPLES_PER_SLICE = 32
 
+# A key filter has at most this many 64-bit words, which bounds its broadcast.
+_FILTER_WORDS = 2**18
+
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -128,6 +132,24 @@ def lookup_join(
     return join(rows.where(~is_hot), lookup).union(join(rows.where(is_hot), F.broadcast(lookup.where(is_hot))))
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may match a row of ``keys`` and those that surely don't.
+
+    Rows with equal keys stay together, and null matches null. The test is a Bloom filter of fixed size, so more keys
+    merely let more rows into the first part.
+    """
+    schema = rows.schema.toNullable()
+    hashed = F.xxhash64(F.lit(1), *(column(name).try_cast(schema[name].dataType) for name in keys.columns))
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(_FILTER_WORDS))
+    places = (F.pmod(F.shiftright(hashed, shift), F.lit(64)).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    masks = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_mask")))
+    probed = rows.join(F.broadcast(masks), word == F.col("_word"), "left")
+    may_match = F.coalesce("_mask", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(may_match).drop(*masks.columns), probed.where(~may_match).drop(*masks.columns)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on shared columns, in which null matches null."""
     aliases = {name: f"_right_{number}" for number, name in enumerate(on)}

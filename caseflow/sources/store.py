@@ -4,7 +4,8 @@ Every write goes to a new folder. A numbered marker, published last, names the c
 the job's notes, such as its batch number. So a job that stops halfway leaves the previous state readable.
 
 A table with a key is partitioned by a hash of it. A lookup is a partition filter, and an upsert writes the partitions
-that it touches anew, from an anti-join and a union. Reading a table is always a plain scan.
+that it touches anew, from an anti-join and a union. Rows that a large upsert leaves alone are copied without a shuffle.
+Reading a table is always a plain scan.
 """
 
 import json
@@ -14,14 +15,14 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseflow.functions.columns import column, columns
-from caseflow.operators.skew import lookup_join
+from caseflow.operators.skew import MAX_SLICES, lookup_join, null_safe_join, split_by_keys
 from caseflow.runtime import materialize
 from caseflow.sources import files
 from caseflow.sources.bucketed import Bucketing
@@ -32,6 +33,10 @@ PARTITIONS_SETTING = "spark.caseflow.storePartitions"
 # The partition columns, as in <table>/store_write=<id>/store_partition=<number>.
 _WRITE, _PARTITION = "store_write", "store_partition"
 
+# Rows that lie in files already are written by the tasks that read them, each about this many at most, as long as a
+# task then has this many for each partition. Otherwise a shuffle keeps the files from becoming tiny.
+_SCANNED_ROWS, _LEAST_FILE_ROWS = 2**21, 2**12
+
 
 @dataclass(frozen=True)
 class _Touched:
@@ -41,9 +46,26 @@ class _Touched:
     keys: DataFrame
     n_keys: dict[int, int]
 
-    def matching(self, how: str = "left_semi") -> DataFrame:
+    def matching(self) -> DataFrame:
+        return self._join(self._split[0], "left_semi")
+
+    def others(self) -> DataFrame:
+        """The rows of all other keys. Of those that the key filter lets through, only the keys are shuffled."""
+        suspects, cleared = self._split
+        if cleared is None:
+            return self._join(suspects, "left_anti")
+        suspect_keys = suspects.select(columns(self.keys.columns)).distinct()
+        spared = materialize(null_safe_join(suspect_keys, self.keys, self.keys.columns, "left_anti"))
+        return cleared.union(_Touched(suspects, spared, {0: spared.count()}).matching())
+
+    @cached_property
+    def _split(self) -> tuple[DataFrame, DataFrame | None]:
+        """Few keys are broadcast, and need no filter."""
+        return (self.rows, None) if sum(self.n_keys.values()) <= MAX_SLICES else split_by_keys(self.rows, self.keys)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         bound = sum(self.n_keys.values())
-        return lookup_join(self.rows, self.keys, self.keys.columns, how, match_nulls=True, lookup_rows=bound)
+        return lookup_join(rows, self.keys, self.keys.columns, how, match_nulls=True, lookup_rows=bound)
 
 
 class StoreVersion:
@@ -124,10 +146,14 @@ class StoreUpdate(StoreVersion):
         self._tables.clear()
         self.notes.clear()
 
-    def replace(self, name: str, rows: DataFrame, lookup_key: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table. Like the next three writes, this returns the rows as stored."""
+    def replace(self, name: str, rows: DataFrame, lookup_key: Sequence[str] = (), is_scan: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table. Like the next three writes, this returns the rows as stored.
+
+        ``is_scan`` says that the rows are cheap to count and evenly spread over tasks, so that many need no shuffle.
+        """
         self._create(name, rows, lookup_key)
-        return self.append(name, rows)
+        self._tables[name]["folders"] = self._write(name, rows, is_scan=is_scan)
+        return self.read(name)
 
     def replace_bucketed(self, name: str, rows: DataFrame, bucketing: Bucketing) -> DataFrame:
         """Make ``rows`` the whole table, in buckets. Appended rows lie beside those, and an upsert gives them up."""
@@ -160,10 +186,16 @@ class StoreUpdate(StoreVersion):
         """
         if name not in self:
             return self.append(name, rows, lookup_key or key)
-        if not self._tables[name]["lookup_key"]:
-            self.replace(name, self.read(name), lookup_key or key)
         rows = materialize(self._checked(name, rows))
-        self._rewrite(name, self._touch(name, rows if replacing is None else replacing, key), rows)
+        keys = rows if replacing is None else replacing
+        if self._tables[name]["lookup_key"]:
+            self._rewrite(name, self._touch(name, keys, key), rows, is_scan=True)
+        else:
+            stored = self.read(name)
+            self._create(name, stored, lookup_key or key)
+            touched = self._touch(name, keys, key)
+            whole = _Touched(stored, touched.keys, touched.n_keys)
+            self._tables[name]["folders"] = self._write(name, rows, is_scan=True, beside=whole)
         return rows
 
     def merge(self, name: str, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
@@ -171,10 +203,10 @@ class StoreUpdate(StoreVersion):
         touched = self._touch(name, self._checked(name, rows), self._table(name)["lookup_key"])
         self._rewrite(name, touched, resolve(touched.matching().union(rows)))
 
-    def _rewrite(self, name: str, touched: _Touched, rows: DataFrame) -> None:
+    def _rewrite(self, name: str, touched: _Touched, rows: DataFrame, is_scan: bool = False) -> None:
         if touched.n_keys:
             table, endings = self._tables[name], tuple(f"/{_PARTITION}={number}" for number in touched.n_keys)
-            written = self._write(name, touched.matching("left_anti").union(rows))
+            written = self._write(name, rows, is_scan, beside=touched)
             table["folders"] = [folder for folder in table["folders"] if not folder.endswith(endings)] + written
 
     def _create(self, name: str, rows: DataFrame, lookup_key: Sequence[str]) -> None:
@@ -188,17 +220,23 @@ class StoreUpdate(StoreVersion):
             raise ValueError(f"the table {name!r} holds {expected}, not {given}")
         return rows
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
-        """Write new folders, one for each partition that has rows. Spark shares a huge one out among tasks."""
+    def _write(self, name: str, rows: DataFrame, is_scan: bool = False, beside: _Touched | None = None) -> list[str]:
+        """Write ``rows`` and those that stay ``beside`` them to new folders, one for each partition that has any."""
         folder, rows = _new_folder(), self._checked(name, rows)
         path = f"{self._home(name)}/{folder}"
         if not self._tables[name]["lookup_key"]:
             rows.write.parquet(path)
             return [folder]
-        numbered = rows.withColumn(_PARTITION, self._partition(name))
-        numbered.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        numbered = (beside.others().union(rows) if beside else rows).withColumn(_PARTITION, self._partition(name))
+        if not (is_scan and self._fills_files(name, beside.rows.union(rows) if beside else rows)):
+            numbered = numbered.hint("rebalance", _PARTITION)
+        numbered.write.partitionBy(_PARTITION).parquet(path)
         return [f"{folder}/{partition}" for partition in files.subfolders(self._spark, path)]
 
+    def _fills_files(self, name: str, scanned: DataFrame) -> bool:
+        per_task = min(scanned.count() / self._spark.sparkContext.defaultParallelism, _SCANNED_ROWS)
+        return per_task >= _LEAST_FILE_ROWS * self._tables[name]["partitions"]
+
 
 class TableStore:
     """A folder of named tables, with one writer at a time and any number of readers. It never removes a file."""
