@@ -17,7 +17,7 @@ from caseflow.operators.deliveries import (
     winning_deliveries,
 )
 from caseflow.operators.enrich import roll_up_cases, sequence_events
-from caseflow.operators.skew import lookup_join
+from caseflow.operators.skew import lookup_join, split_by_keys
 from caseflow.plans.snapshots import CASES, EVENTS, Snapshot
 from caseflow.runtime import materialize
 from caseflow.sources.store import StoreUpdate, TableStore
@@ -113,7 +113,9 @@ def refresh_snapshot(
         homes = (table.select(columns(key)) for table in (new_cases, new_events, old_homes))
         touched = materialize(reduce(DataFrame.union, homes).dropna().distinct())
 
-        staying = lookup_join(materialize(update.lookup(_RAW_EVENTS, touched)), new_events, [event_id], "left_anti")
+        new_ids = new_events.select(column(event_id))
+        suspects, cleared = split_by_keys(materialize(update.lookup(_RAW_EVENTS, touched)), new_ids)
+        staying = cleared.unionByName(lookup_join(suspects, new_ids, [event_id], "left_anti"))
         current = staying.unionByName(new_events, allowMissingColumns=True).select(columns(raw_events.columns))
         events = update.upsert(_RAW_EVENTS, current, key, replacing=touched)
         update.upsert(_EVENT_HOMES, new_events.select(columns(update.read(_EVENT_HOMES).columns)), [event_id])
@@ -128,9 +130,9 @@ def refresh_snapshot(
 def _copy_source(source: ProcessLog, event_id: str, update: StoreUpdate) -> None:
     key = [source.spec.case]
     update.replace(_RAW_CASES, _unversioned(source.distinct_cases().drop(*VERSION_COLUMNS)), lookup_key=key)
-    events = update.replace(_RAW_EVENTS, source.timed_events(), lookup_key=key)
-    homes = events.select(columns([event_id, *key])).dropna().distinct()
-    update.replace(_EVENT_HOMES, _unversioned(homes), lookup_key=[event_id])
+    events = update.replace(_RAW_EVENTS, source.timed_events(), lookup_key=key, is_scan=True)
+    homes = events.select(columns([event_id, *key])).dropna()
+    update.replace(_EVENT_HOMES, _unversioned(homes), lookup_key=[event_id], is_scan=True)
 
 
 def _overtaking(deliveries: DataFrame, key: str, table: str, update: StoreUpdate) -> tuple[DataFrame, DataFrame]:

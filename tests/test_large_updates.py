@@ -1,12 +1,16 @@
 """Updates with too many keys to broadcast shuffle only the rows that they concern."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from caseflow.operators import skew
+from caseflow.plans import feeds as refreshing
+from caseflow.queries import feeds
 from caseflow.runtime import materialize
 from caseflow.sources import store as stores
 from caseflow.sources.bucketed import Bucketing
-from tests.support import as_if_huge, in_order, tuples
+from tests.support import as_if_huge, assert_matches_sql, in_order, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -29,3 +33,10 @@ def test_the_first_upsert_writes_a_bucketed_table_only_once(spark, store):
     expected = [(key or None, 1) for key in range(100)] + [(key, 0) for key in range(100, 300)] * 2
     assert tuples(store.read("t")) == in_order(expected) and store.unused_folders() == bucketed
     assert tuples(store.current().lookup("t", changes)) == tuples(changes)
+
+
+def test_a_refresh_joins_only_the_events_that_may_be_corrected(spark, odd_dir, monkeypatch):
+    split = Mock(wraps=skew.split_by_keys)
+    monkeypatch.setattr(refreshing, "split_by_keys", split)
+    assert_matches_sql(feeds.incremental_enrich(spark, odd_dir), odd_dir, feeds.REBUILT_CASES_SQL)
+    assert split.call_count == 1
