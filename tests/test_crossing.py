@@ -14,7 +14,7 @@ from caseflow.models.wide.design import summarize_wide
 from caseflow.models.wide.label_graph import Budget
 from caseflow.models.wide.rank import RankTest, dependent_columns
 from tests import brute_force
-from tests.test_wide_models import sparse_matrix
+from tests.test_wide_models import label_rows, sparse_matrix
 
 
 def flags(**labels: np.ndarray) -> pd.DataFrame:
@@ -48,3 +48,10 @@ def test_ranks_and_drops_of_a_crossing_equal_dense_ones(spark):
     assert (dropped[::-1], rank) == (np.flatnonzero(walk.dropped).tolist(), walk.rank)
     vector = np.arange(table.shape[1])[:, None] + 1.0
     assert factor.gram_times(list(range(len(vector))), vector) == pytest.approx(table.T @ (table @ vector))
+
+
+def test_small_attributes_do_not_widen_the_weights_that_tasks_receive(spark):
+    matrix = label_rows(spark, 150_000, [5000, 60], ["id % 5000", "(id div 5000 + id % 5000) % 60"])
+    factor = summarize_wide(matrix).factor
+    assert factor.explained.shape == (5060, 1)
+    assert [RankTest(factor, range(1, 1 + width), 0.1).rank for width in (5000, 5060)] == [5000, 5059]
