@@ -49,6 +49,10 @@ class _Touched:
     def matching(self) -> DataFrame:
         return self._join(self._split[0], "left_semi")
 
+    def likely(self) -> DataFrame:
+        suspects, cleared = self._split
+        return self.matching() if cleared is None else suspects
+
     def others(self) -> DataFrame:
         """The rows of all other keys. Of those that the key filter lets through, only the keys are shuffled."""
         suspects, cleared = self._split
@@ -102,6 +106,10 @@ class StoreVersion:
         """Read the rows whose lookup key is among the stored, distinct ``keys``, from their partitions alone."""
         return self._touch(name, keys, self._table(name)["lookup_key"]).matching()
 
+    def lookup_roughly(self, name: str, keys: DataFrame) -> DataFrame:
+        """Like ``lookup``, but a mere scan without a shuffle, which may also give all the rows of some other keys."""
+        return self._touch(name, keys, self._table(name)["lookup_key"]).likely()
+
     def folders(self) -> set[str]:
         """The data folders that this version reads."""
         listed = {name: [*table["folders"], table.get("bucketed")] for name, table in self._tables.items()}

@@ -51,7 +51,8 @@ def maintain_case_summary(log: ProcessLog, target: Target, store: TableStore) ->
     def revise(batch: DataFrame, update: StoreUpdate) -> None:
         arrived = update.append("history", batch, lookup_key=stretch)
         touched = materialize(arrived.select(columns(stretch)).distinct())
-        history = materialize(update.lookup("history", touched))
+        # Any other month that comes along is whole, so its summary stays the same.
+        history = update.lookup_roughly("history", touched)
         update.upsert("months", _summarize_months(history, spec, target), stretch, lookup_key=key)
         known = materialize(cases.among(touched.select(columns(key)).distinct(), update))
         update.upsert(SUMMARY_TABLE, _join_months(update.lookup("months", known), spec, target), key)

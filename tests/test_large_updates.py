@@ -10,7 +10,7 @@ from caseflow.queries import feeds
 from caseflow.runtime import materialize
 from caseflow.sources import store as stores
 from caseflow.sources.bucketed import Bucketing
-from tests.support import as_if_huge, assert_matches_sql, in_order, tuples
+from tests.support import as_if_huge, assert_matches_sql, in_order, plan_of, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -40,3 +40,12 @@ def test_a_refresh_joins_only_the_events_that_may_be_corrected(spark, odd_dir, m
     monkeypatch.setattr(refreshing, "split_by_keys", split)
     assert_matches_sql(feeds.incremental_enrich(spark, odd_dir), odd_dir, feeds.REBUILT_CASES_SQL)
     assert split.call_count == 1
+
+
+def test_a_rough_lookup_gives_whole_keys_without_a_shuffle(spark, store):
+    with store.update() as update:
+        update.replace("t", spark.range(900).selectExpr("id div 3 AS key"), lookup_key=["key"])
+    found = store.current().lookup_roughly("t", materialize(spark.range(60).toDF("key")))
+    counts = dict(found.groupBy("key").count().collect())
+    assert set(range(60)) < set(counts) < set(range(300)) and set(counts.values()) == {3}
+    assert "hashpartitioning" not in plan_of(found)
