@@ -7,7 +7,7 @@ has a spread of exactly 0. Pooled moments can be pooled again, which lets a stre
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import combinations_with_replacement, islice
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,8 @@ from caseflow.functions.columns import column, require_columns
 _PAIR = ("feature_a", "feature_b")
 _MOMENTS = ("mean_a", "mean_b", "spread_a", "spread_b", "r")
 _SCHEMA = "feature_a string, feature_b string, n_rows bigint, " + ", ".join(f"{m} double" for m in _MOMENTS)
-_BATCHES_PER_BLOCK = 16
+# A block ends with the batch that brings it to this many values: 4 MB.
+_BLOCK_CELLS = 2**19
 
 
 def pair_moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -30,7 +31,7 @@ def pair_moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = pa.array(names)
         a, b = np.triu_indices(len(names))
-        while some := list(islice(batches, _BATCHES_PER_BLOCK)):
+        while some := _next_block(batches):
             block = np.array([values.to_numpy() for values in pa.Table.from_batches(some).columns])
             n_rows, mean, spread, r = _block_moments(block)
             moments = [n_rows[a, b], mean[a, b], mean[b, a], spread[a, b], spread[b, a], r[a, b]]
@@ -91,6 +92,14 @@ def correlation_array(df: DataFrame, names: Sequence[str]) -> np.ndarray:
     return r
 
 
+def _next_block(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    some, n_cells = [], 0
+    while n_cells < _BLOCK_CELLS and (batch := next(batches, None)) is not None:
+        some.append(batch)
+        n_cells += batch.num_rows * batch.num_columns
+    return some
+
+
 def _ratio_or_zero(dividend: Column, divisor: Column) -> Column:
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))
 
