@@ -32,7 +32,8 @@ def maintain_enriched_events(log: ProcessLog, store: TableStore) -> DataStreamWr
     def revise(batch: DataFrame, update: StoreUpdate) -> None:
         arrived = update.append("history", batch, lookup_key=key)
         touched = materialize(arrived.select(columns(key)).distinct())
-        history = materialize(update.lookup("history", touched))
+        # The join with the touched cases drops any other that comes along.
+        history = update.lookup_roughly("history", touched)
         revised = sequence_events(ProcessLog(cases.among(touched, update), history, log.spec))
         update.upsert(EVENTS_TABLE, revised, key, replacing=touched)
 

@@ -4,12 +4,16 @@ from unittest.mock import Mock
 
 import pytest
 
+from caseflow import LogSpec, bind_log
 from caseflow.operators import skew
+from caseflow.operators.enrich import sequence_events
 from caseflow.plans import feeds as refreshing
 from caseflow.queries import feeds
 from caseflow.runtime import materialize
 from caseflow.sources import store as stores
 from caseflow.sources.bucketed import Bucketing
+from caseflow.streaming import enrichment
+from caseflow.streaming.micro_batches import catch_up, read_arrivals
 from tests.support import as_if_huge, assert_matches_sql, in_order, plan_of, tuples
 
 
@@ -49,3 +53,16 @@ def test_a_rough_lookup_gives_whole_keys_without_a_shuffle(spark, store):
     counts = dict(found.groupBy("key").count().collect())
     assert set(range(60)) < set(counts) < set(range(300)) and set(counts.values()) == {3}
     assert "hashpartitioning" not in plan_of(found)
+
+
+def test_a_stream_sequences_its_history_without_copying_it(spark, store, tmp_path, monkeypatch):
+    copies, inbox, spec = Mock(wraps=materialize), f"{tmp_path}/inbox", LogSpec("key", "time", "activity")
+    monkeypatch.setattr(enrichment, "materialize", copies)
+    events = spark.range(460).selectExpr("id % 200 AS key", "timestamp_seconds(-id * 999) AS time", "id AS activity")
+    cases = spark.range(190).toDF("key")
+    for arriving in ("activity < 400", "activity >= 400"):
+        events.where(arriving).write.parquet(inbox, mode="append")
+        log = bind_log(cases, read_arrivals(spark, inbox, events.schema), spec)
+        catch_up(enrichment.maintain_enriched_events(log, store))
+    assert tuples(store.read(enrichment.EVENTS_TABLE)) == tuples(sequence_events(bind_log(cases, events, spec)))
+    assert all(call.args[0].columns == ["key"] for call in copies.call_args_list)
