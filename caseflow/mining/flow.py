@@ -124,7 +124,8 @@ def rework(log: ProcessLog, group: str) -> DataFrame:
     )
     across = Window.partitionBy(case, activity).orderBy("_part")
     per_case = (
-        per_slice.withColumn("_loop_in", loop_time(F.lag("_last").over(across), F.col("_first")))
+        steps.spread(per_slice, case, activity)
+        .withColumn("_loop_in", loop_time(F.lag("_last").over(across), F.col("_first")))
         .groupBy(case, activity, column(group))
         .agg(
             (F.sum("_n") - 1).alias("_redos"),

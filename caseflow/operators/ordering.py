@@ -17,7 +17,15 @@ from pyspark.sql.types import ArrayType
 
 from caseflow.functions.columns import column, columns
 from caseflow.functions.draws import seeded_hash
-from caseflow.operators.skew import HotGroups, hot_groups_in, min_slice_rows, null_safe_join, sample_rows, sampling_rate
+from caseflow.operators.skew import (
+    HotGroups,
+    hot_groups_in,
+    min_slice_rows,
+    null_safe_join,
+    sample_rows,
+    sampling_rate,
+    task_count,
+)
 from caseflow.runtime import materialize
 
 _SLICE = "_slice"
@@ -83,6 +91,13 @@ class OrderedGroups:
         """A number that rises along the group's order and is shared by a bounded number of its rows."""
         return F.col(_SLICE) if self._hot else F.lit(0)
 
+    def spread(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
+        """Shuffle these or derived ``rows`` by some keys, into more tasks the larger the table is."""
+        spark = rows.sparkSession
+        count = task_count(spark, 0 if self._hot is None else self._hot.table_rows)
+        is_large = count > spark.sparkContext.defaultParallelism
+        return rows.repartition(count, *keys) if is_large else rows.repartition(*keys)
+
     def with_columns(self, new: Mapping[str, Column], lookup: DataFrame | None = None) -> DataFrame:
         """Add the window columns.
 
@@ -90,7 +105,9 @@ class OrderedGroups:
         columns. That join reuses the shuffle of the windows and is just as balanced.
         """
         if not self._hot:
-            result = self._rows.withColumns(dict(new))
+            is_measured = self._keys and self._hot is not None and self._hot.table_rows
+            rows = self.spread(self._rows, *columns(self._keys)) if is_measured else self._rows
+            result = rows.withColumns(dict(new))
             return result if lookup is None else result.join(lookup, self._keys)
 
         partition = [*self._keys, _SLICE]
@@ -98,7 +115,7 @@ class OrderedGroups:
         per_slice = hot_rows.groupBy(columns(partition)).agg(F.count("*"), *self._per_slice)
         seams = materialize(per_slice.select(*columns(partition), *self._carried))
         # Without an explicit shuffle, rows already grouped by key alone would stay in their one task.
-        shuffled = self._rows.repartition(*columns(partition))
+        shuffled = self.spread(self._rows, *columns(partition))
         result = null_safe_join(shuffled, F.broadcast(seams), partition, "left").withColumns(dict(new))
         if lookup is not None:
             slices = F.broadcast(seams.select(columns(partition)))

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
@@ -21,6 +21,10 @@ MIN_SLICE_ROWS_SETTING = "spark.caseflow.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 16_384
 MAX_SLICES = 32_768
 
+# About how many rows of a large table one task sorts at most, however few shuffle partitions the session has.
+TASK_ROWS_SETTING = "spark.caseflow.taskRows"
+DEFAULT_TASK_ROWS = 400_000
+
 _SAMPLES_PER_SLICE = 32
 
 # A key filter has at most this many 64-bit words, which bounds its broadcast.
@@ -63,6 +67,12 @@ def min_slice_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
+def task_count(spark: SparkSession, n_rows: float) -> int:
+    """Enough tasks for each to hold its share of some rows, and the same number of them for every core."""
+    cores, task_rows = spark.sparkContext.defaultParallelism, spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))
+    return cores * max(math.ceil(n_rows / int(task_rows) / cores), 1)
+
+
 def sample_rows(df: DataFrame) -> DataFrame:
     """A sample that tells even the smallest slices apart."""
     return df.sample(sampling_rate(min_slice_rows(df)), seed=1)

@@ -1,8 +1,22 @@
 """What one task holds at a time doesn't grow with the table."""
 
+import re
+
 import pytest
 
 from caseflow.models.correlation import pair_moments, pool_moments
+from caseflow.operators.skew import TASK_ROWS_SETTING
+from caseflow.queries import mining
+from tests.support import as_if_huge, assert_matches_sql, data_folder, plan_of, setting
+
+
+def assert_cases_are_dealt_by_size(spark, query, sql):
+    """The events, and what is derived from them case by case, go to more tasks than the session's four."""
+    with as_if_huge(spark, slice_rows=300), setting(spark, TASK_ROWS_SETTING, 2500):
+        result = query(spark, data_folder("sf0.01"))
+        counts = re.findall(r"hashpartitioning\(case_key.*, (\d+)\), REPARTITION", plan_of(result))
+        assert len(counts) == 2 and min(map(int, counts)) >= 8
+        assert_matches_sql(result, data_folder("sf0.01"), sql)
 
 
 def test_correlations_are_measured_in_blocks_of_bounded_size(spark):
@@ -10,3 +24,7 @@ def test_correlations_are_measured_in_blocks_of_bounded_size(spark):
     moments = pair_moments(table, table.columns)
     assert moments.groupBy().max("n_rows").first()[0] <= 50_000
     assert [row.r for row in pool_moments(moments).collect()] == pytest.approx([1] * 78)
+
+
+def test_rework_takes_more_tasks_for_a_larger_log(spark):
+    assert_cases_are_dealt_by_size(spark, mining.rework_by_activity, mining.REDONE_ACTIVITIES_SQL)
