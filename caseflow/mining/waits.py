@@ -94,16 +94,25 @@ def lead_up(log: ProcessLog, target: Target) -> DataFrame:
     spec = log.spec
     case, time, activity = columns([spec.case, spec.time, spec.activity])
     steps = case_steps(log)
+    hits = steps.running_total(target.matches(spec).cast("long"))
     placed = steps.with_columns(
-        {"_step": steps.position(), "_hits": steps.running_total(target.matches(spec).cast("long"))},
-        lookup=log.case_lookup(),
+        {"_part": steps.slice_number(), "_step": steps.position(), "_hits": hits}, lookup=log.case_lookup()
     )
     before = F.col("_hits") == 0
-    end = F.coalesce(F.min(F.when(~before, time)), F.max(time))
-    return placed.groupBy(case).agg(
-        F.max(~before).alias("reached"),
-        F.count_if(before).alias("n_before"),
-        F.count_distinct(F.when(before, activity)).alias("n_activities_before"),
-        F.max_by(activity, F.when(before, F.col("_step"))).alias("last_before"),
-        coarse_duration(F.min(time), end, spec.bucket_seconds).alias("elapsed"),
+    # A slice shrinks to one row per earlier activity, and one for all later events, before it is shuffled again.
+    per_slice = placed.groupBy(case, "_part", F.when(before, activity).alias("_earlier")).agg(
+        F.count_if(before).alias("_n_before"),
+        F.max(F.when(before, F.col("_step"))).alias("_last_step"),
+        F.min(time).alias("_first"),
+        F.min(F.when(~before, time)).alias("_reached_at"),
+        F.max(time).alias("_last"),
+    )
+    per_case = steps.spread(per_slice, case).groupBy(case)
+    end = F.coalesce(F.min("_reached_at"), F.max("_last"))
+    return per_case.agg(
+        F.min("_reached_at").isNotNull().alias("reached"),
+        F.sum("_n_before").alias("n_before"),
+        F.count_distinct("_earlier").alias("n_activities_before"),
+        F.max_by("_earlier", "_last_step").alias("last_before"),
+        coarse_duration(F.min("_first"), end, spec.bucket_seconds).alias("elapsed"),
     )

@@ -28,3 +28,7 @@ def test_correlations_are_measured_in_blocks_of_bounded_size(spark):
 
 def test_rework_takes_more_tasks_for_a_larger_log(spark):
     assert_cases_are_dealt_by_size(spark, mining.rework_by_activity, mining.REDONE_ACTIVITIES_SQL)
+
+
+def test_the_lead_up_takes_more_tasks_for_a_larger_log(spark):
+    assert_cases_are_dealt_by_size(spark, mining.time_to_first_target, mining.LEAD_UP_SQL)
