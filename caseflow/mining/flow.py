@@ -16,22 +16,20 @@ def transitions(log: ProcessLog) -> DataFrame:
     """The directly-follows graph: per pair of consecutive activities, its uses, cases and coarse gaps."""
     spec = log.spec
     steps = case_steps(log)
-    paired = steps.with_columns(
-        {"_next_activity": steps.following(spec.activity), "_next_time": steps.following(spec.time)},
-        lookup=log.case_lookup(),
-    )
+    following = {"_to": steps.following(spec.activity), "_next_time": steps.following(spec.time)}
+    paired = steps.with_columns({"_part": steps.slice_number(), **following}, lookup=log.case_lookup())
     gap = coarse_duration(column(spec.time), F.col("_next_time"), spec.bucket_seconds)
-    return (
-        paired.where(F.col("_next_time").isNotNull())
-        .withColumn("_gap", gap)
-        .groupBy(column(spec.activity).alias("from_activity"), F.col("_next_activity").alias("to_activity"))
-        .agg(
-            F.count("*").alias("n_transitions"),
-            F.count_distinct(column(spec.case)).alias("n_cases"),
-            F.sum("_gap").alias("sum_gap"),
-            (F.sum("_gap") / F.count("*")).alias("avg_gap"),
-            F.max("_gap").alias("max_gap"),
-        )
+    move = columns([spec.case, "_from", "_to"])
+    totals = F.sum("_n").alias("_n"), F.sum("_gaps").alias("_gaps"), F.max("_longest").alias("_longest")
+    single = {"_from": column(spec.activity), "_n": F.lit(1), "_gaps": gap, "_longest": gap}
+    per_slice = paired.where(F.col("_next_time").isNotNull()).withColumns(single).groupBy(*move, "_part").agg(*totals)
+    per_case = steps.spread(per_slice, *move).groupBy(*move).agg(*totals)
+    return per_case.groupBy(F.col("_from").alias("from_activity"), F.col("_to").alias("to_activity")).agg(
+        F.sum("_n").alias("n_transitions"),
+        F.count("*").alias("n_cases"),
+        F.sum("_gaps").alias("sum_gap"),
+        (F.sum("_gaps") / F.sum("_n")).alias("avg_gap"),
+        F.max("_longest").alias("max_gap"),
     )
 
 

@@ -32,3 +32,7 @@ def test_rework_takes_more_tasks_for_a_larger_log(spark):
 
 def test_the_lead_up_takes_more_tasks_for_a_larger_log(spark):
     assert_cases_are_dealt_by_size(spark, mining.time_to_first_target, mining.LEAD_UP_SQL)
+
+
+def test_transitions_take_more_tasks_for_a_larger_log(spark):
+    assert_cases_are_dealt_by_size(spark, mining.activity_transitions, mining.TRANSITIONS_SQL)
