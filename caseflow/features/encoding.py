@@ -102,26 +102,16 @@ class Encoding:
     def encode(self, df: DataFrame, keep: Sequence[str]) -> FeatureMatrix:
         """Encode any table with these attributes. An unseen label sets none of its column's indicators."""
         df, numbers = self.number_labels(df)
-        # Both arrays use each cast value. In one projection, Spark gives such shared expressions a method
-        # each, which keeps the generated code small enough for the JVM to compile.
-        indices, values, offset = [], [], 0
+        cells, offset = [], 0
         for attribute in self.attributes:
             width = len(attribute.features)
             if attribute.kind == NUMERIC:
-                value = attribute.number(df)
-                index = F.when(value != 0, offset).otherwise(-1)
+                cells.append(_amount_cell(offset, attribute.number(df)))
             else:
-                index = array_literal([-1, *range(offset, offset + width), -1], "int")[numbers[attribute.name]]
-                value = (index >= 0).cast("double")
-            indices.append(index)
-            values.append(value)
+                indices = array_literal([-1, *range(offset, offset + width), -1], "int")
+                cells.append(_flag_cell(indices[numbers[attribute.name]]))
             offset += width
-        rows = df.select(
-            *columns(keep),
-            F.array_remove(F.array(*indices).cast("array<int>"), -1).alias("indices"),
-            F.array_remove(F.array(*values).cast("array<double>"), 0.0).alias("values"),
-        )
-        return FeatureMatrix(rows, self.features)
+        return FeatureMatrix(_sparse_rows(df, keep, cells), self.features)
 
 
 @dataclass(frozen=True)
@@ -217,14 +207,33 @@ def _glossary(features: DataFrame) -> DataFrame:
 def _join_features(cases: DataFrame, catalogue: Catalogue, keep: Sequence[str]) -> DataFrame:
     """The sparse rows of some cases, by one join for each labelled attribute."""
     joined, positions = catalogue.look_up(cases, "position")
-    entries, offset = [], 0
+    cells, offset = [], 0
     for name, width in catalogue.widths.items():
         if name in positions:
-            entries.append(entry(F.col(positions[name]) - 1, F.lit(1)))
+            cells.append(_flag_cell(F.coalesce(F.col(positions[name]) - 1, F.lit(-1))))
         else:
-            entries.append(entry(F.lit(offset), finite_or_zero(cast_number(cases.schema[name]))))
+            cells.append(_amount_cell(offset, finite_or_zero(cast_number(cases.schema[name]))))
         offset += width
-    return with_entries(joined, F.array(*entries)).select(*columns(keep), "indices", "values")
+    return _sparse_rows(joined, keep, cells)
+
+
+def _amount_cell(index: int, value: Column) -> tuple[Column, Column]:
+    return F.when(value != 0, index).otherwise(-1), value
+
+
+def _flag_cell(index: Column) -> tuple[Column, Column]:
+    return index, (index >= 0).cast("double")
+
+
+def _sparse_rows(df: DataFrame, keep: Sequence[str], cells: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """The columns to ``keep`` beside the index and the value of each cell, but for the empty ones of -1 and 0."""
+    # Both arrays use each cast value. In one projection, Spark gives such shared expressions a method
+    # each, which keeps the generated code small enough for the JVM to compile.
+    return df.select(
+        *columns(keep),
+        F.array_remove(F.array(*(index for index, _ in cells)).cast("array<int>"), -1).alias("indices"),
+        F.array_remove(F.array(*(value for _, value in cells)).cast("array<double>"), 0.0).alias("values"),
+    )
 
 
 def _number(df: DataFrame, label: Column, labels: Sequence[str], name: str) -> tuple[DataFrame, Column]:

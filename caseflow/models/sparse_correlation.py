@@ -35,7 +35,9 @@ def correlated_pairs(design: DesignMatrix, cutoff: float = CORRELATION_CUTOFF) -
     together = cell_pairs(rows.withColumn("values", centred)).select(*_PAIR, F.col("value_a") * F.col("value_b"))
     partner = F.explode(array_literal([row["index"] for row in prominent], "int")).alias("partner")
     apart = features.select("index", partner).select(*_in_order("index", "partner"), F.lit(0))
-    pairs = together.union(apart).toDF(*_PAIR, "product").groupBy(_PAIR).agg(F.sum("product").alias("product"))
+    products = together.union(apart).toDF(*_PAIR, "product").where(F.col("index_a") < F.col("index_b"))
+    # Each of the joins below reads its pairs up to three times.
+    pairs = materialize(products.groupBy(_PAIR).agg(F.sum("product").alias("product")))
 
     means = features.withColumn("mean", F.when(F.col("share") < 1, F.col("mean")).otherwise(0.0))
     for side in "ab":
@@ -43,8 +45,7 @@ def correlated_pairs(design: DesignMatrix, cutoff: float = CORRELATION_CUTOFF) -
         pairs = lookup_join(pairs, own, [f"index_{side}"], lookup_rows=design.width)
     covariance = F.col("product") / n_rows - F.col("mean_a") * F.col("mean_b")
     r = F.greatest(covariance / F.col("deviation_a") / F.col("deviation_b"), F.lit(-1.0))
-    clashing = pairs.where((F.col("index_a") < F.col("index_b")) & is_clash(r, cutoff))
-    return clashing.select(*_in_order("feature_a", "feature_b"), r.alias("r"))
+    return pairs.where(is_clash(r, cutoff)).select(*_in_order("feature_a", "feature_b"), r.alias("r"))
 
 
 def _in_order(first: str, second: str) -> tuple[Column, Column]:
@@ -55,9 +56,11 @@ def _moments(design: DesignMatrix, n_rows: int) -> DataFrame:
     """Per feature that isn't constant: its ``share`` of non-zero rows, ``mean`` and standard ``deviation``."""
     share, mean = F.count("*") / n_rows, F.avg("value")
     variance = share * (exact_variance(F.col("value")) + (1 - share) * mean * mean)
-    return (
-        design.cells()
-        .groupBy("feature", (F.col("position") - 1).cast("int").alias("index"))
+    moments = (
+        design.rows.select(F.inline(F.arrays_zip("indices", "values")).alias("index", "value"))
+        .groupBy("index")
         .agg(share.alias("share"), (share * mean).alias("mean"), F.sqrt(variance).alias("deviation"))
         .where(F.col("deviation") > 0)
     )
+    names = design.features.select("feature", (F.col("position") - 1).cast("int").alias("index"))
+    return moments.join(names.hint("merge"), "index")

@@ -4,7 +4,7 @@ Leaves never occur together, so they can all be eliminated at once, however many
 links C stay in a table with one row per leaf, and every product with C is one pass over that.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,8 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from caseflow.models.wide.entries import Entries, in_blocks
+from caseflow.models.wide.vectors import as_lists, as_matrix
 from caseflow.operators.sums import add_up
 
+# So many vectors share a pass however long they are, so that the number of passes doesn't grow with the leaves.
+VECTORS_PER_PASS = 12
+
 
 @dataclass(frozen=True)
 class Crossing:
@@ -51,66 +55,80 @@ class Crossing:
         product[self.centres] = self.to_centres(vectors) + self.between @ vectors[self.centres]
         return product
 
+    def inner_products(self, vectors: np.ndarray) -> np.ndarray:
+        """The products of some vectors with what ``times`` makes of them, which by symmetry take half the passes."""
+        own = vectors[self.centres]
+        mixed = own.T @ self.to_centres(vectors)
+        return mixed + mixed.T + own.T @ self.between @ own
+
     def to_centres(self, vectors: np.ndarray) -> np.ndarray:
         """Cᵀ · vectors."""
-
-        def add(leaves: np.ndarray, links: np.ndarray, some: np.ndarray, total: np.ndarray) -> None:
-            total += links.T @ some[leaves]
-
-        return self._multiply(add, vectors, len(self.centres))
+        product = np.zeros((len(self.centres), vectors.shape[1]))
+        for block in self._passes(vectors):
+            product[:, block] = self._add_up(lambda links, own: links.T @ own, vectors[:, block], len(block))
+        return product
 
     def to_leaves(self, vectors: np.ndarray) -> np.ndarray:
         """C · vectors."""
-
-        def add(leaves: np.ndarray, links: np.ndarray, some: np.ndarray, total: np.ndarray) -> None:
-            total[leaves] = links @ some
-
-        return self._multiply(add, vectors, len(self.degrees))
+        product = np.zeros((len(self.degrees), vectors.shape[1]))
+        for block in self._passes(vectors):
+            product[:, block] = self._per_leaf(lambda links, some=vectors[:, block]: links @ some, len(block))
+        return product
 
     def weighted_products(self, weights: np.ndarray) -> np.ndarray:
         """Cᵀ · diag(weights) · C."""
-
-        def add(leaves: np.ndarray, links: np.ndarray, given: np.ndarray, total: np.ndarray) -> None:
-            total += links.T @ (given[leaves, None] * links)
-
-        return self._add_up(add, weights, *self.between.shape)
+        return self._add_up(lambda links, own: links.T @ (own * links), weights[:, None], len(self.centres))
 
     def quadratic_forms(self, matrix: np.ndarray) -> np.ndarray:
         """The diagonal of C · matrix · Cᵀ."""
-
-        def add(leaves: np.ndarray, links: np.ndarray, given: np.ndarray, total: np.ndarray) -> None:
-            total[leaves] = np.einsum("ij,ij->i", links @ given, links)
-
-        return self._add_up(add, matrix, len(self.degrees))
+        return self._per_leaf(lambda links: np.einsum("ij,ij->i", links @ matrix, links)[:, None], 1)[:, 0]
 
     def centre_weights(self) -> np.ndarray:
         """The absolute sum of each centre's links."""
+        nothing = np.zeros((len(self.degrees), 0))
+        of_leaves = self._add_up(lambda links, _: np.abs(links).sum(axis=0)[:, None], nothing, 1)[:, 0]
+        return of_leaves + np.abs(self.between).sum(axis=0)
 
-        def add(leaves: np.ndarray, links: np.ndarray, given: None, total: np.ndarray) -> None:
-            total += np.abs(links).sum(axis=0)
+    def _passes(self, vectors: np.ndarray) -> list[np.ndarray]:
+        return in_blocks(np.flatnonzero(vectors.any(axis=0)), len(self.degrees), VECTORS_PER_PASS)
 
-        return self._add_up(add, None, len(self.centres)) + np.abs(self.between).sum(axis=0)
-
-    def _multiply(self, add: Callable, vectors: np.ndarray, height: int) -> np.ndarray:
-        product = np.zeros((height, vectors.shape[1]))
-        for block in in_blocks(np.flatnonzero(vectors.any(axis=0)), len(self.degrees)):
-            product[:, block] = self._add_up(add, vectors[:, block], height, len(block))
-        return product
-
-    def _add_up(self, add: Callable, given: np.ndarray | None, *shape: int) -> np.ndarray:
-        """Let ``add`` work the links into a total, written out for a bounded number of leaves at a time."""
-        width = len(self.centres)
+    def _add_up(self, term: Callable, vectors: np.ndarray, width: int) -> np.ndarray:
+        """Add up the ``width`` numbers per centre that ``term`` makes of some leaves' links and ``vectors``."""
+        n_centres = len(self.centres)
 
         def add_batch(batch: pa.RecordBatch, total: np.ndarray) -> None:
-            for block in in_blocks(np.arange(batch.num_rows), width):
-                part, links = batch.slice(block[0], len(block)), np.zeros((len(block), width))
-                cells = Entries.of_batch(part)
-                links[cells.rows, cells.columns] = cells.values
-                add(part["leaf"].to_numpy(), links, given, total)
+            for part, links in _written_out([batch], n_centres):
+                total += term(links, vectors[part["leaf"].to_numpy()])
 
         if not isinstance(self.table, list):
-            return add_up(self.table, add_batch, *shape)
-        total = np.zeros(shape)
+            return add_up(self.table, add_batch, n_centres, width)
+        total = np.zeros((n_centres, width))
         for batch in self.table:
             add_batch(batch, total)
         return total
+
+    def _per_leaf(self, measure: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
+        """The ``width`` numbers that ``measure`` makes of each leaf's links. A task returns only its own leaves'."""
+        n_centres, found = len(self.centres), np.zeros((len(self.degrees), width))
+
+        def measure_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, links in _written_out(batches, n_centres):
+                yield pa.record_batch({"leaf": part["leaf"], "vector": as_lists(measure(links))})
+
+        if isinstance(self.table, list):
+            measured = measure_batches(self.table)
+        else:
+            measured = self.table.mapInArrow(measure_batches, "leaf int, vector array<double>").toArrow().to_batches()
+        for batch in measured:
+            found[batch["leaf"].to_numpy()] = as_matrix(batch["vector"], width)
+        return found
+
+
+def _written_out(batches: Iterable[pa.RecordBatch], n_centres: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A bounded number of leaves at a time, with their links as a dense matrix."""
+    for batch in batches:
+        for block in in_blocks(np.arange(batch.num_rows), n_centres):
+            part, links = batch.slice(block[0], len(block)), np.zeros((len(block), n_centres))
+            cells = Entries.of_batch(part)
+            links[cells.rows, cells.columns] = cells.values
+            yield part, links

@@ -7,8 +7,8 @@ Any choice of columns can then be worked on without the rows, and nothing of siz
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -20,6 +20,7 @@ from caseflow.features.matrix import FeatureMatrix, entry, with_entries
 from caseflow.functions.columns import column
 from caseflow.models.summary import summarize
 from caseflow.models.triangles import triangle_of
+from caseflow.models.wide.conjugate_gradients import Operator
 from caseflow.models.wide.entries import Entries, in_blocks, unit_vectors
 from caseflow.models.wide.label_factor import LabelFactor
 from caseflow.models.wide.label_graph import DEFAULT_BUDGET, Budget, LabelGraph, find_labels
@@ -130,6 +131,13 @@ class BorderedFactor:
         spread[~self.is_label] = self.coupling.T @ (labels + self.explained @ border) + self.rest.T @ self.rest @ border
         return spread[columns]
 
+    def gram_of(self, columns: Sequence[int]) -> Operator:
+        """``gram_times`` for repeated use. Links that fit the budget are fetched once, not in every product."""
+        is_chosen = np.zeros(len(self.is_label), bool)
+        is_chosen[columns] = True
+        graph = self.graph.among(is_chosen[self.is_label], self.budget)
+        return partial(replace(self, graph=graph).gram_times, columns)
+
     def reduce(self, columns: Sequence[int], shift: float = 0.0) -> Reduction:
         """Take the labels out of some columns, after lowering their sums of squares by ``shift``."""
         columns, n_labels = np.asarray(columns, int), len(self.coupling)
@@ -148,7 +156,7 @@ class BorderedFactor:
         lengths = np.sqrt(self.graph.diagonal)[:, None]
         basis, triangle = np.linalg.qr(weights * lengths)
         basis /= np.where(lengths > 0, lengths, np.inf)
-        values, vectors = np.linalg.eigh(basis.T @ self.graph.times(basis))
+        values, vectors = np.linalg.eigh(self.graph.inner_products(basis))
         return np.sqrt(values.clip(min=0))[:, None] * vectors.T @ triangle
 
     def _interleaved(self, of_labels: np.ndarray, of_border: np.ndarray) -> np.ndarray:

@@ -68,7 +68,7 @@ def unit_vectors(size: int, places: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def in_blocks(places: np.ndarray, height: int) -> list[np.ndarray]:
-    """Split the numbers of some vectors so that each block of them takes at most 16 MB."""
-    step = max(2**21 // max(height, 1), 1)
+def in_blocks(places: np.ndarray, height: int, least: int = 1) -> list[np.ndarray]:
+    """Split the numbers of some vectors so that each block of them takes at most 16 MB, or else has ``least``."""
+    step = max(2**21 // max(height, 1), least)
     return [places[start : start + step] for start in range(0, len(places), step)]

@@ -12,6 +12,7 @@ from caseflow.models.distributions import p_values
 from caseflow.models.fits import EXACT_FIT, OLS, SINGULAR, Fit, weakest_of, with_measures
 from caseflow.models.triangles import invert, stays_above
 from caseflow.models.wide.cores import reciprocals
+from caseflow.models.wide.crossing import VECTORS_PER_PASS
 from caseflow.models.wide.design import BorderedFactor, Reduction, WideSummary
 from caseflow.models.wide.entries import in_blocks, unit_vectors
 from caseflow.models.wide.shortlists import Refits, Terms
@@ -76,7 +77,7 @@ class SparseCovariance:
             return None
         directions = np.empty((size, len(linking) + self.directions.shape[1]))
         further, directions[:, len(linking) :] = directions[:, : len(linking)], self.directions
-        for block in in_blocks(np.arange(len(linking)), size):
+        for block in in_blocks(np.arange(len(linking)), size, VECTORS_PER_PASS):
             further[:, block] = reduction.solve_labels(unit_vectors(size, linking[block]))
         units = np.diag(further[linking]) ** -0.5
         values, vectors = np.linalg.eigh(further[linking] * np.outer(units, units))

@@ -6,7 +6,6 @@ inverse. It restarts from its best vectors (Wu and Simon, 2000), and never holds
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 
@@ -25,7 +24,7 @@ def condition_number(factor: BorderedFactor, columns: Sequence[int]) -> float:
     inverse = covariance_of(factor, columns)
     if inverse is None:
         return math.inf
-    products = partial(factor.gram_times, columns), inverse.solve
+    products = factor.gram_of(columns), inverse.solve
     return math.sqrt(math.prod(largest_eigenvalue(multiply, len(columns)) for multiply in products))
 
 
