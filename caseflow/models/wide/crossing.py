@@ -1,7 +1,8 @@
 """The links between one attribute with very many labels, the *leaves*, and the few other labels, the *centres*.
 
 Leaves never occur together, so they can all be eliminated at once, however many centres each of them meets. Their
-links C stay in a table with one row per leaf, and every product with C is one pass over that.
+links C stay in a table with one row per leaf, and every product with C is one pass over that. What a task holds
+in such a pass is bounded, however many leaves there are.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from caseflow.models.wide.entries import Entries, in_blocks
-from caseflow.models.wide.vectors import as_lists, as_matrix
+from caseflow.models.wide.vectors import as_lists, as_matrix, fits_tasks, vector_table
 from caseflow.operators.sums import add_up
 
 # So many vectors share a pass however long they are, so that the number of passes doesn't grow with the leaves.
@@ -94,16 +95,19 @@ class Crossing:
 
     def _add_up(self, term: Callable, vectors: np.ndarray, width: int) -> np.ndarray:
         """Add up the ``width`` numbers per centre that ``term`` makes of some leaves' links and ``vectors``."""
-        n_centres = len(self.centres)
+        n_centres, table, shipped = len(self.centres), self.table, vectors
+        if not isinstance(table, list) and not fits_tasks(vectors):
+            table, shipped = table.join(vector_table(table.sparkSession, vectors, "leaf").hint("merge"), "leaf"), None
 
         def add_batch(batch: pa.RecordBatch, total: np.ndarray) -> None:
             for part, links in _written_out([batch], n_centres):
-                total += term(links, vectors[part["leaf"].to_numpy()])
+                own = as_matrix(part["vector"], -1) if shipped is None else shipped[part["leaf"].to_numpy()]
+                total += term(links, own)
 
-        if not isinstance(self.table, list):
-            return add_up(self.table, add_batch, n_centres, width)
+        if not isinstance(table, list):
+            return add_up(table, add_batch, n_centres, width)
         total = np.zeros((n_centres, width))
-        for batch in self.table:
+        for batch in table:
             add_batch(batch, total)
         return total
 

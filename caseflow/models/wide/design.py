@@ -21,9 +21,12 @@ from caseflow.functions.columns import column
 from caseflow.models.summary import summarize
 from caseflow.models.triangles import triangle_of
 from caseflow.models.wide.conjugate_gradients import Operator
+from caseflow.models.wide.crossing import Crossing
 from caseflow.models.wide.entries import Entries, in_blocks, unit_vectors
 from caseflow.models.wide.label_factor import LabelFactor
 from caseflow.models.wide.label_graph import DEFAULT_BUDGET, Budget, LabelGraph, find_labels
+from caseflow.models.wide.vectors import as_lists, as_matrix, fits_tasks, vector_table
+from caseflow.operators.skew import lookup_join
 from caseflow.runtime import materialize
 
 # Up to this many features, one pass of dense QR is quicker. Both ways give the same results.
@@ -108,7 +111,8 @@ class BorderedFactor:
         is_label, graph, coupling = find_labels(rows, is_light, budget)
         whole = LabelFactor(graph, np.ones(len(coupling), bool), 0.0, budget)
         explained = whole.solve(coupling)
-        return cls(is_label, graph, coupling, whole, explained, _rest_triangle(rows, is_label, explained), budget)
+        rest = _rest_triangle(rows, is_label, explained, graph.crossing)
+        return cls(is_label, graph, coupling, whole, explained, rest, budget)
 
     @cached_property
     def lengths(self) -> np.ndarray:
@@ -238,14 +242,38 @@ def _basis(is_label: np.ndarray, explained: np.ndarray) -> np.ndarray:
     return basis
 
 
-def _rest_triangle(rows: DataFrame, is_label: np.ndarray, explained: np.ndarray) -> np.ndarray:
+def _rest_triangle(
+    rows: DataFrame, is_label: np.ndarray, explained: np.ndarray, crossing: Crossing | None
+) -> np.ndarray:
     """Each batch hands on the triangle of its own rests, which stands for them in the summary of all."""
-    basis, width = _basis(is_label, explained), explained.shape[1]
+    basis, width, shared = _basis(is_label, explained), explained.shape[1], None
+    if crossing and not fits_tasks(basis):
+        leaves = np.delete(np.flatnonzero(is_label), crossing.centres)
+        shared = np.delete(np.arange(len(basis)), leaves)
+        rows, basis = _with_leaf_weights(rows, is_label, leaves, basis), basis[shared]
+
+    def rests_of(batch: pa.RecordBatch) -> np.ndarray:
+        cells = Entries.of_batch(batch)
+        if shared is None:
+            return cells.times(basis, batch.num_rows)
+        is_leaf = cells.columns == batch["leaf"].to_numpy()[cells.rows]
+        own, others = cells[is_leaf], cells[~is_leaf]
+        rests = replace(others, columns=np.searchsorted(shared, others.columns)).times(basis, batch.num_rows)
+        return rests + replace(own, columns=own.rows).times(as_matrix(batch["vector"], width), batch.num_rows)
 
     def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            triangle = triangle_of(Entries.of_batch(batch).times(basis, batch.num_rows))
-            yield pa.record_batch({"values": list(triangle)})
+            yield pa.record_batch({"values": as_lists(triangle_of(rests_of(batch)))})
 
-    triangles = FeatureMatrix(rows.mapInArrow(reduce_batches, "values array<double>"), tuple(map(str, range(width))))
-    return summarize(triangles).triangle(range(1, 1 + width))
+    # Summarising the triangles in the same stage would take a second Python process for every task.
+    triangles = materialize(rows.mapInArrow(reduce_batches, "values array<double>"))
+    return summarize(FeatureMatrix(triangles, tuple(map(str, range(width))))).triangle(range(1, 1 + width))
+
+
+def _with_leaf_weights(rows: DataFrame, is_label: np.ndarray, leaves: np.ndarray, basis: np.ndarray) -> DataFrame:
+    """Give each row its only ``leaf``, and that one's weights as ``vector``; a row without any gets zeros."""
+    first, last, border = int(leaves[0]), int(leaves[-1]), np.flatnonzero(~is_label).tolist()
+    own = F.filter("indices", lambda index: index.between(first, last) & ~index.isin(border))
+    keyed = rows.withColumn("leaf", F.coalesce(F.get(own, 0), F.lit(len(basis))))
+    weights = materialize(vector_table(rows.sparkSession, np.pad(basis, [(0, 1), (0, 0)]), "leaf"))
+    return lookup_join(keyed, weights, ["leaf"])

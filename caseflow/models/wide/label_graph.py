@@ -146,7 +146,9 @@ def _crossed_graph(
         for batch in batches:
             bounds = np.append(0, np.cumsum(batch["indices"].value_lengths())).astype(np.int32)
             places = np.searchsorted(centres, batch["indices"].flatten().to_numpy()).astype(np.int32)
-            own = numbers[batch["leaf"].to_numpy()], pa.ListArray.from_arrays(bounds, places), batch["values"]
+            indices = batch["leaf"].to_numpy()
+            renumbered = (indices - np.searchsorted(border, indices)).astype(np.int32)
+            own = renumbered, pa.ListArray.from_arrays(bounds, places), batch["values"]
             yield pa.record_batch(list(own), names=["leaf", "indices", "values"])
 
     def per_label(rows: DataFrame, label: Column) -> np.ndarray:

@@ -2,6 +2,30 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Every task gets a matrix whole up to this many numbers: 4 MB. A larger one is joined to the rows that need it.
+_SHIPPED_CELLS = 2**19
+_PACKET_CELLS = 2**14
+
+
+def fits_tasks(matrix: np.ndarray) -> bool:
+    """Tell whether a matrix is small enough for every task to hold."""
+    return matrix.size <= _SHIPPED_CELLS
+
+
+def vector_table(spark: SparkSession, matrix: np.ndarray, key: str) -> DataFrame:
+    """Each row of a matrix as a ``vector``, with its number from 0 as ``key``. Tasks unpack them from small packets."""
+    step = max(_PACKET_CELLS // matrix.shape[1], 1)
+
+    def packet(start: int) -> pa.RecordBatch:
+        rows = as_lists(matrix[start : start + step])
+        return pa.record_batch({"start": [start], "rows": pa.ListArray.from_arrays([0, len(rows)], rows)})
+
+    packets = spark.createDataFrame(pa.Table.from_batches(map(packet, range(0, len(matrix), step))))
+    unpacked = packets.select("start", F.posexplode("rows").alias("place", "vector"))
+    return unpacked.select((F.col("start") + F.col("place")).cast("int").alias(key), "vector")
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
