@@ -95,30 +95,29 @@ def refresh_snapshot(
 ) -> EnrichedLog:
     """Apply both feeds to a snapshot, as a full rebuild would, and publish everything together.
 
-    The first refresh copies the source that the snapshot was built from into it, and partitions all tables by key.
-    From then on a refresh enriches only the cases that its feeds touch and rewrites only their partitions, and the
-    source isn't read again.
+    The first refresh copies the source that the snapshot was built from into it, with the event feed applied on the
+    way, and partitions all tables by key. From then on a refresh rewrites only the partitions that its feeds touch, and
+    the source isn't read again. Either way, only the touched cases are enriched.
     """
     spec = snapshot.config.spec
-    key = [spec.case]
+    key, screened = [spec.case], screen_event_deliveries(event_feed, spec, event_id)
     with snapshot.store.update() as update:
-        if _RAW_EVENTS not in update:
-            _copy_source(read_source(), event_id, update)
-        raw_events = update.read(_RAW_EVENTS)
-        delivered_cases = as_changes(screen_case_deliveries(case_feed, spec.case), update.read(_RAW_CASES))
-        delivered_events = as_changes(screen_event_deliveries(event_feed, spec, event_id), raw_events)
-        new_cases, _ = _overtaking(delivered_cases, spec.case, _RAW_CASES, update)
-        new_events, old_homes = _overtaking(delivered_events, event_id, _EVENT_HOMES, update)
+        is_first = _RAW_EVENTS not in update
+        if is_first:
+            new_events, old_homes = _copy_source(read_source(), screened, event_id, update)
+        else:
+            winners = _winners(screened, update.read(_RAW_EVENTS), event_id)
+            new_events, old_homes = _overtaking(winners, materialize(update.lookup(_EVENT_HOMES, winners)), event_id)
+        winners = _winners(screen_case_deliveries(case_feed, spec.case), update.read(_RAW_CASES), spec.case)
+        new_cases, _ = _overtaking(winners, materialize(update.lookup(_RAW_CASES, winners)), spec.case)
         # A correction touches the case that its event leaves as well as the one that it joins.
         homes = (table.select(columns(key)) for table in (new_cases, new_events, old_homes))
         touched = materialize(reduce(DataFrame.union, homes).dropna().distinct())
 
-        new_ids = new_events.select(column(event_id))
-        suspects, cleared = split_by_keys(materialize(update.lookup(_RAW_EVENTS, touched)), new_ids)
-        staying = cleared.unionByName(lookup_join(suspects, new_ids, [event_id], "left_anti"))
-        current = staying.unionByName(new_events, allowMissingColumns=True).select(columns(raw_events.columns))
-        events = update.upsert(_RAW_EVENTS, current, key, replacing=touched)
-        update.upsert(_EVENT_HOMES, new_events.select(columns(update.read(_EVENT_HOMES).columns)), [event_id])
+        events = materialize(update.lookup(_RAW_EVENTS, touched))
+        if not is_first:
+            events = update.upsert(_RAW_EVENTS, _corrected(events, new_events, event_id), key, replacing=touched)
+            update.upsert(_EVENT_HOMES, new_events.select(columns(update.read(_EVENT_HOMES).columns)), [event_id])
         update.upsert(_RAW_CASES, new_cases, key)
         attributes = [name for name in new_cases.columns if name in update.read(CASES).columns]
         log = ProcessLog(materialize(update.lookup(_RAW_CASES, touched).select(columns(attributes))), events, spec)
@@ -127,23 +126,49 @@ def refresh_snapshot(
     return snapshot.read()
 
 
-def _copy_source(source: ProcessLog, event_id: str, update: StoreUpdate) -> None:
-    key = [source.spec.case]
+def _copy_source(
+    source: ProcessLog, screened: DataFrame, event_id: str, update: StoreUpdate
+) -> tuple[DataFrame, DataFrame]:
+    """Store the raw rows with the ``screened`` events applied; return these, and the homes of those they replace."""
+    key, events = [source.spec.case], source.timed_events()
+    home = columns([event_id, *key])
     update.replace(_RAW_CASES, _unversioned(source.distinct_cases().drop(*VERSION_COLUMNS)), lookup_key=key)
-    events = update.replace(_RAW_EVENTS, source.timed_events(), lookup_key=key, is_scan=True)
-    homes = events.select(columns([event_id, *key])).dropna()
-    update.replace(_EVENT_HOMES, _unversioned(homes), lookup_key=[event_id], is_scan=True)
 
+    winners = _winners(screened, events, event_id)
+    suspects, cleared = split_by_keys(events, winners.select(column(event_id)))
+    suspects = materialize(suspects)
+    new_events, old_homes = _overtaking(winners, _unversioned(suspects.select(home)), event_id)
+    staying = update.replace(_RAW_EVENTS, _staying(suspects, cleared, new_events, event_id), key, is_scan=True)
+    update.append(_RAW_EVENTS, new_events.select(columns(events.columns)))
+    homes = _unversioned(staying.select(home).dropna())
+    update.replace(_EVENT_HOMES, homes.union(new_events.select(columns(homes.columns))), [event_id], is_scan=True)
+    return new_events, old_homes
 
-def _overtaking(deliveries: DataFrame, key: str, table: str, update: StoreUpdate) -> tuple[DataFrame, DataFrame]:
-    """The winning deliveries that are newer than a table's rows of their key, and the rows that they overtake."""
-    winners = materialize(winning_deliveries(deliveries, key))
-    stored, version = materialize(update.lookup(table, winners)), F.struct(*VERSION_COLUMNS)
+
+def _winners(screened: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The winning delivery of each key, stored, with the columns of ``table``."""
+    return materialize(winning_deliveries(as_changes(screened, table), key))
+
+
+def _overtaking(winners: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The winning deliveries that are newer than the ``stored`` rows of their key, and the rows that they overtake."""
+    version = F.struct(*VERSION_COLUMNS)
     compared = winners.join(stored.groupBy(column(key)).agg(F.max(version).alias("_stored")), key, "left")
-    newer = compared.where(F.coalesce(version > F.col("_stored"), F.lit(True))).select(columns(deliveries.columns))
+    newer = compared.where(F.coalesce(version > F.col("_stored"), F.lit(True))).select(columns(winners.columns))
     newer = materialize(newer)
     return newer, stored.join(newer, key, "left_semi")
 
 
+def _corrected(events: DataFrame, new_events: DataFrame, event_id: str) -> DataFrame:
+    """Stored ``events``, with the new ones in place of all that have the same id."""
+    suspects, cleared = split_by_keys(events, new_events.select(column(event_id)))
+    return _staying(suspects, cleared, new_events, event_id).union(new_events.select(columns(events.columns)))
+
+
+def _staying(suspects: DataFrame, cleared: DataFrame, new_events: DataFrame, event_id: str) -> DataFrame:
+    """The events that no new one replaces. Only the ``suspects`` take part in the join."""
+    return cleared.unionByName(lookup_join(suspects, new_events.select(column(event_id)), [event_id], "left_anti"))
+
+
 def _unversioned(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in VERSION_COLUMNS.items()})

@@ -1,5 +1,7 @@
 """Updates with too many keys to broadcast shuffle only the rows that they concern."""
 
+from datetime import datetime
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -9,7 +11,8 @@ from caseflow.operators import skew
 from caseflow.operators.enrich import sequence_events
 from caseflow.plans import feeds as refreshing
 from caseflow.queries import feeds
-from caseflow.runtime import materialize
+from caseflow.queries.invoices import ROLES, new_snapshot
+from caseflow.runtime import local_table, materialize
 from caseflow.sources import store as stores
 from caseflow.sources.bucketed import Bucketing
 from caseflow.streaming import enrichment
@@ -46,6 +49,31 @@ def test_a_refresh_joins_only_the_events_that_may_be_corrected(spark, odd_dir, m
     assert split.call_count == 1
 
 
+def test_the_first_refresh_writes_the_raw_events_once_however_odd_they_are(spark):
+    fields, when = "event_id bigint, case_key string, activity string, event_time", datetime(2023, 4, 1)
+    versions = "delivered_at timestamp_ntz, delivery_id bigint"
+    timed = [(1, "A"), (1, "A"), (2, "A"), (2, "A"), (None, "A"), (3, "B"), (4, None), (5, "C"), (6, "Z")]
+    rows = [*((*row, "ask", when) for row in timed), (7, "A", "ask", None)]
+    cases = local_table(spark, [("A",), ("A",), ("B",), ("C",), (None,)], "case_key string")
+    source = bind_log(cases, local_table(spark, rows, f"{fields} timestamp_ntz"), ROLES)
+    snapshot, no_cases = new_snapshot(spark), local_table(spark, [], f"case_key string, {versions}")
+    snapshot.build(source)
+
+    def refresh(*deliveries):
+        rows = [(event, case, None, "2023-04-02", *version) for event, case, *version in deliveries]
+        feed = local_table(spark, rows, f"{fields} string, {versions}")
+        log = refreshing.refresh_snapshot(snapshot, lambda: source, no_cases, feed, "event_id")
+        return tuples(log.events.select("case_key", "event_id"))
+
+    # A delivery without a version overtakes nothing, and one without an id or a key is unusable.
+    moves = [(1, "C", when, 2), (1, "C", when, 2), (3, "A", when, 3), (4, "A", when, 4), (7, "C", when, 5)]
+    found = refresh(*moves, (5, "A", None, None), (None, "A", when, 6), (2, None, when, 7))
+    assert found == [("A", None), ("A", 2), ("A", 2), ("A", 3), ("A", 4), ("C", 1), ("C", 5), ("C", 7)]
+    assert {Path(folder).parent.name for folder in snapshot.store.unused_folders()} <= {"cases", "events"}
+    later = refresh((1, "A", when, 1), (3, "B", when, 8), (6, "B", when, 9))
+    assert later == in_order([*(row for row in found if row != ("A", 3)), ("B", 3), ("B", 6)])
+
+
 def test_a_rough_lookup_gives_whole_keys_without_a_shuffle(spark, store):
     with store.update() as update:
         update.replace("t", spark.range(900).selectExpr("id div 3 AS key"), lookup_key=["key"])
