enrich_discovered_times: stop parsing the same text over and over

Symptom: Building a snapshot from a log with text times spent over half its CPU in stages that read and parse those texts.
Evidence: On 2.4 million events these stages took 146 of 250 CPU seconds. Each use of a time parsed it three times, and slicing a huge case scanned the whole log three times.
Fix: The test of a text's shape also checks its year, so one parse is enough, and huge cases are sliced from a parsed copy of their own events.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1837 -> 1358 s, shuffle 1.88 -> 1.89 GB, spill 0.00 -> 0.01 GB, read 6.71 -> 5.45 GB, longest task 45 -> 26 s, peak JVM execution memory of a task 952 -> 1019 MB; at 6 GB of input CPU 9765 -> 5725 s, shuffle 10.77 -> 10.76 GB, spill 0.07 -> 0.00 GB, read 40.13 -> 32.60 GB, longest task 82 -> 40 s, peak JVM execution memory of a task 1019 -> 1019 MB; with hot keys, at 1 GB of input CPU 2211 -> 1269 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 5.46 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 784 -> 784 MB.

@@ -6,7 +6,7 @@ functions use interval arithmetic instead.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -18,6 +18,7 @@ BUCKET_SECONDS = 1500
 # The years in which an event time is believed.
 FIRST_YEAR = 1678
 LAST_YEAR = 2261
+_BELIEVED_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 
 # Accepted text: yyyy-MM-dd, yyyy/MM/dd or MM/dd/yyyy, then optionally a clock time with a fraction.
 _DATE_FORMS = r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}"
@@ -62,12 +63,12 @@ def parse_time(text: Column, forms: Sequence[str] = ()) -> Column:
     return F.coalesce(*(_parse_form(text, form) for form in forms), standard)
 
 
-def shape_of(form: str) -> str | None:
+def shape_of(form: str, fields: Mapping[str, str] = _FIELD_SHAPES) -> str | None:
     """A regular expression for the texts of a Spark datetime pattern; None if that has rare or optional parts."""
     shapes = []
     for part in (found[0] for found in re.finditer(r"'[^']+'(?!')|([A-Za-z])\1*|.", form, re.DOTALL)):
         is_literal = not (part.isalpha() or part in "'[]")
-        shapes.append(re.escape(part.strip("'")) if is_literal else _FIELD_SHAPES.get(part))
+        shapes.append(re.escape(part.strip("'")) if is_literal else fields.get(part))
     return None if None in shapes else "".join(shapes)
 
 
@@ -115,12 +116,25 @@ def coarse_duration(start: Column, end: Column, bucket_seconds: int = BUCKET_SEC
 
 
 def _parse_form(text: Column, form: str) -> Column:
+    believed_shape = _believed_shape(form)
+    shape = believed_shape or shape_of(form)
     # A parse fails by an exception, which takes far longer than a look at the shape.
-    has_shape = text.rlike(rf"\A{shape_of(form)}\z") if shape_of(form) else F.lit(True)
+    has_shape = text.rlike(rf"\A{shape}\z") if shape else F.lit(True)
     if not re.search("[XxZOVz]", re.sub("'[^']*'", "", form)):
         # Spark's lenient parser makes instants only. Declaring the text UTC keeps the session's zone out of it.
         text, form = F.concat(text, F.lit("|Z")), f"{form}|X"
     instant = F.try_to_timestamp(text, F.lit(form))
+    if believed_shape:
+        return F.when(has_shape, as_wall_clock(instant, TimestampType()))
     written_year = F.year(F.to_timestamp_ntz(F.when(instant.isNotNull(), text), F.lit(form)).cast("date"))
     believed = F.when(written_year.between(FIRST_YEAR, LAST_YEAR), as_wall_clock(instant, TimestampType()))
     return F.when(has_shape, believed)
+
+
+def _believed_shape(form: str) -> str | None:
+    """The shape of a pattern's texts in the believed years, which saves parsing them twice more for their year.
+
+    None unless the year borders on a separator or an end of the text; elsewhere only the parser can tell its digits.
+    """
+    is_delimited = re.search(r"\byyyy|yyyy\b", re.sub("'[^']*'", "_", form))
+    return shape_of(form, _FIELD_SHAPES | {"yyyy": _BELIEVED_YEAR}) if is_delimited else None

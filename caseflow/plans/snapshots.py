@@ -3,7 +3,7 @@
 import logging
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import date
 from functools import partial, reduce
 
@@ -22,6 +22,7 @@ from caseflow.operators.enrich import (
 )
 from caseflow.operators.quality import describe_columns
 from caseflow.operators.skew import find_hot_groups
+from caseflow.runtime import materialize
 from caseflow.sources.bucketed import Bucketing, bucket_count
 from caseflow.sources.run_log import record_run
 from caseflow.sources.store import StoreUpdate, TableStore, fills_files
@@ -102,6 +103,9 @@ class Snapshot:
             self._report_on_times(dealt.source, update)
             events = sequence_events(ordinary, has_hot=False)
             events = update.replace_bucketed(EVENTS, events, Bucketing(count, key, ["step"]))
+            if huge and dealt.source.unreadable is not None:
+                # The times are text. Each pass of the slicing would scan the whole log, and parse them anew.
+                huge = replace(huge, events=materialize(huge.events))
             huge_events = update.append(EVENTS, sequence_events(huge)) if huge else None
             report(self.config.event_table)
             update.replace_bucketed(CASES, roll_up_cases(ordinary, events), Bucketing(count, key))
