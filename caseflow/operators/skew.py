@@ -115,6 +115,7 @@ def lookup_join(
     *,
     match_nulls: bool = False,
     lookup_rows: int | None = None,
+    has_hot: bool = True,
 ) -> DataFrame:
     """Join skewed ``rows`` with a ``lookup`` of any size that has at most one row per key.
 
@@ -128,6 +129,7 @@ def lookup_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         match_nulls: Treat null as a key value like any other.
         lookup_rows: A proven bound on the lookup's rows. Up to ``MAX_SLICES``, all are broadcast.
+        has_hot: False vouches that no key of ``rows`` is hot, which saves the pass that looks for them.
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def lookup_join(
 
     if lookup_rows is not None and lookup_rows <= MAX_SLICES:
         return join(rows, F.broadcast(lookup))
-    hot = find_hot_groups(rows, keys)
+    hot = find_hot_groups(rows, keys) if has_hot else None
     if not hot:
         return join(rows, lookup)
     is_hot = hot.holds_row()

@@ -46,8 +46,8 @@ class _Touched:
     keys: DataFrame
     n_keys: dict[int, int]
 
-    def matching(self) -> DataFrame:
-        return self._join(self._split[0], "left_semi")
+    def matching(self, has_hot: bool = True) -> DataFrame:
+        return self._join(self._split[0], "left_semi", has_hot)
 
     def likely(self) -> DataFrame:
         suspects, cleared = self._split
@@ -67,9 +67,9 @@ class _Touched:
         """Few keys are broadcast, and need no filter."""
         return (self.rows, None) if sum(self.n_keys.values()) <= MAX_SLICES else split_by_keys(self.rows, self.keys)
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        bound = sum(self.n_keys.values())
-        return lookup_join(rows, self.keys, self.keys.columns, how, match_nulls=True, lookup_rows=bound)
+    def _join(self, rows: DataFrame, how: str, has_hot: bool = True) -> DataFrame:
+        keys, bound = self.keys, sum(self.n_keys.values())
+        return lookup_join(rows, keys, keys.columns, how, match_nulls=True, lookup_rows=bound, has_hot=has_hot)
 
 
 class StoreVersion:
@@ -102,9 +102,12 @@ class StoreVersion:
         """Tell whether a table has buckets."""
         return "bucketed" in self._table(name)
 
-    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
-        """Read the rows whose lookup key is among the stored, distinct ``keys``, from their partitions alone."""
-        return self._touch(name, keys, self._table(name)["lookup_key"]).matching()
+    def lookup(self, name: str, keys: DataFrame, has_hot: bool = True) -> DataFrame:
+        """Read the rows whose lookup key is among the stored, distinct ``keys``, from their partitions alone.
+
+        With ``has_hot=False`` the caller vouches that every key has few rows, and the table is read once.
+        """
+        return self._touch(name, keys, self._table(name)["lookup_key"]).matching(has_hot)
 
     def lookup_roughly(self, name: str, keys: DataFrame) -> DataFrame:
         """Like ``lookup``, but a mere scan without a shuffle, which may also give all the rows of some other keys."""
@@ -201,7 +204,9 @@ class StoreUpdate(StoreVersion):
         rows = materialize(self._checked(name, rows))
         keys = rows if replacing is None else replacing
         if self._tables[name]["lookup_key"]:
-            self._rewrite(name, self._touch(name, keys, key), rows, is_scan=True)
+            touched = self._touch(name, keys, key)
+            counted = sum(touched.n_keys.values()) if replacing is None else 0
+            self._rewrite(name, touched, rows, is_scan=True, at_least=counted)
         else:
             stored = self.read(name)
             self._create(name, stored, lookup_key or key)
@@ -215,10 +220,10 @@ class StoreUpdate(StoreVersion):
         touched = self._touch(name, self._checked(name, rows), self._table(name)["lookup_key"])
         self._rewrite(name, touched, resolve(touched.matching().union(rows)))
 
-    def _rewrite(self, name: str, touched: _Touched, rows: DataFrame, is_scan: bool = False) -> None:
+    def _rewrite(self, name: str, touched: _Touched, rows: DataFrame, is_scan: bool = False, at_least: int = 0) -> None:
         if touched.n_keys:
             table, endings = self._tables[name], tuple(f"/{_PARTITION}={number}" for number in touched.n_keys)
-            written = self._write(name, rows, is_scan, beside=touched)
+            written = self._write(name, rows, is_scan, beside=touched, at_least=at_least)
             table["folders"] = [folder for folder in table["folders"] if not folder.endswith(endings)] + written
 
     def _create(self, name: str, rows: DataFrame, lookup_key: Sequence[str]) -> None:
@@ -232,7 +237,9 @@ class StoreUpdate(StoreVersion):
             raise ValueError(f"the table {name!r} holds {expected}, not {given}")
         return rows
 
-    def _write(self, name: str, rows: DataFrame, is_scan: bool = False, beside: _Touched | None = None) -> list[str]:
+    def _write(
+        self, name: str, rows: DataFrame, is_scan: bool = False, beside: _Touched | None = None, at_least: int = 0
+    ) -> list[str]:
         """Write ``rows`` and those that stay ``beside`` them to new folders, one for each partition that has any."""
         folder, rows = _new_folder(), self._checked(name, rows)
         path = f"{self._home(name)}/{folder}"
@@ -240,7 +247,8 @@ class StoreUpdate(StoreVersion):
             self._writer(rows).parquet(path)
             return [folder]
         numbered = (beside.others().union(rows) if beside else rows).withColumn(_PARTITION, self._partition(name))
-        if not (is_scan and fills_files(beside.rows.union(rows) if beside else rows, self._tables[name]["partitions"])):
+        scanned = beside.rows.union(rows) if beside else rows
+        if not (is_scan and fills_files(scanned, self._tables[name]["partitions"], at_least)):
             numbered = numbered.hint("rebalance", _PARTITION)
         self._writer(numbered).partitionBy(_PARTITION).parquet(path)
         return [f"{folder}/{partition}" for partition in files.subfolders(self._spark, path)]
@@ -302,10 +310,14 @@ class TableStore:
         return bisect_left(range(1, bound), True, lo=bound // 2, key=unpublished)
 
 
-def fills_files(scanned: DataFrame, n_files: int) -> bool:
-    """Tell whether each task that reads these rows has enough of them to write so many files."""
-    per_task = min(scanned.count() / scanned.sparkSession.sparkContext.defaultParallelism, _SCANNED_ROWS)
-    return per_task >= _LEAST_FILE_ROWS * n_files
+def fills_files(scanned: DataFrame, n_files: int, at_least: int = 0) -> bool:
+    """Tell whether each task that reads these rows has enough of them to write so many files.
+
+    They are counted only if the number that there are ``at_least`` doesn't settle it.
+    """
+    per_task = _LEAST_FILE_ROWS * n_files
+    needed = per_task * scanned.sparkSession.sparkContext.defaultParallelism
+    return per_task <= _SCANNED_ROWS and (at_least >= needed or scanned.count() >= needed)
 
 
 def _new_folder() -> str:

@@ -56,7 +56,9 @@ def maintain_case_summary(log: ProcessLog, target: Target, store: TableStore) ->
         history = update.lookup_roughly("history", touched)
         update.upsert("months", _summarize_months(history, spec, target), stretch, lookup_key=key)
         known = materialize(cases.among(touched.select(columns(key)).distinct(), update))
-        update.upsert(SUMMARY_TABLE, _join_months(update.lookup("months", known), spec, target), key)
+        # However busy a case is, it has only one row a month.
+        months = update.lookup("months", known, has_hot=False)
+        update.upsert(SUMMARY_TABLE, _join_months(months, spec, target), key)
 
     events = log.timed_events().select(*columns(spec.role_columns), month_of(column(spec.time)).alias("_month"))
     return update_per_batch(events, store, revise)

@@ -43,7 +43,7 @@ class KnownCases:
         if update.notes.get(_KNOWN_CASES) != self._digest:
             update.replace(_KNOWN_CASES, self._source.dropDuplicates(self._key), lookup_key=self._key)
             update.notes[_KNOWN_CASES] = self._digest
-        return update.lookup(_KNOWN_CASES, touched)
+        return update.lookup(_KNOWN_CASES, touched, has_hot=False)
 
     @cached_property
     def _digest(self) -> str:
